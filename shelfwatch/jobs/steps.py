@@ -1,0 +1,163 @@
+"""The three refresh steps: collection pages to listings, product pages to snapshots, and review
+responses to review pages. Each commits its rows, quarantine and session counters together, and
+stores only keys that the store lacks, so it can be run again at any time.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfwatch.extraction.cards import site_a_cards, site_b_cards
+from shelfwatch.extraction.products import parse_products, product_document, unreadable_pages
+from shelfwatch.extraction.reviews import malformed_responses, with_envelopes, without_readable_bodies
+from shelfwatch.ingest.sessions import count_into_sessions
+from shelfwatch.ingest.validation import with_snapshot_match
+from shelfwatch.jobs.run import Run
+from shelfwatch.operators.inserts import new_rows, with_payload
+from shelfwatch.operators.joins import thinned_out
+from shelfwatch.operators.picking import first_per_key
+from shelfwatch.plans import reviews
+from shelfwatch.plans.brands import wanted_listings
+from shelfwatch.plans.listings import walked_fetches
+from shelfwatch.runtime import in_parallel, materialize
+from shelfwatch.shops import SITE_B
+from shelfwatch.sources.quarantine import quarantine
+from shelfwatch.sources.schemas import REVIEW_PAGE_KEY, SNAPSHOT_KEY
+
+_ADDRESS = ["source_name", "url"]
+
+
+def store_listings(run: Run, brands: DataFrame, pages: DataFrame) -> DataFrame:
+    """Store the listings that the wanted brands' walks show for the first time; return them."""
+    fetches = materialize(walked_fetches(pages, brands))
+    pages = thinned_out(pages, fetches)
+    cards = materialize(
+        site_a_cards(pages)
+        .unionByName(site_b_cards(pages, prices=False).drop("brand_url"))
+        .distinct()
+        .join(fetches, "fetch_id", "left_semi")
+    )
+    offered = cards.where("id is not null").select(
+        F.col("id").cast("string").alias("product_id"),
+        run.session_id().alias("session_id"),
+        "source_name",
+        F.col("fetched_at").alias("created_at"),
+        F.col("url").alias("product_url"),
+        "data",
+        "fetch_id",
+        "card_no",
+    )
+    without_id = cards.where("id is null").withColumn("reason", F.lit("id_is_no_number"))
+    with run.store.change() as change:
+        fresh = new_rows(offered, change.read("listing_api"), ["product_id"], ["fetch_id", "card_no"], "listing_id")
+        added, _ = in_parallel(
+            run.store.spark,
+            partial(change.append, "listing_api", fresh),
+            partial(quarantine, change, "rejected_cards", without_id),
+        )
+        count_into_sessions(change, added)
+    run.tally("listings_seen", offered)
+    run.tally("listings_inserted", added)
+    run.tally("cards_quarantined", without_id)
+    return added
+
+
+@dataclass(frozen=True)
+class ProductPages:
+    """Product pages, parsed once and paired with the wanted listings, as written tables."""
+
+    listings: DataFrame  # the wanted listings, with their address and first batch
+    fetches: DataFrame  # one row per fetch, with its document or the reason for having none
+    states: DataFrame  # per listing and distinct outcome: its first fetch and how many there were
+
+
+def pair_product_pages(listings: DataFrame, brands: DataFrame, pages: DataFrame) -> ProductPages:
+    """Find out which states the pages show for the wanted brands' listings.
+
+    An address's fetches are reduced to its distinct states before they meet the listings, so a
+    page that is watched all day multiplies nothing.
+    """
+    wanted = materialize(wanted_listings(listings, brands).withColumnRenamed("full_url", "url"))
+    price = F.col("price").try_cast("decimal(18,2)")
+    fetches = materialize(
+        parse_products(thinned_out(pages, wanted.select(*_ADDRESS))).withColumns(
+            {"price": price, "reason": F.coalesce("reason", F.when(price.isNull(), "price_too_large"))}
+        )
+    )
+    outcomes = first_per_key(
+        fetches.drop("name", "brand_name", "fields").distinct(),
+        [*_ADDRESS, "reason", "price", "bought"],
+        ["fetch_id"],
+        fetches=F.count("*"),
+    )
+    return ProductPages(wanted, fetches, materialize(outcomes.join(wanted.drop("product_url"), _ADDRESS)))
+
+
+def store_snapshots(run: Run, pages: ProductPages, in_batches: Column) -> None:
+    """Store the states, never stored before, of the listings whose ``batch_no`` is chosen."""
+    offered = pages.states.where(in_batches & F.col("reason").isNull()).select(
+        *SNAPSHOT_KEY,
+        "source_name",
+        run.session_id().alias("session_id"),
+        "fetch_id",
+        F.col("fetched_at").alias("created_at"),
+    )
+    troubled = unreadable_pages(pages.states).where(in_batches).select(*_ADDRESS)
+    with run.store.change() as change:
+        fresh = new_rows(offered, change.read("product_api"), SNAPSHOT_KEY, ["fetch_id", "product_id"], "id")
+        rows = with_payload(fresh, pages.fetches.select("fetch_id", "fields"), "fetch_id", "id")
+        added, _ = in_parallel(
+            run.store.spark,
+            partial(change.append, "product_api", rows.withColumn("data", product_document("fields", "product_id"))),
+            partial(
+                quarantine, change, "rejected_pages", unreadable_pages(pages.fetches).join(troubled, _ADDRESS, "left_semi")
+            ),
+        )
+        count_into_sessions(change, added)
+
+
+def tally_product_pages(run: Run, pages: ProductPages, in_batches: Column, added: DataFrame) -> None:
+    """Note for the summary what became of the chosen batches' pages."""
+    states = pages.states.where(in_batches)
+    parsed = states.where("reason is null").select("source_name", "fetches")
+    run.tally("listings", pages.listings.where(in_batches))
+    run.tally("pages_parsed", parsed, "fetches")
+    run.tally("pages_inserted", added)
+    run.tally("pages_duplicate", parsed.union(added.selectExpr("source_name", "-1")), "fetches")
+    run.tally("pages_failed", states.where("reason is not null"), "fetches")
+
+
+def store_review_pages(run: Run, listings: DataFrame, responses: DataFrame, in_sequence: bool = False) -> DataFrame:
+    """Store the listings' review pages beyond their highest, under their latest snapshot.
+
+    With ``in_sequence`` a product stops at its first missing page, so that no new gap arises.
+    Returns the stored pages with their ``rating_count``.
+    """
+    envelopes = materialize(without_readable_bodies(with_envelopes(responses)))
+    choose = reviews.pages_in_sequence if in_sequence else reviews.pages_after_resume
+    with run.store.change() as change:
+        snapshots, stored = change.read("product_api"), change.read("review_api")
+        chosen = materialize(
+            choose(reviews.resume_points(listings, snapshots, stored), envelopes.drop("body")).select(
+                *REVIEW_PAGE_KEY,
+                "product_snapshot_id",
+                "fetch_id",
+                "rating_count",
+                F.lit(run.sessions[SITE_B.name]).alias("session_id"),
+                F.col("fetched_at").alias("created_at"),
+            )
+        )
+        linked = with_snapshot_match(chosen, snapshots).where("has_snapshot")
+        fresh = new_rows(linked, stored, REVIEW_PAGE_KEY, ["fetch_id"], "id")
+        rows = with_payload(fresh, responses.selectExpr("fetch_id", "body as data"), "fetch_id", "id")
+        added, _ = in_parallel(
+            run.store.spark,
+            partial(change.append, "review_api", rows),
+            partial(quarantine, change, "rejected_responses", malformed_responses(envelopes)),
+        )
+    per_product = added.groupBy("product_id").agg(F.count("*").alias("pages_saved"))
+    per_product.write.json(f"{run.report_folder}/review_pages_per_product")
+    run.tally("review_pages_saved", added.withColumn("source_name", F.lit(SITE_B.name)))
+    return added.join(chosen.select("fetch_id", "rating_count"), "fetch_id")
