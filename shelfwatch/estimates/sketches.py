@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.calendar import shop_day
-from shelfwatch.functions.documents import DOCUMENT
 from shelfwatch.history.snapshots import with_fields
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
@@ -28,16 +27,14 @@ def active_products(snapshots: DataFrame, days: int = 28) -> DataFrame:
 
 def price_quantiles(snapshots: DataFrame) -> DataFrame:
     """The price distribution per shop and category. Each quantile is a price that really occurs."""
-    priced = with_fields(
-        snapshots.where("price > 0"), category=F.coalesce(DOCUMENT["category_name"].string(), F.lit(""))
-    )
+    priced = with_fields(snapshots.where("price > 0"), "category_name string")
     cents = (F.col("price") * 100).cast("bigint")
     quantiles = {
         name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100).cast("decimal(18,2)")
         for name, rank in _QUANTILES.items()
     }
     return (
-        priced.groupBy("source_name", "category")
+        priced.groupBy("source_name", F.coalesce("doc.category_name", F.lit("")).alias("category"))
         .agg(F.count("*").alias("snapshots"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
         .withColumns(quantiles)
         .drop("sketch")

@@ -22,24 +22,23 @@ _STOCK_FIELDS = {SITE_A: ["qty", "old_qty"], SITE_B: ["qty", "max_order"]}
 
 
 def parse_shop(pages: DataFrame, shop: Shop) -> DataFrame:
-    """One row per good fetch of a shop, with its typed ``record`` or the ``reason`` it has none."""
-    record = F.col(shop.name)
-    return _with_records(pages.where(is_good_fetch()), shop).select(
-        *_FETCH, record["reason"].alias("reason"), record.dropFields("reason").alias("record")
-    )
+    """One row per good fetch of a shop, with its record's fields or the ``reason`` it has none."""
+    parsed = _with_records(pages.where(is_good_fetch()), shop)
+    return parsed.select(F.struct(*_FETCH).alias("fetch"), f"{shop.name}.*")
 
 
 def product_records(parsed: DataFrame) -> DataFrame:
     """One flat row per fetch that ``parse_shop`` could read."""
-    records = parsed.where("reason is null").select("fetch_id", "record.*")
-    return records.drop("options", "variants").distinct()
+    records = parsed.where("reason is null").select("fetch.fetch_id", "*")
+    return records.drop("fetch", "reason", "options", "variants").distinct()
 
 
 def product_variants(parsed: DataFrame) -> DataFrame:
-    """One row per variant of the fetches that ``parse_shop`` found several in."""
+    """One row per variant of the fetches in which ``parse_shop`` found several."""
     return (
         parsed.where("reason is null")
-        .select("fetch_id", "record.options", F.posexplode("record.variants"))
+        .select("fetch.fetch_id", "options", F.posexplode_outer("variants"))
+        .where("pos is not null")
         .selectExpr("fetch_id", "pos + 1 as variant_no", "col.id as variant_id", "options", "col.*")
         .drop("id")
         .distinct()

@@ -1,7 +1,6 @@
 """Extraction over the fetch logs of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.extraction import cards, labels, products
 from shelfwatch.extraction.reviews import malformed_responses, with_envelopes, without_readable_bodies
@@ -38,9 +37,9 @@ def product_records_site_b(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(spark: SparkSession, data_dir: str, shop: Shop) -> DataFrame:
     parsed = products.parse_shop(read_for_parsing(spark, data_dir, "product_pages"), shop)
-    parsed = materialize(parsed.withColumn("record", F.col("record").dropFields("options", "variants")))
+    parsed = materialize(parsed.drop("options", "variants"))
     with trial_store(spark, data_dir).change() as change:
-        quarantine(change, "rejected_pages", products.unreadable_pages(parsed))
+        quarantine(change, "rejected_pages", products.unreadable_pages(parsed.select("fetch.*", "reason")))
     return products.product_records(parsed)
 
 

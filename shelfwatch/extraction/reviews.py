@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT, with_document
+from shelfwatch.functions.documents import with_document
 from shelfwatch.functions.money import truncated_division
 from shelfwatch.shops import RATINGS_PER_PAGE
 from shelfwatch.sources.tables import is_good_fetch
 
+_ENVELOPE = "total bigint, list_ratings array<struct<id: bigint>>"
+
 
 def page_count(total: Column) -> Column:
     """How many pages ``total`` ratings fill, in exact integer arithmetic."""
@@ -20,14 +22,14 @@ def with_envelopes(responses: DataFrame) -> DataFrame:
     ``stated_total`` is null where the body gives no total; ``total`` is 0 there.
     """
     good = is_good_fetch("body")
-    parsed = with_document(responses, F.when(good & F.col("body").rlike(r"\A\s*+\{"), F.col("body")))
-    readable = F.col("document").isNotNull()
-    ratings = F.coalesce(F.array_size(DOCUMENT["list_ratings"].elements()), F.lit(0))
+    parsed = with_document(responses, _ENVELOPE, F.when(good, F.col("body")))
+    readable = F.col("doc").isNotNull()
+    ratings = F.coalesce(F.array_size("doc.list_ratings"), F.lit(0))
     total = F.when(readable, F.coalesce("stated_total", F.lit(0)))
     is_empty = F.col("rating_count") == 0
     return (
         parsed.withColumns(
-            {"rating_count": F.when(readable, ratings), "stated_total": DOCUMENT["total"].integer()}
+            {"rating_count": F.when(readable, ratings), "stated_total": F.col("doc.total")}
         )
         .withColumns(
             {
@@ -41,7 +43,7 @@ def with_envelopes(responses: DataFrame) -> DataFrame:
                 "is_last": is_empty | (F.col("page_no").cast("bigint") * RATINGS_PER_PAGE >= total),
             }
         )
-        .drop("document")
+        .drop("doc")
     )
 
 

@@ -1,100 +1,91 @@
 """Product pages of site_a, which embed the product as JSON in a script."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import html, money
-from shelfwatch.functions.documents import Json
+from shelfwatch.functions.documents import read_leading_object
 from shelfwatch.functions.evaluation import computed_once
 from shelfwatch.functions.text import first_number
-from shelfwatch.runtime import configure
 from shelfwatch.shops import SITE_A
 
 # The page's landmarks: the script variable that holds the product, and the units-sold label.
 SCRIPT_VARIABLE = "window.F1GENZ_vars"
 SOLD_LABEL = ".bottomloopend21"
 
-# A script's text from the first brace after ``product:`` and ``data:``, unless that object is empty.
-_FROM_PRODUCT_OBJECT = (
-    rf"(?s)\A(?=.*?{re.escape(SCRIPT_VARIABLE)})(?>.*?product:)(?>.*?data:)[^{{]*+(\{{(?!\s*+\}}).*+)"
-)
+# The embedded product. Its amounts are in hundredths of a dong.
+PRODUCT_LAYOUT = """
+    id bigint, title string, handle string, vendor string, type string, available boolean,
+    price_min bigint, compare_at_price_min bigint, options array<string>,
+    variants array<struct<
+        id: bigint, title: string, sku: string, barcode: string, available: boolean, price: bigint,
+        compare_at_price: bigint, inventory_quantity: int, old_inventory_quantity: int>>
+"""
+
+# A script from the first brace after ``product:`` and ``data:``, unless that object is empty.
+_FROM_PRODUCT_ON = r"(?s)\A(?>.*?product:)(?>.*?data:)[^{]*+(\{(?!\s*+\}).*)"
 
 
 def with_record(pages: DataFrame) -> DataFrame:
     """Add ``site_a``: the product on this shop's pages, or the ``reason`` why there is none."""
-    configure(pages.sparkSession)
     is_own = F.col("source_name") == SITE_A.name
-    objects = F.transform(F.when(is_own, F.col("scripts")), _product_object)
+    objects = F.transform(F.when(is_own, F.col("scripts")), _embedded_product)
     found = computed_once(
         pages,
         product=F.get(F.array_compact(objects), 0),
         sold_label=html.text_of(html.find(F.when(is_own, F.col("markup")), SOLD_LABEL)),
     )
-    product = Json("product")
-    amounts = found.withColumns(
-        {
-            "price": _dong(product["price_min"]),
-            "market": _dong(product["compare_at_price_min"]),
-            "variants": F.transform(product["variants"].elements(), _variant),
-        }
-    )
-    price, market = F.col("price"), F.col("market")
-    only_variant = F.when(F.size("variants") == 1, F.col("variants")[0])
-    options = F.transform(product["options"].elements(), lambda option: Json(option).string())
+    product = F.col("product")
+    price, market = _dong(product["price_min"]), _dong(product["compare_at_price_min"])
+    variants = product["variants"]
+    is_single, only_variant = F.size(variants) == 1, F.get(variants, 0)
     record = F.struct(
-        F.when(F.col("product").isNull(), "no_product_object").alias("reason"),
-        product["id"].integer().alias("id"),
-        only_variant["sku"].alias("sku"),
-        _text(product["title"]).alias("name"),
-        _text(product["handle"]).alias("url"),
-        _text(product["vendor"]).alias("brand_name"),
-        _text(product["type"]).alias("category_name"),
-        price,
+        F.when(product.isNull(), "no_product_object").alias("reason"),
+        product["id"].alias("id"),
+        F.when(is_single, only_variant["sku"]).alias("sku"),
+        _or(product["title"], "").alias("name"),
+        _or(product["handle"], "").alias("url"),
+        _or(product["vendor"], "").alias("brand_name"),
+        _or(product["type"], "").alias("category_name"),
+        price.alias("price"),
         money.price_label(price, money.SITE_A_LABEL_END).alias("final_price"),
         money.price_label(market, money.SITE_A_LABEL_END).alias("market_price"),
         money.market_discount(price, market).alias("discount_market_percent"),
-        F.coalesce(first_number("sold_label", "int"), F.lit(0)).alias("bought"),
-        _flag(product["available"]).alias("can_buy"),
-        only_variant["qty"].alias("qty"),
-        only_variant["old_qty"].alias("old_qty"),
-        F.coalesce(options, F.array()).alias("options"),
-        F.when(F.size("variants") > 1, F.col("variants")).alias("variants"),
+        _or(first_number("sold_label", "int"), 0).alias("bought"),
+        _or(product["available"], False).alias("can_buy"),
+        F.when(is_single, _or(only_variant["inventory_quantity"], 0)).alias("qty"),
+        F.when(is_single, _or(only_variant["old_inventory_quantity"], 0)).alias("old_qty"),
+        _or(product["options"], []).alias("options"),
+        F.when(F.size(variants) > 1, F.transform(variants, _variant)).alias("variants"),
     )
-    return amounts.select(*pages.columns, F.when(is_own, record).alias(SITE_A.name))
+    return found.withColumn(SITE_A.name, record).drop("product", "sold_label")
 
 
-def _product_object(script: Column) -> Column:
-    """Spark reads one JSON value and ignores the rest, so no closing brace has to be found."""
-    return F.try_parse_json(F.get(F.regexp_extract_all(script, F.lit(_FROM_PRODUCT_OBJECT)), 0))
+def _embedded_product(script: Column) -> Column:
+    """The JSON parser finds the object's end itself, so braces in strings do no harm."""
+    rest = F.get(F.regexp_extract_all(script, F.lit(_FROM_PRODUCT_ON)), 0)
+    return F.when(script.contains(SCRIPT_VARIABLE), read_leading_object(rest, PRODUCT_LAYOUT))
 
 
-def _variant(element: Column) -> Column:
-    variant = Json(element)
+def _variant(variant: Column) -> Column:
     price, market = _dong(variant["price"]), _dong(variant["compare_at_price"])
     return F.struct(
-        variant["id"].integer().alias("id"),
-        _text(variant["title"]).alias("title"),
-        variant["sku"].string().alias("sku"),
-        variant["barcode"].string().alias("barcode"),
-        _flag(variant["available"]).alias("available"),
+        variant["id"].alias("id"),
+        _or(variant["title"], "").alias("title"),
+        variant["sku"].alias("sku"),
+        variant["barcode"].alias("barcode"),
+        _or(variant["available"], False).alias("available"),
         price.alias("price"),
         money.price_label(price, money.SITE_A_LABEL_END).alias("final_price"),
         money.price_label(market, money.SITE_A_LABEL_END).alias("market_price"),
-        F.coalesce(variant["inventory_quantity"].integer("int"), F.lit(0)).alias("qty"),
-        F.coalesce(variant["old_inventory_quantity"].integer("int"), F.lit(0)).alias("old_qty"),
+        _or(variant["inventory_quantity"], 0).alias("qty"),
+        _or(variant["old_inventory_quantity"], 0).alias("old_qty"),
     )
 
 
-def _dong(field: Json) -> Column:
-    """The shop states amounts in hundredths of a dong."""
-    return money.truncated_division(F.coalesce(field.integer(), F.lit(0)), 100)
-
-
-def _text(field: Json) -> Column:
-    return F.coalesce(field.string(), F.lit(""))
+def _dong(hundredths: Column) -> Column:
+    return money.truncated_division(_or(hundredths, 0), 100)
 
 
-def _flag(field: Json) -> Column:
-    return F.coalesce(field.boolean(), F.lit(False))
+def _or(field: Column, default: object) -> Column:
+    return F.coalesce(field, F.lit(default))

@@ -77,7 +77,7 @@ def with_record(pages: DataFrame) -> DataFrame:
         F.array(F.lit(OPTION_NAME)).alias("options"),
         F.when(F.size("options") > 1, variants).alias("variants"),
     )
-    return amounts.select(*pages.columns, F.when(is_own, record).alias(SITE_B.name))
+    return amounts.select(*pages.columns, record.alias(SITE_B.name))
 
 
 def _attributes(option: Column) -> Column:

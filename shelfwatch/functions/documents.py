@@ -1,154 +1,142 @@
-"""Strictly typed access to schemaless JSON documents, through Spark's VARIANT type.
+"""Strictly typed reading of schemaless JSON documents.
 
-``from_json`` and ``get_json_object`` turn ``5`` into ``"5"`` and accept text that is not JSON. The
-store's rules tell these cases apart, so a field here is null unless it has the type asked for.
+On their own, ``from_json`` and ``get_json_object`` turn ``5`` into ``"5"``, lose a whole array to
+one odd element and accept text that is not JSON. The store's rules tell these cases apart. Here a
+``layout`` is a DDL type naming just the fields that are needed, and a field is null unless it has
+the stated type. Fields of type ``variant`` are left for the ``*_of`` functions to interpret.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfwatch.functions.evaluation import computed_once, let
 from shelfwatch.functions.text import trimmed
 from shelfwatch.runtime import configure
 
-_INTEGER = "-?(?:0|[1-9][0-9]*+)"
-_NUMBER = _INTEGER + r"(?:\.[0-9]++)?+(?:[eE][-+]?0*[0-9]{1,4})?+"
-_END_MARK = "end of document"
-_DECIMAL_DIGITS = 38
+JSON_INTEGER = "-?(?:0|[1-9][0-9]*+)"
+JSON_NUMBER = JSON_INTEGER + r"(?:\.[0-9]++)?+(?:[eE][-+]?0*[0-9]{1,4})?+"
 
+_STRICT_SYNTAX = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', '_misfit')"
+)
+# The VARIANT type that a value needs in order to count as each of a layout's scalar types.
+_VARIANT_TYPES = {"string": "STRING", "bigint": "BIGINT", "int": "BIGINT", "boolean": "BOOLEAN"}
 
-@dataclass(frozen=True)
-class Json:
-    """A place in a VARIANT column: ``Json("item")["brand"]["name"].string()``."""
 
-    column: Column | str
-    path: str = "$"
+def with_document(rows: DataFrame, layout: str, text: Column | str = "data") -> DataFrame:
+    """Add ``doc``, the fields that ``read_json`` finds, so that each text is parsed once."""
+    return computed_once(rows, doc=read_json(text, layout))
 
-    def __getitem__(self, key: str | int) -> "Json":
-        return Json(self.column, self.path + (f"[{key}]" if isinstance(key, int) else f".{key}"))
 
-    def spark_type(self) -> Column:
-        """Spark's name for the value's type: VOID for JSON null, null if there is no value."""
-        return F.schema_of_variant(self._as("variant"))
+def read_json(text: Column | str, layout: str) -> Column:
+    """The text's value in the given layout; null unless the text is exactly one JSON value."""
+    found = read_leading_object(enclosed(text), f"value array<{_ddl(layout)}>, is_whole boolean")
+    return let(found, "found -> if(found.is_whole and size(found.value) = 1, found.value[0], null)")
 
-    def json_type(self) -> Column:
-        """object, array, string, number, boolean or null; SQL null if there is no value."""
-        names = F.expr("map('{', 'object', '[', 'array', '\"', 'string', 'n', 'null', "
-                       "'t', 'boolean', 'f', 'boolean', '0', 'number')")
-        opening = F.substring(F.to_json(self._as("variant")), 1, 1)
-        return names[F.translate(opening, "-123456789", "0000000000")]
 
-    def is_given(self) -> Column:
-        """Whether there is a value other than JSON null."""
-        return F.coalesce(self.spark_type() != "VOID", F.lit(False))
+def enclosed(text: Column | str) -> Column:
+    """The text inside an object whose last key is reached only if nothing follows the value."""
+    return F.concat(F.lit('{"value":['), text, F.lit('],"is_whole":true}'))
 
-    def exists(self) -> Column:
-        """Whether there is a value, JSON null included."""
-        return self._as("variant").isNotNull()
 
-    def string(self) -> Column:
-        return F.when(self.spark_type() == "STRING", self._as("string"))
+def read_leading_object(text: Column | str, layout: str) -> Column:
+    """The JSON object that a text begins with, in the given layout. What follows it is ignored.
 
-    def integer(self, number_type: str = "bigint") -> Column:
-        """A number written without fraction or exponent, if it fits the type."""
-        return F.when(self.spark_type() == "BIGINT", self._as(number_type))
+    Nearly all documents fit their layout, and ``from_json`` reads these while skipping all other
+    fields. Only a document that it stumbles over is parsed whole and checked field by field.
+    """
+    configure(SparkSession.active())
+    fields = DataType.fromDDL(layout)
+    quick, careful = {"string"}, set(_VARIANT_TYPES)
+    quick_type = _with_variants(fields, quick).removesuffix(">") + ", _misfit: string>"
+    second_try = (
+        f"transform(array(try_cast(try_parse_json(text) as {_with_variants(fields, careful)})), "
+        f"found -> {_checked_fields('found', fields, careful)})[0]"
+    )
+    return let(
+        text,
+        f"text -> transform(array(from_json(text, '{quick_type}', {_STRICT_SYNTAX})), found -> "
+        f"if(found._misfit is null, {_checked_fields('found', fields, quick)}, {second_try}))[0]",
+    )
 
-    def boolean(self) -> Column:
-        return F.when(self.spark_type() == "BOOLEAN", self._as("boolean"))
 
-    def amount(self) -> Column:
-        """A number, quoted or not, as decimal(18,2), halves away from zero."""
-        return self._spelled_like(_NUMBER).try_cast("decimal(18,2)")
+def _ddl(layout: str) -> str:
+    return _with_variants(DataType.fromDDL(layout), set())
 
-    def counter(self) -> Column:
-        """A 32-bit integer written without fraction, quoted or not."""
-        whole = self.spark_type().isin("BIGINT", "STRING")
-        return F.when(whole, self._spelled_like(_INTEGER).try_cast("int"))
 
-    def elements(self) -> Column:
-        """An array's elements as VARIANTs; null for anything else."""
-        return self._as("array<variant>")
+def _with_variants(kind: DataType, scalars: set[str]) -> str:
+    """A type's DDL with VARIANT in place of the given scalar types."""
+    if isinstance(kind, StructType):
+        fields = [f"`{field.name}`: {_with_variants(field.dataType, scalars)}" for field in kind]
+        return f"struct<{', '.join(fields)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_with_variants(kind.elementType, scalars)}>"
+    return "variant" if kind.simpleString() in scalars else kind.simpleString()
 
-    def members(self) -> Column:
-        """An object's members as a map to VARIANTs; null for anything else."""
-        return self._as("map<string,variant>")
 
-    def _as(self, spark_type: str) -> Column:
-        return F.try_variant_get(self.column, self.path, spark_type)
+def _checked(value: str, kind: DataType, scalars: set[str]) -> str:
+    """SQL that turns a value typed ``_with_variants`` into ``kind``, with null for each misfit."""
+    if _with_variants(kind, scalars) == _with_variants(kind, set()):
+        return value
+    if isinstance(kind, StructType):
+        return _checked_fields(value, kind, scalars)
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, item -> {_checked('item', kind.elementType, scalars)})"
+    name = kind.simpleString()
+    return f"if(schema_of_variant({value}) = '{_VARIANT_TYPES[name]}', try_cast({value} as {name}), null)"
 
-    def _spelled_like(self, pattern: str) -> Column:
-        return F.regexp_substr(trimmed(self._as("string")), F.lit(rf"\A{pattern}\z"))
 
+def _checked_fields(value: str, kind: StructType, scalars: set[str]) -> str:
+    fields = [
+        f"'{field.name}', " + _checked(f"{value}.`{field.name}`", field.dataType, scalars)
+        for field in kind
+    ]
+    return f"if({value} is null, null, named_struct({', '.join(fields)}))"
 
-# The document in the column that ``with_document`` adds.
-DOCUMENT = Json("document", "$[0]")
 
+def is_json(text: Column | str) -> Column:
+    return read_json(text, "variant").isNotNull()
 
-def parse_document(text: Column | str) -> Column:
-    """Parse text for use through ``DOCUMENT``; null unless it is exactly one JSON value.
 
-    Spark stops reading after the first value. The text is therefore parsed as the first element
-    of an array whose second element has to be a known mark.
-    """
-    configure(SparkSession.active())
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(wrapped, lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END_MARK, v))
+def is_given(value: Column) -> Column:
+    """Whether a VARIANT is there and not JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def with_document(rows: DataFrame, text: Column | str = "data") -> DataFrame:
-    """Add the parsed ``document`` column, so that each text is parsed once."""
-    return computed_once(rows, document=parse_document(text))
+def string_of(value: Column, or_integer: bool = False) -> Column:
+    """A VARIANT that is a string or, if allowed, an integer as its decimal text."""
+    types = ["STRING", "BIGINT"] if or_integer else ["STRING"]
+    return F.when(F.schema_of_variant(value).isin(types), value.try_cast("string"))
 
 
-def fingerprint(text: Column) -> Column:
-    """32 hexadecimal digits that depend only on a document's JSON value.
+def amount_of(value: Column) -> Column:
+    """A VARIANT that is a number, quoted or not, as decimal(18,2), halves away from zero."""
+    is_integer = F.schema_of_variant(value) == "BIGINT"
+    spelled = _spelled_like(value, JSON_NUMBER).try_cast("decimal(18,2)")
+    return F.when(is_integer, value.try_cast("decimal(18,2)")).otherwise(spelled)
 
-    Key order, spacing and escapes don't matter, and numbers go by value. Text that isn't JSON
-    shares its fingerprint with identical text only.
-    """
-    canonical = F.to_json(parse_document(_with_plain_numbers(text)))
-    return F.substring(F.sha2(F.coalesce(canonical, F.concat(F.lit("text:"), text)), 256), 1, 32)
 
+def counter_of(value: Column) -> Column:
+    """A VARIANT that is a 32-bit integer written without fraction, quoted or not."""
+    kind, spelled = F.schema_of_variant(value), _spelled_like(value, JSON_INTEGER).try_cast("int")
+    return F.when(kind == "BIGINT", value.try_cast("int")).when(kind == "STRING", spelled)
 
-def _with_plain_numbers(text: Column) -> Column:
-    """Respell numbers with an exponent or many digits, which VARIANT would keep as doubles."""
-    tokens = F.regexp_extract_all(text, F.lit(r'(?s)"(?:[^"\\]++|\\.)*+"?|[-0-9][-+.\w]*+|[^-"0-9]++'), 0)
-    respelled = F.transform(
-        tokens, lambda t: F.when(t.rlike(rf"\A{_NUMBER}\z"), _plain_number(t)).otherwise(t)
-    )
-    unusual = text.rlike(rf"(?:\A|[-:,\[\s])(?:[0-9][0-9.]*+[eE]|[0-9.]{{{_DECIMAL_DIGITS}}})")
-    return F.when(unusual, F.array_join(respelled, "")).otherwise(text)
-
-
-def _plain_number(token: Column) -> Column:
-    """A JSON number as a plain decimal or, where that is too wide, as a tagged exact value."""
-    mantissa = F.regexp_replace(token, r"\A[-0.]++|\.|[eE].*", "")
-    decimals = F.length(F.regexp_extract(token, r"\.([0-9]++)", 1))
-    exponent = F.coalesce(F.regexp_substr(token, F.lit("(?<=[eE]).++")).cast("int"), F.lit(0))
-    sign = F.regexp_extract(token, r"\A-?", 0)
-
-    def spell(number: Column) -> Column:
-        digits, point = number["digits"], number["point"]
-        length, zero = F.length(digits), F.lit("0")
-        return (
-            F.when(length == 0, zero)
-            .when(
-                F.greatest(length, point, length - point) > _DECIMAL_DIGITS,
-                F.format_string(r'{"\u0000number":"%s0.%se%d"}', sign, digits, point),
-            )
-            .when(point <= 0, F.concat(sign, F.lit("0."), F.repeat(zero, -point), digits))
-            .when(point >= length, F.concat(sign, digits, F.repeat(zero, point - length)))
-            .otherwise(F.concat(sign, F.overlay(digits, F.lit("."), point + 1, 0)))
-        )
-
-    # The value is 0.<digits> times ten to the power of <point>.
-    parts = F.struct(
-        F.rtrim(mantissa, F.lit("0")).alias("digits"),
-        (F.length(mantissa) - decimals + exponent).alias("point"),
+
+def _spelled_like(value: Column, pattern: str) -> Column:
+    return F.regexp_substr(trimmed(value.try_cast("string")), F.lit(rf"\A{pattern}\z"))
+
+
+def json_type_of(value: Column) -> Column:
+    """A VARIANT's JSON type. Objects and arrays are recognised without typing their content."""
+    scalar = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean')")[F.schema_of_variant(value)]
+    return (
+        F.when(F.is_variant_null(value), "null")
+        .when(value.try_cast("struct<none: int>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<none: int>>").isNotNull(), "array")
+        .otherwise(F.coalesce(scalar, F.lit("number")))
     )
-    return let(parts, spell)
 
 
 def to_document(*fields: Column | str) -> Column:

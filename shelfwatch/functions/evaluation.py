@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
+def let(value: Column | str, body: Callable[[Column], Column] | str) -> Column:
+    """Evaluate ``value`` once, however often ``body``, a Python or SQL lambda, uses it."""
+    if isinstance(body, str):
+        return F.call_function("transform", F.array(value), F.expr(body))[0]
     return F.transform(F.array(value), body)[0]
 
 
@@ -19,5 +21,4 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Filters on the other columns still reach the scan.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(values)))

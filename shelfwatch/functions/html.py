@@ -82,7 +82,7 @@ def _searchable(piece: Column) -> Column:
 def find(scope: Column | str, landmark: str) -> Column:
     """The first element at a landmark, or null."""
     scope, step = _innermost(scope, landmark)
-    return F.get(F.regexp_extract_all(scope, F.lit(f"{_opening(step)}({_element(step)})(?s:.*+)")), 0)
+    return F.get(F.regexp_extract_all(scope, F.lit(f"{_opening(step)}({_element(step)})(?s:.*)")), 0)
 
 
 def find_all(scope: Column | str, landmark: str) -> Column:
@@ -111,6 +111,8 @@ def _opening(step: str) -> str:
     tag = re.match(r"\w*", step).group()
     pattern = f"<(?=(?i:{tag}){_NAME_END})" if tag else "<(?=[a-zA-Z])"
     for mark, name in re.findall(r"([.#\[])([\w-]+)", step):
+        # Most tags don't contain the name at all, which is quicker to see than their attributes.
+        pattern += f"(?=[^>]*(?i:{name}))" if mark == "[" else f"(?=[^>]*{name})"
         if mark == ".":
             value = rf"""(?:"(?:[^"]*\s)?{name}["\s]|'(?:[^']*\s)?{name}['\s]|{name}[\s>])"""
             pattern += rf"(?={_up_to('class')}\s*+=\s*+{value})"

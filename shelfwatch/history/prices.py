@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.calendar import epoch_microseconds, shop_day
-from shelfwatch.functions.documents import DOCUMENT
 from shelfwatch.history.snapshots import with_fields
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.operators.ordered import Running, runs, with_running
@@ -48,10 +47,13 @@ def daily_panel(snapshots: DataFrame) -> DataFrame:
 
 def discount_claims(snapshots: DataFrame, lookback_hours: int = 720) -> DataFrame:
     """Each advertised discount next to the prices that the product really had before."""
-    priced = with_fields(
-        snapshots.where("price > 0"),
-        claimed_percent=DOCUMENT["discount_market_percent"].integer("int"),
-    ).select("id", "product_id", "price", "claimed_percent", epoch_microseconds("created_at").alias("time"))
+    priced = with_fields(snapshots.where("price > 0"), "discount_market_percent int").select(
+        "id",
+        "product_id",
+        "price",
+        F.col("doc.discount_market_percent").alias("claimed_percent"),
+        epoch_microseconds("created_at").alias("time"),
+    )
     compared = with_trailing_range(
         priced, ["product_id"], "time", "id", "price", lookback_hours * _HOUR_IN_MICROSECONDS
     )

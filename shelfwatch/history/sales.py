@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.calendar import shop_month, shop_week
-from shelfwatch.history.snapshots import brand_key, with_fields, with_previous_snapshot
+from shelfwatch.history.snapshots import BRAND, brand_key, with_fields, with_previous_snapshot
 from shelfwatch.operators.ordered import with_row_number
 from shelfwatch.runtime import materialize
 
@@ -21,8 +21,8 @@ def sales(snapshots: DataFrame) -> DataFrame:
 def weekly_by_brand(snapshots: DataFrame) -> DataFrame:
     """Units, revenue and selling products per shop, brand and week."""
     return (
-        sales(with_fields(snapshots, brand=brand_key()))
-        .groupBy("source_name", "brand", shop_week("created_at").alias("week_start"))
+        sales(with_fields(snapshots, BRAND))
+        .groupBy("source_name", brand_key().alias("brand"), shop_week("created_at").alias("week_start"))
         .agg(
             F.sum("units").alias("units"),
             F.expr("cast(sum(int(units) * coalesce(price, 0)) as decimal(38,2))").alias("revenue"),

@@ -3,29 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT, parse_document, with_document
+from shelfwatch.functions.documents import read_json, with_document
 from shelfwatch.functions.text import trimmed
 from shelfwatch.operators.ordered import with_previous
 from shelfwatch.operators.picking import latest_per_key
 from shelfwatch.sources.schemas import TIME_ORDER
 
+BRAND = "brand struct<name: string>"
+NAME_AND_BRAND = f"name string, {BRAND}"
+
+_DESCRIPTION = f"{NAME_AND_BRAND}, category_name string, market_price string"
 _TRACKED_FIELDS = {
-    "name": DOCUMENT["name"],
-    "brand": DOCUMENT["brand"]["name"],
-    "category_name": DOCUMENT["category_name"],
-    "market_price": DOCUMENT["market_price"],
+    "name": "doc.name",
+    "brand": "doc.brand.name",
+    "category_name": "doc.category_name",
+    "market_price": "doc.market_price",
 }
 
 
-def with_fields(snapshots: DataFrame, **fields: Column) -> DataFrame:
-    """Replace ``data`` by values of its ``DOCUMENT``. Steps that use none of them parse nothing."""
-    parsed = snapshots.withColumn("document", parse_document("data"))
-    return parsed.withColumns(fields).drop("data", "document")
+def with_fields(snapshots: DataFrame, layout: str) -> DataFrame:
+    """Replace ``data`` by ``doc``. Unlike ``with_document``, steps that don't use it parse nothing."""
+    return snapshots.withColumn("doc", read_json("data", layout)).drop("data")
 
 
 def brand_key() -> Column:
     """The document's brand in the form by which reports group: trimmed, lower-cased, never null."""
-    return F.coalesce(F.lower(trimmed(DOCUMENT["brand"]["name"].string())), F.lit(""))
+    return F.coalesce(F.lower(trimmed("doc.brand.name")), F.lit(""))
 
 
 def with_previous_snapshot(snapshots: DataFrame, *columns: str) -> DataFrame:
@@ -49,31 +52,30 @@ def price_changes(snapshots: DataFrame, product_id: str | None = None) -> DataFr
     )
 
 
-def latest_documents(snapshots: DataFrame) -> DataFrame:
-    """Each product's latest snapshot, with its parsed ``document``. Older ones are not parsed."""
-    return with_document(latest_per_key(snapshots.drop("session_id"), ["product_id"], TIME_ORDER))
+def latest_documents(snapshots: DataFrame, layout: str) -> DataFrame:
+    """Each product's latest snapshot with its ``doc``. Older snapshots are not parsed."""
+    return with_document(latest_per_key(snapshots.drop("session_id"), ["product_id"], TIME_ORDER), layout)
 
 
 def latest_states(snapshots: DataFrame) -> DataFrame:
     """Each product's latest snapshot with its name and brand."""
-    return latest_documents(snapshots).select(
+    return latest_documents(snapshots, NAME_AND_BRAND).selectExpr(
         "product_id",
-        F.col("id").alias("snapshot_id"),
+        "id as snapshot_id",
         "source_name",
         "price",
         "bought",
         "created_at",
-        DOCUMENT["name"].string().alias("name"),
-        DOCUMENT["brand"]["name"].string().alias("brand_name"),
+        "doc.name as name",
+        "doc.brand.name as brand_name",
     )
 
 
 def field_changes(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and descriptive field that differs from the snapshot before."""
-    described = with_fields(snapshots, **{name: field.string() for name, field in _TRACKED_FIELDS.items()})
-    pairs = ", ".join(f"'{name}', previous.{name}, {name}" for name in _TRACKED_FIELDS)
+    pairs = ", ".join(f"'{name}', previous.{path}, {path}" for name, path in _TRACKED_FIELDS.items())
     return (
-        with_previous_snapshot(described, *_TRACKED_FIELDS)
+        with_previous_snapshot(with_fields(snapshots, _DESCRIPTION), "doc")
         .where("previous is not null")
         .selectExpr(
             "id as snapshot_id",
@@ -88,11 +90,12 @@ def field_changes(snapshots: DataFrame) -> DataFrame:
 
 def assortment(snapshots: DataFrame) -> DataFrame:
     """The current range per shop and brand, with subtotals per shop and overall."""
-    products = latest_documents(snapshots).select(
+    layout = f"{BRAND}, can_buy boolean, discount_market_percent bigint"
+    products = latest_documents(snapshots, layout).select(
         "source_name",
         brand_key().alias("brand"),
-        DOCUMENT["can_buy"].boolean().alias("buyable"),
-        (DOCUMENT["discount_market_percent"].integer() < 0).alias("discounted"),
+        F.col("doc.can_buy").alias("buyable"),
+        (F.col("doc.discount_market_percent") < 0).alias("discounted"),
         F.when(F.col("price") > 0, F.col("price")).alias("price"),
     )
     grain = F.when(F.grouping_id() == 0, "brand").when(F.grouping_id() == 1, "source").otherwise("all")

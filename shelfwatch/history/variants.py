@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT, Json, with_document
+from shelfwatch.functions.documents import with_document
 from shelfwatch.history.snapshots import latest_documents
 from shelfwatch.operators.ordered import runs
 from shelfwatch.runtime import materialize
 from shelfwatch.shops import SITE_A, SITE_B
 from shelfwatch.sources.schemas import TIME_ORDER
 
-VARIANTS = DOCUMENT["variant"]["variants"]
+_OFFERS = """
+    sku string, qty int, can_buy boolean,
+    variant struct<variants: array<struct<
+        id: bigint, title: string, sku: string, barcode: string, price: bigint, qty: int,
+        available: boolean>>>
+"""
+_AVAILABILITY = "variant struct<variants: array<struct<id: bigint, available: boolean>>>"
 
 
 def is_barcode(code: Column) -> Column:
@@ -19,32 +25,22 @@ def is_barcode(code: Column) -> Column:
 
 def current_offers(snapshots: DataFrame) -> DataFrame:
     """One row per variant of each product's latest snapshot. A product without any is variant 0."""
-    variant = Json("variant")
-    is_variant = F.col("place").isNotNull()
-
-    def either(of_variant: Column, of_product: Column) -> Column:
-        return F.when(is_variant, of_variant).otherwise(of_product)
-
-    products = latest_documents(snapshots).select(
-        "product_id",
-        "source_name",
-        "price",
-        DOCUMENT["sku"].string().alias("sku"),
-        DOCUMENT["qty"].integer("int").alias("qty"),
-        DOCUMENT["can_buy"].boolean().alias("can_buy"),
-        VARIANTS.elements().alias("variants"),
-    )
-    return products.select("*", F.posexplode_outer("variants").alias("place", "variant")).select(
-        "product_id",
-        either(F.col("place") + 1, F.lit(0)).alias("variant_no"),
-        "source_name",
-        variant["id"].integer().alias("variant_id"),
-        variant["title"].string().alias("title"),
-        either(variant["sku"].string(), F.col("sku")).alias("sku"),
-        either(variant["barcode"].string(), F.col("sku")).alias("barcode"),
-        either(variant["price"].integer("decimal(18,2)"), F.col("price")).alias("price"),
-        either(variant["qty"].integer("int"), F.col("qty")).alias("qty"),
-        either(variant["available"].boolean(), F.col("can_buy")).alias("available"),
+    variants = F.posexplode_outer("doc.variant.variants").alias("place", "variant")
+    return (
+        latest_documents(snapshots, _OFFERS)
+        .select("product_id", "source_name", "price", "doc.sku", "doc.qty", "doc.can_buy", variants)
+        .selectExpr(
+            "product_id",
+            "coalesce(place + 1, 0) as variant_no",
+            "source_name",
+            "variant.id as variant_id",
+            "variant.title as title",
+            "if(place is null, sku, variant.sku) as sku",
+            "if(place is null, sku, variant.barcode) as barcode",
+            "if(place is null, price, try_cast(variant.price as decimal(18,2))) as price",
+            "if(place is null, qty, variant.qty) as qty",
+            "if(place is null, can_buy, variant.available) as available",
+        )
     )
 
 
@@ -75,23 +71,13 @@ def price_gaps(snapshots: DataFrame) -> DataFrame:
 
 def stockouts(snapshots: DataFrame) -> DataFrame:
     """The spells in which a variant was sold out, and when it was next seen in stock."""
-
-    def observation(element: Column) -> Column:
-        variant = Json(element)
-        return F.struct(
-            variant["id"].integer().alias("variant_id"), variant["available"].boolean().alias("available")
-        )
-
-    readable = F.filter(
-        F.transform(VARIANTS.elements(), observation),
-        lambda seen: seen["variant_id"].isNotNull() & seen["available"].isNotNull(),
-    )
-    first_of_each_id = "filter(seen, (one, place) -> array_position(ids, one.variant_id) = place + 1)"
+    readable = "filter(doc.variant.variants, one -> one.id is not null and one.available is not null)"
+    first_of_each_id = "filter(seen, (one, place) -> array_position(ids, one.id) = place + 1)"
     observations = materialize(
-        with_document(snapshots)
-        .select("product_id", *TIME_ORDER, readable.alias("seen"))
-        .withColumn("ids", F.col("seen.variant_id"))
-        .select("product_id", *TIME_ORDER, F.inline(F.expr(first_of_each_id)))
+        with_document(snapshots, _AVAILABILITY)
+        .withColumn("seen", F.expr(readable))
+        .withColumn("ids", F.col("seen.id"))
+        .selectExpr("product_id", *TIME_ORDER, f"inline({first_of_each_id}) as (variant_id, available)")
     )
     return (
         runs(observations, ["product_id", "variant_id"], TIME_ORDER, "available")

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.functions.documents import DOCUMENT, with_document
+from shelfwatch.functions.documents import with_document
 from shelfwatch.ingest import listings, sessions, states
 from shelfwatch.ingest.calls import apply_calls
 from shelfwatch.ingest.validation import check_calls, check_snapshot_links, write_checked_calls
@@ -30,13 +30,13 @@ def home_insert_if_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_insert_if_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings stored by single calls, the first call for a product id winning."""
-    return with_document(_added(spark, data_dir, "listing", "listing_api")).select(
+    return with_document(_added(spark, data_dir, "listing", "listing_api"), "name string").select(
         "product_id",
         "listing_id",
         "call_id",
         "session_id",
         "source_name",
-        DOCUMENT["name"].string().alias("name"),
+        "doc.name",
         "product_url",
         "created_at",
     )

@@ -5,8 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT, Json, fingerprint, with_document
+from shelfwatch.functions import documents
 from shelfwatch.functions.evaluation import computed_once
+from shelfwatch.functions.fingerprints import fingerprint
 from shelfwatch.functions.text import non_empty
 from shelfwatch.operators.joins import stored_keys_of, with_match
 from shelfwatch.sources.schemas import MAX_NAME_LENGTH
@@ -22,6 +23,9 @@ REQUIRED_COLUMNS = {
 KINDS = list(REQUIRED_COLUMNS)
 LISTING_KINDS = ["listing", "listing_batch"]
 
+_DOCUMENT_FIELDS = "id bigint, url variant, price variant, bought variant"
+_BATCH = "array<struct<product_id: variant, brand_id: string>>"
+
 
 def is_too_long(text: Column | str) -> Column:
     return F.length(text) > MAX_NAME_LENGTH
@@ -49,16 +53,20 @@ def check_calls(calls: DataFrame, sessions: DataFrame, kinds: Collection[str] |
         rules["missing_id"] = _is_kind("listing") & ~is_usable
         rules["bad_batch"] = _is_kind("listing_batch") & ~is_usable
     if "product" in covered:
-        derived["price"] = F.when(_is_kind("product"), DOCUMENT["price"].amount())
-        derived["bought"] = F.when(_is_kind("product"), DOCUMENT["bought"].counter())
+        derived["price"] = F.when(_is_kind("product"), documents.amount_of(F.col("doc.price")))
+        derived["bought"] = F.when(_is_kind("product"), documents.counter_of(F.col("doc.bought")))
         rules["bad_number"] = _is_kind("product") & (_is_unreadable("price") | _is_unreadable("bought"))
 
-    checked = with_document(with_match(calls, sessions.select("session_id"), "has_session"))
+    checked = documents.with_document(
+        with_match(calls, sessions.select("session_id"), "has_session"),
+        _DOCUMENT_FIELDS,
+        F.when(~_is_kind("listing_batch"), F.col("data")),
+    )
     if derived:
         checked = computed_once(checked, **derived)
     if "home" in covered:
         checked = checked.withColumn("data_hash", F.when(_is_kind("home"), fingerprint(F.col("data"))))
-    return checked.withColumn("reason", first_reason(rules)).drop("document", "has_session")
+    return checked.withColumn("reason", first_reason(rules)).drop("doc", "has_session")
 
 
 def check_snapshot_links(checked: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -101,7 +109,7 @@ def _general_rules() -> dict[str, Column]:
         "missing_field": is_missing,
         "too_long": (uses("source_name") & is_too_long("source_name"))
         | (uses("product_id") & is_too_long("product_id")),
-        "bad_json": F.col("document").isNull(),
+        "bad_json": F.when(F.col("doc").isNull(), ~documents.is_json("data")),
         "unknown_session": ~F.col("has_session"),
     }
 
@@ -111,32 +119,22 @@ def _is_kind(*kinds: str) -> Column:
 
 
 def _is_unreadable(field: str) -> Column:
-    return F.col(field).isNull() & DOCUMENT[field].is_given()
+    return F.col(field).isNull() & documents.is_given(F.col("doc")[field])
 
 
 def _offered_listings() -> Column:
     """A single call's one listing or a batch's elements, in one shape. Null if a batch is no array."""
-    nothing = F.lit(None).cast("string")
-
-    def of_batch(value: Column) -> Column:
-        element = Json(value)
-        product_id = F.coalesce(element["product_id"].string(), element["product_id"].integer("string"))
-        return F.struct(
-            product_id.alias("product_id"),
-            element["brand_id"].string().alias("brand_id"),
-            nothing.alias("name"),
-            nothing.alias("product_url"),
-        )
-
-    single = F.struct(
-        DOCUMENT["id"].integer("string").alias("product_id"),
-        nothing.alias("brand_id"),
-        DOCUMENT["name"].string().alias("name"),
-        non_empty(DOCUMENT["url"].string()).alias("product_url"),
-    )
-    return F.when(_is_kind("listing"), F.array(single)).when(
-        _is_kind("listing_batch"), F.transform(DOCUMENT.elements(), of_batch)
+
+    def listing(product_id: Column, brand_id: Column | None = None, url: Column | None = None) -> Column:
+        fields = {"product_id": product_id, "brand_id": brand_id, "product_url": url}
+        return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in fields.items()])
+
+    single = listing(F.col("doc.id"), url=non_empty(documents.string_of(F.col("doc.url"))))
+    batch = F.transform(
+        documents.read_json("data", _BATCH),
+        lambda item: listing(documents.string_of(item["product_id"], or_integer=True), item["brand_id"]),
     )
+    return F.when(_is_kind("listing"), F.array(single)).when(_is_kind("listing_batch"), batch)
 
 
 def _is_usable_listing(listing: Column) -> Column:

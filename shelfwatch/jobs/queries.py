@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT, with_document
+from shelfwatch.functions.documents import with_document
+from shelfwatch.history.snapshots import NAME_AND_BRAND
 from shelfwatch.ingest.calls import apply_calls
 from shelfwatch.jobs import maintenance, refresh
 from shelfwatch.jobs.brand_catalogue import build_catalogue
@@ -120,6 +121,4 @@ def _all_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_names(rows: DataFrame) -> DataFrame:
-    return with_document(rows).withColumns(
-        {"name": DOCUMENT["name"].string(), "brand_name": DOCUMENT["brand"]["name"].string()}
-    )
+    return with_document(rows, NAME_AND_BRAND).selectExpr("*", "doc.name", "doc.brand.name as brand_name")

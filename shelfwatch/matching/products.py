@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT, Json, with_document
+from shelfwatch.functions.documents import with_document
 from shelfwatch.functions.text import words
-from shelfwatch.history.variants import VARIANTS, is_barcode
+from shelfwatch.history.variants import is_barcode
 from shelfwatch.operators.components import connected_groups
 from shelfwatch.operators.similarity import jaccard_join
 from shelfwatch.shops import SITE_A, SITE_B, Shop
 
+_CODES = "sku string, variant struct<variants: array<struct<barcode: string>>>"
+
 
 def identity_groups(snapshots: DataFrame) -> DataFrame:
     """Group the products that ever shared a barcode, directly or by way of sets and refills."""
-    of_variants = F.transform(VARIANTS.elements(), lambda variant: Json(variant)["barcode"].string())
-    codes = F.array_append(F.coalesce(of_variants, F.array()), DOCUMENT["sku"].string())
-    holdings = with_document(snapshots).select(
+    codes = F.array_append(F.coalesce("doc.variant.variants.barcode", F.array()), F.col("doc.sku"))
+    holdings = with_document(snapshots, _CODES).select(
         "product_id", F.explode_outer(F.filter(codes, is_barcode)).alias("barcode")
     )
     return connected_groups(holdings, "product_id", "barcode")
@@ -25,8 +26,8 @@ def name_matches(listings: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The pairs of listings, one from each shop, that share this part of their names' words."""
 
     def of_shop(shop: Shop, id_name: str) -> DataFrame:
-        return with_document(listings.where(F.col("source_name") == shop.name)).select(
-            F.col("product_id").alias(id_name), F.array_distinct(words(DOCUMENT["name"].string())).alias("words")
+        return with_document(listings.where(F.col("source_name") == shop.name), "name string").select(
+            F.col("product_id").alias(id_name), F.array_distinct(words("doc.name")).alias("words")
         )
 
     return jaccard_join(of_shop(SITE_A, "product_a"), of_shop(SITE_B, "product_b"), threshold)

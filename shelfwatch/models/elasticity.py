@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.calendar import seconds_between
-from shelfwatch.functions.documents import DOCUMENT
 from shelfwatch.history.snapshots import with_fields, with_previous_snapshot
 
 _SHORTEST_INTERVAL_DAYS = 0.5
@@ -16,13 +15,13 @@ def elasticities(snapshots: DataFrame) -> DataFrame:
     An observation is an interval between two snapshots in which the price held and the counter
     rose. Pooling each product's sums of squares gives the slope without one dummy per product.
     """
-    readable = with_fields(snapshots.where("price > 0 and bought > 0"), category=DOCUMENT["category_name"].string())
+    readable = with_fields(snapshots.where("price > 0 and bought > 0"), "category_name string")
     intervals = (
         with_previous_snapshot(readable, "price", "bought", "created_at")
         .withColumn("days", seconds_between(F.col("previous.created_at"), F.col("created_at")) / 86400)
         .where(F.col("days") >= _SHORTEST_INTERVAL_DAYS)
-        .where("price = previous.price and bought > previous.bought and category != ''")
-        .selectExpr("category", "product_id", "price", "ln(price) as x", "ln((bought - previous.bought) / days) as y")
+        .where("price = previous.price and bought > previous.bought and doc.category_name != ''")
+        .selectExpr("doc.category_name as category", "product_id", "price", "ln(price) as x", "ln((bought - previous.bought) / days) as y")
     )
     varies = F.min("price") != F.max("price")
     return (

@@ -6,7 +6,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT
 from shelfwatch.history.snapshots import with_fields
 from shelfwatch.runtime import materialize
 from shelfwatch.sources.schemas import TIME_ORDER
@@ -16,14 +15,14 @@ _TRAITS = ["log_price", "log_sold", "discount_share"]
 
 def segment_products(snapshots: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Each product's three traits and its k-means ``segment``, all traits weighing the same."""
-    is_discounted = (DOCUMENT["discount_market_percent"].integer() < 0).eqNullSafe(True)
+    is_discounted = (F.col("doc.discount_market_percent") < 0).eqNullSafe(True)
     products = materialize(
-        with_fields(snapshots.where("price > 0"), is_discounted=is_discounted)
+        with_fields(snapshots.where("price > 0"), "discount_market_percent bigint")
         .groupBy("product_id")
         .agg(
             F.log(F.max_by("price", F.struct(*TIME_ORDER))).alias("log_price"),
             F.log1p(F.greatest(F.max("bought"), F.lit(0))).alias("log_sold"),
-            F.avg(F.col("is_discounted").cast("int")).alias("discount_share"),
+            F.avg(is_discounted.cast("int")).alias("discount_share"),
         )
     )
     if products.isEmpty():

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT, with_document
+from shelfwatch.functions.documents import with_document
 from shelfwatch.functions.text import trimmed
 from shelfwatch.functions.urls import absolute_url, brand_slug
 from shelfwatch.operators.containment import containment_filter, containment_join
@@ -64,13 +64,14 @@ def in_one_batch(brands: DataFrame) -> DataFrame:
 
 def _addressed(listings: DataFrame) -> DataFrame:
     """The shops' listings with their lower-cased brand and the address of their product page."""
+    of_shops = listings.where(F.col("source_name").isin(SHOP_NAMES))
     return (
-        with_document(listings.where(F.col("source_name").isin(SHOP_NAMES)))
-        .select(
+        with_document(of_shops, "url string, brand struct<name: string>")
+        .selectExpr(
             "product_id",
             "source_name",
-            F.lower(F.coalesce(DOCUMENT["brand"]["name"].string(), F.lit(""))).alias("listed_name"),
-            F.coalesce(DOCUMENT["url"].string(), F.lit("")).alias("product_url"),
+            "lower(coalesce(doc.brand.name, '')) as listed_name",
+            "coalesce(doc.url, '') as product_url",
         )
         .withColumn("full_url", absolute_url(F.col("product_url")))
     )

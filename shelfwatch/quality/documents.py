@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import DOCUMENT, Json, with_document
+from shelfwatch.functions.documents import amount_of, counter_of, json_type_of, with_document
 from shelfwatch.functions.evaluation import computed_once
 
 
 def column_drift(snapshots: DataFrame) -> DataFrame:
     """Snapshots whose price or bought column no longer says what their document says."""
     derived = computed_once(
-        with_document(snapshots), doc_price=DOCUMENT["price"].amount(), doc_bought=DOCUMENT["bought"].counter()
+        with_document(snapshots, "price variant, bought variant"),
+        doc_price=amount_of(F.col("doc.price")),
+        doc_bought=counter_of(F.col("doc.bought")),
     )
     return derived.where("price is distinct from doc_price or bought is distinct from doc_bought").selectExpr(
         "id as snapshot_id", "product_id", "price", "doc_price", "bought", "doc_bought"
@@ -21,18 +23,31 @@ def column_drift(snapshots: DataFrame) -> DataFrame:
 
 
 def key_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Which top-level keys occur with which type of value, how often, and from when to when."""
+    """Which top-level keys occur with which type of value, how often, and from when to when.
+
+    Of a key that is repeated within a document, the last value counts.
+    """
     documents = reduce(
         DataFrame.unionByName,
         [rows.select(F.lit(name).alias("table_name"), "data", "created_at") for name, rows in tables.items()],
     )
+    # Documents come in few shapes, so they are counted by shape before these are taken apart.
+    shapes = (
+        with_document(documents, "map<string, variant>")
+        .groupBy(
+            "table_name",
+            F.map_keys("doc").alias("keys"),
+            F.transform(F.map_values("doc"), json_type_of).alias("types"),
+        )
+        .agg(F.count("*").alias("rows"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    )
     return (
-        with_document(documents)
-        .select("table_name", "created_at", F.explode(DOCUMENT.members()).alias("json_key", "value"))
-        .groupBy("table_name", "json_key", Json("value").json_type().alias("json_type"))
+        shapes.selectExpr("*", "posexplode(keys) as (place, json_key)", "reverse(keys) as backwards")
+        .where("array_position(backwards, json_key) = size(keys) - place")
+        .groupBy("table_name", "json_key", F.expr("types[place]").alias("json_type"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.min("created_at").alias("first_seen"),
-            F.max("created_at").alias("last_seen"),
+            F.sum("rows").alias("row_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
     )
