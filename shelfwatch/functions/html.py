@@ -154,7 +154,7 @@ def raw_attribute(element: Column | str, name: str) -> Column:
 
 def text_of(element: Column) -> Column:
     """An element's text nodes, each decoded and trimmed, joined without separator."""
-    nodes = F.split(element, r"(?:\A|<)[^>]*+>")
+    nodes = F.regexp_extract_all(element, F.lit(">([^<]++)"))
     return F.array_join(F.transform(nodes, lambda node: trimmed(decoded(node))), "")
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.documents import with_document
 from shelfwatch.ingest import listings, sessions, states
-from shelfwatch.ingest.calls import apply_calls
+from shelfwatch.ingest.calls import apply_calls, summarize
 from shelfwatch.ingest.validation import check_calls, check_snapshot_links, write_checked_calls
 from shelfwatch.runtime import scratch_folder
+from shelfwatch.sources.publish import publish
 from shelfwatch.sources.store import trial_store
 from shelfwatch.sources.tables import read_for_parsing, read_table
 
@@ -29,8 +30,12 @@ def home_insert_if_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_insert_if_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings stored by single calls, the first call for a product id winning."""
-    return with_document(_added(spark, data_dir, "listing", "listing_api"), "name string").select(
+    """The listings stored by single calls. A report tells the ones seen and inserted apart."""
+    store = trial_store(spark, data_dir, ["crawl_sessions", "listing_api"])
+    start = store.current()
+    outcomes = apply_calls(store, read_table(spark, data_dir, "store_calls"), ["listing"])
+    publish(summarize(outcomes), f"{store.root}/reports/calls", "json")
+    return with_document(store.read("listing_api", since=start), "name string").select(
         "product_id",
         "listing_id",
         "call_id",

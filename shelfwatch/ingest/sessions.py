@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.calendar import seconds_between
 from shelfwatch.ingest.validation import first_reason, is_too_long
-from shelfwatch.operators.joins import lookup_join
+from shelfwatch.operators.joins import absent_from, lookup_join
 from shelfwatch.runtime import in_parallel, staged
 from shelfwatch.sources.quarantine import quarantine
 from shelfwatch.sources.schemas import SESSION_STATUSES
@@ -98,10 +98,14 @@ def check_session_calls(calls: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def apply_session_calls(store: Store, calls: DataFrame) -> DataFrame:
-    """Apply create and complete calls, quarantine the refused ones, and return all sessions."""
+    """Apply create and complete calls, quarantine the refused ones, and return all sessions.
+
+    Calls that an earlier run dealt with are passed over.
+    """
     with store.change() as change:
         stored = change.read("crawl_sessions")
-        with staged(check_session_calls(calls, stored)) as checked:
+        pending = absent_from(calls, change.read("applied_session_calls"), ["call_id"])
+        with staged(check_session_calls(pending, stored)) as checked:
             accepted = checked.where("reason is null")
             closings = (
                 accepted.where("kind = 'complete'")
@@ -119,9 +123,10 @@ def apply_session_calls(store: Store, calls: DataFrame) -> DataFrame:
                 F.col("last_end"),
                 F.col("last_status"),
             )
-            written, _ = in_parallel(
+            written, *_ = in_parallel(
                 store.spark,
                 partial(change.replace, "crawl_sessions", sessions),
+                partial(change.append, "applied_session_calls", checked),
                 partial(quarantine, change, "rejected_session_calls", checked.where("reason is not null")),
             )
     return written

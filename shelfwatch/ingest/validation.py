@@ -79,8 +79,7 @@ def check_snapshot_links(checked: DataFrame, snapshots: DataFrame) -> DataFrame:
 def with_snapshot_match(reviews: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add ``has_snapshot``: whether a snapshot has both the row's snapshot id and its product."""
     links = snapshots.selectExpr("id as product_snapshot_id", "product_id")
-    found = stored_keys_of(reviews, links, links.columns)
-    return with_match(reviews, found.hint("rebalance"), "has_snapshot")
+    return with_match(reviews, stored_keys_of(reviews, links, links.columns), "has_snapshot")
 
 
 def accepted_states(calls: DataFrame, sessions: DataFrame) -> DataFrame:

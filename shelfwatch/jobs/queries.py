@@ -14,6 +14,7 @@ from shelfwatch.jobs.brand_catalogue import build_catalogue
 from shelfwatch.jobs.run import RunStopped
 from shelfwatch.jobs.setup import recount_sessions, set_up_store
 from shelfwatch.plans.brands import brand_names, in_one_batch, wanted_brands
+from shelfwatch.plans.reviews import PageChoice, pages_below_highest, pages_in_sequence
 from shelfwatch.runtime import scratch_folder
 from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY
 from shelfwatch.sources.store import trial_store
@@ -54,8 +55,17 @@ def review_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_walk_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review pages that a review run adds if it never passes over a missing page."""
+    return _added_review_pages(spark, data_dir, pages_in_sequence)
+
+
+def review_gap_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review pages that a run adds below the products' highest ones, closing old gaps."""
+    return _added_review_pages(spark, data_dir, pages_below_highest)
+
+
+def _added_review_pages(spark: SparkSession, data_dir: str, choose: PageChoice) -> DataFrame:
     store = trial_store(spark, data_dir, ["listing_api", "product_api", "review_api"])
-    added = refresh.refresh_reviews(store, read_for_parsing(spark, data_dir, "review_responses"), in_sequence=True)
+    added = refresh.refresh_reviews(store, read_for_parsing(spark, data_dir, "review_responses"), choose)
     return added.select("product_id", "pages", "product_snapshot_id", "fetch_id")
 
 

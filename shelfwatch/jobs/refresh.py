@@ -13,6 +13,7 @@ from shelfwatch.extraction.brands import directory_brands
 from shelfwatch.jobs import steps
 from shelfwatch.jobs.run import Run, RunStopped, crawl_run
 from shelfwatch.plans.brands import in_one_batch, match_listings
+from shelfwatch.plans.reviews import PageChoice, pages_after_resume
 from shelfwatch.runtime import materialize
 from shelfwatch.shops import SHOP_NAMES, SITE_B
 from shelfwatch.sources.store import Store
@@ -61,10 +62,10 @@ def refresh_products(
     return added
 
 
-def refresh_reviews(store: Store, responses: DataFrame, in_sequence: bool = False) -> DataFrame:
-    """Resume every reviewable product after its highest stored page."""
+def refresh_reviews(store: Store, responses: DataFrame, choose: PageChoice = pages_after_resume) -> DataFrame:
+    """Store new review pages, by default by resuming each product after its highest stored one."""
     with crawl_run(store, "refresh-reviews", shop_names=[SITE_B.name]) as run:
-        return steps.store_review_pages(run, store.read("listing_api"), responses, in_sequence)
+        return steps.store_review_pages(run, store.read("listing_api"), responses, choose)
 
 
 def refresh_all(store: Store, brands: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def first_load(
     store: Store, brand_pages: DataFrame, listing_pages: DataFrame, product_pages: DataFrame, responses: DataFrame
 ) -> DataFrame:
     """Fill a new store with every brand in the shops' directories; return what each listing got."""
-    brands, brand_count, _ = _settled(in_one_batch(directory_brands(brand_pages).select("brand").distinct()))
+    brands, brand_count, _ = _settled(in_one_batch(directory_brands(brand_pages)))
     with crawl_run(store, "first-load", brand_count) as run:
         steps.store_listings(run, brands, listing_pages)
         _store_all_snapshots(run, brands, product_pages)

@@ -1,49 +1,34 @@
 """Create the store from a database export, enforcing the rules that bulk loads went past."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.ingest.listings import with_synced_url
 from shelfwatch.ingest.sessions import with_totals
-from shelfwatch.ingest.validation import first_reason, is_too_long, with_snapshot_match
 from shelfwatch.jobs.counts import row_counts
-from shelfwatch.operators.joins import with_match
 from shelfwatch.quality.duplicates import with_data_hash
+from shelfwatch.quality.rules import check_tables, violations
 from shelfwatch.runtime import in_parallel
-from shelfwatch.sources.schemas import PRIMARY_KEYS, SESSION_STATUSES
+from shelfwatch.sources.schemas import PRIMARY_KEYS
 from shelfwatch.sources.store import Store
 
-_LIMITED_COLUMNS = ["source_name", "product_id", "brand_id"]
-_WHOLE_ROW_AS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 def set_up_store(store: Store, export: Mapping[str, DataFrame]) -> DataFrame:
     """Make the five exported tables the store's whole content; return the counts per table.
 
     Rows that break a rule go to ``rejected_rows``, and so do the rows that depend on them.
     """
-    checked = _checked(export)
+    checked = check_tables(export)
     loaded = {table: rows.where("reason is null").drop("reason") for table, rows in checked.items()}
     loaded["crawl_sessions"] = with_totals(
         loaded["crawl_sessions"], listings=loaded["listing_api"], snapshots=loaded["product_api"]
     )
     loaded["listing_api"] = with_synced_url(loaded["listing_api"])
     loaded["home_api"] = with_data_hash(loaded["home_api"])
-    loaded["rejected_rows"] = reduce(
-        DataFrame.unionByName,
-        [
-            rows.where("reason is not null").select(
-                F.lit(table).alias("table_name"),
-                F.col(PRIMARY_KEYS[table]).cast("string").alias("row_id"),
-                "reason",
-                F.to_json(F.struct(*export[table].columns), _WHOLE_ROW_AS_JSON).alias("record"),
-            )
-            for table, rows in checked.items()
-        ],
-    )
+    loaded["rejected_rows"] = violations(checked)
     with store.change() as change:
         change.clear()
         in_parallel(store.spark, *[partial(change.replace, table, rows) for table, rows in loaded.items()])
@@ -62,22 +47,3 @@ def recount_sessions(store: Store) -> None:
         sessions = change.read("crawl_sessions").withColumnRenamed("duration_s", "first_duration")
         counted = with_totals(sessions, listings=change.read("listing_api"), snapshots=change.read("product_api"))
         change.replace("crawl_sessions", counted.withColumn("duration_s", F.coalesce("first_duration", "duration_s")))
-
-
-def _checked(export: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each table with the ``reason`` for which a row cannot be loaded."""
-
-    def judged(rows: DataFrame, **rules: Column) -> DataFrame:
-        limited = F.array(*[name for name in _LIMITED_COLUMNS if name in rows.columns])
-        return rows.withColumn("reason", first_reason({"too_long": F.exists(limited, is_too_long), **rules}))
-
-    sessions = judged(export["crawl_sessions"], bad_status=~F.col("status").isin(SESSION_STATUSES))
-    session_ids = sessions.where("reason is null").select("session_id")
-
-    def judged_child(rows: DataFrame, **rules: Column) -> DataFrame:
-        return judged(with_match(rows, session_ids, "has_session"), unknown_session=~F.col("has_session"), **rules)
-
-    checked = {table: judged_child(export[table]) for table in ("home_api", "listing_api", "product_api")}
-    reviews = with_snapshot_match(export["review_api"], checked["product_api"].where("reason is null"))
-    checked["review_api"] = judged_child(reviews, bad_snapshot=~F.col("has_snapshot"))
-    return {"crawl_sessions": sessions, **checked}

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from shelfwatch.extraction.cards import site_a_cards, site_b_cards
 from shelfwatch.extraction.products import parse_products, product_document, unreadable_pages
 from shelfwatch.extraction.reviews import malformed_responses, with_envelopes, without_readable_bodies
+from shelfwatch.functions.text import non_empty
+from shelfwatch.functions.urls import brand_slug
 from shelfwatch.ingest.sessions import count_into_sessions
-from shelfwatch.ingest.validation import with_snapshot_match
+from shelfwatch.ingest.validation import is_too_long, with_snapshot_match
 from shelfwatch.jobs.run import Run
 from shelfwatch.operators.inserts import new_rows, with_payload
 from shelfwatch.operators.joins import thinned_out
@@ -39,10 +41,12 @@ def store_listings(run: Run, brands: DataFrame, pages: DataFrame) -> DataFrame:
         .distinct()
         .join(fetches, "fetch_id", "left_semi")
     )
+    slug = brand_slug("brand_name")
     offered = cards.where("id is not null").select(
         F.col("id").cast("string").alias("product_id"),
         run.session_id().alias("session_id"),
         "source_name",
+        F.when(~is_too_long(slug), non_empty(slug)).alias("brand_id"),
         F.col("fetched_at").alias("created_at"),
         F.col("url").alias("product_url"),
         "data",
@@ -129,14 +133,11 @@ def tally_product_pages(run: Run, pages: ProductPages, in_batches: Column, added
     run.tally("pages_failed", states.where("reason is not null"), "fetches")
 
 
-def store_review_pages(run: Run, listings: DataFrame, responses: DataFrame, in_sequence: bool = False) -> DataFrame:
-    """Store the listings' review pages beyond their highest, under their latest snapshot.
-
-    With ``in_sequence`` a product stops at its first missing page, so that no new gap arises.
-    Returns the stored pages with their ``rating_count``.
-    """
+def store_review_pages(
+    run: Run, listings: DataFrame, responses: DataFrame, choose: reviews.PageChoice = reviews.pages_after_resume
+) -> DataFrame:
+    """Store the listings' new review pages under their latest snapshot; return them with their ``rating_count``."""
     envelopes = materialize(without_readable_bodies(with_envelopes(responses)))
-    choose = reviews.pages_in_sequence if in_sequence else reviews.pages_after_resume
     with run.store.change() as change:
         snapshots, stored = change.read("product_api"), change.read("review_api")
         chosen = materialize(

@@ -1,26 +1,53 @@
 """Spellings of one brand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import unicode_form
 from shelfwatch.operators.components import connected_groups
+from shelfwatch.operators.joins import with_match
 from shelfwatch.runtime import materialize
+from shelfwatch.shops import SHOP_NAMES
 
 # In a shorter name, one other letter more likely means another brand than a typing error.
 _SHORTEST_FOR_TYPOS = 8
 
 
+def folded(name: str) -> Column:
+    """A name without case, accents and punctuation: only a-z and 0-9 are left."""
+    return F.regexp_replace(F.lower(unicode_form(name, "NFD")), "[^a-z0-9]++", "")
+
+
+def check_wanted(wanted: DataFrame, carried: DataFrame) -> DataFrame:
+    """Whether each shop's directory has a wanted brand as ``listed``, ``respelled`` or is ``missing`` it.
+
+    Collection pages are asked for by name, so a brand that is spelled differently finds nothing.
+    """
+    asked = wanted.select("brand", folded("brand").alias("folded"), F.explode(F.lit(SHOP_NAMES)).alias("source_name"))
+    carried = materialize(carried.withColumn("folded", folded("brand")))
+    spellings = carried.where("folded != ''").groupBy("source_name", "folded").agg(F.min("brand").alias("spelling"))
+    return (
+        with_match(asked, carried.select("source_name", "brand"), "is_listed")
+        .join(spellings, ["source_name", "folded"], "left")
+        .selectExpr(
+            "brand",
+            "source_name",
+            "case when is_listed then 'listed' when spelling is not null then 'respelled' "
+            "else 'missing' end as status",
+            "if(is_listed, brand, spelling) as shop_spelling",
+        )
+    )
+
+
 def alias_groups(brands: DataFrame) -> DataFrame:
     """Group names that differ only in case, accents and punctuation, or by one typing error.
 
     A name stands for each pattern that has a wildcard in place of one letter or between two. Names
     are one edit apart exactly if they share a pattern, so none has to be compared with another.
     """
-    folded = F.regexp_replace(F.lower(unicode_form("brand", "NFD")), "[^a-z0-9]++", "")
-    names = materialize(brands.select("brand").distinct().withColumn("folded", folded))
+    names = materialize(brands.select("brand").distinct().withColumn("folded", folded("brand")))
 
-    def wildcards(letters_covered: int):
+    def wildcards(letters_covered: int) -> Column:
         places = F.sequence(F.lit(1), F.length("folded") + 1 - letters_covered)
         return F.transform(places, lambda place: F.md5(F.overlay("folded", F.lit("?"), place, letters_covered)))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.extraction.brands import directory_brands
-from shelfwatch.matching.brands import alias_groups
+from shelfwatch.matching.brands import alias_groups, check_wanted
 from shelfwatch.matching.products import identity_groups, name_matches
+from shelfwatch.plans.brands import brand_names
 from shelfwatch.sources.tables import read_for_parsing, read_table
 
 
@@ -21,3 +22,9 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand name in the shops' directories with its canonical spelling."""
     return alias_groups(directory_brands(read_for_parsing(spark, data_dir, "brand_pages")))
+
+
+def brand_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which wanted brands each shop lists, spells differently or doesn't carry."""
+    carried = directory_brands(read_for_parsing(spark, data_dir, "brand_pages"))
+    return check_wanted(brand_names(read_table(spark, data_dir, "brand_lines")), carried)

@@ -40,6 +40,16 @@ def price_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest_price_changes(read_table(spark, data_dir, "product_api"), scratch_folder(spark, "quality"))
 
 
+def sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's forecast for the four weeks after the end of the history."""
+    return forecasts.forecast_sales(read_table(spark, data_dir, "product_api")).drop("actual_units")
+
+
+def price_change_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's chance of a new price in the next four weeks, by which to order its next fetch."""
+    return forecasts.score_price_changes(read_table(spark, data_dir, "product_api")).drop("changed")
+
+
 def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products clustered by price level, popularity and how often they are discounted."""
     return segment_products(read_for_parsing(spark, data_dir, "product_api"))

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.joins import lookup_join
@@ -61,7 +61,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("leader"))
 
     ends = edges.select(

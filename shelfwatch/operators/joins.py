@@ -24,13 +24,15 @@ def with_match(rows: DataFrame, parents: DataFrame, flag: str) -> DataFrame:
 
 
 def stored_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of a batch that a much larger table has.
+    """As few of a table's keys as are needed to look up those of a batch.
 
-    If the batch's keys can be broadcast, Spark filters the table during its scan and shuffles none
-    of it. Otherwise the table's keys are shuffled after a map-side ``distinct``.
+    A small table is used as it is. A large one is filtered during its scan if Spark can broadcast
+    the batch's keys, so that none of it is shuffled; else after a map-side ``distinct``.
     """
-    wanted = rows.select(*keys).distinct()
-    return stored.select(*keys).distinct().join(wanted, list(keys), "left_semi")
+    known = stored.select(*keys)
+    if fits_broadcast(known):
+        return known
+    return known.distinct().join(rows.select(*keys).distinct(), list(keys), "left_semi").hint("rebalance")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

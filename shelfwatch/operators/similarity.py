@@ -1,74 +1,92 @@
 """Find all pairs of similar word sets without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.runtime import materialize
 
-# Sets of this many words would have too many word pairs, so they meet on single words.
-_LONG_SET = 100
+# Sets that have to share more words than this meet on single words, as pairs would be too many.
+_LONGEST_OVERLAP_FOR_PAIRS = 30
 
 
 def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of a left and a right row whose ``words`` have a ``similarity`` of ``threshold``.
+    """Every left and right row whose word sets have a Jaccard ``similarity`` of ``threshold`` or more.
 
-    Each side has an id, under a name of its own, and ``words``, an array without repeats.
+    Each side has two columns: an id under a name of its own, and an array of words without repeats.
 
     This is prefix filtering (Wang, Li and Feng, 2012), so no pair is missed: with words sorted from
     rare to common, similar sets must share two of their first few. Only sets that do are compared,
-    and common words pair up nothing. Rows with the same words are compared as one.
+    so common words pair up nothing. Rows with the same words are compared as one.
     """
-    left_id, right_id = left.drop("words").columns[0], right.drop("words").columns[0]
-    rows = left.toDF("id", "words").withColumn("is_left", F.lit(True)).union(
-        right.toDF("id", "words").withColumn("is_left", F.lit(False))
-    )
+    left_id, right_id = left.columns[0], right.columns[0]
+    rows = left.toDF("id", "words").withColumn("is_left", F.lit(True))
+    rows = rows.union(right.withColumn("is_left", F.lit(False)))
     rows = materialize(rows.withColumn("set_id", F.unhex(F.md5(F.to_json(F.sort_array("words"))))))
     sets = materialize(_rarest_first(rows))
+    signatures = _signatures(sets, Fraction(str(threshold)))
 
-    def side(table: DataFrame, is_left: bool, *columns: str) -> DataFrame:
-        return table.where(F.col("is_left") == is_left).selectExpr(*columns)
+    def lefts(table: DataFrame, *columns: str) -> DataFrame:
+        return table.where("is_left").selectExpr("set_id as left_set", *columns)
+
+    def rights(table: DataFrame, *columns: str) -> DataFrame:
+        return table.where("not is_left").selectExpr("set_id as right_set", *columns)
 
-    signatures = sets.select(
-        "is_left", "set_id", F.size("words").alias("size"), F.explode(_signatures(threshold)).alias("signature")
-    )
     shared = F.size(F.array_intersect("left_words", "right_words"))
     return (
-        side(signatures, True, "signature", "set_id as left_set", "size as left_size")
-        .join(side(signatures, False, "signature", "set_id as right_set", "size as right_size"), "signature")
-        .where(F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= threshold)
+        lefts(signatures, "signature")
+        .join(rights(signatures, "signature"), "signature")
         .drop("signature")
         .distinct()
-        .join(side(sets, True, "set_id as left_set", "words as left_words"), "left_set")
-        .join(side(sets, False, "set_id as right_set", "words as right_words"), "right_set")
-        .withColumn("similarity", shared / (F.col("left_size") + F.col("right_size") - shared))
+        .join(lefts(sets, "words as left_words"), "left_set")
+        .join(rights(sets, "words as right_words"), "right_set")
+        .withColumn("similarity", shared / (F.size("left_words") + F.size("right_words") - shared))
         .where(F.col("similarity") >= threshold)
-        .join(side(rows, True, "set_id as left_set", f"id as {left_id}"), "left_set")
-        .join(side(rows, False, "set_id as right_set", f"id as {right_id}"), "right_set")
+        .join(lefts(rows, f"id as {left_id}"), "left_set")
+        .join(rights(rows, f"id as {right_id}"), "right_set")
         .select(left_id, right_id, "similarity")
     )
 
 
 def _rarest_first(rows: DataFrame) -> DataFrame:
-    """Each side's distinct sets, their words ordered by how many sets have them."""
-    uses = rows.dropDuplicates(["is_left", "set_id"]).select("is_left", "set_id", F.explode("words").alias("word"))
+    """Each side's distinct sets, their words ordered by how many pairs of sets share them.
+
+    The first ``one_sided`` words occur nowhere on the other side.
+    """
+    uses = rows.dropDuplicates(["is_left", "set_id"]).selectExpr("is_left", "set_id", "explode(words) as word")
+    spread = uses.groupBy("word").agg(F.expr("double(count_if(is_left)) * count_if(not is_left)").alias("pairs"))
     return (
-        lookup_join(uses, uses.groupBy("word").count(), ["word"])
+        lookup_join(uses, spread, ["word"])
         .groupBy("is_left", "set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pairs", "word")))["word"].alias("words"),
+            F.count_if(F.col("pairs") == 0).cast("int").alias("one_sided"),
+        )
     )
 
 
-def _signatures(threshold: float) -> Column:
-    """Hashes of which any two similar sets share at least one."""
-    needed = f"ceil({threshold}BD * size(words))"
-    spare = f"int(size(words) - {needed})"
-    singles = f"transform(slice(words, 1, {spare} + 1), word -> xxhash64(word))"
+def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hashes of which any two similar sets share at least one.
+
+    How many words two sets must share, and so how few of their first ones matter, depends on both
+    sizes. A set therefore gets signatures of their own for each size that a partner could have.
+    Names made from one template then stay apart unless they really are similar.
+    """
+    top, bottom = threshold.numerator, threshold.numerator + threshold.denominator
+    sizes = "if(is_left, array(own_size, other_size), array(other_size, own_size))"
+    singles = f"transform(prefix, word -> xxhash64({sizes}, word))"
     pairs = (
-        f"flatten(transform(slice(words, 1, {spare} + 2), "
-        "(word, place) -> transform(slice(words, 1, place), earlier -> xxhash64(earlier, word))))"
+        "flatten(transform(prefix, (word, place) -> "
+        f"transform(slice(prefix, 1, place), earlier -> xxhash64({sizes}, earlier, word))))"
     )
-    return F.expr(
-        f"concat(if({needed} = 1 or size(words) >= {_LONG_SET}, {singles}, array()), "
-        f"if({needed} < {_LONG_SET}, {pairs}, array()))"
+    return (
+        sets.withColumn("sizes", sets.agg(F.collect_set(F.size("words"))).scalar())
+        .selectExpr("*", "size(words) as own_size", "explode(sizes) as other_size")
+        .withColumn("overlap", F.expr(f"int(({top}L * (own_size + other_size) + {bottom - 1}) div {bottom})"))
+        .where("overlap <= least(own_size - one_sided, other_size)")
+        .withColumn("width", F.expr(f"if(overlap between 2 and {_LONGEST_OVERLAP_FOR_PAIRS}, 2, 1)"))
+        .withColumn("prefix", F.expr("slice(words, one_sided + 1, own_size - overlap + width - one_sided)"))
+        .selectExpr("is_left", "set_id", f"explode(if(width = 2, {pairs}, {singles})) as signature")
     )

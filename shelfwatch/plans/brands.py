@@ -58,8 +58,8 @@ def wanted_listings(listings: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def in_one_batch(brands: DataFrame) -> DataFrame:
-    """Distinct brand names as a list that is worked through in one go."""
-    return brands.select("brand", F.lit(1).alias("batch_no"))
+    """Brand names as a list that is worked through in one go."""
+    return brands.select("brand").distinct().withColumn("batch_no", F.lit(1))
 
 
 def _addressed(listings: DataFrame) -> DataFrame:

@@ -22,6 +22,13 @@ def listings_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return brands.match_listings(read_table(spark, data_dir, "listing_api"), names)
 
 
+def listings_by_exact_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wanted brand's listings under exactly its name, case aside."""
+    names = brands.brand_names(read_table(spark, data_dir, "brand_lines"))
+    matches = brands.match_listings(read_table(spark, data_dir, "listing_api"), names, exact=True)
+    return matches.drop("exact_match")
+
+
 def listing_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection page that each unfinished brand walk needs next."""
     wanted = materialize(brand_list_read(spark, data_dir))

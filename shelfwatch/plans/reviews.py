@@ -1,5 +1,7 @@
 """Where each product's reviews resume, which pages to ask for, and which answers to keep."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from shelfwatch.operators.ranges import expand_range
 from shelfwatch.shops import SEQUENTIAL_REVIEW_PAGES, SITE_B
 from shelfwatch.sources.schemas import TIME_ORDER
 
+# A rule that takes resume points and responses with their envelopes, and gives the pages to store.
+PageChoice = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def resume_points(listings: DataFrame, snapshots: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per reviewable product its number, its latest snapshot and the page after its highest one.
@@ -116,6 +121,12 @@ def pages_in_sequence(
     )
 
 
+def pages_below_highest(points: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The answered pages below a product's highest. Those that are not stored yet fill its gaps."""
+    pages = lookup_join(_first_answers(envelopes.where("is_readable")), points, ["product_id"])
+    return pages.where("page_no between 1 and latest_page").withColumnRenamed("page_no", "pages")
+
+
 def _first_answers(answers: DataFrame) -> DataFrame:
     """Each page's first readable answer, if that holds ratings."""
     return first_per_key(answers, ["product_id", "page_no"], ["fetch_id"]).where("rating_count > 0")

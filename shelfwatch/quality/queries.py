@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.quality import documents, duplicates, links
+from shelfwatch.quality import documents, duplicates, links, rules
 from shelfwatch.quality.coverage import coverage
+from shelfwatch.sources.schemas import PRIMARY_KEYS
 from shelfwatch.sources.tables import read_for_parsing, read_table
 
 
@@ -49,6 +50,12 @@ def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.key_profile({table: read_for_parsing(spark, data_dir, table) for table in tables})
 
 
+def store_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that break a status, length or foreign key rule, and which one."""
+    tables = {table: read_table(spark, data_dir, table) for table in PRIMARY_KEYS}
+    return rules.violations(rules.check_tables(tables)).drop("record")
+
+
 def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each product got from listing to snapshots to reviews."""
     return coverage(*[read_table(spark, data_dir, table) for table in ("listing_api", "product_api", "review_api")])

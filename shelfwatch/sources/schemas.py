@@ -76,6 +76,7 @@ STORE = {
         "call_id bigint, kind string, session_id string, outcome string, offered_rows bigint, "
         "inserted_rows bigint"
     ),
+    "applied_session_calls": "call_id bigint",
     "snapshot_changes": (
         "call_id bigint, product_id string, session_id string, source_name string, data string, "
         "price decimal(18,2), bought int, previous_price decimal(18,2), previous_bought int, "

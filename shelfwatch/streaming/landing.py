@@ -9,6 +9,9 @@ from shelfwatch.runtime import configure
 from shelfwatch.sources.schemas import INPUTS
 from shelfwatch.sources.store import Store
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files in a folder or glob as a stream of ``table`` rows, oldest file first."""
@@ -19,9 +22,20 @@ def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: in
 
 
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs ``every`` interval or, without one, until it has caught up."""
+    """Start a query that runs ``every`` interval or, without one, until it has caught up.
+
+    Unless the session names a state store, state is kept in RocksDB and need not fit in memory.
+    """
     writer = writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    settings = store.spark.conf
+    if settings.get(_STATE_STORE, None):
+        return writer.start()
+    settings.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(_STATE_STORE)
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:

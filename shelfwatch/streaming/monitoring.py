@@ -1,7 +1,6 @@
 """Running counters and alarms for sessions and fetches.
 
-These are streaming aggregations without a watermark, because late rows must count. On a cluster,
-give them the RocksDB state store so that their state does not have to fit in memory.
+These are streaming aggregations without a watermark, because every late row has to count.
 """
 
 from functools import partial

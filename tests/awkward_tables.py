@@ -241,9 +241,9 @@ def awkward_tables(seed=1):
          make.session(), make.mostly(make.randint(1, 2), -1, 0, 4), make.time())
         for row_id, (snapshot_id, product_id, *_) in enumerate(make.choices(snapshots, k=70))
     ]
-    walked = [(make.randint(1, 2), make.source(), make.choice(BRANDS[:7]), make.mostly(make.randint(1, 2), 0, 3, 4)) for _ in range(110)]
+    walked = [(make.randint(1, 2), make.source(), make.choice(BRANDS[:7]), make.mostly(make.choice([1, 1, 2]), 0, 3, 4)) for _ in range(160)]
     long_walk = [
-        (3, "site_a", "Lumi", page_no, 200, f'<div class="product-inner" data-proid="{page_no}00"><h3 class="titleproduct"><a href="/p">n</a>', at())
+        (3, "site_a", "Lumi", page_no, 200, f'<div class="product-inner" data-proid="{make.mostly(page_no * 100, "new")}"><h3 class="titleproduct"><a href="/p">n</a>', at())
         for page_no in range(1, 103)
     ]
     statuses = ["running", "failed", "FAILED", ""]

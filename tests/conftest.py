@@ -3,9 +3,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from shelfwatch.operators.ordered import CHUNK_ROWS_SETTING
+from shelfwatch.runtime import build_session
+from shelfwatch.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.helpers import write_tables
 
@@ -13,16 +14,19 @@ from tests.helpers import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Histories are cut every few rows, and the time zone is one in which a mistake would show."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config(CHUNK_ROWS_SETTING, "7")
-        .getOrCreate()
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            CHUNK_ROWS_SETTING: "7",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -50,6 +54,25 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

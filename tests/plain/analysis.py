@@ -11,6 +11,7 @@ from os.path import commonprefix
 import numpy as np
 
 from tests.plain.extraction import brand_catalogue_job
+from tests.plain.refresh import wanted_brands
 from tests.plain.values import field, in_time_order, parse
 
 
@@ -55,9 +56,24 @@ def _are_aliases(a, b):
     return a[same + 1 :] in (b[same + 1 :], b[same:]) or a[same:] == b[same + 1 :]
 
 
+def _folded(name):
+    return re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", name).lower())
+
+
+def brand_list_check(tables):
+    catalogue = list(brand_catalogue_job(tables))
+    for source in ("site_a", "site_b"):
+        carried = [row["brand"] for row in catalogue if row["source_name"] == source]
+        for brand in wanted_brands(tables):
+            alike = [name for name in carried if _folded(name) == _folded(brand) != ""]
+            status = "listed" if brand in carried else "respelled" if alike else "missing"
+            spelling = brand if brand in carried else min(alike, default=None)
+            yield dict(brand=brand, source_name=source, status=status, shop_spelling=spelling)
+
+
 def brand_alias_groups(tables):
     names = {row["brand"] for row in brand_catalogue_job(tables)}
-    folded = {name: re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", name).lower()) for name in names}
+    folded = {name: _folded(name) for name in names}
     found = groups(names, [(a, b) for a, b in combinations(names, 2) if _are_aliases(folded[a], folded[b])])
     return [
         dict(brand=name, folded=folded[name], canonical_brand=min(group), group_size=len(group))

@@ -13,7 +13,7 @@ _BASES = {"site_a": "https://shop-a.example", "site_b": "https://shop-b.example"
 _PAGE_LIMITS = {"site_a": 100, "site_b": 1}
 
 
-def _brands(tables):
+def wanted_brands(tables):
     lines = [row["line_text"].strip() for row in sorted(tables["brand_lines"], key=lambda row: row["line_no"])]
     return [line for line in Counter(lines) if line[:1] not in ("", "#")]
 
@@ -33,7 +33,7 @@ def _goes_on(row):
 def listing_fetch_plan(tables):
     walks = _walks(tables)
     for run_id in {row["run_id"] for row in tables["listing_pages"]}:
-        for place, brand in enumerate(_brands(tables)):
+        for place, brand in enumerate(wanted_brands(tables)):
             for source, limit in _PAGE_LIMITS.items():
                 pages = walks.get((run_id, source, brand), [])
                 slug = brand.lower().translate({ord(" "): "-", ord("'"): None})
@@ -50,7 +50,7 @@ def listing_fetch_plan(tables):
 
 
 def listing_refresh_job(tables, brands=None):
-    brands = set(_brands(tables) if brands is None else brands)
+    brands = set(wanted_brands(tables) if brands is None else brands)
     read = [row for walk, pages in _walks(tables).items() if walk[2] in brands for row in takewhile(_goes_on, pages)]
     taken = {row["product_id"] for row in tables["listing_api"]}
     for row in sorted(read, key=lambda row: row["fetch_id"]):
@@ -78,7 +78,7 @@ def _wanted(tables, brands):
 
 def product_refresh_job(tables, brands=None):
     taken = {(row["product_id"], row["price"], row["bought"]) for row in tables["product_api"]}
-    for listing in _wanted(tables, _brands(tables) if brands is None else brands):
+    for listing in _wanted(tables, wanted_brands(tables) if brands is None else brands):
         for record in listing["records"]:
             key = (listing["product_id"], Decimal(record["price"]), record["bought"])
             if key not in taken:
@@ -87,7 +87,7 @@ def product_refresh_job(tables, brands=None):
 
 
 def refresh_restart_job(tables):
-    first_batch = set(_brands(tables)[:5])
+    first_batch = set(wanted_brands(tables)[:5])
     for row in product_refresh_job(tables):
         early = first_batch & set(row["brands"])
         yield dict(row, attempt=1 if early else 2, session_status="failed" if early else "completed")
@@ -130,12 +130,22 @@ def review_walk_sequential(tables):
                 break
 
 
+def review_gap_fill_job(tables):
+    stored = {(row["product_id"], row["pages"]) for row in tables["review_api"]}
+    return [
+        row
+        for start, answers in _reviewable(tables)
+        for page_no, row in answers.items()
+        if 1 <= page_no < start and (row["product_id"], page_no) not in stored
+    ]
+
+
 def _as_snapshots(added):
     return [dict(id=row["fetch_id"], product_id=row["product_id"], created_at=row["fetched_at"], price=row["price"]) for row in added]
 
 
 def full_refresh_job(tables):
-    brands = _brands(tables)
+    brands = wanted_brands(tables)
     wanted, added = list(_wanted(tables, brands)), _as_snapshots(product_refresh_job(tables))
     updated = dict(
         tables, listing_api=[row for row in wanted if row["records"]], product_api=tables["product_api"] + added

@@ -44,3 +44,30 @@ def test_agrees_with_plain_version(spark, data_dir, name):
         assert ids == sorted(set(ids))
         result = result.drop(column)
     assert_same_rows(result.drop("data_hash"), PLAIN[name](tables))
+
+
+@pytest.mark.parametrize("name", ["first_load_job", "store_write_job", "store_cleanup_job"])
+def test_agrees_when_nothing_can_be_broadcast(spark, awkward_dir, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), PLAIN[name](load_tables(awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("duplicate_home_documents", "duplicate_count"),
+        ("duplicate_snapshots", "duplicate_count"),
+        ("duplicate_review_pages", "duplicate_count"),
+        ("orphan_reviews", "created_at"),
+    ],
+)
+def test_diagnostics_come_in_descending_order(spark, awkward_dir, name, column):
+    values = [row[column] for row in QUERIES[name](spark, awkward_dir).collect()]
+    assert values == sorted(values, reverse=True) and values[0] != values[-1]
+
+
+def test_history_of_one_product_comes_in_time_order(spark, awkward_dir):
+    everything = QUERIES["price_history"](spark, awkward_dir).collect()
+    own = [row for row in everything if row.product_id == "1"]
+    found = QUERIES["price_history"](spark, awkward_dir, product_id="1").collect()
+    assert found == sorted(own, key=lambda row: (row.created_at, row.snapshot_id))
