@@ -1,5 +1,6 @@
 """From fetched pages and responses to typed brands, cards, products, variants and review pages.
 
 Parsers work row by row inside the scan. A fetch that was delivered twice gives its records twice;
-callers drop the copies afterwards, when the rows are small.
+callers drop the copies afterwards, when the rows are small. The larger column expressions take a
+while to assemble and never vary, so they are built once.
 """

@@ -1,5 +1,7 @@
 """Product pages as records, and the documents that the store keeps of them."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +110,7 @@ def _with_records(pages: DataFrame, *shops: Shop) -> DataFrame:
     return parsed
 
 
+@cache
 def _fields(shop: Shop) -> Column:
     record = F.col(shop.name)
 

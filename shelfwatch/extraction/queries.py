@@ -10,19 +10,17 @@ from shelfwatch.sources.quarantine import quarantine
 from shelfwatch.sources.store import trial_store
 from shelfwatch.sources.tables import read_for_parsing
 
-_STORE_ONLY_CARD_COLUMNS = ["source_name", "fetched_at", "raw_id", "data"]
-
 
 def listing_cards_site_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product cards on site_a's collection pages."""
     pages = read_for_parsing(spark, data_dir, "listing_pages")
-    return cards.site_a_cards(pages).drop(*_STORE_ONLY_CARD_COLUMNS).distinct()
+    return cards.site_a_cards(pages).drop(*cards.ORIGIN_COLUMNS).distinct()
 
 
 def listing_cards_site_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product cards on site_b's collection pages, with brand, prices and sold-out mark."""
     pages = read_for_parsing(spark, data_dir, "listing_pages")
-    return cards.site_b_cards(pages).drop(*_STORE_ONLY_CARD_COLUMNS).distinct()
+    return cards.site_b_cards(pages).drop(*cards.ORIGIN_COLUMNS).distinct()
 
 
 def product_records_site_a(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Product pages of site_a, which embed the product as JSON in a script."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import html, money
 from shelfwatch.functions.documents import read_leading_object
 from shelfwatch.functions.evaluation import computed_once
-from shelfwatch.functions.text import first_number
+from shelfwatch.functions.text import first_number, or_default
+from shelfwatch.runtime import configure
 from shelfwatch.shops import SITE_A
 
 # The page's landmarks: the script variable that holds the product, and the units-sold label.
@@ -28,37 +31,46 @@ _FROM_PRODUCT_ON = r"(?s)\A(?>.*?product:)(?>.*?data:)[^{]*+(\{(?!\s*+\}).*)"
 
 def with_record(pages: DataFrame) -> DataFrame:
     """Add ``site_a``: the product on this shop's pages, or the ``reason`` why there is none."""
+    configure(pages.sparkSession)
+    found = computed_once(pages, **_findings())
+    return found.select(*pages.columns, _record().alias(SITE_A.name))
+
+
+@cache
+def _findings() -> dict[str, Column]:
     is_own = F.col("source_name") == SITE_A.name
     objects = F.transform(F.when(is_own, F.col("scripts")), _embedded_product)
-    found = computed_once(
-        pages,
-        product=F.get(F.array_compact(objects), 0),
-        sold_label=html.text_of(html.find(F.when(is_own, F.col("markup")), SOLD_LABEL)),
-    )
+    return {
+        "product": F.get(F.array_compact(objects), 0),
+        "sold_label": html.text_of(html.find(F.when(is_own, F.col("markup")), SOLD_LABEL)),
+    }
+
+
+@cache
+def _record() -> Column:
     product = F.col("product")
     price, market = _dong(product["price_min"]), _dong(product["compare_at_price_min"])
     variants = product["variants"]
     is_single, only_variant = F.size(variants) == 1, F.get(variants, 0)
-    record = F.struct(
+    return F.struct(
         F.when(product.isNull(), "no_product_object").alias("reason"),
         product["id"].alias("id"),
         F.when(is_single, only_variant["sku"]).alias("sku"),
-        _or(product["title"], "").alias("name"),
-        _or(product["handle"], "").alias("url"),
-        _or(product["vendor"], "").alias("brand_name"),
-        _or(product["type"], "").alias("category_name"),
+        or_default(product["title"], "").alias("name"),
+        or_default(product["handle"], "").alias("url"),
+        or_default(product["vendor"], "").alias("brand_name"),
+        or_default(product["type"], "").alias("category_name"),
         price.alias("price"),
         money.price_label(price, money.SITE_A_LABEL_END).alias("final_price"),
         money.price_label(market, money.SITE_A_LABEL_END).alias("market_price"),
         money.market_discount(price, market).alias("discount_market_percent"),
-        _or(first_number("sold_label", "int"), 0).alias("bought"),
-        _or(product["available"], False).alias("can_buy"),
-        F.when(is_single, _or(only_variant["inventory_quantity"], 0)).alias("qty"),
-        F.when(is_single, _or(only_variant["old_inventory_quantity"], 0)).alias("old_qty"),
-        _or(product["options"], []).alias("options"),
+        or_default(first_number("sold_label", "int"), 0).alias("bought"),
+        or_default(product["available"], False).alias("can_buy"),
+        F.when(is_single, or_default(only_variant["inventory_quantity"], 0)).alias("qty"),
+        F.when(is_single, or_default(only_variant["old_inventory_quantity"], 0)).alias("old_qty"),
+        or_default(product["options"], []).alias("options"),
         F.when(F.size(variants) > 1, F.transform(variants, _variant)).alias("variants"),
     )
-    return found.withColumn(SITE_A.name, record).drop("product", "sold_label")
 
 
 def _embedded_product(script: Column) -> Column:
@@ -71,21 +83,17 @@ def _variant(variant: Column) -> Column:
     price, market = _dong(variant["price"]), _dong(variant["compare_at_price"])
     return F.struct(
         variant["id"].alias("id"),
-        _or(variant["title"], "").alias("title"),
+        or_default(variant["title"], "").alias("title"),
         variant["sku"].alias("sku"),
         variant["barcode"].alias("barcode"),
-        _or(variant["available"], False).alias("available"),
+        or_default(variant["available"], False).alias("available"),
         price.alias("price"),
         money.price_label(price, money.SITE_A_LABEL_END).alias("final_price"),
         money.price_label(market, money.SITE_A_LABEL_END).alias("market_price"),
-        _or(variant["inventory_quantity"], 0).alias("qty"),
-        _or(variant["old_inventory_quantity"], 0).alias("old_qty"),
+        or_default(variant["inventory_quantity"], 0).alias("qty"),
+        or_default(variant["old_inventory_quantity"], 0).alias("old_qty"),
     )
 
 
 def _dong(hundredths: Column) -> Column:
-    return money.truncated_division(_or(hundredths, 0), 100)
-
-
-def _or(field: Column, default: object) -> Column:
-    return F.coalesce(field, F.lit(default))
+    return money.truncated_division(or_default(hundredths, 0), 100)

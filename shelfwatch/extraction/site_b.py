@@ -1,11 +1,13 @@
 """Product pages of site_b, which show the product in plain markup."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import html, money
 from shelfwatch.functions.evaluation import computed_once
-from shelfwatch.functions.text import as_number, non_empty
+from shelfwatch.functions.text import as_number, non_empty, or_default
 from shelfwatch.functions.urls import product_slug
 from shelfwatch.shops import SITE_B
 
@@ -32,43 +34,49 @@ UNCOUNTED_STOCK = 999
 
 def with_record(pages: DataFrame) -> DataFrame:
     """Add ``site_b``: the product on this shop's pages, or the ``reason`` why there is none."""
-    is_own = F.col("source_name") == SITE_B.name
-    markup = F.when(is_own, F.col("markup"))
-    found = computed_once(
-        pages,
-        shown=html.texts(
-            name=html.find(markup, NAME),
-            brand=html.find(markup, BRAND),
-            price=html.find(markup, PRICE_LABEL),
-            market=html.find(markup, MARKET_PRICE_LABEL),
-            sold=html.find(markup, SOLD_LABEL),
-        ),
-    )
-    no_price = money.price_label(F.lit(0), money.SITE_B_LABEL_END)
-    amounts = found.withColumns(
-        {
-            "final_price": F.coalesce(non_empty("shown.price"), no_price),
-            "market_price": F.coalesce(non_empty("shown.market"), no_price),
-            "options": F.transform(html.start_tags(markup, VARIANT_OPTION), _attributes),
-        }
-    ).withColumns(
-        {
-            "price": money.label_amount(F.col("final_price")),
-            "market": money.label_amount(F.col("market_price")),
-        }
+    found = computed_once(pages, shown=_shown_texts()).withColumns(_readings())
+    return found.select(*pages.columns, _record().alias(SITE_B.name))
+
+
+def _own_markup() -> Column:
+    return F.when(F.col("source_name") == SITE_B.name, F.col("markup"))
+
+
+@cache
+def _shown_texts() -> Column:
+    markup = _own_markup()
+    return html.texts(
+        name=html.find(markup, NAME),
+        brand=html.find(markup, BRAND),
+        price=html.find(markup, PRICE_LABEL),
+        market=html.find(markup, MARKET_PRICE_LABEL),
+        sold=html.find(markup, SOLD_LABEL),
     )
+
+
+@cache
+def _readings() -> dict[str, Column]:
+    return {
+        "price": money.label_amount(_label("shown.price")),
+        "market": money.label_amount(_label("shown.market")),
+        "options": F.transform(html.start_tags(_own_markup(), VARIANT_OPTION), _attributes),
+    }
+
+
+@cache
+def _record() -> Column:
     price, market = F.col("price"), F.col("market")
     is_single, only_option = F.size("options") == 1, F.get("options", 0)
     variants = F.transform("options", lambda option: _variant(option, price))
-    record = F.struct(
+    return F.struct(
         F.when(price.isNull() | market.isNull(), "unreadable_price").alias("reason"),
-        F.when(is_single, F.coalesce(only_option["sku"], F.lit(""))).alias("sku"),
-        F.coalesce("shown.name", F.lit("")).alias("name"),
+        F.when(is_single, or_default(only_option["sku"], "")).alias("sku"),
+        or_default("shown.name", "").alias("name"),
         product_slug("url").alias("url"),
-        F.coalesce("shown.brand", F.lit("")).alias("brand_name"),
+        or_default("shown.brand", "").alias("brand_name"),
         price,
-        "final_price",
-        "market_price",
+        _label("shown.price").alias("final_price"),
+        _label("shown.market").alias("market_price"),
         money.market_discount(price, market).alias("discount_market_percent"),
         _count(F.col("shown.sold")).alias("bought"),
         F.lit(True).alias("can_buy"),
@@ -77,7 +85,6 @@ def with_record(pages: DataFrame) -> DataFrame:
         F.array(F.lit(OPTION_NAME)).alias("options"),
         F.when(F.size("options") > 1, variants).alias("variants"),
     )
-    return amounts.select(*pages.columns, record.alias(SITE_B.name))
 
 
 def _attributes(option: Column) -> Column:
@@ -90,22 +97,26 @@ def _variant(option: Column, page_price: Column) -> Column:
     """A missing number counts as zero; one that is there but unreadable gets a fallback."""
 
     def number(field: str, number_type: str) -> Column:
-        return as_number(F.coalesce(option[field], F.lit("0")), number_type)
+        return as_number(or_default(option[field], "0"), number_type)
 
-    sku = F.coalesce(option["sku"], F.lit(""))
+    sku = or_default(option["sku"], "")
     price = F.coalesce(money.truncated_division(number("price", "bigint"), 100), page_price)
     return F.struct(
         as_number(option["id"]).alias("id"),
-        F.coalesce(option["title"], F.lit("")).alias("title"),
+        or_default(option["title"], "").alias("title"),
         sku.alias("sku"),
         sku.alias("barcode"),
         (~number("max_order", "int").eqNullSafe(0)).alias("available"),
         price.alias("price"),
         money.price_label(price, money.SITE_B_LABEL_END).alias("final_price"),
-        F.coalesce(number("qty", "int"), F.lit(UNCOUNTED_STOCK)).alias("qty"),
+        or_default(number("qty", "int"), UNCOUNTED_STOCK).alias("qty"),
         _count(option["max_order"]).alias("max_order"),
     )
 
 
+def _label(text: str) -> Column:
+    return or_default(non_empty(text), "0" + money.SITE_B_LABEL_END)
+
+
 def _count(text: Column) -> Column:
-    return F.coalesce(as_number(text, "int"), F.lit(0))
+    return or_default(as_number(text, "int"), 0)

@@ -8,6 +8,7 @@ An element is handled as the text from its tag name up to its end tag. As that l
 
 import json
 import re
+from collections.abc import Callable
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column, DataFrame
@@ -97,13 +98,18 @@ def start_tags(scope: Column | str, landmark: str) -> Column:
     return F.regexp_extract_all(scope, F.lit(f"{_opening(step)}([^>]*+>)"))
 
 
-def _innermost(scope: Column | str, landmark: str) -> tuple[Column | str, str]:
-    """Narrow the scope to a landmark's ancestors, and return it with the landmark's last step."""
-    *ancestors, last = landmark.split()
-    for step in ancestors:
+def inside(scope: Column | str, landmark: str) -> Column | str:
+    """A scope that holds only the descendants of the elements at a landmark."""
+    for step in landmark.split():
         outermost = F.regexp_extract_all(scope, F.lit(f"{_opening(step)}({_element(step)})"))
         scope = F.array_join(outermost, _BOUNDARY)
-    return scope, last
+    return scope
+
+
+def _innermost(scope: Column | str, landmark: str) -> tuple[Column | str, str]:
+    """The scope narrowed to a landmark's ancestors, and the landmark's last step."""
+    ancestors, _, last = landmark.rpartition(" ")
+    return inside(scope, ancestors), last
 
 
 def _opening(step: str) -> str:
@@ -197,9 +203,9 @@ def values(**attributes: Column) -> Column:
     return _each(attributes, decoded)
 
 
-def _each(columns: dict[str, Column], convert) -> Column:
+def _each(columns: dict[str, Column], convert: Callable[[Column], Column]) -> Column:
     """Convert several columns in one lambda, so that the plan holds the entity table only once."""
     return let(
-        F.transform(F.array(*columns.values()), lambda column: convert(column)),
+        F.transform(F.array(*columns.values()), convert),
         lambda done: F.struct(*[done[place].alias(name) for place, name in enumerate(columns)]),
     )

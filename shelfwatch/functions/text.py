@@ -21,6 +21,11 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def or_default(value: Column | str, default: object) -> Column:
+    """The value, or a constant in place of null."""
+    return F.coalesce(value, F.lit(default))
+
+
 def as_number(text: Column | str, number_type: str = "bigint") -> Column:
     """The number that a text of nothing but digits spells; null otherwise or if it doesn't fit."""
     return F.regexp_substr(text, F.lit(r"\A[0-9]++\z")).try_cast(number_type)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.extraction.cards import site_a_cards, site_b_cards
+from shelfwatch.extraction.cards import all_cards, listing_document
 from shelfwatch.extraction.products import parse_products, product_document, unreadable_pages
 from shelfwatch.extraction.reviews import malformed_responses, with_envelopes, without_readable_bodies
 from shelfwatch.functions.text import non_empty
@@ -34,13 +34,8 @@ _ADDRESS = ["source_name", "url"]
 def store_listings(run: Run, brands: DataFrame, pages: DataFrame) -> DataFrame:
     """Store the listings that the wanted brands' walks show for the first time; return them."""
     fetches = materialize(walked_fetches(pages, brands))
-    pages = thinned_out(pages, fetches)
-    cards = materialize(
-        site_a_cards(pages)
-        .unionByName(site_b_cards(pages, prices=False).drop("brand_url"))
-        .distinct()
-        .join(fetches, "fetch_id", "left_semi")
-    )
+    cards = all_cards(thinned_out(pages, fetches)).distinct()
+    cards = materialize(cards.join(fetches, "fetch_id", "left_semi"))
     slug = brand_slug("brand_name")
     offered = cards.where("id is not null").select(
         F.col("id").cast("string").alias("product_id"),
@@ -49,7 +44,7 @@ def store_listings(run: Run, brands: DataFrame, pages: DataFrame) -> DataFrame:
         F.when(~is_too_long(slug), non_empty(slug)).alias("brand_id"),
         F.col("fetched_at").alias("created_at"),
         F.col("url").alias("product_url"),
-        "data",
+        listing_document().alias("data"),
         "fetch_id",
         "card_no",
     )

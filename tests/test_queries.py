@@ -1,12 +1,13 @@
 """Every query with an exact answer, against DuckDB or a plain Python version, on three data sets."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import shelfwatch
 from shelfwatch.catalog import all_queries
-from tests.helpers import assert_same_rows, load_tables, run_sql
+from tests.helpers import assert_same_rows, load_tables, run_sql, tuples
 from tests.plain import analysis, extraction, ingest, refresh
 
 QUERIES = all_queries()
@@ -27,23 +28,44 @@ NEW_IDS = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_agrees_with_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name].read_text("utf-8"))
-    assert all(list(row) == result.columns for row in expected[:1])
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The selected tests' results by (query, data folder), computed a few at a time.
 
+    On tables this small a query mostly waits for its own scheduling, so they overlap well.
+    """
 
-@pytest.mark.parametrize("name", sorted(PLAIN))
-def test_agrees_with_plain_version(spark, data_dir, name):
-    result, tables = QUERIES[name](spark, data_dir), load_tables(data_dir)
-    if name in NEW_IDS:
-        column, table = NEW_IDS[name]
-        ids = [max((row[column] for row in tables[table]), default=0)]
-        ids += [row[column] for row in result.orderBy("call_id").collect()]
-        assert ids == sorted(set(ids))
-        result = result.drop(column)
-    assert_same_rows(result.drop("data_hash"), PLAIN[name](tables))
+    def compute(name, folder):
+        result = QUERIES[name](spark, folder)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    selected = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["data_dir"] + "_dir"))
+        for item in request.session.items
+        if item.cls is request.cls
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compute, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestExactAnswers:
+    @pytest.mark.parametrize("name", sorted(SQL))
+    def test_agrees_with_sql(self, results, data_dir, name):
+        result, expected = results[name, data_dir].result(), run_sql(data_dir, SQL[name].read_text("utf-8"))
+        assert all(list(row) == result.columns for row in expected[:1])
+        assert_same_rows(result, expected)
+
+    @pytest.mark.parametrize("name", sorted(PLAIN))
+    def test_agrees_with_plain_version(self, results, data_dir, name):
+        result, tables = results[name, data_dir].result(), load_tables(data_dir)
+        if name in NEW_IDS:
+            column, table = NEW_IDS[name]
+            ids = [max((row[column] for row in tables[table]), default=0)]
+            ids += [row_id for _, row_id in tuples(result, "call_id", column)]
+            assert ids == sorted(set(ids))
+            result = result.drop(column)
+        assert_same_rows(result.drop("data_hash"), PLAIN[name](tables))
 
 
 @pytest.mark.parametrize("name", ["first_load_job", "store_write_job", "store_cleanup_job"])
