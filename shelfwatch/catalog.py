@@ -1,4 +1,4 @@
-"""All queries by name. A query is a public function of (spark, data_dir) in a ``queries`` module."""
+"""All queries by name: the public functions of (spark, data_dir) in the ``queries`` modules."""
 
 import inspect
 from collections.abc import Callable
@@ -7,7 +7,16 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 AREAS = (
-    "extraction", "plans", "ingest", "jobs", "streaming", "history", "quality", "matching", "estimates", "models"
+    "extraction",
+    "plans",
+    "ingest",
+    "jobs",
+    "streaming",
+    "history",
+    "quality",
+    "matching",
+    "estimates",
+    "models",
 )
 
 

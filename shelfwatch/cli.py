@@ -53,10 +53,14 @@ _ARGUMENTS = {
     "--store": dict(required=True, help="the store's folder"),
     "--data": dict(required=True, help="a folder with one <table>.parquet per input table"),
     "--output": dict(required=True, help="the folder to publish to"),
-    "--brands": dict(required=True, help="the brand file, or 'all' for every brand in the shops' directories"),
+    "--brands": dict(
+        required=True, help="the brand file, or 'all' for every brand in the shops' directories"
+    ),
     "--batches-per-commit": dict(type=int, help="save the work after this many batches of brands"),
     "--mode": dict(choices=REVIEW_MODES, default="resume", help="which review pages to store"),
-    "--where": dict(default="status = 'failed'", help="an SQL condition on sessions (default: failed ones)"),
+    "--where": dict(
+        default="status = 'failed'", help="an SQL condition on sessions (default: failed ones)"
+    ),
     "--every": dict(help="a trigger interval such as '1 minute'; without it, stop when caught up"),
     "--files-per-batch": dict(type=int, help="the most landing files in one batch"),
     "--url": dict(required=True, help="the database's JDBC address"),
@@ -95,21 +99,29 @@ def _setup(spark: SparkSession, options: Options) -> DataFrame:
 @_command("first-load", "--store", "--data")
 def _first_load(spark: SparkSession, options: Options) -> None:
     """Create the store and fill it from the four fetch logs."""
-    logs = _logs(spark, options, "brand_pages", "listing_pages", "product_pages", "review_responses")
+    logs = _logs(
+        spark, options, "brand_pages", "listing_pages", "product_pages", "review_responses"
+    )
     refresh.first_load(Store(spark, options.store), *logs)
 
 
 @_command("refresh-listings", "--store", "--data", "--brands")
 def _refresh_listings(spark: SparkSession, options: Options) -> None:
     """The weekly run: store new listings from collection pages."""
-    refresh.refresh_listings(Store(spark, options.store), _brands(spark, options), *_logs(spark, options, "listing_pages"))
+    refresh.refresh_listings(
+        Store(spark, options.store),
+        _brands(spark, options),
+        *_logs(spark, options, "listing_pages"),
+    )
 
 
 @_command("refresh-products", "--store", "--data", "--brands", "--batches-per-commit")
 def _refresh_products(spark: SparkSession, options: Options) -> None:
     """Store new snapshots from product pages."""
     pages = read_for_parsing(spark, options.data, "product_pages")
-    refresh.refresh_products(Store(spark, options.store), _brands(spark, options), pages, options.batches_per_commit)
+    refresh.refresh_products(
+        Store(spark, options.store), _brands(spark, options), pages, options.batches_per_commit
+    )
 
 
 @_command("refresh-reviews", "--store", "--data", "--mode")
@@ -132,7 +144,9 @@ def _plan(spark: SparkSession, options: Options) -> None:
     """Publish the collection, product and review pages to fetch next, as JSON lines."""
     version, wanted = Store(spark, options.store).current(), materialize(_brands(spark, options))
     stored_listings, stored_reviews = version.read("listing_api"), version.read("review_api")
-    collections, products, responses = _logs(spark, options, "listing_pages", "product_pages", "review_responses")
+    collections, products, responses = _logs(
+        spark, options, "listing_pages", "product_pages", "review_responses"
+    )
     points = reviews.resume_points(stored_listings, version.read("product_api"), stored_reviews)
     plans = {
         "listings": listing_plan(collections, wanted),
@@ -164,7 +178,10 @@ def _merge_states(spark: SparkSession, options: Options) -> DataFrame:
 def _follow(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the landing folders in the data folder."""
     job, tables = STREAMS[options.stream]
-    streams = [read_landing(spark, table_path(options.data, table), table, options.files_per_batch) for table in tables]
+    streams = [
+        read_landing(spark, table_path(options.data, table), table, options.files_per_batch)
+        for table in tables
+    ]
     job(Store(spark, options.store), *streams, every=options.every).awaitTermination()
 
 
@@ -229,7 +246,9 @@ def _brands(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfwatch", description="Track shop prices, stock and reviews.")
+    parser = argparse.ArgumentParser(
+        prog="shelfwatch", description="Track shop prices, stock and reviews."
+    )
     parser.set_defaults(save=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (function, arguments) in _COMMANDS.items():

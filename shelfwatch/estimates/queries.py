@@ -27,5 +27,8 @@ def approx_seen_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each incoming product state may be stored already, told from a summary alone."""
     summary_dir = scratch_folder(spark, "key-summary")
     seen.write_key_summary(read_table(spark, data_dir, "product_api"), summary_dir)
-    calls, sessions = read_for_parsing(spark, data_dir, "store_calls"), read_table(spark, data_dir, "crawl_sessions")
+    calls, sessions = (
+        read_for_parsing(spark, data_dir, "store_calls"),
+        read_table(spark, data_dir, "crawl_sessions"),
+    )
     return seen.screen_states(accepted_states(calls, sessions), summary_dir)

@@ -10,12 +10,20 @@ from shelfwatch.sources.schemas import SNAPSHOT_KEY
 
 def write_key_summary(snapshots: DataFrame, summary_dir: str) -> None:
     """Publish a Bloom filter of the stored (product, price, bought) keys."""
-    publish(bloom.build_filter(snapshots.dropna(subset=SNAPSHOT_KEY), SNAPSHOT_KEY), summary_dir, "parquet")
+    publish(
+        bloom.build_filter(snapshots.dropna(subset=SNAPSHOT_KEY), SNAPSHOT_KEY),
+        summary_dir,
+        "parquet",
+    )
 
 
 def screen_states(states: DataFrame, summary_dir: str) -> DataFrame:
-    """Each distinct incoming key with ``maybe_stored``. Where that is false, no lookup is needed."""
+    """Each distinct incoming key with ``maybe_stored``. A false one needs no lookup."""
     spark = states.sparkSession
     summary = spark.read.schema(bloom.SCHEMA).parquet(current_edition(spark, summary_dir))
-    keys = states.dropna(subset=SNAPSHOT_KEY).groupBy(*SNAPSHOT_KEY).agg(F.count_distinct("call_id").alias("calls"))
+    keys = (
+        states.dropna(subset=SNAPSHOT_KEY)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.count_distinct("call_id").alias("calls"))
+    )
     return bloom.probe_filter(keys, SNAPSHOT_KEY, summary, "maybe_stored")

@@ -15,12 +15,21 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def active_products(snapshots: DataFrame, days: int = 28) -> DataFrame:
     """Per shop and day, about how many products got a snapshot then and in the trailing days."""
-    trailing = Window.partitionBy("source_name").orderBy(F.unix_date("snapshot_day")).rangeBetween(1 - days, 0)
+    trailing = (
+        Window.partitionBy("source_name")
+        .orderBy(F.unix_date("snapshot_day"))
+        .rangeBetween(1 - days, 0)
+    )
     return (
         snapshots.groupBy("source_name", shop_day("created_at").alias("snapshot_day"))
-        .agg(F.count("*").alias("snapshots"), F.hll_sketch_agg(F.xxhash64("product_id"), _HLL_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.hll_sketch_agg(F.xxhash64("product_id"), _HLL_BITS).alias("sketch"),
+        )
         .withColumn("products_day", F.hll_sketch_estimate("sketch"))
-        .withColumn(f"products_{days}d", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)))
+        .withColumn(
+            f"products_{days}d", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing))
+        )
         .drop("sketch")
     )
 
@@ -30,12 +39,17 @@ def price_quantiles(snapshots: DataFrame) -> DataFrame:
     priced = with_fields(snapshots.where("price > 0"), "category_name string")
     cents = (F.col("price") * 100).cast("bigint")
     quantiles = {
-        name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+        name: (
+            F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100
+        ).cast("decimal(18,2)")
         for name, rank in _QUANTILES.items()
     }
     return (
         priced.groupBy("source_name", F.coalesce("doc.category_name", F.lit("")).alias("category"))
-        .agg(F.count("*").alias("snapshots"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"),
+        )
         .withColumns(quantiles)
         .drop("sketch")
     )

@@ -26,7 +26,9 @@ def price_labels(pages: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("sale_value", money.lowest_amount(F.col("sale_text")))
         .withColumn("original_value", money.lowest_amount(F.col("original_text")))
-        .withColumn("discount_percent", money.percent_off(F.col("original_value"), F.col("sale_value")))
+        .withColumn(
+            "discount_percent", money.percent_off(F.col("original_value"), F.col("sale_value"))
+        )
     )
 
 
@@ -35,7 +37,9 @@ def sold_labels(pages: DataFrame) -> DataFrame:
     label = by_shop(lambda shop: html.find("markup", _SOLD_LABEL[shop.name]))
     return (
         html.with_markup(pages.where(is_good_fetch() & F.col("source_name").isin(SHOP_NAMES)))
-        .select("fetch_id", "source_name", F.coalesce(html.text_of(label), F.lit("")).alias("sold_text"))
+        .select(
+            "fetch_id", "source_name", F.coalesce(html.text_of(label), F.lit("")).alias("sold_text")
+        )
         .distinct()
         .withColumn("sold_units", money.sold_units(F.col("sold_text")))
         .withColumn("unreadable", F.col("sold_units").isNull())

@@ -120,7 +120,9 @@ def _fields(shop: Shop) -> Column:
     common = [
         *fields(*_OWN_FIELDS[shop], "sku", "name", "url"),
         F.struct(record["brand_name"].alias("name")).alias("brand"),
-        *fields("price", "final_price", "market_price", "discount_market_percent", "bought", "can_buy"),
+        *fields(
+            "price", "final_price", "market_price", "discount_market_percent", "bought", "can_buy"
+        ),
         record["can_buy"].alias("is_saleable"),
     ]
     several = F.struct(F.lit(True).alias("has_variants"), *fields("options", "variants"))

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.extraction import cards, labels, products
-from shelfwatch.extraction.reviews import malformed_responses, with_envelopes, without_readable_bodies
+from shelfwatch.extraction.reviews import (
+    malformed_responses,
+    with_envelopes,
+    without_readable_bodies,
+)
 from shelfwatch.runtime import materialize
 from shelfwatch.shops import SITE_A, SITE_B, Shop
 from shelfwatch.sources.quarantine import quarantine
@@ -37,7 +41,9 @@ def _records(spark: SparkSession, data_dir: str, shop: Shop) -> DataFrame:
     parsed = products.parse_shop(read_for_parsing(spark, data_dir, "product_pages"), shop)
     parsed = materialize(parsed.drop("options", "variants"))
     with trial_store(spark, data_dir).change() as change:
-        quarantine(change, "rejected_pages", products.unreadable_pages(parsed.select("fetch.*", "reason")))
+        quarantine(
+            change, "rejected_pages", products.unreadable_pages(parsed.select("fetch.*", "reason"))
+        )
     return products.product_records(parsed)
 
 
@@ -60,7 +66,14 @@ def review_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     with trial_store(spark, data_dir).change() as change:
         quarantine(change, "rejected_responses", malformed_responses(envelopes))
     return envelopes.select(
-        "fetch_id", "product_id", "page_no", "outcome", "rating_count", "total", "total_pages", "is_last"
+        "fetch_id",
+        "product_id",
+        "page_no",
+        "outcome",
+        "rating_count",
+        "total",
+        "total_pages",
+        "is_last",
     ).distinct()
 
 

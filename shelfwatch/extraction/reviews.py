@@ -17,7 +17,7 @@ def page_count(total: Column) -> Column:
 
 
 def with_envelopes(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` (failed, malformed, empty or ok) and, if readable, its paging.
+    """Add each response's ``outcome`` (failed, malformed, empty or ok) and its paging.
 
     ``stated_total`` is null where the body gives no total; ``total`` is 0 there.
     """

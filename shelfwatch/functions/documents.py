@@ -85,7 +85,8 @@ def _checked(value: str, kind: DataType, scalars: set[str]) -> str:
     if isinstance(kind, ArrayType):
         return f"transform({value}, item -> {_checked('item', kind.elementType, scalars)})"
     name = kind.simpleString()
-    return f"if(schema_of_variant({value}) = '{_VARIANT_TYPES[name]}', try_cast({value} as {name}), null)"
+    has_type = f"schema_of_variant({value}) = '{_VARIANT_TYPES[name]}'"
+    return f"if({has_type}, try_cast({value} as {name}), null)"
 
 
 def _checked_fields(value: str, kind: StructType, scalars: set[str]) -> str:

@@ -83,7 +83,9 @@ def _searchable(piece: Column) -> Column:
 def find(scope: Column | str, landmark: str) -> Column:
     """The first element at a landmark, or null."""
     scope, step = _innermost(scope, landmark)
-    return F.get(F.regexp_extract_all(scope, F.lit(f"{_opening(step)}({_element(step)})(?s:.*)")), 0)
+    return F.get(
+        F.regexp_extract_all(scope, F.lit(f"{_opening(step)}({_element(step)})(?s:.*)")), 0
+    )
 
 
 def find_all(scope: Column | str, landmark: str) -> Column:

@@ -40,7 +40,9 @@ def absolute_url(url: Column) -> Column:
 
 
 def collection_url(slug: str, page_no: str) -> Column:
-    return by_shop(lambda shop: F.format_string(shop.base_url + shop.collection_path, slug, page_no))
+    return by_shop(
+        lambda shop: F.format_string(shop.base_url + shop.collection_path, slug, page_no)
+    )
 
 
 def review_url(product_number: str, page_no: str) -> Column:

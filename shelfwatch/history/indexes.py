@@ -32,7 +32,10 @@ def chained_index(snapshots: DataFrame) -> DataFrame:
         weekly_log_prices(snapshots)
         .withColumn("step", step)
         .groupBy("source_name", "week_start")
-        .agg(F.count("step").alias("matched_products"), F.coalesce(F.avg("step"), F.lit(0.0)).alias("step"))
+        .agg(
+            F.count("step").alias("matched_products"),
+            F.coalesce(F.avg("step"), F.lit(0.0)).alias("step"),
+        )
         .withColumn("weekly_ratio", F.exp("step"))
         .withColumn("price_index", 100 * F.exp(F.sum("step").over(so_far)))
         .drop("step")
@@ -49,8 +52,16 @@ def panel_index(snapshots: DataFrame) -> DataFrame:
     histories = (
         weekly_log_prices(snapshots)
         .groupBy(*_PRODUCT)
-        .agg(F.collect_list(F.struct(F.unix_date("week_start").alias("week"), "log_price")).alias("seen"))
-        .select("source_name", F.col("seen.week").alias("weeks"), F.col("seen.log_price").alias("log_prices"))
+        .agg(
+            F.collect_list(F.struct(F.unix_date("week_start").alias("week"), "log_price")).alias(
+                "seen"
+            )
+        )
+        .select(
+            "source_name",
+            F.col("seen.week").alias("weeks"),
+            F.col("seen.log_price").alias("log_prices"),
+        )
     )
 
     def normal_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,7 +69,9 @@ def panel_index(snapshots: DataFrame) -> DataFrame:
             for source_name, products in batch.groupby("source_name"):
                 sizes = products["weeks"].map(len).to_numpy()
                 product = np.repeat(np.arange(len(sizes)), sizes)
-                weeks, week = np.unique(np.concatenate(products["weeks"].to_list()), return_inverse=True)
+                weeks, week = np.unique(
+                    np.concatenate(products["weeks"].to_list()), return_inverse=True
+                )
                 prices = np.concatenate(products["log_prices"].to_list())
                 deviations = prices - (np.bincount(product, prices) / sizes)[product]
                 seen = np.zeros((len(sizes), len(weeks)))
@@ -77,7 +90,9 @@ def panel_index(snapshots: DataFrame) -> DataFrame:
                 )
 
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
-        overlap = cells.pivot(index="week", columns="other_week", values="overlap").fillna(0).to_numpy()
+        overlap = (
+            cells.pivot(index="week", columns="other_week", values="overlap").fillna(0).to_numpy()
+        )
         weeks = cells[cells["week"] == cells["other_week"]].sort_values("week")
         linked = np.arange(len(weeks)) == 0
         while (reached := overlap @ linked > 0).sum() > linked.sum():
@@ -91,11 +106,17 @@ def panel_index(snapshots: DataFrame) -> DataFrame:
     return (
         histories.mapInPandas(
             normal_equations,
-            "source_name string, week int, other_week int, overlap double, products bigint, deviation double",
+            "source_name string, week int, other_week int, "
+            "overlap double, products bigint, deviation double",
         )
         .groupBy("source_name", "week", "other_week")
         .agg(*[F.sum(name).alias(name) for name in ("overlap", "products", "deviation")])
         .groupBy("source_name")
         .applyInPandas(solve, "source_name string, week int, products bigint, price_index double")
-        .select("source_name", F.date_from_unix_date("week").alias("week_start"), "products", "price_index")
+        .select(
+            "source_name",
+            F.date_from_unix_date("week").alias("week_start"),
+            "products",
+            "price_index",
+        )
     )

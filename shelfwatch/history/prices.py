@@ -40,7 +40,11 @@ def daily_panel(snapshots: DataFrame) -> DataFrame:
         .withColumn("days_held", F.coalesce(F.datediff(next_day, "day"), F.lit(1)))
         .withColumn("age_days", F.expr("explode(sequence(0, days_held - 1))"))
         .selectExpr(
-            "product_id", "date_add(day, age_days) as price_day", "price", "id as snapshot_id", "age_days"
+            "product_id",
+            "date_add(day, age_days) as price_day",
+            "price",
+            "id as snapshot_id",
+            "age_days",
         )
     )
 
@@ -98,6 +102,12 @@ def outliers(snapshots: DataFrame, factor: int = 5, least_prices: int = 3) -> Da
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     return (
         lookup_join(snapshots, medians, ["product_id"])
-        .select(F.col("id").alias("snapshot_id"), "product_id", price, median, direction.alias("direction"))
+        .select(
+            F.col("id").alias("snapshot_id"),
+            "product_id",
+            price,
+            median,
+            direction.alias("direction"),
+        )
         .where("direction is not null")
     )

@@ -22,7 +22,9 @@ def weekly_by_brand(snapshots: DataFrame) -> DataFrame:
     """Units, revenue and selling products per shop, brand and week."""
     return (
         sales(with_fields(snapshots, BRAND))
-        .groupBy("source_name", brand_key().alias("brand"), shop_week("created_at").alias("week_start"))
+        .groupBy(
+            "source_name", brand_key().alias("brand"), shop_week("created_at").alias("week_start")
+        )
         .agg(
             F.sum("units").alias("units"),
             F.expr("cast(sum(int(units) * coalesce(price, 0)) as decimal(38,2))").alias("revenue"),
@@ -47,7 +49,9 @@ def top_sellers(snapshots: DataFrame, places: int = 10) -> DataFrame:
     months = Window.partitionBy("source_name", "product_id").orderBy("month_start")
     sold_month_before = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     return (
-        ranked.withColumn("previous_rank", F.when(sold_month_before, F.lag("sales_rank").over(months)))
+        ranked.withColumn(
+            "previous_rank", F.when(sold_month_before, F.lag("sales_rank").over(months))
+        )
         .where(F.col("sales_rank") <= places)
         .select(
             "source_name",

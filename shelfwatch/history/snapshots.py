@@ -22,7 +22,7 @@ _TRACKED_FIELDS = {
 
 
 def with_fields(snapshots: DataFrame, layout: str) -> DataFrame:
-    """Replace ``data`` by ``doc``. Unlike ``with_document``, steps that don't use it parse nothing."""
+    """Replace ``data`` by ``doc`` in such a way that passes which don't use it parse nothing."""
     return snapshots.withColumn("doc", read_json("data", layout)).drop("data")
 
 
@@ -54,7 +54,9 @@ def price_changes(snapshots: DataFrame, product_id: str | None = None) -> DataFr
 
 def latest_documents(snapshots: DataFrame, layout: str) -> DataFrame:
     """Each product's latest snapshot with its ``doc``. Older snapshots are not parsed."""
-    return with_document(latest_per_key(snapshots.drop("session_id"), ["product_id"], TIME_ORDER), layout)
+    return with_document(
+        latest_per_key(snapshots.drop("session_id"), ["product_id"], TIME_ORDER), layout
+    )
 
 
 def latest_states(snapshots: DataFrame) -> DataFrame:
@@ -73,7 +75,9 @@ def latest_states(snapshots: DataFrame) -> DataFrame:
 
 def field_changes(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and descriptive field that differs from the snapshot before."""
-    pairs = ", ".join(f"'{name}', previous.{path}, {path}" for name, path in _TRACKED_FIELDS.items())
+    pairs = ", ".join(
+        f"'{name}', previous.{path}, {path}" for name, path in _TRACKED_FIELDS.items()
+    )
     return (
         with_previous_snapshot(with_fields(snapshots, _DESCRIPTION), "doc")
         .where("previous is not null")
@@ -98,7 +102,9 @@ def assortment(snapshots: DataFrame) -> DataFrame:
         (F.col("doc.discount_market_percent") < 0).alias("discounted"),
         F.when(F.col("price") > 0, F.col("price")).alias("price"),
     )
-    grain = F.when(F.grouping_id() == 0, "brand").when(F.grouping_id() == 1, "source").otherwise("all")
+    grain = (
+        F.when(F.grouping_id() == 0, "brand").when(F.grouping_id() == 1, "source").otherwise("all")
+    )
     measures = [
         F.count("*").alias("products"),
         F.count_if("buyable").alias("buyable"),

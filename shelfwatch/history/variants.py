@@ -64,20 +64,27 @@ def price_gaps(snapshots: DataFrame) -> DataFrame:
             F.col("b.product_id").alias("product_b"),
             F.col("b.price").alias("price_b"),
             gap.alias("gap"),
-            F.when(gap > 0, SITE_A.name).when(gap < 0, SITE_B.name).otherwise("same").alias("cheaper"),
+            F.when(gap > 0, SITE_A.name)
+            .when(gap < 0, SITE_B.name)
+            .otherwise("same")
+            .alias("cheaper"),
         )
     )
 
 
 def stockouts(snapshots: DataFrame) -> DataFrame:
     """The spells in which a variant was sold out, and when it was next seen in stock."""
-    readable = "filter(doc.variant.variants, one -> one.id is not null and one.available is not null)"
+    readable = (
+        "filter(doc.variant.variants, one -> one.id is not null and one.available is not null)"
+    )
     first_of_each_id = "filter(seen, (one, place) -> array_position(ids, one.id) = place + 1)"
     observations = materialize(
         with_document(snapshots, _AVAILABILITY)
         .withColumn("seen", F.expr(readable))
         .withColumn("ids", F.col("seen.id"))
-        .selectExpr("product_id", *TIME_ORDER, f"inline({first_of_each_id}) as (variant_id, available)")
+        .selectExpr(
+            "product_id", *TIME_ORDER, f"inline({first_of_each_id}) as (variant_id, available)"
+        )
     )
     return (
         runs(observations, ["product_id", "variant_id"], TIME_ORDER, "available")

@@ -81,7 +81,9 @@ def snapshot_insert_consecutive(spark: SparkSession, data_dir: str) -> DataFrame
     """The states stored because they differ from their product's state just before."""
     store = trial_store(spark, data_dir, ["crawl_sessions", "product_api"])
     added = states.append_changes(store, read_for_parsing(spark, data_dir, "store_calls"))
-    return added.select("call_id", "product_id", "price", "bought", "previous_price", "previous_bought")
+    return added.select(
+        "call_id", "product_id", "price", "bought", "previous_price", "previous_bought"
+    )
 
 
 def current_catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,9 @@ def session_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions after applying the workers' create and complete calls."""
     store = trial_store(spark, data_dir, ["crawl_sessions"])
     written = sessions.apply_session_calls(store, read_table(spark, data_dir, "session_calls"))
-    return written.select("session_id", "source_name", "status", "started_at", "finished_at", "duration_s")
+    return written.select(
+        "session_id", "source_name", "status", "started_at", "finished_at", "duration_s"
+    )
 
 
 def session_totals(spark: SparkSession, data_dir: str) -> DataFrame:

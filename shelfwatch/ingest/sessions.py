@@ -26,9 +26,14 @@ def with_totals(sessions: DataFrame, **tables: DataFrame) -> DataFrame:
     """
     rows = reduce(
         DataFrame.unionByName,
-        [table.select("session_id", F.lit(name).alias("counter")) for name, table in tables.items()],
+        [
+            table.select("session_id", F.lit(name).alias("counter"))
+            for name, table in tables.items()
+        ],
+    )
+    counts = rows.groupBy("session_id").agg(
+        *[F.count_if(F.col("counter") == name).alias(name) for name in tables]
     )
-    counts = rows.groupBy("session_id").agg(*[F.count_if(F.col("counter") == name).alias(name) for name in tables])
     return (
         sessions.join(counts, "session_id", "left")
         .fillna(0, list(tables))
@@ -41,10 +46,15 @@ def count_into_sessions(change: Change, *added: DataFrame) -> None:
     """Raise ``total_products`` by newly stored rows. A linked export has no counters to keep."""
     if not added or change.is_linked("crawl_sessions"):
         return
-    counts = reduce(DataFrame.unionByName, [rows.select("session_id") for rows in added]).groupBy("session_id").count()
+    counts = (
+        reduce(DataFrame.unionByName, [rows.select("session_id") for rows in added])
+        .groupBy("session_id")
+        .count()
+    )
     sessions = change.read("crawl_sessions").join(counts, "session_id", "left")
     change.replace(
-        "crawl_sessions", sessions.withColumn("total_products", F.expr("total_products + coalesce(count, 0)"))
+        "crawl_sessions",
+        sessions.withColumn("total_products", F.expr("total_products + coalesce(count, 0)")),
     )
 
 
@@ -64,7 +74,9 @@ def closed(sessions: DataFrame, first_end: Column, last_end: Column, status: Col
     """Close the sessions for which these are not null. The first closing fixes the duration."""
     return sessions.withColumns(
         {
-            "duration_s": F.coalesce("duration_s", duration_until(F.coalesce("finished_at", first_end))),
+            "duration_s": F.coalesce(
+                "duration_s", duration_until(F.coalesce("finished_at", first_end))
+            ),
             "finished_at": F.coalesce(last_end, "finished_at"),
             "status": F.coalesce(status, "status"),
         }
@@ -86,7 +98,9 @@ def check_session_calls(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     births = (
         checked.where(is_create & F.col("reason").isNull())
         .selectExpr("session_id", "call_id", "false as is_stored")
-        .unionByName(sessions.selectExpr("session_id", "true as is_stored"), allowMissingColumns=True)
+        .unionByName(
+            sessions.selectExpr("session_id", "true as is_stored"), allowMissingColumns=True
+        )
         .groupBy("session_id")
         .agg(F.max("is_stored").alias("is_stored"), F.min("call_id").alias("created_by"))
     )
@@ -113,10 +127,14 @@ def apply_session_calls(store: Store, calls: DataFrame) -> DataFrame:
                 .agg(
                     F.min_by("sent_at", "call_id").alias("first_end"),
                     F.max_by("sent_at", "call_id").alias("last_end"),
-                    F.max_by(F.coalesce("status", F.lit("completed")), "call_id").alias("last_status"),
+                    F.max_by(F.coalesce("status", F.lit("completed")), "call_id").alias(
+                        "last_status"
+                    ),
                 )
             )
-            sessions = stored.unionByName(opened(accepted.where("kind = 'create'")), allowMissingColumns=True)
+            sessions = stored.unionByName(
+                opened(accepted.where("kind = 'create'")), allowMissingColumns=True
+            )
             sessions = closed(
                 sessions.join(closings, "session_id", "left"),
                 F.col("first_end"),
@@ -127,6 +145,11 @@ def apply_session_calls(store: Store, calls: DataFrame) -> DataFrame:
                 store.spark,
                 partial(change.replace, "crawl_sessions", sessions),
                 partial(change.append, "applied_session_calls", checked),
-                partial(quarantine, change, "rejected_session_calls", checked.where("reason is not null")),
+                partial(
+                    quarantine,
+                    change,
+                    "rejected_session_calls",
+                    checked.where("reason is not null"),
+                ),
             )
     return written

@@ -22,7 +22,9 @@ def changed_states(offered: DataFrame, last_states: DataFrame) -> DataFrame:
     return (
         with_previous(timeline, ["product_id"], ["is_call", "call_id"], ["price", "bought"])
         .where("is_call and previous is distinct from struct(price, bought)")
-        .selectExpr("call_id", "previous.price as previous_price", "previous.bought as previous_bought")
+        .selectExpr(
+            "call_id", "previous.price as previous_price", "previous.bought as previous_bought"
+        )
     )
 
 
@@ -35,7 +37,9 @@ def append_changes(store: Store, calls: DataFrame) -> DataFrame:
     with store.change() as change:
         history = change.read("snapshot_changes")
         is_judged = (F.col("call_id") <= history.agg(F.max("call_id")).scalar()).eqNullSafe(True)
-        with staged(accepted_states(calls.where(~is_judged), change.read("crawl_sessions"))) as offered:
+        with staged(
+            accepted_states(calls.where(~is_judged), change.read("crawl_sessions"))
+        ) as offered:
             known = change.read("product_api").select(*SNAPSHOT_KEY, *TIME_ORDER).unionByName(
                 history.select(*SNAPSHOT_KEY, "call_id"), allowMissingColumns=True
             )
@@ -43,7 +47,9 @@ def append_changes(store: Store, calls: DataFrame) -> DataFrame:
                 offered.select("product_id").distinct(), "product_id", "left_semi"
             )
             rows = with_payload(changed_states(offered, last_states), offered, "call_id", "call_id")
-            return change.append("snapshot_changes", rows.withColumnRenamed("sent_at", "created_at"))
+            return change.append(
+                "snapshot_changes", rows.withColumnRenamed("sent_at", "created_at")
+            )
 
 
 def merge_into_catalogue(store: Store, calls: DataFrame) -> DataFrame:
@@ -63,11 +69,15 @@ def merge_into_catalogue(store: Store, calls: DataFrame) -> DataFrame:
         offered = accepted_states(calls, change.read("crawl_sessions")).selectExpr(
             *SNAPSHOT_KEY, "source_name", "sent_at as as_of", "call_id", "false as wins_ties"
         )
-        states = before.withColumn("wins_ties", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+        states = before.withColumn("wins_ties", F.lit(True)).unionByName(
+            offered, allowMissingColumns=True
+        )
         after = change.replace(
             "catalogue", latest_per_key(states, ["product_id"], ["as_of", "wins_ties", "call_id"])
         )
-    return after.join(before.selectExpr("product_id", "as_of as was_as_of"), "product_id", "left").selectExpr(
+    return after.join(
+        before.selectExpr("product_id", "as_of as was_as_of"), "product_id", "left"
+    ).selectExpr(
         *after.columns,
         "case when was_as_of is null then 'inserted' when as_of > was_as_of then 'updated' "
         "else 'kept' end as outcome",

@@ -1,4 +1,4 @@
-"""Check write calls against the store's rules, and derive the columns that their documents imply."""
+"""Check write calls against the store's rules, and derive columns from their documents."""
 
 from collections.abc import Collection
 
@@ -36,8 +36,10 @@ def first_reason(rules: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(is_broken, reason) for reason, is_broken in rules.items()])
 
 
-def check_calls(calls: DataFrame, sessions: DataFrame, kinds: Collection[str] | None = None) -> DataFrame:
-    """Add the ``reason`` for rejecting each call (null if there is none), except for snapshot links.
+def check_calls(
+    calls: DataFrame, sessions: DataFrame, kinds: Collection[str] | None = None
+) -> DataFrame:
+    """Add the ``reason`` for rejecting each call, or null. Snapshot links are checked apart.
 
     With ``kinds``, only calls of these kinds are kept. Home calls gain ``data_hash``, listing calls
     the ``listings`` that they offer, and product calls ``price`` and ``bought``. Works on streams.
@@ -55,7 +57,9 @@ def check_calls(calls: DataFrame, sessions: DataFrame, kinds: Collection[str] |
     if "product" in covered:
         derived["price"] = F.when(_is_kind("product"), documents.amount_of(F.col("doc.price")))
         derived["bought"] = F.when(_is_kind("product"), documents.counter_of(F.col("doc.bought")))
-        rules["bad_number"] = _is_kind("product") & (_is_unreadable("price") | _is_unreadable("bought"))
+        rules["bad_number"] = (
+            _is_kind("product") & (_is_unreadable("price") | _is_unreadable("bought"))
+        )
 
     checked = documents.with_document(
         with_match(calls, sessions.select("session_id"), "has_session"),
@@ -65,7 +69,9 @@ def check_calls(calls: DataFrame, sessions: DataFrame, kinds: Collection[str] |
     if derived:
         checked = computed_once(checked, **derived)
     if "home" in covered:
-        checked = checked.withColumn("data_hash", F.when(_is_kind("home"), fingerprint(F.col("data"))))
+        checked = checked.withColumn(
+            "data_hash", F.when(_is_kind("home"), fingerprint(F.col("data")))
+        )
     return checked.withColumn("reason", first_reason(rules)).drop("doc", "has_session")
 
 
@@ -73,7 +79,9 @@ def check_snapshot_links(checked: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Also reject review calls whose snapshot is missing or belongs to another product."""
     reviews = with_snapshot_match(checked.where(_is_kind("review")), snapshots)
     reason = F.coalesce("reason", F.when(~F.col("has_snapshot"), "bad_snapshot"))
-    return checked.where(~_is_kind("review")).unionByName(reviews.withColumn("reason", reason).drop("has_snapshot"))
+    return checked.where(~_is_kind("review")).unionByName(
+        reviews.withColumn("reason", reason).drop("has_snapshot")
+    )
 
 
 def with_snapshot_match(reviews: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -93,12 +101,18 @@ def write_checked_calls(checked: DataFrame, folder: str) -> DataFrame:
     judged = checked.withColumn("verdict", F.expr("if(reason is null, 'accepted', 'rejected')"))
     judged = judged.drop("data_hash", "listings", "price", "bought")
     judged.write.partitionBy("verdict").parquet(folder)
-    return checked.sparkSession.read.schema(judged.schema).parquet(folder).where("verdict = 'rejected'")
+    return (
+        checked.sparkSession.read.schema(judged.schema)
+        .parquet(folder)
+        .where("verdict = 'rejected'")
+    )
 
 
 def _general_rules() -> dict[str, Column]:
     def uses(column: str) -> Column:
-        return _is_kind(*[kind for kind, required in REQUIRED_COLUMNS.items() if column in required])
+        return _is_kind(
+            *[kind for kind, required in REQUIRED_COLUMNS.items() if column in required]
+        )
 
     is_missing = F.col("session_id").isNull() | F.col("data").isNull()
     for column in ("source_name", "product_id", "product_snapshot_id", "pages"):
@@ -122,16 +136,22 @@ def _is_unreadable(field: str) -> Column:
 
 
 def _offered_listings() -> Column:
-    """A single call's one listing or a batch's elements, in one shape. Null if a batch is no array."""
+    """A single call's listing or a batch's elements, in one shape. Null if a batch is no array."""
 
-    def listing(product_id: Column, brand_id: Column | None = None, url: Column | None = None) -> Column:
+    def listing(
+        product_id: Column, brand_id: Column | None = None, url: Column | None = None
+    ) -> Column:
         fields = {"product_id": product_id, "brand_id": brand_id, "product_url": url}
-        return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in fields.items()])
+        return F.struct(
+            *[F.lit(value).cast("string").alias(name) for name, value in fields.items()]
+        )
 
     single = listing(F.col("doc.id"), url=non_empty(documents.string_of(F.col("doc.url"))))
     batch = F.transform(
         documents.read_json("data", _BATCH),
-        lambda item: listing(documents.string_of(item["product_id"], or_integer=True), item["brand_id"]),
+        lambda item: listing(
+            documents.string_of(item["product_id"], or_integer=True), item["brand_id"]
+        ),
     )
     return F.when(_is_kind("listing"), F.array(single)).when(_is_kind("listing_batch"), batch)
 

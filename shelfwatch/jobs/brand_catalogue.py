@@ -1,4 +1,4 @@
-"""The numbered catalogue of all brands that the shops carry, from which the brand file is picked."""
+"""The numbered catalogue of all the shops' brands, from which the wanted ones are picked."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ def build_catalogue(pages: DataFrame, output_dir: str) -> DataFrame:
     """Number each shop's brands in code point order, publish the text report, return the rows."""
     brands = materialize(directory_brands(pages))
     *per_shop, unique = brands.agg(
-        *[F.count_if(F.col("source_name") == name) for name in SHOP_NAMES], F.count_distinct("brand")
+        *[F.count_if(F.col("source_name") == name) for name in SHOP_NAMES],
+        F.count_distinct("brand"),
     ).first()
     counts = dict(zip(SHOP_NAMES, per_shop))
     catalogue = materialize(
@@ -35,9 +36,13 @@ def build_catalogue(pages: DataFrame, output_dir: str) -> DataFrame:
 
 def _report(catalogue: DataFrame, counts: dict[str, int], unique: int) -> DataFrame:
     """The report's lines in order: each shop's heading and brands, then the total."""
-    headings = [f"{_RULE}\n{name.upper()} ({count} brands)\n{_UNDERLINE}" for name, count in counts.items()]
+    headings = [
+        f"{_RULE}\n{name.upper()} ({count} brands)\n{_UNDERLINE}" for name, count in counts.items()
+    ]
     frame = catalogue.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([*headings, f"{_RULE}\nTOTAL: {unique} unique brands\n{_RULE}"])).alias("section", "line"),
+        F.posexplode(F.lit([*headings, f"{_RULE}\nTOTAL: {unique} unique brands\n{_RULE}"])).alias(
+            "section", "line"
+        ),
         F.lit(0).alias("brand_no"),
     )
     lines = catalogue.select(

@@ -48,7 +48,9 @@ def delete_duplicates(store: Store) -> DataFrame:
             "product_api": snapshots.join(snapshot_ids, "id", "left_anti"),
             "review_api": remaining.join(review_ids, "id", "left_anti"),
         }
-        in_parallel(store.spark, *[partial(change.replace, table, rows) for table, rows in kept.items()])
+        in_parallel(
+            store.spark, *[partial(change.replace, table, rows) for table, rows in kept.items()]
+        )
     return row_counts(
         deleted_count={"home_api": home_ids, "product_api": snapshot_ids, "review_api": review_ids},
         cascaded_count={"review_api": linked.where("cascades")},
@@ -62,18 +64,27 @@ def delete_sessions(store: Store, condition: Column) -> DataFrame:
     Returns every deleted row with its ``cause``: requested, session or snapshot.
     """
     with store.change() as change:
-        marked = {"crawl_sessions": change.read("crawl_sessions").withColumn("cause", F.when(condition, "requested"))}
+        marked = {
+            "crawl_sessions": change.read("crawl_sessions").withColumn(
+                "cause", F.when(condition, "requested")
+            )
+        }
         session_ids = marked["crawl_sessions"].where("cause is not null").select("session_id")
         for table in ("home_api", "listing_api", "product_api", "review_api"):
             rows = with_match(change.read(table), session_ids, "loses_session")
             marked[table] = rows.withColumn("cause", F.when(F.col("loses_session"), "session"))
-        snapshot_ids = materialize(marked["product_api"].where("loses_session").selectExpr("id as product_snapshot_id"))
-        marked["review_api"] = with_match(marked["review_api"], snapshot_ids, "loses_snapshot").withColumn(
-            "cause", F.coalesce("cause", F.when(F.col("loses_snapshot"), "snapshot"))
+        snapshot_ids = materialize(
+            marked["product_api"].where("loses_session").selectExpr("id as product_snapshot_id")
         )
+        marked["review_api"] = with_match(
+            marked["review_api"], snapshot_ids, "loses_snapshot"
+        ).withColumn("cause", F.coalesce("cause", F.when(F.col("loses_snapshot"), "snapshot")))
         in_parallel(
             store.spark,
-            *[partial(change.replace, table, rows.where("cause is null")) for table, rows in marked.items()],
+            *[
+                partial(change.replace, table, rows.where("cause is null"))
+                for table, rows in marked.items()
+            ],
         )
     return reduce(
         DataFrame.union,

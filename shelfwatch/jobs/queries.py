@@ -27,20 +27,28 @@ _REVIEW_TABLES = [*_PRODUCT_TABLES, "review_api"]
 
 def brand_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered brand catalogue of both shops, which is also published as a text report."""
-    return build_catalogue(read_for_parsing(spark, data_dir, "brand_pages"), scratch_folder(spark, "catalogue"))
+    return build_catalogue(
+        read_for_parsing(spark, data_dir, "brand_pages"), scratch_folder(spark, "catalogue")
+    )
 
 
 def listing_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that the weekly run adds."""
     store = trial_store(spark, data_dir, ["crawl_sessions", "listing_api"])
-    added = refresh.refresh_listings(store, _all_brands(spark, data_dir), read_for_parsing(spark, data_dir, "listing_pages"))
-    return _with_names(added).select("product_id", "source_name", "name", "product_url", "brand_name", "fetch_id")
+    added = refresh.refresh_listings(
+        store, _all_brands(spark, data_dir), read_for_parsing(spark, data_dir, "listing_pages")
+    )
+    return _with_names(added).select(
+        "product_id", "source_name", "name", "product_url", "brand_name", "fetch_id"
+    )
 
 
 def product_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that a product run adds."""
     store = trial_store(spark, data_dir, _PRODUCT_TABLES)
-    added = refresh.refresh_products(store, _all_brands(spark, data_dir), read_for_parsing(spark, data_dir, "product_pages"))
+    added = refresh.refresh_products(
+        store, _all_brands(spark, data_dir), read_for_parsing(spark, data_dir, "product_pages")
+    )
     return _with_names(added).selectExpr(
         *SNAPSHOT_KEY, "source_name", "fetch_id", "created_at as fetched_at", "name", "brand_name"
     )
@@ -65,7 +73,9 @@ def review_gap_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _added_review_pages(spark: SparkSession, data_dir: str, choose: PageChoice) -> DataFrame:
     store = trial_store(spark, data_dir, ["listing_api", "product_api", "review_api"])
-    added = refresh.refresh_reviews(store, read_for_parsing(spark, data_dir, "review_responses"), choose)
+    added = refresh.refresh_reviews(
+        store, read_for_parsing(spark, data_dir, "review_responses"), choose
+    )
     return added.select("product_id", "pages", "product_snapshot_id", "fetch_id")
 
 
@@ -73,7 +83,9 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily run of products and reviews does, per brand and shop."""
     read = partial(read_for_parsing, spark, data_dir)
     store = trial_store(spark, data_dir, _REVIEW_TABLES)
-    return refresh.refresh_all(store, _all_brands(spark, data_dir), read("product_pages"), read("review_responses"))
+    return refresh.refresh_all(
+        store, _all_brands(spark, data_dir), read("product_pages"), read("review_responses")
+    )
 
 
 def refresh_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +95,26 @@ def refresh_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_for_parsing(spark, data_dir, "product_pages")
     start = store.current()
     with suppress(RunStopped):
-        refresh.refresh_products(store, brands, pages, batches_per_commit=1, should_stop=lambda done: done >= 1)
+        refresh.refresh_products(
+            store, brands, pages, batches_per_commit=1, should_stop=lambda done: done >= 1
+        )
     stopped = store.current()
     second = refresh.refresh_products(store, brands, pages).withColumn("attempt", F.lit(2))
     first = stopped.read("product_api", since=start).withColumn("attempt", F.lit(1))
     statuses = store.read("crawl_sessions").selectExpr("session_id", "status as session_status")
-    return first.union(second).join(statuses, "session_id").select(*SNAPSHOT_KEY, "source_name", "attempt", "session_status")
+    return (
+        first.union(second)
+        .join(statuses, "session_id")
+        .select(*SNAPSHOT_KEY, "source_name", "attempt", "session_status")
+    )
 
 
 def first_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each listing gets when an empty store is filled from the four fetch logs."""
     logs = ("brand_pages", "listing_pages", "product_pages", "review_responses")
-    loaded = refresh.first_load(trial_store(spark, data_dir), *[read_for_parsing(spark, data_dir, log) for log in logs])
+    loaded = refresh.first_load(
+        trial_store(spark, data_dir), *[read_for_parsing(spark, data_dir, log) for log in logs]
+    )
     return _with_names(loaded).select(
         "product_id", "source_name", "brand_name", "snapshots", "review_pages", "latest_price"
     )
@@ -103,7 +123,9 @@ def first_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows read, loaded and quarantined per table when a store is created from the export."""
     store = trial_store(spark, data_dir)
-    counts = set_up_store(store, {table: read_table(spark, data_dir, table) for table in PRIMARY_KEYS})
+    counts = set_up_store(
+        store, {table: read_table(spark, data_dir, table) for table in PRIMARY_KEYS}
+    )
     register_views(store)
     return counts
 
@@ -118,12 +140,16 @@ def store_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows deleted, lost by cascade and kept per table when duplicates are cleaned up."""
-    return maintenance.delete_duplicates(trial_store(spark, data_dir, ["home_api", "product_api", "review_api"]))
+    return maintenance.delete_duplicates(
+        trial_store(spark, data_dir, ["home_api", "product_api", "review_api"])
+    )
 
 
 def session_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that go when the failed sessions are deleted."""
-    return maintenance.delete_sessions(trial_store(spark, data_dir, PRIMARY_KEYS), F.col("status") == "failed")
+    return maintenance.delete_sessions(
+        trial_store(spark, data_dir, PRIMARY_KEYS), F.col("status") == "failed"
+    )
 
 
 def _all_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +157,6 @@ def _all_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_names(rows: DataFrame) -> DataFrame:
-    return with_document(rows, NAME_AND_BRAND).selectExpr("*", "doc.name", "doc.brand.name as brand_name")
+    return with_document(rows, NAME_AND_BRAND).selectExpr(
+        "*", "doc.name", "doc.brand.name as brand_name"
+    )

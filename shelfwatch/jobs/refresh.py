@@ -62,13 +62,17 @@ def refresh_products(
     return added
 
 
-def refresh_reviews(store: Store, responses: DataFrame, choose: PageChoice = pages_after_resume) -> DataFrame:
+def refresh_reviews(
+    store: Store, responses: DataFrame, choose: PageChoice = pages_after_resume
+) -> DataFrame:
     """Store new review pages, by default by resuming each product after its highest stored one."""
     with crawl_run(store, "refresh-reviews", shop_names=[SITE_B.name]) as run:
         return steps.store_review_pages(run, store.read("listing_api"), responses, choose)
 
 
-def refresh_all(store: Store, brands: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
+def refresh_all(
+    store: Store, brands: DataFrame, pages: DataFrame, responses: DataFrame
+) -> DataFrame:
     """The daily run: products, then the reviews of those whose page was read.
 
     Returns the counts per brand and shop, and per shop under the brand ``#total``.
@@ -79,7 +83,9 @@ def refresh_all(store: Store, brands: DataFrame, pages: DataFrame, responses: Da
     with crawl_run(store, "refresh-all", brand_count) as run:
         listings = store.read("listing_api")
         paired, snapshots = _store_all_snapshots(run, brands, pages)
-        parsed = paired.states.where("reason is null").select("product_id", "source_name").distinct()
+        parsed = (
+            paired.states.where("reason is null").select("product_id", "source_name").distinct()
+        )
         review_pages = steps.store_review_pages(run, parsed, responses)
 
     per_listing = paired.listings.select("product_id", "source_name", F.lit(1).alias("listings"))
@@ -99,7 +105,11 @@ def refresh_all(store: Store, brands: DataFrame, pages: DataFrame, responses: Da
 
 
 def first_load(
-    store: Store, brand_pages: DataFrame, listing_pages: DataFrame, product_pages: DataFrame, responses: DataFrame
+    store: Store,
+    brand_pages: DataFrame,
+    listing_pages: DataFrame,
+    product_pages: DataFrame,
+    responses: DataFrame,
 ) -> DataFrame:
     """Fill a new store with every brand in the shops' directories; return what each listing got."""
     brands, brand_count, _ = _settled(in_one_batch(directory_brands(brand_pages)))
@@ -127,7 +137,9 @@ def _settled(brands: DataFrame) -> tuple[DataFrame, int, int]:
     return brands, brand_count, batch_count
 
 
-def _store_all_snapshots(run: Run, brands: DataFrame, pages: DataFrame) -> tuple[steps.ProductPages, DataFrame]:
+def _store_all_snapshots(
+    run: Run, brands: DataFrame, pages: DataFrame
+) -> tuple[steps.ProductPages, DataFrame]:
     start = run.store.current()
     paired = steps.pair_product_pages(start.read("listing_api"), brands, pages)
     steps.store_snapshots(run, paired, F.lit(True))

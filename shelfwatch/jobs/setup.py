@@ -31,13 +31,17 @@ def set_up_store(store: Store, export: Mapping[str, DataFrame]) -> DataFrame:
     loaded["rejected_rows"] = violations(checked)
     with store.change() as change:
         change.clear()
-        in_parallel(store.spark, *[partial(change.replace, table, rows) for table, rows in loaded.items()])
+        in_parallel(
+            store.spark, *[partial(change.replace, table, rows) for table, rows in loaded.items()]
+        )
 
     rejected = change.read("rejected_rows")
     return row_counts(
         read_rows={table: export[table] for table in PRIMARY_KEYS},
         loaded_rows={table: change.read(table) for table in PRIMARY_KEYS},
-        quarantined_rows={table: rejected.where(F.col("table_name") == table) for table in PRIMARY_KEYS},
+        quarantined_rows={
+            table: rejected.where(F.col("table_name") == table) for table in PRIMARY_KEYS
+        },
     )
 
 
@@ -45,5 +49,10 @@ def recount_sessions(store: Store) -> None:
     """Count every session's ``total_products`` anew, as a store of linked exports needs once."""
     with store.change() as change:
         sessions = change.read("crawl_sessions").withColumnRenamed("duration_s", "first_duration")
-        counted = with_totals(sessions, listings=change.read("listing_api"), snapshots=change.read("product_api"))
-        change.replace("crawl_sessions", counted.withColumn("duration_s", F.coalesce("first_duration", "duration_s")))
+        counted = with_totals(
+            sessions, listings=change.read("listing_api"), snapshots=change.read("product_api")
+        )
+        change.replace(
+            "crawl_sessions",
+            counted.withColumn("duration_s", F.coalesce("first_duration", "duration_s")),
+        )

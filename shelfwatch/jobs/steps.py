@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfwatch.extraction.cards import all_cards, listing_document
 from shelfwatch.extraction.products import parse_products, product_document, unreadable_pages
-from shelfwatch.extraction.reviews import malformed_responses, with_envelopes, without_readable_bodies
+from shelfwatch.extraction.reviews import (
+    malformed_responses,
+    with_envelopes,
+    without_readable_bodies,
+)
 from shelfwatch.functions.text import non_empty
 from shelfwatch.functions.urls import brand_slug
 from shelfwatch.ingest.sessions import count_into_sessions
@@ -50,7 +54,13 @@ def store_listings(run: Run, brands: DataFrame, pages: DataFrame) -> DataFrame:
     )
     without_id = cards.where("id is null").withColumn("reason", F.lit("id_is_no_number"))
     with run.store.change() as change:
-        fresh = new_rows(offered, change.read("listing_api"), ["product_id"], ["fetch_id", "card_no"], "listing_id")
+        fresh = new_rows(
+            offered,
+            change.read("listing_api"),
+            ["product_id"],
+            ["fetch_id", "card_no"],
+            "listing_id",
+        )
         added, _ = in_parallel(
             run.store.spark,
             partial(change.append, "listing_api", fresh),
@@ -82,7 +92,10 @@ def pair_product_pages(listings: DataFrame, brands: DataFrame, pages: DataFrame)
     price = F.col("price").try_cast("decimal(18,2)")
     fetches = materialize(
         parse_products(thinned_out(pages, wanted.select(*_ADDRESS))).withColumns(
-            {"price": price, "reason": F.coalesce("reason", F.when(price.isNull(), "price_too_large"))}
+            {
+                "price": price,
+                "reason": F.coalesce("reason", F.when(price.isNull(), "price_too_large")),
+            }
         )
     )
     outcomes = first_per_key(
@@ -91,7 +104,9 @@ def pair_product_pages(listings: DataFrame, brands: DataFrame, pages: DataFrame)
         ["fetch_id"],
         fetches=F.count("*"),
     )
-    return ProductPages(wanted, fetches, materialize(outcomes.join(wanted.drop("product_url"), _ADDRESS)))
+    return ProductPages(
+        wanted, fetches, materialize(outcomes.join(wanted.drop("product_url"), _ADDRESS))
+    )
 
 
 def store_snapshots(run: Run, pages: ProductPages, in_batches: Column) -> None:
@@ -105,19 +120,30 @@ def store_snapshots(run: Run, pages: ProductPages, in_batches: Column) -> None:
     )
     troubled = unreadable_pages(pages.states).where(in_batches).select(*_ADDRESS)
     with run.store.change() as change:
-        fresh = new_rows(offered, change.read("product_api"), SNAPSHOT_KEY, ["fetch_id", "product_id"], "id")
+        fresh = new_rows(
+            offered, change.read("product_api"), SNAPSHOT_KEY, ["fetch_id", "product_id"], "id"
+        )
         rows = with_payload(fresh, pages.fetches.select("fetch_id", "fields"), "fetch_id", "id")
         added, _ = in_parallel(
             run.store.spark,
-            partial(change.append, "product_api", rows.withColumn("data", product_document("fields", "product_id"))),
             partial(
-                quarantine, change, "rejected_pages", unreadable_pages(pages.fetches).join(troubled, _ADDRESS, "left_semi")
+                change.append,
+                "product_api",
+                rows.withColumn("data", product_document("fields", "product_id")),
+            ),
+            partial(
+                quarantine,
+                change,
+                "rejected_pages",
+                unreadable_pages(pages.fetches).join(troubled, _ADDRESS, "left_semi"),
             ),
         )
         count_into_sessions(change, added)
 
 
-def tally_product_pages(run: Run, pages: ProductPages, in_batches: Column, added: DataFrame) -> None:
+def tally_product_pages(
+    run: Run, pages: ProductPages, in_batches: Column, added: DataFrame
+) -> None:
     """Note for the summary what became of the chosen batches' pages."""
     states = pages.states.where(in_batches)
     parsed = states.where("reason is null").select("source_name", "fetches")
@@ -129,14 +155,19 @@ def tally_product_pages(run: Run, pages: ProductPages, in_batches: Column, added
 
 
 def store_review_pages(
-    run: Run, listings: DataFrame, responses: DataFrame, choose: reviews.PageChoice = reviews.pages_after_resume
+    run: Run,
+    listings: DataFrame,
+    responses: DataFrame,
+    choose: reviews.PageChoice = reviews.pages_after_resume,
 ) -> DataFrame:
-    """Store the listings' new review pages under their latest snapshot; return them with their ``rating_count``."""
+    """Store new review pages under their product's latest snapshot; return them with their size."""
     envelopes = materialize(without_readable_bodies(with_envelopes(responses)))
     with run.store.change() as change:
         snapshots, stored = change.read("product_api"), change.read("review_api")
         chosen = materialize(
-            choose(reviews.resume_points(listings, snapshots, stored), envelopes.drop("body")).select(
+            choose(
+                reviews.resume_points(listings, snapshots, stored), envelopes.drop("body")
+            ).select(
                 *REVIEW_PAGE_KEY,
                 "product_snapshot_id",
                 "fetch_id",
@@ -147,7 +178,9 @@ def store_review_pages(
         )
         linked = with_snapshot_match(chosen, snapshots).where("has_snapshot")
         fresh = new_rows(linked, stored, REVIEW_PAGE_KEY, ["fetch_id"], "id")
-        rows = with_payload(fresh, responses.selectExpr("fetch_id", "body as data"), "fetch_id", "id")
+        rows = with_payload(
+            fresh, responses.selectExpr("fetch_id", "body as data"), "fetch_id", "id"
+        )
         added, _ = in_parallel(
             run.store.spark,
             partial(change.append, "review_api", rows),

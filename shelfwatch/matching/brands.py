@@ -19,13 +19,19 @@ def folded(name: str) -> Column:
 
 
 def check_wanted(wanted: DataFrame, carried: DataFrame) -> DataFrame:
-    """Whether each shop's directory has a wanted brand as ``listed``, ``respelled`` or is ``missing`` it.
+    """Whether each wanted brand is ``listed``, ``respelled`` or ``missing`` in each directory.
 
     Collection pages are asked for by name, so a brand that is spelled differently finds nothing.
     """
-    asked = wanted.select("brand", folded("brand").alias("folded"), F.explode(F.lit(SHOP_NAMES)).alias("source_name"))
+    asked = wanted.select(
+        "brand", folded("brand").alias("folded"), F.explode(F.lit(SHOP_NAMES)).alias("source_name")
+    )
     carried = materialize(carried.withColumn("folded", folded("brand")))
-    spellings = carried.where("folded != ''").groupBy("source_name", "folded").agg(F.min("brand").alias("spelling"))
+    spellings = (
+        carried.where("folded != ''")
+        .groupBy("source_name", "folded")
+        .agg(F.min("brand").alias("spelling"))
+    )
     return (
         with_match(asked, carried.select("source_name", "brand"), "is_listed")
         .join(spellings, ["source_name", "folded"], "left")
@@ -49,11 +55,15 @@ def alias_groups(brands: DataFrame) -> DataFrame:
 
     def wildcards(letters_covered: int) -> Column:
         places = F.sequence(F.lit(1), F.length("folded") + 1 - letters_covered)
-        return F.transform(places, lambda place: F.md5(F.overlay("folded", F.lit("?"), place, letters_covered)))
+        return F.transform(
+            places, lambda place: F.md5(F.overlay("folded", F.lit("?"), place, letters_covered))
+        )
 
     patterns = (
         F.when(F.length("folded") >= _SHORTEST_FOR_TYPOS, F.concat(wildcards(0), wildcards(1)))
         .when(F.col("folded") != "", F.array("folded"))
     )
-    groups = connected_groups(names.select("brand", F.explode_outer(patterns).alias("pattern")), "brand", "pattern")
+    groups = connected_groups(
+        names.select("brand", F.explode_outer(patterns).alias("pattern")), "brand", "pattern"
+    )
     return names.join(groups.withColumnRenamed("group_id", "canonical_brand"), "brand")

@@ -26,7 +26,9 @@ def name_matches(listings: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The pairs of listings, one from each shop, that share this part of their names' words."""
 
     def of_shop(shop: Shop, id_name: str) -> DataFrame:
-        return with_document(listings.where(F.col("source_name") == shop.name), "name string").select(
+        return with_document(
+            listings.where(F.col("source_name") == shop.name), "name string"
+        ).select(
             F.col("product_id").alias(id_name), F.array_distinct(words("doc.name")).alias("words")
         )
 

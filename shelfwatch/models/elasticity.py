@@ -18,10 +18,18 @@ def elasticities(snapshots: DataFrame) -> DataFrame:
     readable = with_fields(snapshots.where("price > 0 and bought > 0"), "category_name string")
     intervals = (
         with_previous_snapshot(readable, "price", "bought", "created_at")
-        .withColumn("days", seconds_between(F.col("previous.created_at"), F.col("created_at")) / 86400)
+        .withColumn(
+            "days", seconds_between(F.col("previous.created_at"), F.col("created_at")) / 86400
+        )
         .where(F.col("days") >= _SHORTEST_INTERVAL_DAYS)
         .where("price = previous.price and bought > previous.bought and doc.category_name != ''")
-        .selectExpr("doc.category_name as category", "product_id", "price", "ln(price) as x", "ln((bought - previous.bought) / days) as y")
+        .selectExpr(
+            "doc.category_name as category",
+            "product_id",
+            "price",
+            "ln(price) as x",
+            "ln((bought - previous.bought) / days) as y",
+        )
     )
     varies = F.min("price") != F.max("price")
     return (

@@ -14,10 +14,16 @@ log = logging.getLogger(__name__)
 
 def ranking_quality(scored: DataFrame, label: str) -> dict:
     """How often a positive row has a higher ``score`` than a negative one; None without both."""
-    judged = scored.where(F.col(label).isNotNull()).select("score", F.col(label).cast("double").alias("label"))
+    judged = scored.where(F.col(label).isNotNull()).select(
+        "score", F.col(label).cast("double").alias("label")
+    )
     rows, positives = judged.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    return {"rows": rows, "positives": positives, "auc": evaluator.evaluate(judged) if 0 < positives < rows else None}
+    return {
+        "rows": rows,
+        "positives": positives,
+        "auc": evaluator.evaluate(judged) if 0 < positives < rows else None,
+    }
 
 
 def report_quality(spark: SparkSession, report_dir: str, model: str, measures: dict) -> None:

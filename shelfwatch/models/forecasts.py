@@ -14,9 +14,11 @@ _SHORTEST_SPAN_HOURS = 24
 
 
 def with_hour(snapshots: DataFrame, hours_before_end: int) -> DataFrame:
-    """Add each snapshot's ``hour``, counted from a cutoff that lies this far before the latest one."""
+    """Add each snapshot's ``hour``, counted from a cutoff this far before the latest snapshot."""
     end = snapshots.agg(F.max("created_at")).scalar()
-    return snapshots.withColumn("hour", (seconds_between(end, F.col("created_at")) + hours_before_end * 3600) / 3600)
+    return snapshots.withColumn(
+        "hour", (seconds_between(end, F.col("created_at")) + hours_before_end * 3600) / 3600
+    )
 
 
 def forecast_sales(snapshots: DataFrame, hours_before_end: int = 0) -> DataFrame:
@@ -33,8 +35,14 @@ def forecast_sales(snapshots: DataFrame, hours_before_end: int = 0) -> DataFrame
         return seconds_between(F.col(f"{first}.created_at"), F.col(f"{second}.created_at")) / 3600
 
     def units(first: str, second: str) -> Column:
-        rise = F.greatest(F.col(f"{second}.bought") - F.col(f"{first}.bought"), F.lit(0)).cast("double")
-        return rise * HORIZON_HOURS / F.greatest(hours_between(first, second), F.lit(_SHORTEST_SPAN_HOURS))
+        rise = F.greatest(F.col(f"{second}.bought") - F.col(f"{first}.bought"), F.lit(0)).cast(
+            "double"
+        )
+        return (
+            rise
+            * HORIZON_HOURS
+            / F.greatest(hours_between(first, second), F.lit(_SHORTEST_SPAN_HOURS))
+        )
 
     return (
         with_hour(snapshots, hours_before_end)
@@ -49,7 +57,10 @@ def forecast_sales(snapshots: DataFrame, hours_before_end: int = 0) -> DataFrame
         .where("readings >= 2")
         .select(
             "product_id",
-            F.when(hours_between("at_cutoff", "at_end") >= _SHORTEST_SPAN_HOURS, units("at_cutoff", "at_end")).alias("actual_units"),
+            F.when(
+                hours_between("at_cutoff", "at_end") >= _SHORTEST_SPAN_HOURS,
+                units("at_cutoff", "at_end"),
+            ).alias("actual_units"),
             units("lowest", "at_cutoff").alias("predicted_units"),
         )
     )
@@ -61,7 +72,9 @@ def backtest_sales(snapshots: DataFrame, report_dir: str) -> DataFrame:
     quality = tested.agg(
         F.count("*").alias("rows"),
         F.expr("avg(abs(log1p(actual_units) - log1p(predicted_units)))").alias("mean_log_error"),
-        F.expr("try_divide(sum(abs(actual_units - predicted_units)), sum(actual_units))").alias("relative_error"),
+        F.expr("try_divide(sum(abs(actual_units - predicted_units)), sum(actual_units))").alias(
+            "relative_error"
+        ),
     )
     report_quality(snapshots.sparkSession, report_dir, "sales", quality.first().asDict())
     return tested
@@ -82,7 +95,9 @@ def score_price_changes(snapshots: DataFrame, hours_before_end: int = 0) -> Data
         scored = products.withColumn("score", F.col("behaviour")[0])
     else:
         learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
-        model = learner.fit(examples.select(features, F.col("changed").cast("double").alias("label")))
+        model = learner.fit(
+            examples.select(features, F.col("changed").cast("double").alias("label"))
+        )
         scored = model.transform(products.select("*", features))
         scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
     return scored.select("product_id", "last_price", "changed", "score")
@@ -91,12 +106,14 @@ def score_price_changes(snapshots: DataFrame, hours_before_end: int = 0) -> Data
 def backtest_price_changes(snapshots: DataFrame, report_dir: str) -> DataFrame:
     """``score_price_changes`` for the last four weeks, for the products that were seen in them."""
     tested = materialize(score_price_changes(snapshots, HORIZON_HOURS).where("changed is not null"))
-    report_quality(snapshots.sparkSession, report_dir, "price-changes", ranking_quality(tested, "changed"))
+    report_quality(
+        snapshots.sparkSession, report_dir, "price-changes", ranking_quality(tested, "changed")
+    )
     return tested
 
 
 def _price_behaviour(priced: DataFrame) -> DataFrame:
-    """Per product, how restless its price was up to hour 0, and whether it ``changed`` afterwards."""
+    """Per product, how restless its price was up to hour 0, and whether it ``changed`` later."""
     per_price = priced.groupBy("product_id", "price").agg(
         F.expr("count_if(hour <= 0)").alias("sightings"),
         F.expr("max(if(hour <= 0, struct(created_at, id), null))").alias("last_seen"),

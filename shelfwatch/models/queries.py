@@ -1,4 +1,4 @@
-"""The models, fitted to the tables in a data folder. Quality reports go to the log and to scratch."""
+"""The models, fitted to a data folder. Their quality is logged and written to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +12,23 @@ from shelfwatch.sources.tables import read_for_parsing, read_table
 
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product, learned from the shop that states them."""
-    return text.predict_categories(read_table(spark, data_dir, "product_api"), scratch_folder(spark, "quality"))
+    return text.predict_categories(
+        read_table(spark, data_dir, "product_api"), scratch_folder(spark, "quality")
+    )
 
 
 def review_complaint_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rating with a text, how likely it is a complaint."""
-    return text.score_complaints(read_for_parsing(spark, data_dir, "review_api"), scratch_folder(spark, "quality"))
+    return text.score_complaints(
+        read_for_parsing(spark, data_dir, "review_api"), scratch_folder(spark, "quality")
+    )
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring topics of review texts, with their shares per brand."""
-    return topic_shares(read_for_parsing(spark, data_dir, "review_api"), read_table(spark, data_dir, "listing_api"))
+    return topic_shares(
+        read_for_parsing(spark, data_dir, "review_api"), read_table(spark, data_dir, "listing_api")
+    )
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +38,16 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's forecast for the last four weeks, next to what it sold."""
-    return forecasts.backtest_sales(read_table(spark, data_dir, "product_api"), scratch_folder(spark, "quality"))
+    return forecasts.backtest_sales(
+        read_table(spark, data_dir, "product_api"), scratch_folder(spark, "quality")
+    )
 
 
 def price_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's predicted chance of a new price in the last four weeks, next to what happened."""
-    return forecasts.backtest_price_changes(read_table(spark, data_dir, "product_api"), scratch_folder(spark, "quality"))
+    """Each product's predicted chance of a new price in the last four weeks, and what happened."""
+    return forecasts.backtest_price_changes(
+        read_table(spark, data_dir, "product_api"), scratch_folder(spark, "quality")
+    )
 
 
 def sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +56,7 @@ def sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's chance of a new price in the next four weeks, by which to order its next fetch."""
+    """Each product's chance of a new price in the next four weeks, by which to order fetches."""
     return forecasts.score_price_changes(read_table(spark, data_dir, "product_api")).drop("changed")
 
 

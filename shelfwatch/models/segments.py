@@ -28,6 +28,10 @@ def segment_products(snapshots: DataFrame, segments: int = 6, seed: int = 1) ->
     if products.isEmpty():
         return products.withColumn("segment", F.lit(0))
     points = products.withColumn("traits", array_to_vector(F.array(*_TRAITS)))
-    scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(points).transform(points)
+    scaled = (
+        StandardScaler(inputCol="traits", outputCol="features", withMean=True)
+        .fit(points)
+        .transform(points)
+    )
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(*products.columns, "segment")

@@ -40,7 +40,14 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], words: DataFrame, name: s
 def _placement(keys: Sequence[str], word_count: int) -> dict[str, Column]:
     draws = F.xxhash64(F.lit("bits"), *keys)
     bits = [
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(draws, 6 * place).bitwiseAND(63).cast("int"))
+        F.call_function(
+            "shiftleft",
+            F.lit(1).cast("bigint"),
+            F.shiftright(draws, 6 * place).bitwiseAND(63).cast("int"),
+        )
         for place in range(_BITS_PER_KEY)
     ]
-    return {"word_no": F.pmod(F.xxhash64(*keys), F.lit(word_count)), "mask": reduce(lambda a, b: a.bitwiseOR(b), bits)}
+    return {
+        "word_no": F.pmod(F.xxhash64(*keys), F.lit(word_count)),
+        "mask": reduce(lambda a, b: a.bitwiseOR(b), bits),
+    }

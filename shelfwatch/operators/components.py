@@ -13,7 +13,9 @@ from shelfwatch.runtime import materialize
 FEW_EDGES = 200_000
 
 
-def connected_groups(holdings: DataFrame, member: str, token: str, few_edges: int = FEW_EDGES) -> DataFrame:
+def connected_groups(
+    holdings: DataFrame, member: str, token: str, few_edges: int = FEW_EDGES
+) -> DataFrame:
     """Each member with its group's least member (``group_id``) and its ``group_size``.
 
     A null token links nobody. Members are tied to their token's least holder and not to each other,
@@ -24,13 +26,17 @@ def connected_groups(holdings: DataFrame, member: str, token: str, few_edges: in
     hubs = held.groupBy(token).agg(F.min("node").alias("other"), F.count("*").alias("holders"))
     edges = lookup_join(held, hubs.where("holders > 1"), [token]).select("node", "other")
     roots = _roots(edges, few_edges)
-    groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    groups = roots.groupBy("root").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
     return (
         holdings.select("node")
         .distinct()
         .join(lookup_join(roots, groups, ["root"]), "node", "left")
         .selectExpr(
-            f"node as {member}", "coalesce(group_id, node) as group_id", "coalesce(group_size, 1) as group_size"
+            f"node as {member}",
+            "coalesce(group_id, node) as group_id",
+            "coalesce(group_size, 1) as group_size",
         )
     )
 
@@ -56,7 +62,9 @@ def _roots(edges: DataFrame, few_edges: int) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("node != other").selectExpr("greatest(node, other) as node", "least(node, other) as other")
+    ordered = edges.where("node != other").selectExpr(
+        "greatest(node, other) as node", "least(node, other) as other"
+    )
     return materialize(ordered.distinct())
 
 
@@ -65,7 +73,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("leader"))
 
     ends = edges.select(
-        F.explode(F.array("node", "other")).alias("node"), F.least(ranked("node"), ranked("other")).alias("best")
+        F.explode(F.array("node", "other")).alias("node"),
+        F.least(ranked("node"), ranked("other")).alias("best"),
     )
     return ends.groupBy("node").agg(F.min("best")["leader"].alias("leader"))
 

@@ -27,7 +27,7 @@ def containment_join(
 def containment_filter(
     rows: DataFrame, text: str, terms: DataFrame, term: str, rank: str, few_terms: int = FEW_TERMS
 ) -> DataFrame:
-    """Keep each row that has a partner in ``containment_join``, with its partners' least ``rank``."""
+    """Keep each row that has a partner in ``containment_join``, with their least ``rank``."""
     ranks = terms.groupBy(term).agg(F.min(rank).alias(rank))
     listed = _as_literal(ranks.select(F.struct(rank, term).alias("ranked")), "ranked", few_terms)
     if listed is not None:
@@ -42,7 +42,7 @@ def _overlap(text: Column, term: Column) -> Column:
 
 
 def _as_literal(rows: DataFrame, name: str, most: int) -> Column | None:
-    """A column's distinct values as a sorted array literal, or None if it has over ``most`` rows."""
+    """A column's distinct values as a sorted array literal; None if it has over ``most`` rows."""
     found = rows.select(name).limit(most + 1).collect()
     if len(found) > most:
         return None
@@ -54,7 +54,9 @@ def _as_literal(rows: DataFrame, name: str, most: int) -> Column | None:
 def _pairs(rows: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
     """The matching (text, term) values. Equal ones come twice."""
     texts, terms = materialize(rows.distinct()), materialize(terms.select(term).distinct())
-    return _occurrences(texts, text, terms, term).unionByName(_occurrences(terms, term, texts, text))
+    return _occurrences(texts, text, terms, term).unionByName(
+        _occurrences(terms, term, texts, text)
+    )
 
 
 def _occurrences(wholes: DataFrame, whole: str, parts: DataFrame, part: str) -> DataFrame:

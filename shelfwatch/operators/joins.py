@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfwatch.runtime import fits_broadcast
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows with a possibly hot key to a table that was just aggregated by that key.
 
     Adaptive execution splits a skewed join partition only if both sides come straight from a
@@ -32,7 +34,11 @@ def stored_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     known = stored.select(*keys)
     if fits_broadcast(known):
         return known
-    return known.distinct().join(rows.select(*keys).distinct(), list(keys), "left_semi").hint("rebalance")
+    return (
+        known.distinct()
+        .join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        .hint("rebalance")
+    )
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

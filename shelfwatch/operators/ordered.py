@@ -70,7 +70,9 @@ def with_running(
         own_chunk = _up_to(-1 if result.exclusive else 0, [*keys, "_chunk"], order, result.backward)
         totals.append(aggregate(result.value).alias(f"_{name}"))
         carried.append(aggregate(f"_{name}").over(other_chunks).alias(f"_{name}"))
-        final.append(combine(aggregate(result.value).over(own_chunk), F.col(f"_{name}")).alias(name))
+        final.append(
+            combine(aggregate(result.value).over(own_chunk), F.col(f"_{name}")).alias(name)
+        )
 
     # Only keys with a cut need this, so it has at most two rows per cut.
     carry = (
@@ -82,7 +84,9 @@ def with_running(
     return chunked.join(F.broadcast(carry), [*keys, "_chunk"], "left").select(*rows.columns, *final)
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number each key's rows from 1; without keys, all rows."""
     count = {name: Running("sum", F.lit(1))}
     if keys:
@@ -129,7 +133,9 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str)
     )
 
 
-def _up_to(offset: int, keys: Sequence[str], order: Sequence[str], backward: bool = False) -> WindowSpec:
+def _up_to(
+    offset: int, keys: Sequence[str], order: Sequence[str], backward: bool = False
+) -> WindowSpec:
     direction = F.desc if backward else F.asc
     window = Window.partitionBy(*keys).orderBy(*map(direction, order))
     return window.rowsBetween(Window.unboundedPreceding, offset)

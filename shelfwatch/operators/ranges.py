@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 _BLOCK = 50_000
 
 
-def expand_range(rows: DataFrame, first: str, last: str, name: str, block: int = _BLOCK) -> DataFrame:
+def expand_range(
+    rows: DataFrame, first: str, last: str, name: str, block: int = _BLOCK
+) -> DataFrame:
     """One row per number from ``first`` to ``last``; none where ``first`` is the greater.
 
     Ranges are cut into blocks that are dealt out before they are expanded, so that one huge range
@@ -18,6 +20,8 @@ def expand_range(rows: DataFrame, first: str, last: str, name: str, block: int =
         rows.where(F.col(first) <= F.col(last))
         .withColumn("_start", F.explode(starts))
         .repartition(partitions, *rows.columns, "_start")
-        .withColumn(name, F.explode(F.sequence("_start", F.least(F.col("_start") + block - 1, last))))
+        .withColumn(
+            name, F.explode(F.sequence("_start", F.least(F.col("_start") + block - 1, last)))
+        )
         .drop("_start")
     )

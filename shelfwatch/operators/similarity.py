@@ -13,7 +13,7 @@ _LONGEST_OVERLAP_FOR_PAIRS = 30
 
 
 def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Every left and right row whose word sets have a Jaccard ``similarity`` of ``threshold`` or more.
+    """Every left and right row whose words have a Jaccard ``similarity`` of at least ``threshold``.
 
     Each side has two columns: an id under a name of its own, and an array of words without repeats.
 
@@ -55,8 +55,12 @@ def _rarest_first(rows: DataFrame) -> DataFrame:
 
     The first ``one_sided`` words occur nowhere on the other side.
     """
-    uses = rows.dropDuplicates(["is_left", "set_id"]).selectExpr("is_left", "set_id", "explode(words) as word")
-    spread = uses.groupBy("word").agg(F.expr("double(count_if(is_left)) * count_if(not is_left)").alias("pairs"))
+    uses = rows.dropDuplicates(["is_left", "set_id"]).selectExpr(
+        "is_left", "set_id", "explode(words) as word"
+    )
+    spread = uses.groupBy("word").agg(
+        F.expr("double(count_if(is_left)) * count_if(not is_left)").alias("pairs")
+    )
     return (
         lookup_join(uses, spread, ["word"])
         .groupBy("is_left", "set_id")
@@ -84,9 +88,16 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         sets.withColumn("sizes", sets.agg(F.collect_set(F.size("words"))).scalar())
         .selectExpr("*", "size(words) as own_size", "explode(sizes) as other_size")
-        .withColumn("overlap", F.expr(f"int(({top}L * (own_size + other_size) + {bottom - 1}) div {bottom})"))
+        .withColumn(
+            "overlap",
+            F.expr(f"int(({top}L * (own_size + other_size) + {bottom - 1}) div {bottom})"),
+        )
         .where("overlap <= least(own_size - one_sided, other_size)")
-        .withColumn("width", F.expr(f"if(overlap between 2 and {_LONGEST_OVERLAP_FOR_PAIRS}, 2, 1)"))
-        .withColumn("prefix", F.expr("slice(words, one_sided + 1, own_size - overlap + width - one_sided)"))
+        .withColumn(
+            "width", F.expr(f"if(overlap between 2 and {_LONGEST_OVERLAP_FOR_PAIRS}, 2, 1)")
+        )
+        .withColumn(
+            "prefix", F.expr("slice(words, one_sided + 1, own_size - overlap + width - one_sided)")
+        )
         .selectExpr("is_left", "set_id", f"explode(if(width = 2, {pairs}, {singles})) as signature")
     )

@@ -22,13 +22,18 @@ def with_trailing_range(
     """
     offset = F.pmod(F.col(time), F.lit(span))
     part = F.col("_part")
-    placed = rows.withColumn("_part", F.explode(F.lit([_ASKS, _SAME_BLOCK, _BLOCK_BEFORE]))).withColumns(
+    placed = rows.withColumn(
+        "_part", F.explode(F.lit([_ASKS, _SAME_BLOCK, _BLOCK_BEFORE]))
+    ).withColumns(
         {
             "_offset": offset,
             "_block": F.col(time) - offset + F.when(part == _BLOCK_BEFORE, span).otherwise(0),
         }
     )
-    recent, older = F.when(part == _SAME_BLOCK, F.col(value)), F.when(part == _BLOCK_BEFORE, F.col(value))
+    recent, older = (
+        F.when(part == _SAME_BLOCK, F.col(value)),
+        F.when(part == _BLOCK_BEFORE, F.col(value)),
+    )
     scanned = with_running(
         placed,
         [*keys, "_block"],

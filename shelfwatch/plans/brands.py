@@ -46,14 +46,21 @@ def match_listings(listings: DataFrame, brands: DataFrame, exact: bool = False)
     else:
         matches = containment_join(addressed, "listed_name", terms, "wanted_name")
     return matches.select(
-        "brand", "product_id", "source_name", is_equal.alias("exact_match"), "product_url", "full_url"
+        "brand",
+        "product_id",
+        "source_name",
+        is_equal.alias("exact_match"),
+        "product_url",
+        "full_url",
     )
 
 
 def wanted_listings(listings: DataFrame, brands: DataFrame) -> DataFrame:
     """Each listing that matches any brand, once, with the first ``batch_no`` that wants it."""
     terms = brands.select(F.lower("brand").alias("wanted_name"), "batch_no")
-    matches = containment_filter(_addressed(listings), "listed_name", terms, "wanted_name", "batch_no")
+    matches = containment_filter(
+        _addressed(listings), "listed_name", terms, "wanted_name", "batch_no"
+    )
     return matches.drop("listed_name")
 
 

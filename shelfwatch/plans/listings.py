@@ -1,6 +1,6 @@
 """Walks through a brand's collection pages: how far they got, and which page comes next.
 
-A walk is one (run, shop, brand). It is cut to the shop's page limit and to one fetch per page before
+A walk is one (run, shop, brand). It is cut to the shop's page limit and one fetch per page before
 anything is grouped by walk, so such a group never holds more rows than that limit.
 """
 

@@ -10,7 +10,9 @@ _ADDRESS = ["source_name", "full_url"]
 
 def product_plan(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     """The addresses of ``wanted_listings`` without a good fetch, with the attempts made so far."""
-    addresses = wanted.where("product_url != ''").groupBy(*_ADDRESS).agg(F.count("*").alias("listings"))
+    addresses = (
+        wanted.where("product_url != ''").groupBy(*_ADDRESS).agg(F.count("*").alias("listings"))
+    )
     # All good fetches of an address become one row; the failed ones stay apart to be counted.
     failure = F.when(~is_good_fetch(), F.struct("fetched_at", "fetch_id", "http_status"))
     attempts = (

@@ -44,7 +44,9 @@ def product_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewable product, its latest snapshot and the review page at which to go on."""
-    tables = [read_table(spark, data_dir, table) for table in ("listing_api", "product_api", "review_api")]
+    tables = [
+        read_table(spark, data_dir, table) for table in ("listing_api", "product_api", "review_api")
+    ]
     return reviews.resume_points(*tables)
 
 
@@ -67,4 +69,6 @@ def review_gap_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(plan: DataFrame) -> DataFrame:
     spark = plan.sparkSession
-    return spark.read.schema(plan.schema).parquet(publish(plan, scratch_folder(spark, "plan"), "parquet"))
+    return spark.read.schema(plan.schema).parquet(
+        publish(plan, scratch_folder(spark, "plan"), "parquet")
+    )

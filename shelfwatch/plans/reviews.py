@@ -63,7 +63,9 @@ def page_gaps(reviews: DataFrame) -> DataFrame:
     stored = reviews.where("pages >= 1").select("product_id", "pages").distinct()
     return (
         with_previous(stored, ["product_id"], ["pages"], ["pages"])
-        .selectExpr("product_id", "coalesce(previous.pages, 0) + 1 as first_page", "pages - 1 as last_page")
+        .selectExpr(
+            "product_id", "coalesce(previous.pages, 0) + 1 as first_page", "pages - 1 as last_page"
+        )
         .where("first_page <= last_page")
         .withColumn("missing_pages", F.expr("last_page - first_page + 1"))
     )
@@ -71,20 +73,26 @@ def page_gaps(reviews: DataFrame) -> DataFrame:
 
 def gap_plan(points: DataFrame, reviews: DataFrame) -> DataFrame:
     """The requests that would fill the ``page_gaps`` of reviewable products."""
-    gaps = lookup_join(page_gaps(reviews), points.select("product_id", "numeric_id"), ["product_id"])
+    gaps = lookup_join(
+        page_gaps(reviews), points.select("product_id", "numeric_id"), ["product_id"]
+    )
     return expand_range(gaps, "first_page", "last_page", "page_no").select(
         "product_id", "page_no", review_url("numeric_id", "page_no").alias("url")
     )
 
 
 def pages_after_resume(points: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """The pages to store if a product's pages are fetched side by side, so that some may be missing.
+    """The pages to store if they are fetched side by side, so that some may be missing.
 
     The page at the resume point has to hold ratings. Its total says how far the others count.
     """
     answers = envelopes.where("is_readable")
     at_start = answers.select(
-        "product_id", F.col("page_no").cast("bigint").alias("next_page"), "fetch_id", "rating_count", "total_pages"
+        "product_id",
+        F.col("page_no").cast("bigint").alias("next_page"),
+        "fetch_id",
+        "rating_count",
+        "total_pages",
     )
     ranges = (
         first_per_key(at_start, ["product_id", "next_page"], ["fetch_id"])
@@ -98,7 +106,9 @@ def pages_after_resume(points: DataFrame, envelopes: DataFrame) -> DataFrame:
         )
     )
     pages = lookup_join(_first_answers(answers), ranges, ["product_id"])
-    return pages.where("page_no between next_page and last_page").withColumnRenamed("page_no", "pages")
+    return pages.where("page_no between next_page and last_page").withColumnRenamed(
+        "page_no", "pages"
+    )
 
 
 def pages_in_sequence(
@@ -108,14 +118,19 @@ def pages_in_sequence(
 
     The window holds at most ``last_page`` rows per product.
     """
-    answers = _first_answers(envelopes.where(F.col("is_readable") & (F.col("page_no") <= last_page)))
+    answers = _first_answers(
+        envelopes.where(F.col("is_readable") & (F.col("page_no") <= last_page))
+    )
     walk = Window.partitionBy("product_id").orderBy("page_no")
     return (
         answers.where("page_no >= 1")
         .join(points, "product_id")
         .where("page_no >= next_page")
         .withColumn("step", F.row_number().over(walk))
-        .withColumn("ends_passed", F.count_if("is_last").over(walk.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn(
+            "ends_passed",
+            F.count_if("is_last").over(walk.rowsBetween(Window.unboundedPreceding, -1)),
+        )
         .where("page_no = next_page + step - 1 and ends_passed = 0")
         .withColumnRenamed("page_no", "pages")
     )

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.calendar import hours
 
 
-def coverage(listings: DataFrame, snapshots: DataFrame, reviews: DataFrame, stale_hours: int = 336) -> DataFrame:
+def coverage(
+    listings: DataFrame, snapshots: DataFrame, reviews: DataFrame, stale_hours: int = 336
+) -> DataFrame:
     """Per product its listing time, snapshots and review pages, and whether it has gone stale."""
     traces = (
         listings.selectExpr("product_id", "created_at as listed_at")
-        .unionByName(snapshots.selectExpr("product_id", "created_at as seen_at"), allowMissingColumns=True)
+        .unionByName(
+            snapshots.selectExpr("product_id", "created_at as seen_at"), allowMissingColumns=True
+        )
         .unionByName(reviews.select("product_id", "pages").distinct(), allowMissingColumns=True)
     )
     newest = snapshots.agg(F.max("created_at")).scalar()

@@ -17,9 +17,9 @@ def column_drift(snapshots: DataFrame) -> DataFrame:
         doc_price=amount_of(F.col("doc.price")),
         doc_bought=counter_of(F.col("doc.bought")),
     )
-    return derived.where("price is distinct from doc_price or bought is distinct from doc_bought").selectExpr(
-        "id as snapshot_id", "product_id", "price", "doc_price", "bought", "doc_bought"
-    )
+    return derived.where(
+        "price is distinct from doc_price or bought is distinct from doc_bought"
+    ).selectExpr("id as snapshot_id", "product_id", "price", "doc_price", "bought", "doc_bought")
 
 
 def key_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,7 +29,10 @@ def key_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     documents = reduce(
         DataFrame.unionByName,
-        [rows.select(F.lit(name).alias("table_name"), "data", "created_at") for name, rows in tables.items()],
+        [
+            rows.select(F.lit(name).alias("table_name"), "data", "created_at")
+            for name, rows in tables.items()
+        ],
     )
     # Documents come in few shapes, so they are counted by shape before these are taken apart.
     shapes = (
@@ -39,10 +42,16 @@ def key_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.map_keys("doc").alias("keys"),
             F.transform(F.map_values("doc"), json_type_of).alias("types"),
         )
-        .agg(F.count("*").alias("rows"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("created_at").alias("first"),
+            F.max("created_at").alias("last"),
+        )
     )
     return (
-        shapes.selectExpr("*", "posexplode(keys) as (place, json_key)", "reverse(keys) as backwards")
+        shapes.selectExpr(
+            "*", "posexplode(keys) as (place, json_key)", "reverse(keys) as backwards"
+        )
         .where("array_position(backwards, json_key) = size(keys) - place")
         .groupBy("table_name", "json_key", F.expr("types[place]").alias("json_type"))
         .agg(

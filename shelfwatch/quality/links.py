@@ -26,7 +26,9 @@ def links_as_of(reviews: DataFrame, snapshots: DataFrame) -> DataFrame:
     timeline = snapshots.select(
         "product_id", *TIME_ORDER, "price", F.lit(False).alias("is_review")
     ).unionByName(
-        reviews.select("product_id", *TIME_ORDER, "product_snapshot_id", F.lit(True).alias("is_review")),
+        reviews.select(
+            "product_id", *TIME_ORDER, "product_snapshot_id", F.lit(True).alias("is_review")
+        ),
         allowMissingColumns=True,
     )
     state = F.when(~F.col("is_review"), F.struct(*TIME_ORDER, "price"))

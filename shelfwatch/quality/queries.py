@@ -25,18 +25,24 @@ def duplicate_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surplus_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated home, snapshot and review row, with the earliest row that it repeats."""
-    tables = [read_table(spark, data_dir, table) for table in ("home_api", "product_api", "review_api")]
+    tables = [
+        read_table(spark, data_dir, table) for table in ("home_api", "product_api", "review_api")
+    ]
     return duplicates.all_surplus_copies(*tables)
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review pages whose snapshot doesn't exist."""
-    return links.orphans(read_table(spark, data_dir, "review_api"), read_table(spark, data_dir, "product_api"))
+    return links.orphans(
+        read_table(spark, data_dir, "review_api"), read_table(spark, data_dir, "product_api")
+    )
 
 
 def review_snapshot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot that was current when each review page was stored, against the stored link."""
-    return links.links_as_of(read_table(spark, data_dir, "review_api"), read_table(spark, data_dir, "product_api"))
+    return links.links_as_of(
+        read_table(spark, data_dir, "review_api"), read_table(spark, data_dir, "product_api")
+    )
 
 
 def snapshot_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,9 @@ def snapshot_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level keys and value types in each table's documents, to spot layout changes."""
     tables = ("home_api", "listing_api", "product_api", "review_api")
-    return documents.key_profile({table: read_for_parsing(spark, data_dir, table) for table in tables})
+    return documents.key_profile(
+        {table: read_for_parsing(spark, data_dir, table) for table in tables}
+    )
 
 
 def store_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +66,9 @@ def store_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each product got from listing to snapshots to reviews."""
-    return coverage(*[read_table(spark, data_dir, table) for table in ("listing_api", "product_api", "review_api")])
+    return coverage(
+        *[
+            read_table(spark, data_dir, table)
+            for table in ("listing_api", "product_api", "review_api")
+        ]
+    )

@@ -19,23 +19,35 @@ def check_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     def judged(rows: DataFrame, **rules: Column) -> DataFrame:
         limited = F.array(*[name for name in _LIMITED_COLUMNS if name in rows.columns])
-        return rows.withColumn("reason", first_reason({"too_long": F.exists(limited, is_too_long), **rules}))
+        return rows.withColumn(
+            "reason", first_reason({"too_long": F.exists(limited, is_too_long), **rules})
+        )
 
     sessions = judged(tables["crawl_sessions"], bad_status=~F.col("status").isin(SESSION_STATUSES))
     session_ids = sessions.where("reason is null").select("session_id")
 
     def judged_child(rows: DataFrame, **rules: Column) -> DataFrame:
-        return judged(with_match(rows, session_ids, "has_session"), unknown_session=~F.col("has_session"), **rules)
+        return judged(
+            with_match(rows, session_ids, "has_session"),
+            unknown_session=~F.col("has_session"),
+            **rules,
+        )
 
-    checked = {table: judged_child(tables[table]) for table in ("home_api", "listing_api", "product_api")}
-    reviews = with_snapshot_match(tables["review_api"], checked["product_api"].where("reason is null"))
+    checked = {
+        table: judged_child(tables[table]) for table in ("home_api", "listing_api", "product_api")
+    }
+    reviews = with_snapshot_match(
+        tables["review_api"], checked["product_api"].where("reason is null")
+    )
     checked["review_api"] = judged_child(reviews, bad_snapshot=~F.col("has_snapshot"))
     checked["crawl_sessions"] = sessions
-    return {table: checked[table].select(*tables[table].columns, "reason") for table in PRIMARY_KEYS}
+    return {
+        table: checked[table].select(*tables[table].columns, "reason") for table in PRIMARY_KEYS
+    }
 
 
 def violations(checked: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that ``check_tables`` objects to, each with its table and whole ``record`` as JSON."""
+    """The rows that ``check_tables`` objects to, each with its whole ``record`` as JSON."""
     per_table = [
         rows.where("reason is not null").select(
             F.lit(table).alias("table_name"),

@@ -32,7 +32,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def build_session(name: str = "shelfwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "shelfwatch", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. The master and resources come from ``spark-submit`` or from ``settings``."""
     chosen = {**STARTUP_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -17,4 +17,6 @@ _KEYS = {
 def quarantine(change: Change, table: str, rejected: DataFrame) -> DataFrame:
     """Append rows with their ``reason``, unless an earlier run did. Returns the ones added."""
     keys = _KEYS[table]
-    return change.append(table, absent_from(rejected, change.read(table), keys).dropDuplicates(keys))
+    return change.append(
+        table, absent_from(rejected, change.read(table), keys).dropDuplicates(keys)
+    )

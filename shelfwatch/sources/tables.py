@@ -35,4 +35,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
 
 def is_good_fetch(content: str = "html") -> Column:
     """Whether a fetch answered 200 with some content. Never null."""
-    return F.col("http_status").eqNullSafe(200) & F.col(content).isNotNull() & (F.col(content) != "")
+    return (
+        F.col("http_status").eqNullSafe(200) & F.col(content).isNotNull() & (F.col(content) != "")
+    )

@@ -13,7 +13,9 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files in a folder or glob as a stream of ``table`` rows, oldest file first."""
     reader = configure(spark).readStream.schema(INPUTS[table])
     if files_per_batch:

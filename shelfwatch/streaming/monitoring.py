@@ -41,7 +41,7 @@ def count_session_rows(
 
 
 def watch_fetch_health(store: Store, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``FETCH_HEALTH`` per shop and hour. The alarm is for over a fifth of ten or more failing."""
+    """Keep ``FETCH_HEALTH`` per shop and hour, with an alarm if many of enough fetches fail."""
     health = (
         pages.select(
             "fetch_id", "source_name", utc_hour("fetched_at").alias("hour_start"), "http_status",
@@ -57,7 +57,9 @@ def watch_fetch_health(store: Store, pages: DataFrame, every: str | None = None)
         )
         .withColumn("alarm", F.expr("fetches >= 10 and failed * 5 > fetches"))
     )
-    return start(for_each_batch(health, partial(FETCH_HEALTH.publish, store)), store, "fetch-health", every)
+    return start(
+        for_each_batch(health, partial(FETCH_HEALTH.publish, store)), store, "fetch-health", every
+    )
 
 
 def watch_overdue_sessions(

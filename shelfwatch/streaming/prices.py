@@ -16,7 +16,9 @@ from shelfwatch.streaming.landing import for_each_batch, start
 from shelfwatch.streaming.upserts import KeyedTable
 
 LAST_PRICES = KeyedTable("last_prices", keys=("product_id",), order=("created_at", "id"))
-PAGE_PRICES = KeyedTable("page_prices", keys=("source_name", "url"), order=("fetched_at", "fetch_id"))
+PAGE_PRICES = KeyedTable(
+    "page_prices", keys=("source_name", "url"), order=("fetched_at", "fetch_id")
+)
 
 
 def watch_prices(store: Store, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -28,7 +30,9 @@ def watch_prices(store: Store, snapshots: DataFrame, every: str | None = None) -
 
     def handle(batch: DataFrame) -> None:
         with store.change() as change:
-            known = LAST_PRICES.read(change).join(batch.select("product_id").distinct(), "product_id", "left_semi")
+            known = LAST_PRICES.read(change).join(
+                batch.select("product_id").distinct(), "product_id", "left_semi"
+            )
             in_parallel(
                 store.spark,
                 partial(change.append, "price_alerts", price_alerts(batch, known)),
@@ -41,11 +45,14 @@ def watch_prices(store: Store, snapshots: DataFrame, every: str | None = None) -
 
 def price_alerts(arrived: DataFrame, last_prices: DataFrame) -> DataFrame:
     """The snapshots that are newer than all that came before them, and carry another price."""
-    timeline = last_prices.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    timeline = last_prices.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
+    )
     newest_before = Running("max", F.struct("created_at", "id", "price"), exclusive=True)
     return (
         with_running(timeline, ["product_id"], ["is_new", "id"], before=newest_before)
-        .where("struct(created_at, id) > struct(before.created_at, before.id) and price != before.price")
+        .where("struct(created_at, id) > struct(before.created_at, before.id)")
+        .where("price != before.price")
         .selectExpr(
             "id as snapshot_id",
             "product_id",
@@ -58,13 +65,15 @@ def price_alerts(arrived: DataFrame, last_prices: DataFrame) -> DataFrame:
 
 
 def follow_page_prices(store: Store, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``PAGE_PRICES`` at each address's latest readable fetch, whatever the order of arrival."""
+    """Keep ``PAGE_PRICES`` at each address's latest readable fetch, in any order of arrival."""
 
     def handle(batch: DataFrame) -> None:
         with store.change() as change, staged(batch) as parsed:
             in_parallel(
                 store.spark,
-                partial(PAGE_PRICES.upsert, change, PAGE_PRICES.winners(parsed.where("reason is null"))),
+                partial(
+                    PAGE_PRICES.upsert, change, PAGE_PRICES.winners(parsed.where("reason is null"))
+                ),
                 partial(quarantine, change, "rejected_pages", unreadable_pages(parsed)),
             )
 

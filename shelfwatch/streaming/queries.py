@@ -12,7 +12,9 @@ from shelfwatch.streaming.landing import read_landing
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that the stream of calls adds."""
     store = trial_store(spark, data_dir, ["crawl_sessions", "product_api"])
-    return _ingested(store, data_dir, ["product"], "product_api").select("call_id", *SNAPSHOT_KEY, "created_at")
+    return _ingested(store, data_dir, ["product"], "product_api").select(
+        "call_id", *SNAPSHOT_KEY, "created_at"
+    )
 
 
 def stream_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +27,18 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_home_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home documents that the stream of calls adds."""
     store = trial_store(spark, data_dir, ["crawl_sessions", "home_api"])
-    return _ingested(store, data_dir, ["home"], "home_api").select("call_id", "source_name", "created_at")
+    return _ingested(store, data_dir, ["home"], "home_api").select(
+        "call_id", "source_name", "created_at"
+    )
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review calls that the stream stores or quarantines."""
     store = trial_store(spark, data_dir, ["crawl_sessions", "product_api", "review_api"])
     call = ["call_id", "product_id", "pages"]
-    stored = _ingested(store, data_dir, ["review"], "review_api").selectExpr(*call, "'stored' as outcome")
+    stored = _ingested(store, data_dir, ["review"], "review_api").selectExpr(
+        *call, "'stored' as outcome"
+    )
     return stored.union(store.read("rejected_calls").selectExpr(*call, "'quarantined'"))
 
 
@@ -40,7 +46,12 @@ def stream_snapshot_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFra
     """How often each product state passes a filter that remembers states for a day."""
     store = trial_store(spark, data_dir, ["crawl_sessions"])
     ingest.drop_repeated_states(store, _stream(spark, data_dir, "store_calls")).awaitTermination()
-    return ingest.passed_calls(store).groupBy(*SNAPSHOT_KEY).count().withColumnRenamed("count", "passed")
+    return (
+        ingest.passed_calls(store)
+        .groupBy(*SNAPSHOT_KEY)
+        .count()
+        .withColumnRenamed("count", "passed")
+    )
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +79,18 @@ def stream_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fetch failures per shop, with an alarm where a shop seems to block."""
     store = trial_store(spark, data_dir)
-    monitoring.watch_fetch_health(store, _stream(spark, data_dir, "product_pages")).awaitTermination()
+    monitoring.watch_fetch_health(
+        store, _stream(spark, data_dir, "product_pages")
+    ).awaitTermination()
     return monitoring.FETCH_HEALTH.read(store)
 
 
 def stream_overdue_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that were not closed within three hours."""
     store = trial_store(spark, data_dir)
-    monitoring.watch_overdue_sessions(store, _stream(spark, data_dir, "session_calls")).awaitTermination()
+    monitoring.watch_overdue_sessions(
+        store, _stream(spark, data_dir, "session_calls")
+    ).awaitTermination()
     return store.read("overdue_sessions")
 
 
@@ -86,5 +101,7 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def _ingested(store: Store, data_dir: str, kinds: list[str], table: str) -> DataFrame:
     start = store.current()
-    ingest.ingest_calls(store, _stream(store.spark, data_dir, "store_calls"), kinds).awaitTermination()
+    ingest.ingest_calls(
+        store, _stream(store.spark, data_dir, "store_calls"), kinds
+    ).awaitTermination()
     return store.read(table, since=start)

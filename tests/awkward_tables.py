@@ -10,27 +10,128 @@ from tests.helpers import at
 
 LONG = "x" * 101
 BRANDS = [
-    "Lumi", "Lumi Kids", "LUMI", "Pia's Lab", "Ôra & Co", "50%_off", "Dewdrop Garden", "Dewdrop Gardens",
-    "Dew-drop Harden", "(Pro)", "Ωμέγας", "🙂 Skin", "Ｚed",
+    "Lumi",
+    "Lumi Kids",
+    "LUMI",
+    "Pia's Lab",
+    "Ôra & Co",
+    "50%_off",
+    "Dewdrop Garden",
+    "Dewdrop Gardens",
+    "Dew-drop Harden",
+    "(Pro)",
+    "Ωμέγας",
+    "🙂 Skin",
+    "Ｚed",
+]
+PRODUCTS = [
+    "1",
+    "2",
+    "3",
+    "007",
+    "0",
+    "None",
+    "site_b-4",
+    "a-b-5",
+    "6-",
+    "9" * 20,
+    *map(str, range(10, 26)),
+]
+BASES = {
+    "site_a": "https://shop-a.example",
+    "site_b": "https://shop-b.example",
+    "site_c": "https://c.example",
+}
+NOT_OBJECTS = [
+    "",
+    "null",
+    "[]",
+    "7",
+    '"text"',
+    '{"id": 1',
+    '{"id": 1} x',
+    '{"id": 1}, 2',
+    "{'id': 1}",
+    "<html>",
 ]
-PRODUCTS = ["1", "2", "3", "007", "0", "None", "site_b-4", "a-b-5", "6-", "9" * 20, *map(str, range(10, 26))]
-BASES = {"site_a": "https://shop-a.example", "site_b": "https://shop-b.example", "site_c": "https://c.example"}
-NOT_OBJECTS = ["", "null", "[]", "7", '"text"', '{"id": 1', '{"id": 1} x', '{"id": 1}, 2', "{'id': 1}", "<html>"]
 MISTYPED = [None, "7", 7, 7.5, True, [], {}, "", 2**31, 2**70]
 NUMBER_TEXTS = [
-    "100", "100.0", "1e2", '"100"', '" 100 "', '"100.005"', "-0.005", "200", "null", '"007"', '"+5"', '""', "true",
-    "[1]", "2147483648", "1e16", "9999999999999999.99", '"1.2.3"', '"NaN"', "-0", "1e-30", '"1E+2"',
+    "100",
+    "100.0",
+    "1e2",
+    '"100"',
+    '" 100 "',
+    '"100.005"',
+    "-0.005",
+    "200",
+    "null",
+    '"007"',
+    '"+5"',
+    '""',
+    "true",
+    "[1]",
+    "2147483648",
+    "1e16",
+    "9999999999999999.99",
+    '"1.2.3"',
+    '"NaN"',
+    "-0",
+    "1e-30",
+    '"1E+2"',
 ]
 HOME_DOCUMENTS = [
-    '{"a": 1, "b": [1, 2]}', '{"b":[1,2.0],"a":10e-1}', '{"a": 1, "b": [2, 1]}', '{"a": "é"}', '{"a": "\\u00e9"}',
-    '{"a": "e\\u0301"}', '{"a": true}', '{"a": 1}', '{"a": "1"}', '{"a": 1e60}', '{"a": 1' + "0" * 60 + "}",
-    '{"a": 1' + "0" * 59 + "1}", '{"a": null}', "{}", '{"a": 0}', '{"a": -0.0}', '{"a": {"y": 0.5, "x": " 1e2"}}',
-    '{"a": {"x": " 1e2", "y": 5E-1}}', '{"a": {"x": " 100", "y": 5E-1}}',
+    '{"a": 1, "b": [1, 2]}',
+    '{"b":[1,2.0],"a":10e-1}',
+    '{"a": 1, "b": [2, 1]}',
+    '{"a": "é"}',
+    '{"a": "\\u00e9"}',
+    '{"a": "e\\u0301"}',
+    '{"a": true}',
+    '{"a": 1}',
+    '{"a": "1"}',
+    '{"a": 1e60}',
+    '{"a": 1' + "0" * 60 + "}",
+    '{"a": 1' + "0" * 59 + "1}",
+    '{"a": null}',
+    "{}",
+    '{"a": 0}',
+    '{"a": -0.0}',
+    '{"a": {"y": 0.5, "x": " 1e2"}}',
+    '{"a": {"x": " 1e2", "y": 5E-1}}',
+    '{"a": {"x": " 100", "y": 5E-1}}',
 ]
 LABELS = [
-    "120.000₫", "120.000₫", "99.000₫", "150.000₫", "", "Ask", "180k - 260k", "-5", "1" * 17, "9" * 16, "0₫", "8", "3"
+    "120.000₫",
+    "120.000₫",
+    "99.000₫",
+    "150.000₫",
+    "",
+    "Ask",
+    "180k - 260k",
+    "-5",
+    "1" * 17,
+    "9" * 16,
+    "0₫",
+    "8",
+    "3",
+]
+SOLD = [
+    "12",
+    "12",
+    "40",
+    " 7 ",
+    "3,4k",
+    "5.678",
+    "1.2.3",
+    "2 M",
+    ".",
+    "90+",
+    "none",
+    "9" * 11,
+    "9" * 20,
+    "1<b>2",
+    "",
 ]
-SOLD = ["12", "12", "40", " 7 ", "3,4k", "5.678", "1.2.3", "2 M", ".", "90+", "none", "9" * 11, "9" * 20, "1<b>2", ""]
 
 
 class _Maker(random.Random):
@@ -52,7 +153,7 @@ class _Maker(random.Random):
 
     def name(self):
         words = ["Crème", "rose", "lip", "Balm", "{50ml}", '"new"']
-        name = self.choice([" ", " ", " "]).join(self.sample(words, self.randint(0, 6)))
+        name = self.choice([" ", " ", "\u00a0"]).join(self.sample(words, self.randint(0, 6)))
         return self.mostly(name, name.upper(), unicodedata.normalize("NFD", name))
 
     def barcode(self):
@@ -62,7 +163,10 @@ class _Maker(random.Random):
     def damaged(self, **fields):
         """The fields, now and then without one or with one of the wrong type."""
         kept = {name: value for name, value in fields.items() if self.random() > 0.04}
-        return {name: self.choice(MISTYPED) if self.random() < 0.05 else value for name, value in kept.items()}
+        return {
+            name: self.choice(MISTYPED) if self.random() < 0.05 else value
+            for name, value in kept.items()
+        }
 
     def text(self, document):
         return self.mostly(json.dumps(document, ensure_ascii=self.random() < 0.5), *NOT_OBJECTS)
@@ -71,24 +175,39 @@ class _Maker(random.Random):
         path = f"/products/p{self.mostly(product_id, '1')}"
         brand = self.mostly(self.choice(BRANDS), "", "lum", " Lumi", "Other")
         url = self.mostly(path, path[1:], "", BASES["site_b"] + path)
-        return self.damaged(id=self.randrange(40), name=self.name(), url=url, brand=self.damaged(name=brand))
+        return self.damaged(
+            id=self.randrange(40), name=self.name(), url=url, brand=self.damaged(name=brand)
+        )
 
     def snapshot(self, price, bought):
         variants = [
             self.mostly(
                 self.damaged(
-                    id=self.randrange(3), title="v", sku="s", barcode=self.barcode(), qty=self.randint(-2, 5),
-                    price=self.choice([0, 100, 200]), available=self.random() < 0.5,
+                    id=self.randrange(3),
+                    title="v",
+                    sku="s",
+                    barcode=self.barcode(),
+                    qty=self.randint(-2, 5),
+                    price=self.choice([0, 100, 200]),
+                    available=self.random() < 0.5,
                 ),
-                None, 5,
+                None,
+                5,
             )
             for _ in range(self.choice([0, 0, 2, 4]))
         ]
         return self.damaged(
-            name=self.mostly("Balm", self.name()), brand=self.damaged(name=self.mostly(" Lumi ", *BRANDS[:6], "*")),
-            category_name=self.mostly("Lips", "", "Face"), market_price=self.mostly("1.000 ₫", "2.000 ₫"),
-            price=price, bought=bought, sku=self.barcode(), qty=3, can_buy=self.random() < 0.7,
-            discount_market_percent=self.choice([0, -10]), variant={"variants": variants},
+            name=self.mostly("Balm", self.name()),
+            brand=self.damaged(name=self.mostly(" Lumi\u00a0", *BRANDS[:6], "*")),
+            category_name=self.mostly("Lips", "", "Face"),
+            market_price=self.mostly("1.000 ₫", "2.000 ₫"),
+            price=price,
+            bought=bought,
+            sku=self.barcode(),
+            qty=3,
+            can_buy=self.random() < 0.7,
+            discount_market_percent=self.choice([0, -10]),
+            variant={"variants": variants},
         )
 
     def review_page(self):
@@ -109,84 +228,192 @@ class _Maker(random.Random):
         for key, value in self.sample(sorted(attributes.items()), len(attributes)):
             if value is not None:
                 if key == "class":
-                    value = self.mostly(value, f"col {value}", f"{value}\tx", f"{value}-img", value.upper())
-                bare = escape(value, quote=False).replace("&gt;", ">").replace("&lt;", "<").replace('"', "&#34;")
-                spellings = [f"='{escape(value)}'", f' = "{bare}"', f"={value}" if value.isalnum() else f'="{bare}"']
-                parts.append(self.mostly(key, key.upper()) + self.mostly(f'="{escape(value)}"', *spellings))
-        decoy = self.mostly("", ' title="a > b <div class=proLoop>"', " data-class='sold-out'", " hidden")
+                    value = self.mostly(
+                        value, f"col {value}", f"{value}\tx", f"{value}-img", value.upper()
+                    )
+                bare = (
+                    escape(value, quote=False)
+                    .replace("&gt;", ">")
+                    .replace("&lt;", "<")
+                    .replace('"', "&#34;")
+                )
+                spellings = [
+                    f"='{escape(value)}'",
+                    f' = "{bare}"',
+                    f"={value}" if value.isalnum() else f'="{bare}"',
+                ]
+                parts.append(
+                    self.mostly(key, key.upper()) + self.mostly(f'="{escape(value)}"', *spellings)
+                )
+        decoy = self.mostly(
+            "", ' title="a > b <div class=proLoop>"', " data-class='sold-out'", " hidden"
+        )
         spelled = self.mostly(name, name.upper())
         ending = "" if name == "input" or (name == "p" and self.random() < 0.3) else f"</{spelled}>"
         return f"<{spelled}{decoy}\n {' '.join(parts)}>{content}{ending}"
 
     def boxed(self, name, style, content):
         element = self.tag(name, content, {"class": style})
-        return self.mostly(element, "", f"<!-- {element} -->", f"<script>x = `{element}`</script>", f"<div>{element}</div>") if "<!--" not in element and "<script" not in element else element
+        return (
+            self.mostly(
+                element,
+                "",
+                f"<!-- {element} -->",
+                f"<script>x = `{element}`</script>",
+                f"<div>{element}</div>",
+            )
+            if "<!--" not in element and "<script" not in element
+            else element
+        )
 
     def shown(self, text):
         text = escape(text)
-        return self.mostly(text, f"\n &nbsp;{text}<!-- c --> <b>&eacute;&#x1F642;&abreve;&amp;lt;&nope;", f"{text} < 3 &#150;", "")
+        return self.mostly(
+            text,
+            f"\n &nbsp;{text}<!-- c --> <b>&eacute;&#x1F642;&abreve;&amp;lt;&nope;",
+            f"{text} < 3 &#150;",
+            "",
+        )
 
     def brand_page(self):
-        names = [self.mostly(name, "", f" {name}) ", f"a={name}") for name in self.sample(BRANDS, 6)]
-        filters = [self.tag("input", "", {"data-filter": f"({self.mostly('vendor', 'type')}:product={name})"}) for name in names]
-        titles = "".join(f"<div>{self.boxed('span', 'brand-title', self.shown(name))}</div>" for name in names)
-        return "".join(filters) + self.boxed("div", "boxlistbrand", titles) + '<span class="brand-title">Outside</span>'
+        names = [
+            self.mostly(name, "", f" {name}) ", f"a={name}") for name in self.sample(BRANDS, 6)
+        ]
+        filters = [
+            self.tag(
+                "input", "", {"data-filter": f"({self.mostly('vendor', 'type')}:product={name})"}
+            )
+            for name in names
+        ]
+        titles = "".join(
+            f"<div>{self.boxed('span', 'brand-title', self.shown(name))}</div>" for name in names
+        )
+        return (
+            "".join(filters)
+            + self.boxed("div", "boxlistbrand", titles)
+            + '<span class="brand-title">Outside</span>'
+        )
 
     def card(self):
         product_id = self.product()
         raw_id = self.mostly(product_id, str(self.randrange(60)), "", None, " 8", "0030")
-        link = self.mostly(self.tag("a", self.shown(self.name()), {"href": self.mostly(f" /products/p{product_id}", " ", None)}), "no link")
+        link = self.mostly(
+            self.tag(
+                "a",
+                self.shown(self.name()),
+                {"href": self.mostly(f" /products/p{product_id}", " ", None)},
+            ),
+            "no link",
+        )
         raw_id = raw_id if self.random() < 0.5 else str(self.randrange(26, 90))
         title = self.boxed("h3", "titleproduct", link)
-        site_a = self.tag("div", f'<div><div><a href="/x">x</a></div></div>{title}', {"class": "product-inner", "data-proid": raw_id})
-        old_price = self.boxed("span", "pro-price-del", self.boxed("del", "compare-price", self.choice(LABELS)))
+        site_a = self.tag(
+            "div",
+            f'<div><div><a href="/x">x</a></div></div>{title}',
+            {"class": "product-inner", "data-proid": raw_id},
+        )
+        old_price = self.boxed(
+            "span", "pro-price-del", self.boxed("del", "compare-price", self.choice(LABELS))
+        )
         parts = [
-            self.boxed("div", "loopvendor", self.boxed("a", "fill-vendor", self.shown(self.choice(BRANDS)))),
+            self.boxed(
+                "div", "loopvendor", self.boxed("a", "fill-vendor", self.shown(self.choice(BRANDS)))
+            ),
             self.boxed("p", "productName", link),
             '<div><a href="/other">Other</a></div>',
-            self.boxed("div", "proPrice", old_price + self.boxed("span", "pro-price", f"<span>{self.choice(LABELS)}</span>0")),
+            self.boxed(
+                "div",
+                "proPrice",
+                old_price + self.boxed("span", "pro-price", f"<span>{self.choice(LABELS)}</span>0"),
+            ),
             self.tag("div", "", {"data-product-id": raw_id}),
-            self.tag("button", "", {"class": "js-favorites", "data-id": self.mostly("77", None, "")}),
+            self.tag(
+                "button", "", {"class": "js-favorites", "data-id": self.mostly("77", None, "")}
+            ),
             self.choice(["", '<img class="sold-out"/>']),
         ]
-        return site_a + self.tag("div", "".join(parts), {"class": "proLoop"}) + '<i class="sold-out"></i>'
+        return (
+            site_a
+            + self.tag("div", "".join(parts), {"class": "proLoop"})
+            + '<i class="sold-out"></i>'
+        )
 
     def product_page(self):
         amounts = [0, 150, 9900000, 12000000, 123450099, -250000]
         variants = [
             self.damaged(
-                id=1, title="v", sku="s", barcode="b", available=True, price=self.choice(amounts),
-                compare_at_price=self.choice(amounts), inventory_quantity=-1, old_inventory_quantity=4,
+                id=1,
+                title="v",
+                sku="s",
+                barcode="b",
+                available=True,
+                price=self.choice(amounts),
+                compare_at_price=self.choice(amounts),
+                inventory_quantity=-1,
+                old_inventory_quantity=4,
             )
             for _ in range(self.choice([0, 1, 3]))
         ]
         product = self.damaged(
-            id=5, title=self.name() + "}\\", handle="h", vendor=self.choice(BRANDS), type="Lips", available=True,
-            price_min=self.choice(amounts), compare_at_price_min=self.choice(amounts), options=["Size"], variants=variants,
+            id=5,
+            title=self.name() + "}\\",
+            handle="h",
+            vendor=self.choice(BRANDS),
+            type="Lips",
+            available=True,
+            price_min=self.choice(amounts),
+            compare_at_price_min=self.choice(amounts),
+            options=["Size"],
+            variants=variants,
         )
-        objects = [*self.sample(["{ }", "{id: 1}", '{"id": 1,', "null"], self.randrange(2)), self.mostly(json.dumps(product), "{}")]
+        objects = [
+            *self.sample(["{ }", "{id: 1}", '{"id": 1,', "null"], self.randrange(2)),
+            self.mostly(json.dumps(product), "{}"),
+        ]
         variable = self.mostly("window.F1GENZ_vars", "window.other")
-        scripts = [f'<script>{variable} = {{shop: {{data: {{"id": 0}}}}, product: {{data: {text}, x: 1}}}};</script>' for text in objects]
+        scripts = [
+            f'<script>{variable} = {{shop: {{data: {{"id": 0}}}}, '
+            f"product: {{data: {text}, x: 1}}}};</script>"
+            for text in objects
+        ]
         numbers = ["0", "00", "5", "", "-1", None, "9" * 10, " 5"]
         options = [
             self.tag(
                 "option",
                 "x",
                 {
-                    "value": self.choice(numbers), "data-title": self.mostly(" A & <B> ", None), "data-sku": self.mostly("s", None),
-                    "data-price": self.choice(["12345099", *numbers]), "data-max-order": self.choice(numbers), "data-max": self.choice(numbers),
+                    "value": self.choice(numbers),
+                    "data-title": self.mostly(" A & <B> ", None),
+                    "data-sku": self.mostly("s", None),
+                    "data-price": self.choice(["12345099", *numbers]),
+                    "data-max-order": self.choice(numbers),
+                    "data-max": self.choice(numbers),
                 },
             )
             for _ in range(self.choice([0, 1, 3]))
         ]
         parts = [
-            self.boxed(self.choice(["div", "p", "span"]), "bottomloopend21", f"Sold {self.choice(SOLD)}") + "<div>5</div>",
+            self.boxed(
+                self.choice(["div", "p", "span"]), "bottomloopend21", f"Sold {self.choice(SOLD)}"
+            )
+            + "<div>5</div>",
             self.boxed("h1", "page-product-info-title", self.shown(self.name())),
-            self.boxed("a", "fill-vendor", "by") + self.boxed("a", "fill-vendor", f"<span>{self.shown('Lumi')}</span>"),
-            self.boxed("div", "page-product-info-newprice", f"<div></div><span>{self.choice(LABELS)}</span><span>1</span>"),
-            self.boxed("div", "page-product-info-oldprice", f"<del><span>{self.choice(LABELS)}</span></del>"),
-            self.boxed("div", "sold-qtt", self.mostly(f"<strong>{self.choice(SOLD)}</strong>", "")) + "<strong>1</strong>",
-            self.tag("select", "".join(options), {"id": "product-select"}) + "<select><option value=1>x</option></select>",
+            self.boxed("a", "fill-vendor", "by")
+            + self.boxed("a", "fill-vendor", f"<span>{self.shown('Lumi')}</span>"),
+            self.boxed(
+                "div",
+                "page-product-info-newprice",
+                f"<div></div><span>{self.choice(LABELS)}</span><span>1</span>",
+            ),
+            self.boxed(
+                "div",
+                "page-product-info-oldprice",
+                f"<del><span>{self.choice(LABELS)}</span></del>",
+            ),
+            self.boxed("div", "sold-qtt", self.mostly(f"<strong>{self.choice(SOLD)}</strong>", ""))
+            + "<strong>1</strong>",
+            self.tag("select", "".join(options), {"id": "product-select"})
+            + "<select><option value=1>x</option></select>",
         ]
         return "".join(scripts + parts)
 
@@ -197,13 +424,30 @@ class _Maker(random.Random):
         return self.sample(numbered, len(numbered))
 
     def fetch(self, content):
-        return self.mostly(200, None, 403, 429, 500), self.mostly(content, content, None, "", "Blocked"), at(self.randrange(2396, 2404))
+        return (
+            self.mostly(200, None, 403, 429, 500),
+            self.mostly(content, content, None, "", "Blocked"),
+            at(self.randrange(2396, 2404)),
+        )
 
     def call(self, snapshots):
-        kind = self.mostly(self.choice(["home", "listing", "listing_batch", "product", "product", "review"]), "HOME", "product")
+        kind = self.mostly(
+            self.choice(["home", "listing", "listing_batch", "product", "product", "review"]),
+            "HOME",
+            "product",
+        )
         elements = [
-            self.mostly({"product_id": self.choice([str, int])(self.randrange(70)), "brand_id": self.mostly("b", None, 3)},
-                        {"product_id": ""}, {"product_id": 1.0}, {"product_id": "9", "brand_id": LONG}, 4, None)
+            self.mostly(
+                {
+                    "product_id": self.choice([str, int])(self.randrange(70)),
+                    "brand_id": self.mostly("b", None, 3),
+                },
+                {"product_id": ""},
+                {"product_id": 1.0},
+                {"product_id": "9", "brand_id": LONG},
+                4,
+                None,
+            )
             for _ in range(self.randrange(4))
         ]
         numbers = [self.mostly(self.choice(["100", "200"]), *NUMBER_TEXTS) for _ in range(3)]
@@ -211,77 +455,168 @@ class _Maker(random.Random):
             "home": self.mostly(self.choice(HOME_DOCUMENTS), *NOT_OBJECTS, '{"a": 2, "a": 1}'),
             "listing": self.text(self.listing("1")),
             "listing_batch": self.text(elements),
-            "product": self.mostly('{"price": %s, "bought": %s, "price": %s}' % tuple(numbers), *NOT_OBJECTS, "{}"),
+            "product": self.mostly(
+                '{"price": %s, "bought": %s, "price": %s}' % tuple(numbers), *NOT_OBJECTS, "{}"
+            ),
         }.get(kind, self.text(self.review_page()))
         snapshot_id, product_id = self.choice(snapshots)[:2]
         return (
-            kind, self.mostly(self.session(), None, "s1", "s1"), self.mostly(self.source(), None, LONG, "🙂" * 100),
-            self.mostly(product_id, None, LONG, "new", "2"), self.mostly(snapshot_id, None, -1),
-            self.mostly(self.randint(0, 7), None), self.mostly(data, data, None), self.time(),
+            kind,
+            self.mostly(self.session(), None, "s1", "s1"),
+            self.mostly(self.source(), None, LONG, "🙂" * 100),
+            self.mostly(product_id, None, LONG, "new", "2"),
+            self.mostly(snapshot_id, None, -1),
+            self.mostly(self.randint(0, 7), None),
+            self.mostly(data, data, None),
+            self.time(),
         )
 
 
 def awkward_tables(seed=1):
     """All input tables as lists of tuples."""
     make = _Maker(seed)
-    shop_of = {product_id: make.source() for product_id in PRODUCTS} | {"1": "site_b", "site_b-4": "site_b"}
+    shop_of = {product_id: make.source() for product_id in PRODUCTS} | {
+        "1": "site_b",
+        "site_b-4": "site_b",
+    }
     snapshots = []
     for row_id in make.sample(range(1, 900), 400):
         product_id, time = make.product(), make.time()
         price = make.mostly(make.choice([100, 100, 100, 200]), None, 0, -5, 20, 500, 10**16 - 1)
-        bought = make.mostly(make.choice([100, (time - at()).days * 3]), None, 0, -(2**31), 2**31 - 1)
+        bought = make.mostly(
+            make.choice([100, (time - at()).days * 3]), None, 0, -(2**31), 2**31 - 1
+        )
         snapshots.append(
             (
-                row_id, product_id, make.session(), make.mostly(shop_of[product_id], "site_a", LONG),
-                make.text(make.snapshot(price, bought)), None if price is None else Decimal(price), bought, time,
+                row_id,
+                product_id,
+                make.session(),
+                make.mostly(shop_of[product_id], "site_a", LONG),
+                make.text(make.snapshot(price, bought)),
+                None if price is None else Decimal(price),
+                bought,
+                time,
             )
         )
     reviews = [
-        (row_id, make.text(make.review_page()), make.mostly(product_id, "2", "gone"), make.mostly(snapshot_id, -1),
-         make.session(), make.mostly(make.randint(1, 2), -1, 0, 4), make.time())
+        (
+            row_id,
+            make.text(make.review_page()),
+            make.mostly(product_id, "2", "gone"),
+            make.mostly(snapshot_id, -1),
+            make.session(),
+            make.mostly(make.randint(1, 2), -1, 0, 4),
+            make.time(),
+        )
         for row_id, (snapshot_id, product_id, *_) in enumerate(make.choices(snapshots, k=70))
     ]
-    walked = [(make.randint(1, 2), make.source(), make.choice(BRANDS[:7]), make.mostly(make.choice([1, 1, 2]), 0, 3, 4)) for _ in range(160)]
+    walked = [
+        (
+            make.randint(1, 2),
+            make.source(),
+            make.choice(BRANDS[:7]),
+            make.mostly(make.choice([1, 1, 2]), 0, 3, 4),
+        )
+        for _ in range(160)
+    ]
     long_walk = [
-        (3, "site_a", "Lumi", page_no, 200, f'<div class="product-inner" data-proid="{make.mostly(page_no * 100, "new")}"><h3 class="titleproduct"><a href="/p">n</a>', at())
+        (
+            3,
+            "site_a",
+            "Lumi",
+            page_no,
+            200,
+            f'<div class="product-inner" data-proid="{make.mostly(page_no * 100, PRODUCTS[5])}">'
+            '<h3 class="titleproduct"><a href="/p">n</a>',
+            at(),
+        )
         for page_no in range(1, 103)
     ]
     statuses = ["running", "failed", "FAILED", ""]
     return dict(
-        brand_lines=make.sample(list(enumerate(["# list", " ", " #Lumi", "Lumi\r", *BRANDS[:9], " Pia's Lab\t"])), 14),
+        brand_lines=make.sample(
+            list(enumerate(["# list", " ", " #Lumi", "Lumi\r", *BRANDS[:9], "\u00a0Pia's Lab\t"])),
+            14,
+        ),
         crawl_sessions=[
-            (f"s{no}", LONG if no == 6 else make.source(), at(no), make.mostly(make.time(), None), ["completed", *statuses][no % 5 if no < 4 else 0], at(no))
+            (
+                f"s{no}",
+                LONG if no == 6 else make.source(),
+                at(no),
+                make.mostly(make.time(), None),
+                ["completed", *statuses][no % 5 if no < 4 else 0],
+                at(no),
+            )
             for no in range(9)
         ],
         home_api=[
-            (no, make.session(), make.source(), make.mostly(make.choice(HOME_DOCUMENTS[::2] + HOME_DOCUMENTS[:2]), *NOT_OBJECTS), make.time())
+            (
+                no,
+                make.session(),
+                make.source(),
+                make.mostly(make.choice(HOME_DOCUMENTS[::2] + HOME_DOCUMENTS[:2]), *NOT_OBJECTS),
+                make.time(),
+            )
             for no in range(40)
         ],
         listing_api=[
-            (no, make.session(), shop_of[product_id], product_id, make.mostly(None, "b", LONG), make.time(),
-             make.choice([None, "/old", f"/products/p{product_id}"]), make.mostly(make.text(make.listing(product_id)), None))
+            (
+                no,
+                make.session(),
+                shop_of[product_id],
+                product_id,
+                make.mostly(None, "b", LONG),
+                make.time(),
+                make.choice([None, "/old", f"/products/p{product_id}"]),
+                make.mostly(make.text(make.listing(product_id)), None),
+            )
             for no, product_id in enumerate(PRODUCTS[:-2])
         ],
         product_api=snapshots,
         review_api=reviews,
-        brand_pages=make.log([(make.source(), "/brands", *make.fetch(make.brand_page())) for _ in range(30)]),
+        brand_pages=make.log(
+            [(make.source(), "/brands", *make.fetch(make.brand_page())) for _ in range(30)]
+        ),
         listing_pages=make.log(
-            [(*walk, *make.fetch("<main>" + "".join(make.card() for _ in range(make.mostly(3, 0))))) for walk in walked] + long_walk
+            [
+                (
+                    *walk,
+                    *make.fetch("<main>" + "".join(make.card() for _ in range(make.mostly(3, 0)))),
+                )
+                for walk in walked
+            ]
+            + long_walk
         ),
         product_pages=make.log(
             [
-                (shop_of[product_id], f"{BASES[shop_of[product_id]]}{make.mostly(f'/products/p{product_id}', '')}", *make.fetch(make.product_page()))
+                (
+                    shop_of[product_id],
+                    f"{BASES[shop_of[product_id]]}{make.mostly(f'/products/p{product_id}', '')}",
+                    *make.fetch(make.product_page()),
+                )
                 for product_id in [make.product() for _ in range(260)]
             ]
         ),
         review_responses=make.log(
-            [(make.product(), make.mostly(make.randint(1, 6), 0, 8, 101), *make.fetch(make.text(make.review_page()))) for _ in range(400)]
+            [
+                (
+                    make.product(),
+                    make.mostly(make.randint(1, 6), 0, 8, 101),
+                    *make.fetch(make.text(make.review_page())),
+                )
+                for _ in range(400)
+            ]
         ),
         store_calls=make.log([make.call(snapshots) for _ in range(900)]),
         session_calls=make.log(
             [
-                (make.mostly(make.choice(["create", "complete"]), "close"), f"s{make.randrange(40)}", make.mostly("site_a", None, LONG),
-                 make.choice([None, "completed", *statuses]), at(make.randrange(9)))
+                (
+                    make.mostly(make.choice(["create", "complete"]), "close"),
+                    f"s{make.randrange(40)}",
+                    make.mostly("site_a", None, LONG),
+                    make.choice([None, "completed", *statuses]),
+                    at(make.randrange(9)),
+                )
                 for _ in range(160)
             ]
         ),

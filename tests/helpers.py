@@ -23,7 +23,9 @@ def at(hours=0.0):
 def arrow_table(schema, rows):
     """Rows, as dicts or tuples, of an input table or of a DDL schema. Missing values are null."""
     fields = to_arrow_schema(StructType.fromDDL(INPUTS.get(schema, schema)))
-    return pa.Table.from_pylist([r if isinstance(r, dict) else dict(zip(fields.names, r)) for r in rows], fields)
+    return pa.Table.from_pylist(
+        [r if isinstance(r, dict) else dict(zip(fields.names, r)) for r in rows], fields
+    )
 
 
 def frame(spark, schema, rows):
@@ -61,7 +63,9 @@ def assert_same_rows(actual, expected):
     found, columns = tuples(actual), actual.columns
     wanted = _in_order(tuple(row[name] for name in columns) for row in expected)
     for one, other in zip(found, wanted):
-        close = tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in other)
+        close = tuple(
+            pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in other
+        )
         assert one == close, f"{columns}\nfound  {one}\nwanted {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
@@ -70,6 +74,12 @@ def _in_order(rows):
     def rank(value):
         if isinstance(value, float):
             return (1, round(value, 6))
-        return (0, 0) if value is None else (1, value) if isinstance(value, int | Decimal) else (2, str(value))
+        return (
+            (0, 0)
+            if value is None
+            else (1, value)
+            if isinstance(value, int | Decimal)
+            else (2, str(value))
+        )
 
     return sorted(rows, key=lambda row: [rank(value) for value in row])

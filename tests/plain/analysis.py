@@ -42,11 +42,17 @@ def product_identity_groups(tables):
     codes = defaultdict(set)
     for row in tables["product_api"]:
         document = parse(row["data"])
-        found = [field(item, "barcode", str, "") for item in field(document, "variant.variants", list, [])]
+        found = [
+            field(item, "barcode", str, "")
+            for item in field(document, "variant.variants", list, [])
+        ]
         found.append(field(document, "sku", str, ""))
         codes[row["product_id"]] |= {code for code in found if re.fullmatch("[0-9]{13}", code)}
     found = groups(codes, [(a, b) for a, b in combinations(codes, 2) if codes[a] & codes[b]])
-    return [dict(product_id=key, group_id=min(group), group_size=len(group)) for key, group in found.items()]
+    return [
+        dict(product_id=key, group_id=min(group), group_size=len(group))
+        for key, group in found.items()
+    ]
 
 
 def _are_aliases(a, b):
@@ -74,7 +80,9 @@ def brand_list_check(tables):
 def brand_alias_groups(tables):
     names = {row["brand"] for row in brand_catalogue_job(tables)}
     folded = {name: _folded(name) for name in names}
-    found = groups(names, [(a, b) for a, b in combinations(names, 2) if _are_aliases(folded[a], folded[b])])
+    found = groups(
+        names, [(a, b) for a, b in combinations(names, 2) if _are_aliases(folded[a], folded[b])]
+    )
     return [
         dict(brand=name, folded=folded[name], canonical_brand=min(group), group_size=len(group))
         for name, group in found.items()
@@ -86,10 +94,14 @@ def panel_price_index(tables):
     for row in in_time_order(tables["product_api"]):
         if row["price"] and row["price"] > 0:
             day = (row["created_at"] + timedelta(hours=7)).date()
-            shops[row["source_name"]][row["product_id"], day - timedelta(day.weekday())] = math.log(row["price"])
+            shops[row["source_name"]][row["product_id"], day - timedelta(day.weekday())] = math.log(
+                row["price"]
+            )
     for source, prices in shops.items():
         weeks = Counter(week for _, week in prices)
-        effects = {name: place for place, name in enumerate({name for pair in prices for name in pair})}
+        effects = {
+            name: place for place, name in enumerate({name for pair in prices for name in pair})
+        }
         dummies = np.zeros((len(prices), len(effects)))
         for place, pair in enumerate(prices):
             dummies[place, [effects[name] for name in pair]] = 1
@@ -97,4 +109,9 @@ def panel_price_index(tables):
         linked = groups(effects, prices)[min(weeks)]
         for week, products in weeks.items():
             index = 100 * math.exp(fitted[effects[week]] - fitted[effects[min(weeks)]])
-            yield dict(source_name=source, week_start=week, products=products, price_index=index if week in linked else None)
+            yield dict(
+                source_name=source,
+                week_start=week,
+                products=products,
+                price_index=index if week in linked else None,
+            )

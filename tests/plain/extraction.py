@@ -93,7 +93,9 @@ def _embedded_products(page):
 
 
 def _site_a_variant(item):
-    price, market = (_toward_zero(field(item, name, int, 0), 100) for name in ("price", "compare_at_price"))
+    price, market = (
+        _toward_zero(field(item, name, int, 0), 100) for name in ("price", "compare_at_price")
+    )
     return dict(
         variant_id=field(item, "id", int),
         title=field(item, "title", str, ""),
@@ -112,13 +114,19 @@ def _site_a_record(page):
     product = next(filter(None, _embedded_products(page)), None)
     if product is None:
         return None
-    price, market = (_toward_zero(field(product, name, int, 0), 100) for name in ("price_min", "compare_at_price_min"))
+    price, market = (
+        _toward_zero(field(product, name, int, 0), 100)
+        for name in ("price_min", "compare_at_price_min")
+    )
     variants = [_site_a_variant(item) for item in field(product, "variants", list, [])]
     texts = {"name": "title", "url": "handle", "brand_name": "vendor", "category_name": "type"}
     sold = re.findall("[0-9]+", page.root.text_at(".bottomloopend21"))
     return dict(
         {column: field(product, name, str, "") for column, name in texts.items()},
-        **{name: variants[0][name] if len(variants) == 1 else None for name in ("sku", "qty", "old_qty")},
+        **{
+            name: variants[0][name] if len(variants) == 1 else None
+            for name in ("sku", "qty", "old_qty")
+        },
         id=field(product, "id", int),
         price=price,
         final_price=_label(price, ".000 ₫"),
@@ -126,7 +134,9 @@ def _site_a_record(page):
         discount_market_percent=_discount(price, market),
         bought=number(sold[0], 32, 0) if sold else 0,
         can_buy=field(product, "available", bool, False),
-        options=[name if isinstance(name, str) else None for name in field(product, "options", list, [])],
+        options=[
+            name if isinstance(name, str) else None for name in field(product, "options", list, [])
+        ],
         variants=variants,
     )
 
@@ -148,7 +158,10 @@ def _site_b_variant(option, page_price):
 
 
 def _site_b_record(page, url):
-    labels = [page.root.text_at(f".page-product-info-{age}price span") or "0.000₫" for age in ("new", "old")]
+    labels = [
+        page.root.text_at(f".page-product-info-{age}price span") or "0.000₫"
+        for age in ("new", "old")
+    ]
     if not all(1 <= len(digits(label)) <= 16 for label in labels):
         return None
     price, market = (int(digits(label)) for label in labels)
@@ -180,7 +193,9 @@ def records(tables, source_name=None):
             found[row["fetch_id"]] = _site_a_record(Page(row["html"]))
         elif row["source_name"] == "site_b":
             found[row["fetch_id"]] = _site_b_record(Page(row["html"]), row["url"])
-    return {fetch_id: dict(record, fetch_id=fetch_id) for fetch_id, record in found.items() if record}
+    return {
+        fetch_id: dict(record, fetch_id=fetch_id) for fetch_id, record in found.items() if record
+    }
 
 
 def _variants(tables, source_name):
@@ -210,13 +225,18 @@ def product_variants_site_b(tables):
 
 def percent_off(original, sale):
     with localcontext(prec=60):
-        percent = Decimal(original - sale) * 100 / original if original > 0 and sale > 0 else Decimal(0)
+        percent = (
+            Decimal(original - sale) * 100 / original if original > 0 and sale > 0 else Decimal(0)
+        )
         return percent.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
 def price_text_values(tables):
     for row in good(tables["product_pages"], "site_b"):
-        texts = [Page(row["html"]).root.text_at(f".page-product-info-{age}price span") for age in ("new", "old")]
+        texts = [
+            Page(row["html"]).root.text_at(f".page-product-info-{age}price span")
+            for age in ("new", "old")
+        ]
         spelled = [digits(text.partition("-")[0]) for text in texts]
         sale, original = (int(text) if 1 <= len(text) <= 16 else 0 for text in spelled)
         yield dict(
@@ -257,7 +277,9 @@ def page_parse_outcomes(tables):
                 without_brand=int(record.get("brand_name") == ""),
                 without_price=int(record.get("price") == 0),
             )
-    return [dict(counts, source_name=source, fetch_day=day) for (source, day), counts in days.items()]
+    return [
+        dict(counts, source_name=source, fetch_day=day) for (source, day), counts in days.items()
+    ]
 
 
 def stream_page_prices(tables):

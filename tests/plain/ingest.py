@@ -2,7 +2,17 @@
 
 from collections import defaultdict
 
-from tests.plain.values import INVALID, amount, counter, field, identity, in_time_order, latest, once, parse
+from tests.plain.values import (
+    INVALID,
+    amount,
+    counter,
+    field,
+    identity,
+    in_time_order,
+    latest,
+    once,
+    parse,
+)
 
 _USES = {
     "home": ["source_name"],
@@ -35,10 +45,16 @@ def _reason(call, document, sessions, links):
     if kind == "listing_batch":
         if not isinstance(document, list) or None in map(_element_id, document):
             return "bad_batch"
-        if any(len(text) > 100 for item in document for text in (_element_id(item), field(item, "brand_id", str, ""))):
+        if any(
+            len(text) > 100
+            for item in document
+            for text in (_element_id(item), field(item, "brand_id", str, ""))
+        ):
             return "bad_batch"
     if kind == "product":
-        if any(call[name] is None and field(document, name) is not None for name in ("price", "bought")):
+        if any(
+            call[name] is None and field(document, name) is not None for name in ("price", "bought")
+        ):
             return "bad_number"
     if kind == "review" and (call["product_snapshot_id"], call["product_id"]) not in links:
         return "bad_snapshot"
@@ -51,8 +67,17 @@ def checked_calls(tables, kinds=None):
     for call in once(tables["store_calls"]):
         if kinds is None or call["kind"] in kinds:
             document = parse(call["data"])
-            call = dict(call, price=amount(field(document, "price")), bought=counter(field(document, "bought")))
-            yield dict(call, document=document, created_at=call["sent_at"], reason=_reason(call, document, sessions, links))
+            call = dict(
+                call,
+                price=amount(field(document, "price")),
+                bought=counter(field(document, "bought")),
+            )
+            yield dict(
+                call,
+                document=document,
+                created_at=call["sent_at"],
+                reason=_reason(call, document, sessions, links),
+            )
 
 
 def accepted_states(tables):
@@ -70,8 +95,13 @@ def _offers(call):
     elif call["kind"] == "review":
         yield ("review", call["product_id"], call["pages"]), call
     elif call["kind"] == "listing":
-        row = dict(call, name=field(document, "name", str), product_url=field(document, "url", str) or None)
-        yield ("listing", str(document["id"])), dict(row, product_id=str(document["id"]), brand_id=None)
+        row = dict(
+            call, name=field(document, "name", str), product_url=field(document, "url", str) or None
+        )
+        yield (
+            ("listing", str(document["id"])),
+            dict(row, product_id=str(document["id"]), brand_id=None),
+        )
     else:
         for item in document:
             row = dict(call, product_id=_element_id(item), brand_id=field(item, "brand_id", str))
@@ -81,7 +111,9 @@ def _offers(call):
 def _applied(tables, kinds=None):
     taken = {("home", identity(row["data"])) for row in tables["home_api"]}
     taken |= {("listing", row["product_id"]) for row in tables["listing_api"]}
-    taken |= {("product", row["product_id"], row["price"], row["bought"]) for row in tables["product_api"]}
+    taken |= {
+        ("product", row["product_id"], row["price"], row["bought"]) for row in tables["product_api"]
+    }
     taken |= {("review", row["product_id"], row["pages"]) for row in tables["review_api"]}
     for call in checked_calls(tables, kinds):
         added = []
@@ -130,35 +162,56 @@ def stream_review_ingest(tables):
 
 
 def snapshot_insert_consecutive(tables):
-    states = {key: (row["price"], row["bought"]) for key, row in latest(tables["product_api"]).items()}
+    states = {
+        key: (row["price"], row["bought"]) for key, row in latest(tables["product_api"]).items()
+    }
     for call in accepted_states(tables):
         before = states.get(call["product_id"])
         states[call["product_id"]] = (call["price"], call["bought"])
         if before != states[call["product_id"]]:
-            yield dict(call, previous_price=before and before[0], previous_bought=before and before[1])
+            yield dict(
+                call, previous_price=before and before[0], previous_bought=before and before[1]
+            )
 
 
 def current_catalogue_merge(tables):
     start = latest(tables["product_api"])
-    catalogue = {key: dict(row, as_of=row["created_at"], outcome="kept") for key, row in start.items()}
+    catalogue = {
+        key: dict(row, as_of=row["created_at"], outcome="kept") for key, row in start.items()
+    }
     for key, call in latest(accepted_states(tables)).items():
         if key not in start or call["sent_at"] > start[key]["created_at"]:
-            catalogue[key] = dict(call, as_of=call["sent_at"], outcome="updated" if key in start else "inserted")
+            catalogue[key] = dict(
+                call, as_of=call["sent_at"], outcome="updated" if key in start else "inserted"
+            )
     return catalogue.values()
 
 
 def session_lifecycle(tables):
     def duration(session):
-        return session["finished_at"] and (session["finished_at"] - session["started_at"]).total_seconds()
+        return (
+            session["finished_at"]
+            and (session["finished_at"] - session["started_at"]).total_seconds()
+        )
 
-    sessions = {row["session_id"]: dict(row, duration_s=duration(row)) for row in tables["crawl_sessions"]}
+    sessions = {
+        row["session_id"]: dict(row, duration_s=duration(row)) for row in tables["crawl_sessions"]
+    }
     for call in once(tables["session_calls"]):
         session, source = sessions.get(call["session_id"]), call["source_name"]
         if call["kind"] == "create" and not session and source is not None and len(source) <= 100:
             sessions[call["session_id"]] = dict(
-                call, status="running", started_at=call["sent_at"], finished_at=None, duration_s=None
+                call,
+                status="running",
+                started_at=call["sent_at"],
+                finished_at=None,
+                duration_s=None,
             )
-        elif call["kind"] == "complete" and session and call["status"] in (None, "running", "completed", "failed"):
+        elif (
+            call["kind"] == "complete"
+            and session
+            and call["status"] in (None, "running", "completed", "failed")
+        ):
             session.update(finished_at=call["sent_at"], status=call["status"] or "completed")
             if session["duration_s"] is None:
                 session["duration_s"] = duration(session)
@@ -189,7 +242,11 @@ def _groups(table, rows):
 
 def duplicate_home_documents(tables):
     groups = _groups("home_api", tables["home_api"])
-    return [dict(first_home_id=ids[0], duplicate_count=len(ids), home_ids=ids) for ids in groups if ids[1:]]
+    return [
+        dict(first_home_id=ids[0], duplicate_count=len(ids), home_ids=ids)
+        for ids in groups
+        if ids[1:]
+    ]
 
 
 def surplus_copies(tables):
@@ -202,7 +259,9 @@ def surplus_copies(tables):
 
 
 def store_cleanup_job(tables):
-    deleted = {row_id for ids in _groups("product_api", tables["product_api"]) for row_id in ids[1:]}
+    deleted = {
+        row_id for ids in _groups("product_api", tables["product_api"]) for row_id in ids[1:]
+    }
     for table in _NATURAL_KEYS:
         remaining = [row for row in tables[table] if row.get("product_snapshot_id") not in deleted]
         kept = len(_groups(table, remaining))

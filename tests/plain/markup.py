@@ -37,7 +37,11 @@ class Element:
         found = [self]
         for step in selector.split():
             inside = {element for scope in found for element in scope.descendants()}
-            found = [element for element in self.descendants() if element in inside and element.is_a(step)]
+            found = [
+                element
+                for element in self.descendants()
+                if element in inside and element.is_a(step)
+            ]
         return found
 
     def first(self, selector):

@@ -14,7 +14,10 @@ _PAGE_LIMITS = {"site_a": 100, "site_b": 1}
 
 
 def wanted_brands(tables):
-    lines = [row["line_text"].strip() for row in sorted(tables["brand_lines"], key=lambda row: row["line_no"])]
+    lines = [
+        row["line_text"].strip()
+        for row in sorted(tables["brand_lines"], key=lambda row: row["line_no"])
+    ]
     return [line for line in Counter(lines) if line[:1] not in ("", "#")]
 
 
@@ -51,7 +54,12 @@ def listing_fetch_plan(tables):
 
 def listing_refresh_job(tables, brands=None):
     brands = set(wanted_brands(tables) if brands is None else brands)
-    read = [row for walk, pages in _walks(tables).items() if walk[2] in brands for row in takewhile(_goes_on, pages)]
+    read = [
+        row
+        for walk, pages in _walks(tables).items()
+        if walk[2] in brands
+        for row in takewhile(_goes_on, pages)
+    ]
     taken = {row["product_id"] for row in tables["listing_api"]}
     for row in sorted(read, key=lambda row: row["fetch_id"]):
         for card in cards_of(row):
@@ -90,7 +98,9 @@ def refresh_restart_job(tables):
     first_batch = set(wanted_brands(tables)[:5])
     for row in product_refresh_job(tables):
         early = first_batch & set(row["brands"])
-        yield dict(row, attempt=1 if early else 2, session_status="failed" if early else "completed")
+        yield dict(
+            row, attempt=1 if early else 2, session_status="failed" if early else "completed"
+        )
 
 
 def _reviewable(tables):
@@ -112,7 +122,10 @@ def _reviewable(tables):
     for listing in tables["listing_api"]:
         product_id = listing["product_id"]
         if listing["source_name"] == "site_b" and number(product_id.rpartition("-")[2]):
-            yield highest[product_id] + 1, {no: row for no, row in answers[product_id].items() if row["rating_count"]}
+            yield (
+                highest[product_id] + 1,
+                {no: row for no, row in answers[product_id].items() if row["rating_count"]},
+            )
 
 
 def review_refresh_job(tables):
@@ -141,20 +154,34 @@ def review_gap_fill_job(tables):
 
 
 def _as_snapshots(added):
-    return [dict(id=row["fetch_id"], product_id=row["product_id"], created_at=row["fetched_at"], price=row["price"]) for row in added]
+    return [
+        dict(
+            id=row["fetch_id"],
+            product_id=row["product_id"],
+            created_at=row["fetched_at"],
+            price=row["price"],
+        )
+        for row in added
+    ]
 
 
 def full_refresh_job(tables):
     brands = wanted_brands(tables)
     wanted, added = list(_wanted(tables, brands)), _as_snapshots(product_refresh_job(tables))
     updated = dict(
-        tables, listing_api=[row for row in wanted if row["records"]], product_api=tables["product_api"] + added
+        tables,
+        listing_api=[row for row in wanted if row["records"]],
+        product_api=tables["product_api"] + added,
     )
     snapshots = Counter(row["product_id"] for row in added)
     pages = Counter(row["product_id"] for row in review_refresh_job(updated))
     for brand in [*brands, "#total"] if brands else []:
         for source in _BASES:
-            own = [row for row in wanted if row["source_name"] == source and brand in [*row["brands"], "#total"]]
+            own = [
+                row
+                for row in wanted
+                if row["source_name"] == source and brand in [*row["brands"], "#total"]
+            ]
             yield dict(
                 brand=brand,
                 source_name=source,
@@ -173,8 +200,16 @@ def first_load_job(tables):
         for card in listing_refresh_job(store, brands)
     ]
     store["product_api"] = _as_snapshots(product_refresh_job(store, brands))
-    snapshots, newest = Counter(row["product_id"] for row in store["product_api"]), latest(store["product_api"])
+    snapshots, newest = (
+        Counter(row["product_id"] for row in store["product_api"]),
+        latest(store["product_api"]),
+    )
     pages = Counter(row["product_id"] for row in review_refresh_job(store))
     for row in store["listing_api"]:
         key = row["product_id"]
-        yield dict(row, snapshots=snapshots[key], review_pages=pages[key], latest_price=newest.get(key, {}).get("price"))
+        yield dict(
+            row,
+            snapshots=snapshots[key],
+            review_pages=pages[key],
+            latest_price=newest.get(key, {}).get("price"),
+        )

@@ -20,7 +20,11 @@ def run(spark, capsys):
 
 def test_a_week_of_commands(spark, run, awkward_dir, tmp_path):
     (tmp_path / "wanted.txt").write_text("# followed\nLumi\n")
-    store, data, brands = ["--store", tmp_path / "store"], ["--data", awkward_dir], ["--brands", tmp_path / "wanted.txt"]
+    store, data, brands = (
+        ["--store", tmp_path / "store"],
+        ["--data", awkward_dir],
+        ["--brands", tmp_path / "wanted.txt"],
+    )
 
     assert "quarantined_rows" in run("setup", *store, *data)
     run("refresh-listings", *store, *data, "--brands", "all")
@@ -30,13 +34,28 @@ def test_a_week_of_commands(spark, run, awkward_dir, tmp_path):
     assert "kept_count" in run("cleanup", *store)
     assert "requested" in run("delete-sessions", *store)
     run("compact", *store)
-    assert all(len(folders) == 1 for folders in Store(spark, str(tmp_path / "store")).current().folders.values())
+    assert all(
+        len(folders) == 1
+        for folders in Store(spark, str(tmp_path / "store")).current().folders.values()
+    )
 
     listing_plan, *_ = run("plan", *store, *data, *brands, "--output", tmp_path / "plans").split()
-    requests = [json.loads(line) for part in Path(listing_plan).glob("part-*") for line in part.read_text().splitlines()]
+    requests = [
+        json.loads(line)
+        for part in Path(listing_plan).glob("part-*")
+        for line in part.read_text().splitlines()
+    ]
     assert "https://shop-b.example/collections/lumi" in [request["url"] for request in requests]
 
-    run("sql", "select count(*) as groups from duplicate_snapshots", *store, "--save", tmp_path / "out", "--format", "csv")
+    run(
+        "sql",
+        "select count(*) as groups from duplicate_snapshots",
+        *store,
+        "--save",
+        tmp_path / "out",
+        "--format",
+        "csv",
+    )
     assert next((tmp_path / "out").glob("part-*")).read_text().split() == ["groups", "0"]
 
 

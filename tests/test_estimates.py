@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from pathlib import Path
 
 from shelfwatch.estimates import queries
 from shelfwatch.estimates.seen import write_key_summary
@@ -16,18 +15,28 @@ from tests.plain.values import field, parse
 
 
 def whole_keys(rows):
-    return Counter(key for row in rows if None not in (key := tuple(row[name] for name in SNAPSHOT_KEY)))
+    return Counter(
+        key for row in rows if None not in (key := tuple(row[name] for name in SNAPSHOT_KEY))
+    )
 
 
 def test_active_products(spark, data_dir):
     days = defaultdict(list)
     for row in load_tables(data_dir)["product_api"]:
-        days[row["source_name"], (row["created_at"] + timedelta(hours=7)).date()].append(row["product_id"])
+        days[row["source_name"], (row["created_at"] + timedelta(hours=7)).date()].append(
+            row["product_id"]
+        )
     found = queries.approx_active_products(spark, data_dir).collect()
     assert {row[:2]: row.snapshots for row in found} == {day: len(ids) for day, ids in days.items()}
     for source, day, _, *estimates in found:
         for estimate, length in zip(estimates, (1, 28)):
-            exact = len({product for back in range(length) for product in days.get((source, day - timedelta(back)), [])})
+            exact = len(
+                {
+                    product
+                    for back in range(length)
+                    for product in days.get((source, day - timedelta(back)), [])
+                }
+            )
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
@@ -35,9 +44,13 @@ def test_price_quantiles(spark, data_dir):
     groups = defaultdict(list)
     for row in load_tables(data_dir)["product_api"]:
         if row["price"] and row["price"] > 0:
-            groups[row["source_name"], field(parse(row["data"]), "category_name", str, "")].append(row["price"])
+            groups[row["source_name"], field(parse(row["data"]), "category_name", str, "")].append(
+                row["price"]
+            )
     found = queries.approx_price_quantiles(spark, data_dir).collect()
-    assert {row[:2]: row.snapshots for row in found} == {group: len(prices) for group, prices in groups.items()}
+    assert {row[:2]: row.snapshots for row in found} == {
+        group: len(prices) for group, prices in groups.items()
+    }
     for source, category, count, *estimates in found:
         prices = groups[source, category]
         assert estimates == sorted(estimates) and set(estimates) <= set(prices)
@@ -85,4 +98,6 @@ def test_the_key_summary_takes_a_few_bytes_per_key(spark, large_dir, tmp_path):
 
 def test_the_bounded_filter_loses_and_invents_no_state(spark, data_dir):
     found = stream_snapshot_dedup_bounded(spark, data_dir)
-    assert tuples(found, *SNAPSHOT_KEY) == sorted(whole_keys(accepted_states(load_tables(data_dir))))
+    assert (
+        tuples(found, *SNAPSHOT_KEY) == sorted(whole_keys(accepted_states(load_tables(data_dir))))
+    )

@@ -12,14 +12,35 @@ from tests.helpers import at, frame, tuples
 
 def test_weeks_without_a_chain_of_shared_products_get_no_index(spark):
     seen = [("a", 0, 100), ("a", 1, 110), ("b", 1, 50), ("b", 3, 100), ("c", 2, 7)]
-    rows = [dict(id=no, product_id=key, source_name="s", price=Decimal(price), created_at=at(168 * week)) for no, (key, week, price) in enumerate(seen)]
-    found = tuples(panel_index(frame(spark, "product_api", rows)), "week_start", F.round("price_index", 6))
+    rows = [
+        dict(
+            id=no, product_id=key, source_name="s", price=Decimal(price), created_at=at(168 * week)
+        )
+        for no, (key, week, price) in enumerate(seen)
+    ]
+    found = tuples(
+        panel_index(frame(spark, "product_api", rows)), "week_start", F.round("price_index", 6)
+    )
     assert [index for _, index in found] == [100, 110, None, 220]
 
 
 def test_price_gaps_compare_the_cheapest_current_offers(spark):
     code = "2000000000001"
-    variants = {"sku": "2000000000002", "variant": {"variants": [{"barcode": code, "price": 0}, {"barcode": code, "price": 80}]}}
-    offers = [("a2", "site_a", 10, {"sku": code}), ("a2", "site_a", 90, {"sku": code}), ("a1", "site_a", 90, {"sku": code}), ("a3", "site_a", 5, {"sku": "2000000000002"}), ("b", "site_b", 1, variants)]
-    rows = [(no, key, "s", shop, json.dumps(data), Decimal(price), 1, at(no)) for no, (key, shop, price, data) in enumerate(offers)]
-    assert tuples(price_gaps(frame(spark, "product_api", rows))) == [(code, "a1", 90, "b", 80, -10, "site_b")]
+    variants = {
+        "sku": "2000000000002",
+        "variant": {"variants": [{"barcode": code, "price": 0}, {"barcode": code, "price": 80}]},
+    }
+    offers = [
+        ("a2", "site_a", 10, {"sku": code}),
+        ("a2", "site_a", 90, {"sku": code}),
+        ("a1", "site_a", 90, {"sku": code}),
+        ("a3", "site_a", 5, {"sku": "2000000000002"}),
+        ("b", "site_b", 1, variants),
+    ]
+    rows = [
+        (no, key, "s", shop, json.dumps(data), Decimal(price), 1, at(no))
+        for no, (key, shop, price, data) in enumerate(offers)
+    ]
+    assert tuples(price_gaps(frame(spark, "product_api", rows))) == [
+        (code, "a1", 90, "b", 80, -10, "site_b")
+    ]

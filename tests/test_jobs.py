@@ -62,7 +62,10 @@ def assert_consistent(store):
     for table, row_id in PRIMARY_KEYS.items():
         ids = tuples(store.read(table), row_id)
         assert len(ids) == len(set(ids))
-    stored = Counter(tuples(store.read("listing_api"), "session_id") + tuples(store.read("product_api"), "session_id"))
+    stored = Counter(
+        tuples(store.read("listing_api"), "session_id")
+        + tuples(store.read("product_api"), "session_id")
+    )
     for session_id, total in tuples(store.read("crawl_sessions"), "session_id", "total_products"):
         assert total == stored[(session_id,)]
 
@@ -88,34 +91,49 @@ def test_an_empty_brand_list_writes_nothing(filled, brands, read):
     before, nobody = filled.current().number, brands.limit(0)
     assert refresh.refresh_listings(filled, nobody, read("listing_pages")).isEmpty()
     assert refresh.refresh_products(filled, nobody, read("product_pages")).isEmpty()
-    assert refresh.refresh_all(filled, nobody, read("product_pages"), read("review_responses")).isEmpty()
+    assert refresh.refresh_all(
+        filled, nobody, read("product_pages"), read("review_responses")
+    ).isEmpty()
     assert filled.current().number == before and not summaries(filled)
 
 
 def test_a_stopped_product_run_is_finished_by_the_next(filled, brands, read, awkward_dir):
     start, pages = filled.current(), read("product_pages")
     with pytest.raises(RunStopped):
-        refresh.refresh_products(filled, brands, pages, batches_per_commit=1, should_stop=lambda done: True)
+        refresh.refresh_products(
+            filled, brands, pages, batches_per_commit=1, should_stop=lambda done: True
+        )
     refresh.refresh_products(filled, brands, pages, batches_per_commit=1)
     expected = list(plain_refresh.product_refresh_job(load_tables(awkward_dir)))
-    assert_same_rows(filled.read("product_api", since=start).select(*SNAPSHOT_KEY, "fetch_id"), expected)
+    assert_same_rows(
+        filled.read("product_api", since=start).select(*SNAPSHOT_KEY, "fetch_id"), expected
+    )
 
     stopped, finished = summaries(filled)
     assert (stopped["status"], stopped["brands"]) == ("failed", {"processed": 5, "failed": 4})
     assert stopped["pages_inserted"]["total"] + finished["pages_inserted"]["total"] == len(expected)
-    assert finished["pages_parsed"]["total"] == finished["pages_inserted"]["total"] + finished["pages_duplicate"]["total"]
+    assert finished[
+        "pages_parsed"
+    ]["total"] == finished["pages_inserted"]["total"] + finished["pages_duplicate"]["total"]
     rejected = tuples(filled.read("rejected_pages"), "fetch_id", "reason")
-    assert len(set(rejected)) == len(rejected) and set(dict(rejected).values()) == {"no_product_object", "unreadable_price"}
+    assert len(set(rejected)) == len(rejected) and set(dict(rejected).values()) == {
+        "no_product_object",
+        "unreadable_price",
+    }
     assert_consistent(filled)
 
 
 def test_an_error_closes_the_sessions_as_failed_and_keeps_finished_work(filled, brands, read):
     start = filled.current()
-    broken = read("review_responses").withColumn("body", F.raise_error(F.concat(F.lit("lost "), "fetch_id")).cast("string"))
+    broken = read("review_responses").withColumn(
+        "body", F.raise_error(F.concat(F.lit("lost "), "fetch_id")).cast("string")
+    )
     with pytest.raises(Exception, match="lost"):
         refresh.refresh_all(filled, brands, read("product_pages"), broken)
     (summary,) = summaries(filled)
-    own = filled.read("crawl_sessions").where(F.col("session_id").isin(*summary["sessions"].values()))
+    own = filled.read("crawl_sessions").where(
+        F.col("session_id").isin(*summary["sessions"].values())
+    )
     assert tuples(own, "status") == [("failed",), ("failed",)]
     assert filled.read("product_api", since=start).count() == summary["pages_inserted"]["total"] > 0
     assert filled.read("review_api", since=start).isEmpty()
@@ -134,16 +152,43 @@ def test_review_run(spark, filled, read):
 
 
 def test_stored_product_documents(spark, store):
-    variants = [{"id": 1, "title": "S", "sku": "a", "barcode": "1", "available": True, "price": 22300000, "inventory_quantity": 4}, {}]
-    embedded = {"id": 9, "title": "Balm }", "vendor": "Lumi", "price_min": 22300000, "compare_at_price_min": 27900000, "variants": variants}
-    page_a = f'<script>window.F1GENZ_vars = {{product: {{data: {json.dumps(embedded)}}}}}</script><p class="bottomloopend21">Sold 31'
+    variants = [
+        {
+            "id": 1,
+            "title": "S",
+            "sku": "a",
+            "barcode": "1",
+            "available": True,
+            "price": 22300000,
+            "inventory_quantity": 4,
+        },
+        {},
+    ]
+    embedded = {
+        "id": 9,
+        "title": "Balm }",
+        "vendor": "Lumi",
+        "price_min": 22300000,
+        "compare_at_price_min": 27900000,
+        "variants": variants,
+    }
+    page_a = (
+        f"<script>window.F1GENZ_vars = {{product: {{data: {json.dumps(embedded)}}}}}</script>"
+        '<p class="bottomloopend21">Sold 31'
+    )
     page_b = (
-        '<h1 class="page-product-info-title">Gloss</h1><p class="page-product-info-newprice"><span>369.000₫</span></p>'
+        '<h1 class="page-product-info-title">Gloss</h1>'
+        '<p class="page-product-info-newprice"><span>369.000₫</span></p>'
         '<select id="product-select"><option data-sku="s" data-max="7">One</select>'
     )
     listings = [
         dict(listing_id=1, source_name="site_a", product_id="9", data='{"url": "/products/balm"}'),
-        dict(listing_id=2, source_name="site_b", product_id="site_b-12", data='{"url": "products/gloss"}'),
+        dict(
+            listing_id=2,
+            source_name="site_b",
+            product_id="site_b-12",
+            data='{"url": "products/gloss"}',
+        ),
     ]
     pages = [
         (1, "site_a", "https://shop-a.example/products/balm", 200, page_a, at()),
@@ -151,19 +196,74 @@ def test_stored_product_documents(spark, store):
     ]
     with store.change() as change:
         change.append("listing_api", frame(spark, "listing_api", listings))
-    added = refresh.refresh_products(store, frame(spark, "brand string, batch_no int", [("Lumi", 1)]), frame(spark, "product_pages", pages))
+    added = refresh.refresh_products(
+        store,
+        frame(spark, "brand string, batch_no int", [("Lumi", 1)]),
+        frame(spark, "product_pages", pages),
+    )
     balm, gloss = [json.loads(data) for _, data in tuples(added, "id", "data")]
 
     assert balm.pop("variant") == {
         "has_variants": True,
         "options": [],
         "variants": [
-            dict(id=1, title="S", sku="a", barcode="1", available=True, price=223000, final_price="223.000 ₫", market_price="0.000 ₫", qty=4, old_qty=0),
-            dict(id=None, title="", sku=None, barcode=None, available=False, price=0, final_price="0.000 ₫", market_price="0.000 ₫", qty=0, old_qty=0),
+            dict(
+                id=1,
+                title="S",
+                sku="a",
+                barcode="1",
+                available=True,
+                price=223000,
+                final_price="223.000 ₫",
+                market_price="0.000 ₫",
+                qty=4,
+                old_qty=0,
+            ),
+            dict(
+                id=None,
+                title="",
+                sku=None,
+                barcode=None,
+                available=False,
+                price=0,
+                final_price="0.000 ₫",
+                market_price="0.000 ₫",
+                qty=0,
+                old_qty=0,
+            ),
         ],
     }
-    assert balm == dict(id=9, sku=None, name="Balm }", url="", brand={"name": "Lumi"}, category_name="", price=223000, final_price="223.000 ₫", market_price="279.000 ₫", discount_market_percent=-20, bought=31, can_buy=False, is_saleable=False)
-    assert gloss == dict(id=12, sku="s", name="Gloss", url="gloss", brand={"name": ""}, price=369000, final_price="369.000₫", market_price="0.000₫", discount_market_percent=0, bought=0, can_buy=True, is_saleable=True, qty=7, max_order=0)
+    assert balm == dict(
+        id=9,
+        sku=None,
+        name="Balm }",
+        url="",
+        brand={"name": "Lumi"},
+        category_name="",
+        price=223000,
+        final_price="223.000 ₫",
+        market_price="279.000 ₫",
+        discount_market_percent=-20,
+        bought=31,
+        can_buy=False,
+        is_saleable=False,
+    )
+    assert gloss == dict(
+        id=12,
+        sku="s",
+        name="Gloss",
+        url="gloss",
+        brand={"name": ""},
+        price=369000,
+        final_price="369.000₫",
+        market_price="0.000₫",
+        discount_market_percent=0,
+        bought=0,
+        can_buy=True,
+        is_saleable=True,
+        qty=7,
+        max_order=0,
+    )
 
 
 def test_write_calls_are_applied_once(filled, read, awkward_dir):
@@ -171,8 +271,12 @@ def test_write_calls_are_applied_once(filled, read, awkward_dir):
     apply_calls(filled, calls.where("call_id <= 400"))
     apply_calls(filled, calls)
     ledger = filled.read("call_outcomes")
-    assert_same_rows(ledger.drop("offered_rows"), plain_ingest.store_write_job(load_tables(awkward_dir)))
-    assert_same_rows(filled.read("rejected_calls"), plain_ingest.call_validation(load_tables(awkward_dir)))
+    assert_same_rows(
+        ledger.drop("offered_rows"), plain_ingest.store_write_job(load_tables(awkward_dir))
+    )
+    assert_same_rows(
+        filled.read("rejected_calls"), plain_ingest.call_validation(load_tables(awkward_dir))
+    )
     listings = summarize(ledger).where("kind = 'listing'").first()
     assert listings.calls - listings.rejected_calls == listings.seen_rows > listings.inserted_rows
 
@@ -193,12 +297,29 @@ def test_a_return_to_an_old_price_is_kept_only_in_the_change_history(spark, fill
     calls = frame(
         spark,
         "store_calls",
-        [(no, "product", "s1", "site_a", "new", None, None, f'{{"price": {price}, "bought": 1}}', at(no)) for no, price in enumerate([10, 12, 10, 10])],
+        [
+            (
+                no,
+                "product",
+                "s1",
+                "site_a",
+                "new",
+                None,
+                None,
+                f'{{"price": {price}, "bought": 1}}',
+                at(no),
+            )
+            for no, price in enumerate([10, 12, 10, 10])
+        ],
     )
     states.append_changes(filled, calls.where("call_id < 2"))
     states.append_changes(filled, calls)
     apply_calls(filled, calls)
-    assert tuples(filled.read("snapshot_changes"), "call_id", "previous_price") == [(0, None), (1, Decimal(10)), (2, Decimal(12))]
+    assert tuples(filled.read("snapshot_changes"), "call_id", "previous_price") == [
+        (0, None),
+        (1, Decimal(10)),
+        (2, Decimal(12)),
+    ]
     assert tuples(filled.read("product_api").where("product_id = 'new'"), "call_id") == [(0,), (1,)]
 
 
@@ -213,7 +334,15 @@ def test_a_return_to_an_old_price_is_kept_only_in_the_change_history(spark, fill
         lambda store, read: maintenance.delete_sessions(store, F.col("status") == "failed"),
         lambda store, read: set_up_store(store, {table: read(table) for table in PRIMARY_KEYS}),
     ],
-    ids=["session calls", "changes", "catalogue", "backfill", "cleanup", "delete sessions", "setup"],
+    ids=[
+        "session calls",
+        "changes",
+        "catalogue",
+        "backfill",
+        "cleanup",
+        "delete sessions",
+        "setup",
+    ],
 )
 def test_a_second_run_changes_nothing_and_no_review_is_orphaned(filled, read, job):
     orphaned = tuples(orphans(read("review_api"), read("product_api")))
@@ -221,25 +350,35 @@ def test_a_second_run_changes_nothing_and_no_review_is_orphaned(filled, read, jo
     after_first = contents(filled)
     job(filled, read)
     assert contents(filled) == after_first
-    assert set(tuples(orphans(filled.read("review_api"), filled.read("product_api")))) <= set(orphaned)
+    assert (
+        set(tuples(orphans(filled.read("review_api"), filled.read("product_api")))) <= set(orphaned)
+    )
 
 
 def test_setup_leaves_a_store_that_obeys_the_rules(spark, store, read):
     set_up_store(store, {table: read(table) for table in PRIMARY_KEYS})
-    assert rules.violations(rules.check_tables({table: store.read(table) for table in PRIMARY_KEYS})).isEmpty()
+    assert rules.violations(
+        rules.check_tables({table: store.read(table) for table in PRIMARY_KEYS})
+    ).isEmpty()
     assert_consistent(store)
     assert {"product_api", "rejected_rows", "price_history"} <= set(register_views(store))
     assert spark.sql("select * from orphan_reviews").isEmpty()
-    assert spark.sql("select * from crawl_sessions where isnull(duration_s) != isnull(finished_at)").isEmpty()
+    assert spark.sql(
+        "select * from crawl_sessions where isnull(duration_s) != isnull(finished_at)"
+    ).isEmpty()
     rejected = spark.sql("select * from rejected_rows where row_id = 's3'").first()
     assert (rejected.reason, json.loads(rejected.record)["status"]) == ("bad_status", "FAILED")
     assert backfill_urls(store).where("changed").isEmpty()
 
 
 def test_brand_report(spark, tmp_path):
-    page = "".join(f'<input data-filter="(vendor:product={name})">' for name in ["Ôra", "zed", "Zed", "Zed"])
+    page = "".join(
+        f'<input data-filter="(vendor:product={name})">' for name in ["Ôra", "zed", "Zed", "Zed"]
+    )
     build_catalogue(frame(spark, "brand_pages", []), str(tmp_path))
-    build_catalogue(frame(spark, "brand_pages", [(1, "site_a", "/", 200, page, at())]), str(tmp_path))
+    build_catalogue(
+        frame(spark, "brand_pages", [(1, "site_a", "/", 200, page, at())]), str(tmp_path)
+    )
     (report,) = Path(current_edition(spark, str(tmp_path))).glob("part-*")
     assert [line for line in report.read_text("utf-8").splitlines() if line.strip("=-")] == [
         "SITE_A (3 brands)",

@@ -30,7 +30,7 @@ def report(folder, model):
 
 
 def histories(data_dir, column):
-    """Per product, its snapshots with a positive ``column``: up to four weeks before the end, and later."""
+    """Per product, its snapshots with a positive ``column`` before and in the last four weeks."""
     snapshots = in_time_order(load_tables(data_dir)["product_api"])
     found = defaultdict(lambda: ([], []))
     for row in snapshots:
@@ -41,9 +41,14 @@ def histories(data_dir, column):
 
 
 def test_categories_are_right_for_most_held_out_products(spark, large_dir, tmp_path):
-    found = text.predict_categories(read_table(spark, large_dir, "product_api"), str(tmp_path)).collect()
+    found = text.predict_categories(
+        read_table(spark, large_dir, "product_api"), str(tmp_path)
+    ).collect()
     right = [row.predicted_category == row.known_category for row in found if row.held_out]
-    assert report(tmp_path, "categories") == {"rows": len(right), "accuracy": pytest.approx(np.mean(right))}
+    assert report(tmp_path, "categories") == {
+        "rows": len(right),
+        "accuracy": pytest.approx(np.mean(right)),
+    }
     assert np.mean(right) > 0.8
 
 
@@ -52,15 +57,39 @@ def test_every_named_product_gets_a_training_category(spark, data_dir):
     for row in latest(load_tables(data_dir)["product_api"]).values():
         known = field(parse(row["data"]), "category_name", str) or None
         if field(parse(row["data"]), "name", str):
-            expected.append(dict(row, known_category=known, held_out=bool(known) and row["product_id"][-1] in "05"))
+            expected.append(
+                dict(
+                    row,
+                    known_category=known,
+                    held_out=bool(known) and row["product_id"][-1] in "05",
+                )
+            )
     assert_same_rows(found.drop("predicted_category"), expected)
-    trained_on = {(row["known_category"],) for row in expected if row["known_category"] and not row["held_out"]}
+    trained_on = {
+        (row["known_category"],)
+        for row in expected
+        if row["known_category"] and not row["held_out"]
+    }
     assert set(tuples(found, "predicted_category")) <= trained_on
 
 
 def test_categories_ignore_case_and_unicode_form_and_held_out_labels(spark, tmp_path):
-    products = [("1", "Crème", "Face"), ("2", "Gloss", "Lips"), ("3", "Gloss", "Lips"), ("5", "crème", "Secret"), ("6", unicodedata.normalize("NFD", "CRÈME"), "")]
-    rows = [dict(id=int(key), product_id=key, created_at=at(), data=json.dumps(dict(name=name, category_name=category))) for key, name, category in products]
+    products = [
+        ("1", "Crème", "Face"),
+        ("2", "Gloss", "Lips"),
+        ("3", "Gloss", "Lips"),
+        ("5", "crème", "Secret"),
+        ("6", unicodedata.normalize("NFD", "CRÈME"), ""),
+    ]
+    rows = [
+        dict(
+            id=int(key),
+            product_id=key,
+            created_at=at(),
+            data=json.dumps(dict(name=name, category_name=category)),
+        )
+        for key, name, category in products
+    ]
     found = text.predict_categories(frame(spark, "product_api", rows), str(tmp_path))
     assert tuples(found, "product_id", "predicted_category")[3:] == [("5", "Face"), ("6", "Face")]
     untrained = text.predict_categories(frame(spark, "product_api", rows[3:]), str(tmp_path))
@@ -68,15 +97,28 @@ def test_categories_ignore_case_and_unicode_form_and_held_out_labels(spark, tmp_
 
 
 def test_complaints_outscore_other_held_out_ratings(spark, sample_dir, tmp_path):
-    found = text.score_complaints(read_table(spark, sample_dir, "review_api"), str(tmp_path)).collect()
+    found = text.score_complaints(
+        read_table(spark, sample_dir, "review_api"), str(tmp_path)
+    ).collect()
     quality = auc([row for row in found if row.held_out and row.complaint is not None], "complaint")
     assert all(0 <= row.score <= 1 for row in found)
-    assert quality > 0.9 and report(tmp_path, "complaints")["auc"] == pytest.approx(quality, abs=0.005)
+    assert (
+        quality > 0.9 and report(tmp_path, "complaints")["auc"] == pytest.approx(quality, abs=0.005)
+    )
 
 
 def test_complaint_scores_are_neutral_if_only_held_out_ratings_complain(spark, tmp_path):
-    ratings = [dict(id=1, rate=5, content="good"), dict(id=5, rate=1, content="bad"), dict(id=6, rate=0, content="!"), dict(id=7, rate=1, content="")]
-    reviews = frame(spark, "review_api", [dict(id=1, product_id="p", created_at=at(), data=json.dumps({"list_ratings": ratings}))])
+    ratings = [
+        dict(id=1, rate=5, content="good"),
+        dict(id=5, rate=1, content="bad"),
+        dict(id=6, rate=0, content="!"),
+        dict(id=7, rate=1, content=""),
+    ]
+    reviews = frame(
+        spark,
+        "review_api",
+        [dict(id=1, product_id="p", created_at=at(), data=json.dumps({"list_ratings": ratings}))],
+    )
     assert tuples(text.score_complaints(reviews, str(tmp_path))) == [
         ("p", 1, False, False, 0.5),
         ("p", 5, True, True, 0.5),
@@ -90,13 +132,32 @@ def test_topics_recover_planted_themes(spark):
     themes = {brand: [f"{brand}{no}" for no in range(60)] for brand in ("scent", "parcel", "price")}
 
     def page(words):
-        return json.dumps({"list_ratings": [dict(id=no, content=" ".join(["the", *draw.choices(words, k=9)])) for no in range(200)]})
+        return json.dumps(
+            {
+                "list_ratings": [
+                    dict(id=no, content=" ".join(["the", *draw.choices(words, k=9)]))
+                    for no in range(200)
+                ]
+            }
+        )
 
-    reviews = [dict(id=no, product_id=brand, created_at=at(), data=page(words)) for no, (brand, words) in enumerate(themes.items())]
-    listings = [dict(product_id=brand, data=json.dumps({"brand": {"name": brand.upper()}})) for brand in themes]
-    found = topic_shares(frame(spark, "review_api", reviews), frame(spark, "listing_api", listings), topics=6).collect()
+    reviews = [
+        dict(id=no, product_id=brand, created_at=at(), data=page(words))
+        for no, (brand, words) in enumerate(themes.items())
+    ]
+    listings = [
+        dict(product_id=brand, data=json.dumps({"brand": {"name": brand.upper()}}))
+        for brand in themes
+    ]
+    found = topic_shares(
+        frame(spark, "review_api", reviews), frame(spark, "listing_api", listings), topics=6
+    ).collect()
     for brand in themes:
-        own_topics = [row for row in found if row.brand == brand and set(row.top_words.split()) <= set(themes[brand])]
+        own_topics = [
+            row
+            for row in found
+            if row.brand == brand and set(row.top_words.split()) <= set(themes[brand])
+        ]
         assert sum(row.share for row in own_topics) > 0.8
 
 
@@ -109,9 +170,15 @@ def test_a_brands_topic_shares_add_up(spark, data_dir):
 def test_actual_sales(spark, data_dir):
     expected = []
     for product_id, (known, later) in histories(data_dir, "bought").items():
-        if len(known) >= 2 and later and (span := later[-1]["created_at"] - known[-1]["created_at"]) >= timedelta(hours=24):
+        if (
+            len(known) >= 2
+            and later
+            and (span := later[-1]["created_at"] - known[-1]["created_at"]) >= timedelta(hours=24)
+        ):
             rise = max(0, later[-1]["bought"] - known[-1]["bought"])
-            expected.append(dict(product_id=product_id, actual_units=rise * (timedelta(weeks=4) / span)))
+            expected.append(
+                dict(product_id=product_id, actual_units=rise * (timedelta(weeks=4) / span))
+            )
     found = queries.sales_forecast(spark, data_dir)
     assert_same_rows(found.drop("predicted_units"), expected)
     assert all(0 <= units < math.inf for (units,) in tuples(found, "predicted_units"))
@@ -127,7 +194,11 @@ def test_the_sales_forecast_beats_the_median(spark, large_dir, tmp_path):
 
 def test_actual_price_changes(spark, data_dir):
     expected = [
-        dict(product_id=product_id, last_price=known[-1]["price"], changed=any(row["price"] != known[-1]["price"] for row in later))
+        dict(
+            product_id=product_id,
+            last_price=known[-1]["price"],
+            changed=any(row["price"] != known[-1]["price"] for row in later),
+        )
         for product_id, (known, later) in histories(data_dir, "price").items()
         if known and later
     ]
@@ -137,26 +208,51 @@ def test_actual_price_changes(spark, data_dir):
 
 
 def test_changed_products_outscore_the_others(spark, large_dir, tmp_path):
-    found = forecasts.backtest_price_changes(read_table(spark, large_dir, "product_api"), str(tmp_path))
+    found = forecasts.backtest_price_changes(
+        read_table(spark, large_dir, "product_api"), str(tmp_path)
+    )
     quality = auc(found.collect(), "changed")
-    assert quality > 0.78 and report(tmp_path, "price-changes")["auc"] == pytest.approx(quality, abs=0.005)
+    assert quality > 0.78 and report(tmp_path, "price-changes")["auc"] == pytest.approx(
+        quality, abs=0.005
+    )
 
 
-@pytest.mark.parametrize("predict, column", [(forecasts.forecast_sales, "predicted_units"), (forecasts.score_price_changes, "score")])
-def test_predictions_do_not_depend_on_what_came_after_the_cutoff(spark, sample_dir, predict, column):
+@pytest.mark.parametrize(
+    "predict, column",
+    [(forecasts.forecast_sales, "predicted_units"), (forecasts.score_price_changes, "score")],
+)
+def test_predictions_do_not_depend_on_what_came_after_the_cutoff(
+    spark, sample_dir, predict, column
+):
     snapshots = read_table(spark, sample_dir, "product_api")
     altered = forecasts.with_hour(snapshots, forecasts.HORIZON_HOURS).withColumns(
         {name: F.expr(f"if(hour > 0, int(id), {name})") for name in ("price", "bought")}
     )
-    found, again = (predict(rows, forecasts.HORIZON_HOURS).select("product_id", column) for rows in (snapshots, altered))
+    found, again = (
+        predict(rows, forecasts.HORIZON_HOURS).select("product_id", column)
+        for rows in (snapshots, altered)
+    )
     assert dict(tuples(found)) == pytest.approx(dict(tuples(again)), abs=1e-6)
 
 
 def test_outlooks_cover_every_product_with_enough_history(spark, data_dir):
-    counted = sorted((key,) for key, (known, later) in histories(data_dir, "bought").items() if len(known + later) >= 2)
+    counted = sorted(
+        (key,)
+        for key, (known, later) in histories(data_dir, "bought").items()
+        if len(known + later) >= 2
+    )
     priced = sorted((key,) for key in histories(data_dir, "price"))
-    assert tuples(queries.sales_outlook(spark, data_dir).where("predicted_units >= 0"), "product_id") == counted
-    assert tuples(queries.price_change_outlook(spark, data_dir).where("score between 0 and 1"), "product_id") == priced
+    assert (
+        tuples(queries.sales_outlook(spark, data_dir).where("predicted_units >= 0"), "product_id")
+        == counted
+    )
+    assert (
+        tuples(
+            queries.price_change_outlook(spark, data_dir).where("score between 0 and 1"),
+            "product_id",
+        )
+        == priced
+    )
 
 
 def test_segments(spark, data_dir):
@@ -168,7 +264,10 @@ def test_segments(spark, data_dir):
                 product_id=product_id,
                 log_price=math.log(rows[-1]["price"]),
                 log_sold=math.log1p(max(0, *[row["bought"] or 0 for row in rows])),
-                discount_share=sum(field(parse(row["data"]), "discount_market_percent", int, 0) < 0 for row in rows) / len(rows),
+                discount_share=sum(
+                    field(parse(row["data"]), "discount_market_percent", int, 0) < 0 for row in rows
+                )
+                / len(rows),
             )
         )
     found = queries.product_segments(spark, data_dir)

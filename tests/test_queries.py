@@ -1,4 +1,4 @@
-"""Every query with an exact answer, against DuckDB or a plain Python version, on three data sets."""
+"""Every query with an exact answer, against DuckDB or plain Python, on three data sets."""
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -40,7 +40,10 @@ def results(request, spark):
         return spark.createDataFrame(result.toArrow(), result.schema)
 
     selected = [
-        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["data_dir"] + "_dir"))
+        (
+            item.callspec.params["name"],
+            request.getfixturevalue(item.callspec.params["data_dir"] + "_dir"),
+        )
         for item in request.session.items
         if item.cls is request.cls
     ]
@@ -52,7 +55,10 @@ def results(request, spark):
 class TestExactAnswers:
     @pytest.mark.parametrize("name", sorted(SQL))
     def test_agrees_with_sql(self, results, data_dir, name):
-        result, expected = results[name, data_dir].result(), run_sql(data_dir, SQL[name].read_text("utf-8"))
+        result, expected = (
+            results[name, data_dir].result(),
+            run_sql(data_dir, SQL[name].read_text("utf-8")),
+        )
         assert all(list(row) == result.columns for row in expected[:1])
         assert_same_rows(result, expected)
 

@@ -23,7 +23,16 @@ def plan(spark, awkward_dir, setting, capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["price_history", "price_periods", "price_outliers", "duplicate_snapshots", "review_snapshot_asof", "review_resume_points", "session_totals", "product_coverage"],
+    [
+        "price_history",
+        "price_periods",
+        "price_outliers",
+        "duplicate_snapshots",
+        "review_snapshot_asof",
+        "review_resume_points",
+        "session_totals",
+        "product_coverage",
+    ],
 )
 def test_documents_are_not_read_unless_needed(plan, name):
     assert not re.search(r"ReadSchema: \S*data:", plan(name))
@@ -36,7 +45,18 @@ def test_filters_reach_the_scan(plan):
 
 @pytest.mark.parametrize(
     "name",
-    ["latest_snapshots", "snapshot_field_changes", "discount_claim_check", "weekly_brand_sales", "snapshot_column_drift", "cross_site_price_gaps", "product_rating_summary", "listings_by_brand", "product_variants_site_a", "page_parse_outcomes"],
+    [
+        "latest_snapshots",
+        "snapshot_field_changes",
+        "discount_claim_check",
+        "weekly_brand_sales",
+        "snapshot_column_drift",
+        "cross_site_price_gaps",
+        "product_rating_summary",
+        "listings_by_brand",
+        "product_variants_site_a",
+        "page_parse_outcomes",
+    ],
 )
 def test_documents_are_parsed_once_in_the_jvm_and_nothing_is_paired_blindly(plan, name):
     text = plan(name)

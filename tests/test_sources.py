@@ -56,8 +56,14 @@ def test_publishing_again_replaces_the_current_edition(spark, tmp_path):
 def test_brand_file(spark, tmp_path):
     path = tmp_path / "wanted.txt"
     assert read_brand_file(spark, str(path)).isEmpty()
-    path.write_bytes("﻿# list\r\nZed\r\n\n  Pia's Lab \nÔra\rZed\nzed".encode())
-    assert tuples(wanted_brands(read_brand_file(spark, str(path)), batch_size=3), "brand_no", "brand", "batch_no", "slug") == [
+    path.write_bytes("\ufeff# list\r\nZed\r\n\n  Pia's Lab \nÔra\rZed\nzed".encode())
+    assert tuples(
+        wanted_brands(read_brand_file(spark, str(path)), batch_size=3),
+        "brand_no",
+        "brand",
+        "batch_no",
+        "slug",
+    ) == [
         (1, "Zed", 1, "zed"),
         (2, "Pia's Lab", 1, "pias-lab"),
         (3, "Ôra", 1, "ôra"),

@@ -36,18 +36,25 @@ class Landing:
         os.utime(path, (self.files, self.files))
 
     def catch_up(self):
-        streams = [read_landing(self.store.spark, str(self.folder / table), table, 1) for table in self.tables]
+        streams = [
+            read_landing(self.store.spark, str(self.folder / table), table, 1)
+            for table in self.tables
+        ]
         query = self.job(self.store, *streams)
         query.awaitTermination()
         return query
 
     def lose_last_acknowledgement(self):
         """Go on with a copy of the store as it was just before Spark marked the last batch done."""
-        last = max(Path(self.store.root).glob("_streams/*/commits/[0-9]*"), key=lambda path: int(path.name))
+        last = max(
+            Path(self.store.root).glob("_streams/*/commits/[0-9]*"), key=lambda path: int(path.name)
+        )
         copy = shutil.copytree(
             self.store.root,
             self.folder / "after-crash",
-            ignore=lambda folder, _: [last.name, f".{last.name}.crc"] if Path(folder) == last.parent else [],
+            ignore=lambda folder, _: [last.name, f".{last.name}.crc"]
+            if Path(folder) == last.parent
+            else [],
         )
         self.store = Store(self.store.spark, str(copy))
 
@@ -55,7 +62,9 @@ class Landing:
         """Deliver each table in three parts, with a crash after the second. Returns the store."""
         for part in range(3):
             for table in self.tables:
-                rows = sorted(load_tables(data_dir)[table], key=lambda row: next(iter(row.values())))
+                rows = sorted(
+                    load_tables(data_dir)[table], key=lambda row: next(iter(row.values()))
+                )
                 first, last = len(rows) * part // 3, len(rows) * (part + 1) // 3
                 self.deliver(table, rows[first:last] + (rows[:first:5] if redeliver else []))
             if part == 1:
@@ -66,7 +75,9 @@ class Landing:
 
 
 def sql_twin(data_dir, name):
-    return run_sql(data_dir, (Path(shelfwatch.streaming.__file__).parent / "sql" / f"{name}.sql").read_text())
+    return run_sql(
+        data_dir, (Path(shelfwatch.streaming.__file__).parent / "sql" / f"{name}.sql").read_text()
+    )
 
 
 @pytest.fixture
@@ -79,47 +90,79 @@ def linked(store, awkward_dir):
 
 def test_calls(linked, tmp_path, awkward_dir):
     start, tables = linked.current(), load_tables(awkward_dir)
-    store = Landing(linked, tmp_path, ingest.ingest_calls, "store_calls").run_with_a_crash(awkward_dir, redeliver=True)
+    store = Landing(linked, tmp_path, ingest.ingest_calls, "store_calls").run_with_a_crash(
+        awkward_dir, redeliver=True
+    )
     for table, columns, expected in [
         ("home_api", ["data"], plain_ingest.stream_home_ingest),
-        ("listing_api", ["product_id", "brand_id", "product_url"], plain_ingest.stream_listing_ingest),
+        (
+            "listing_api",
+            ["product_id", "brand_id", "product_url"],
+            plain_ingest.stream_listing_ingest,
+        ),
         ("product_api", [*SNAPSHOT_KEY, "data"], plain_ingest.stream_snapshot_ingest),
         ("review_api", ["product_id", "pages", "data"], plain_ingest.review_page_insert),
         ("rejected_calls", ["reason"], plain_ingest.call_validation),
     ]:
-        assert_same_rows(store.read(table, since=start).select("call_id", *columns), expected(tables))
+        assert_same_rows(
+            store.read(table, since=start).select("call_id", *columns), expected(tables)
+        )
 
 
 def test_price_alerts(store, tmp_path, sample_dir):
-    store = Landing(store, tmp_path, prices.watch_prices, "product_api").run_with_a_crash(sample_dir)
+    store = Landing(store, tmp_path, prices.watch_prices, "product_api").run_with_a_crash(
+        sample_dir
+    )
     assert_same_rows(store.read("price_alerts"), sql_twin(sample_dir, "stream_price_changes"))
 
 
 def test_page_prices(store, tmp_path, awkward_dir):
-    store = Landing(store, tmp_path, prices.follow_page_prices, "product_pages").run_with_a_crash(awkward_dir, redeliver=True)
-    assert_same_rows(prices.PAGE_PRICES.read(store), plain_extraction.stream_page_prices(load_tables(awkward_dir)))
-    unparsed = sum(day["unparsed"] for day in plain_extraction.page_parse_outcomes(load_tables(awkward_dir)))
+    store = Landing(store, tmp_path, prices.follow_page_prices, "product_pages").run_with_a_crash(
+        awkward_dir, redeliver=True
+    )
+    assert_same_rows(
+        prices.PAGE_PRICES.read(store),
+        plain_extraction.stream_page_prices(load_tables(awkward_dir)),
+    )
+    unparsed = sum(
+        day["unparsed"] for day in plain_extraction.page_parse_outcomes(load_tables(awkward_dir))
+    )
     assert store.read("rejected_pages").count() == unparsed
 
 
 def test_session_counters(store, tmp_path, awkward_dir):
-    store = Landing(store, tmp_path, monitoring.count_session_rows, "listing_api", "product_api").run_with_a_crash(awkward_dir)
-    assert_same_rows(monitoring.SESSION_COUNTERS.read(store), sql_twin(awkward_dir, "stream_session_totals"))
+    store = Landing(
+        store, tmp_path, monitoring.count_session_rows, "listing_api", "product_api"
+    ).run_with_a_crash(awkward_dir)
+    assert_same_rows(
+        monitoring.SESSION_COUNTERS.read(store), sql_twin(awkward_dir, "stream_session_totals")
+    )
 
 
 def test_fetch_health(store, tmp_path, awkward_dir):
-    store = Landing(store, tmp_path, monitoring.watch_fetch_health, "product_pages").run_with_a_crash(awkward_dir, redeliver=True)
-    assert_same_rows(monitoring.FETCH_HEALTH.read(store), sql_twin(awkward_dir, "stream_fetch_health"))
+    store = Landing(
+        store, tmp_path, monitoring.watch_fetch_health, "product_pages"
+    ).run_with_a_crash(awkward_dir, redeliver=True)
+    assert_same_rows(
+        monitoring.FETCH_HEALTH.read(store), sql_twin(awkward_dir, "stream_fetch_health")
+    )
 
 
 def test_overdue_sessions(store, tmp_path, awkward_dir):
-    store = Landing(store, tmp_path, monitoring.watch_overdue_sessions, "session_calls").run_with_a_crash(awkward_dir, redeliver=True)
-    assert_same_rows(store.read("overdue_sessions"), sql_twin(awkward_dir, "stream_overdue_sessions"))
+    store = Landing(
+        store, tmp_path, monitoring.watch_overdue_sessions, "session_calls"
+    ).run_with_a_crash(awkward_dir, redeliver=True)
+    assert_same_rows(
+        store.read("overdue_sessions"), sql_twin(awkward_dir, "stream_overdue_sessions")
+    )
 
 
 def test_a_late_call_withdraws_an_overdue_session(store, tmp_path):
     landing = Landing(store, tmp_path, monitoring.watch_overdue_sessions, "session_calls")
-    landing.deliver("session_calls", [(1, "create", "a", "site_a", None, at(0)), (2, "create", "b", "site_a", None, at(4))])
+    landing.deliver(
+        "session_calls",
+        [(1, "create", "a", "site_a", None, at(0)), (2, "create", "b", "site_a", None, at(4))],
+    )
     landing.catch_up()
     assert tuples(store.read("overdue_sessions"), "session_id") == [("a",)]
     landing.deliver("session_calls", [(3, "complete", "a", None, None, at(3))])
@@ -139,14 +182,22 @@ def test_repeated_states_pass_at_most_once_a_day_and_are_forgotten(linked, tmp_p
     passed = defaultdict(list)
     for *key, sent_at in tuples(ingest.passed_calls(linked), *SNAPSHOT_KEY, "sent_at"):
         passed[tuple(key)].append(sent_at)
-    keys = {tuple(call[name] for name in SNAPSHOT_KEY) for call in plain_ingest.accepted_states(tables)}
+    keys = {
+        tuple(call[name] for name in SNAPSHOT_KEY) for call in plain_ingest.accepted_states(tables)
+    }
     assert set(passed) == {key for key in keys if None not in key}
-    assert all(later - earlier >= timedelta(hours=24) for times in passed.values() for earlier, later in pairwise(times))
+    assert all(
+        later - earlier >= timedelta(hours=24)
+        for times in passed.values()
+        for earlier, later in pairwise(times)
+    )
     assert all(state.numRowsTotal < len(passed) / 4 for state in query.lastProgress.stateOperators)
 
 
 def test_superseded_rows_are_folded_away(spark, store):
-    table = monitoring.KeyedTable("session_counters", ("session_id",), ("total_products",), fold_after=2)
+    table = monitoring.KeyedTable(
+        "session_counters", ("session_id",), ("total_products",), fold_after=2
+    )
     for total in (1, 3, 2):
         table.publish(store, spark.sql(f"select 's' as session_id, {total} as total_products"))
     assert tuples(store.read(table.name), "total_products") == [(3,)]
