@@ -1,5 +1,6 @@
 """Crawl sessions: opening and closing them, and counting what they stored."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from shelfwatch.sources.quarantine import quarantine
 from shelfwatch.sources.schemas import SESSION_STATUSES
 from shelfwatch.sources.store import Change, Store
 
+_COUNTED_TABLES = ["listing_api", "product_api"]
+
 
 def duration_until(end: Column) -> Column:
     """Seconds from a session's start."""
@@ -42,20 +45,15 @@ def with_totals(sessions: DataFrame, **tables: DataFrame) -> DataFrame:
     )
 
 
-def count_into_sessions(change: Change, *added: DataFrame) -> None:
-    """Raise ``total_products`` by newly stored rows. A linked export has no counters to keep."""
-    if not added or change.is_linked("crawl_sessions"):
+def count_into_sessions(change: Change, added: Mapping[str, DataFrame]) -> None:
+    """Raise ``total_products`` by new listings and snapshots. A linked export has no counters."""
+    counted = [added[table].select("session_id") for table in _COUNTED_TABLES if table in added]
+    if not counted or change.is_linked("crawl_sessions"):
         return
-    counts = (
-        reduce(DataFrame.unionByName, [rows.select("session_id") for rows in added])
-        .groupBy("session_id")
-        .count()
-    )
+    counts = reduce(DataFrame.union, counted).groupBy("session_id").count()
     sessions = change.read("crawl_sessions").join(counts, "session_id", "left")
-    change.replace(
-        "crawl_sessions",
-        sessions.withColumn("total_products", F.expr("total_products + coalesce(count, 0)")),
-    )
+    raised = F.expr("total_products + coalesce(count, 0)")
+    change.replace("crawl_sessions", sessions.withColumn("total_products", raised))
 
 
 def opened(creations: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def merge_into_catalogue(store: Store, calls: DataFrame) -> DataFrame:
     The catalogue starts as the latest snapshots. A call replaces a row only if it was sent after
     the row's ``as_of``, so late calls and second merges change nothing.
     """
-    if "catalogue" not in store.current().folders:
+    if not store.current().folders.get("catalogue"):
         with store.change() as change:
             states = change.read("product_api").select(*SNAPSHOT_KEY, "source_name", *TIME_ORDER)
             latest = latest_per_key(states, ["product_id"], TIME_ORDER)

@@ -1,7 +1,9 @@
 """Refresh jobs: bring a store up to date with what the fetcher has delivered.
 
 ``brands`` has the columns ``brand`` and ``batch_no``. An empty list ends a job without any write.
-Rows are stamped with the time of their fetch, and each job returns what it added.
+Rows are stamped with the time of their fetch, and each job returns what it added. A step commits
+its rows, quarantine and session counters together and stores only keys that the store lacks, so a
+job can be stopped and run again at any time.
 """
 
 from collections.abc import Callable
@@ -10,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.extraction.brands import directory_brands
-from shelfwatch.jobs import steps
-from shelfwatch.jobs.run import Run, RunStopped, crawl_run
+from shelfwatch.jobs.listing_step import store_listings
+from shelfwatch.jobs.product_step import ProductStep
+from shelfwatch.jobs.review_step import store_review_pages
+from shelfwatch.jobs.run import RunStopped, crawl_run
 from shelfwatch.plans.brands import in_one_batch, match_listings
 from shelfwatch.plans.reviews import PageChoice, pages_after_resume
 from shelfwatch.runtime import materialize
@@ -28,7 +32,7 @@ def refresh_listings(store: Store, brands: DataFrame, pages: DataFrame) -> DataF
     if not brand_count:
         return store.read("listing_api").limit(0)
     with crawl_run(store, "refresh-listings", brand_count) as run:
-        return steps.store_listings(run, brands, pages)
+        return store_listings(run, brands, pages)
 
 
 def refresh_products(
@@ -49,14 +53,12 @@ def refresh_products(
     if not brand_count:
         return store.read("product_api").limit(0)
     with crawl_run(store, "refresh-products", brand_count) as run:
-        paired = steps.pair_product_pages(store.read("listing_api"), brands, pages)
-        step, batch_no = batches_per_commit or batch_count, F.col("batch_no")
+        products = ProductStep(run, brands, pages)
+        step = batches_per_commit or batch_count
         for first in range(1, batch_count + 1, step):
             last = min(first + step - 1, batch_count)
-            steps.store_snapshots(run, paired, batch_no.between(first, last))
-            added = store.read("product_api", since=start)
-            steps.tally_product_pages(run, paired, batch_no <= last, added)
-            run.finished_brands = brands.where(batch_no <= last)
+            added = products.store_snapshots(first, last)
+            run.finished_brands = brands.where(F.col("batch_no") <= last)
             if should_stop(last):
                 raise RunStopped(f"Stopped after batch {last} of {batch_count}.")
     return added
@@ -67,7 +69,7 @@ def refresh_reviews(
 ) -> DataFrame:
     """Store new review pages, by default by resuming each product after its highest stored one."""
     with crawl_run(store, "refresh-reviews", shop_names=[SITE_B.name]) as run:
-        return steps.store_review_pages(run, store.read("listing_api"), responses, choose)
+        return store_review_pages(run, store.read("listing_api"), responses, choose)
 
 
 def refresh_all(
@@ -82,13 +84,13 @@ def refresh_all(
         return _zero_counts(brands)
     with crawl_run(store, "refresh-all", brand_count) as run:
         listings = store.read("listing_api")
-        paired, snapshots = _store_all_snapshots(run, brands, pages)
-        parsed = (
-            paired.states.where("reason is null").select("product_id", "source_name").distinct()
-        )
-        review_pages = steps.store_review_pages(run, parsed, responses)
+        products = ProductStep(run, brands, pages)
+        snapshots = products.store_snapshots()
+        readable = products.states.where("reason is null")
+        parsed = readable.select("product_id", "source_name").distinct()
+        review_pages = store_review_pages(run, parsed, responses)
 
-    per_listing = paired.listings.select("product_id", "source_name", F.lit(1).alias("listings"))
+    per_listing = products.listings.select("product_id", "source_name", F.lit(1).alias("listings"))
     for measure, rows in zip(_MEASURES[1:], [parsed, snapshots, review_pages]):
         per_listing = per_listing.join(_count_per_product(rows, measure), "product_id", "left")
     total = F.lit(TOTAL).alias("brand")
@@ -114,9 +116,9 @@ def first_load(
     """Fill a new store with every brand in the shops' directories; return what each listing got."""
     brands, brand_count, _ = _settled(in_one_batch(directory_brands(brand_pages)))
     with crawl_run(store, "first-load", brand_count) as run:
-        steps.store_listings(run, brands, listing_pages)
-        _store_all_snapshots(run, brands, product_pages)
-        steps.store_review_pages(run, store.read("listing_api"), responses)
+        store_listings(run, brands, listing_pages)
+        ProductStep(run, brands, product_pages).store_snapshots()
+        store_review_pages(run, store.read("listing_api"), responses)
 
     snapshots = store.read("product_api").groupBy("product_id").agg(
         F.count("*").alias("snapshots"),
@@ -137,17 +139,6 @@ def _settled(brands: DataFrame) -> tuple[DataFrame, int, int]:
     return brands, brand_count, batch_count
 
 
-def _store_all_snapshots(
-    run: Run, brands: DataFrame, pages: DataFrame
-) -> tuple[steps.ProductPages, DataFrame]:
-    start = run.store.current()
-    paired = steps.pair_product_pages(start.read("listing_api"), brands, pages)
-    steps.store_snapshots(run, paired, F.lit(True))
-    added = run.store.read("product_api", since=start)
-    steps.tally_product_pages(run, paired, F.lit(True), added)
-    return paired, added
-
-
 def _count_per_product(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("product_id").agg(F.count("*").alias(name))
 

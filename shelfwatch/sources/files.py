@@ -1,9 +1,13 @@
 """Small control files on any file system that Spark can reach."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. A local disk does not, so threads take turns.
+_RENAMING = threading.Lock()
+
 
 class Location:
     """A path on the Hadoop file system that its scheme names."""
@@ -41,8 +45,9 @@ class Location:
         """Create the file in one step, so that nobody sees half of it. It must not exist yet."""
         draft = self._path_class(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         self._write(draft, text)
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self.uri)
+        with _RENAMING:
+            if self.exists() or not self._fs.rename(draft, self._path):
+                raise FileExistsError(self.uri) if self.exists() else OSError(self.uri)
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""

@@ -3,13 +3,13 @@
 Parquet alone cannot change several tables at once. So every write goes to a new folder, and a
 change takes effect when ``_versions/<n>.json`` appears, naming each table's folders. Readers see
 one version or the next, a stopped job leaves only unused folders, and nothing is overwritten.
-There is one writer at a time; a writer that was overtaken fails when it commits.
+A change fails if another one has meanwhile altered a table that it read or wrote.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,10 @@ from shelfwatch.sources.schemas import STORE
 from shelfwatch.sources.tables import table_path
 
 
+class ConcurrentChange(Exception):
+    """Another job altered a table that this one relied on. Nothing was committed; run it again."""
+
+
 class Version:
     """The store's tables at one moment."""
 
@@ -41,13 +45,22 @@ class Version:
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         root = self.store.root
         paths = [f"{root}/{name}" if name.startswith(f"{table}/") else name for name in folders]
-        rows = self.store.spark.read.schema(self.store.schemas[table]).parquet(*paths)
+        rows = self.store.spark.read.schema(STORE[table]).parquet(*paths)
         return rows if paths else rows.limit(0)
 
 
 class Change(Version):
     """The next version while it is being written. It reads its own writes."""
 
+    def __init__(self, base: Version):
+        super().__init__(base.store, base.number + 1, base.folders)
+        self._base = base
+        self._tables_read: set[str] = set()
+
+    def read(self, table: str, since: Version | None = None) -> DataFrame:
+        self._tables_read.add(table)
+        return super().read(table, since)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written. Columns go by name; missing ones are null."""
         folder = self._write(table, rows)
@@ -67,32 +80,52 @@ class Change(Version):
         """Begin again with all tables empty. Earlier versions keep their files."""
         self.folders = {}
 
+    def commit(self) -> None:
+        written = _differing_tables(self, self._base)
+        while written:
+            latest = self.store.current()
+            if clashes := _differing_tables(latest, self._base) & (written | self._tables_read):
+                raise ConcurrentChange(", ".join(sorted(clashes)))
+            folders = latest.folders | {table: self.folders.get(table, []) for table in written}
+            with suppress(FileExistsError):
+                self.store.version_file(latest.number + 1).create_text(
+                    json.dumps(folders, indent=1)
+                )
+                return
+
     def _write(self, table: str, rows: DataFrame) -> str:
         given = set(rows.columns)
         columns = [
             f"cast({field.name if field.name in given else 'null'} as "
             f"{field.dataType.simpleString()}) as {field.name}"
-            for field in StructType.fromDDL(self.store.schemas[table])
+            for field in StructType.fromDDL(STORE[table])
         ]
         folder = f"{table}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
         rows.selectExpr(*columns).write.parquet(f"{self.store.root}/{folder}")
         return folder
 
 
+def _differing_tables(one: Version, other: Version) -> set[str]:
+    tables = one.folders.keys() | other.folders.keys()
+    return {name for name in tables if one.folders.get(name, []) != other.folders.get(name, [])}
+
+
 class Store:
     """A set of tables below ``root`` that change together. A new root is an empty store."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str] = STORE):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self.schemas = schemas
+
+    def version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.root}/_versions/{number:010d}.json")
 
     def current(self) -> Version:
         name = Location(self.spark, f"{self.root}/_versions").last_name("*.json")
         if name is None:
             return Version(self, 0, {})
-        folders = json.loads(Location(self.spark, f"{self.root}/_versions/{name}").read_text())
-        return Version(self, int(name.removesuffix(".json")), folders)
+        number = int(name.removesuffix(".json"))
+        return Version(self, number, json.loads(self.version_file(number).read_text()))
 
     def read(self, table: str, since: Version | None = None) -> DataFrame:
         return self.current().read(table, since)
@@ -100,12 +133,9 @@ class Store:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes to any tables. They take effect together if the block ends normally."""
-        base = self.current()
-        change = Change(self, base.number + 1, base.folders)
+        change = Change(self.current())
         yield change
-        if change.folders != base.folders:
-            listing = Location(self.spark, f"{self.root}/_versions/{change.number:010d}.json")
-            listing.create_text(json.dumps(change.folders, indent=1))
+        change.commit()
 
 
 def trial_store(spark: SparkSession, data_dir: str, tables: Iterable[str] = ()) -> Store:

@@ -7,11 +7,11 @@ import pytest
 
 from shelfwatch.jobs.maintenance import compact
 from shelfwatch.plans.brands import wanted_brands
-from shelfwatch.runtime import scratch_folder, staged
+from shelfwatch.runtime import in_parallel, scratch_folder, staged
 from shelfwatch.sources.brand_file import read_brand_file
 from shelfwatch.sources.files import Location
 from shelfwatch.sources.publish import current_edition, publish
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.store import ConcurrentChange, Store
 from tests.helpers import tuples
 
 
@@ -39,12 +39,22 @@ def test_a_reader_keeps_its_version(spark, store):
     assert (earlier.read("product_api").count(), store.read("product_api").count()) == (2, 3)
 
 
-def test_an_overtaken_writer_fails(spark, store):
-    with pytest.raises(FileExistsError), store.change() as slow:
-        slow.append("product_api", spark.range(1))
+def test_a_writer_fails_if_a_table_that_it_read_has_changed(spark, store):
+    with pytest.raises(ConcurrentChange, match="product_api"), store.change() as slow:
+        slow.append("review_api", slow.read("product_api"))
         with store.change() as fast:
             fast.append("product_api", spark.range(7, 8))
-    assert tuples(store.read("product_api"), "id") == [(7,)]
+    assert list(store.current().folders) == ["product_api"]
+
+
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, store):
+    def write(table):
+        for _ in range(4):
+            with store.change() as change:
+                change.append(table, spark.range(1))
+
+    in_parallel(spark, lambda: write("product_api"), lambda: write("review_api"))
+    assert (store.read("product_api").count(), store.read("review_api").count()) == (4, 4)
 
 
 def test_publishing_again_replaces_the_current_edition(spark, tmp_path):
