@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.runtime import fits_broadcast
 
+_SALTS = 32
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,8 +23,12 @@ def lookup_join(
 
 def with_match(rows: DataFrame, parents: DataFrame, flag: str) -> DataFrame:
     """Add whether each row occurs in ``parents``, which holds the key columns, no key twice."""
-    marked = parents.withColumn(flag, F.lit(True))
-    return rows.join(marked, parents.columns, "left").withColumn(flag, F.col(flag).isNotNull())
+    if rows.isStreaming and not fits_broadcast(parents):
+        # Stateful streams run without adaptive execution, so a hot key has to be salted by hand.
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    matched = rows.join(parents.withColumn(flag, F.lit(True)), parents.columns, "left")
+    return matched.withColumn(flag, F.col(flag).isNotNull()).drop("_salt")
 
 
 def stored_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
+
 from shelfwatch.estimates import queries
 from shelfwatch.estimates.seen import write_key_summary
 from shelfwatch.estimates.sketches import busiest_products
@@ -96,7 +98,9 @@ def test_the_key_summary_takes_a_few_bytes_per_key(spark, large_dir, tmp_path):
     assert sum(path.stat().st_size for path in tmp_path.glob("*/part-*")) < 4 * snapshots.count()
 
 
-def test_the_bounded_filter_loses_and_invents_no_state(spark, data_dir):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_the_bounded_filter_loses_and_invents_no_state(spark, data_dir, setting, threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
     found = stream_snapshot_dedup_bounded(spark, data_dir)
     assert (
         tuples(found, *SNAPSHOT_KEY) == sorted(whole_keys(accepted_states(load_tables(data_dir))))
