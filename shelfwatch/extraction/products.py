@@ -16,7 +16,7 @@ from shelfwatch.sources.tables import is_good_fetch
 FETCH_FAILED = "fetch_failed"
 
 _FETCH = ["fetch_id", "source_name", "url", "fetched_at"]
-_PARSERS = {SITE_A: site_a.with_record, SITE_B: site_b.with_record}
+_PARSERS = {SITE_A.name: site_a.with_record, SITE_B.name: site_b.with_record}
 
 # Document fields that only one shop's pages give, and its stock fields for a single variant.
 _OWN_FIELDS = {SITE_A: ["id", "category_name"], SITE_B: []}
@@ -103,10 +103,11 @@ def parse_outcomes(pages: DataFrame) -> DataFrame:
 
 def _with_records(pages: DataFrame, *shops: Shop) -> DataFrame:
     """Read the shops' pages in one scan; each parser passes over the other shop's rows."""
-    own_pages = pages.where(F.col("source_name").isin([shop.name for shop in shops]))
-    parsed = html.with_markup(own_pages, scripts=SITE_A in shops)
+    names = [shop.name for shop in shops]
+    own_pages = pages.where(F.col("source_name").isin(names))
+    parsed = html.with_markup(own_pages, scripts=SITE_A.name in names)
     for shop in shops:
-        parsed = _PARSERS[shop](parsed)
+        parsed = _PARSERS[shop.name](parsed, shop.abbreviates_sold)
     return parsed
 
 

@@ -29,11 +29,11 @@ PRODUCT_LAYOUT = """
 _FROM_PRODUCT_ON = r"(?s)\A(?>.*?product:)(?>.*?data:)[^{]*+(\{(?!\s*+\}).*)"
 
 
-def with_record(pages: DataFrame) -> DataFrame:
+def with_record(pages: DataFrame, abbreviates_sold: bool) -> DataFrame:
     """Add ``site_a``: the product on this shop's pages, or the ``reason`` why there is none."""
     configure(pages.sparkSession)
     found = computed_once(pages, **_findings())
-    return found.select(*pages.columns, _record().alias(SITE_A.name))
+    return found.select(*pages.columns, _record(abbreviates_sold).alias(SITE_A.name))
 
 
 @cache
@@ -47,8 +47,8 @@ def _findings() -> dict[str, Column]:
 
 
 @cache
-def _record() -> Column:
-    product = F.col("product")
+def _record(abbreviates_sold: bool) -> Column:
+    product, sold = F.col("product"), F.col("sold_label")
     price, market = _dong(product["price_min"]), _dong(product["compare_at_price_min"])
     variants = product["variants"]
     is_single, only_variant = F.size(variants) == 1, F.get(variants, 0)
@@ -64,7 +64,7 @@ def _record() -> Column:
         money.price_label(price, money.SITE_A_LABEL_END).alias("final_price"),
         money.price_label(market, money.SITE_A_LABEL_END).alias("market_price"),
         money.market_discount(price, market).alias("discount_market_percent"),
-        or_default(first_number("sold_label", "int"), 0).alias("bought"),
+        money.sold_counter(sold, first_number(sold, "int"), abbreviates_sold).alias("bought"),
         or_default(product["available"], False).alias("can_buy"),
         F.when(is_single, or_default(only_variant["inventory_quantity"], 0)).alias("qty"),
         F.when(is_single, or_default(only_variant["old_inventory_quantity"], 0)).alias("old_qty"),

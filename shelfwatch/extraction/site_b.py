@@ -32,10 +32,10 @@ OPTION_NAME = "Tiêu đề"
 UNCOUNTED_STOCK = 999
 
 
-def with_record(pages: DataFrame) -> DataFrame:
+def with_record(pages: DataFrame, abbreviates_sold: bool) -> DataFrame:
     """Add ``site_b``: the product on this shop's pages, or the ``reason`` why there is none."""
     found = computed_once(pages, shown=_shown_texts()).withColumns(_readings())
-    return found.select(*pages.columns, _record().alias(SITE_B.name))
+    return found.select(*pages.columns, _record(abbreviates_sold).alias(SITE_B.name))
 
 
 def _own_markup() -> Column:
@@ -64,8 +64,8 @@ def _readings() -> dict[str, Column]:
 
 
 @cache
-def _record() -> Column:
-    price, market = F.col("price"), F.col("market")
+def _record(abbreviates_sold: bool) -> Column:
+    price, market, sold = F.col("price"), F.col("market"), F.col("shown.sold")
     is_single, only_option = F.size("options") == 1, F.get("options", 0)
     variants = F.transform("options", lambda option: _variant(option, price))
     return F.struct(
@@ -78,7 +78,7 @@ def _record() -> Column:
         _label("shown.price").alias("final_price"),
         _label("shown.market").alias("market_price"),
         money.market_discount(price, market).alias("discount_market_percent"),
-        _count(F.col("shown.sold")).alias("bought"),
+        money.sold_counter(sold, as_number(sold, "int"), abbreviates_sold).alias("bought"),
         F.lit(True).alias("can_buy"),
         F.when(is_single, _count(only_option["qty"])).alias("qty"),
         F.when(is_single, _count(only_option["max_order"])).alias("max_order"),

@@ -47,7 +47,7 @@ def _plain_number(token: Column) -> Column:
     # The value is <sign>0.<digits> times ten to the power of <point>.
     number = F.struct(
         F.regexp_extract(token, r"\A-?", 0).alias("sign"),
-        F.rtrim(mantissa, F.lit("0")).alias("digits"),
+        F.regexp_replace(mantissa, r"0++\z", "").alias("digits"),
         (F.length(mantissa) - decimals + exponent).alias("point"),
     )
     return let(

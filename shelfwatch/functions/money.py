@@ -51,6 +51,11 @@ def percent_off(original: Column, sale: Column) -> Column:
     return F.when((original > 0) & (sale > 0), signed).otherwise(0).cast("decimal(22,2)")
 
 
+def sold_counter(label: Column, plain: Column, abbreviated: bool) -> Column:
+    """A snapshot's counter: the label's ``plain`` reading or its ``sold_units``; else 0."""
+    return F.coalesce(sold_units(label).try_cast("int") if abbreviated else plain, F.lit(0))
+
+
 def sold_units(label: Column) -> Column:
     """The count in a label such as ``3,4k``: 0 if it has no number, null if that is unreadable."""
     dotted = F.translate(label, ",KM", ".km")

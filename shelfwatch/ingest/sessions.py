@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.calendar import seconds_between
 from shelfwatch.ingest.validation import first_reason, is_too_long
-from shelfwatch.operators.joins import absent_from, lookup_join
+from shelfwatch.operators.joins import lookup_join, not_yet_in
 from shelfwatch.runtime import in_parallel, staged
 from shelfwatch.sources.quarantine import quarantine
 from shelfwatch.sources.schemas import SESSION_STATUSES
@@ -116,7 +116,7 @@ def apply_session_calls(store: Store, calls: DataFrame) -> DataFrame:
     """
     with store.change() as change:
         stored = change.read("crawl_sessions")
-        pending = absent_from(calls, change.read("applied_session_calls"), ["call_id"])
+        pending = not_yet_in(calls, change.read("applied_session_calls"), "call_id")
         with staged(check_session_calls(pending, stored)) as checked:
             accepted = checked.where("reason is null")
             closings = (

@@ -57,21 +57,17 @@ def check_calls(
     if "product" in covered:
         derived["price"] = F.when(_is_kind("product"), documents.amount_of(F.col("doc.price")))
         derived["bought"] = F.when(_is_kind("product"), documents.counter_of(F.col("doc.bought")))
-        rules["bad_number"] = (
-            _is_kind("product") & (_is_unreadable("price") | _is_unreadable("bought"))
-        )
+        is_unreadable = _is_unreadable("price") | _is_unreadable("bought")
+        rules["bad_number"] = _is_kind("product") & is_unreadable
 
-    checked = documents.with_document(
-        with_match(calls, sessions.select("session_id"), "has_session"),
-        _DOCUMENT_FIELDS,
-        F.when(~_is_kind("listing_batch"), F.col("data")),
-    )
+    checked = with_match(calls, sessions.select("session_id"), "has_session")
+    single_document = F.when(~_is_kind("listing_batch"), F.col("data"))
+    checked = documents.with_document(checked, _DOCUMENT_FIELDS, single_document)
     if derived:
         checked = computed_once(checked, **derived)
     if "home" in covered:
-        checked = checked.withColumn(
-            "data_hash", F.when(_is_kind("home"), fingerprint(F.col("data")))
-        )
+        data_hash = F.when(_is_kind("home"), fingerprint(F.col("data")))
+        checked = checked.withColumn("data_hash", data_hash)
     return checked.withColumn("reason", first_reason(rules)).drop("doc", "has_session")
 
 
@@ -79,9 +75,8 @@ def check_snapshot_links(checked: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Also reject review calls whose snapshot is missing or belongs to another product."""
     reviews = with_snapshot_match(checked.where(_is_kind("review")), snapshots)
     reason = F.coalesce("reason", F.when(~F.col("has_snapshot"), "bad_snapshot"))
-    return checked.where(~_is_kind("review")).unionByName(
-        reviews.withColumn("reason", reason).drop("has_snapshot")
-    )
+    reviews = reviews.withColumn("reason", reason).drop("has_snapshot")
+    return checked.where(~_is_kind("review")).unionByName(reviews)
 
 
 def with_snapshot_match(reviews: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -101,27 +96,24 @@ def write_checked_calls(checked: DataFrame, folder: str) -> DataFrame:
     judged = checked.withColumn("verdict", F.expr("if(reason is null, 'accepted', 'rejected')"))
     judged = judged.drop("data_hash", "listings", "price", "bought")
     judged.write.partitionBy("verdict").parquet(folder)
-    return (
-        checked.sparkSession.read.schema(judged.schema)
-        .parquet(folder)
-        .where("verdict = 'rejected'")
-    )
+    written = checked.sparkSession.read.schema(judged.schema).parquet(folder)
+    return written.where("verdict = 'rejected'")
 
 
 def _general_rules() -> dict[str, Column]:
-    def uses(column: str) -> Column:
-        return _is_kind(
-            *[kind for kind, required in REQUIRED_COLUMNS.items() if column in required]
-        )
-
-    is_missing = F.col("session_id").isNull() | F.col("data").isNull()
-    for column in ("source_name", "product_id", "product_snapshot_id", "pages"):
-        is_missing |= uses(column) & F.col(column).isNull()
+    def in_any_required_column(condition: str) -> Column:
+        per_kind = [
+            f"(kind = '{kind}' and {condition.format(column)})"
+            for kind, columns in REQUIRED_COLUMNS.items()
+            for column in columns
+        ]
+        return F.expr(" or ".join(per_kind))
+
+    lacks_the_basics = F.expr("session_id is null or data is null")
     return {
         "unknown_kind": ~_is_kind(*KINDS),
-        "missing_field": is_missing,
-        "too_long": (uses("source_name") & is_too_long("source_name"))
-        | (uses("product_id") & is_too_long("product_id")),
+        "missing_field": lacks_the_basics | in_any_required_column("{} is null"),
+        "too_long": in_any_required_column(f"length(string({{}})) > {MAX_NAME_LENGTH}"),
         "bad_json": F.when(F.col("doc").isNull(), ~documents.is_json("data")),
         "unknown_session": ~F.col("has_session"),
     }
@@ -137,22 +129,21 @@ def _is_unreadable(field: str) -> Column:
 
 def _offered_listings() -> Column:
     """A single call's listing or a batch's elements, in one shape. Null if a batch is no array."""
+    nothing = F.lit(None).cast("string")
 
-    def listing(
-        product_id: Column, brand_id: Column | None = None, url: Column | None = None
-    ) -> Column:
-        fields = {"product_id": product_id, "brand_id": brand_id, "product_url": url}
+    def of_batch(item: Column) -> Column:
         return F.struct(
-            *[F.lit(value).cast("string").alias(name) for name, value in fields.items()]
+            documents.string_of(item["product_id"], or_integer=True).alias("product_id"),
+            item["brand_id"].alias("brand_id"),
+            nothing.alias("product_url"),
         )
 
-    single = listing(F.col("doc.id"), url=non_empty(documents.string_of(F.col("doc.url"))))
-    batch = F.transform(
-        documents.read_json("data", _BATCH),
-        lambda item: listing(
-            documents.string_of(item["product_id"], or_integer=True), item["brand_id"]
-        ),
+    single = F.struct(
+        F.col("doc.id").cast("string").alias("product_id"),
+        nothing.alias("brand_id"),
+        non_empty(documents.string_of(F.col("doc.url"))).alias("product_url"),
     )
+    batch = F.transform(documents.read_json("data", _BATCH), of_batch)
     return F.when(_is_kind("listing"), F.array(single)).when(_is_kind("listing_batch"), batch)
 
 

@@ -1,7 +1,7 @@
 """Deletes and compaction. Each rewrites its tables and commits them together."""
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from shelfwatch.operators.joins import with_match
 from shelfwatch.quality.duplicates import surplus_copies, with_data_hash
 from shelfwatch.runtime import in_parallel, materialize
 from shelfwatch.sources.schemas import PRIMARY_KEYS, REVIEW_PAGE_KEY, SNAPSHOT_KEY
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.store import Store, Version
 
 # Sort orders that let Parquet statistics skip most of a table for the usual lookups.
 _CLUSTERING = {
@@ -19,6 +19,8 @@ _CLUSTERING = {
     "product_api": ["product_id", "created_at", "id"],
     "review_api": ["product_id", "pages", "id"],
     "call_outcomes": ["call_id"],
+    "applied_session_calls": ["call_id"],
+    "counted_fetches": ["fetch_id"],
 }
 
 
@@ -48,9 +50,7 @@ def delete_duplicates(store: Store) -> DataFrame:
             "product_api": snapshots.join(snapshot_ids, "id", "left_anti"),
             "review_api": remaining.join(review_ids, "id", "left_anti"),
         }
-        in_parallel(
-            store.spark, *[partial(change.replace, table, rows) for table, rows in kept.items()]
-        )
+        change.replace_all(kept)
     return row_counts(
         deleted_count={"home_api": home_ids, "product_api": snapshot_ids, "review_api": review_ids},
         cascaded_count={"review_api": linked.where("cascades")},
@@ -64,37 +64,30 @@ def delete_sessions(store: Store, condition: Column) -> DataFrame:
     Returns every deleted row with its ``cause``: requested, session or snapshot.
     """
     with store.change() as change:
-        marked = {
-            "crawl_sessions": change.read("crawl_sessions").withColumn(
-                "cause", F.when(condition, "requested")
-            )
-        }
-        session_ids = marked["crawl_sessions"].where("cause is not null").select("session_id")
-        for table in ("home_api", "listing_api", "product_api", "review_api"):
-            rows = with_match(change.read(table), session_ids, "loses_session")
-            marked[table] = rows.withColumn("cause", F.when(F.col("loses_session"), "session"))
-        snapshot_ids = materialize(
-            marked["product_api"].where("loses_session").selectExpr("id as product_snapshot_id")
-        )
-        marked["review_api"] = with_match(
-            marked["review_api"], snapshot_ids, "loses_snapshot"
-        ).withColumn("cause", F.coalesce("cause", F.when(F.col("loses_snapshot"), "snapshot")))
-        in_parallel(
-            store.spark,
-            *[
-                partial(change.replace, table, rows.where("cause is null"))
-                for table, rows in marked.items()
-            ],
+        marked = _with_causes(change, condition)
+        change.replace_all({table: rows.where("cause is null") for table, rows in marked.items()})
+    deleted = [
+        rows.where("cause is not null").selectExpr(
+            f"'{table}' as table_name", f"string({PRIMARY_KEYS[table]}) as row_id", "cause"
         )
-    return reduce(
-        DataFrame.union,
-        [
-            rows.where("cause is not null").selectExpr(
-                f"'{table}' as table_name", f"string({PRIMARY_KEYS[table]}) as row_id", "cause"
-            )
-            for table, rows in marked.items()
-        ],
-    )
+        for table, rows in marked.items()
+    ]
+    return reduce(DataFrame.union, deleted)
+
+
+def _with_causes(version: Version, condition: Column) -> dict[str, DataFrame]:
+    """The five tables with the ``cause`` for which each row would go, or null if it stays."""
+    sessions = version.read("crawl_sessions").withColumn("cause", F.when(condition, "requested"))
+    session_ids = sessions.where("cause is not null").select("session_id")
+    marked = {"crawl_sessions": sessions}
+    for table in ("home_api", "listing_api", "product_api", "review_api"):
+        rows = with_match(version.read(table), session_ids, "loses_session")
+        marked[table] = rows.withColumn("cause", F.when(F.col("loses_session"), "session"))
+
+    lost = marked["product_api"].where("loses_session").selectExpr("id as product_snapshot_id")
+    reviews = with_match(marked["review_api"], materialize(lost), "loses_snapshot")
+    cause = F.coalesce("cause", F.when(F.col("loses_snapshot"), "snapshot"))
+    return marked | {"review_api": reviews.withColumn("cause", cause)}
 
 
 def compact(store: Store, tables: Iterable[str] | None = None) -> None:

@@ -48,7 +48,6 @@ def refresh_products(
     ``batches_per_commit`` finished work is saved along the way, and ``should_stop`` is asked after
     each commit; if it says yes, the sessions close as failed and ``RunStopped`` is raised.
     """
-    start = store.current()
     brands, brand_count, batch_count = _settled(brands)
     if not brand_count:
         return store.read("product_api").limit(0)

@@ -1,7 +1,6 @@
 """Create the store from a database export, enforcing the rules that bulk loads went past."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from shelfwatch.ingest.sessions import with_totals
 from shelfwatch.jobs.counts import row_counts
 from shelfwatch.quality.duplicates import with_data_hash
 from shelfwatch.quality.rules import check_tables, violations
-from shelfwatch.runtime import in_parallel
 from shelfwatch.sources.schemas import PRIMARY_KEYS
 from shelfwatch.sources.store import Store
 
@@ -31,9 +29,7 @@ def set_up_store(store: Store, export: Mapping[str, DataFrame]) -> DataFrame:
     loaded["rejected_rows"] = violations(checked)
     with store.change() as change:
         change.clear()
-        in_parallel(
-            store.spark, *[partial(change.replace, table, rows) for table, rows in loaded.items()]
-        )
+        change.replace_all(loaded)
 
     rejected = change.read("rejected_rows")
     return row_counts(

@@ -52,6 +52,12 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(stored_keys_of(rows, stored, keys), list(keys), "left_anti")
 
 
+def not_yet_in(rows: DataFrame, ledger: DataFrame, serial: str) -> DataFrame:
+    """The log rows whose serial number a ledger lacks. Its older files are skipped unread."""
+    recent = ledger.where(F.col(serial) >= rows.agg(F.min(serial)).scalar())
+    return absent_from(rows, recent, [serial])
+
+
 def thinned_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows that lack a partner in ``keys``, provided that ``keys`` can be broadcast.
 

@@ -25,9 +25,11 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Pages reach 100 KB, so the default of 4096 rows per batch would take too much memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A job runs more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Shop:
-    """Where a shop lives and how far a brand's collection pages are followed."""
+    """Where a shop lives, how far a brand's collection pages are followed, and how it counts."""
 
     name: str
     base_url: str
     collection_path: str  # printf template taking the brand's slug, then the page number
     collection_pages: int
+    abbreviates_sold: bool = False  # whether a units-sold label such as "2,1k" is read as 2100
 
 
 SITE_A = Shop("site_a", "https://shop-a.example", "/collections/vendors?q=%s&page=%d", 100)

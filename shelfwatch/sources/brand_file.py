@@ -9,7 +9,7 @@ from shelfwatch.sources.files import Location
 def read_brand_file(spark: SparkSession, path: str) -> DataFrame:
     """A UTF-8 file as numbered lines, like the ``brand_lines`` table. A missing file has none."""
     paths = [path] if Location(spark, path).exists() else []
-    lines = F.split(F.ltrim("value", F.lit("\ufeff")), r"\r\n|\r|\n")
+    lines = F.split(F.regexp_replace("value", r"\A\ufeff", ""), r"\r\n|\r|\n")
     return (
         spark.read.schema("value string")
         .text(paths, wholetext=True)

@@ -99,6 +99,10 @@ STORE = {
         "session_id string, listings bigint, snapshots bigint, total_products bigint, "
         "last_row_at timestamp_ntz"
     ),
+    "counted_fetches": (
+        "fetch_id bigint, source_name string, hour_start timestamp_ntz, http_status int, "
+        "is_good boolean"
+    ),
     "fetch_health": (
         "source_name string, hour_start timestamp_ntz, fetches bigint, failed bigint, "
         "blocked bigint, timeouts bigint, alarm boolean"

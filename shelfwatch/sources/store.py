@@ -10,11 +10,12 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfwatch.runtime import configure, scratch_folder
+from shelfwatch.runtime import configure, in_parallel, scratch_folder
 from shelfwatch.sources.files import Location
 from shelfwatch.sources.schemas import STORE
 from shelfwatch.sources.tables import table_path
@@ -72,6 +73,11 @@ class Change(Version):
         self.folders[table] = [self._write(table, rows)]
         return self.read(table)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
+        in_parallel(self.store.spark, *writes)
+
     def link(self, table: str, path: str) -> None:
         """Make existing Parquet files the whole table, without copying or ever changing them."""
         self.folders[table] = [Location(self.store.spark, path).uri]

@@ -1,7 +1,4 @@
-"""Running counters and alarms for sessions and fetches.
-
-These are streaming aggregations without a watermark, because every late row has to count.
-"""
+"""Running counters and alarms for sessions and fetches. No row is too late to count."""
 
 from functools import partial
 
@@ -10,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.calendar import hours, utc_hour
+from shelfwatch.operators.joins import not_yet_in
 from shelfwatch.sources.store import Store
 from shelfwatch.sources.tables import is_good_fetch
 from shelfwatch.streaming.landing import for_each_batch, start
@@ -20,7 +18,13 @@ SESSION_COUNTERS = KeyedTable("session_counters", keys=("session_id",), order=("
 FETCH_HEALTH = KeyedTable("fetch_health", keys=("source_name", "hour_start"), order=("fetches",))
 SESSION_TIMES = KeyedTable("session_times", keys=("session_id",), order=("calls",))
 
-_BLOCKING_STATUSES = [403, 429]
+_FETCH_COUNTS = {
+    "fetches": "true",
+    "failed": "not is_good",
+    "blocked": "http_status in (403, 429)",
+    "timeouts": "http_status is null",
+}
+_ALARM = "fetches >= 10 and failed * 5 > fetches"
 
 
 def count_session_rows(
@@ -41,25 +45,36 @@ def count_session_rows(
 
 
 def watch_fetch_health(store: Store, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``FETCH_HEALTH`` per shop and hour, with an alarm if many of enough fetches fail."""
-    health = (
-        pages.select(
-            "fetch_id", "source_name", utc_hour("fetched_at").alias("hour_start"), "http_status",
-            is_good_fetch().alias("is_good"),
-        )
-        .dropDuplicates(["fetch_id"])
-        .groupBy("source_name", "hour_start")
-        .agg(
-            F.count("*").alias("fetches"),
-            F.count_if(~F.col("is_good")).alias("failed"),
-            F.count_if(F.col("http_status").isin(_BLOCKING_STATUSES)).alias("blocked"),
-            F.count_if(F.col("http_status").isNull()).alias("timeouts"),
-        )
-        .withColumn("alarm", F.expr("fetches >= 10 and failed * 5 > fetches"))
+    """Keep ``FETCH_HEALTH`` per shop and hour, with an alarm if many of enough fetches fail.
+
+    A fetch may be delivered again at any time. Streaming state would have to keep every id for
+    that, so the counted ones go to a table that is committed together with the hours.
+    """
+
+    def handle(batch: DataFrame) -> None:
+        with store.change() as change:
+            fresh = not_yet_in(batch, change.read("counted_fetches"), "fetch_id").distinct()
+            counted = change.append("counted_fetches", fresh)
+            FETCH_HEALTH.upsert(change, _updated_hours(counted, FETCH_HEALTH.read(change)))
+
+    fetches = pages.select(
+        "fetch_id",
+        "source_name",
+        utc_hour("fetched_at").alias("hour_start"),
+        "http_status",
+        is_good_fetch().alias("is_good"),
     )
-    return start(
-        for_each_batch(health, partial(FETCH_HEALTH.publish, store)), store, "fetch-health", every
+    return start(for_each_batch(fetches, handle), store, "fetch-health", every)
+
+
+def _updated_hours(fetches: DataFrame, health: DataFrame) -> DataFrame:
+    """The hours in which these fetches lie, with the fetches added to their counts."""
+    added = fetches.groupBy(*FETCH_HEALTH.keys).agg(
+        *[F.count_if(F.expr(counts)).alias(f"new_{name}") for name, counts in _FETCH_COUNTS.items()]
     )
+    sums = {name: F.expr(f"coalesce({name}, 0) + new_{name}") for name in _FETCH_COUNTS}
+    updated = added.join(health, list(FETCH_HEALTH.keys), "left").withColumns(sums)
+    return updated.withColumn("alarm", F.expr(_ALARM))
 
 
 def watch_overdue_sessions(
