@@ -42,6 +42,9 @@ _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]
 # own tag nested deeper than this is taken to reach the end of the text being searched.
 _NESTING = 32
 
+# A look-behind needs some bound; this one is beyond any page.
+_LONGEST_TEXT = 10**9
+
 # Separates elements that are searched in one go. No element reaches across it.
 _BOUNDARY = "<>"
 
@@ -82,36 +85,50 @@ def _searchable(piece: Column) -> Column:
 
 def find(scope: Column | str, landmark: str) -> Column:
     """The first element at a landmark, or null."""
-    scope, step = _innermost(scope, landmark)
-    return F.get(
-        F.regexp_extract_all(scope, F.lit(f"{_opening(step)}({_element(step)})(?s:.*)")), 0
-    )
+    *ancestors, last = landmark.split()
+    for step in ancestors:
+        scope = F.array_join(_matches(scope, step, _element(step)), _BOUNDARY)
+    if _spelled_name(last):
+        return F.get(_matches(scope, last, _element(last)), 0)
+    only_the_first = f"{_opening(last)}({_element(last)})(?s:.*)"
+    return F.get(F.regexp_extract_all(scope, F.lit(only_the_first)), 0)
 
 
 def find_all(scope: Column | str, landmark: str) -> Column:
     """Every element at a landmark in document order, also the ones inside another."""
-    scope, step = _innermost(scope, landmark)
-    return F.regexp_extract_all(scope, F.lit(f"{_opening(step)}(?=({_element(step)}))"))
+    *ancestors, last = landmark.split()
+    return _matches(_inside_outermost(scope, ancestors), last, _element(last))
 
 
 def start_tags(scope: Column | str, landmark: str) -> Column:
     """Like ``find_all`` but without the elements' content, where only attributes matter."""
-    scope, step = _innermost(scope, landmark)
-    return F.regexp_extract_all(scope, F.lit(f"{_opening(step)}([^>]*+>)"))
+    *ancestors, last = landmark.split()
+    return _matches(_inside_outermost(scope, ancestors), last, "[^>]*+>")
 
 
-def inside(scope: Column | str, landmark: str) -> Column | str:
-    """A scope that holds only the descendants of the elements at a landmark."""
-    for step in landmark.split():
+def _inside_outermost(scope: Column | str, ancestors: list[str]) -> Column | str:
+    """A scope that holds each descendant of these ancestors once."""
+    for step in ancestors:
         outermost = F.regexp_extract_all(scope, F.lit(f"{_opening(step)}({_element(step)})"))
         scope = F.array_join(outermost, _BOUNDARY)
     return scope
 
 
-def _innermost(scope: Column | str, landmark: str) -> tuple[Column | str, str]:
-    """The scope narrowed to a landmark's ancestors, and the landmark's last step."""
-    ancestors, _, last = landmark.rpartition(" ")
-    return inside(scope, ancestors), last
+def _matches(scope: Column | str, step: str, wanted: str) -> Column:
+    """What the pattern ``wanted`` takes from each start tag that a step names.
+
+    Java skips ahead to a literal much faster than it tries every tag. So where the step has a class
+    or id, that name is searched for, and only the tag opened last before it is examined.
+    """
+    name = _spelled_name(step)
+    if not name:
+        return F.regexp_extract_all(scope, F.lit(f"{_opening(step)}(?=({wanted}))"))
+    last_tag = f"(?<=(?={_opening(step)}({wanted})|<)<[^<]{{0,{_LONGEST_TEXT}}})"
+    return F.array_remove(F.regexp_extract_all(scope, F.lit(f"{name}(?:{last_tag}|)[^<]*")), "")
+
+
+def _spelled_name(step: str) -> str | None:
+    return next(iter(re.findall(r"[.#]([\w-]+)", step)), None)
 
 
 def _opening(step: str) -> str:
@@ -120,7 +137,7 @@ def _opening(step: str) -> str:
     pattern = f"<(?=(?i:{tag}){_NAME_END})" if tag else "<(?=[a-zA-Z])"
     for mark, name in re.findall(r"([.#\[])([\w-]+)", step):
         # Most tags don't contain the name at all, which is quicker to see than their attributes.
-        pattern += f"(?=[^>]*(?i:{name}))" if mark == "[" else f"(?=[^>]*{name})"
+        pattern += f"(?=[^>]*?(?i:{name}))"
         if mark == ".":
             value = rf"""(?:"(?:[^"]*\s)?{name}["\s]|'(?:[^']*\s)?{name}['\s]|{name}[\s>])"""
             pattern += rf"(?={_up_to('class')}\s*+=\s*+{value})"

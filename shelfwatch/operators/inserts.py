@@ -32,5 +32,9 @@ def new_rows(
 
 
 def with_payload(rows: DataFrame, log: DataFrame, log_id: str, row_id: str) -> DataFrame:
-    """Add the bulky columns of a log, in which rows may repeat, to the rows that were chosen."""
-    return log.join(rows, log_id).dropDuplicates([log_id, row_id])
+    """Add the bulky columns of a log, in which rows may repeat, to the rows that were chosen.
+
+    Documents compress so well that Spark may take the log for small enough to broadcast. The hint
+    rules that out, and dropping the repeats reuses the join's shuffle.
+    """
+    return log.join(rows.hint("merge"), log_id).dropDuplicates([log_id, row_id])
