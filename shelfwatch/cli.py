@@ -210,6 +210,13 @@ def _compact(spark: SparkSession, options: Options) -> None:
     maintenance.compact(Store(spark, options.store))
 
 
+@_command("unused-folders", "--store")
+def _unused_folders(spark: SparkSession, options: Options) -> None:
+    """List the store's folders that the current version no longer uses."""
+    for folder in maintenance.unused_folders(Store(spark, options.store)):
+        print(folder)
+
+
 @_command("pull", "--store", "--url")
 def _pull(spark: SparkSession, options: Options) -> None:
     """Replace the store's five tables by those of a relational database."""

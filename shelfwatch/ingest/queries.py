@@ -114,10 +114,19 @@ def session_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each crawl session, the rows it stored and the time it took."""
+    return _counted_sessions(spark, data_dir).drop("started_at", "finished_at", "created_at")
+
+
+def daily_crawl_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop and day, how many sessions ran, failed or stayed open, and what they stored."""
+    return sessions.per_day(_counted_sessions(spark, data_dir))
+
+
+def _counted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     read = partial(read_table, spark, data_dir)
     return sessions.with_totals(
         read("crawl_sessions"),
         listings=read("listing_api"),
         snapshots=read("product_api"),
         review_pages=read("review_api"),
-    ).drop("started_at", "finished_at", "created_at")
+    )

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.calendar import seconds_between
+from shelfwatch.functions.calendar import seconds_between, shop_day
 from shelfwatch.ingest.validation import first_reason, is_too_long
 from shelfwatch.operators.joins import lookup_join, not_yet_in
 from shelfwatch.runtime import in_parallel, staged
@@ -45,6 +45,17 @@ def with_totals(sessions: DataFrame, **tables: DataFrame) -> DataFrame:
     )
 
 
+def per_day(totals: DataFrame) -> DataFrame:
+    """Sessions ``with_totals``, summed up per shop and day of their start."""
+    return totals.groupBy("source_name", shop_day("started_at").alias("crawl_day")).agg(
+        F.count("*").alias("sessions"),
+        F.count_if(F.col("status") == "failed").alias("failed_sessions"),
+        F.count_if(F.col("finished_at").isNull()).alias("open_sessions"),
+        *[F.sum(name).alias(name) for name in ("listings", "snapshots", "review_pages")],
+        F.max("duration_s").alias("longest_s"),
+    )
+
+
 def count_into_sessions(change: Change, added: Mapping[str, DataFrame]) -> None:
     """Raise ``total_products`` by new listings and snapshots. A linked export has no counters."""
     counted = [added[table].select("session_id") for table in _COUNTED_TABLES if table in added]

@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.fingerprints import with_data_hash
 from shelfwatch.jobs.counts import row_counts
 from shelfwatch.operators.joins import with_match
-from shelfwatch.quality.duplicates import surplus_copies, with_data_hash
+from shelfwatch.quality.duplicates import surplus_copies
 from shelfwatch.runtime import in_parallel, materialize
-from shelfwatch.sources.schemas import PRIMARY_KEYS, REVIEW_PAGE_KEY, SNAPSHOT_KEY
+from shelfwatch.sources.files import Location
+from shelfwatch.sources.schemas import PRIMARY_KEYS, REVIEW_PAGE_KEY, SNAPSHOT_KEY, STORE
 from shelfwatch.sources.store import Store, Version
 
 # Sort orders that let Parquet statistics skip most of a table for the usual lookups.
@@ -97,3 +99,17 @@ def compact(store: Store, tables: Iterable[str] | None = None) -> None:
         for table in spread if tables is None else tables:
             rows, order = change.read(table), _CLUSTERING.get(table)
             change.replace(table, rows.orderBy(*order) if order else rows.hint("rebalance"))
+
+
+def unused_folders(store: Store) -> list[str]:
+    """The folders that the current version doesn't use: superseded, or left by a stopped job.
+
+    They can be removed once no job is running and nobody reads an earlier version.
+    """
+    used = {folder for folders in store.current().folders.values() for folder in folders}
+    return [
+        f"{store.root}/{table}/{name}"
+        for table in STORE
+        for name in Location(store.spark, f"{store.root}/{table}").names()
+        if f"{table}/{name}" not in used
+    ]

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.fingerprints import with_data_hash
 from shelfwatch.ingest.listings import with_synced_url
 from shelfwatch.ingest.sessions import with_totals
 from shelfwatch.jobs.counts import row_counts
-from shelfwatch.quality.duplicates import with_data_hash
 from shelfwatch.quality.rules import check_tables, violations
 from shelfwatch.sources.schemas import PRIMARY_KEYS
 from shelfwatch.sources.store import Store

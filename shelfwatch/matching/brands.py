@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.evaluation import let
 from shelfwatch.functions.text import unicode_form
 from shelfwatch.operators.components import connected_groups
-from shelfwatch.operators.joins import with_match
+from shelfwatch.operators.joins import lookup_join, with_match
 from shelfwatch.runtime import materialize
 from shelfwatch.shops import SHOP_NAMES
 
@@ -46,24 +47,41 @@ def check_wanted(wanted: DataFrame, carried: DataFrame) -> DataFrame:
 
 
 def alias_groups(brands: DataFrame) -> DataFrame:
-    """Group names that differ only in case, accents and punctuation, or by one typing error.
+    """Group names that differ only in case, accents and punctuation, or by one typing error."""
+    names = materialize(brands.select("brand").distinct().withColumn("folded", folded("brand")))
+    names = names.withColumn("form", F.md5(F.expr("if(folded = '', '#' || brand, folded)")))
+    grouped = names.join(_typo_groups(names), "form", "left").selectExpr(
+        "brand", "folded", "coalesce(group_id, form) as group_id"
+    )
+    groups = grouped.groupBy("group_id").agg(
+        F.min("brand").alias("canonical_brand"), F.count("*").alias("group_size")
+    )
+    return lookup_join(grouped, groups, ["group_id"]).drop("group_id")
+
+
+def _typo_groups(names: DataFrame) -> DataFrame:
+    """Connect the longer folded forms that are one edit apart.
 
-    A name stands for each pattern that has a wildcard in place of one letter or between two. Names
+    A form stands for each pattern that has a wildcard in place of one letter or between two. Forms
     are one edit apart exactly if they share a pattern, so none has to be compared with another.
     """
-    names = materialize(brands.select("brand").distinct().withColumn("folded", folded("brand")))
+    letters = F.col("folded").cast("binary")
 
     def wildcards(letters_covered: int) -> Column:
-        places = F.sequence(F.lit(1), F.length("folded") + 1 - letters_covered)
         return F.transform(
-            places, lambda place: F.md5(F.overlay("folded", F.lit("?"), place, letters_covered))
+            F.sequence(F.lit(1), F.length(letters) + 1 - letters_covered),
+            lambda place: let(F.overlay(letters, F.lit(b"?"), place, letters_covered), _digest),
         )
 
-    patterns = (
-        F.when(F.length("folded") >= _SHORTEST_FOR_TYPOS, F.concat(wildcards(0), wildcards(1)))
-        .when(F.col("folded") != "", F.array("folded"))
-    )
-    groups = connected_groups(
-        names.select("brand", F.explode_outer(patterns).alias("pattern")), "brand", "pattern"
+    holdings = (
+        names.where(F.length(letters) >= _SHORTEST_FOR_TYPOS)
+        .select("form", "folded")
+        .distinct()
+        .select("form", F.explode(F.concat(wildcards(0), wildcards(1))).alias("pattern"))
     )
-    return names.join(groups.withColumnRenamed("group_id", "canonical_brand"), "brand")
+    return materialize(connected_groups(holdings, "form", "pattern").drop("group_size"))
+
+
+def _digest(pattern: Column) -> Column:
+    """128 bits that stand in for a pattern, so that a long name's patterns stay small."""
+    return F.struct(F.xxhash64(pattern).alias("one"), F.xxhash64(F.lit(1), pattern).alias("other"))

@@ -1,8 +1,12 @@
-"""Product pages that are wanted but have not been fetched successfully."""
+"""Product pages that are due: never fetched successfully, or known to show a new price."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.urls import numeric_id
+from shelfwatch.operators.joins import lookup_join
+from shelfwatch.operators.picking import latest_per_key
+from shelfwatch.sources.schemas import TIME_ORDER
 from shelfwatch.sources.tables import is_good_fetch
 
 _ADDRESS = ["source_name", "full_url"]
@@ -36,3 +40,28 @@ def product_plan(wanted: DataFrame, pages: DataFrame) -> DataFrame:
             F.col("last.fetched_at").alias("last_fetched_at"),
         )
     )
+
+
+def repriced(cards: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Products whose latest card is newer than their latest snapshot and shows another price.
+
+    One collection page prices dozens of products, so this finds changes without fetching each.
+    """
+    priced = cards.where("id is not null and list_price > 0").selectExpr(
+        "source_name", "id as number", "list_price", "fetched_at", "fetch_id", "card_no"
+    )
+    shown = latest_per_key(priced, ["source_name", "number"], ["fetched_at", "fetch_id", "card_no"])
+    states = snapshots.select("product_id", "source_name", "price", *TIME_ORDER)
+    stored = latest_per_key(states, ["product_id"], TIME_ORDER)
+    numbered = stored.withColumn("number", numeric_id("product_id"))
+    return (
+        lookup_join(numbered, shown, ["source_name", "number"])
+        .where("fetched_at > created_at and list_price is distinct from price")
+        .selectExpr(
+            "product_id",
+            "price as stored_price",
+            "created_at as stored_at",
+            "list_price",
+            "fetched_at as listed_at",
+        )
+    )

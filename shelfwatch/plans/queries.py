@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.extraction.cards import site_b_cards
 from shelfwatch.extraction.reviews import with_envelopes
 from shelfwatch.plans import brands, reviews
 from shelfwatch.plans.listings import listing_plan
-from shelfwatch.plans.products import product_plan
+from shelfwatch.plans.products import product_plan, repriced
 from shelfwatch.runtime import materialize, scratch_folder
 from shelfwatch.sources.publish import publish
 from shelfwatch.sources.tables import read_for_parsing, read_table
@@ -42,6 +43,12 @@ def product_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(product_plan(wanted, read_table(spark, data_dir, "product_pages")))
 
 
+def repriced_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """site_b products whose card shows a price that the store doesn't have yet."""
+    cards = site_b_cards(read_for_parsing(spark, data_dir, "listing_pages"))
+    return repriced(cards, read_table(spark, data_dir, "product_api"))
+
+
 def review_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewable product, its latest snapshot and the review page at which to go on."""
     tables = [

@@ -103,6 +103,18 @@ def refresh_restart_job(tables):
         )
 
 
+def repriced_products(tables):
+    shown = {}
+    for row in sorted(good(tables["listing_pages"], "site_b"), key=lambda row: row["fetched_at"]):
+        for card in cards_of(row):
+            if card["id"] is not None and card["list_price"]:
+                shown[card["id"]] = dict(list_price=card["list_price"], listed_at=row["fetched_at"])
+    for product_id, row in latest(tables["product_api"]).items():
+        card = row["source_name"] == "site_b" and shown.get(number(product_id.rpartition("-")[2]))
+        if card and card["listed_at"] > row["created_at"] and card["list_price"] != row["price"]:
+            yield dict(row, **card, stored_price=row["price"], stored_at=row["created_at"])
+
+
 def _reviewable(tables):
     """For each reviewable product, the page to start at and its readable answers by page."""
     snapshots, highest, answers = latest(tables["product_api"]), Counter(), defaultdict(dict)

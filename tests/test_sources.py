@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shelfwatch.jobs.maintenance import compact
+from shelfwatch.jobs.maintenance import compact, unused_folders
 from shelfwatch.plans.brands import wanted_brands
 from shelfwatch.runtime import in_parallel, scratch_folder, staged
 from shelfwatch.sources.brand_file import read_brand_file
@@ -34,7 +34,9 @@ def test_a_reader_keeps_its_version(spark, store):
     with store.change() as change:
         change.append("product_api", spark.range(2, 3))
     assert tuples(store.read("product_api", since=earlier), "id") == [(2,)]
+    assert unused_folders(store) == []
     compact(store)
+    assert len(unused_folders(store)) == 2
     assert len(store.current().folders["product_api"]) == 1
     assert (earlier.read("product_api").count(), store.read("product_api").count()) == (2, 3)
 

@@ -16,6 +16,7 @@ from shelfwatch.sources.store import Store
 from shelfwatch.sources.tables import table_path
 from shelfwatch.streaming import ingest, monitoring, prices
 from shelfwatch.streaming.landing import read_landing
+from shelfwatch.streaming.upserts import KeyedTable
 from tests.helpers import arrow_table, assert_same_rows, at, load_tables, run_sql, tuples
 from tests.plain import extraction as plain_extraction
 from tests.plain import ingest as plain_ingest
@@ -195,7 +196,7 @@ def test_repeated_states_pass_at_most_once_a_day_and_are_forgotten(linked, tmp_p
 
 
 def test_superseded_rows_are_folded_away(spark, store):
-    table = monitoring.KeyedTable(
+    table = KeyedTable(
         "session_counters", ("session_id",), ("total_products",), fold_after=2
     )
     for total in (1, 3, 2):
