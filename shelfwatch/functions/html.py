@@ -4,6 +4,9 @@
 written as tags, classes, ids and attributes nested in each other: ``div.proPrice .pro-price``.
 An element is handled as the text from its tag name up to its end tag. As that lacks the leading
 ``<``, searching it again finds descendants only.
+
+The patterns are Java's. Their repeats are possessive (``*+``), so that no page can make them
+backtrack for long or overflow the stack.
 """
 
 import json
@@ -18,6 +21,8 @@ from shelfwatch.functions.evaluation import computed_once, let
 from shelfwatch.functions.text import trimmed
 
 _NAME_END = r"(?=[\s/>])"
+
+# HTML's tags that hold no elements, that have no end tag, and that end an open ``p`` or ``li``.
 _RAW_TEXT = "(?i:script|style|textarea)" + _NAME_END
 _VOID = "(?i:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)" + _NAME_END
 _ENDS_PARAGRAPH = (
@@ -26,16 +31,23 @@ _ENDS_PARAGRAPH = (
 )
 _ENDS_ITEM = "(?i:/?li|/ul|/ol)" + _NAME_END
 
+# What follows a tag's name. A ``>`` inside a quoted value does not end it.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
+
+# A tag that can stay as it is: it opens no script and has no angle bracket in a value.
 _PLAIN_TAG = (
     rf"""<(?!{_RAW_TEXT})/?[a-zA-Z](?:[^<>=]++|=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|(?!["'])))*+>"""
 )
 _PAGE_PIECE = (
-    rf"(?s)(?:[^<]++|{_PLAIN_TAG})++"
-    r"|<!--(?:-?>|.*?(?:-->|\z))"
-    rf"|<({_RAW_TEXT}){_TAG_REST}(?:[^<]++|<(?!/(?i:\1){_NAME_END}))*+"
-    rf"|<[!?][^>]*+>?|</?[a-zA-Z]{_TAG_REST}|<"
+    rf"(?s)(?:[^<]++|{_PLAIN_TAG})++"  # text and plain tags, as much as possible in one piece
+    r"|<!--(?:-?>|.*?(?:-->|\z))"  # a comment
+    rf"|<({_RAW_TEXT}){_TAG_REST}(?:[^<]++|<(?!/(?i:\1){_NAME_END}))*+"  # a script or the like
+    r"|<[!?][^>]*+>?"  # a doctype or processing instruction
+    rf"|</?[a-zA-Z]{_TAG_REST}"  # any other tag
+    r"|<"  # a less-than sign in text
 )
+
+# One attribute, with a quoted value, a bare one or none.
 _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
 # Regular expressions cannot count, so nesting is spelled out. An element that holds divs or its
@@ -74,7 +86,7 @@ def with_markup(pages: DataFrame, scripts: bool = False) -> DataFrame:
 
 
 def _searchable(piece: Column) -> Column:
-    """Blank out comments and scripts, and escape angle brackets that delimit no tag."""
+    """Blank out comments, scripts and a cut-off tag; escape angle brackets that delimit no tag."""
     escaped = F.regexp_replace(F.regexp_replace(piece, r"(?!\A)<|<\z", "&lt;"), r">(?!\z)", "&gt;")
     return (
         F.when(piece.rlike(rf"\A(?:[^<]|{_PLAIN_TAG})"), piece)
@@ -156,6 +168,8 @@ def _up_to(attribute: str) -> str:
 
 def _element(step: str) -> str:
     """A pattern from a tag's name to its element's end. It has to stand inside group 1."""
+    # Content is text, tags that aren't counted, and counted elements with their own content. It
+    # stops at the first counted end tag that has no start tag. Group 2 is the element's own name.
     counted = r"(?i:\2|div)[\s/>]"
     content = "(?:[^<]++|<(?!>))*+"
     for _ in range(_NESTING):
