@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfwatch.runtime import configure, in_parallel, scratch_folder
+from shelfwatch.runtime import configure, estimated_bytes, in_parallel, scratch_folder
 from shelfwatch.sources.files import Location
 from shelfwatch.sources.schemas import STORE
 from shelfwatch.sources.tables import table_path
@@ -34,7 +34,7 @@ class Version:
         self.folders = dict(folders)
 
     def read(self, table: str, since: "Version | None" = None) -> DataFrame:
-        """A table's rows; with ``since``, only the ones written after that version."""
+        """A table's rows; with ``since``, only the ones written or rewritten after that version."""
         known = set(since.folders.get(table, [])) if since else set()
         folders = [folder for folder in self.folders.get(table, []) if folder not in known]
         return self._read_folders(table, folders)
@@ -78,6 +78,19 @@ class Change(Version):
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         in_parallel(self.store.spark, *writes)
 
+    def merge_newest(self, table: str) -> None:
+        """Rewrite a table's newest folders as one, sparing those that outweigh all later ones.
+
+        So the bulk of a table stays untouched, and a row is rewritten only a few times in its life.
+        """
+        folders = self.folders[table]
+        sizes = [estimated_bytes(self._read_folders(table, [folder])) for folder in folders]
+        spared = 0
+        while spared < len(folders) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        newest = self._read_folders(table, folders[spared:]).hint("rebalance")
+        self.folders[table] = [*folders[:spared], self._write(table, newest)]
+
     def link(self, table: str, path: str) -> None:
         """Make existing Parquet files the whole table, without copying or ever changing them."""
         self.folders[table] = [Location(self.store.spark, path).uri]

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions.calendar import epoch_microseconds
 from shelfwatch.ingest.calls import apply_calls
 from shelfwatch.ingest.validation import accepted_states
-from shelfwatch.sources.schemas import SNAPSHOT_KEY
+from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY
 from shelfwatch.sources.store import Store
-from shelfwatch.streaming.landing import for_each_batch, start
+from shelfwatch.streaming.landing import for_each_batch, merge_small_folders, start
 
 PASSED_CALLS = (
     "call_id bigint, session_id string, source_name string, product_id string, data string, "
@@ -29,8 +29,13 @@ def ingest_calls(
     """
     if kinds is not None:
         calls = calls.where(F.col("kind").isin(*kinds))
-    writer = for_each_batch(calls, lambda batch: apply_calls(store, batch, kinds))
-    return start(writer, store, "-".join(["calls", *sorted(kinds or [])]), every)
+
+    def handle(batch: DataFrame) -> None:
+        apply_calls(store, batch, kinds)
+        merge_small_folders(store, *PRIMARY_KEYS, "call_outcomes", "rejected_calls")
+
+    name = "-".join(["calls", *sorted(kinds or [])])
+    return start(for_each_batch(calls, handle), store, name, every)
 
 
 def drop_repeated_states(

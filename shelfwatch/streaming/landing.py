@@ -9,6 +9,9 @@ from shelfwatch.runtime import configure
 from shelfwatch.sources.schemas import INPUTS
 from shelfwatch.sources.store import Store
 
+# Above 32 folders, Spark starts a job just to list their files.
+MOST_FOLDERS = 30
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,3 +50,11 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) ->
         handle(batch)
 
     return stream.writeStream.outputMode("update").foreachBatch(write)
+
+
+def merge_small_folders(store: Store, *tables: str) -> None:
+    """Keep the tables to which a stream appends a folder per batch at ``MOST_FOLDERS`` or fewer."""
+    with store.change() as change:
+        for table in tables:
+            if len(change.folders.get(table, [])) > MOST_FOLDERS:
+                change.merge_newest(table)

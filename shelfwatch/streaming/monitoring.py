@@ -10,7 +10,7 @@ from shelfwatch.functions.calendar import hours, utc_hour
 from shelfwatch.operators.joins import not_yet_in
 from shelfwatch.sources.store import Store
 from shelfwatch.sources.tables import is_good_fetch
-from shelfwatch.streaming.landing import for_each_batch, start
+from shelfwatch.streaming.landing import for_each_batch, merge_small_folders, start
 from shelfwatch.streaming.upserts import KeyedTable
 
 # Each of these aggregates counts rows, so the row with the highest count is the current one.
@@ -56,6 +56,7 @@ def watch_fetch_health(store: Store, pages: DataFrame, every: str | None = None)
             fresh = not_yet_in(batch, change.read("counted_fetches"), "fetch_id").distinct()
             counted = change.append("counted_fetches", fresh)
             FETCH_HEALTH.upsert(change, _updated_hours(counted, FETCH_HEALTH.read(change)))
+        merge_small_folders(store, "counted_fetches")
 
     fetches = pages.select(
         "fetch_id",

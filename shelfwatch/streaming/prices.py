@@ -12,7 +12,7 @@ from shelfwatch.runtime import in_parallel, staged
 from shelfwatch.sources.quarantine import quarantine
 from shelfwatch.sources.store import Store
 from shelfwatch.sources.tables import is_good_fetch
-from shelfwatch.streaming.landing import for_each_batch, start
+from shelfwatch.streaming.landing import for_each_batch, merge_small_folders, start
 from shelfwatch.streaming.upserts import KeyedTable
 
 LAST_PRICES = KeyedTable("last_prices", keys=("product_id",), order=("created_at", "id"))
@@ -38,6 +38,7 @@ def watch_prices(store: Store, snapshots: DataFrame, every: str | None = None) -
                 partial(change.append, "price_alerts", price_alerts(batch, known)),
                 partial(LAST_PRICES.upsert, change, LAST_PRICES.winners(batch)),
             )
+        merge_small_folders(store, "price_alerts")
 
     priced = snapshots.where("price > 0").select("product_id", "id", "price", "created_at")
     return start(for_each_batch(priced, handle), store, "price-alerts", every)
@@ -76,6 +77,7 @@ def follow_page_prices(store: Store, pages: DataFrame, every: str | None = None)
                 ),
                 partial(quarantine, change, "rejected_pages", unreadable_pages(parsed)),
             )
+        merge_small_folders(store, "rejected_pages")
 
     parsed_pages = parse_products(pages.where(is_good_fetch())).drop("brand_name", "fields")
     return start(for_each_batch(parsed_pages, handle), store, "page-prices", every)

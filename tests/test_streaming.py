@@ -15,7 +15,7 @@ from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY
 from shelfwatch.sources.store import Store
 from shelfwatch.sources.tables import table_path
 from shelfwatch.streaming import ingest, monitoring, prices
-from shelfwatch.streaming.landing import read_landing
+from shelfwatch.streaming.landing import merge_small_folders, read_landing
 from shelfwatch.streaming.upserts import KeyedTable
 from tests.helpers import arrow_table, assert_same_rows, at, load_tables, run_sql, tuples
 from tests.plain import extraction as plain_extraction
@@ -195,6 +195,18 @@ def test_repeated_states_pass_at_most_once_a_day_and_are_forgotten(linked, tmp_p
     assert all(state.numRowsTotal < len(passed) / 4 for state in query.lastProgress.stateOperators)
 
 
+def test_small_folders_are_merged_and_large_ones_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("shelfwatch.streaming.landing.MOST_FOLDERS", 3)
+    for rows in (100_000, 1, 2, 3):
+        merge_small_folders(store, "product_api")
+        with store.change() as change:
+            change.append("product_api", spark.range(rows, numPartitions=1))
+    large, *small = store.current().folders["product_api"]
+    merge_small_folders(store, "product_api")
+    assert len(small) == 3 and store.current().folders["product_api"][:-1] == [large]
+    assert store.read("product_api").count() == 100_006
+
+
 def test_superseded_rows_are_folded_away(spark, store):
     table = KeyedTable(
         "session_counters", ("session_id",), ("total_products",), fold_after=2
