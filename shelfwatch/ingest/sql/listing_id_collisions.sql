@@ -6,9 +6,11 @@ WITH claims AS (
            CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN doc ->> '$.name' END AS name
     FROM store_calls SEMI JOIN crawl_sessions USING (session_id)
     WHERE kind = 'listing' AND length(source_name) <= 100 AND claimed_id IS NOT NULL
+), holders AS (
+    SELECT product_id, arg_min(source_name, listing_id) AS source_name FROM listing_api GROUP BY ALL
 ), owned AS (
     SELECT c.*, coalesce(l.source_name, first(c.source_name) OVER arrival) AS owner_source
-    FROM claims c LEFT JOIN listing_api l ON l.product_id = claimed_id
+    FROM claims c LEFT JOIN holders l ON l.product_id = claimed_id
     WINDOW arrival AS (PARTITION BY claimed_id ORDER BY call_id)
 )
 SELECT claimed_id AS product_id, source_name, owner_source, count(*) AS lost_calls,

@@ -89,16 +89,18 @@ def refresh_all(
         parsed = readable.select("product_id", "source_name").distinct()
         review_pages = store_review_pages(run, parsed, responses)
 
-    per_listing = products.listings.select("product_id", "source_name", F.lit(1).alias("listings"))
+    per_listing = products.listings.selectExpr(
+        "listing_id", "product_id", "source_name", "1 as listings"
+    )
     for measure, rows in zip(_MEASURES[1:], [parsed, snapshots, review_pages]):
         per_listing = per_listing.join(_count_per_product(rows, measure), "product_id", "left")
     total = F.lit(TOTAL).alias("brand")
     return (
         match_listings(listings, brands)
-        .select("brand", "product_id")
-        .join(per_listing, "product_id")
+        .select("brand", "listing_id")
+        .join(per_listing, "listing_id")
         .unionByName(per_listing.select(total, "*"))
-        .drop("product_id")
+        .drop("listing_id", "product_id")
         .unionByName(_zero_counts(brands.select(F.explode(F.array("brand", total)).alias("brand"))))
         .groupBy("brand", "source_name")
         .agg(*[F.sum(measure).alias(measure) for measure in _MEASURES])

@@ -8,6 +8,7 @@ from shelfwatch.functions.text import trimmed
 from shelfwatch.functions.urls import absolute_url, brand_slug
 from shelfwatch.operators.containment import containment_filter, containment_join
 from shelfwatch.operators.ordered import with_row_number
+from shelfwatch.operators.picking import first_per_key
 from shelfwatch.shops import BRANDS_PER_BATCH, SHOP_NAMES
 
 
@@ -47,6 +48,7 @@ def match_listings(listings: DataFrame, brands: DataFrame, exact: bool = False)
         matches = containment_join(addressed, "listed_name", terms, "wanted_name")
     return matches.select(
         "brand",
+        "listing_id",
         "product_id",
         "source_name",
         is_equal.alias("exact_match"),
@@ -55,6 +57,12 @@ def match_listings(listings: DataFrame, brands: DataFrame, exact: bool = False)
     )
 
 
+def products_by_brand(listings: DataFrame, brands: DataFrame, exact: bool = False) -> DataFrame:
+    """``match_listings`` per product. If a bulk load has listed one twice, the first counts."""
+    matches = match_listings(listings, brands, exact)
+    return first_per_key(matches, ["brand", "product_id"], ["listing_id"]).drop("listing_id")
+
+
 def wanted_listings(listings: DataFrame, brands: DataFrame) -> DataFrame:
     """Each listing that matches any brand, once, with the first ``batch_no`` that wants it."""
     terms = brands.select(F.lower("brand").alias("wanted_name"), "batch_no")
@@ -75,6 +83,7 @@ def _addressed(listings: DataFrame) -> DataFrame:
     return (
         with_document(of_shops, "url string, brand struct<name: string>")
         .selectExpr(
+            "listing_id",
             "product_id",
             "source_name",
             "lower(coalesce(doc.brand.name, '')) as listed_name",

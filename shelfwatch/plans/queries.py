@@ -20,14 +20,14 @@ def brand_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wanted brand's listings, by loose name match, with their product addresses."""
     names = brands.brand_names(read_table(spark, data_dir, "brand_lines"))
-    return brands.match_listings(read_table(spark, data_dir, "listing_api"), names)
+    return brands.products_by_brand(read_table(spark, data_dir, "listing_api"), names)
 
 
 def listings_by_exact_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wanted brand's listings under exactly its name, case aside."""
     names = brands.brand_names(read_table(spark, data_dir, "brand_lines"))
-    matches = brands.match_listings(read_table(spark, data_dir, "listing_api"), names, exact=True)
-    return matches.drop("exact_match")
+    listings = read_table(spark, data_dir, "listing_api")
+    return brands.products_by_brand(listings, names, exact=True).drop("exact_match")
 
 
 def listing_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def resume_points(listings: DataFrame, snapshots: DataFrame, reviews: DataFrame)
         listings.where(F.col("source_name") == SITE_B.name)
         .select("product_id", numeric_id("product_id").alias("numeric_id"))
         .where("numeric_id != 0")
+        .dropDuplicates(["product_id"])
     )
     latest = snapshots.groupBy("product_id").agg(
         F.max(F.struct(*TIME_ORDER))["id"].alias("product_snapshot_id")

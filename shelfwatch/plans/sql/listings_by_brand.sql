@@ -6,7 +6,7 @@ WITH brands AS (
     WHERE brand != '' AND NOT starts_with(brand, '#')
     GROUP BY brand
 ), listings AS (
-    SELECT product_id, source_name, TRY_CAST(data AS JSON) AS doc,
+    SELECT listing_id, product_id, source_name, TRY_CAST(data AS JSON) AS doc,
            if(json_type(doc, '$.brand.name') = 'VARCHAR', lower(doc ->> '$.brand.name'), '')
                AS listed_name,
            if(json_type(doc, '$.url') = 'VARCHAR', doc ->> '$.url', '') AS url,
@@ -23,3 +23,4 @@ SELECT brand, product_id, source_name, listed_name = lower(brand) AS exact_match
        url AS product_url, full_url
 FROM addressed JOIN brands
   ON contains(listed_name, lower(brand)) OR contains(lower(brand), listed_name)
+QUALIFY row_number() OVER (PARTITION BY brand, product_id ORDER BY listing_id) = 1

@@ -6,7 +6,7 @@ WITH latest AS (
 ), highest AS (
     SELECT product_id, max(pages) AS pages FROM review_api WHERE pages > 0 GROUP BY product_id
 ), points AS (
-    SELECT product_id,
+    SELECT DISTINCT product_id,
            TRY_CAST(regexp_extract(product_id, '(?:^|-)([0-9]+)$', 1) AS BIGINT) AS numeric_id,
            product_snapshot_id, coalesce(pages, 0) AS latest_page,
            latest_page::BIGINT + 1 AS next_page

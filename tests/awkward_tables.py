@@ -570,7 +570,7 @@ def awkward_tables(seed=1):
                 make.choice([None, "/old", f"/products/p{product_id}"]),
                 make.mostly(make.text(make.listing(product_id)), None),
             )
-            for no, product_id in enumerate(PRODUCTS[:-2])
+            for no, product_id in enumerate([*PRODUCTS[:-2], "1", "site_b-4", "10"])
         ],
         product_api=snapshots,
         review_api=reviews,

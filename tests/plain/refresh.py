@@ -86,18 +86,19 @@ def _wanted(tables, brands):
 
 def product_refresh_job(tables, brands=None):
     taken = {(row["product_id"], row["price"], row["bought"]) for row in tables["product_api"]}
-    for listing in _wanted(tables, wanted_brands(tables) if brands is None else brands):
-        for record in listing["records"]:
-            key = (listing["product_id"], Decimal(record["price"]), record["bought"])
-            if key not in taken:
-                taken.add(key)
-                yield dict(record, product_id=key[0], price=key[1], brands=listing["brands"])
+    wanted = _wanted(tables, wanted_brands(tables) if brands is None else brands)
+    offers = [(listing, record) for listing in wanted for record in listing["records"]]
+    for listing, record in sorted(offers, key=lambda offer: offer[1]["fetch_id"]):
+        key = (listing["product_id"], Decimal(record["price"]), record["bought"])
+        if key not in taken:
+            taken.add(key)
+            yield dict(record, key=key, product_id=key[0], price=key[1])
 
 
 def refresh_restart_job(tables):
-    first_batch = set(wanted_brands(tables)[:5])
+    first_batch = {row["key"] for row in product_refresh_job(tables, wanted_brands(tables)[:5])}
     for row in product_refresh_job(tables):
-        early = first_batch & set(row["brands"])
+        early = row["key"] in first_batch
         yield dict(
             row, attempt=1 if early else 2, session_status="failed" if early else "completed"
         )
@@ -131,9 +132,9 @@ def _reviewable(tables):
                 total=field(body, "total", int, 0),
             )
             answers[row["product_id"]].setdefault(row["page_no"], answer)
-    for listing in tables["listing_api"]:
-        product_id = listing["product_id"]
-        if listing["source_name"] == "site_b" and number(product_id.rpartition("-")[2]):
+    listed = {row["product_id"] for row in tables["listing_api"] if row["source_name"] == "site_b"}
+    for product_id in listed:
+        if number(product_id.rpartition("-")[2]):
             yield (
                 highest[product_id] + 1,
                 {no: row for no, row in answers[product_id].items() if row["rating_count"]},
