@@ -1,21 +1,16 @@
 """Groups of members that are connected, by chains of any length, through tokens they share."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.runtime import materialize
 
-# Once a graph has shrunk to this many edges, one task finishes it sooner than another pass would.
-FEW_EDGES = 200_000
+# Passes in which a node joins its least neighbour, before the choice is left to chance.
+_ORDERED_PASSES = 2
 
 
-def connected_groups(
-    holdings: DataFrame, member: str, token: str, few_edges: int = FEW_EDGES
-) -> DataFrame:
+def connected_groups(holdings: DataFrame, member: str, token: str) -> DataFrame:
     """Each member with its group's least member (``group_id``) and its ``group_size``.
 
     A null token links nobody. Members are tied to their token's least holder and not to each other,
@@ -25,7 +20,7 @@ def connected_groups(
     held = holdings.where(F.col(token).isNotNull())
     hubs = held.groupBy(token).agg(F.min("node").alias("other"), F.count("*").alias("holders"))
     edges = lookup_join(held, hubs.where("holders > 1"), [token]).select("node", "other")
-    roots = _roots(edges, few_edges)
+    roots = component_roots(edges)
     groups = roots.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -41,24 +36,25 @@ def connected_groups(
     )
 
 
-def _roots(edges: DataFrame, few_edges: int) -> DataFrame:
-    """A (node, root) row for each node with an edge; connected nodes get the same root.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """A (node, root) row for each end of a (node, other) edge; connected nodes get the same root.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the least hash, under a new hash in each pass. The graph shrinks by a constant factor per
-    pass, so even a long chain takes logarithmically many.
+    The graph is contracted until no edge is left. At first every node merges into its least
+    neighbour, which collapses a star around a least member at once. Then it merges into the
+    neighbour with the least hash, under a new hash in each pass (Bögeholz, Brand and Todor, 2020).
+    That shrinks any graph by a constant factor, so a long chain takes logarithmically many passes.
     """
     merges = []
-    while (edges := _simplified(edges)).count() > few_edges:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+    while (edges := _simplified(edges)).count():
+        leaders = materialize(_leaders(edges, len(merges)))
         edges = edges.join(leaders, "node").join(leaders.toDF("other", "other_leader"), "other")
         edges = edges.selectExpr("leader as node", "other_leader as other")
         merges.append(leaders)
-    roots = _roots_of_few(edges)
+    roots = (merges.pop() if merges else edges).toDF("node", "root")
     for leaders in reversed(merges):
-        roots = lookup_join(leaders, roots.toDF("leader", "root"), ["leader"], "left")
+        roots = leaders.join(roots.toDF("leader", "root"), "leader", "left")
         roots = roots.selectExpr("node", "coalesce(root, leader) as root")
-    return materialize(roots)
+    return materialize(roots) if merges else roots
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -68,32 +64,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("leader"))
+        draw = F.lit(0) if pass_no < _ORDERED_PASSES else F.xxhash64(F.lit(pass_no), name)
+        return F.struct(draw.alias("draw"), F.col(name).alias("leader"))
 
     ends = edges.select(
         F.explode(F.array("node", "other")).alias("node"),
         F.least(ranked("node"), ranked("other")).alias("best"),
     )
     return ends.groupBy("node").agg(F.min("best")["leader"].alias("leader"))
-
-
-def _roots_of_few(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root_of(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for node, other in zip(batch["node"], batch["other"]):
-                parents[root_of(node)] = root_of(other)
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "root": [root_of(node) for node in parents]})
-
-    node_type = edges.schema["node"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(union_find, f"node {node_type}, root {node_type}")
