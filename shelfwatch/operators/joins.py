@@ -9,6 +9,21 @@ from shelfwatch.runtime import fits_broadcast
 
 _SALTS = 32
 
+# Rows of a few numbers each that may be broadcast: some tens of megabytes as a hash table.
+BROADCAST_ROWS_SETTING = "spark.shelfwatch.broadcastRows"
+_BROADCAST_ROWS = 1_000_000
+
+
+def has_few_rows(rows: DataFrame) -> bool:
+    """Count a written table's rows and say whether they are within the bound for a broadcast."""
+    most = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))
+    return rows.count() <= int(most)
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast, or leave it to a shuffle if it is long."""
+    return F.broadcast(rows) if has_few_rows(rows) else rows
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -63,4 +78,6 @@ def thinned_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     This saves parsing unwanted pages without ever shuffling them. An exact join has to follow.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys) and has_few_rows(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows

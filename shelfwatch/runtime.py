@@ -1,11 +1,16 @@
 """Session settings, shared scratch space and concurrent actions."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +38,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHIPPING = threading.Lock()
+_SHIPPED_TO = WeakSet()
+
 
 def build_session(
     name: str = "shelfwatch", settings: Mapping[str, str] | None = None
@@ -49,6 +57,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that Python tasks can import it."""
+    package = Path(__file__).parent
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        shared = Location(spark, f"{scratch_folder(spark, 'code')}/{package.name}.zip")
+        shared.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(shared.uri)
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a plain scan comes from the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -44,12 +44,15 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        self._write(self._path, text)
+        self._write(self._path, text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        self._write(self._path, content)
 
     def create_text(self, text: str) -> None:
         """Create the file in one step, so that nobody sees half of it. It must not exist yet."""
         draft = self._path_class(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
-        self._write(draft, text)
+        self._write(draft, text.encode())
         with _RENAMING:
             if self.exists() or not self._fs.rename(draft, self._path):
                 raise FileExistsError(self.uri) if self.exists() else OSError(self.uri)
@@ -66,9 +69,9 @@ class Location:
         if self._fs.cancelDeleteOnExit(self._path):
             self._fs.delete(self._path, True)
 
-    def _write(self, path, text: str) -> None:
+    def _write(self, path, content: bytes) -> None:
         stream = self._fs.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()

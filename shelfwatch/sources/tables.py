@@ -20,12 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table whose every row is about to be parsed.
+    """Read a table whose every row is about to be parsed."""
+    return spread_if_small(read_table(spark, data_dir, table))
 
-    A table too small to give each core a file split is dealt out by its id. Larger tables are
-    parsed where they are read, so their raw text is never shuffled.
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a scan out by its first column if it is too small to give each core a file split.
+
+    Larger tables are parsed where they are read, so their raw text is never shuffled.
     """
-    rows = read_table(spark, data_dir, table)
+    spark = rows.sparkSession
     size = estimated_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
