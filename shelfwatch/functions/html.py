@@ -12,7 +12,9 @@ backtrack for long or overflow the stack.
 import json
 import re
 from collections.abc import Callable
+from functools import cache, reduce
 from html.entities import html5, name2codepoint
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,15 @@ from shelfwatch.functions.text import trimmed
 
 _NAME_END = r"(?=[\s/>])"
 
-# HTML's tags that hold no elements, that have no end tag, and that end an open ``p`` or ``li``.
+# HTML's tags that hold no elements, that have no end tag, and that end an open ``p``.
 _RAW_TEXT = "(?i:script|style|textarea)" + _NAME_END
-_VOID = "(?i:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)" + _NAME_END
-_ENDS_PARAGRAPH = (
-    "/?(?i:p|div|h[1-6]|ul|ol|li|dl|table|tr|td|form|section|article|aside|nav|header|footer|"
-    "main|body)" + _NAME_END
-)
-_ENDS_ITEM = "(?i:/?li|/ul|/ol)" + _NAME_END
+_VOID_TAGS = "area base br col embed hr img input link meta source track wbr".split()
+_BLOCK_TAGS = (
+    "article aside body div dl footer form h1 h2 h3 h4 h5 h6 header li main nav ol p section table"
+    " td tr ul"
+).split()
+_VOID = f"(?i:{'|'.join(_VOID_TAGS)}){_NAME_END}"
+_BLOCK = f"(?i:{'|'.join(_BLOCK_TAGS)}){_NAME_END}"
 
 # What follows a tag's name. A ``>`` inside a quoted value does not end it.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
@@ -50,9 +53,10 @@ _PAGE_PIECE = (
 # One attribute, with a quoted value, a bare one or none.
 _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
-# Regular expressions cannot count, so nesting is spelled out. An element that holds divs or its
-# own tag nested deeper than this is taken to reach the end of the text being searched.
-_NESTING = 32
+# A pattern finds the end of an orderly element with this many levels inside. The end of any other
+# is found by following the open tags, which is slower and gives the same answer.
+_QUICK_LEVELS = 6
+_QUICK_INLINE_LEVELS = 3
 
 # A look-behind needs some bound; this one is beyond any page.
 _LONGEST_TEXT = 10**9
@@ -68,6 +72,10 @@ _ENTITIES = json.dumps(
     }
 )
 
+# The names that may lack their semicolon, and the other names that begin with one of them.
+_BARE_ENTITIES = "|".join(name for name in html5 if not name.endswith(";"))
+_LONGER_ENTITIES = "|".join(name for name in html5 if re.match(f"(?:{_BARE_ENTITIES})[^;]", name))
+
 # HTML reads the numeric entities 128 to 159 as Windows-1252.
 _C1_CONTROLS = [code for code in range(128, 160) if bytes([code]).decode("cp1252", "ignore")]
 
@@ -99,31 +107,79 @@ def find(scope: Column | str, landmark: str) -> Column:
     """The first element at a landmark, or null."""
     *ancestors, last = landmark.split()
     for step in ancestors:
-        scope = F.array_join(_matches(scope, step, _element(step)), _BOUNDARY)
-    if _spelled_name(last):
-        return F.get(_matches(scope, last, _element(last)), 0)
-    only_the_first = f"{_opening(last)}({_element(last)})(?s:.*)"
-    return F.get(F.regexp_extract_all(scope, F.lit(only_the_first)), 0)
+        scope = F.array_join(_elements(scope, step), _BOUNDARY)
+    return F.get(_elements(scope, last), 0)
 
 
 def find_all(scope: Column | str, landmark: str) -> Column:
     """Every element at a landmark in document order, also the ones inside another."""
     *ancestors, last = landmark.split()
-    return _matches(_inside_outermost(scope, ancestors), last, _element(last))
+    return _elements(reduce(_inside_outermost, ancestors, scope), last)
 
 
 def start_tags(scope: Column | str, landmark: str) -> Column:
     """Like ``find_all`` but without the elements' content, where only attributes matter."""
     *ancestors, last = landmark.split()
-    return _matches(_inside_outermost(scope, ancestors), last, "[^>]*+>")
+    return _matches(reduce(_inside_outermost, ancestors, scope), last, "[^>]*+>")
 
 
-def _inside_outermost(scope: Column | str, ancestors: list[str]) -> Column | str:
-    """A scope that holds each descendant of these ancestors once."""
-    for step in ancestors:
-        outermost = F.regexp_extract_all(scope, F.lit(f"{_opening(step)}({_element(step)})"))
-        scope = F.array_join(outermost, _BOUNDARY)
-    return scope
+def _inside_outermost(scope: Column | str, step: str) -> Column:
+    """A scope that holds each descendant of a step's elements once."""
+    counted = F.transform(
+        _elements(scope, step),
+        lambda one: F.struct(one.alias("text"), F.size(start_tags(one, step)).alias("nested")),
+    )
+    skip_nested = f"""(seen, one) -> named_struct(
+        'text', if(seen.nested > 0, seen.text, seen.text || one.text || '{_BOUNDARY}'),
+        'nested', if(seen.nested > 0, seen.nested - 1, one.nested))"""
+    nothing = F.expr("named_struct('text', '', 'nested', 0)")
+    return F.call_function("aggregate", counted, nothing, F.expr(skip_nested))["text"]
+
+
+def _elements(scope: Column | str, step: str) -> Column:
+    """The elements that a step names. Where the pattern finds no end, it takes all that is left."""
+
+    def matched(whole: Column) -> Column:
+        found = _matches(whole, step, f"{_orderly_element()}|(?s:.*+)")
+        return F.struct(whole.alias("scope"), found.alias("found"))
+
+    return let(
+        let(F.concat(scope, F.lit(_BOUNDARY)), matched),
+        f"""search -> transform(search.found, rest ->
+            if(endswith(rest, '{_BOUNDARY}'), {_up_to_its_end("search.scope", "rest")}, rest))""",
+    )
+
+
+def _up_to_its_end(scope: str, rest: str) -> str:
+    """SQL that cuts ``rest``, the scope from an element's name on, where that element is closed.
+
+    The scope's tags are folded into the list of those open, innermost first. An end tag closes the
+    nearest of its name with all inside it, a block closes a paragraph, and a list item the item
+    before it. So an element also ends with an ancestor, and a stray end tag ends nothing.
+    """
+    blocks, voids = (", ".join(f"'{tag}'" for tag in tags) for tags in (_BLOCK_TAGS, _VOID_TAGS))
+    closed = f"""case
+        when tag = '' then size(at.open)
+        when startswith(tag, '/') then array_position(at.open, substr(tag, 2))
+        when tag = 'li' and get(filter(at.open, one -> one != 'p' and one in ({blocks})), 0) = 'li'
+            then array_position(at.open, 'li')
+        when tag in ({blocks}) then array_position(at.open, 'p')
+        else 0 end"""
+    opened = f"if(startswith(tag, '/') or tag in ('', '!', {voids}), array(), array(tag))"
+    return rf"""substring_index({rest}, '<', aggregate(
+        transform(regexp_extract_all({scope}, r'<(/?[^\s/>]*+)'), name -> lower(name)),
+        named_struct(
+            'open', cast(array() as array<string>),
+            'place', regexp_count({rest}, '<') - regexp_count({scope}, '<'),
+            'ancestors', -1,
+            'is_closed', false),
+        (at, tag) -> if(at.is_closed, at, transform(
+            array(slice(at.open, int({closed}) + 1, size(at.open))),
+            kept -> named_struct(
+                'open', concat({opened}, kept),
+                'place', at.place + 1,
+                'ancestors', if(at.place = -1, size(kept), at.ancestors),
+                'is_closed', size(kept) <= at.ancestors))[0])).place)"""
 
 
 def _matches(scope: Column | str, step: str, wanted: str) -> Column:
@@ -166,22 +222,45 @@ def _up_to(attribute: str) -> str:
     return rf"[^\s/>]++(?:(?!{name}){_ATTRIBUTE})*+{name}"
 
 
-def _element(step: str) -> str:
-    """A pattern from a tag's name to its element's end. It has to stand inside group 1."""
-    # Content is text, tags that aren't counted, and counted elements with their own content. It
-    # stops at the first counted end tag that has no start tag. Group 2 is the element's own name.
-    counted = r"(?i:\2|div)[\s/>]"
-    content = "(?:[^<]++|<(?!>))*+"
-    for _ in range(_NESTING):
-        content = f"(?:[^<]++|<(?!>|/?{counted})|<(?![/>]){content}(?:</)?+)*+"
-    balanced = rf"([^\s/>]++){content}"
-    if re.match(r"(?:a|div|h[1-6]|span|strong)\b", step):
-        return balanced
-    return (
-        f"{_VOID}[^>]*+>"
-        f"|[pP]{_NAME_END}(?:[^<]++|<(?!>|{_ENDS_PARAGRAPH}))*+"
-        f"|(?i:li){_NAME_END}(?:[^<]++|<(?!>|{_ENDS_ITEM}))*+"
-        f"|{balanced}"
+@cache
+def _orderly_element() -> str:
+    """A pattern from a tag's name to its element's end, if no earlier markup can affect that end.
+
+    It fails on an end tag that closes nothing inside, on a block within an inline element, and on a
+    list item outside a simple list.
+    """
+    groups = (f"tag{number}" for number in count())
+    paragraph, item = f"[pP]{_NAME_END}", f"(?i:li){_NAME_END}"
+
+    def element(start: str, inside: str, end: str) -> str:
+        """``end`` is a template for what may follow, given the element's own end tag."""
+        name = next(groups)
+        return rf"{start}(?<{name}>[^\s/>]++){inside}" + end % rf"</(?i:\k<{name}>){_NAME_END}"
+
+    def content(children: list[str], until: str) -> str:
+        return f"(?:[^<]++|<(?!/)(?:{'|'.join(['!', _VOID, *children])}))*+(?={until})"
+
+    def inline(levels: int) -> str:
+        children = [element(f"(?!{_BLOCK})", inline(levels - 1), "(?:%s)?+")] if levels else []
+        return content(children, f"</|<{_BLOCK}")
+
+    def blocks(levels: int) -> str:
+        items = f"(?:[^<]++|<!|<{item}{inline(_QUICK_INLINE_LEVELS)}(?:</{item})?+)*+"
+        children = [
+            f"{paragraph}{inline(_QUICK_INLINE_LEVELS)}(?:</{paragraph})?+",
+            element(f"(?=(?i:ul|ol){_NAME_END})", items, "%s"),
+        ]
+        if levels:
+            children.append(element(f"(?!{paragraph}|{item})", blocks(levels - 1), "(?:%s)?+"))
+        return content(children, "</")
+
+    return "|".join(
+        [
+            f"{_VOID}[^>]*+>",
+            f"{paragraph}{inline(_QUICK_LEVELS)}(?=</{paragraph}|<{_BLOCK})",
+            element(f"(?!{_BLOCK})", inline(_QUICK_LEVELS), "(?=%s)"),
+            element(f"(?!{paragraph})(?={_BLOCK})", blocks(_QUICK_LEVELS), "(?=%s)"),
+        ]
     )
 
 
@@ -194,12 +273,17 @@ def raw_attribute(element: Column | str, name: str) -> Column:
 def text_of(element: Column) -> Column:
     """An element's text nodes, each decoded and trimmed, joined without separator."""
     nodes = F.regexp_extract_all(element, F.lit(">([^<]++)"))
-    return F.array_join(F.transform(nodes, lambda node: trimmed(decoded(node))), "")
+    parts = F.transform(nodes, lambda node: trimmed(decoded(node, in_attribute=False)))
+    return F.array_join(parts, "")
 
 
-def decoded(text: Column) -> Column:
-    """The text with its named and numeric entities replaced by their characters."""
-    piece = r"&(?:#[0-9]++;?|#[xX]\p{XDigit}++;?|\p{Alnum}++(?:;|(?!=)))?|[^&]++"
+def decoded(text: Column, in_attribute: bool = True) -> Column:
+    """The text with its named and numeric entities replaced by their characters.
+
+    A few old names need no semicolon. In an attribute, no letter, digit or ``=`` may follow those.
+    """
+    bare = f"(?:{_BARE_ENTITIES})" + (r"(?![\p{Alnum}=])" if in_attribute else "")
+    piece = rf"&(?:#[0-9]++;?|#[xX]\p{{XDigit}}++;?|{_LONGER_ENTITIES}|{bare};?|\p{{Alnum}}++;)?|[^&]++"
     characters = F.transform(F.regexp_extract_all(text, F.lit(piece), 0), _character)
     return F.when(text.contains("&"), F.array_join(characters, "")).otherwise(text)
 
@@ -233,7 +317,7 @@ def texts(**elements: Column) -> Column:
 
 def values(**attributes: Column) -> Column:
     """A struct with the decoded value of each given ``raw_attribute``."""
-    return _each(attributes, decoded)
+    return _each(attributes, lambda value: decoded(value))
 
 
 def _each(columns: dict[str, Column], convert: Callable[[Column], Column]) -> Column:

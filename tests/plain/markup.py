@@ -68,7 +68,10 @@ class Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self.handle_endtag("p")
-        if tag == "li" == self._open.tag:
+        block = self._open
+        while block.parent is not None and block.tag not in _BLOCKS:
+            block = block.parent
+        if tag == "li" == block.tag:
             self.handle_endtag("li")
         element = Element(tag, attrs, self._open)
         self._open.children.append(element)
