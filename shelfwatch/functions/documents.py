@@ -6,16 +6,19 @@ one odd element and accept text that is not JSON. The store's rules tell these c
 the stated type. Fields of type ``variant`` are left for the ``*_of`` functions to interpret.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from shelfwatch.functions.evaluation import computed_once, let
 from shelfwatch.functions.text import trimmed
 from shelfwatch.runtime import configure
 
 JSON_INTEGER = "-?(?:0|[1-9][0-9]*+)"
-JSON_NUMBER = JSON_INTEGER + r"(?:\.[0-9]++)?+(?:[eE][-+]?0*[0-9]{1,4})?+"
+JSON_NUMBER = JSON_INTEGER + r"(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-0-9][-+.\w]*+|[^-"0-9]++'
 
 _STRICT_SYNTAX = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -32,13 +35,29 @@ def with_document(rows: DataFrame, layout: str, text: Column | str = "data") ->
 
 def read_json(text: Column | str, layout: str) -> Column:
     """The text's value in the given layout; null unless the text is exactly one JSON value."""
-    found = read_leading_object(enclosed(text), f"value array<{_ddl(layout)}>, is_whole boolean")
-    return let(found, "found -> if(found.is_whole and size(found.value) = 1, found.value[0], null)")
+    wrapper = f"keys map<string, array<{_ddl(layout)}>>"
+    return sole_value(read_leading_object(enclosed(text), wrapper)["keys"], text)
 
 
 def enclosed(text: Column | str) -> Column:
-    """The text inside an object whose last key is reached only if nothing follows the value."""
-    return F.concat(F.lit('{"value":['), text, F.lit('],"is_whole":true}'))
+    """The text in an array under the first of two ``keys``, which are made of the text's hash.
+
+    A text may close these brackets and open its own, but it cannot spell its own hash. So both keys
+    come out side by side, and alone, only if the text stayed inside the array.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(
+        F.lit('{"keys":{"'), seal, F.lit('":['), text, F.lit('],"'), seal, F.lit('.":[]}}')
+    )
+
+
+def sole_value(keys: Column, text: Column | str) -> Column:
+    """The value in the parsed ``keys`` of an ``enclosed`` text, if the text was just that value."""
+    return let(
+        F.struct(keys.alias("keys"), F.xxhash64(text).cast("string").alias("seal")),
+        """it -> if(map_keys(it.keys) = array(it.seal, it.seal || '.')
+            and array_size(it.keys[it.seal]) = 1, it.keys[it.seal][0], null)""",
+    )
 
 
 def read_leading_object(text: Column | str, layout: str) -> Column:
@@ -73,6 +92,8 @@ def _with_variants(kind: DataType, scalars: set[str]) -> str:
         return f"struct<{', '.join(fields)}>"
     if isinstance(kind, ArrayType):
         return f"array<{_with_variants(kind.elementType, scalars)}>"
+    if isinstance(kind, MapType):
+        return f"map<string, {_with_variants(kind.valueType, scalars)}>"
     return "variant" if kind.simpleString() in scalars else kind.simpleString()
 
 
@@ -84,6 +105,9 @@ def _checked(value: str, kind: DataType, scalars: set[str]) -> str:
         return _checked_fields(value, kind, scalars)
     if isinstance(kind, ArrayType):
         return f"transform({value}, item -> {_checked('item', kind.elementType, scalars)})"
+    if isinstance(kind, MapType):
+        member = _checked("member", kind.valueType, scalars)
+        return f"transform_values({value}, (key, member) -> {member})"
     name = kind.simpleString()
     has_type = f"schema_of_variant({value}) = '{_VARIANT_TYPES[name]}'"
     return f"if({has_type}, try_cast({value} as {name}), null)"
@@ -106,17 +130,58 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def string_of(value: Column, or_integer: bool = False) -> Column:
-    """A VARIANT that is a string or, if allowed, an integer as its decimal text."""
-    types = ["STRING", "BIGINT"] if or_integer else ["STRING"]
-    return F.when(F.schema_of_variant(value).isin(types), value.try_cast("string"))
+def string_of(value: Column) -> Column:
+    """A VARIANT that is a string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def integer_text_of(value: Column, written: Column) -> Column:
+    """A VARIANT that is an integer of any size, as decimal text; see ``as_written``."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind == "BIGINT", value.try_cast("string")).when(
+        kind.rlike("^(DECIMAL|DOUBLE)"), _spelled_like(written, JSON_INTEGER)
+    )
+
+
+def amount_of(value: Column, written: Column) -> Column:
+    """A VARIANT that is a number, quoted or not, as decimal(18,2), halves away from zero.
+
+    ``written`` is the value ``as_written``. It is only evaluated if VARIANT has rounded the number.
+    """
+    kind = F.schema_of_variant(value)
+    spelled = F.when(kind == "DOUBLE", written).otherwise(value.try_cast("string"))
+    exact = let(
+        let(_spelled_like(spelled, JSON_NUMBER), number_parts),
+        """n -> case when n.digits = '' or n.point < -2 then '0'
+            when n.point <= 16 then n.sign || '0.' || left(n.digits, 19) || 'e' || n.point end""",
+    )
+    quick = F.when(kind == "BIGINT", value.try_cast("decimal(18,2)"))
+    return quick.otherwise(exact.try_cast("decimal(18,2)"))
+
 
+def as_written(text: Column | str, path: Column | str) -> Column:
+    """The number at a JSON path, character for character. This parses the whole text again."""
+    quoted = with_numbers_respelled(text, lambda number: F.concat(F.lit('"'), number, F.lit('"')))
+    return F.call_function("try_variant_get", F.try_parse_json(quoted), F.lit(path), F.lit("string"))
 
-def amount_of(value: Column) -> Column:
-    """A VARIANT that is a number, quoted or not, as decimal(18,2), halves away from zero."""
-    is_integer = F.schema_of_variant(value) == "BIGINT"
-    spelled = _spelled_like(value, JSON_NUMBER).try_cast("decimal(18,2)")
-    return F.when(is_integer, value.try_cast("decimal(18,2)")).otherwise(spelled)
+
+def with_numbers_respelled(text: Column | str, respell: Callable[[Column], Column]) -> Column:
+    def respelled(token: Column) -> Column:
+        return F.when(token.rlike(rf"\A{JSON_NUMBER}\z"), respell(token)).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respelled), "")
+
+
+def number_parts(number: Column) -> Column:
+    """A JSON number's value as ``<sign>0.<digits>`` times ten to the power of ``point``."""
+    mantissa = F.regexp_replace(number, r"\A[-0.]++|\.|[eE].*", "")
+    decimals = F.length(F.regexp_extract(number, r"\.([0-9]++)", 1))
+    exponent = F.coalesce(F.regexp_substr(number, F.lit("(?<=[eE]).++")), F.lit("0"))
+    return F.struct(
+        F.regexp_extract(number, r"\A-?", 0).alias("sign"),
+        F.regexp_replace(mantissa, r"0++\z", "").alias("digits"),
+        (F.length(mantissa) - decimals + exponent.try_cast("decimal(37,0)")).alias("point"),
+    )
 
 
 def counter_of(value: Column) -> Column:

@@ -3,13 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import JSON_NUMBER, enclosed
+from shelfwatch.functions.documents import (
+    enclosed,
+    number_parts,
+    sole_value,
+    with_numbers_respelled,
+)
 from shelfwatch.functions.evaluation import let
 from shelfwatch.runtime import configure
 
 _DECIMAL_DIGITS = 38
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-0-9][-+.\w]*+|[^-"0-9]++'
 _UNUSUAL_NUMBER = rf"[-:,\[\s][0-9](?:[0-9.]*+[eE]|[0-9.]{{{_DECIMAL_DIGITS - 1}}})"
+# What is hashed for a value. Stores keep the fingerprints, so this form must not change.
+_HASHED_FORM = ('{"is_whole":true,"value":[', "]}")
 
 
 def fingerprint(text: Column) -> Column:
@@ -19,12 +25,9 @@ def fingerprint(text: Column) -> Column:
     isn't JSON shares its fingerprint with identical text only.
     """
     configure(SparkSession.active())
-    canonical = let(
-        F.try_parse_json(let(enclosed(text), _with_plain_numbers)),
-        "found -> if(try_variant_get(found, '$.is_whole', 'boolean') "
-        "and try_variant_get(found, '$.value[1]') is null, to_json(found), null)",
-    )
-    identity = F.coalesce(F.when(text.rlike(r"\S"), canonical), F.concat(F.lit("text:"), text))
+    before, after = map(F.lit, _HASHED_FORM)
+    canonical = F.concat(before, let(_with_plain_numbers(text), _rewritten), after)
+    identity = F.coalesce(canonical, F.concat(F.lit("text:"), text))
     return F.substring(F.sha2(identity, 256), 1, 32)
 
 
@@ -35,35 +38,26 @@ def with_data_hash(home: DataFrame) -> DataFrame:
     return home.withColumn("data_hash", F.coalesce("data_hash", computed) if known else computed)
 
 
-def _with_plain_numbers(text: Column) -> Column:
-    """Respell numbers with an exponent or many digits, which VARIANT would keep as doubles."""
+def _rewritten(text: Column) -> Column:
+    keys = F.try_variant_get(F.try_parse_json(enclosed(text)), "$.keys", "map<string,array<variant>>")
+    return F.to_json(sole_value(keys, text))
 
-    def respelled(token: Column) -> Column:
-        return F.when(token.rlike(rf"\A{JSON_NUMBER}\z"), _plain_number(token)).otherwise(token)
 
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), respelled)
-    return F.when(text.rlike(_UNUSUAL_NUMBER), F.array_join(tokens, "")).otherwise(text)
+def _with_plain_numbers(text: Column) -> Column:
+    """Respell numbers with an exponent or many digits, which VARIANT would keep as doubles."""
+    is_unusual = F.concat(F.lit(" "), text).rlike(_UNUSUAL_NUMBER)
+    return F.when(is_unusual, with_numbers_respelled(text, _plain_number)).otherwise(text)
 
 
 def _plain_number(token: Column) -> Column:
     """A JSON number as a plain decimal or, where that is too wide, as a tagged exact value."""
-    mantissa = F.regexp_replace(token, r"\A[-0.]++|\.|[eE].*", "")
-    decimals = F.length(F.regexp_extract(token, r"\.([0-9]++)", 1))
-    exponent = F.coalesce(F.regexp_substr(token, F.lit("(?<=[eE]).++")).cast("int"), F.lit(0))
-
-    # The value is <sign>0.<digits> times ten to the power of <point>.
-    number = F.struct(
-        F.regexp_extract(token, r"\A-?", 0).alias("sign"),
-        F.regexp_replace(mantissa, r"0++\z", "").alias("digits"),
-        (F.length(mantissa) - decimals + exponent).alias("point"),
-    )
     return let(
-        number,
+        number_parts(token),
         rf"""n -> case
             when n.digits = '' then '0'
             when greatest(len(n.digits), n.point, len(n.digits) - n.point) > {_DECIMAL_DIGITS}
-                then format_string(r'{{"\u0000number":"%s0.%se%d"}}', n.sign, n.digits, n.point)
-            when n.point <= 0 then n.sign || '0.' || repeat('0', -n.point) || n.digits
-            when n.point >= len(n.digits) then n.sign || rpad(n.digits, n.point, '0')
-            else n.sign || overlay(n.digits, '.', n.point + 1, 0) end""",
+                then format_string(r'{{"\u0000number":"%s0.%se%s"}}', n.sign, n.digits, n.point)
+            when n.point <= 0 then n.sign || '0.' || repeat('0', -int(n.point)) || n.digits
+            when n.point >= len(n.digits) then n.sign || rpad(n.digits, int(n.point), '0')
+            else n.sign || overlay(n.digits, '.', int(n.point) + 1, 0) end""",
     )

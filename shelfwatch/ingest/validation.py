@@ -23,7 +23,7 @@ REQUIRED_COLUMNS = {
 KINDS = list(REQUIRED_COLUMNS)
 LISTING_KINDS = ["listing", "listing_batch"]
 
-_DOCUMENT_FIELDS = "id bigint, url variant, price variant, bought variant"
+_DOCUMENT_FIELDS = "id variant, url variant, price variant, bought variant"
 _BATCH = "array<struct<product_id: variant, brand_id: string>>"
 
 
@@ -55,7 +55,8 @@ def check_calls(
         rules["missing_id"] = _is_kind("listing") & ~is_usable
         rules["bad_batch"] = _is_kind("listing_batch") & ~is_usable
     if "product" in covered:
-        derived["price"] = F.when(_is_kind("product"), documents.amount_of(F.col("doc.price")))
+        price = documents.amount_of(F.col("doc.price"), documents.as_written("data", "$.price"))
+        derived["price"] = F.when(_is_kind("product"), price)
         derived["bought"] = F.when(_is_kind("product"), documents.counter_of(F.col("doc.bought")))
         is_unreadable = _is_unreadable("price") | _is_unreadable("bought")
         rules["bad_number"] = _is_kind("product") & is_unreadable
@@ -131,15 +132,18 @@ def _offered_listings() -> Column:
     """A single call's listing or a batch's elements, in one shape. Null if a batch is no array."""
     nothing = F.lit(None).cast("string")
 
-    def of_batch(item: Column) -> Column:
+    def of_batch(item: Column, place: Column) -> Column:
+        written = documents.as_written("data", F.format_string("$[%d].product_id", place))
+        number = documents.integer_text_of(item["product_id"], written)
         return F.struct(
-            documents.string_of(item["product_id"], or_integer=True).alias("product_id"),
+            F.coalesce(documents.string_of(item["product_id"]), number).alias("product_id"),
             item["brand_id"].alias("brand_id"),
             nothing.alias("product_url"),
         )
 
+    own_id = documents.integer_text_of(F.col("doc.id"), documents.as_written("data", "$.id"))
     single = F.struct(
-        F.col("doc.id").cast("string").alias("product_id"),
+        own_id.alias("product_id"),
         nothing.alias("brand_id"),
         non_empty(documents.string_of(F.col("doc.url"))).alias("product_url"),
     )

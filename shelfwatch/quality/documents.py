@@ -6,7 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.documents import amount_of, counter_of, json_type_of, with_document
+from shelfwatch.functions.documents import (
+    amount_of,
+    as_written,
+    counter_of,
+    json_type_of,
+    with_document,
+)
 from shelfwatch.functions.evaluation import computed_once
 
 
@@ -14,7 +20,7 @@ def column_drift(snapshots: DataFrame) -> DataFrame:
     """Snapshots whose price or bought column no longer says what their document says."""
     derived = computed_once(
         with_document(snapshots, "price variant, bought variant"),
-        doc_price=amount_of(F.col("doc.price")),
+        doc_price=amount_of(F.col("doc.price"), as_written("data", "$.price")),
         doc_bought=counter_of(F.col("doc.bought")),
     )
     return derived.where(

@@ -23,9 +23,12 @@ _USES = {
 }
 
 
+def _integer_text(document, name):
+    return str(field(document, name)) if type(field(document, name)) is int else None
+
+
 def _element_id(element):
-    product_id = field(element, "product_id", str, field(element, "product_id", int))
-    return None if product_id is None else str(product_id)
+    return field(element, "product_id", str, _integer_text(element, "product_id"))
 
 
 def _reason(call, document, sessions, links):
@@ -40,7 +43,7 @@ def _reason(call, document, sessions, links):
         return "bad_json"
     if call["session_id"] not in sessions:
         return "unknown_session"
-    if kind == "listing" and field(document, "id", int) is None:
+    if kind == "listing" and _integer_text(document, "id") is None:
         return "missing_id"
     if kind == "listing_batch":
         if not isinstance(document, list) or None in map(_element_id, document):
