@@ -5,22 +5,27 @@ aggregation and probing it an equi-join. It takes about three bytes per key, and
 absent keys is taken for present.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.runtime import materialize
+
 SCHEMA = "word_no bigint, bits bigint, word_count bigint"
 
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
+# A filter that is broadcast has at most this many words, and errs more often once they fill up.
+_MOST_BROADCAST_WORDS = 1 << 21
 
 
-def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def build_filter(rows: DataFrame, keys: Sequence[str], most_words: float = math.inf) -> DataFrame:
     """The filter for the rows' keys. Probe it with key columns of the same types."""
     key_count = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
-    word_count = key_count // _KEYS_PER_WORD + 1
+    word_count = min(key_count // _KEYS_PER_WORD + 1, most_words)
     return (
         rows.withColumns(_placement(keys, word_count))
         .groupBy("word_no")
@@ -37,6 +42,13 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], words: DataFrame, name: s
     return placed.join(words, "word_no", "left").select(*rows.columns, has_bits.alias(name))
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not in ``wanted``, without shuffling them. A join has to follow."""
+    words = materialize(build_filter(wanted, keys, _MOST_BROADCAST_WORDS))
+    probed = probe_filter(rows, keys, F.broadcast(words), "_may_match")
+    return probed.where("_may_match").drop("_may_match")
+
+
 def _placement(keys: Sequence[str], word_count: int) -> dict[str, Column]:
     draws = F.xxhash64(F.lit("bits"), *keys)
     bits = [
