@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.documents import with_document
 from shelfwatch.functions.text import words
 from shelfwatch.history.variants import is_barcode
+from shelfwatch.ingest.listings import first_listings
 from shelfwatch.operators.components import connected_groups
 from shelfwatch.operators.similarity import jaccard_join
 from shelfwatch.shops import SITE_A, SITE_B, Shop
@@ -24,12 +25,14 @@ def identity_groups(snapshots: DataFrame) -> DataFrame:
 
 def name_matches(listings: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The pairs of listings, one from each shop, that share this part of their names' words."""
+    named = with_document(listings, "name string").select(
+        "listing_id", "product_id", "source_name", "doc.name"
+    )
 
     def of_shop(shop: Shop, id_name: str) -> DataFrame:
-        return with_document(
-            listings.where(F.col("source_name") == shop.name), "name string"
-        ).select(
-            F.col("product_id").alias(id_name), F.array_distinct(words("doc.name")).alias("words")
+        own = first_listings(named).where(F.col("source_name") == shop.name)
+        return own.select(
+            F.col("product_id").alias(id_name), F.array_distinct(words("name")).alias("words")
         )
 
     return jaccard_join(of_shop(SITE_A, "product_a"), of_shop(SITE_B, "product_b"), threshold)
