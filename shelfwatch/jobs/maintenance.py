@@ -22,6 +22,7 @@ _CLUSTERING = {
     "review_api": ["product_id", "pages", "id"],
     "call_outcomes": ["call_id"],
     "applied_session_calls": ["call_id"],
+    "judged_state_calls": ["call_id"],
     "counted_fetches": ["fetch_id"],
 }
 

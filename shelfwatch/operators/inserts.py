@@ -12,13 +12,18 @@ from shelfwatch.operators.picking import first_per_key
 
 
 def new_rows(
-    offered: DataFrame, stored: DataFrame, keys: Sequence[str], arrival: Sequence[str], row_id: str
+    offered: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    arrival: Sequence[str],
+    row_id: str,
+    highest_id: int,
 ) -> DataFrame:
     """The rows that a unique index on ``keys`` would let in if they came one by one.
 
     The first arrival of a key wins unless the key is stored. As in SQL a key with a null equals no
     other, so such rows all pass. ``arrival`` identifies a row: one delivered twice counts once.
-    The new ``row_id`` values exceed all stored ones and rise with arrival, with gaps.
+    The new ``row_id`` values exceed ``highest_id`` and rise with arrival, with gaps.
     """
     has_null = reduce(or_, [F.col(key).isNull() for key in keys])
     apart = offered.withColumn("_apart", F.when(has_null, F.struct(*arrival)))
@@ -27,8 +32,9 @@ def new_rows(
 
     # After a total sort, a task that runs again sees the same rows in the same order, and so
     # hands out the same ids.
-    highest = stored.agg(F.greatest(F.max(row_id), F.lit(0))).scalar()
-    return fresh.orderBy(*arrival).withColumn(row_id, highest + 1 + F.monotonically_increasing_id())
+    return fresh.orderBy(*arrival).withColumn(
+        row_id, highest_id + 1 + F.monotonically_increasing_id()
+    )
 
 
 def with_payload(rows: DataFrame, log: DataFrame, log_id: str, row_id: str) -> DataFrame:

@@ -8,6 +8,8 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -38,6 +40,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that ``materialize`` has made within the innermost ``tidy`` call.
+_INTERMEDIATES: ContextVar[list[Location]] = ContextVar("intermediates")
+
 _SHIPPING = threading.Lock()
 _SHIPPED_TO = WeakSet()
 
@@ -82,6 +87,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest scan that feeds ``rows``. Sources of unknown size don't count."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size())]
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return max((size for size in sizes if size < unknown), default=0)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a written table is within the session's ``autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -111,7 +124,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache the table survives lost executors, lets each reader prune columns, and tells
     the optimizer its true size.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+    folder = scratch_folder(rows.sparkSession, "stage")
+    if (made := _INTERMEDIATES.get(None)) is not None:
+        made.append(Location(rows.sparkSession, folder))
+    return _write_and_read(rows, folder)
+
+
+def tidy(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result, and then free what it materialized on the way."""
+
+    @wraps(compute)
+    def run(*arguments, **named) -> DataFrame:
+        made = []
+        outer = _INTERMEDIATES.set(made)
+        try:
+            try:
+                result = compute(*arguments, **named)
+            finally:
+                _INTERMEDIATES.reset(outer)
+            return materialize(result)
+        finally:
+            for folder in made:
+                folder.discard_temporary_folder()
+
+    return run
 
 
 @contextmanager

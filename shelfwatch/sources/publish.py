@@ -1,10 +1,13 @@
 """Publish files that people or other programs read: reports and fetch plans.
 
-Each run writes a new edition below the output folder and then points the file ``CURRENT`` at it.
-So a rerun replaces the output for its readers, and one that fails leaves the last edition whole.
+Each run writes a new edition below the output folder and then adds a numbered file that names it to
+``CURRENT/``. Such a file appears in one step, and the highest counts. So a rerun replaces the output
+for its readers, and one that is stopped at any point leaves the last edition whole.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +16,29 @@ from shelfwatch.sources.files import Location
 
 def publish(rows: DataFrame, output_dir: str, file_format: str) -> str:
     """Write ``rows`` as the current edition and return its folder. Part files keep their order."""
+    with new_edition(rows.sparkSession, output_dir) as folder:
+        rows.write.format(file_format).save(folder)
+    return folder
+
+
+@contextmanager
+def new_edition(spark: SparkSession, output_dir: str) -> Iterator[str]:
+    """A folder to write to, which becomes the current edition if the block ends normally."""
     edition = f"edition-{uuid.uuid4().hex[:12]}"
-    rows.write.format(file_format).save(f"{output_dir}/{edition}")
-    Location(rows.sparkSession, f"{output_dir}/CURRENT").write_text(edition)
-    return f"{output_dir}/{edition}"
+    yield f"{output_dir}/{edition}"
+    while True:
+        number = int(_last_pointer(spark, output_dir) or 0) + 1
+        with suppress(FileExistsError):
+            Location(spark, f"{output_dir}/CURRENT/{number:010d}").create_text(edition)
+            return
 
 
 def current_edition(spark: SparkSession, output_dir: str) -> str:
     """The folder of the edition that was published last."""
-    return f"{output_dir}/{Location(spark, f'{output_dir}/CURRENT').read_text()}"
+    if (pointer := _last_pointer(spark, output_dir)) is None:
+        raise FileNotFoundError(f"Nothing has been published to {output_dir}.")
+    return f"{output_dir}/{Location(spark, f'{output_dir}/CURRENT/{pointer}').read_text()}"
+
+
+def _last_pointer(spark: SparkSession, output_dir: str) -> str | None:
+    return Location(spark, f"{output_dir}/CURRENT").last_name("[0-9]*")

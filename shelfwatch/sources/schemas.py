@@ -1,5 +1,7 @@
 """Declared schemas of everything that the library reads or keeps."""
 
+from pyspark.sql.types import StructType
+
 # The database export, the brand file and the logs that fetchers and workers deliver.
 INPUTS = {
     "brand_lines": "line_no bigint, line_text string",
@@ -58,13 +60,37 @@ PRIMARY_KEYS = {
     "review_api": "id",
 }
 
+# The column of its natural key by which a table is bucketed and an insert looks rows up.
+LOOKUP_COLUMNS = {
+    "home_api": "data_hash",
+    "listing_api": "product_id",
+    "product_api": "product_id",
+    "review_api": "product_id",
+    "session_times": "session_id",
+}
+
 SNAPSHOT_KEY = ["product_id", "price", "bought"]
 REVIEW_PAGE_KEY = ["product_id", "pages"]
 TIME_ORDER = ["created_at", "id"]
 
+# What has to be unique besides the primary keys.
+NATURAL_KEYS = {
+    "home_api": ["data_hash"],
+    "listing_api": ["product_id"],
+    "product_api": SNAPSHOT_KEY,
+    "review_api": REVIEW_PAGE_KEY,
+}
+
 MAX_NAME_LENGTH = 100
 SESSION_STATUSES = ["running", "completed", "failed"]
 
+_CHECKED_STATE = (
+    "call_id bigint, session_id string, source_name string, product_id string, data string, "
+    "price decimal(18,2), bought int, sent_at timestamp_ntz"
+)
+_CLOCK = "batch_id bigint, latest timestamp_ntz"
+_SESSION_TIMES = "session_id string, started_at timestamp_ntz, closed_at timestamp_ntz"
+
 # In the store, rows also name the call or fetch that brought them (null for exported rows).
 STORE = {
     "crawl_sessions": INPUTS["crawl_sessions"] + ", duration_s double, total_products bigint",
@@ -77,10 +103,11 @@ STORE = {
         "inserted_rows bigint"
     ),
     "applied_session_calls": "call_id bigint",
+    "judged_state_calls": "call_id bigint",
     "snapshot_changes": (
         "call_id bigint, product_id string, session_id string, source_name string, data string, "
         "price decimal(18,2), bought int, previous_price decimal(18,2), previous_bought int, "
-        "created_at timestamp_ntz"
+        "created_at timestamp_ntz, merge_no bigint"
     ),
     "catalogue": (
         "product_id string, source_name string, price decimal(18,2), bought int, "
@@ -107,11 +134,22 @@ STORE = {
         "source_name string, hour_start timestamp_ntz, fetches bigint, failed bigint, "
         "blocked bigint, timeouts bigint, alarm boolean"
     ),
-    "session_times": (
-        "session_id string, started_at timestamp_ntz, closed_at timestamp_ntz, "
-        "last_call_at timestamp_ntz, calls bigint"
+    "session_times": _SESSION_TIMES,
+    "open_sessions": _SESSION_TIMES,
+    "overdue_sessions": _SESSION_TIMES,
+    "overdue_sessions_clock": _CLOCK,
+    "passed_calls": _CHECKED_STATE,
+    "late_calls": _CHECKED_STATE,
+    "passed_calls_clock": _CLOCK,
+    "ratings": (
+        "product_id string, rating_id bigint, rate int, content string, author string, "
+        "rated_at timestamp_ntz, as_of timestamp_ntz"
+    ),
+    "curated_snapshots": (
+        "snapshot_id bigint, product_id string, source_name string, created_at timestamp_ntz, "
+        "layout string, name string, brand_name string, category_name string, "
+        "sale_price decimal(18,2), market_price decimal(18,2), bought int, labels_mended boolean"
     ),
-    "overdue_sessions": "session_id string, started_at timestamp_ntz, closed_at timestamp_ntz",
     "rejected_rows": "table_name string, row_id string, reason string, record string",
     "rejected_calls": INPUTS["store_calls"] + ", reason string",
     "rejected_session_calls": INPUTS["session_calls"] + ", reason string",
@@ -124,3 +162,8 @@ STORE = {
     ),
     "rejected_responses": INPUTS["review_responses"] + ", reason string",
 }
+
+
+def column_names(table: str) -> list[str]:
+    """An input table's columns, which for the core tables are also those of the database."""
+    return StructType.fromDDL(INPUTS[table]).fieldNames()

@@ -4,34 +4,59 @@ Parquet alone cannot change several tables at once. So every write goes to a new
 change takes effect when ``_versions/<n>.json`` appears, naming each table's folders. Readers see
 one version or the next, a stopped job leaves only unused folders, and nothing is overwritten.
 A change fails if another one has meanwhile altered a table that it read or wrote.
+
+When a large table is rewritten, its folder is partitioned by a hash of the column that inserts look
+up, and sorted by it. A batch then reads only the buckets of its own keys.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwatch.runtime import configure, estimated_bytes, in_parallel, scratch_folder
+from shelfwatch.operators.inserts import new_rows
+from shelfwatch.runtime import (
+    configure,
+    estimated_bytes,
+    in_parallel,
+    largest_input_bytes,
+    scratch_folder,
+)
 from shelfwatch.sources.files import Location
-from shelfwatch.sources.schemas import STORE
+from shelfwatch.sources.schemas import LOOKUP_COLUMNS, PRIMARY_KEYS, STORE
 from shelfwatch.sources.tables import table_path
 
+BUCKET_BYTES_SETTING = "spark.shelfwatch.bucketBytes"
+_BUCKET_BYTES = 128 << 20
+# Bucket counts are powers of two up to this one. A folder's name ends in its count, after the mark.
+_MOST_BUCKETS = 4096
+_BUCKETS_MARK = "-buckets"
+_ID_BOUNDS = "_id_bounds"
+
 
 class ConcurrentChange(Exception):
     """Another job altered a table that this one relied on. Nothing was committed; run it again."""
 
 
 class Version:
-    """The store's tables at one moment."""
-
-    def __init__(self, store: "Store", number: int, folders: Mapping[str, list[str]]):
+    """The store's tables at one moment. ``id_bounds`` has, by folder, an id that none exceeds."""
+
+    def __init__(
+        self,
+        store: "Store",
+        number: int,
+        folders: Mapping[str, list[str]],
+        id_bounds: Mapping[str, int],
+    ):
         self.store = store
         self.number = number
         self.folders = dict(folders)
+        self.id_bounds = dict(id_bounds)
 
     def read(self, table: str, since: "Version | None" = None) -> DataFrame:
         """A table's rows; with ``since``, only the ones written or rewritten after that version."""
@@ -39,22 +64,44 @@ class Version:
         folders = [folder for folder in self.folders.get(table, []) if folder not in known]
         return self._read_folders(table, folders)
 
+    def read_for(self, table: str, batch: DataFrame) -> DataFrame:
+        """A table without the buckets in which no row shares its lookup column with ``batch``."""
+        folders = self.folders.get(table, [])
+        if not any(map(_bucket_count, folders)):
+            return self._read_folders(table, folders)
+        # Rows whose column is still null are always read, since the caller may derive it.
+        wanted = F.array(*(_bucket(key) for key in (F.col(LOOKUP_COLUMNS[table]), F.lit(None))))
+        buckets = [bucket for (bucket,) in batch.select(F.explode(wanted)).distinct().collect()]
+        return self._read_folders(table, folders, buckets)
+
     def is_linked(self, table: str) -> bool:
         """Whether the table is still nothing but exported files that lie outside the store."""
         return not any(folder.startswith(f"{table}/") for folder in self.folders.get(table, []))
 
-    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
-        root = self.store.root
-        paths = [f"{root}/{name}" if name.startswith(f"{table}/") else name for name in folders]
-        rows = self.store.spark.read.schema(STORE[table]).parquet(*paths)
-        return rows if paths else rows.limit(0)
+    def _read_folders(
+        self, table: str, folders: list[str], buckets: list[int] | None = None
+    ) -> DataFrame:
+        def scan(*names: str) -> DataFrame:
+            root = self.store.root
+            paths = [f"{root}/{name}" if name.startswith(f"{table}/") else name for name in names]
+            rows = self.store.spark.read.schema(STORE[table]).parquet(*paths)
+            return rows if paths else rows.limit(0)
+
+        parts = [scan(*(folder for folder in folders if not _bucket_count(folder)))]
+        for folder in filter(_bucket_count, folders):
+            rows = scan(folder)
+            if buckets is not None and "bucket" in rows.columns:
+                own = {bucket % _bucket_count(folder) for bucket in buckets}
+                rows = rows.where(F.col("bucket").isin(own))
+            parts.append(rows.drop("bucket"))
+        return reduce(DataFrame.union, parts)
 
 
 class Change(Version):
     """The next version while it is being written. It reads its own writes."""
 
     def __init__(self, base: Version):
-        super().__init__(base.store, base.number + 1, base.folders)
+        super().__init__(base.store, base.number + 1, base.folders, base.id_bounds)
         self._base = base
         self._tables_read: set[str] = set()
 
@@ -62,6 +109,26 @@ class Change(Version):
         self._tables_read.add(table)
         return super().read(table, since)
 
+    def read_for(self, table: str, batch: DataFrame) -> DataFrame:
+        self._tables_read.add(table)
+        return super().read_for(table, batch)
+
+    def highest_id(self, table: str) -> int:
+        """An id, at least 0, that none in the table exceeds. A folder is scanned for it only once."""
+        self._tables_read.add(table)
+        folders = self.folders.get(table, [])
+        if unknown := [folder for folder in folders if folder not in self.id_bounds]:
+            (highest,) = self._read_folders(table, unknown).agg(F.max(PRIMARY_KEYS[table])).first()
+            self.id_bounds.update(dict.fromkeys(unknown, highest or 0))
+        return max([0, *(self.id_bounds[folder] for folder in folders)])
+
+    def new_rows(
+        self, table: str, offered: DataFrame, keys: Sequence[str], arrival: Sequence[str]
+    ) -> DataFrame:
+        """The offered rows that a table lets in, with new ids. Only their buckets are read."""
+        stored = self.read_for(table, offered)
+        return new_rows(offered, stored, keys, arrival, PRIMARY_KEYS[table], self.highest_id(table))
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written. Columns go by name; missing ones are null."""
         folder = self._write(table, rows)
@@ -70,7 +137,7 @@ class Change(Version):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        self.folders[table] = [self._write(table, rows)]
+        self.folders[table] = [self._write(table, rows, largest_input_bytes(rows))]
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -89,7 +156,7 @@ class Change(Version):
         while spared < len(folders) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
             spared += 1
         newest = self._read_folders(table, folders[spared:]).hint("rebalance")
-        self.folders[table] = [*folders[:spared], self._write(table, newest)]
+        self.folders[table] = [*folders[:spared], self._write(table, newest, sum(sizes[spared:]))]
 
     def link(self, table: str, path: str) -> None:
         """Make existing Parquet files the whole table, without copying or ever changing them."""
@@ -106,13 +173,16 @@ class Change(Version):
             if clashes := _differing_tables(latest, self._base) & (written | self._tables_read):
                 raise ConcurrentChange(", ".join(sorted(clashes)))
             folders = latest.folders | {table: self.folders.get(table, []) for table in written}
+            used = {folder for own in folders.values() for folder in own}
+            bounds = latest.id_bounds | self.id_bounds
+            bounds = {folder: bound for folder, bound in bounds.items() if folder in used}
             with suppress(FileExistsError):
                 self.store.version_file(latest.number + 1).create_text(
-                    json.dumps(folders, indent=1)
+                    json.dumps(folders | {_ID_BOUNDS: bounds}, indent=1)
                 )
                 return
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, expected_bytes: int = 0) -> str:
         given = set(rows.columns)
         columns = [
             f"cast({field.name if field.name in given else 'null'} as "
@@ -120,10 +190,32 @@ class Change(Version):
             for field in StructType.fromDDL(STORE[table])
         ]
         folder = f"{table}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.selectExpr(*columns).write.parquet(f"{self.store.root}/{folder}")
+        rows = rows.selectExpr(*columns)
+        writer = rows.write
+        per_bucket = int(self.store.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
+        if table in LOOKUP_COLUMNS and expected_bytes >= per_bucket:
+            count = min(1 << (expected_bytes // per_bucket).bit_length(), _MOST_BUCKETS)
+            folder, key = f"{folder}{_BUCKETS_MARK}{count}", LOOKUP_COLUMNS[table]
+            writer = (
+                rows.withColumn("bucket", _bucket(F.col(key)) % count)
+                .hint("rebalance", "bucket")
+                .sortWithinPartitions("bucket", key)
+                .write.partitionBy("bucket")
+            )
+        writer.parquet(f"{self.store.root}/{folder}")
         return folder
 
 
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_MOST_BUCKETS))
+
+
+def _bucket_count(folder: str) -> int:
+    """How many buckets a folder has; 0 if it is not partitioned."""
+    count = folder.rpartition(_BUCKETS_MARK)[2]
+    return int(count) if count.isdigit() else 0
+
+
 def _differing_tables(one: Version, other: Version) -> set[str]:
     tables = one.folders.keys() | other.folders.keys()
     return {name for name in tables if one.folders.get(name, []) != other.folders.get(name, [])}
@@ -142,9 +234,11 @@ class Store:
     def current(self) -> Version:
         name = Location(self.spark, f"{self.root}/_versions").last_name("*.json")
         if name is None:
-            return Version(self, 0, {})
+            return Version(self, 0, {}, {})
         number = int(name.removesuffix(".json"))
-        return Version(self, number, json.loads(self.version_file(number).read_text()))
+        folders = json.loads(self.version_file(number).read_text())
+        id_bounds = folders.pop(_ID_BOUNDS, {})
+        return Version(self, number, folders, id_bounds)
 
     def read(self, table: str, since: Version | None = None) -> DataFrame:
         return self.current().read(table, since)

@@ -1,5 +1,6 @@
 """The store's commits, published files, the brand file and scratch space."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,12 +8,12 @@ import pytest
 
 from shelfwatch.jobs.maintenance import compact, unused_folders
 from shelfwatch.plans.brands import wanted_brands
-from shelfwatch.runtime import in_parallel, scratch_folder, staged
+from shelfwatch.runtime import in_parallel, materialize, scratch_folder, staged, tidy
 from shelfwatch.sources.brand_file import read_brand_file
 from shelfwatch.sources.files import Location
-from shelfwatch.sources.publish import current_edition, publish
-from shelfwatch.sources.store import ConcurrentChange, Store
-from tests.helpers import tuples
+from shelfwatch.sources.publish import current_edition, new_edition, publish
+from shelfwatch.sources.store import BUCKET_BYTES_SETTING, ConcurrentChange, Store
+from tests.helpers import frame, tuples
 
 
 def test_tables_change_together_or_not_at_all(spark, store):
@@ -65,6 +66,36 @@ def test_publishing_again_replaces_the_current_edition(spark, tmp_path):
     assert spark.read.json(current_edition(spark, str(tmp_path))).count() == 1
 
 
+def test_a_stopped_publication_leaves_the_last_edition(spark, tmp_path):
+    last = publish(spark.range(3), str(tmp_path), "json")
+    with pytest.raises(KeyboardInterrupt), new_edition(spark, str(tmp_path)):
+        (tmp_path / "CURRENT" / ".draft-half-written").touch()
+        raise KeyboardInterrupt
+    assert current_edition(spark, str(tmp_path)) == last
+
+
+def test_a_batch_reads_only_its_buckets_and_no_ids(spark, store, setting, capsys):
+    setting(BUCKET_BYTES_SETTING, 2000)
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    rows = spark.range(3000).selectExpr("id", "string(id) as product_id", "id as call_id")
+    with store.change() as change:
+        change.append("product_api", rows)
+    compact(store, ["product_api"])
+    assert tuples(store.read("product_api"), *rows.columns) == tuples(rows)
+    for product_id, new_id in (("first", 3000), ("second", 3001)):
+        batch = frame(spark, "product_id string, call_id bigint", [("7", 1), (product_id, 2)])
+        with store.change() as change:
+            fresh = change.new_rows("product_api", batch, ["product_id"], ["call_id"])
+            fresh.explain()
+            added = change.append("product_api", fresh)
+        assert tuples(added, "product_id", "id") == [(product_id, new_id)]
+        plan = capsys.readouterr().out
+        assert re.search(r"PartitionFilters: \[bucket#\d+ IN \((\d+,?){1,3}\)", plan)
+        assert "max(id" not in plan
+    current = store.current()
+    assert current.id_bounds == dict(zip(current.folders["product_api"], [2999, 3000]))
+
+
 def test_brand_file(spark, tmp_path):
     path = tmp_path / "wanted.txt"
     assert read_brand_file(spark, str(path)).isEmpty()
@@ -95,3 +126,16 @@ def test_only_own_temporary_folders_are_removed(spark, tmp_path):
     assert not written.exists()
     Location(spark, str(tmp_path)).discard_temporary_folder()
     assert tmp_path.exists()
+
+
+def test_a_tidy_function_leaves_only_its_result(spark):
+    given, files = materialize(spark.range(3)), []
+
+    @tidy
+    def doubled(rows):
+        between = materialize(rows.selectExpr("id * 2 as id"))
+        files.extend(between.inputFiles())
+        return between
+
+    assert tuples(doubled(given)) == [(0,), (2,), (4,)] and given.count() == 3
+    assert files and not any(Path(urlparse(name).path).exists() for name in files)
