@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.ingest.validation import accepted_states
 from shelfwatch.operators.inserts import with_payload
+from shelfwatch.operators.joins import not_yet_in
 from shelfwatch.operators.ordered import with_previous
 from shelfwatch.operators.picking import latest_per_key
 from shelfwatch.runtime import staged
@@ -32,23 +33,22 @@ def append_changes(store: Store, calls: DataFrame) -> DataFrame:
     """Add changed states to ``snapshot_changes``, so that a return to an old price is kept.
 
     The snapshot table drops any state that it has ever seen; it only serves as the starting point
-    here. Calls up to the last stored change have been judged before and are passed over.
+    here. Every call is judged once, whenever it comes, against the state that earlier merges left.
     """
     with store.change() as change:
-        history = change.read("snapshot_changes")
-        is_judged = (F.col("call_id") <= history.agg(F.max("call_id")).scalar()).eqNullSafe(True)
-        with staged(
-            accepted_states(calls.where(~is_judged), change.read("crawl_sessions"))
-        ) as offered:
-            known = change.read("product_api").select(*SNAPSHOT_KEY, *TIME_ORDER).unionByName(
-                history.select(*SNAPSHOT_KEY, "call_id"), allowMissingColumns=True
-            )
-            last_states = latest_per_key(known, ["product_id"], ["call_id", *TIME_ORDER]).join(
-                offered.select("product_id").distinct(), "product_id", "left_semi"
-            )
+        history = change.read("snapshot_changes").select(*SNAPSHOT_KEY, "merge_no", "call_id")
+        pending = not_yet_in(calls, change.read("judged_state_calls"), "call_id")
+        with staged(accepted_states(pending, change.read("crawl_sessions"))) as offered:
+            snapshots = change.read_for("product_api", offered).select(*SNAPSHOT_KEY, *TIME_ORDER)
+            known = snapshots.unionByName(history, allowMissingColumns=True)
+            last_states = latest_per_key(
+                known, ["product_id"], ["merge_no", "call_id", *TIME_ORDER]
+            ).join(offered.select("product_id").distinct(), "product_id", "left_semi")
             rows = with_payload(changed_states(offered, last_states), offered, "call_id", "call_id")
+            change.append("judged_state_calls", offered.select("call_id"))
             return change.append(
-                "snapshot_changes", rows.withColumnRenamed("sent_at", "created_at")
+                "snapshot_changes",
+                rows.withColumns({"created_at": F.col("sent_at"), "merge_no": F.lit(change.number)}),
             )
 
 

@@ -9,14 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions.calendar import epoch_microseconds
 from shelfwatch.ingest.calls import apply_calls
 from shelfwatch.ingest.validation import accepted_states
+from shelfwatch.runtime import staged
 from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY
 from shelfwatch.sources.store import Store
+from shelfwatch.streaming.clock import Clock
 from shelfwatch.streaming.landing import for_each_batch, merge_small_folders, start
 
-PASSED_CALLS = (
-    "call_id bigint, session_id string, source_name string, product_id string, data string, "
-    "price decimal(18,2), bought int, sent_at timestamp_ntz"
-)
+_CLOCK = Clock("passed_calls_clock")
 _SALTS = 64
 
 
@@ -41,28 +40,38 @@ def ingest_calls(
 def drop_repeated_states(
     store: Store, calls: DataFrame, memory: str = "24 hours", every: str | None = None
 ) -> StreamingQuery:
-    """Pass on product calls, except for repeats of a state within ``memory``; see ``passed_calls``.
+    """Add product calls to ``passed_calls``, except for repeats of a state within ``memory``.
 
     Keys are forgotten as time moves on, so the state stays bounded and the snapshots are never
-    read. In return a state may pass again later, and a call over ``memory`` late is dropped.
+    read. In return a state may pass again later, and a call that is ``memory`` late cannot be judged:
+    it goes to ``late_calls``.
     """
-    states = (
-        accepted_states(calls, store.read("crawl_sessions"))
-        .where("price is not null and bought is not null")
-        .withColumn("event_time", F.timestamp_micros(epoch_microseconds("sent_at")))
-        .withWatermark("event_time", memory)
+    states = accepted_states(calls, store.read("crawl_sessions")).where(
+        "price is not null and bought is not null"
     )
     # The first pass spreads a flood of one state over many tasks; the second sees what is left.
-    passed = (
-        states.withColumn("salt", F.pmod(F.xxhash64("call_id"), F.lit(_SALTS)))
+    unrepeated = (
+        states.withColumn("event_time", F.timestamp_micros(epoch_microseconds("sent_at")))
+        .withWatermark("event_time", memory)
+        .withColumn("salt", F.pmod(F.xxhash64("call_id"), F.lit(_SALTS)))
         .dropDuplicatesWithinWatermark([*SNAPSHOT_KEY, "salt"])
         .dropDuplicatesWithinWatermark(SNAPSHOT_KEY)
         .drop("salt", "event_time")
     )
-    writer = passed.writeStream.format("parquet").option("path", f"{store.root}/passed_calls")
-    return start(writer, store, "repeated-states", every)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as rows, store.change() as change:
+            if _CLOCK.has_handled(change, batch_id):
+                return
+            passed = change.append("passed_calls", rows.where("has_passed"))
+            is_late = F.col("sent_at") + F.lit(memory).cast("interval") <= _CLOCK.time(change)
+            late = rows.where(is_late).join(passed, "call_id", "left_anti")
+            change.append("late_calls", late.distinct())
+            _CLOCK.advance(change, rows.select("sent_at"), batch_id)
+        merge_small_folders(store, "passed_calls", "late_calls")
 
-def passed_calls(store: Store) -> DataFrame:
-    """The calls that ``drop_repeated_states`` has passed so far."""
-    return store.spark.read.schema(PASSED_CALLS).parquet(f"{store.root}/passed_calls")
+    # A watermark drops late rows without a trace, so all rows also go round it.
+    both = unrepeated.withColumn("has_passed", F.lit(True)).unionByName(
+        states.withColumn("has_passed", F.lit(False))
+    )
+    return start(both.writeStream.foreachBatch(write), store, "repeated-states", every)

@@ -8,15 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.calendar import hours, utc_hour
 from shelfwatch.operators.joins import not_yet_in
-from shelfwatch.sources.store import Store
+from shelfwatch.runtime import staged
+from shelfwatch.sources.store import Change, Store
 from shelfwatch.sources.tables import is_good_fetch
+from shelfwatch.streaming.clock import Clock
 from shelfwatch.streaming.landing import for_each_batch, merge_small_folders, start
 from shelfwatch.streaming.upserts import KeyedTable
 
 # Each of these aggregates counts rows, so the row with the highest count is the current one.
 SESSION_COUNTERS = KeyedTable("session_counters", keys=("session_id",), order=("total_products",))
 FETCH_HEALTH = KeyedTable("fetch_health", keys=("source_name", "hour_start"), order=("fetches",))
-SESSION_TIMES = KeyedTable("session_times", keys=("session_id",), order=("calls",))
+
+_CLOCK = Clock("overdue_sessions_clock")
 
 _FETCH_COUNTS = {
     "fetches": "true",
@@ -83,21 +86,46 @@ def watch_overdue_sessions(
 ) -> StreamingQuery:
     """Keep ``overdue_sessions`` at those not closed in time. The stream's latest call is the clock.
 
-    The list is derived anew after each batch, so a call that arrives late withdraws its session.
+    The stream has no state of its own. A batch adds its times to ``session_times``, and then only
+    the sessions that it touched or that are still open are judged. So a late call withdraws its
+    session.
     """
     closes = "kind = 'complete' and (status is null or status in ('completed', 'failed'))"
-    times = calls.groupBy("session_id").agg(
-        F.expr("min(if(kind = 'create', sent_at, null))").alias("started_at"),
-        F.expr(f"min(if({closes}, sent_at, null))").alias("closed_at"),
-        F.max("sent_at").alias("last_call_at"),
-        F.count("*").alias("calls"),
+    times = calls.selectExpr(
+        "session_id",
+        "if(kind = 'create', sent_at, null) as started_at",
+        f"if({closes}, sent_at, null) as closed_at",
+        "sent_at",
     )
 
     def handle(batch: DataFrame) -> None:
         with store.change() as change:
-            SESSION_TIMES.upsert(change, batch)
-            now = change.read(SESSION_TIMES.name).agg(F.max("last_call_at")).scalar()
-            is_overdue = F.coalesce("closed_at", now) > F.col("started_at") + hours(allowed_hours)
-            change.replace("overdue_sessions", SESSION_TIMES.read(change).where(is_overdue))
+            touched = change.append("session_times", _earliest_times(batch)).select("session_id")
+            _CLOCK.advance(change, batch.select("sent_at"))
+            _judge_sessions(change, touched, allowed_hours)
+        merge_small_folders(store, "session_times")
 
     return start(for_each_batch(times, handle), store, "overdue-sessions", every)
+
+
+def _earliest_times(times: DataFrame) -> DataFrame:
+    return times.groupBy("session_id").agg(
+        F.min("started_at").alias("started_at"), F.min("closed_at").alias("closed_at")
+    )
+
+
+def _judge_sessions(change: Change, touched: DataFrame, allowed_hours: int) -> None:
+    def untouched(table: str) -> DataFrame:
+        return change.read(table).join(touched, "session_id", "left_anti")
+
+    known = change.read_for("session_times", touched).join(touched, "session_id", "left_semi")
+    due = _earliest_times(known).where("started_at is not null").union(untouched("open_sessions"))
+    end = F.coalesce("closed_at", _CLOCK.time(change))
+    with staged(due.withColumn("is_late", end > F.col("started_at") + hours(allowed_hours))) as due:
+        late = due.where("is_late").drop("is_late")
+        change.replace_all(
+            {
+                "overdue_sessions": untouched("overdue_sessions").union(late),
+                "open_sessions": due.where("closed_at is null and not is_late"),
+            }
+        )

@@ -47,7 +47,7 @@ def stream_snapshot_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFra
     store = trial_store(spark, data_dir, ["crawl_sessions"])
     ingest.drop_repeated_states(store, _stream(spark, data_dir, "store_calls")).awaitTermination()
     return (
-        ingest.passed_calls(store)
+        store.read("passed_calls")
         .groupBy(*SNAPSHOT_KEY)
         .count()
         .withColumnRenamed("count", "passed")

@@ -181,7 +181,7 @@ def test_repeated_states_pass_at_most_once_a_day_and_are_forgotten(linked, tmp_p
             query = landing.catch_up()
 
     passed = defaultdict(list)
-    for *key, sent_at in tuples(ingest.passed_calls(linked), *SNAPSHOT_KEY, "sent_at"):
+    for *key, sent_at in tuples(linked.read("passed_calls"), *SNAPSHOT_KEY, "sent_at"):
         passed[tuple(key)].append(sent_at)
     keys = {
         tuple(call[name] for name in SNAPSHOT_KEY) for call in plain_ingest.accepted_states(tables)
@@ -195,6 +195,29 @@ def test_repeated_states_pass_at_most_once_a_day_and_are_forgotten(linked, tmp_p
     assert all(state.numRowsTotal < len(passed) / 4 for state in query.lastProgress.stateOperators)
 
 
+def test_states_that_come_too_late_to_judge_are_set_aside(linked, tmp_path, awkward_dir):
+    landing = Landing(linked, tmp_path, ingest.drop_repeated_states, "store_calls")
+    store = landing.run_with_a_crash(awkward_dir)
+    passed, late = store.read("passed_calls"), store.read("late_calls")
+    states = plain_ingest.accepted_states(load_tables(awkward_dir))
+    keys = {tuple(call[name] for name in SNAPSHOT_KEY) for call in states}
+    assert set(tuples(passed.union(late), *SNAPSHOT_KEY)) == {key for key in keys if None not in key}
+    assert set(tuples(late, *SNAPSHOT_KEY)) - set(tuples(passed, *SNAPSHOT_KEY))
+    assert passed.count() == passed.distinct().count()
+
+
+def test_sessions_are_not_held_in_memory_and_open_ones_fall_due(store, tmp_path):
+    landing = Landing(store, tmp_path, monitoring.watch_overdue_sessions, "session_calls")
+    opened = [(no, "create", name, "site_a", None, at(0)) for no, name in enumerate("ab")]
+    landing.deliver("session_calls", [*opened, (2, "complete", "b", None, None, at(1))])
+    assert not landing.catch_up().lastProgress.stateOperators
+    assert tuples(store.read("open_sessions"), "session_id") == [("a",)]
+    landing.deliver("session_calls", [(3, "create", "c", "site_a", None, at(4))])
+    landing.catch_up()
+    assert tuples(store.read("open_sessions"), "session_id") == [("c",)]
+    assert tuples(store.read("overdue_sessions"), "session_id") == [("a",)]
+
+
 def test_small_folders_are_merged_and_large_ones_left_alone(spark, store, monkeypatch):
     monkeypatch.setattr("shelfwatch.streaming.landing.MOST_FOLDERS", 3)
     for rows in (100_000, 1, 2, 3):
