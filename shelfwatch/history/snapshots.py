@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.documents import read_json, with_document
 from shelfwatch.functions.text import trimmed
+from shelfwatch.operators.joins import has_few_rows
 from shelfwatch.operators.ordered import with_previous
 from shelfwatch.operators.picking import latest_per_key
+from shelfwatch.runtime import materialize
 from shelfwatch.sources.schemas import TIME_ORDER
 
 BRAND = "brand struct<name: string>"
@@ -53,10 +55,18 @@ def price_changes(snapshots: DataFrame, product_id: str | None = None) -> DataFr
 
 
 def latest_documents(snapshots: DataFrame, layout: str) -> DataFrame:
-    """Each product's latest snapshot with its ``doc``. Older snapshots are not parsed."""
-    return with_document(
-        latest_per_key(snapshots.drop("session_id"), ["product_id"], TIME_ORDER), layout
-    )
+    """Each product's latest snapshot with its ``doc`` in place of ``data``, which is never shuffled.
+
+    The winners are picked from narrow columns. If their ids can be broadcast, they filter the scan
+    and only their documents are parsed. Otherwise all are parsed, and just the fields move.
+    """
+    times = snapshots.select("product_id", *TIME_ORDER)
+    winners = materialize(latest_per_key(times, ["product_id"], TIME_ORDER).select("id"))
+    snapshots = snapshots.drop("session_id")
+    if has_few_rows(winners):
+        latest = snapshots.join(F.broadcast(winners), "id", "left_semi")
+        return with_document(latest, layout).drop("data")
+    return latest_per_key(with_document(snapshots, layout).drop("data"), ["product_id"], TIME_ORDER)
 
 
 def latest_states(snapshots: DataFrame) -> DataFrame:

@@ -5,11 +5,35 @@ from shelfwatch.quality import duplicates, links
 from shelfwatch.sources.schemas import PRIMARY_KEYS
 from shelfwatch.sources.store import Store
 
+# One product's ``price_history``. It filters before it does anything else, which a condition on the
+# view cannot. Its windows cover one day each, or one row per day.
+_PRODUCT_HISTORY = """
+CREATE OR REPLACE TEMPORARY FUNCTION product_price_history(wanted STRING) RETURNS TABLE RETURN
+WITH own AS (
+    SELECT product_id, date(created_at) AS day, struct(created_at, id, price, bought) AS state
+    FROM product_api
+    WHERE product_id = wanted
+), carried AS (
+    SELECT day, lag(max(state)) OVER (PARTITION BY product_id ORDER BY day) AS before
+    FROM own
+    GROUP BY product_id, day
+), linked AS (
+    SELECT product_id, state,
+           coalesce(lag(state) OVER (PARTITION BY day ORDER BY state), before) AS previous
+    FROM own JOIN carried USING (day)
+)
+SELECT state.id AS snapshot_id, product_id, state.price, state.bought, state.created_at,
+       state.price - previous.price AS price_change,
+       bigint(state.bought) - previous.bought AS bought_change
+FROM linked
+"""
+
 
 def register_views(store: Store) -> list[str]:
     """Register the current tables and the diagnostic queries as temporary views; return the names.
 
-    The views stay on this version of the store. Call again to move them to a later one.
+    The views stay on this version of the store. Call again to move them to a later one. The table
+    function ``product_price_history(product_id)`` comes with them.
     """
     version = store.current()
     views = {table: version.read(table) for table in {*PRIMARY_KEYS, *version.folders}}
@@ -24,4 +48,5 @@ def register_views(store: Store) -> list[str]:
     )
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
+    store.spark.sql(_PRODUCT_HISTORY)
     return sorted(views)
