@@ -6,6 +6,8 @@ import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,17 @@ from pyspark.sql import functions as F
 from shelfwatch.catalog import all_queries
 from shelfwatch.extraction.brands import directory_brands
 from shelfwatch.extraction.reviews import with_envelopes
+from shelfwatch.functions.urls import brand_slug
 from shelfwatch.ingest import calls, listings, sessions, states
 from shelfwatch.jobs import database_sync, maintenance, refresh, setup
 from shelfwatch.jobs.brand_catalogue import build_catalogue
+from shelfwatch.jobs.curation import curate_snapshots
+from shelfwatch.jobs.export import export_store
+from shelfwatch.jobs.options import RefreshOptions
+from shelfwatch.jobs.rating_merge import merge_ratings
 from shelfwatch.plans import brands, reviews
-from shelfwatch.plans.listings import listing_plan
-from shelfwatch.plans.products import product_plan
+from shelfwatch.plans.listings import listing_plan, new_run_plan, next_run_id
+from shelfwatch.plans.products import product_plan, refetch_plan
 from shelfwatch.runtime import build_session, materialize
 from shelfwatch.sources.brand_file import read_brand_file
 from shelfwatch.sources.database import Database
@@ -49,7 +56,19 @@ STREAMS = {
     "overdue-sessions": (monitoring.watch_overdue_sessions, ["session_calls"]),
 }
 
-_ARGUMENTS = {
+_SWITCHES = {
+    f"--{option.name.replace('_', '-')}": dict(action="store_true", **option.metadata)
+    for option in fields(RefreshOptions)
+}
+_PRODUCT_SWITCHES = ("--exact-brands", "--abbreviated-counters", "--strict-amounts")
+
+
+def _utc_time(text: str) -> str:
+    time = datetime.fromisoformat(text)
+    return str(time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time)
+
+
+_ARGUMENTS = _SWITCHES | {
     "--store": dict(required=True, help="the store's folder"),
     "--data": dict(required=True, help="a folder with one <table>.parquet per input table"),
     "--output": dict(required=True, help="the folder to publish to"),
@@ -57,6 +76,11 @@ _ARGUMENTS = {
         required=True, help="the brand file, or 'all' for every brand in the shops' directories"
     ),
     "--batches-per-commit": dict(type=int, help="save the work after this many batches of brands"),
+    "--run-id": dict(type=int, help="the new run's number (default: after the last logged one)"),
+    "--due-since": dict(
+        type=_utc_time,
+        help="fetch products again unless fetched since this UTC time (default: the log's last day)",
+    ),
     "--mode": dict(choices=REVIEW_MODES, default="resume", help="which review pages to store"),
     "--where": dict(
         default="status = 'failed'", help="an SQL condition on sessions (default: failed ones)"
@@ -96,31 +120,38 @@ def _setup(spark: SparkSession, options: Options) -> DataFrame:
     return setup.set_up_store(Store(spark, options.store), export)
 
 
-@_command("first-load", "--store", "--data")
+@_command("first-load", "--store", "--data", *_SWITCHES)
 def _first_load(spark: SparkSession, options: Options) -> None:
     """Create the store and fill it from the four fetch logs."""
     logs = _logs(
         spark, options, "brand_pages", "listing_pages", "product_pages", "review_responses"
     )
-    refresh.first_load(Store(spark, options.store), *logs)
+    refresh.first_load(Store(spark, options.store), *logs, _switches(options))
 
 
-@_command("refresh-listings", "--store", "--data", "--brands")
-def _refresh_listings(spark: SparkSession, options: Options) -> None:
-    """The weekly run: store new listings from collection pages."""
-    refresh.refresh_listings(
-        Store(spark, options.store),
-        _brands(spark, options),
-        *_logs(spark, options, "listing_pages"),
+@_command("refresh-listings", "--store", "--data", "--brands", "--listing-key-per-shop")
+def _refresh_listings(spark: SparkSession, options: Options) -> DataFrame:
+    """The weekly run: store new listings from collection pages, and report on every brand."""
+    pages = read_for_parsing(spark, options.data, "listing_pages")
+    walks = refresh.refresh_and_report_listings(
+        Store(spark, options.store), _brands(spark, options), pages, _switches(options)
+    )
+    return walks.groupBy("outcome").agg(
+        F.count("*").alias("walks"), F.sum("new_listings").alias("new_listings")
     )
 
 
-@_command("refresh-products", "--store", "--data", "--brands", "--batches-per-commit")
+@_command(
+    "refresh-products", "--store", "--data", "--brands", "--batches-per-commit", *_PRODUCT_SWITCHES
+)
 def _refresh_products(spark: SparkSession, options: Options) -> None:
     """Store new snapshots from product pages."""
-    pages = read_for_parsing(spark, options.data, "product_pages")
     refresh.refresh_products(
-        Store(spark, options.store), _brands(spark, options), pages, options.batches_per_commit
+        Store(spark, options.store),
+        _brands(spark, options),
+        read_for_parsing(spark, options.data, "product_pages"),
+        options.batches_per_commit,
+        options=_switches(options),
     )
 
 
@@ -131,15 +162,28 @@ def _refresh_reviews(spark: SparkSession, options: Options) -> None:
     refresh.refresh_reviews(Store(spark, options.store), responses, REVIEW_MODES[options.mode])
 
 
-@_command("refresh", "--store", "--data", "--brands")
+@_command("refresh", "--store", "--data", "--brands", "--save", "--format", *_PRODUCT_SWITCHES)
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
-    """The daily run: products, then their reviews."""
+    """The daily run: products, then their reviews. All its counts go to its report folder."""
     logs = _logs(spark, options, "product_pages", "review_responses")
-    counts = refresh.refresh_all(Store(spark, options.store), _brands(spark, options), *logs)
+    counts = refresh.refresh_all(
+        Store(spark, options.store), _brands(spark, options), *logs, _switches(options)
+    )
     return counts.orderBy("brand", "source_name")
 
 
-@_command("plan", "--store", "--data", "--brands", "--output")
+@_command("start-run", "--data", "--brands", "--output", "--run-id")
+def _start_run(spark: SparkSession, options: Options) -> None:
+    """Publish the first collection pages of a new listing run, as JSON lines."""
+    run_id = options.run_id
+    if run_id is None:
+        run_id = next_run_id(read_table(spark, options.data, "listing_pages"))
+    plan = new_run_plan(materialize(_brands(spark, options)), run_id)
+    if not plan.isEmpty():
+        print(publish(plan, f"{options.output}/listings", "json"))
+
+
+@_command("plan", "--store", "--data", "--brands", "--output", "--due-since", "--exact-brands")
 def _plan(spark: SparkSession, options: Options) -> None:
     """Publish the collection, product and review pages to fetch next, as JSON lines."""
     version, wanted = Store(spark, options.store).current(), materialize(_brands(spark, options))
@@ -148,9 +192,12 @@ def _plan(spark: SparkSession, options: Options) -> None:
         spark, options, "listing_pages", "product_pages", "review_responses"
     )
     points = reviews.resume_points(stored_listings, version.read("product_api"), stored_reviews)
+    matched = materialize(brands.wanted_listings(stored_listings, wanted, options.exact_brands))
+    due_since = options.due_since and F.lit(options.due_since).cast("timestamp_ntz")
     plans = {
         "listings": listing_plan(collections, wanted),
-        "products": product_plan(brands.wanted_listings(stored_listings, wanted), products),
+        "products": product_plan(matched, products),
+        "product_refetches": refetch_plan(matched, products, due_since),
         "reviews": reviews.review_plan(points, with_envelopes(responses)),
         "review_gaps": reviews.gap_plan(points, stored_reviews),
     }
@@ -158,12 +205,13 @@ def _plan(spark: SparkSession, options: Options) -> None:
         print(publish(plan, f"{options.output}/{name}", "json"))
 
 
-@_command("apply-calls", "--store", "--data")
+@_command("apply-calls", "--store", "--data", "--listing-key-per-shop")
 def _apply_calls(spark: SparkSession, options: Options) -> DataFrame:
     """Apply the workers' session calls, then their write calls."""
     store = Store(spark, options.store)
     sessions.apply_session_calls(store, read_table(spark, options.data, "session_calls"))
-    return calls.summarize(calls.apply_calls(store, *_logs(spark, options, "store_calls")))
+    log = read_for_parsing(spark, options.data, "store_calls")
+    return calls.summarize(calls.apply_calls(store, log, None, _switches(options).listing_key))
 
 
 @_command("merge-states", "--store", "--data")
@@ -174,6 +222,28 @@ def _merge_states(spark: SparkSession, options: Options) -> DataFrame:
     return states.merge_into_catalogue(store, log).groupBy("outcome").count()
 
 
+@_command("merge-ratings", "--store", "--data")
+def _merge_ratings(spark: SparkSession, options: Options) -> DataFrame:
+    """Bring the table of single ratings up to date with the review service's responses."""
+    merged = merge_ratings(Store(spark, options.store), *_logs(spark, options, "review_responses"))
+    return merged.groupBy("outcome").count()
+
+
+@_command("curate", "--store", "--output")
+def _curate(spark: SparkSession, options: Options) -> DataFrame:
+    """Add new snapshots to the typed history. The output folder is a store, and may be the same."""
+    added = curate_snapshots(Store(spark, options.store), Store(spark, options.output))
+    return added.groupBy("layout", "labels_mended").count()
+
+
+@_command("export", "--store", "--output")
+def _export(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish the five tables as files without repeated keys or dangling references."""
+    outcomes = export_store(Store(spark, options.store), options.output)
+    print(current_edition(spark, options.output))
+    return outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
+
+
 @_command("follow", "stream", "--store", "--data", "--every", "--files-per-batch")
 def _follow(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the landing folders in the data folder."""
@@ -248,10 +318,15 @@ def _logs(spark: SparkSession, options: Options, *tables: str) -> list[DataFrame
 
 def _brands(spark: SparkSession, options: Options) -> DataFrame:
     if options.brands == "all":
-        return brands.in_one_batch(directory_brands(*_logs(spark, options, "brand_pages")))
+        listed = brands.in_one_batch(directory_brands(*_logs(spark, options, "brand_pages")))
+        return listed.withColumn("slug", brand_slug("brand"))
     return brands.wanted_brands(read_brand_file(spark, options.brands))
 
 
+def _switches(options: Options) -> RefreshOptions:
+    return RefreshOptions(*(getattr(options, each.name, False) for each in fields(RefreshOptions)))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="shelfwatch", description="Track shop prices, stock and reviews."

@@ -1,5 +1,7 @@
 """Product pages as records, and the documents that the store keeps of them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,23 @@ def product_variants(parsed: DataFrame) -> DataFrame:
     )
 
 
-def parse_products(pages: DataFrame) -> DataFrame:
+def split_by_null_amounts(pages: DataFrame, folder: str) -> DataFrame:
+    """Read site_a strictly, and write its records to ``verdict=accepted`` or ``verdict=rejected``.
+
+    Returns one row for each amount or quantity that a rejected page gives as null.
+    """
+    parsed = parse_shop(pages, replace(SITE_A, rejects_null_amounts=True))
+    verdict = F.when(F.col("reason").isNull(), "accepted").when(
+        F.col("reason") == site_a.NULL_AMOUNT, "rejected"
+    )
+    judged = parsed.withColumn("verdict", verdict).dropna(subset="verdict").distinct()
+    judged.write.partitionBy("verdict").parquet(folder)
+    written = pages.sparkSession.read.schema(judged.schema).parquet(folder)
+    rejected = written.where("verdict = 'rejected'")
+    return rejected.select("fetch.fetch_id", F.inline("null_fields"), "fetch.url")
+
+
+def parse_products(pages: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
     """One row per fetch of either shop: the state it shows, or the ``reason`` it shows none.
 
     ``fields`` is the product as JSON text, which ``product_document`` completes.
@@ -57,7 +75,7 @@ def parse_products(pages: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return by_shop(lambda shop: F.col(shop.name)[name])
 
-    return _with_records(fetched, *SHOPS).select(
+    return _with_records(fetched, *shops).select(
         *_FETCH,
         F.when(F.col("markup").isNull(), FETCH_FAILED).otherwise(field("reason")).alias("reason"),
         *[field(name).alias(name) for name in ("name", "brand_name", "price", "bought")],
@@ -107,7 +125,7 @@ def _with_records(pages: DataFrame, *shops: Shop) -> DataFrame:
     own_pages = pages.where(F.col("source_name").isin(names))
     parsed = html.with_markup(own_pages, scripts=SITE_A.name in names)
     for shop in shops:
-        parsed = _PARSERS[shop.name](parsed, shop.abbreviates_sold)
+        parsed = _PARSERS[shop.name](parsed, shop)
     return parsed
 
 

@@ -8,7 +8,7 @@ from shelfwatch.extraction.reviews import (
     with_envelopes,
     without_readable_bodies,
 )
-from shelfwatch.runtime import materialize
+from shelfwatch.runtime import materialize, scratch_folder
 from shelfwatch.shops import SITE_A, SITE_B, Shop
 from shelfwatch.sources.quarantine import quarantine
 from shelfwatch.sources.store import trial_store
@@ -47,6 +47,12 @@ def _records(spark: SparkSession, data_dir: str, shop: Shop) -> DataFrame:
     return products.product_records(parsed)
 
 
+def null_amount_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts and quantities that site_a's pages give as null, which would be stored as 0."""
+    pages = read_for_parsing(spark, data_dir, "product_pages")
+    return products.split_by_null_amounts(pages, f"{scratch_folder(spark, 'strict')}/records")
+
+
 def product_variants_site_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants of site_a's products that have several."""
     parsed = products.parse_shop(read_for_parsing(spark, data_dir, "product_pages"), SITE_A)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import html, money
 from shelfwatch.functions.documents import read_leading_object
-from shelfwatch.functions.evaluation import computed_once
+from shelfwatch.functions.evaluation import computed_once, let
 from shelfwatch.functions.text import first_number, or_default
 from shelfwatch.runtime import configure
-from shelfwatch.shops import SITE_A
+from shelfwatch.shops import SITE_A, Shop
 
 # The page's landmarks: the script variable that holds the product, and the units-sold label.
 SCRIPT_VARIABLE = "window.F1GENZ_vars"
@@ -25,35 +25,83 @@ PRODUCT_LAYOUT = """
         compare_at_price: bigint, inventory_quantity: int, old_inventory_quantity: int>>
 """
 
+# The fields that must not be null under strict reading. A lone variant's prices are never used.
+PRODUCT_AMOUNTS = ["price_min", "compare_at_price_min"]
+VARIANT_QUANTITIES = ["inventory_quantity", "old_inventory_quantity"]
+VARIANT_AMOUNTS = ["price", "compare_at_price"]
+NULL_AMOUNT = "null_amount"
+
 # A script from the first brace after ``product:`` and ``data:``, unless that object is empty.
 _FROM_PRODUCT_ON = r"(?s)\A(?>.*?product:)(?>.*?data:)[^{]*+(\{(?!\s*+\}).*)"
 
 
-def with_record(pages: DataFrame, abbreviates_sold: bool) -> DataFrame:
-    """Add ``site_a``: the product on this shop's pages, or the ``reason`` why there is none."""
+def with_record(pages: DataFrame, shop: Shop) -> DataFrame:
+    """Add ``site_a``: the product on this shop's pages, or the ``reason`` why there is none.
+
+    If the shop rejects null amounts, the record also lists its ``null_fields``.
+    """
     configure(pages.sparkSession)
-    found = computed_once(pages, **_findings())
-    return found.select(*pages.columns, _record(abbreviates_sold).alias(SITE_A.name))
+    found = computed_once(pages, **_findings(shop.rejects_null_amounts))
+    return found.select(*pages.columns, _record(shop).alias(SITE_A.name))
 
 
 @cache
-def _findings() -> dict[str, Column]:
+def _findings(is_strict: bool) -> dict[str, Column]:
     is_own = F.col("source_name") == SITE_A.name
-    objects = F.transform(F.when(is_own, F.col("scripts")), _embedded_product)
-    return {
-        "product": F.get(F.array_compact(objects), 0),
+
+    def first_product(layout: str) -> Column:
+        scripts = F.when(is_own, F.col("scripts"))
+        return F.get(F.array_compact(F.transform(scripts, lambda one: _embedded(one, layout))), 0)
+
+    findings = {
+        "product": first_product(PRODUCT_LAYOUT),
         "sold_label": html.text_of(html.find(F.when(is_own, F.col("markup")), SOLD_LABEL)),
     }
+    if is_strict:
+        own, of_variant = (
+            ", ".join(f"{name} variant" for name in names)
+            for names in (PRODUCT_AMOUNTS, VARIANT_QUANTITIES + VARIANT_AMOUNTS)
+        )
+        amounts = first_product(f"{own}, variants array<struct<{of_variant}>>")
+        findings["null_fields"] = let(amounts, _null_fields)
+    return findings
+
+
+def _null_fields(product: Column) -> Column:
+    """The amounts that are there and JSON null, with their variant's place, or 0 for the product."""
+
+    def nulls(holder: Column, variant_no: Column, names: list[str]) -> Column:
+        fields = [
+            F.when(
+                F.is_variant_null(holder[name]),
+                F.struct(variant_no.alias("variant_no"), F.lit(name).alias("field_name")),
+            )
+            for name in names
+        ]
+        return F.array_compact(F.array(*fields))
+
+    def of_variant(variant: Column, place: Column) -> Column:
+        return F.when(
+            F.size(product["variants"]) > 1,
+            nulls(variant, place + 1, VARIANT_QUANTITIES + VARIANT_AMOUNTS),
+        ).otherwise(nulls(variant, place + 1, VARIANT_QUANTITIES))
+
+    of_variants = F.coalesce(F.flatten(F.transform(product["variants"], of_variant)), F.array())
+    return F.concat(nulls(product, F.lit(0), PRODUCT_AMOUNTS), of_variants)
 
 
 @cache
-def _record(abbreviates_sold: bool) -> Column:
+def _record(shop: Shop) -> Column:
     product, sold = F.col("product"), F.col("sold_label")
     price, market = _dong(product["price_min"]), _dong(product["compare_at_price_min"])
     variants = product["variants"]
     is_single, only_variant = F.size(variants) == 1, F.get(variants, 0)
+    reason, evidence = F.when(product.isNull(), "no_product_object"), []
+    if shop.rejects_null_amounts:
+        reason, evidence = reason.when(F.size("null_fields") > 0, NULL_AMOUNT), ["null_fields"]
     return F.struct(
-        F.when(product.isNull(), "no_product_object").alias("reason"),
+        reason.alias("reason"),
+        *evidence,
         product["id"].alias("id"),
         F.when(is_single, only_variant["sku"]).alias("sku"),
         or_default(product["title"], "").alias("name"),
@@ -64,7 +112,7 @@ def _record(abbreviates_sold: bool) -> Column:
         money.price_label(price, money.SITE_A_LABEL_END).alias("final_price"),
         money.price_label(market, money.SITE_A_LABEL_END).alias("market_price"),
         money.market_discount(price, market).alias("discount_market_percent"),
-        money.sold_counter(sold, first_number(sold, "int"), abbreviates_sold).alias("bought"),
+        money.sold_counter(sold, first_number(sold, "int"), shop.abbreviates_sold).alias("bought"),
         or_default(product["available"], False).alias("can_buy"),
         F.when(is_single, or_default(only_variant["inventory_quantity"], 0)).alias("qty"),
         F.when(is_single, or_default(only_variant["old_inventory_quantity"], 0)).alias("old_qty"),
@@ -73,10 +121,10 @@ def _record(abbreviates_sold: bool) -> Column:
     )
 
 
-def _embedded_product(script: Column) -> Column:
+def _embedded(script: Column, layout: str) -> Column:
     """The JSON parser finds the object's end itself, so braces in strings do no harm."""
     rest = F.get(F.regexp_extract_all(script, F.lit(_FROM_PRODUCT_ON)), 0)
-    return F.when(script.contains(SCRIPT_VARIABLE), read_leading_object(rest, PRODUCT_LAYOUT))
+    return F.when(script.contains(SCRIPT_VARIABLE), read_leading_object(rest, layout))
 
 
 def _variant(variant: Column) -> Column:

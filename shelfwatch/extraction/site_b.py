@@ -9,7 +9,7 @@ from shelfwatch.functions import html, money
 from shelfwatch.functions.evaluation import computed_once
 from shelfwatch.functions.text import as_number, non_empty, or_default
 from shelfwatch.functions.urls import product_slug
-from shelfwatch.shops import SITE_B
+from shelfwatch.shops import SITE_B, Shop
 
 # The page's landmarks.
 NAME = "h1.page-product-info-title"
@@ -32,10 +32,10 @@ OPTION_NAME = "Tiêu đề"
 UNCOUNTED_STOCK = 999
 
 
-def with_record(pages: DataFrame, abbreviates_sold: bool) -> DataFrame:
+def with_record(pages: DataFrame, shop: Shop) -> DataFrame:
     """Add ``site_b``: the product on this shop's pages, or the ``reason`` why there is none."""
     found = computed_once(pages, shown=_shown_texts()).withColumns(_readings())
-    return found.select(*pages.columns, _record(abbreviates_sold).alias(SITE_B.name))
+    return found.select(*pages.columns, _record(shop.abbreviates_sold).alias(SITE_B.name))
 
 
 def _own_markup() -> Column:

@@ -14,6 +14,11 @@ def shop_day(time: str) -> Column:
     return (F.col(time) + hours(UTC_OFFSET_HOURS)).cast("date")
 
 
+def shop_day_start(time: str) -> Column:
+    """The UTC time at which the shops' day began."""
+    return shop_day(time).cast("timestamp_ntz") - hours(UTC_OFFSET_HOURS)
+
+
 def shop_week(time: str) -> Column:
     """The Monday of the shops' week."""
     return F.trunc(shop_day(time), "week")

@@ -1,44 +1,104 @@
-"""The refresh step from collection pages to listings."""
+"""The refresh step from collection pages to listings, and its report."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.extraction.cards import all_cards, listing_document
+from shelfwatch.extraction.cards import card_slots, listing_document
 from shelfwatch.functions.text import non_empty
 from shelfwatch.functions.urls import brand_slug
 from shelfwatch.ingest.validation import is_too_long
+from shelfwatch.jobs.options import RefreshOptions
 from shelfwatch.jobs.run import Run, write_step
-from shelfwatch.operators.inserts import new_rows
-from shelfwatch.operators.joins import thinned_out
-from shelfwatch.plans.listings import walked_fetches
+from shelfwatch.plans.listings import WALK, usable_fetches, walk_outcomes, walked_pages
 from shelfwatch.runtime import materialize
+from shelfwatch.shops import SHOP_NAMES, SITE_A
+
+WALK_REPORT = (
+    "run_id bigint, source_name string, brand string, pages_read int, seen_listings bigint, "
+    "quarantined_cards bigint, new_listings bigint, outcome string"
+)
+_COUNTS = ["seen_listings", "quarantined_cards", "new_listings"]
+
+
+class ListingStep:
+    """Parses the wanted brands' pages once, for both the ends of the walks and their cards."""
+
+    def __init__(self, run: Run, brands: DataFrame, pages: DataFrame):
+        self._run, self._brands, self._pages = run, brands, pages
+        slots = card_slots(usable_fetches(pages, brands), "run_id", "brand", "page_no")
+        slots = materialize(slots.distinct())
+        is_empty = (F.col("source_name") == SITE_A.name) & F.col("card_no").isNull()
+        self._walked = materialize(walked_pages(slots.withColumn("is_empty", is_empty), brands))
+        self._cards = slots.where("is_complete").join(self._walked, "fetch_id", "left_semi")
+
+    def store_listings(self, options: RefreshOptions) -> DataFrame:
+        """Store the listings that the walks show for the first time, and return them."""
+        slug = brand_slug("brand_name")
+        offered = self._cards.where("id is not null").select(
+            F.col("id").cast("string").alias("product_id"),
+            self._run.session_id().alias("session_id"),
+            "source_name",
+            F.when(~is_too_long(slug), non_empty(slug)).alias("brand_id"),
+            F.col("fetched_at").alias("created_at"),
+            F.col("url").alias("product_url"),
+            listing_document().alias("data"),
+            "fetch_id",
+            "card_no",
+        )
+        without_id = self._cards.where("id is null").withColumn("reason", F.lit("id_is_no_number"))
+        with self._run.store.change() as change:
+            arrival = ["fetch_id", "card_no"]
+            fresh = change.new_rows("listing_api", offered, options.listing_key, arrival)
+            added = write_step(change, "listing_api", fresh, "rejected_cards", without_id)
+
+        self._run.tally("listings_seen", offered)
+        self._run.tally("listings_inserted", added)
+        self._run.tally("cards_quarantined", without_id)
+        return added
+
+    def report(self, added: DataFrame) -> DataFrame:
+        """Write each walk's counts and a summary of each logged run. Returns the former."""
+        counted = [self._cards.where("id is not null"), self._cards.where("id is null"), added]
+        tagged = [rows.select("fetch_id", F.lit(name)) for name, rows in zip(_COUNTS, counted)]
+        counts = (
+            reduce(DataFrame.union, tagged)
+            .toDF("fetch_id", "measure")
+            .join(self._walked, "fetch_id")
+            .groupBy(*WALK)
+            .agg(*[F.count_if(F.col("measure") == name).alias(name) for name in _COUNTS])
+        )
+        walks = self._run.write_report(
+            "walks",
+            walk_outcomes(self._pages, self._brands, self._walked)
+            .join(counts, WALK, "left")
+            .fillna(0, _COUNTS)
+            .select(*WALK, "pages_read", *_COUNTS, "outcome"),
+        )
+        self._run.write_report("listing_runs", _summaries(walks))
+        return walks
 
 
-def store_listings(run: Run, brands: DataFrame, pages: DataFrame) -> DataFrame:
-    """Store the listings that the wanted brands' walks show for the first time; return them."""
-    fetches = materialize(walked_fetches(pages, brands))
-    cards = all_cards(thinned_out(pages, fetches)).distinct()
-    cards = materialize(cards.join(fetches, "fetch_id", "left_semi"))
-
-    slug = brand_slug("brand_name")
-    offered = cards.where("id is not null").select(
-        F.col("id").cast("string").alias("product_id"),
-        run.session_id().alias("session_id"),
-        "source_name",
-        F.when(~is_too_long(slug), non_empty(slug)).alias("brand_id"),
-        F.col("fetched_at").alias("created_at"),
-        F.col("url").alias("product_url"),
-        listing_document().alias("data"),
-        "fetch_id",
-        "card_no",
+def _summaries(walks: DataFrame) -> DataFrame:
+    """Per run: the brands done in both shops, the failed ones by name, and listings by shop."""
+    scopes = {name: F.col("source_name") == name for name in SHOP_NAMES} | {"total": F.lit(True)}
+    sums = {
+        f"{measure}_{scope}": F.when(applies, F.col(measure))
+        for measure in ("seen_listings", "new_listings")
+        for scope, applies in scopes.items()
+    }
+    return (
+        walks.groupBy("run_id", "brand")
+        .agg(
+            F.expr("every(outcome = 'completed')").alias("is_done"),
+            F.expr("any(outcome = 'failed')").alias("has_failed"),
+            *[F.sum(amount).alias(name) for name, amount in sums.items()],
+        )
+        .groupBy("run_id")
+        .agg(
+            F.count_if("is_done").alias("brands_processed"),
+            F.expr("array_sort(collect_list(if(has_failed, brand, null)))").alias("failed_brands"),
+            *[F.sum(name).alias(name) for name in sums],
+        )
     )
-    without_id = cards.where("id is null").withColumn("reason", F.lit("id_is_no_number"))
-    with run.store.change() as change:
-        stored = change.read("listing_api")
-        fresh = new_rows(offered, stored, ["product_id"], ["fetch_id", "card_no"], "listing_id")
-        added = write_step(change, "listing_api", fresh, "rejected_cards", without_id)
-
-    run.tally("listings_seen", offered)
-    run.tally("listings_inserted", added)
-    run.tally("cards_quarantined", without_id)
-    return added

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.extraction.products import parse_products, product_document, unreadable_pages
+from shelfwatch.jobs.options import RefreshOptions
 from shelfwatch.jobs.run import Run, write_step
-from shelfwatch.operators.inserts import new_rows, with_payload
+from shelfwatch.operators.inserts import with_payload
 from shelfwatch.operators.joins import thinned_out
 from shelfwatch.operators.picking import first_per_key
 from shelfwatch.plans.brands import wanted_listings
@@ -22,12 +23,13 @@ class ProductStep:
     listing and distinct outcome of its fetches, with the first of these and their number.
     """
 
-    def __init__(self, run: Run, brands: DataFrame, pages: DataFrame):
+    def __init__(self, run: Run, brands: DataFrame, pages: DataFrame, options: RefreshOptions):
         self._run = run
         self._start = run.store.current()
-        wanted = wanted_listings(self._start.read("listing_api"), brands)
+        wanted = wanted_listings(self._start.read("listing_api"), brands, options.exact_brands)
         self.listings = materialize(wanted.drop("product_url").withColumnRenamed("full_url", "url"))
-        self._fetches = materialize(_parsed(thinned_out(pages, self.listings.select(*_ADDRESS))))
+        pages = thinned_out(pages, self.listings.select(*_ADDRESS))
+        self._fetches = materialize(_parsed(pages, options))
 
         # Reduced before they meet the listings, a much-watched page's fetches multiply nothing.
         outcomes = first_per_key(
@@ -52,8 +54,7 @@ class ProductStep:
         troubled = unreadable_pages(states).select(*_ADDRESS)
         rejected = unreadable_pages(self._fetches).join(troubled, _ADDRESS, "left_semi")
         with self._run.store.change() as change:
-            stored = change.read("product_api")
-            fresh = new_rows(offered, stored, SNAPSHOT_KEY, ["fetch_id", "product_id"], "id")
+            fresh = change.new_rows("product_api", offered, SNAPSHOT_KEY, ["fetch_id", "product_id"])
             fresh = with_payload(
                 fresh, self._fetches.select("fetch_id", "fields"), "fetch_id", "id"
             )
@@ -75,8 +76,8 @@ class ProductStep:
         self._run.tally("pages_failed", states.where("reason is not null"), "fetches")
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
+def _parsed(pages: DataFrame, options: RefreshOptions) -> DataFrame:
     price = F.col("price").try_cast("decimal(18,2)")
     reason = F.coalesce("reason", F.when(price.isNull(), "price_too_large"))
-    parsed = parse_products(pages).drop("name", "brand_name")
+    parsed = parse_products(pages, options.shops).drop("name", "brand_name")
     return parsed.withColumns({"price": price, "reason": reason})

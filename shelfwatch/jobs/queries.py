@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.documents import with_document
 from shelfwatch.history.snapshots import NAME_AND_BRAND
 from shelfwatch.ingest.calls import apply_calls
-from shelfwatch.jobs import maintenance, refresh
+from shelfwatch.jobs import curation, maintenance, refresh
 from shelfwatch.jobs.brand_catalogue import build_catalogue
+from shelfwatch.jobs.export import export_store
+from shelfwatch.jobs.rating_merge import merge_ratings
 from shelfwatch.jobs.run import RunStopped
 from shelfwatch.jobs.setup import recount_sessions, set_up_store
 from shelfwatch.plans.brands import brand_names, in_one_batch, wanted_brands
@@ -43,6 +45,14 @@ def listing_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the weekly run makes of each logged run's walk through each wanted brand."""
+    store = trial_store(spark, data_dir, ["listing_api"])
+    return refresh.refresh_and_report_listings(
+        store, _all_brands(spark, data_dir), read_for_parsing(spark, data_dir, "listing_pages")
+    )
+
+
 def product_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that a product run adds."""
     store = trial_store(spark, data_dir, _PRODUCT_TABLES)
@@ -152,6 +162,23 @@ def session_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each stored row when the store is written as files that a database loads."""
+    return export_store(trial_store(spark, data_dir, PRIMARY_KEYS), scratch_folder(spark, "export"))
+
+
+def rating_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of single ratings after merging all fetched review pages into it."""
+    store = trial_store(spark, data_dir, ["review_api"])
+    return merge_ratings(store, read_for_parsing(spark, data_dir, "review_responses"))
+
+
+def snapshot_curation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots of both document layouts as one typed table, with hundredfold labels mended."""
+    store = trial_store(spark, data_dir, ["product_api"])
+    return curation.curate_snapshots(store, trial_store(spark, data_dir))
+
+
 def _all_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_one_batch(brand_names(read_table(spark, data_dir, "brand_lines")))
 

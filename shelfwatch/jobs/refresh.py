@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.extraction.brands import directory_brands
-from shelfwatch.jobs.listing_step import store_listings
+from shelfwatch.jobs.listing_step import WALK_REPORT, ListingStep
+from shelfwatch.jobs.options import RefreshOptions
 from shelfwatch.jobs.product_step import ProductStep
 from shelfwatch.jobs.review_step import store_review_pages
-from shelfwatch.jobs.run import RunStopped, crawl_run
+from shelfwatch.jobs.run import BrandList, RunStopped, crawl_run
 from shelfwatch.plans.brands import in_one_batch, match_listings
 from shelfwatch.plans.reviews import PageChoice, pages_after_resume
-from shelfwatch.runtime import materialize
 from shelfwatch.shops import SHOP_NAMES, SITE_B
 from shelfwatch.sources.store import Store
 
@@ -26,13 +26,27 @@ TOTAL = "#total"
 _MEASURES = ["listings", "parsed_listings", "new_snapshots", "new_review_pages"]
 
 
-def refresh_listings(store: Store, brands: DataFrame, pages: DataFrame) -> DataFrame:
+def refresh_listings(
+    store: Store, brands: DataFrame, pages: DataFrame, options: RefreshOptions = RefreshOptions()
+) -> DataFrame:
     """The weekly run: store the wanted brands' listings that are new."""
-    brands, brand_count, _ = _settled(brands)
-    if not brand_count:
+    wanted = BrandList.of(brands)
+    if not wanted.size:
         return store.read("listing_api").limit(0)
-    with crawl_run(store, "refresh-listings", brand_count) as run:
-        return store_listings(run, brands, pages)
+    with crawl_run(store, "refresh-listings", wanted) as run:
+        return ListingStep(run, wanted.rows, pages).store_listings(options)
+
+
+def refresh_and_report_listings(
+    store: Store, brands: DataFrame, pages: DataFrame, options: RefreshOptions = RefreshOptions()
+) -> DataFrame:
+    """``refresh_listings``, which also writes and returns what came of each brand in each run."""
+    wanted = BrandList.of(brands)
+    if not wanted.size:
+        return store.spark.createDataFrame([], WALK_REPORT)
+    with crawl_run(store, "refresh-listings", wanted) as run:
+        step = ListingStep(run, wanted.rows, pages)
+        return step.report(step.store_listings(options))
 
 
 def refresh_products(
@@ -41,6 +55,7 @@ def refresh_products(
     pages: DataFrame,
     batches_per_commit: int | None = None,
     should_stop: Callable[[int], bool] = lambda batches_done: False,
+    options: RefreshOptions = RefreshOptions(),
 ) -> DataFrame:
     """Store the snapshots whose price or units sold are new, for the wanted brands' listings.
 
@@ -48,18 +63,18 @@ def refresh_products(
     ``batches_per_commit`` finished work is saved along the way, and ``should_stop`` is asked after
     each commit; if it says yes, the sessions close as failed and ``RunStopped`` is raised.
     """
-    brands, brand_count, batch_count = _settled(brands)
-    if not brand_count:
+    wanted = BrandList.of(brands)
+    if not wanted.size:
         return store.read("product_api").limit(0)
-    with crawl_run(store, "refresh-products", brand_count) as run:
-        products = ProductStep(run, brands, pages)
-        step = batches_per_commit or batch_count
-        for first in range(1, batch_count + 1, step):
-            last = min(first + step - 1, batch_count)
+    with crawl_run(store, "refresh-products", wanted) as run:
+        products = ProductStep(run, wanted.rows, pages, options)
+        step = batches_per_commit or wanted.batches
+        for first in range(1, wanted.batches + 1, step):
+            last = min(first + step - 1, wanted.batches)
             added = products.store_snapshots(first, last)
-            run.finished_brands = brands.where(F.col("batch_no") <= last)
+            run.finished_batches = last
             if should_stop(last):
-                raise RunStopped(f"Stopped after batch {last} of {batch_count}.")
+                raise RunStopped(f"Stopped after batch {last} of {wanted.batches}.")
     return added
 
 
@@ -72,39 +87,33 @@ def refresh_reviews(
 
 
 def refresh_all(
-    store: Store, brands: DataFrame, pages: DataFrame, responses: DataFrame
+    store: Store,
+    brands: DataFrame,
+    pages: DataFrame,
+    responses: DataFrame,
+    options: RefreshOptions = RefreshOptions(),
 ) -> DataFrame:
     """The daily run: products, then the reviews of those whose page was read.
 
-    Returns the counts per brand and shop, and per shop under the brand ``#total``.
+    Writes and returns the counts per brand and shop, and per shop under the brand ``#total``.
     """
-    brands, brand_count, _ = _settled(brands)
-    if not brand_count:
-        return _zero_counts(brands)
-    with crawl_run(store, "refresh-all", brand_count) as run:
-        listings = store.read("listing_api")
-        products = ProductStep(run, brands, pages)
+    wanted = BrandList.of(brands)
+    if not wanted.size:
+        return _zero_counts(wanted.rows)
+    with crawl_run(store, "refresh-all", wanted) as run:
+        matches = match_listings(store.read("listing_api"), wanted.rows, options.exact_brands)
+        products = ProductStep(run, wanted.rows, pages, options)
         snapshots = products.store_snapshots()
         readable = products.states.where("reason is null")
         parsed = readable.select("product_id", "source_name").distinct()
         review_pages = store_review_pages(run, parsed, responses)
 
-    per_listing = products.listings.selectExpr(
-        "listing_id", "product_id", "source_name", "1 as listings"
-    )
-    for measure, rows in zip(_MEASURES[1:], [parsed, snapshots, review_pages]):
-        per_listing = per_listing.join(_count_per_product(rows, measure), "product_id", "left")
-    total = F.lit(TOTAL).alias("brand")
-    return (
-        match_listings(listings, brands)
-        .select("brand", "listing_id")
-        .join(per_listing, "listing_id")
-        .unionByName(per_listing.select(total, "*"))
-        .drop("listing_id", "product_id")
-        .unionByName(_zero_counts(brands.select(F.explode(F.array("brand", total)).alias("brand"))))
-        .groupBy("brand", "source_name")
-        .agg(*[F.sum(measure).alias(measure) for measure in _MEASURES])
-    )
+        per_listing = products.listings.selectExpr(
+            "listing_id", "product_id", "source_name", "1 as listings"
+        )
+        for measure, rows in zip(_MEASURES[1:], [parsed, snapshots, review_pages]):
+            per_listing = per_listing.join(_count_per_product(rows, measure), "product_id", "left")
+        return run.write_report("brand_counts", _per_brand(per_listing, matches, wanted.rows))
 
 
 def first_load(
@@ -113,12 +122,13 @@ def first_load(
     listing_pages: DataFrame,
     product_pages: DataFrame,
     responses: DataFrame,
+    options: RefreshOptions = RefreshOptions(),
 ) -> DataFrame:
     """Fill a new store with every brand in the shops' directories; return what each listing got."""
-    brands, brand_count, _ = _settled(in_one_batch(directory_brands(brand_pages)))
-    with crawl_run(store, "first-load", brand_count) as run:
-        store_listings(run, brands, listing_pages)
-        ProductStep(run, brands, product_pages).store_snapshots()
+    wanted = BrandList.of(in_one_batch(directory_brands(brand_pages)))
+    with crawl_run(store, "first-load", wanted) as run:
+        ListingStep(run, wanted.rows, listing_pages).store_listings(options)
+        ProductStep(run, wanted.rows, product_pages, options).store_snapshots()
         store_review_pages(run, store.read("listing_api"), responses)
 
     snapshots = store.read("product_api").groupBy("product_id").agg(
@@ -133,11 +143,17 @@ def first_load(
     )
 
 
-def _settled(brands: DataFrame) -> tuple[DataFrame, int, int]:
-    """The brand list as a written table, with its number of brands and of batches."""
-    brands = materialize(brands.select("brand", "batch_no"))
-    brand_count, batch_count = brands.agg(F.count("*"), F.max("batch_no")).first()
-    return brands, brand_count, batch_count
+def _per_brand(per_listing: DataFrame, matches: DataFrame, brands: DataFrame) -> DataFrame:
+    total = F.lit(TOTAL).alias("brand")
+    return (
+        matches.select("brand", "listing_id")
+        .join(per_listing, "listing_id")
+        .unionByName(per_listing.select(total, "*"))
+        .drop("listing_id", "product_id")
+        .unionByName(_zero_counts(brands.select(F.explode(F.array("brand", total)).alias("brand"))))
+        .groupBy("brand", "source_name")
+        .agg(*[F.sum(measure).alias(measure) for measure in _MEASURES])
+    )
 
 
 def _count_per_product(rows: DataFrame, name: str) -> DataFrame:

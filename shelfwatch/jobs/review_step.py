@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from shelfwatch.extraction import reviews
 from shelfwatch.ingest.validation import with_snapshot_match
 from shelfwatch.jobs.run import Run, write_step
-from shelfwatch.operators.inserts import new_rows, with_payload
+from shelfwatch.operators.inserts import with_payload
+from shelfwatch.operators.joins import thinned_out
 from shelfwatch.plans.reviews import PageChoice, pages_after_resume, resume_points
 from shelfwatch.runtime import materialize
 from shelfwatch.shops import SITE_B
 from shelfwatch.sources.schemas import REVIEW_PAGE_KEY
+from shelfwatch.sources.tables import is_good_fetch
 
 
 def store_review_pages(
@@ -18,7 +20,6 @@ def store_review_pages(
 ) -> DataFrame:
     """Store new review pages under their product's latest snapshot; return them with their size."""
     envelopes = materialize(reviews.without_readable_bodies(reviews.with_envelopes(responses)))
-    bodies = responses.selectExpr("fetch_id", "body as data")
     malformed = reviews.malformed_responses(envelopes)
     with run.store.change() as change:
         snapshots, stored = change.read("product_api"), change.read("review_api")
@@ -34,11 +35,17 @@ def store_review_pages(
             )
         )
         linked = with_snapshot_match(chosen, snapshots).where("has_snapshot")
-        fresh = new_rows(linked, stored, REVIEW_PAGE_KEY, ["fetch_id"], "id")
-        fresh = with_payload(fresh, bodies, "fetch_id", "id")
+        fresh = change.new_rows("review_api", linked, REVIEW_PAGE_KEY, ["fetch_id"])
+        fresh = with_payload(fresh, chosen_bodies(responses, chosen), "fetch_id", "id")
         added = write_step(change, "review_api", fresh, "rejected_responses", malformed)
 
     per_product = added.groupBy("product_id").agg(F.count("*").alias("pages_saved"))
-    per_product.write.json(f"{run.report_folder}/review_pages_per_product")
+    run.write_report("review_pages_per_product", per_product)
     run.tally("review_pages_saved", added.withColumn("source_name", F.lit(SITE_B.name)))
     return added.join(chosen.select("fetch_id", "rating_count"), "fetch_id")
+
+
+def chosen_bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The bodies that may be stored. The others are left behind in the scan, before any shuffle."""
+    bodies = responses.where(is_good_fetch("body")).selectExpr("fetch_id", "body as data")
+    return thinned_out(bodies, chosen.select("fetch_id"))

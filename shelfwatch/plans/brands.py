@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.documents import with_document
 from shelfwatch.functions.text import trimmed
 from shelfwatch.functions.urls import absolute_url, brand_slug
+from shelfwatch.ingest.listings import first_listings
 from shelfwatch.operators.containment import containment_filter, containment_join
+from shelfwatch.operators.joins import lookup_join
 from shelfwatch.operators.ordered import with_row_number
-from shelfwatch.operators.picking import first_per_key
 from shelfwatch.shops import BRANDS_PER_BATCH, SHOP_NAMES
 
 
@@ -57,18 +58,15 @@ def match_listings(listings: DataFrame, brands: DataFrame, exact: bool = False)
     )
 
 
-def products_by_brand(listings: DataFrame, brands: DataFrame, exact: bool = False) -> DataFrame:
-    """``match_listings`` per product. If a bulk load has listed one twice, the first counts."""
-    matches = match_listings(listings, brands, exact)
-    return first_per_key(matches, ["brand", "product_id"], ["listing_id"]).drop("listing_id")
-
-
-def wanted_listings(listings: DataFrame, brands: DataFrame) -> DataFrame:
+def wanted_listings(listings: DataFrame, brands: DataFrame, exact: bool = False) -> DataFrame:
     """Each listing that matches any brand, once, with the first ``batch_no`` that wants it."""
     terms = brands.select(F.lower("brand").alias("wanted_name"), "batch_no")
-    matches = containment_filter(
-        _addressed(listings), "listed_name", terms, "wanted_name", "batch_no"
-    )
+    addressed = _addressed(listings)
+    if exact:
+        batches = terms.groupBy("wanted_name").min("batch_no").toDF("listed_name", "batch_no")
+        matches = lookup_join(addressed, batches, ["listed_name"])
+    else:
+        matches = containment_filter(addressed, "listed_name", terms, "wanted_name", "batch_no")
     return matches.drop("listed_name")
 
 
@@ -78,16 +76,16 @@ def in_one_batch(brands: DataFrame) -> DataFrame:
 
 
 def _addressed(listings: DataFrame) -> DataFrame:
-    """The shops' listings with their lower-cased brand and the address of their product page."""
-    of_shops = listings.where(F.col("source_name").isin(SHOP_NAMES))
+    """The shops' first listings with their lower-cased brand and their product page's address."""
+    described = with_document(listings, "url string, brand struct<name: string>").selectExpr(
+        "listing_id",
+        "product_id",
+        "source_name",
+        "lower(coalesce(doc.brand.name, '')) as listed_name",
+        "coalesce(doc.url, '') as product_url",
+    )
     return (
-        with_document(of_shops, "url string, brand struct<name: string>")
-        .selectExpr(
-            "listing_id",
-            "product_id",
-            "source_name",
-            "lower(coalesce(doc.brand.name, '')) as listed_name",
-            "coalesce(doc.url, '') as product_url",
-        )
+        first_listings(described)
+        .where(F.col("source_name").isin(SHOP_NAMES))
         .withColumn("full_url", absolute_url(F.col("product_url")))
     )

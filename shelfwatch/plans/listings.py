@@ -10,71 +10,106 @@ from pyspark.sql import functions as F
 from shelfwatch.extraction.cards import CARD
 from shelfwatch.functions import html
 from shelfwatch.functions.urls import by_shop, collection_url
+from shelfwatch.operators.joins import thinned_out
 from shelfwatch.operators.picking import first_per_key
 from shelfwatch.shops import SHOP_NAMES, SITE_A
 from shelfwatch.sources.tables import is_good_fetch
 
-_WALK = ["run_id", "source_name", "brand"]
+WALK = ["run_id", "source_name", "brand"]
 
 
-def walked_fetches(pages: DataFrame, brands: DataFrame) -> DataFrame:
-    """The ``fetch_id`` of each page that a wanted brand's walk reads before a gap or empty page."""
-    place = F.row_number().over(Window.partitionBy(*_WALK).orderBy("page_no"))
+def usable_fetches(pages: DataFrame, brands: DataFrame) -> DataFrame:
+    """The good fetches within the page limits, less other brands' if that takes no shuffle."""
+    fetched = pages.where(is_good_fetch() & F.col("page_no").between(1, _page_limit()))
+    return thinned_out(fetched, brands.select("brand"))
+
+
+def walked_pages(fetches: DataFrame, brands: DataFrame) -> DataFrame:
+    """The fetches, marked ``is_empty`` or not, that wanted walks read up to a gap or empty page."""
+    in_order = Window.partitionBy(*WALK).orderBy("page_no")
+    empty_before = F.count_if("is_empty").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _first_fetches(pages, brands)
-        .where(~F.col("is_empty"))
-        .withColumn("place", place)
-        .where("place = page_no")
-        .select("fetch_id")
+        _first_fetches(fetches, brands)
+        .withColumns({"place": F.row_number().over(in_order), "empty_before": empty_before})
+        .where("place = page_no and empty_before = 0")
+        .drop("place", "empty_before")
     )
 
 
-def listing_plan(pages: DataFrame, brands: DataFrame) -> DataFrame:
-    """The next page of every walk that a run has not finished, or not begun, for wanted brands."""
-    progress = (
-        _first_fetches(pages, brands)
-        .groupBy(*_WALK)
-        .agg(
-            F.collect_list("page_no").alias("fetched"),
-            F.min(F.when(F.col("is_empty"), F.col("page_no"))).alias("first_empty"),
-        )
+def walk_outcomes(pages: DataFrame, brands: DataFrame, walked: DataFrame) -> DataFrame:
+    """Every walk that the logged runs owe, with its ``pages_read`` and its ``outcome``."""
+    started = pages.select(*WALK, F.lit(True).alias("has_fetch")).distinct()
+    outcome = (
+        F.when(F.col("has_fetch").isNull(), "not_started")
+        .when(F.col("is_finished"), "completed")
+        .otherwise("failed")
     )
-    missing = F.array_except(F.sequence(F.lit(1), _page_limit()), F.coalesce("fetched", F.array()))
     return (
-        _due_walks(pages, brands)
-        .join(progress, _WALK, "left")
-        .withColumn("page_no", F.array_min(missing))
-        .where("page_no is not null and (first_empty is null or page_no < first_empty)")
-        .select(*_WALK, "page_no", "batch_no", collection_url("slug", "page_no").alias("url"))
+        _progress(pages, brands, walked)
+        .join(started, WALK, "left")
+        .select(*WALK, "pages_read", outcome.alias("outcome"))
     )
 
 
+def listing_plan(pages: DataFrame, brands: DataFrame) -> DataFrame:
+    """The next page of every walk that a run has not finished, or not begun, for wanted brands.
+
+    Only site_a goes on past page 1, so only its pages are looked into.
+    """
+    own_html = F.when(F.col("source_name") == SITE_A.name, F.col("html"))
+    markup = html.with_markup(usable_fetches(pages, brands).withColumn("html", own_html))
+    is_empty = F.array_size(html.start_tags("markup", CARD[SITE_A.name])).eqNullSafe(0)
+    walked = walked_pages(markup.withColumn("is_empty", is_empty), brands)
+    unfinished = _progress(pages, brands, walked).where("not is_finished")
+    return _requests(unfinished, F.col("pages_read") + 1)
+
+
+def new_run_plan(brands: DataFrame, run_id: int) -> DataFrame:
+    """The first page of every wanted brand in each shop, in the form of ``listing_plan``."""
+    walks = _in_each_shop(brands).withColumn("run_id", F.lit(run_id).cast("bigint"))
+    return _requests(walks, F.lit(1))
+
+
+def next_run_id(pages: DataFrame) -> int:
+    """The number after the highest logged run, or 1 if there is none."""
+    return pages.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
+
+
 def _page_limit() -> Column:
     return by_shop(lambda shop: shop.collection_pages)
 
 
-def _first_fetches(pages: DataFrame, brands: DataFrame) -> DataFrame:
-    """Each page's first good fetch. Only site_a goes on past page 1, so only it is looked into."""
-    fetched = pages.where(is_good_fetch() & F.col("page_no").between(1, _page_limit()))
-    markup = html.with_markup(
-        fetched.withColumn("html", F.when(F.col("source_name") == SITE_A.name, F.col("html")))
-    )
-    is_empty = F.array_size(html.start_tags("markup", CARD[SITE_A.name])).eqNullSafe(0)
-    first = first_per_key(
-        markup.select(*_WALK, "page_no", "fetch_id", is_empty.alias("is_empty")),
-        [*_WALK, "page_no"],
-        ["fetch_id"],
-    )
+def _first_fetches(fetches: DataFrame, brands: DataFrame) -> DataFrame:
+    page = [*WALK, "page_no"]
+    first = first_per_key(fetches.select(*page, "fetch_id", "is_empty"), page, ["fetch_id"])
     return first.join(brands.select("brand"), "brand", "left_semi")
 
 
+def _progress(pages: DataFrame, brands: DataFrame, walked: DataFrame) -> DataFrame:
+    read = walked.groupBy(*WALK).agg(
+        F.max("page_no").alias("pages_read"),
+        F.max(F.col("is_empty") | (F.col("page_no") == _page_limit())).alias("is_finished"),
+    )
+    due = _due_walks(pages, brands).join(read, WALK, "left")
+    return due.fillna({"pages_read": 0, "is_finished": False})
+
+
 def _due_walks(pages: DataFrame, brands: DataFrame) -> DataFrame:
     """Every run owes each batch of brands a walk in each shop."""
-    return (
+    return _in_each_shop(
         pages.select("run_id")
         .distinct()
         .withColumn("batches", brands.agg(F.max("batch_no")).scalar())
         .select("run_id", F.explode(F.sequence(F.lit(1), "batches")).alias("batch_no"))
         .join(brands, "batch_no")
-        .withColumn("source_name", F.explode(F.lit(SHOP_NAMES)))
+    )
+
+
+def _in_each_shop(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("source_name", F.explode(F.lit(SHOP_NAMES)))
+
+
+def _requests(walks: DataFrame, page_no: Column) -> DataFrame:
+    return walks.withColumn("page_no", page_no).select(
+        *WALK, "page_no", "batch_no", collection_url("slug", "page_no").alias("url")
     )

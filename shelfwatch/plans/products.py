@@ -1,8 +1,9 @@
-"""Product pages that are due: never fetched successfully, or known to show a new price."""
+"""Product pages that are due: never fetched, not fetched lately, or known to show a new price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.calendar import shop_day_start
 from shelfwatch.functions.urls import numeric_id
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.operators.picking import latest_per_key
@@ -42,6 +43,35 @@ def product_plan(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(wanted: DataFrame, pages: DataFrame, due_since: Column | None = None) -> DataFrame:
+    """The addresses of ``wanted_listings`` without a good fetch at or after ``due_since``.
+
+    By default that is the start of the shops' day of the latest fetch. Failed ``attempts`` are
+    counted from then on.
+    """
+    if due_since is None:
+        due_since = pages.agg(F.max(shop_day_start("fetched_at"))).scalar()
+    addresses = (
+        wanted.where("product_url != ''")
+        .groupBy(*_ADDRESS)
+        .agg(F.count("*").alias("listings"), F.min("batch_no").alias("batch_no"))
+    )
+    fetches = (
+        pages.withColumns({"full_url": F.col("url"), "is_recent": F.col("fetched_at") >= due_since})
+        .groupBy(*_ADDRESS)
+        .agg(
+            F.max(F.when(is_good_fetch(), F.col("fetched_at"))).alias("last_good_at"),
+            F.countDistinct(F.when(F.col("is_recent"), F.col("fetch_id"))).alias("attempts"),
+        )
+    )
+    return (
+        addresses.withColumn("due_since", due_since)
+        .join(fetches, _ADDRESS, "left")
+        .where("(last_good_at >= due_since) is not true")
+        .fillna(0, ["attempts"])
+    )
+
+
 def repriced(cards: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Products whose latest card is newer than their latest snapshot and shows another price.
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.extraction.cards import site_b_cards
 from shelfwatch.extraction.reviews import with_envelopes
 from shelfwatch.plans import brands, reviews
-from shelfwatch.plans.listings import listing_plan
-from shelfwatch.plans.products import product_plan, repriced
+from shelfwatch.plans.listings import listing_plan, new_run_plan, next_run_id
+from shelfwatch.plans.products import product_plan, refetch_plan, repriced
 from shelfwatch.runtime import materialize, scratch_folder
 from shelfwatch.sources.publish import publish
 from shelfwatch.sources.tables import read_for_parsing, read_table
@@ -20,14 +20,15 @@ def brand_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wanted brand's listings, by loose name match, with their product addresses."""
     names = brands.brand_names(read_table(spark, data_dir, "brand_lines"))
-    return brands.products_by_brand(read_table(spark, data_dir, "listing_api"), names)
+    listings = read_table(spark, data_dir, "listing_api")
+    return brands.match_listings(listings, names).drop("listing_id")
 
 
 def listings_by_exact_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wanted brand's listings under exactly its name, case aside."""
     names = brands.brand_names(read_table(spark, data_dir, "brand_lines"))
     listings = read_table(spark, data_dir, "listing_api")
-    return brands.products_by_brand(listings, names, exact=True).drop("exact_match")
+    return brands.match_listings(listings, names, exact=True).drop("listing_id", "exact_match")
 
 
 def listing_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,13 @@ def listing_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(listing_plan(read_for_parsing(spark, data_dir, "listing_pages"), wanted))
 
 
+def listing_run_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first collection pages of a new listing run, numbered after the last logged one."""
+    run_id = next_run_id(read_table(spark, data_dir, "listing_pages"))
+    plan = new_run_plan(materialize(brand_list_read(spark, data_dir)), run_id)
+    return plan if plan.isEmpty() else _published(plan)
+
+
 def product_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted product addresses that still lack a usable page."""
     names = brands.in_one_batch(brands.brand_names(read_table(spark, data_dir, "brand_lines")))
@@ -43,6 +51,13 @@ def product_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(product_plan(wanted, read_table(spark, data_dir, "product_pages")))
 
 
+def product_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted product addresses that have no usable page from the log's last day yet."""
+    listings = read_table(spark, data_dir, "listing_api")
+    wanted = brands.wanted_listings(listings, brand_list_read(spark, data_dir))
+    return _published(refetch_plan(wanted, read_table(spark, data_dir, "product_pages")))
+
+
 def repriced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """site_b products whose card shows a price that the store doesn't have yet."""
     cards = site_b_cards(read_for_parsing(spark, data_dir, "listing_pages"))

@@ -12,6 +12,7 @@ class Shop:
     collection_path: str  # printf template taking the brand's slug, then the page number
     collection_pages: int
     abbreviates_sold: bool = False  # whether a units-sold label such as "2,1k" is read as 2100
+    rejects_null_amounts: bool = False  # whether a null amount in embedded JSON voids the page
 
 
 SITE_A = Shop("site_a", "https://shop-a.example", "/collections/vendors?q=%s&page=%d", 100)

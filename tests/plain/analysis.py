@@ -12,7 +12,7 @@ import numpy as np
 
 from tests.plain.extraction import brand_catalogue_job
 from tests.plain.refresh import wanted_brands
-from tests.plain.values import field, in_time_order, parse
+from tests.plain.values import field, first_listings, in_time_order, parse
 
 
 def groups(members, links):
@@ -27,7 +27,7 @@ def groups(members, links):
 
 def approx_name_matches(tables):
     words = defaultdict(dict)
-    for row in tables["listing_api"]:
+    for row in first_listings(tables["listing_api"]):
         name = unicodedata.normalize("NFC", field(parse(row["data"]), "name", str, ""))
         words[row["source_name"]][row["product_id"]] = set(name.lower().split())
     return [

@@ -92,6 +92,18 @@ def _embedded_products(page):
             continue
 
 
+def null_amount_validation(tables):
+    for row in good(tables["product_pages"], "site_a"):
+        product = next(filter(None, _embedded_products(Page(row["html"]))), {})
+        variants = field(product, "variants", list, [])
+        names = ["inventory_quantity", "old_inventory_quantity"]
+        names += ["price", "compare_at_price"] if len(variants) > 1 else []
+        for variant_no, holder in enumerate([product, *variants]):
+            for name in names if variant_no else ["price_min", "compare_at_price_min"]:
+                if isinstance(holder, dict) and holder.get(name, 0) is None:
+                    yield dict(row, variant_no=variant_no, field_name=name)
+
+
 def _site_a_variant(item):
     price, market = (
         _toward_zero(field(item, name, int, 0), 100) for name in ("price", "compare_at_price")

@@ -2,12 +2,13 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import timedelta
 from decimal import Decimal
-from itertools import count, takewhile
+from itertools import count, product, takewhile
 
 from tests.plain.extraction import brand_catalogue_job, cards_of, records
 from tests.plain.markup import Page
-from tests.plain.values import field, good, latest, number, parse
+from tests.plain.values import field, first_listings, good, latest, number, parse
 
 _BASES = {"site_a": "https://shop-a.example", "site_b": "https://shop-b.example"}
 _PAGE_LIMITS = {"site_a": 100, "site_b": 1}
@@ -52,6 +53,34 @@ def listing_fetch_plan(tables):
                     )
 
 
+def listing_run_start(tables):
+    run_id = max((row["run_id"] for row in tables["listing_pages"]), default=0) + 1
+    begun = dict(fetch_id=0, run_id=run_id, http_status=None)
+    return listing_fetch_plan(tables | {"listing_pages": [begun]})
+
+
+def listing_run_report(tables):
+    def walk_of(row):
+        return row["run_id"], row["source_name"], row["brand"]
+
+    walks, started = _walks(tables), set(map(walk_of, tables["listing_pages"]))
+    unfinished = set(map(walk_of, listing_fetch_plan(tables)))
+    new = Counter(row["fetch_id"] for row in listing_refresh_job(tables))
+    for walk in product({run_id for run_id, _, _ in started}, _PAGE_LIMITS, wanted_brands(tables)):
+        pages = walks.get(walk, [])
+        pages = pages[: len(list(takewhile(_goes_on, pages))) + 1]
+        ids = [card["id"] for row in pages for card in cards_of(row)]
+        outcome = "failed" if walk in unfinished else "completed"
+        yield dict(
+            zip(("run_id", "source_name", "brand"), walk),
+            pages_read=len(pages),
+            seen_listings=len(ids) - ids.count(None),
+            quarantined_cards=ids.count(None),
+            new_listings=sum(new[row["fetch_id"]] for row in pages),
+            outcome=outcome if walk in started else "not_started",
+        )
+
+
 def listing_refresh_job(tables, brands=None):
     brands = set(wanted_brands(tables) if brands is None else brands)
     read = [
@@ -74,14 +103,38 @@ def _wanted(tables, brands):
     for row in good(tables["product_pages"]):
         if row["fetch_id"] in parsed:
             pages[row["source_name"], row["url"]].append(row | parsed[row["fetch_id"]])
-    for listing in tables["listing_api"]:
+    for listing in first_listings(tables["listing_api"]):
         document, source = parse(listing["data"]), listing["source_name"]
         name, url = field(document, "brand.name", str, "").lower(), field(document, "url", str, "")
         matched = [brand for brand in brands if brand.lower() in name or name in brand.lower()]
         if matched and source in _BASES:
             if not url.startswith(("http://", "https://")):
                 url = _BASES[source] + ("" if url[:1] in ("", "/") else "/") + url
-            yield dict(listing, brands=matched, records=pages[source, url])
+            yield dict(listing, brands=matched, full_url=url, records=pages[source, url])
+
+
+def product_refetch_plan(tables):
+    brands, offset, due_since = wanted_brands(tables), timedelta(hours=7), None
+    listings, fetches = defaultdict(list), defaultdict(list)
+    for row in sorted(tables["product_pages"], key=lambda row: row["fetched_at"]):
+        fetches[row["source_name"], row["url"]].append(row)
+        midnight = (row["fetched_at"] + offset).replace(hour=0, minute=0, second=0, microsecond=0)
+        due_since = midnight - offset
+    for listing in _wanted(tables, brands):
+        if field(parse(listing["data"]), "url", str):
+            listings[listing["source_name"], listing["full_url"]].append(listing)
+    for address, own in listings.items():
+        last_good_at = max((row["fetched_at"] for row in good(fetches[address])), default=None)
+        recent = {row["fetch_id"] for row in fetches[address] if row["fetched_at"] >= due_since}
+        if last_good_at is None or last_good_at < due_since:
+            yield dict(
+                own[0],
+                listings=len(own),
+                batch_no=min(brands.index(listing["brands"][0]) for listing in own) // 5 + 1,
+                due_since=due_since,
+                last_good_at=last_good_at,
+                attempts=len(recent),
+            )
 
 
 def product_refresh_job(tables, brands=None):
@@ -210,7 +263,8 @@ def first_load_job(tables):
     store = dict(tables, listing_api=[], product_api=[], review_api=[])
     store["listing_api"] = [
         dict(card, data=json.dumps({"url": card["url"], "brand": {"name": card["brand_name"]}}))
-        for card in listing_refresh_job(store, brands)
+        | {"listing_id": listing_id}
+        for listing_id, card in enumerate(listing_refresh_job(store, brands))
     ]
     store["product_api"] = _as_snapshots(product_refresh_job(store, brands))
     snapshots, newest = (

@@ -96,3 +96,8 @@ def in_time_order(rows):
 
 def latest(snapshots):
     return {row["product_id"]: row for row in in_time_order(snapshots)}
+
+
+def first_listings(listings):
+    lowest_last = sorted(listings, key=lambda row: -row["listing_id"])
+    return list({row["product_id"]: row for row in lowest_last}.values())

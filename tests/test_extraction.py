@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from shelfwatch.extraction.cards import site_a_cards
+from shelfwatch.extraction.cards import site_a_cards, site_b_cards
 from shelfwatch.extraction.products import parse_shop, product_records
 from shelfwatch.shops import SITE_A, SITE_B
 from tests.helpers import at, frame, tuples
@@ -41,3 +41,19 @@ def test_every_card_of_a_very_long_page_is_found(spark):
     page = "".join(map(card.format, range(1, 5001)))
     pages = frame(spark, "listing_pages", [(1, 1, "site_a", "Lumi", 1, 200, page, at())])
     assert tuples(site_a_cards(pages), "card_no", "id") == [(no, no) for no in range(1, 5001)]
+
+
+@pytest.mark.parametrize("depth", [32, 500])
+def test_a_deeply_nested_card_keeps_its_own_fields(spark, depth):
+    link = "<p class=productName><a href=/p data-product-id=1>Balm</a></p>"
+    others = (
+        "<p class=loopvendor><a class=fill-vendor>Other</a></p>"
+        "<p class=proPrice><b class=pro-price>99.000₫</b><i class=sold-out></i></p>"
+    )
+    nested = "<div>" * depth + link + "</div>" * depth
+    page = f"<div class=proLoop>{nested}</div><div class=proLoop>{link}{others}</div>"
+    cards = site_b_cards(frame(spark, "listing_pages", [(1, 1, "site_b", "Asked", 1, 200, page)]))
+    assert tuples(cards, "card_no", "brand_name", "list_price", "sold_out") == [
+        (1, "Asked", 0, False),
+        (2, "Other", 99000, True),
+    ]

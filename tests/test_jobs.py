@@ -15,6 +15,11 @@ from shelfwatch.ingest.listings import backfill_urls, id_collisions
 from shelfwatch.ingest.sessions import apply_session_calls
 from shelfwatch.jobs import maintenance, refresh
 from shelfwatch.jobs.brand_catalogue import build_catalogue
+from shelfwatch.jobs.curation import curate_snapshots
+from shelfwatch.jobs.database_sync import rows_to_push
+from shelfwatch.jobs.export import BrokenExport, export_store, verify_tables
+from shelfwatch.jobs.options import RefreshOptions
+from shelfwatch.jobs.rating_merge import merge_ratings
 from shelfwatch.jobs.run import RunStopped
 from shelfwatch.jobs.setup import recount_sessions, set_up_store
 from shelfwatch.plans.brands import wanted_brands
@@ -22,12 +27,13 @@ from shelfwatch.quality import rules
 from shelfwatch.quality.links import orphans
 from shelfwatch.sources.publish import current_edition
 from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY
-from shelfwatch.sources.store import trial_store
+from shelfwatch.sources.store import BUCKET_BYTES_SETTING, trial_store
 from shelfwatch.sources.tables import read_table
 from shelfwatch.views import register_views
 from tests.helpers import assert_same_rows, at, frame, load_tables, tuples
 from tests.plain import ingest as plain_ingest
 from tests.plain import refresh as plain_refresh
+from tests.plain import upkeep as plain_upkeep
 
 
 @pytest.fixture
@@ -52,6 +58,11 @@ def summaries(store):
     return [json.loads(report.read_text()) for report in reports]
 
 
+def report_lines(store, name):
+    parts = Path(store.root.removeprefix("file:")).glob(f"reports/*/{name}/part-*")
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
 def contents(store, tables=None):
     version = store.current()
     return {table: tuples(version.read(table)) for table in tables or version.folders}
@@ -87,6 +98,65 @@ def test_listing_run(filled, brands, read):
     assert_consistent(filled)
 
 
+def test_a_listing_run_names_its_failed_brands(filled, brands, read, awkward_dir):
+    refresh.refresh_and_report_listings(filled, brands, read("listing_pages"))
+    walks = list(plain_refresh.listing_run_report(load_tables(awkward_dir)))
+    runs = report_lines(filled, "listing_runs")
+    assert len(report_lines(filled, "walks")) == len(walks)
+    assert any(run["failed_brands"] for run in runs)
+    for run in runs:
+        own = [walk for walk in walks if walk["run_id"] == run["run_id"]]
+        assert run["failed_brands"] == sorted({w["brand"] for w in own if w["outcome"] == "failed"})
+        assert run["new_listings_total"] == sum(walk["new_listings"] for walk in own)
+
+
+@pytest.mark.parametrize(
+    "option, stored",
+    [
+        (None, [("1", 5, 2), ("2", 5, 2), ("3", 0, 2)]),
+        ("exact_brands", [("1", 5, 2), ("3", 0, 2)]),
+        ("abbreviated_counters", [("1", 5, 2100), ("2", 5, 2100), ("3", 0, 2100)]),
+        ("strict_amounts", [("1", 5, 2), ("2", 5, 2)]),
+    ],
+)
+def test_options_of_the_daily_run(spark, store, option, stored):
+    listings, pages = [], []
+    for no, brand, price in [(1, "Lumi", 500), (2, "Lumi Lab", 500), (3, "LUMI", None)]:
+        data = json.dumps({"url": f"/{no}", "brand": {"name": brand}})
+        listings.append((no, "s", "site_a", str(no), None, at(), None, data))
+        product = json.dumps({"price_min": price})
+        page = f"<script>window.F1GENZ_vars = {{product: {{data: {product}}}}}</script>"
+        page += "<p class=bottomloopend21>2,1k"
+        pages.append((no, "site_a", f"https://shop-a.example/{no}", 200, page, at()))
+    with store.change() as change:
+        change.append("listing_api", frame(spark, "listing_api", listings))
+    counts = refresh.refresh_all(
+        store,
+        frame(spark, "brand string, batch_no int", [("Lumi", 1)]),
+        frame(spark, "product_pages", pages),
+        frame(spark, "review_responses", []),
+        RefreshOptions(**({option: True} if option else {})),
+    )
+    assert tuples(store.read("product_api"), *SNAPSHOT_KEY) == stored
+    rejected = [(3, "null_amount")] if option == "strict_amounts" else []
+    assert tuples(store.read("rejected_pages"), "fetch_id", "reason") == rejected
+    assert_same_rows(counts, report_lines(store, "brand_counts"))
+    assert tuples(counts.where("source_name = 'site_a'"), "new_snapshots") == [(len(stored),)] * 2
+
+
+def test_a_weekly_run_can_keep_an_id_in_both_shops(spark, store):
+    link = "<a href=/p>Balm</a>"
+    cards = {
+        "site_a": f"<div class=product-inner data-proid=7><h3 class=titleproduct>{link}",
+        "site_b": f"<div class=proLoop><p class=productName data-product-id=7>{link}",
+    }
+    pages = [(no, 1, shop, "Lumi", 1, 200, cards[shop], at()) for no, shop in enumerate(cards)]
+    brands = frame(spark, "brand string, batch_no int", [("Lumi", 1)])
+    run = partial(refresh.refresh_listings, store, brands, frame(spark, "listing_pages", pages))
+    assert tuples(run(), "source_name") == [("site_a",)]
+    assert tuples(run(RefreshOptions(listing_key_per_shop=True)), "source_name") == [("site_b",)]
+
+
 def test_an_empty_brand_list_writes_nothing(filled, brands, read):
     before, nobody = filled.current().number, brands.limit(0)
     assert refresh.refresh_listings(filled, nobody, read("listing_pages")).isEmpty()
@@ -111,6 +181,8 @@ def test_a_stopped_product_run_is_finished_by_the_next(filled, brands, read, awk
 
     stopped, finished = summaries(filled)
     assert (stopped["status"], stopped["brands"]) == ("failed", {"processed": 5, "failed": 4})
+    failed = {(line["brand"],) for line in report_lines(filled, "failed_brands")}
+    assert failed == set(tuples(brands.where("batch_no = 2"), "brand"))
     assert stopped["pages_inserted"]["total"] + finished["pages_inserted"]["total"] == len(expected)
     assert finished[
         "pages_parsed"
@@ -355,6 +427,82 @@ def test_a_second_run_changes_nothing_and_no_review_is_orphaned(filled, read, jo
     )
 
 
+def test_calls_out_of_order_still_reach_the_change_history(spark, filled):
+    def merge(call_id, product_id, price):
+        data = json.dumps({"price": price})
+        call = (call_id, "product", "s1", "site_a", product_id, None, None, data, at())
+        return tuples(states.append_changes(filled, frame(spark, "store_calls", [call])), "call_id")
+
+    assert merge(10, "a", 1) == [(10,)]
+    assert merge(5, "b", 1) == [(5,)]
+    assert merge(4, "a", 2) == [(4,)]
+    assert merge(10, "a", 1) == merge(11, "a", 2) == []
+
+
+def test_a_bucketed_store_takes_the_same_calls(filled, read, setting, awkward_dir):
+    setting(BUCKET_BYTES_SETTING, 2000)
+    maintenance.compact(filled, PRIMARY_KEYS)
+    assert all("bucket=" in name for name in filled.read("home_api").inputFiles())
+    outcomes = apply_calls(filled, read("store_calls")).select("call_id", "outcome")
+    assert_same_rows(outcomes, plain_ingest.store_write_job(load_tables(awkward_dir)))
+    assert_consistent(filled)
+
+
+def test_an_export_loads_where_the_store_would_not(spark, filled, read, tmp_path):
+    with pytest.raises(BrokenExport, match="product_api: repeated_key.*review_api: bad_snapshot"):
+        verify_tables({table: read(table) for table in PRIMARY_KEYS})
+    version = filled.current().number
+    export_store(filled, str(tmp_path))
+    exported = partial(read_table, spark, current_edition(spark, str(tmp_path)))
+    assert filled.current().number == version
+    assert set(tuples(exported("product_api"))) < set(tuples(read("product_api")))
+    assert orphans(exported("review_api"), exported("product_api")).isEmpty()
+
+
+def test_rows_for_a_push_repeat_no_key_and_point_to_snapshots_that_will_exist(spark, store):
+    def snapshots(*rows):
+        full = [(no, "p", "s", "site_b", "{}", price and Decimal(price), 1) for no, price in rows]
+        return frame(spark, "product_api", full)
+
+    def reviews(*rows):
+        return frame(spark, "review_api", [(no, "{}", "p", to, "s", page) for no, to, page in rows])
+
+    with store.change() as change:
+        change.append("product_api", snapshots((1, 5), (2, 6), (3, 6), (4, None), (5, None), (9, 5)))
+        change.append("review_api", reviews((1, 1, 1), (2, 3, 2), (3, 2, 2), (4, 4, 3)))
+    rows = rows_to_push(store.current(), {"product_api": snapshots((9, 5)), "review_api": reviews()})
+    assert tuples(rows["product_api"], "id") == [(2,), (4,), (5,)]
+    assert tuples(rows["review_api"], "id", "product_snapshot_id") == [(1, 9), (2, 2), (4, 4)]
+
+
+def test_merging_the_same_ratings_again_changes_nothing(filled, read):
+    first = merge_ratings(filled, read("review_responses"))
+    after_first = contents(filled, ["ratings", "rejected_responses"])
+    assert set(tuples(first, "outcome")) == {("inserted",), ("updated",), ("kept",)}
+    assert set(tuples(merge_ratings(filled, read("review_responses")), "outcome")) == {("kept",)}
+    assert contents(filled, after_first) == after_first and after_first["rejected_responses"]
+
+
+def test_curation_adds_exactly_the_lacking_snapshots(spark, store):
+    documents = [
+        '{"brand": "Lumi", "category": "Lips", "price_sale": 80.005, "final_price": "10.000"}',
+        '{"brand": "", "price_sale": "80"}',
+        '{"brand": {"name": "Lumi"}, "final_price": "10.000 ₫ - 9", "market_price": "12.345 ₫"}',
+        '{"final_price": "100", "market_price": "ask us"}',
+        "[]",
+    ]
+    rows = [
+        dict(id=no, product_id="p", source_name="s", data=data, price=Decimal(100), bought=None)
+        | {"created_at": at(-no)}
+        for no, data in enumerate(documents)
+    ]
+    for part in (rows[2:], rows[:2], []):
+        with store.change() as change:
+            change.append("product_api", frame(spark, "product_api", part))
+        expected = plain_upkeep.snapshot_curation_job({"product_api": part})
+        assert_same_rows(curate_snapshots(store, store), expected)
+
+
 def test_setup_leaves_a_store_that_obeys_the_rules(spark, store, read):
     set_up_store(store, {table: read(table) for table in PRIMARY_KEYS})
     assert rules.violations(

@@ -6,12 +6,14 @@ import random
 import unicodedata
 from collections import defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.matching.products import name_matches
 from shelfwatch.models import forecasts, queries, text
 from shelfwatch.models.topics import topic_shares
 from shelfwatch.sources.tables import read_table
@@ -161,6 +163,20 @@ def test_topics_recover_planted_themes(spark):
         assert sum(row.share for row in own_topics) > 0.8
 
 
+def test_a_product_listed_twice_counts_once_and_rare_words_are_kept(spark):
+    def listing(no, shop, product_id, brand):
+        data = json.dumps({"name": "rose balm", "brand": {"name": brand}})
+        return dict(listing_id=no, source_name=shop, product_id=product_id, data=data)
+
+    rows = [(2, "site_a", "p", "second"), (1, "site_a", "p", "first"), (3, "site_b", "q", "first")]
+    listings = frame(spark, "listing_api", [listing(*row) for row in rows])
+    assert tuples(name_matches(listings)) == [("p", "q", 1.0)]
+    page = json.dumps({"list_ratings": [dict(id=1, content="unique")]})
+    reviews = frame(spark, "review_api", [dict(id=1, product_id="p", created_at=at(), data=page)])
+    found = topic_shares(reviews, listings, topics=2).where("ratings > 0")
+    assert tuples(found, "brand", "ratings", "top_words") == [("first", 1, "unique")]
+
+
 def test_a_brands_topic_shares_add_up(spark, data_dir):
     totals = queries.review_topics(spark, data_dir).groupBy("brand").sum("share").collect()
     assert all(total == pytest.approx(1) for _, total in totals)
@@ -255,6 +271,25 @@ def test_outlooks_cover_every_product_with_enough_history(spark, data_dir):
     )
 
 
+def test_outlooks_follow_planted_sales_rates_and_restless_prices(spark):
+    rows = [
+        dict(
+            id=100 * product + week,
+            product_id=str(product),
+            price=Decimal(100 + week * (product % 2)),
+            bought=1 + 7 * week * product,
+            created_at=at(24 * 7 * week),
+        )
+        for product in range(20)
+        for week in range(13)
+    ]
+    snapshots = frame(spark, "product_api", rows)
+    units = dict(tuples(forecasts.forecast_sales(snapshots), "product_id", "predicted_units"))
+    assert units == pytest.approx({str(product): 28 * product for product in range(20)})
+    scores = dict(tuples(forecasts.score_price_changes(snapshots), "product_id", "score"))
+    assert scores == pytest.approx({str(product): product % 2 for product in range(20)}, abs=0.1)
+
+
 def test_segments(spark, data_dir):
     expected = []
     for product_id, (known, later) in histories(data_dir, "price").items():

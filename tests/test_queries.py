@@ -7,14 +7,15 @@ import pytest
 
 import shelfwatch
 from shelfwatch.catalog import all_queries
+from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING
 from tests.helpers import assert_same_rows, load_tables, run_sql, tuples
-from tests.plain import analysis, extraction, ingest, refresh
+from tests.plain import analysis, extraction, ingest, refresh, upkeep
 
 QUERIES = all_queries()
 SQL = {path.stem: path for path in Path(shelfwatch.__file__).parent.glob("*/sql/*.sql")}
 PLAIN = {
     name: getattr(module, name)
-    for module in (extraction, ingest, refresh, analysis)
+    for module in (extraction, ingest, refresh, analysis, upkeep)
     for name in QUERIES
     if hasattr(module, name)
 }
@@ -74,10 +75,17 @@ class TestExactAnswers:
         assert_same_rows(result.drop("data_hash"), PLAIN[name](tables))
 
 
-@pytest.mark.parametrize("name", ["first_load_job", "store_write_job", "store_cleanup_job"])
+@pytest.mark.parametrize(
+    "name", ["first_load_job", "store_write_job", "store_cleanup_job", "latest_snapshots"]
+)
 def test_agrees_when_nothing_can_be_broadcast(spark, awkward_dir, setting, name):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_same_rows(QUERIES[name](spark, awkward_dir), PLAIN[name](load_tables(awkward_dir)))
+    setting(BROADCAST_ROWS_SETTING, 0)
+    if name in SQL:
+        expected = run_sql(awkward_dir, SQL[name].read_text("utf-8"))
+    else:
+        expected = PLAIN[name](load_tables(awkward_dir))
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,13 @@ import re
 import pytest
 
 from shelfwatch.catalog import all_queries
+from shelfwatch.jobs.review_step import chosen_bodies
+from shelfwatch.plans.listings import listing_plan
+from shelfwatch.runtime import materialize
+from shelfwatch.sources.store import trial_store
+from shelfwatch.sources.tables import read_table
+from shelfwatch.views import register_views
+from tests.helpers import tuples
 
 QUERIES = all_queries()
 
@@ -14,8 +21,9 @@ def plan(spark, awkward_dir, setting, capsys):
     setting("spark.sql.maxMetadataStringLength", 10_000)
     setting("spark.sql.debug.maxToStringFields", 1000)
 
-    def explain(name, **options):
-        QUERIES[name](spark, awkward_dir, **options).explain()
+    def explain(query, **options):
+        rows = QUERIES[query](spark, awkward_dir, **options) if isinstance(query, str) else query
+        rows.explain()
         return capsys.readouterr().out
 
     return explain
@@ -39,7 +47,6 @@ def test_documents_are_not_read_unless_needed(plan, name):
 
 
 def test_filters_reach_the_scan(plan):
-    assert "EqualTo(product_id,7)" in plan("price_history", product_id="7")
     assert "EqualTo(source_name,site_b)" in plan("product_variants_site_b")
 
 
@@ -66,3 +73,31 @@ def test_documents_are_parsed_once_in_the_jvm_and_nothing_is_paired_blindly(plan
 
 def test_both_shops_pages_are_read_in_one_scan(plan):
     assert plan("page_parse_outcomes").count("FileScan") == 1
+
+
+def test_every_scan_for_one_products_history_is_filtered(spark, awkward_dir, plan):
+    register_views(trial_store(spark, awkward_dir, ["product_api"]))
+    in_sql = spark.sql("select * from product_price_history('1')")
+    in_python = QUERIES["price_history"](spark, awkward_dir, product_id="1")
+    for rows in (in_sql, in_python):
+        scans = re.findall("FileScan.*", plan(rows))
+        assert scans and all("EqualTo(product_id,1)" in scan for scan in scans)
+    assert in_sql.columns == in_python.columns and tuples(in_sql) == tuples(in_python)
+
+
+def test_latest_documents_are_neither_sorted_nor_shuffled(plan):
+    assert not re.search("Sort|hashpartitioning", plan("latest_snapshots"))
+
+
+def test_unwanted_brands_pages_are_dropped_before_they_are_parsed(spark, awkward_dir, plan):
+    brands = materialize(QUERIES["brand_list_read"](spark, awkward_dir))
+    text = plan(listing_plan(read_table(spark, awkward_dir, "listing_pages"), brands))
+    below_the_parse = text[text.rindex("markup#") :].partition("FileScan")[0]
+    assert re.search(r"BroadcastHashJoin \[brand#.*LeftSemi", below_the_parse)
+
+
+def test_only_chosen_review_bodies_leave_the_scan(spark, awkward_dir, plan):
+    chosen = materialize(spark.range(3).toDF("fetch_id"))
+    text = plan(chosen_bodies(read_table(spark, awkward_dir, "review_responses"), chosen))
+    assert "EqualNullSafe(http_status,200)" in text and "LeftSemi" in text
+    assert "hashpartitioning" not in text
