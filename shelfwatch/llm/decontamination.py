@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.corpus import document_key, without_documents
 from shelfwatch.llm.postings import build_index, search, term, words
 from shelfwatch.operators.joins import broadcast_if_few, lookup_join
-from shelfwatch.runtime import materialize
+from shelfwatch.runtime import materialize, tidy
 
 
 def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -27,6 +27,7 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+@tidy
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -85,6 +86,10 @@ def contamination(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, unchanged, in which no window of an item occurs. Null texts stay."""
+    return without_documents(docs, _contaminated_keys(docs, benchmark, window))
+
+
+@tidy
+def _contaminated_keys(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     phrases = item_windows(benchmark, window).select("phrase_id", "terms").distinct()
-    matches = search(materialize(build_index(docs)), phrases)
-    return without_documents(docs, materialize(matches.select("doc_key").distinct()))
+    return search(materialize(build_index(docs)), phrases).select("doc_key").distinct()

@@ -28,7 +28,7 @@ from shelfwatch.llm.corpus import document_key, only_documents, without_document
 from shelfwatch.operators.components import component_roots
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.operators.picking import first_per_key
-from shelfwatch.runtime import configure, materialize
+from shelfwatch.runtime import configure, materialize, tidy
 
 # One side of a tile holds about this many n-grams at most.
 _BLOCK_ELEMENTS = 1_000_000
@@ -38,6 +38,7 @@ _SKETCHES_AT_ONCE = 32
 _SIGNATURES = "doc_id long, doc_key long, set_id long, size long, tokens array<int>, sketch binary"
 
 
+@tidy
 def similarity_classes(
     docs: DataFrame,
     threshold: float = 0.8,
