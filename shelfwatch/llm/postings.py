@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import ascii_lower, document_key
+from shelfwatch.operators.bloom import sieved
 from shelfwatch.operators.joins import broadcast_if_few
 from shelfwatch.runtime import configure, materialize
 
@@ -44,8 +45,8 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     of its proper place. Returns ``doc_key``, ``phrase_id``, the ``start`` that the rarest term implies,
     the phrase's ``length``, and ``shift``, the farthest that a term is off: 0 for the exact phrase.
 
-    The lists of the two rarest terms are intersected first. Of the other lists, only the stretches
-    in which a candidate is left are ever shuffled.
+    The lists of the two rarest terms are intersected first. The other lists are long, so Bloom
+    filters of bounded size thin them to the documents and stretches in which a candidate is left.
     """
     configure(index.sparkSession)
     plans = materialize(_rarest_first(index, phrases))
@@ -59,13 +60,11 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     )
     # A phrase too short for a step looks up its last term again.
     second = plans.where("rank = least(2, length)")
-    lists = index.join(broadcast_if_few(second.select("term")), "term", "left_semi")
-    candidates = materialize(_nearest(_probes(candidates, second, slop), lists, slop))
+    candidates = _nearest(_probes(candidates, second, slop), _lists(index, second), slop)
 
     others = plans.where("rank >= least(3, length)")
     probes = materialize(_probes(candidates.drop("offset"), others, slop))
-    wanted = broadcast_if_few(probes.select("stretch"))
-    lists = index.join(wanted, _stretch(F.col("position")) == wanted["stretch"], "left_semi")
+    lists = sieved(_lists(sieved(index, probes, ["doc_key"]), others), probes, ["stretch"])
     return (
         _nearest(probes, lists, slop)
         .groupBy("doc_key", "phrase_id", "start", "length")
@@ -84,17 +83,19 @@ def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
             F.posexplode("terms").alias("offset", "term"),
         )
     )
-    frequencies = (
-        index.join(broadcast_if_few(terms.select("term").distinct()), "term", "left_semi")
-        .groupBy("term")
-        .count()
-    )
+    frequencies = _lists(index, terms).groupBy("term").count()
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
     return terms.join(frequencies, "term", "left").select(
         "phrase_id", "length", "term", "offset", F.row_number().over(by_rarity).alias("rank")
     )
 
 
+def _lists(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings of the given terms, each with its ``stretch``."""
+    postings = index.join(broadcast_if_few(terms.select("term").distinct()), "term", "left_semi")
+    return postings.withColumn("stretch", _stretch(F.col("position")))
+
+
 def _stretch(position: Column) -> Column:
     """A key for a term's postings in one stretch of one document."""
     return F.xxhash64("term", "doc_key", F.shiftright(position, _STRETCH_BITS))
@@ -114,10 +115,9 @@ def _probes(candidates: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
 
 def _nearest(probes: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
     """The probes whose term is near enough, with their ``shift`` raised to its distance."""
-    postings = lists.select(_stretch(F.col("position")).alias("stretch"), "position")
     distance = F.abs(F.col("position") - F.col("start") - F.col("offset"))
     return (
-        probes.join(postings, "stretch")
+        probes.join(lists.select("stretch", "position"), "stretch")
         .where(distance <= slop)
         .groupBy("doc_key", "phrase_id", "length", "start", "offset")
         .agg(F.min(F.greatest("shift", distance)).alias("shift"))
