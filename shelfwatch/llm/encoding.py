@@ -16,7 +16,7 @@ TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_SEGMENTS = 600_000
 _REMEMBERED_BYTES = 64
-_SEGMENTS_PER_CALL = 256
+_SEGMENTS_PER_TEXT = 256
 
 # How the UTF-8 forms of white space beyond ASCII begin, before their last byte.
 _WIDE_SPACE_LEAD = 0xC2
@@ -29,23 +29,33 @@ def default_tokenizer() -> str:
 
 
 def segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a space or line feed follows anything but white space; also give the bounds.
+    """Cut texts into runs of whole pre-tokens, mostly single words; also give the texts' bounds.
 
-    The pre-tokenizer always ends a pre-token there, whatever stands around those two characters.
-    So a text's ids are its segments' ids in a row.
+    A text's ids are its segments' ids in a row.
     """
     content, bounds = flat_bytes(texts)
-    blanks = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
-    last = content.take(blanks - 1, mode="clip")
+    is_cut = _sure_cuts(content)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(content, cuts), np.searchsorted(cuts, bounds)
+
+
+def _sure_cuts(content: np.ndarray) -> np.ndarray:
+    """Where a pre-token ends, whatever stands around the characters on both sides.
+
+    That is before a space or line feed that follows anything but white space, and before a comma or
+    full stop that follows a letter from a to z.
+    """
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[blanks[last > ord(" ")]] = True
-    after_wide = blanks[last > 127]
+    last, following = content[:-1], content[1:]
+    before_blank = ((following == ord(" ")) | (following == ord("\n"))) & (last > ord(" "))
+    before_stop = ((following == ord(",")) | (following == ord("."))) & (last - ord("a") < 26)
+    is_cut[1:-1] = before_blank | before_stop
+    after_wide = np.flatnonzero(before_blank & (last > 127)) + 1
     lead = content[after_wide - 2]
     lead_pair = content.take(after_wide - 3, mode="clip").astype(np.uint16) << 8 | lead
     is_cut[after_wide] = (lead != _WIDE_SPACE_LEAD) & ~np.isin(lead_pair, _WIDE_SPACE_LEAD_PAIRS)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_array(content, cuts), np.searchsorted(cuts, bounds)
+    return is_cut
 
 
 class SegmentEncoder:
@@ -63,7 +73,10 @@ class SegmentEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(added.content.encode())
+            content = np.frombuffer(added.content.encode(), np.uint8)
+            if _sure_cuts(content).any() or added.lstrip or added.rstrip or added.single_word:
+                raise ValueError(f"The added token {added.content!r} of {path} spans pre-tokens.")
+            self._token_bytes[token_id] = len(content)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,16 +91,13 @@ class SegmentEncoder:
         return content.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
 
     def _encode_anew(self, parts: np.ndarray) -> np.ndarray:
-        words = list(map(bytes.decode, parts))
-        calls = [
-            words[start : start + _SEGMENTS_PER_CALL]
-            for start in range(0, len(words), _SEGMENTS_PER_CALL)
-        ]
-        encodings = self._tokenizer.encode_batch_fast(
-            calls, is_pretokenized=True, add_special_tokens=False
-        )
+        """Long texts encode faster than short ones, so segments are joined where that is safe."""
+        content, byte_bounds = flat_bytes(pa.array(parts, pa.large_binary()))
+        stays_apart = ~_sure_cuts(content)[byte_bounds]
+        stays_apart[::_SEGMENTS_PER_TEXT] = True
+        texts = binary_array(content, byte_bounds[stays_apart]).view(pa.large_string())
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
-        byte_bounds = bounds_of(np.fromiter(map(len, parts), np.int64))
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
         return binary_array(ids, bounds).to_numpy(zero_copy_only=False)
 

@@ -25,7 +25,7 @@ def ids_of():
 def test_segments_encode_like_whole_texts(ids_of, monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_SEGMENTS", 50)
     encoder, draw = SegmentEncoder(default_tokenizer()), random.Random(0)
-    parts = [*"ab1.'  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000é漢😀", "'s", "<|endoftext|>"]
+    parts = [*"ab1.,'  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000é漢😀", "'s", "<|endoftext|>"]
     for _ in range(20):
         texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(200)]
         cut, bounds = segments(pa.array(texts))
