@@ -54,13 +54,16 @@ class Element:
     """A subtree that holds ``blocks[first:end]``. Its digest covers its place, tags and texts."""
 
     tag: str
-    is_furniture: bool
-    is_bare: bool
+    attributes: str
     place: int
     first: int
     end: int = 0
     digest: int = 0
 
+    @property
+    def is_furniture(self) -> bool:
+        return _is_furniture(self.tag, self.attributes)
+
 
 @dataclass
 class Outline:
@@ -90,7 +93,7 @@ def read_outline(html: str | None) -> Outline:
 class _Reader:
     def __init__(self):
         self._outline = Outline()
-        self._open = [Element("", False, True, 0, 0)]
+        self._open = [Element("", "", 0, 0)]
         self._open_tags = Counter()
         self._texts = []
         self._in_link, self._only_links = False, True
@@ -109,14 +112,7 @@ class _Reader:
             while (last := self._open[-1].tag) == "p" or last in _ENDED_BY.get(tag, ()):
                 self._close()
             place = xxh3_64_intdigest(tag, self._open[-1].place)
-            element = Element(
-                tag,
-                _is_furniture(tag, attributes),
-                not attributes,
-                place,
-                len(self._outline.blocks),
-                digest=place,
-            )
+            element = Element(tag, attributes, place, len(self._outline.blocks), digest=place)
             self._outline.elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1

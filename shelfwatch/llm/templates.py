@@ -6,6 +6,7 @@ reader comments, nor anything on a host with a single page. So what a page itsel
 furniture goes too, and of the rest its article is taken.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate, compress
 
@@ -94,15 +95,8 @@ class _Selection:
         self.kept = [True] * len(page.blocks)
         self._measure()
         in_article = self._inside(self._tagged("article", "main"))
-        self.remove(
-            [
-                element
-                for element in page.elements
-                if element.is_furniture
-                and not (element.tag == "header" and self._heads_article(element, in_article))
-                and not (self._has_headline(element) and self.is_most(element))
-            ]
-        )
+        furniture = [element for element in page.elements if element.is_furniture]
+        self.remove([each for each in furniture if not self._frames_article(each, in_article)])
 
     def remove(self, elements: list[Element]) -> int:
         """Drop the elements' blocks, and say how many they hold."""
@@ -114,44 +108,52 @@ class _Selection:
         """Keep what is marked as the article, or else the text around the headline without menus."""
         articles = self._tagged("article")
         marked = [each for each in articles if self._has_headline(each)]
-        if not marked and 2 * sum(map(self._size, articles)) > self._chars[-1]:
+        if not marked and self._is_most(sum(map(self._size, articles))):
             marked = [*articles, *self._tagged("h1")]
         if marked:
             self._keep(self._inside(marked))
             return
-        self._keep([not flag for flag in self._page.only_links], unless=self._tagged("h1"))
+        if mains := self._tagged("main"):
+            self._keep(self._inside(mains))
+        headlines = self._inside(self._tagged("h1"))
+        self._keep([own or not menu for own, menu in zip(headlines, self._page.only_links)])
         around = [
             element
             for element in self._page.elements
             if element.end - element.first > 1
             and self._has_headline(element)
-            and self.is_most(element)
+            and self._is_most(self._size(element))
         ]
-        if chosen := self._tagged("main") or around[-1:]:
-            self._keep(self._inside(chosen))
+        if around:
+            self._keep(self._inside(around[-1:]))
 
     def prose(self) -> list[bool]:
         """For each element, whether it looks like part of an article rather than like a box."""
-        in_article = self._inside(self._tagged("article"))
-        return [
-            self._size(element) > 0
-            and (
-                element.tag in _PROSE
-                or (element.is_bare and element.end - element.first == 1)
-                or in_article[element.first]
-                or self.is_most(element)
-            )
-            for element in self._page.elements
-        ]
+        in_article, by_kind = self._inside(self._tagged("article")), Counter()
+        for element in self._page.elements:
+            by_kind[element.place, element.attributes] += self._size(element)
+
+        def is_prose(element: Element) -> bool:
+            if element.tag in _PROSE or self._is_most(by_kind[element.place, element.attributes]):
+                return True
+            is_one_block = element.end - element.first == 1
+            return not element.attributes and (is_one_block or in_article[element.first])
+
+        return [self._size(element) > 0 and is_prose(element) for element in self._page.elements]
 
     def text(self) -> str:
         return "\n".join(compress(self._page.blocks, self.kept))
 
-    def is_most(self, element: Element) -> bool:
-        return 2 * self._size(element) > self._chars[-1]
+    def _is_most(self, chars: int) -> bool:
+        return 2 * chars > self._chars[-1]
 
-    def _heads_article(self, header: Element, in_article: list[bool]) -> bool:
-        return in_article[header.first] and self._has_headline(header)
+    def _frames_article(self, element: Element, in_article: list[bool]) -> bool:
+        """Whether what is marked as furniture is really the article, its header or its wrapper."""
+        return self._has_headline(element) and (
+            element.tag == "article"
+            or (element.tag == "header" and in_article[element.first])
+            or self._is_most(self._size(element))
+        )
 
     def _has_headline(self, element: Element) -> bool:
         return self._headlines[element.end] > self._headlines[element.first]
@@ -169,9 +171,7 @@ class _Selection:
             steps[element.end] -= 1
         return list(map(bool, accumulate(steps[:-1])))
 
-    def _keep(self, flags: list[bool], unless: list[Element] | None = None) -> None:
-        if unless:
-            flags = list(map(max, flags, self._inside(unless)))
+    def _keep(self, flags: list[bool]) -> None:
         self.kept = list(map(min, self.kept, flags))
         self._measure()
 
@@ -183,8 +183,8 @@ class _Selection:
 
 def _is_data_cell(element: Element, page: Outline) -> bool:
     """Whether this is a short table cell or a row of such, which recur without being a template."""
-    blocks = page.blocks[element.first : element.end]
-    return element.tag in _CELLS and all(block.count(" ") < 3 for block in blocks)
+    places = range(element.first, element.end)
+    return element.tag in _CELLS and all(page.blocks[place].count(" ") < 3 for place in places)
 
 
 def _list_subtrees(batch: pa.RecordBatch) -> dict:
@@ -195,7 +195,7 @@ def _list_subtrees(batch: pa.RecordBatch) -> dict:
         listed = {
             element.digest: is_prose
             for element, is_prose in zip(page.elements, selection.prose())
-            if not (element.tag in _CELLS and _is_data_cell(element, page))
+            if not _is_data_cell(element, page)
         }
         subtrees.append(list(listed.items()))
     return {"host": batch["host"], "content": contents, "subtrees": subtrees}

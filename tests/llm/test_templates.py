@@ -75,6 +75,16 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, setting, broadcast_
     ]
 
 
+def test_rotating_boxes_inside_an_article_go_but_shared_paragraphs_stay(spark):
+    articles = [[prose(no, 30), *["A much quoted passage"] * (no % 3 == 0)] for no in range(30)]
+    rows = []
+    for no, paragraphs in enumerate(articles):
+        body = "".join(f"<div class=x1>{paragraph}</div>" for paragraph in paragraphs)
+        rows.append((no, "http://a.example/", f"<article>{body}<div class=x2>Offer {no % 5}</div>"))
+    wanted = [(no, "\n".join(paragraphs)) for no, paragraphs in enumerate(articles)]
+    assert tuples(extracted(spark, rows), "page_id", "text") == wanted
+
+
 def test_a_copied_article_is_no_template(spark):
     rows = [(no % 5, "http://a.example", f"<nav>{no}</nav><p>one story</p>") for no in range(9)]
     assert tuples(extracted(spark, rows), "text") == [("one story",)] * 9
