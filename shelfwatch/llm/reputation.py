@@ -74,11 +74,11 @@ def judge_urls(
     judged = pages.select(
         "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
-    judged = with_reputation(judged, outcomes, suffixes)
+    hosts = materialize(with_reputation(judged.select("host").distinct(), outcomes, suffixes))
     low = _beta_lower_bound(F.col("bad_share"), F.col("evidence"), confidence)
     rule = _deciding_rule(rules)
     by_reputation = F.when(low > max_bad_share, "block").otherwise("allow")
-    return judged.select(
+    return judged.join(hosts, "host").select(
         "page_id",
         "host",
         "path",
