@@ -79,7 +79,7 @@ _ARGUMENTS = _SWITCHES | {
     "--run-id": dict(type=int, help="the new run's number (default: after the last logged one)"),
     "--due-since": dict(
         type=_utc_time,
-        help="fetch products again unless fetched since this UTC time (default: the log's last day)",
+        help="products not fetched since this UTC time are due (default: the log's last day)",
     ),
     "--mode": dict(choices=REVIEW_MODES, default="resume", help="which review pages to store"),
     "--where": dict(

@@ -68,7 +68,7 @@ def _findings(is_strict: bool) -> dict[str, Column]:
 
 
 def _null_fields(product: Column) -> Column:
-    """The amounts that are there and JSON null, with their variant's place, or 0 for the product."""
+    """The amounts given as JSON null, with their variant's place, or 0 for the product."""
 
     def nulls(holder: Column, variant_no: Column, names: list[str]) -> Column:
         fields = [

@@ -162,7 +162,8 @@ def amount_of(value: Column, written: Column) -> Column:
 def as_written(text: Column | str, path: Column | str) -> Column:
     """The number at a JSON path, character for character. This parses the whole text again."""
     quoted = with_numbers_respelled(text, lambda number: F.concat(F.lit('"'), number, F.lit('"')))
-    return F.call_function("try_variant_get", F.try_parse_json(quoted), F.lit(path), F.lit("string"))
+    document = F.try_parse_json(quoted)
+    return F.call_function("try_variant_get", document, F.lit(path), F.lit("string"))
 
 
 def with_numbers_respelled(text: Column | str, respell: Callable[[Column], Column]) -> Column:

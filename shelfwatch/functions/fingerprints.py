@@ -39,7 +39,8 @@ def with_data_hash(home: DataFrame) -> DataFrame:
 
 
 def _rewritten(text: Column) -> Column:
-    keys = F.try_variant_get(F.try_parse_json(enclosed(text)), "$.keys", "map<string,array<variant>>")
+    wrapper = F.try_parse_json(enclosed(text))
+    keys = F.try_variant_get(wrapper, "$.keys", "map<string,array<variant>>")
     return F.to_json(sole_value(keys, text))
 
 

@@ -283,7 +283,8 @@ def decoded(text: Column, in_attribute: bool = True) -> Column:
     A few old names need no semicolon. In an attribute, no letter, digit or ``=`` may follow those.
     """
     bare = f"(?:{_BARE_ENTITIES})" + (r"(?![\p{Alnum}=])" if in_attribute else "")
-    piece = rf"&(?:#[0-9]++;?|#[xX]\p{{XDigit}}++;?|{_LONGER_ENTITIES}|{bare};?|\p{{Alnum}}++;)?|[^&]++"
+    numeric = r"#[0-9]++;?|#[xX]\p{XDigit}++;?"
+    piece = rf"&(?:{numeric}|{_LONGER_ENTITIES}|{bare};?|\p{{Alnum}}++;)?|[^&]++"
     characters = F.transform(F.regexp_extract_all(text, F.lit(piece), 0), _character)
     return F.when(text.contains("&"), F.array_join(characters, "")).otherwise(text)
 

@@ -55,7 +55,7 @@ def price_changes(snapshots: DataFrame, product_id: str | None = None) -> DataFr
 
 
 def latest_documents(snapshots: DataFrame, layout: str) -> DataFrame:
-    """Each product's latest snapshot with its ``doc`` in place of ``data``, which is never shuffled.
+    """Each product's latest snapshot with its ``doc``. The ``data`` is never shuffled.
 
     The winners are picked from narrow columns. If their ids can be broadcast, they filter the scan
     and only their documents are parsed. Otherwise all are parsed, and just the fields move.

@@ -46,10 +46,8 @@ def append_changes(store: Store, calls: DataFrame) -> DataFrame:
             ).join(offered.select("product_id").distinct(), "product_id", "left_semi")
             rows = with_payload(changed_states(offered, last_states), offered, "call_id", "call_id")
             change.append("judged_state_calls", offered.select("call_id"))
-            return change.append(
-                "snapshot_changes",
-                rows.withColumns({"created_at": F.col("sent_at"), "merge_no": F.lit(change.number)}),
-            )
+            stamps = {"created_at": F.col("sent_at"), "merge_no": F.lit(change.number)}
+            return change.append("snapshot_changes", rows.withColumns(stamps))
 
 
 def merge_into_catalogue(store: Store, calls: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ class ProductStep:
         troubled = unreadable_pages(states).select(*_ADDRESS)
         rejected = unreadable_pages(self._fetches).join(troubled, _ADDRESS, "left_semi")
         with self._run.store.change() as change:
-            fresh = change.new_rows("product_api", offered, SNAPSHOT_KEY, ["fetch_id", "product_id"])
+            arrival = ["fetch_id", "product_id"]
+            fresh = change.new_rows("product_api", offered, SNAPSHOT_KEY, arrival)
             fresh = with_payload(
                 fresh, self._fetches.select("fetch_id", "fields"), "fetch_id", "id"
             )

@@ -43,7 +43,7 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], words: DataFrame, name: s
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop most rows whose key is not in ``wanted``, without shuffling them. A join has to follow."""
+    """Drop most rows whose key is not in ``wanted``, without a shuffle. A join has to follow."""
     words = materialize(build_filter(wanted, keys, _MOST_BROADCAST_WORDS))
     probed = probe_filter(rows, keys, F.broadcast(words), "_may_match")
     return probed.where("_may_match").drop("_may_match")

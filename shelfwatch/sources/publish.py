@@ -1,8 +1,8 @@
 """Publish files that people or other programs read: reports and fetch plans.
 
 Each run writes a new edition below the output folder and then adds a numbered file that names it to
-``CURRENT/``. Such a file appears in one step, and the highest counts. So a rerun replaces the output
-for its readers, and one that is stopped at any point leaves the last edition whole.
+``CURRENT/``. Such a file appears in one step, and the highest counts. So a rerun replaces the
+output for its readers, and one that is stopped at any point leaves the last edition whole.
 """
 
 import uuid

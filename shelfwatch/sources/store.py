@@ -114,7 +114,7 @@ class Change(Version):
         return super().read_for(table, batch)
 
     def highest_id(self, table: str) -> int:
-        """An id, at least 0, that none in the table exceeds. A folder is scanned for it only once."""
+        """An id, at least 0, that none in the table exceeds. Each folder is scanned only once."""
         self._tables_read.add(table)
         folders = self.folders.get(table, [])
         if unknown := [folder for folder in folders if folder not in self.id_bounds]:

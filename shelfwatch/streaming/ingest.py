@@ -43,8 +43,8 @@ def drop_repeated_states(
     """Add product calls to ``passed_calls``, except for repeats of a state within ``memory``.
 
     Keys are forgotten as time moves on, so the state stays bounded and the snapshots are never
-    read. In return a state may pass again later, and a call that is ``memory`` late cannot be judged:
-    it goes to ``late_calls``.
+    read. In return a state may pass again later, and a call that is ``memory`` late cannot be
+    judged: it goes to ``late_calls``.
     """
     states = accepted_states(calls, store.read("crawl_sessions")).where(
         "price is not null and bought is not null"

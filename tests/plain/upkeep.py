@@ -20,7 +20,8 @@ def store_export_job(tables):
     sessions, snapshots = set(), {}
 
     def obeys_the_rules(table, row):
-        if any(len(row.get(name) or "") > 100 for name in ("source_name", "product_id", "brand_id")):
+        limited = ("source_name", "product_id", "brand_id")
+        if any(len(row.get(name) or "") > 100 for name in limited):
             return False
         if table == "crawl_sessions":
             return row["status"] in ("running", "completed", "failed")

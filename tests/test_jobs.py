@@ -467,10 +467,12 @@ def test_rows_for_a_push_repeat_no_key_and_point_to_snapshots_that_will_exist(sp
     def reviews(*rows):
         return frame(spark, "review_api", [(no, "{}", "p", to, "s", page) for no, to, page in rows])
 
+    stored = snapshots((1, 5), (2, 6), (3, 6), (4, None), (5, None), (9, 5))
     with store.change() as change:
-        change.append("product_api", snapshots((1, 5), (2, 6), (3, 6), (4, None), (5, None), (9, 5)))
+        change.append("product_api", stored)
         change.append("review_api", reviews((1, 1, 1), (2, 3, 2), (3, 2, 2), (4, 4, 3)))
-    rows = rows_to_push(store.current(), {"product_api": snapshots((9, 5)), "review_api": reviews()})
+    existing = {"product_api": snapshots((9, 5)), "review_api": reviews()}
+    rows = rows_to_push(store.current(), existing)
     assert tuples(rows["product_api"], "id") == [(2,), (4,), (5,)]
     assert tuples(rows["review_api"], "id", "product_snapshot_id") == [(1, 9), (2, 2), (4, 4)]
 

@@ -201,7 +201,8 @@ def test_states_that_come_too_late_to_judge_are_set_aside(linked, tmp_path, awkw
     passed, late = store.read("passed_calls"), store.read("late_calls")
     states = plain_ingest.accepted_states(load_tables(awkward_dir))
     keys = {tuple(call[name] for name in SNAPSHOT_KEY) for call in states}
-    assert set(tuples(passed.union(late), *SNAPSHOT_KEY)) == {key for key in keys if None not in key}
+    accounted_for = set(tuples(passed.union(late), *SNAPSHOT_KEY))
+    assert accounted_for == {key for key in keys if None not in key}
     assert set(tuples(late, *SNAPSHOT_KEY)) - set(tuples(passed, *SNAPSHOT_KEY))
     assert passed.count() == passed.distinct().count()
 
