@@ -108,7 +108,7 @@ def binary_array(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the runs between ASCII white space, A to Z lower-cased, with their bounds."""
+    """64-bit hashes of the runs between ASCII white space, A to Z lower-cased, and their bounds."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     words = parts.flatten().cast(pa.large_binary())
     is_word = pc.binary_length(words).to_numpy() > 0

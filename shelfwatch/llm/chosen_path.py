@@ -21,7 +21,7 @@ from shelfwatch.runtime import materialize
 TOKENS = 128
 _HASH_FACTORS = extended(np.arange(1, TOKENS + 1, dtype=np.uint64), np.uint64(0)) | 1
 
-# A child is too alike to split further if it keeps this much of the threshold's share of its parent.
+# A child that keeps this times the threshold of its parent's members is too alike to split further.
 _DENSE = 0.9
 # The share of the allowed misses that may be due to judging pairs by their tokens.
 _SKETCH_MISSES = 0.01
@@ -57,10 +57,10 @@ def runs_needed(threshold: float, recall: float, depth: int) -> int:
 def final_buckets(sets: DataFrame, threshold: float, recall: float, small: int) -> DataFrame:
     """The buckets to search by brute force, given a written table of ``set_id, size, tokens``.
 
-    A row is a member: ``set_id``, the bucket's ``path``, and its ``members`` and ``elements`` in all.
-    A bucket is final if it has at most ``small`` members or is dense. Any other has shrunk by a
-    constant factor, so the depth is logarithmic. Runs go side by side; if they turn out deeper than
-    their number allowed for, more follow.
+    A row is a member: ``set_id``, the bucket's ``path``, and its ``members`` and ``elements`` in
+    all. A bucket is final if it has at most ``small`` members or is dense. Any other has shrunk by
+    a constant factor, so the depth is logarithmic. Runs go side by side; if they turn out deeper
+    than their number allowed for, more follow.
     """
     count = sets.count()
     depth = 1 + math.ceil(math.log(max(count / small, 1), 3))

@@ -37,10 +37,10 @@ def contamination(
 ) -> DataFrame:
     """Report how much of the ``benchmark`` (``item_id``, ``text``) occurs in each document.
 
-    Returns, for every row: ``doc_id``, ``n_words``, ``n_hit`` (its words inside an exact occurrence of
-    a window), ``n_items`` (the items with such windows), ``items_sha256`` (of their ids, sorted as
-    text and joined by commas), ``contaminated`` (whether a word is hit), and ``n_near_items``: further
-    items with a window whose words all stand within ``slop`` positions of their places.
+    Returns, for every row: ``doc_id``, ``n_words``, ``n_hit`` (its words inside an exact occurrence
+    of a window), ``n_items`` (the items with such windows), ``items_sha256`` (of their ids, sorted
+    as text and joined by commas), ``contaminated`` (whether a word is hit), and ``n_near_items``:
+    further items with a window whose words all stand within ``slop`` positions of their places.
 
     A null text has no words. Repeated rows get the same report. Items with the same id count once;
     one with a null id causes hits but is not listed. Pass a written ``index`` of the same documents

@@ -46,17 +46,17 @@ def similarity_classes(
     recall: float = 0.999,
     bucket_size: int = 1000,
 ) -> DataFrame:
-    """Link documents whose sets of ``words``-grams have a Jaccard similarity of ``threshold`` or more.
+    """Link documents whose sets of ``words``-grams reach a Jaccard similarity of ``threshold``.
 
     Returns, for every row: ``doc_id``, ``class_id`` (the least id that chains of links lead to),
     ``n_links`` (the other rows linked to it, copies included), ``doc_key`` and ``class_key`` (the
     ``document_key`` of the row and of its class's first document) and ``class_size``.
 
-    Every link is verified on the n-grams, which are compared by 64-bit hashes. A pair exactly at the
-    threshold is found with probability ``recall``, and more similar pairs more surely. Words are the
-    runs between ASCII white space, with A to Z lower-cased. A text of fewer words is one n-gram. A
-    text that is null or has no word is linked to nothing. Repeated rows are copies of each other,
-    and a null id ranks last.
+    Every link is verified on the n-grams, which are compared by 64-bit hashes. A pair exactly at
+    the threshold is found with probability ``recall``, and more similar pairs more surely. Words
+    are the runs between ASCII white space, with A to Z lower-cased. A text of fewer words is one
+    n-gram. A text that is null or has no word is linked to nothing. Repeated rows are copies of
+    each other, and a null id ranks last.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1).")

@@ -26,7 +26,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 
 class Block(NamedTuple):
-    """Vectors by rising id. A unit vector is ``codes * steps``, give or take ``errors`` in length."""
+    """Vectors by rising id. A unit vector lies within ``errors`` of ``codes * steps``."""
 
     ids: np.ndarray
     vectors: np.ndarray

@@ -42,9 +42,9 @@ _ENDED_BY = {
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer header masthead menu nav navbar"
-    " navigation newsletter notice popup promo related replies reply share sidebar social sponsor"
-    " sponsored subscribe".split()
+    " complementary consent contentinfo cookie cookies dialog footer header masthead menu nav"
+    " navbar navigation newsletter notice popup promo related replies reply share sidebar social"
+    " sponsor sponsored subscribe".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry post story".split())
 
@@ -67,7 +67,7 @@ class Element:
 
 @dataclass
 class Outline:
-    """A page's blocks, which of them are nothing but links, and its block elements in page order."""
+    """A page's blocks, which of them are nothing but links, and its block elements in order."""
 
     blocks: list[str] = field(default_factory=list)
     only_links: list[bool] = field(default_factory=list)

@@ -25,9 +25,10 @@ def decompose(
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id`` and cut the ids into pieces, longest first.
 
-    A row is a piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``
-    and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is just its end id.
-    Every row is a document, whether or not its id is null or repeats. Nothing is shuffled.
+    A row is a piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
+    ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is
+    just its end id. Every row is a document, whether or not its id is null or repeats. Nothing is
+    shuffled.
     """
     if max_length.bit_count() != 1 or max_length < 0:
         raise ValueError("max_length must be a power of two.")
@@ -42,8 +43,8 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
     """Make each piece a sequence, by adding a ``sequence_id`` and its ``offset`` there, which is 0.
 
     Ids run from 0 without gaps, bucket after bucket from the longest ``length``, so any run of ids
-    within a bucket is a batch. A bucket is in the order of a hash of the pieces: mixed, and the same
-    however the input is partitioned. It is numbered in many ranges at once, never in one task.
+    within a bucket is a batch. A bucket is in the order of a hash of the pieces: mixed, and the
+    same however the input is partitioned. It is numbered in many ranges at once, never in one task.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     bits = min(shuffle_partitions(pieces.sparkSession).bit_length() + 2, _MOST_RANGE_BITS)

@@ -42,8 +42,9 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Find ``phrases`` (a unique ``phrase_id`` and its ``terms``) in a written index.
 
     A phrase matches where its rarest term stands, if every other term is within ``slop`` positions
-    of its proper place. Returns ``doc_key``, ``phrase_id``, the ``start`` that the rarest term implies,
-    the phrase's ``length``, and ``shift``, the farthest that a term is off: 0 for the exact phrase.
+    of its proper place. Returns ``doc_key``, ``phrase_id``, the ``start`` that the rarest term
+    implies, the phrase's ``length``, and ``shift``, the farthest that a term is off: 0 for the
+    exact phrase.
 
     The lists of the two rarest terms are intersected first. The other lists are long, so Bloom
     filters of bounded size thin them to the documents and stretches in which a candidate is left.

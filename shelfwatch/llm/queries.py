@@ -58,7 +58,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a trigram model. A fifth is held out from learning."""
+    """Each document's log10 probability under a trigram model. A fifth of them is held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return score_documents(docs, in_training=~in_fold(5, 1)).select(
         "doc_id",
@@ -86,7 +86,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. A page is bad if its document is labelled toxic or of low quality."""
+    """Allow or block each page. Bad ones show a document labelled toxic or of low quality."""
     pages = read_corpus_table(spark, data_dir, "pages")
     shown = F.regexp_extract("url", _DOCUMENT_IN_URL, 1).try_cast("long")
     outcomes = (

@@ -40,7 +40,7 @@ _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 200.0
 
 
 class Rule(NamedTuple):
-    """``allow`` or ``block`` the paths that start with ``path`` on a host and all its subdomains."""
+    """``allow`` or ``block`` the paths that start with ``path`` on a host and its subdomains."""
 
     verdict: str
     host: str
@@ -59,7 +59,7 @@ def judge_urls(
     confidence: float = 0.95,
     suffixes: Sequence[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
-    """Allow or block each page (``page_id``, ``url``), learning from ``outcomes`` (``url``, ``bad``).
+    """Allow or block each page (``page_id``, ``url``), given ``outcomes`` (``url``, ``bad``).
 
     The longest fitting rule decides; of equally long ones, that with the longer host, then a block.
     Without one, a page is blocked if its host's share of bad pages exceeds ``max_bad_share`` with
@@ -91,7 +91,7 @@ def judge_urls(
 
 
 def with_reputation(rows: DataFrame, outcomes: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add the beta posterior of each ``host``: its mean ``bad_share`` and its weight ``evidence``."""
+    """Add the beta posterior of each ``host``: its mean ``bad_share`` and weight ``evidence``."""
     tallies = (
         outcomes.select(url_host(F.col("url")).alias("host"), F.col("bad").cast("boolean"))
         .where("host != '' and bad is not null")
@@ -123,7 +123,7 @@ def with_reputation(rows: DataFrame, outcomes: DataFrame, suffixes: Sequence[str
 
 
 def _with_levels(rows: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add the ``site`` (the host without user, port or final dot), its ``domain`` and ``suffix``."""
+    """Add the ``site`` (the host without user, port or final dot), ``domain`` and ``suffix``."""
     site = F.col("site")
     is_address = site.rlike(r"^([0-9.]+|\[.*\])$")
     suffix = F.substring_index(site, ".", -1)
@@ -144,8 +144,8 @@ def _prior_strength(groups: DataFrame) -> float:
     """The prior's weight in pages, by the method of moments.
 
     Under a beta prior of weight ``m``, a group's squared standardised deviation from the prior mean
-    has the expectation ``1 + (pages - 1) / (m + 1)``. Groups count alike once they are large, so that
-    one huge host doesn't set the strength for all.
+    has the expectation ``1 + (pages - 1) / (m + 1)``. Groups count alike once they are large, so
+    that one huge host doesn't set the strength for all.
     """
     deviation = F.expr("pow(bad - pages * prior, 2) / (pages * prior * (1 - prior))")
     weight = 1 / (F.col("pages") + _STRONGEST_PRIOR)

@@ -61,7 +61,7 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:
-    """Write rows into a new ``folder`` by ``shard``, and return each shard's ``rows`` and ``files``.
+    """Write rows into a new ``folder`` by ``shard``; return each shard's ``rows`` and ``files``.
 
     Adaptive execution splits a shard that is too large for one task into several files.
     """

@@ -29,8 +29,8 @@ _CELLS = ("td", "th", "tr")
 class Recurrence:
     """On how many of a host's distinct pages a subtree has to occur to be part of its template.
 
-    Boxes often rotate or belong to one section of a site, so a small ``box_share`` will do. Articles
-    quote each other, so what looks like part of one needs more than ``prose_share``.
+    Boxes often rotate or belong to one section of a site, so a small ``box_share`` will do.
+    Articles quote each other, so what looks like part of one needs more than ``prose_share``.
     """
 
     pages: int = 3
@@ -41,9 +41,9 @@ class Recurrence:
 def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """The subtrees that recur on a host: ``host``, ``digest`` and the ``pages`` that have it.
 
-    Pages that differ in their furniture alone count once, so an article doesn't become a template by
-    being copied. Pages without a host have no template. As a subtree needs a share of the pages, a
-    host's list is at most ``1 / box_share`` times as long as that of its average page.
+    Pages that differ in their furniture alone count once, so an article doesn't become a template
+    by being copied. Pages without a host have no template. As a subtree needs a share of the pages,
+    a host's list is at most ``1 / box_share`` times as long as that of its average page.
     """
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("host != ''")
     schema = "host string, content long, subtrees array<struct<digest: long, is_prose: boolean>>"
@@ -105,7 +105,7 @@ class _Selection:
         return sum(inside)
 
     def narrow_to_article(self) -> None:
-        """Keep what is marked as the article, or else the text around the headline without menus."""
+        """Keep what is marked as the article, or else the text around the headline, less menus."""
         articles = self._tagged("article")
         marked = [each for each in articles if self._has_headline(each)]
         if not marked and self._is_most(sum(map(self._size, articles))):

@@ -37,12 +37,12 @@ def count_tokens(
     ``edits`` names a column of type ``EDITS``. Each replaces ``length`` characters from ``start``,
     counted from 0 in the text as given. They apply by start, then in array order; a part that lies
     outside the text or in an earlier edit is ignored. A null start voids the edit; a null length or
-    replacement is empty. ``tree`` names the column of trees from an earlier call. A document without
-    one, or with one of another length, is encoded in full first.
+    replacement is empty. ``tree`` names the column of trees from an earlier call. A document
+    without one, or with one of another length, is encoded in full first.
 
-    Returns, for every row: ``doc_id``, the new ``text`` and ``tree``, ``n_tokens`` of the given text,
-    ``n_tokens_edited``, ``n_edits``, and ``chars_reencoded`` for the edits. A null text is empty.
-    Store the result and pass it back with the next edits. Nothing is shuffled.
+    Returns, for every row: ``doc_id``, the new ``text`` and ``tree``, ``n_tokens`` of the given
+    text, ``n_tokens_edited``, ``n_edits``, and ``chars_reencoded`` for the edits. A null text is
+    empty. Store the result and pass it back with the next edits. Nothing is shuffled.
     """
     rows = docs.select(
         "doc_id",
@@ -60,7 +60,7 @@ def count_tokens(
 
 @dataclass
 class SegmentTree:
-    """Node 1 is the root, node ``i`` has children ``2i`` and ``2i + 1``, the last half are leaves."""
+    """Node 1 is the root, node ``i`` has children ``2i`` and ``2i + 1``; leaves come last."""
 
     chars: list[int]
     tokens: list[int]

@@ -74,9 +74,8 @@ def test_odd_rows_at_any_order(spark, order):
     rows = [*enumerate(texts), (1, prose(0, 20_000)), (None, "a b"), (4, "a a"), (4, "a a")]
     trains = [doc_id is not None and doc_id % 3 > 0 for doc_id, _ in rows]
     model = PlainModel([text for (_, text), used in zip(rows, trains) if used], order)
-    found = score_documents(documents(spark, rows), F.col("doc_id") % 3 > 0, order, block_bytes=9000)
     assert_same_rows(
-        found,
+        score_documents(documents(spark, rows), F.col("doc_id") % 3 > 0, order, block_bytes=9000),
         [
             {"doc_id": doc_id, "in_training": used, **model.report(text)}
             for (doc_id, text), used in zip(rows, trains)

@@ -17,7 +17,7 @@ SINGLE_PAGES = [
     ("<P>a<b>b</b> <i>c<p>d<br>e</div></p>f <  g", "ab c\nd\ne\nf < g"),
     ("<p title='a>b'>x&nbsp;&#65;&lt;p&gt;\n\t y</p><p> </p><!-- <p>no</p> -->", "x A<p> y"),
     ("<title>t</title><style>p{}</style><script>'</p>'</script><p>kept</p><script>cut", "kept"),
-    ("<p>text<button>Like</button><span class='ad'>buy <span>it</span></span>.</p><a href='", "text."),
+    ("<p>text<button>Like</button><i class='ad'>buy <i>it</i> now</i>.</p><a href='", "text."),
     (
         "<header><h1>Site</h1></header><nav>menu</nav><div id='cookieNotice'>we use</div><main>"
         "<article><header><h1>Title</h1></header><p>Body</p><aside>aside</aside><form>form</form>"
