@@ -6,9 +6,10 @@ reader comments, nor anything on a host with a single page. So what a page itsel
 furniture goes too, and of the rest its article is taken.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import accumulate, compress, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,11 @@ from shelfwatch.runtime import configure, materialize
 
 _PROSE = HEADINGS | {"p", "li", "dd", "dt", "blockquote", "pre"}
 _CELLS = ("td", "th", "tr")
+# Headings with which a box says that it is no part of the article.
+_BOX_HEADING = re.compile(
+    r"(?i)(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement"
+)
 
 
 @dataclass(frozen=True)
@@ -96,6 +102,13 @@ class _Selection:
         self._measure()
         in_article = self._inside(self._tagged("article", "main"))
         furniture = [element for element in page.elements if element.is_furniture]
+        furniture += [
+            box
+            for box, heading in pairwise(page.elements)
+            if heading.tag in HEADINGS
+            and heading.first == box.first
+            and _BOX_HEADING.fullmatch(page.blocks[box.first])
+        ]
         self.remove([each for each in furniture if not self._frames_article(each, in_article)])
 
     def remove(self, elements: list[Element]) -> int:
@@ -149,11 +162,11 @@ class _Selection:
 
     def _frames_article(self, element: Element, in_article: list[bool]) -> bool:
         """Whether what is marked as furniture is really the article, its header or its wrapper."""
-        return self._has_headline(element) and (
-            element.tag == "article"
-            or (element.tag == "header" and in_article[element.first])
-            or self._is_most(self._size(element))
-        )
+        if not self._has_headline(element):
+            return False
+        if element.tag == "header":
+            return in_article[element.first]
+        return element.tag == "article" or self._is_most(self._size(element))
 
     def _has_headline(self, element: Element) -> bool:
         return self._headlines[element.end] > self._headlines[element.first]

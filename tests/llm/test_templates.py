@@ -31,6 +31,8 @@ SINGLE_PAGES = [
         "<div><h1>Title</h1><p>The whole story is here.</p></div><div>other</div></div></form>",
         "Title\nThe whole story is here.",
     ),
+    ("<header><h1>The name of the site</h1></header><p>Short.</p>", "Short."),
+    ("<div><p>Story</p><div><h3>2 Comments</h3><p>Agreed</p><p>Not so</p></div></div>", "Story"),
     ("<div>" * 5000 + "deep" + "</div>" * 4000, "deep"),
     ("<p>line</p>" * 50_000, "\n".join(["line"] * 50_000)),
 ]
