@@ -57,10 +57,10 @@ def runs_needed(threshold: float, recall: float, depth: int) -> int:
 def final_buckets(sets: DataFrame, threshold: float, recall: float, small: int) -> DataFrame:
     """The buckets to search by brute force, given a written table of ``set_id, size, tokens``.
 
-    A row is a member: ``set_id``, the bucket's ``path``, and its ``members`` and ``elements`` in
-    all. A bucket is final if it has at most ``small`` members or is dense. Any other has shrunk by
-    a constant factor, so the depth is logarithmic. Runs go side by side; if they turn out deeper
-    than their number allowed for, more follow.
+    A row is a member: ``set_id``, ``size``, the bucket's ``path``, and its ``members`` and
+    ``elements`` in all. A bucket is final if it has at most ``small`` members or is dense. Any
+    other has shrunk by a constant factor, so the depth is logarithmic. Runs go side by side; if
+    they turn out deeper than their number allowed for, more follow.
     """
     count = sets.count()
     depth = 1 + math.ceil(math.log(max(count / small, 1), 3))
@@ -76,7 +76,7 @@ def final_buckets(sets: DataFrame, threshold: float, recall: float, small: int)
         new_levels = _split_recursively(roots, sets, threshold, small)
         levels, runs, depth = levels + new_levels, needed, max(depth, len(new_levels))
     members = reduce(DataFrame.unionByName, levels).where("is_final")
-    return members.select("set_id", "path", "members", "elements")
+    return members.select("set_id", "size", "path", "members", "elements")
 
 
 def _split_recursively(
@@ -93,7 +93,7 @@ def _split_recursively(
         is_dense = F.col("members") >= F.col("parent_members") * (threshold * _DENSE)
         is_final = (F.col("members") <= small) | is_dense
         level = lookup_join(children, shared, ["path"]).select(
-            "set_id", "path", "members", "elements", is_final.alias("is_final")
+            "set_id", "size", "path", "members", "elements", is_final.alias("is_final")
         )
         levels.append(materialize(level))
         unfinished = levels[-1].where("not is_final").select("set_id", "path", "members")

@@ -38,6 +38,13 @@ def only_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_key(docs, keys, "left_semi")
 
 
+def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` for each ``doc_key`` of a written table."""
+    wanted = only_documents(docs, rows.select("doc_key"))
+    texts = wanted.select(document_key(wanted).alias("doc_key"), "text")
+    return rows.join(texts.dropDuplicates(["doc_key"]), "doc_key")
+
+
 def _filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keys = broadcast_if_few(keys)
     return docs.join(keys, document_key(docs) == keys[0], how)

@@ -4,27 +4,21 @@ Documents with equal n-gram sets are first reduced to one set. Chosen paths then
 into common buckets, which are searched by brute force in tiles of bounded size: once on short
 sketches, to learn whose texts are needed, and once on the n-grams themselves. A pair belongs to the
 first bucket that its sets share, so it counts once. A tile reports one row for each linked set and
-never its pairs.
+never its pairs. In a bucket that is too large for one tile, the pairs within its core are skipped.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import (
-    binary_array,
-    bounds_of,
-    extended,
-    hashed_words,
-    map_groups,
-    map_slices,
-    run_bounds,
-)
+from shelfwatch.llm.arrays import binary_array, bounds_of, map_groups, map_slices
 from shelfwatch.llm.chosen_path import TOKENS, final_buckets, least_agreement, set_tokens
-from shelfwatch.llm.corpus import document_key, only_documents, without_documents
+from shelfwatch.llm.cores import Cores, find_cores
+from shelfwatch.llm.corpus import document_key, only_documents, with_texts, without_documents
+from shelfwatch.llm.shingles import ngram_sets, overlaps
 from shelfwatch.operators.components import component_roots
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.operators.picking import first_per_key
@@ -32,7 +26,6 @@ from shelfwatch.runtime import configure, materialize, tidy
 
 # One side of a tile holds about this many n-grams at most.
 _BLOCK_ELEMENTS = 1_000_000
-_COLUMNS_AT_ONCE = 2048
 _SKETCHES_AT_ONCE = 32
 
 _SIGNATURES = "doc_id long, doc_key long, set_id long, size long, tokens array<int>, sketch binary"
@@ -73,8 +66,15 @@ def similarity_classes(
             *(F.first(name).alias(name) for name in ("size", "tokens", "sketch")),
         )
     )
-    tiles = _tiles(final_buckets(sets, threshold, recall, bucket_size), sets, bucket_size)
-    links = _links(tiles, docs, threshold, words, least_agreement(threshold, recall))
+    buckets = final_buckets(sets, threshold, recall, bucket_size)
+    is_crowded = (F.col("members") > bucket_size) | (F.col("elements") > _BLOCK_ELEMENTS)
+    cores = find_cores(buckets.where(is_crowded), sets, docs, threshold, words)
+    seats = _seats_in_blocks(buckets.where(is_crowded), cores, bucket_size).unionByName(
+        buckets.where(~is_crowded).selectExpr("set_id", "path", "0L as block", "1L as meets")
+    )
+    agreement = least_agreement(threshold, recall)
+    links = _links(_tiles(seats, sets, cores), docs, threshold, words, agreement)
+    links = materialize(links.union(cores.links()))
     return signed.join(_classes(sets, links), "set_id", "left").select(
         "doc_id",
         F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
@@ -100,49 +100,6 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    """Each text's distinct n-grams, as sorted hashes."""
-    hashes, bounds = hashed_words(texts)
-    counts = np.diff(bounds)
-    # Zeros after each text complete the one n-gram of a text that is too short.
-    hashes = np.insert(hashes, np.repeat(bounds[1:], words - 1), 0)
-    starts = bounds[:-1] + np.arange(len(counts)) * (words - 1)
-    ends = starts + np.maximum(counts - (words - 1), counts > 0)
-    ngrams = hashes[: len(hashes) - (words - 1)]
-    for step in range(1, words):
-        ngrams = extended(ngrams, hashes[step : step + len(ngrams)])
-    ordered = [np.sort(ngrams[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    return [own[run_bounds(own)[:-1]] for own in ordered]
-
-
-def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sizes of the intersections between the sets in two masks, as products of 0/1 matrices.
-
-    Only elements of several sets get a column. Columns are ordered by their first holder, so that a
-    stretch of them involves few sets unless the sets really are alike.
-    """
-    elements = np.concatenate(sets)
-    by_element = np.argsort(elements, kind="stable")
-    holders = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))[by_element]
-    bounds = run_bounds(elements[by_element])
-    shared = np.flatnonzero(np.diff(bounds) > 1)
-    shared = shared[np.argsort(holders[bounds[shared]], kind="stable")]
-    sizes = np.zeros((left.sum(), right.sum()), np.int32)
-    left_places, right_places = np.cumsum(left) - 1, np.cumsum(right) - 1
-    for start in range(0, len(shared), _COLUMNS_AT_ONCE):
-        chosen = shared[start : start + _COLUMNS_AT_ONCE]
-        counts = bounds[chosen + 1] - bounds[chosen]
-        columns = np.repeat(np.arange(len(chosen)), counts)
-        cells = np.arange(len(columns)) + (bounds[chosen] - bounds_of(counts)[:-1])[columns]
-        involved, rows = np.unique_inverse(holders[cells])
-        matrix = np.zeros((len(involved), len(chosen)), np.float32)
-        matrix[rows, columns] = 1
-        on_left, on_right = left[involved], right[involved]
-        places = np.ix_(left_places[involved[on_left]], right_places[involved[on_right]])
-        sizes[places] += (matrix[on_left] @ matrix[on_right].T).astype(np.int32)
-    return sizes
-
-
 def _signatures(words: int, batch: pa.RecordBatch) -> dict:
     sets = ngram_sets(batch["text"], words)
     sizes = np.array(list(map(len, sets)))
@@ -160,22 +117,50 @@ def _signatures(words: int, batch: pa.RecordBatch) -> dict:
     }
 
 
-def _tiles(buckets: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
-    """Cut each bucket into blocks. A tile is two of its blocks, or one block with itself."""
-    blocks = F.ceil(F.greatest(F.col("members") / block_size, F.col("elements") / _BLOCK_ELEMENTS))
-    block = F.pmod(F.xxhash64("set_id", "path"), "blocks")
+def _seats_in_blocks(buckets: DataFrame, cores: Cores, block_size: int) -> DataFrame:
+    """Put each member of a bucket into a ``block``, which ``meets`` so many of its first blocks.
+
+    The blocks of the bucket's fringe come first and meet all. Those of its core meet only them.
+    """
+
+    def blocks_for(chosen: Column) -> Column:
+        load = F.greatest(F.lit(1 / block_size), F.col("size") / _BLOCK_ELEMENTS)
+        return F.ceil(F.sum(F.when(chosen, load).otherwise(0).cast("decimal(20,9)"))).cast("long")
+
+    marked = materialize(
+        buckets.join(cores.of_set, "set_id", "left")
+        .join(cores.of_bucket.toDF("path", "own_core"), "path", "left")
+        .selectExpr("set_id", "path", "size", "(core = own_core) is true as in_core")
+    )
+    in_core, fringe, draw = F.col("in_core"), F.col("fringe_blocks"), F.xxhash64("set_id", "path")
+    counts = marked.groupBy("path").agg(
+        blocks_for(~in_core).alias("fringe_blocks"), blocks_for(in_core).alias("core_blocks")
+    )
+    block = F.when(in_core, fringe + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, fringe))
+    meets = F.when(in_core, fringe).otherwise(fringe + F.col("core_blocks"))
+    return lookup_join(marked, counts, ["path"]).select(
+        "set_id", "path", block.alias("block"), meets.alias("meets")
+    )
+
+
+def _tiles(seats: DataFrame, sets: DataFrame, cores: Cores) -> DataFrame:
+    """A tile is two blocks of a bucket, or one with itself. A core counts as an earlier bucket."""
+    block = F.col("block")
+    earlier = F.array_compact(F.array_append(F.slice("own.path", 1, "place"), F.col("core")))
     return (
-        buckets.groupBy("set_id")
-        .agg(F.array_sort(F.collect_list(F.struct("path", blocks.alias("blocks")))).alias("own"))
+        seats.groupBy("set_id")
+        .agg(F.array_sort(F.collect_list(F.struct("path", "block", "meets"))).alias("own"))
         .join(sets.select("set_id", "copies", "first.doc_key", "sketch"), "set_id")
-        .select("*", F.posexplode("own").alias("place", "bucket"))
-        .select("*", "bucket.*")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(cores.of_set.select("set_id", "core"), "set_id", "left")
+        .select("*", F.posexplode("own").alias("place", "seat"))
+        .select("*", "seat.*")
+        .where("meets > 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .select(
             F.xxhash64("path", F.least(block, "other"), F.greatest(block, "other")).alias("tile"),
             (block <= F.col("other")).alias("is_left"),
             (block >= F.col("other")).alias("is_right"),
-            F.slice("own.path", 1, "place").alias("earlier_paths"),
+            earlier.alias("earlier_paths"),
             "set_id",
             "copies",
             "doc_key",
@@ -190,14 +175,11 @@ def _links(
     """For each tile's linked sets: the least set that links lead to there, and the rows linked."""
     schema = tiles.drop("sketch").schema.simpleString()
     likely = materialize(map_groups(tiles, "tile", partial(_likely_members, agreement), schema))
-    texts = only_documents(docs, likely.select("doc_key")).select("doc_key", "text")
-    return materialize(
-        map_groups(
-            likely.join(texts.dropDuplicates(["doc_key"]), "doc_key"),
-            "tile",
-            partial(_linked_members, threshold, words),
-            "set_id long, hub long, partners long",
-        )
+    return map_groups(
+        with_texts(likely, docs),
+        "tile",
+        partial(_linked_members, threshold, words),
+        "set_id long, hub long, partners long",
     )
 
 

@@ -5,9 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shelfwatch.llm import jaccard
 from shelfwatch.llm.chosen_path import runs_needed
-from shelfwatch.llm.jaccard import keep_one_per_class, overlaps, similarity_classes
+from shelfwatch.llm.jaccard import keep_one_per_class, similarity_classes
 from shelfwatch.llm.queries import near_duplicate_classes
+from shelfwatch.llm.shingles import overlaps
 from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, plain_words, prose, table_rows
@@ -63,6 +65,21 @@ def test_large_groups_chains_and_shared_passages_across_tiles(spark, setting):
     assert tuples(found, *RESULT) == brute_force(enumerate(texts))
 
 
+def test_a_tight_group_is_linked_without_searching_its_pairs(spark, monkeypatch):
+    searched, search = [], jaccard._links
+
+    def counting(tiles, *others):
+        searched.append(tiles.count())
+        return search(tiles, *others)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    texts = [altered(prose(1, 150), seed, 1) for seed in range(3000)]
+    found = similarity_classes(documents(spark, enumerate(texts)), bucket_size=150)
+    assert tuples(found, *RESULT) == [(doc_id, 0, 2999) for doc_id in range(3000)]
+    # The tiles for all pairs of even one bucket would hold each text about twenty times.
+    assert searched[0] < 3 * len(texts)
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     # 44 words make 40 shingles. Ten more words give a similarity of 0.8, and eleven one of 0.784.
     rows = []
