@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
@@ -18,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 from shelfwatch.runtime import ship_package
 
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = map(
@@ -25,6 +26,17 @@ _GOLDEN, _FIRST, _SECOND = map(
 )
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the code and, unless the session says otherwise, send Python tasks small batches.
+
+    Both the JVM and the Python workers hold on to the buffers of their largest batch, outside the
+    heap, for as long as the executor lives.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
+
+
 def map_slices(
     rows: DataFrame,
     transform: Callable[[pa.RecordBatch], dict],
@@ -36,7 +48,7 @@ def map_slices(
     Working memory then depends on the longest text, and not on how Spark batches the rows.
     ``transform`` returns the columns of ``schema`` by name.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +67,7 @@ def map_groups(
 
     Unlike ``applyInArrow`` this sends many groups in a batch, which matters when most are tiny.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,24 +59,13 @@ def _sure_cuts(content: np.ndarray) -> np.ndarray:
 
 
 class SegmentEncoder:
-    """A tokenizer with a bounded memory of the segments that it has encoded."""
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        splitter = self._tokenizer.pre_tokenizer
-        is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex
-        if not is_plain or splitter.add_prefix_space or self._tokenizer.normalizer is not None:
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
-            content = np.frombuffer(added.content.encode(), np.uint8)
-            if _sure_cuts(content).any() or added.lstrip or added.rstrip or added.single_word:
-                raise ValueError(f"The added token {added.content!r} of {path} spans pre-tokens.")
-            self._token_bytes[token_id] = len(content)
+    """A tokenizer file, which executors must be able to read, and a memory of encoded segments.
+
+    The memory is bounded, and goes with the task that this object was sent to.
+    """
+
+    def __init__(self, path: str | None = None):
+        self._path = path or default_tokenizer()
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,9 +85,10 @@ class SegmentEncoder:
         stays_apart = ~_sure_cuts(content)[byte_bounds]
         stays_apart[::_SEGMENTS_PER_TEXT] = True
         texts = binary_array(content, byte_bounds[stays_apart]).view(pa.large_string())
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        tokenizer, token_bytes = _loaded(self._path)
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
+        bounds = np.searchsorted(bounds_of(token_bytes[ids]), byte_bounds)
         return binary_array(ids, bounds).to_numpy(zero_copy_only=False)
 
     def _remember(self, parts: np.ndarray, packed: np.ndarray) -> None:
@@ -109,7 +99,22 @@ class SegmentEncoder:
 
 
 @cache
-def encoder_for(path: str) -> SegmentEncoder:
-    """The process's encoder for a tokenizer file, which every executor must be able to read."""
+def _loaded(path: str) -> tuple[Tokenizer, np.ndarray]:
+    """The process's tokenizer for a file, and the bytes of text that each of its ids stands for."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return SegmentEncoder(path)
+    tokenizer = Tokenizer.from_file(path)
+    splitter = tokenizer.pre_tokenizer
+    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex
+    if not is_plain or splitter.add_prefix_space or tokenizer.normalizer is not None:
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        content = np.frombuffer(added.content.encode(), np.uint8)
+        if _sure_cuts(content).any() or added.lstrip or added.rstrip or added.single_word:
+            raise ValueError(f"The added token {added.content!r} of {path} spans pre-tokens.")
+        token_bytes[token_id] = len(content)
+    return tokenizer, token_bytes

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import flat_bytes, map_slices
-from shelfwatch.runtime import materialize, ship_package
+from shelfwatch.llm.arrays import flat_bytes, map_slices, prepare_tasks
+from shelfwatch.runtime import materialize
 
 UNDETERMINED = "und"
 
@@ -130,7 +130,7 @@ def keep_known_languages(
 
 
 def _prediction(docs: DataFrame, filters: LanguageFilters) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import binary_array, bounds_of, map_slices
-from shelfwatch.llm.encoding import default_tokenizer, encoder_for, segments
+from shelfwatch.llm.encoding import SegmentEncoder, segments
 from shelfwatch.runtime import materialize, shuffle_partitions
 
 # A bucket is numbered in at most 2 ** 15 ranges, which bounds the table of their first numbers.
@@ -34,7 +34,7 @@ def decompose(
         raise ValueError("max_length must be a power of two.")
     return map_slices(
         docs.select("doc_id", "text"),
-        partial(_cut_documents, tokenizer or default_tokenizer(), max_length, end_id),
+        partial(_cut_documents, SegmentEncoder(tokenizer), max_length, end_id),
         "doc_id long, start long, length long, doc_tokens long, ids binary",
     )
 
@@ -71,9 +71,11 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("length").parquet(folder)
 
 
-def _cut_documents(tokenizer: str, max_length: int, end_id: int, batch: pa.RecordBatch) -> dict:
+def _cut_documents(
+    encoder: SegmentEncoder, max_length: int, end_id: int, batch: pa.RecordBatch
+) -> dict:
     parts, part_bounds = segments(batch["text"])
-    ids, id_bounds = encoder_for(tokenizer).encode(parts)
+    ids, id_bounds = encoder.encode(parts)
     text_bounds = id_bounds[part_bounds]
     ids = np.insert(ids, text_bounds[1:], end_id)
     totals = np.diff(text_bounds) + 1

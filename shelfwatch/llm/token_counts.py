@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import bounds_of, map_slices, places_in_lists
-from shelfwatch.llm.encoding import SegmentEncoder, default_tokenizer, encoder_for, segments
+from shelfwatch.llm.encoding import SegmentEncoder, segments
 
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
@@ -52,7 +52,7 @@ def count_tokens(
     )
     return map_slices(
         rows,
-        partial(_update_documents, tokenizer or default_tokenizer()),
+        partial(_update_documents, SegmentEncoder(tokenizer)),
         f"doc_id long, text string, tree {TREE}, n_tokens long, n_tokens_edited long,"
         " n_edits long, chars_reencoded long",
     )
@@ -117,8 +117,7 @@ class _Region:
     edits: list[Edit] = field(default_factory=list)
 
 
-def _update_documents(tokenizer: str, batch: pa.RecordBatch) -> dict:
-    encoder = encoder_for(tokenizer)
+def _update_documents(encoder: SegmentEncoder, batch: pa.RecordBatch) -> dict:
     texts = batch["text"].to_pylist()
     trees = _current_trees(encoder, texts, batch["tree"].to_pylist())
     counts = [tree.tokens[1] for tree in trees]

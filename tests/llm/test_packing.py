@@ -35,8 +35,9 @@ def test_segments_encode_like_whole_texts(ids_of, monkeypatch):
 
 
 def test_a_tokenizer_that_cannot_be_cut_is_refused():
+    encoder = SegmentEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     with pytest.raises(ValueError, match="byte-level"):
-        SegmentEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        encoder.encode(pa.array([b"word"]))
 
 
 def test_pieces_give_back_their_documents(spark, ids_of):
