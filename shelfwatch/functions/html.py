@@ -56,7 +56,8 @@ _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]
 # A pattern finds the end of an orderly element with this many levels inside. The end of any other
 # is found by following the open tags, which is slower and gives the same answer.
 _QUICK_LEVELS = 6
-_QUICK_INLINE_LEVELS = 3
+_QUICK_INLINE_LEVELS = 2
+_QUICK_INLINE = "(?i:span|a|b|strong|del|i|em|option|button|label|small)" + _NAME_END
 
 # A look-behind needs some bound; this one is beyond any page.
 _LONGEST_TEXT = 10**9
@@ -120,7 +121,8 @@ def find_all(scope: Column | str, landmark: str) -> Column:
 def start_tags(scope: Column | str, landmark: str) -> Column:
     """Like ``find_all`` but without the elements' content, where only attributes matter."""
     *ancestors, last = landmark.split()
-    return _matches(reduce(_inside_outermost, ancestors, scope), last, "[^>]*+>")
+    scope, pattern = reduce(_inside_outermost, ancestors, scope), _search_pattern(last, "[^>]*+>")
+    return F.array_remove(F.regexp_extract_all(scope, F.lit(pattern)), "")
 
 
 def _inside_outermost(scope: Column | str, step: str) -> Column:
@@ -138,15 +140,11 @@ def _inside_outermost(scope: Column | str, step: str) -> Column:
 
 def _elements(scope: Column | str, step: str) -> Column:
     """The elements that a step names. Where the pattern finds no end, it takes all that is left."""
-
-    def matched(whole: Column) -> Column:
-        found = _matches(whole, step, f"{_orderly_element()}|(?s:.*+)")
-        return F.struct(whole.alias("scope"), found.alias("found"))
-
+    pattern = _search_pattern(step, f"{_orderly_element()}|(?s:.*+)").replace("'", r"\x27")
     return let(
-        let(F.concat(scope, F.lit(_BOUNDARY)), matched),
-        f"""search -> transform(search.found, rest ->
-            if(endswith(rest, '{_BOUNDARY}'), {_up_to_its_end("search.scope", "rest")}, rest))""",
+        F.concat(scope, F.lit(_BOUNDARY)),
+        f"""scope -> transform(array_remove(regexp_extract_all(scope, r'{pattern}'), ''), rest ->
+            if(endswith(rest, '{_BOUNDARY}'), {_up_to_its_end("scope", "rest")}, rest))""",
     )
 
 
@@ -167,7 +165,7 @@ def _up_to_its_end(scope: str, rest: str) -> str:
         else 0 end"""
     opened = f"if(startswith(tag, '/') or tag in ('', '!', {voids}), array(), array(tag))"
     return rf"""substring_index({rest}, '<', aggregate(
-        transform(regexp_extract_all({scope}, r'<(/?[^\s/>]*+)'), name -> lower(name)),
+        regexp_extract_all(lower({scope}), r'<(/?[^\s/>]*+)'),
         named_struct(
             'open', cast(array() as array<string>),
             'place', regexp_count({rest}, '<') - regexp_count({scope}, '<'),
@@ -182,17 +180,17 @@ def _up_to_its_end(scope: str, rest: str) -> str:
                 'is_closed', size(kept) <= at.ancestors))[0])).place)"""
 
 
-def _matches(scope: Column | str, step: str, wanted: str) -> Column:
-    """What the pattern ``wanted`` takes from each start tag that a step names.
+def _search_pattern(step: str, wanted: str) -> str:
+    """A pattern whose group 1 is what ``wanted`` takes from a start tag of the step, or empty.
 
     Java skips ahead to a literal much faster than it tries every tag. So where the step has a class
     or id, that name is searched for, and only the tag opened last before it is examined.
     """
     name = _spelled_name(step)
     if not name:
-        return F.regexp_extract_all(scope, F.lit(f"{_opening(step)}(?=({wanted}))"))
+        return f"{_opening(step)}(?=({wanted}))"
     last_tag = f"(?<=(?={_opening(step)}({wanted})|<)<[^<]{{0,{_LONGEST_TEXT}}})"
-    return F.array_remove(F.regexp_extract_all(scope, F.lit(f"{name}(?:{last_tag}|)[^<]*")), "")
+    return f"{name}(?:{last_tag}|)[^<]*"
 
 
 def _spelled_name(step: str) -> str | None:
@@ -226,8 +224,8 @@ def _up_to(attribute: str) -> str:
 def _orderly_element() -> str:
     """A pattern from a tag's name to its element's end, if no earlier markup can affect that end.
 
-    It fails on an end tag that closes nothing inside, on a block within an inline element, and on a
-    list item outside a simple list.
+    It fails on an end tag that closes nothing inside, on anything but common inline tags within a
+    paragraph or inline element, and on a list item outside a simple list.
     """
     groups = (f"tag{number}" for number in count())
     paragraph, item = f"[pP]{_NAME_END}", f"(?i:li){_NAME_END}"
@@ -240,12 +238,15 @@ def _orderly_element() -> str:
     def content(children: list[str], until: str) -> str:
         return f"(?:[^<]++|<(?!/)(?:{'|'.join(['!', _VOID, *children])}))*+(?={until})"
 
-    def inline(levels: int) -> str:
-        children = [element(f"(?!{_BLOCK})", inline(levels - 1), "(?:%s)?+")] if levels else []
-        return content(children, f"</|<{_BLOCK}")
+    def inline(levels: int, until: str = f"</|<{_BLOCK}") -> str:
+        if not levels:
+            return content([], until)
+        inside = inline(levels - 1, f"(?!<{_QUICK_INLINE})")
+        return content([element(f"(?={_QUICK_INLINE})", inside, "(?:%s)?+")], until)
 
     def blocks(levels: int) -> str:
-        items = f"(?:[^<]++|<!|<{item}{inline(_QUICK_INLINE_LEVELS)}(?:</{item})?+)*+"
+        in_item = inline(_QUICK_INLINE_LEVELS, f"</|<{item}")
+        items = f"(?:[^<]++|<!|<{item}{in_item}(?:</{item})?+)*+"
         children = [
             f"{paragraph}{inline(_QUICK_INLINE_LEVELS)}(?:</{paragraph})?+",
             element(f"(?=(?i:ul|ol){_NAME_END})", items, "%s"),
@@ -257,8 +258,9 @@ def _orderly_element() -> str:
     return "|".join(
         [
             f"{_VOID}[^>]*+>",
-            f"{paragraph}{inline(_QUICK_LEVELS)}(?=</{paragraph}|<{_BLOCK})",
-            element(f"(?!{_BLOCK})", inline(_QUICK_LEVELS), "(?=%s)"),
+            element("", "[^<]*+", "(?=%s)"),
+            paragraph + inline(_QUICK_INLINE_LEVELS + 1, f"</{paragraph}|<{_BLOCK}"),
+            element(f"(?!{_BLOCK})", inline(_QUICK_INLINE_LEVELS + 1, "</"), "(?=%s)"),
             element(f"(?!{paragraph})(?={_BLOCK})", blocks(_QUICK_LEVELS), "(?=%s)"),
         ]
     )
