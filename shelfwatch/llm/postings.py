@@ -52,7 +52,8 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     configure(index.sparkSession)
     plans = materialize(_rarest_first(index, phrases))
     rarest = plans.where("rank = 1").select("phrase_id", "length", "term", "offset")
-    candidates = index.join(broadcast_if_few(rarest), "term").select(
+    anchors = _lists(index, rarest).join(broadcast_if_few(rarest), "term")
+    candidates = anchors.select(
         "doc_key",
         "phrase_id",
         "length",
