@@ -21,11 +21,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import extended, hashed_words, places_in_lists, run_bounds
-from shelfwatch.runtime import ship_package, shuffle_partitions
+from shelfwatch.llm.arrays import extended, hashed_words, places_in_lists, prepare_tasks, run_bounds
+from shelfwatch.runtime import shuffle_partitions
 
 _BLOCK_BYTES = 8 << 20
 # What a document costs besides its text, so that a block of empty texts is bounded too.
@@ -37,8 +37,8 @@ _LANE_TOKENS = 256
 _END = np.uint64(1)
 _ROOT = 0
 
-_MESSAGES = "block long, shard long, length long, keys binary, counts binary"
-_ANSWERS = "block long, shard long, length long, counts binary"
+_MESSAGES = "block int, shard int, length long, keys binary, counts binary"
+_ANSWERS = "block int, shard int, length long, counts binary"
 _SCORES = (
     "doc_id long, in_training boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -116,7 +116,7 @@ def score_documents(
     rows count each time. Without training rows every token is the unknown word, and scores are 0.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -132,14 +132,19 @@ def score_documents(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(block, answers, order, smoothing)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-    by_block = rows.withColumn("block", block).groupBy("block")
-    by_shard = by_block.applyInArrow(ask, _MESSAGES).groupBy("shard")
+    block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks))
+    by_block = _one_task_each(rows.withColumn("block", block), "block", blocks)
+    by_shard = _one_task_each(by_block.applyInArrow(ask, _MESSAGES), "shard", shards)
     totals = by_shard.applyInArrow(_word_totals, "tokens long, words long").agg(
         F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))
     )
     answers = by_shard.applyInArrow(_answers, _ANSWERS).withColumn("totals", totals.scalar())
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    return by_block.cogroup(_one_task_each(answers, "block", blocks)).applyInArrow(score, _SCORES)
+
+
+def _one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``. Hashing it would give some tasks several and others none."""
+    return rows.repartitionById(count, number).groupBy(number)
 
 
 def _token_stream(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +181,8 @@ def _messages(block: pa.Table, order: int, shards: int) -> pa.Table:
         owners = (keys >> (bits - 32)) * np.uint64(shards) >> 32
         messages += [
             {
-                "block": block["block"][0].as_py(),
-                "shard": int(owners[start]),
+                "block": block["block"][0],
+                "shard": np.int32(owners[start]),
                 "length": length,
                 "keys": _packed(np.diff(keys[start:end], prepend=np.uint64(0))),
                 "counts": _packed(counts[start:end]),
