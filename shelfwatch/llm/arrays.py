@@ -100,6 +100,15 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct values in rising order."""
+    in_order = np.argsort(values)
+    ordered = values[in_order]
+    places = np.zeros(len(values), np.int32)
+    places[in_order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
+    return places
+
+
 def places_in_lists(bounds: np.ndarray) -> np.ndarray:
     """For each value, how many precede it in its own list."""
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))

@@ -4,28 +4,24 @@ The model keeps every n-gram of the training texts, so it is about as large as t
 machine can hold it. Documents are therefore dealt into blocks of a few megabytes, and each block
 gets just the part of the automaton that its own texts can reach:
 
-1. A block counts its n-grams and sends them, sorted and packed, to the shards that own their hashes.
+1. A block counts its n-grams and sends them, sorted and packed, to the shards for their hashes.
 2. A shard adds up all blocks' counts and answers each block, in the order in which it asked.
 3. The block turns the counts into states, arcs and failure arcs, and runs its texts through them.
 
-N-grams are sharded by their own hash and counted before they are sent, so frequent words make no
-hot key.
+The exchange is that of ``shared_counts``, in which frequent words make no hot key.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import extended, hashed_words, places_in_lists, prepare_tasks, run_bounds
-from shelfwatch.runtime import shuffle_partitions
+from shelfwatch.llm.arrays import extended, hashed_words, places_in_lists, prepare_tasks, ranks
+from shelfwatch.llm.shared_counts import MOST_PARTNERS, CountExchange, counts_in
 
 _BLOCK_BYTES = 8 << 20
 # What a document costs besides its text, so that a block of empty texts is bounded too.
@@ -37,8 +33,6 @@ _LANE_TOKENS = 256
 _END = np.uint64(1)
 _ROOT = 0
 
-_MESSAGES = "block int, shard int, length long, keys binary, counts binary"
-_ANSWERS = "block int, shard int, length long, counts binary"
 _SCORES = (
     "doc_id long, in_training boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -104,6 +98,7 @@ def score_documents(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = _BLOCK_BYTES,
+    most_partners: int = MOST_PARTNERS,
 ) -> DataFrame:
     """Learn from the rows where ``in_training`` holds, and score every row's whole ``text``.
 
@@ -123,28 +118,17 @@ def score_documents(
         in_training.eqNullSafe(True).alias("in_training"),
     )
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    blocks = max(math.ceil(size / block_bytes), shuffle_partitions(spark))
-    shards = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
+    blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
+    exchange = CountExchange(blocks, (64, *[_NGRAM_HASH_BITS] * (order - 1)), most_partners)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _messages(block, order, shards)
+        return exchange.questions(block["block"][0].as_py(), _local_counts(block, order))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(block, answers, order, smoothing)
 
-    block = F.pmod(F.hash("doc_id", "text"), F.lit(blocks))
-    by_block = _one_task_each(rows.withColumn("block", block), "block", blocks)
-    by_shard = _one_task_each(by_block.applyInArrow(ask, _MESSAGES), "shard", shards)
-    totals = by_shard.applyInArrow(_word_totals, "tokens long, words long").agg(
-        F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))
-    )
-    answers = by_shard.applyInArrow(_answers, _ANSWERS).withColumn("totals", totals.scalar())
-    return by_block.cogroup(_one_task_each(answers, "block", blocks)).applyInArrow(score, _SCORES)
-
-
-def _one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a number below ``count``. Hashing it would give some tasks several and others none."""
-    return rows.repartitionById(count, number).groupBy(number)
+    dealt = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(blocks)))
+    return exchange.run(dealt, ask, score, _SCORES)
 
 
 def _token_stream(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -169,62 +153,24 @@ def _ngrams(
         yield length, ends, hashes[1:][ends] >> (64 - _NGRAM_HASH_BITS)
 
 
-def _messages(block: pa.Table, order: int, shards: int) -> pa.Table:
+def _local_counts(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the block's distinct n-grams and how often its training texts have them."""
     stream, bounds = _token_stream(block)
     in_training = np.repeat(block["in_training"].to_numpy(), np.diff(bounds))
-    messages = []
-    for length, ends, ngrams in _ngrams(stream, bounds, order):
+    for _, ends, ngrams in _ngrams(stream, bounds, order):
         keys, counts = np.unique(ngrams, return_counts=True)
         untrained, surplus = np.unique(ngrams[~in_training[ends]], return_counts=True)
         counts[np.searchsorted(keys, untrained)] -= surplus
-        bits = 64 if length == 1 else _NGRAM_HASH_BITS
-        owners = (keys >> (bits - 32)) * np.uint64(shards) >> 32
-        messages += [
-            {
-                "block": block["block"][0],
-                "shard": np.int32(owners[start]),
-                "length": length,
-                "keys": _packed(np.diff(keys[start:end], prepend=np.uint64(0))),
-                "counts": _packed(counts[start:end]),
-            }
-            for start, end in pairwise(run_bounds(owners))
-        ]
-    return pa.Table.from_pylist(messages)
-
-
-def _summed(messages: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The total count of each distinct n-gram, and where each message's n-grams are among them."""
-    keys = [np.cumsum(_unpacked(gaps.as_py())) for gaps in messages["keys"]]
-    cuts = np.cumsum([len(part) for part in keys])[:-1]
-    inverse = _ranks(np.concatenate(keys))
-    return np.bincount(inverse, _counts(messages)), np.split(inverse, cuts)
-
-
-def _word_totals(messages: pa.Table) -> pa.Table:
-    words = messages.filter(pc.field("length") == 1)
-    counts = _summed(words)[0] if words.num_rows else np.zeros(0)
-    return pa.table({"tokens": [int(counts.sum())], "words": [int(np.count_nonzero(counts))]})
-
-
-def _answers(messages: pa.Table) -> pa.Table:
-    answers = []
-    for length in messages["length"].unique():
-        asked = messages.filter(pc.field("length") == length)
-        counts, places = _summed(asked)
-        packed = pa.array([_packed(counts[own]) for own in places])
-        answers.append(asked.select(["block", "shard", "length"]).append_column("counts", packed))
-    return pa.concat_tables(answers)
+        yield keys, counts
 
 
 def _scores(block: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
     stream, bounds = _token_stream(block)
-    totals = answers["totals"][0].as_py()
-    answers = answers.sort_by("shard")
-    counts = [_counts(answers.filter(pc.field("length") == n)) for n in range(1, order + 1)]
-    word_shares = (counts[0] + smoothing.pseudo_count) / (
-        totals["tokens"] + smoothing.pseudo_count * (totals["words"] + 1)
-    )
-    symbols = _ranks(stream)
+    tokens, words = answers["totals"][0].as_py().values()
+    counts = [counts_in(answers, kind) for kind in range(order)]
+    pseudo = smoothing.pseudo_count
+    word_shares = (counts[0] + pseudo) / (tokens + pseudo * (words + 1))
+    symbols = ranks(stream)
     automaton = _compile(stream, bounds, symbols, counts, word_shares, smoothing)
 
     def per_text(values: np.ndarray) -> np.ndarray:
@@ -236,7 +182,7 @@ def _scores(block: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing
             "in_training": block["in_training"],
             "n_tokens": np.diff(bounds),
             "n_known": per_text((counts[0] > 0)[symbols]),
-            "train_tokens": np.full(block.num_rows, totals["tokens"]),
+            "train_tokens": np.full(block.num_rows, tokens),
             "base_score": per_text(np.log10(word_shares)[symbols]),
             "score": per_text(automaton.traverse(symbols, order - 1)),
         }
@@ -254,8 +200,9 @@ def _compile(
     """The automaton of a block's n-grams, given their ``counts`` by length.
 
     The root is node 0, then come all words, then the longer n-grams seen in training. A node has an
-    arc from the node of its history and a failure arc to the node of its suffix. Longest n-grams are
-    no states: their arcs lead to their suffix. The end token leads to the state that starts a text.
+    arc from the node of its history and a failure arc to the node of its suffix. Longest n-grams
+    are no states: their arcs lead to their suffix. The end token leads to the state that starts a
+    text.
     """
     order, words, end_symbol = len(counts), len(word_shares), symbols[0]
     sizes = [1, words, *map(np.count_nonzero, counts[1:])]
@@ -271,7 +218,7 @@ def _compile(
     for length, ends, ngrams in _ngrams(stream, bounds, order):
         if length == 1:
             continue
-        inverse, seen = _ranks(ngrams), counts[length - 1] > 0
+        inverse, seen = ranks(ngrams), counts[length - 1] > 0
         places = np.empty(len(seen), np.int32)
         places[inverse] = np.flatnonzero(ends) + 1
         places = places[seen]
@@ -295,32 +242,3 @@ def _compile(
         suffixes,
         np.log10(reserves / (uses + reserves)),
     )
-
-
-def _ranks(values: np.ndarray) -> np.ndarray:
-    """Each value's place among the distinct values in rising order."""
-    in_order = np.argsort(values)
-    ordered = values[in_order]
-    ranks = np.zeros(len(values), np.int32)
-    ranks[in_order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
-    return ranks
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compress unsigned numbers byte plane by byte plane, so that their leading zeros cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    packer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [
-        packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
-    return b"".join([*blocks, packer.flush()])
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
-
-
-def _counts(messages: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *(_unpacked(part.as_py()) for part in messages["counts"])])

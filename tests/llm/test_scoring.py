@@ -68,14 +68,16 @@ def test_sample_agrees_with_the_formula_and_beats_single_words(spark, sample_dir
     assert sum(row["score"] - row["base_score"] for row in wanted if row["held_out"]) > 0
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_odd_rows_at_any_order(spark, order):
+@pytest.mark.parametrize("order, partners", [(1, 99), (2, 99), (3, 99), (5, 99), (3, 5), (4, 3)])
+def test_odd_rows_at_any_order_and_through_relays(spark, setting, order, partners):
+    setting("spark.sql.shuffle.partitions", 2)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed, seed, ["a", "b"]) for seed in range(60))]
     rows = [*enumerate(texts), (1, prose(0, 20_000)), (None, "a b"), (4, "a a"), (4, "a a")]
     trains = [doc_id is not None and doc_id % 3 > 0 for doc_id, _ in rows]
     model = PlainModel([text for (_, text), used in zip(rows, trains) if used], order)
+    docs, in_training = documents(spark, rows), F.col("doc_id") % 3 > 0
     assert_same_rows(
-        score_documents(documents(spark, rows), F.col("doc_id") % 3 > 0, order, block_bytes=9000),
+        score_documents(docs, in_training, order, block_bytes=9000, most_partners=partners),
         [
             {"doc_id": doc_id, "in_training": used, **model.report(text)}
             for (doc_id, text), used in zip(rows, trains)
