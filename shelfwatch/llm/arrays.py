@@ -56,6 +56,7 @@ def map_slices(
             sizes = pc.binary_length(batch[content]).fill_null(0).to_numpy()
             for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // _SLICE_BYTES)):
                 yield pa.RecordBatch.from_pydict(transform(batch[start:end]), fields)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -82,10 +83,17 @@ def map_groups(
             yield pa.RecordBatch.from_pylist(results, fields)
         if group:
             yield pa.RecordBatch.from_pylist(transform(group), fields)
+        _return_free_memory()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
+def _return_free_memory() -> None:
+    """An idle worker should not keep from the JVM what Arrow and NumPy have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Zero, then the running totals."""
     bounds = np.zeros(len(sizes) + 1, np.int64)
