@@ -27,8 +27,7 @@ class ListingStep:
 
     def __init__(self, run: Run, brands: DataFrame, pages: DataFrame):
         self._run, self._brands, self._pages = run, brands, pages
-        slots = card_slots(usable_fetches(pages, brands), "run_id", "brand", "page_no")
-        slots = materialize(slots.distinct())
+        slots = materialize(card_slots(usable_fetches(pages, brands), "run_id", "brand", "page_no"))
         is_empty = (F.col("source_name") == SITE_A.name) & F.col("card_no").isNull()
         self._walked = materialize(walked_pages(slots.withColumn("is_empty", is_empty), brands))
         self._cards = slots.where("is_complete").join(self._walked, "fetch_id", "left_semi")
@@ -53,14 +52,15 @@ class ListingStep:
             fresh = change.new_rows("listing_api", offered, options.listing_key, arrival)
             added = write_step(change, "listing_api", fresh, "rejected_cards", without_id)
 
-        self._run.tally("listings_seen", offered)
+        self._run.tally("listings_seen", _each_once(offered))
         self._run.tally("listings_inserted", added)
-        self._run.tally("cards_quarantined", without_id)
+        self._run.tally("cards_quarantined", _each_once(without_id))
         return added
 
     def report(self, added: DataFrame) -> DataFrame:
         """Write each walk's counts and a summary of each logged run. Returns the former."""
-        counted = [self._cards.where("id is not null"), self._cards.where("id is null"), added]
+        seen, quarantined = self._cards.where("id is not null"), self._cards.where("id is null")
+        counted = [_each_once(seen), _each_once(quarantined), added]
         tagged = [rows.select("fetch_id", F.lit(name)) for name, rows in zip(_COUNTS, counted)]
         counts = (
             reduce(DataFrame.union, tagged)
@@ -80,6 +80,11 @@ class ListingStep:
         return walks
 
 
+def _each_once(cards: DataFrame) -> DataFrame:
+    """Cards to count: those of a page that was delivered twice come twice."""
+    return cards.select("fetch_id", "card_no", "source_name").distinct()
+
+
 def _summaries(walks: DataFrame) -> DataFrame:
     """Per run: the brands done in both shops, the failed ones by name, and listings by shop."""
     scopes = {name: F.col("source_name") == name for name in SHOP_NAMES} | {"total": F.lit(True)}
