@@ -162,7 +162,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    # Vectored reads leave a buffer as large as a column chunk in each thread, outside the heap.
+    reader = rows.sparkSession.read.option("parquet.hadoop.vectored.io.enabled", False)
+    return reader.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
