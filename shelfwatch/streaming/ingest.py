@@ -70,7 +70,7 @@ def drop_repeated_states(
             _CLOCK.advance(change, rows.select("sent_at"), batch_id)
         merge_small_folders(store, "passed_calls", "late_calls")
 
-    # A watermark drops late rows without a trace, so all rows also go round it.
+    # A watermark drops late rows without a trace, so all rows also bypass it.
     both = unrepeated.withColumn("has_passed", F.lit(True)).unionByName(
         states.withColumn("has_passed", F.lit(False))
     )
