@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import document_key, without_documents
-from shelfwatch.llm.postings import build_index, search, term, words
+from shelfwatch.llm.postings import build_index, postings, search, term, words
 from shelfwatch.operators.joins import broadcast_if_few, lookup_join
 from shelfwatch.runtime import materialize, tidy
 
@@ -92,4 +92,4 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 @tidy
 def _contaminated_keys(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     phrases = item_windows(benchmark, window).select("phrase_id", "terms").distinct()
-    return search(materialize(build_index(docs)), phrases).select("doc_key").distinct()
+    return search(materialize(postings(docs)), phrases).select("doc_key").distinct()

@@ -28,16 +28,20 @@ def term(word: Column) -> Column:
     return F.xxhash64(ascii_lower(word))
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """One posting for every word of every ``text``. Write it once to search it many times."""
+def postings(docs: DataFrame) -> DataFrame:
+    """One posting for every word of every ``text``. Written as they are, they can be searched."""
     return (
         docs.select(document_key(docs).alias("doc_key"), "text")
         .select("doc_key", F.posexplode(words(F.col("text"))).alias("position", "word"))
         .select(term(F.col("word")).alias("term"), "doc_key", "position")
-        .sortWithinPartitions("term")
     )
 
 
+def build_index(docs: DataFrame) -> DataFrame:
+    """The ``postings`` sorted by term, which halves their size but takes a task's whole memory."""
+    return postings(docs).sortWithinPartitions("term")
+
+
 def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Find ``phrases`` (a unique ``phrase_id`` and its ``terms``) in a written index.
 
@@ -94,8 +98,8 @@ def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _lists(index: DataFrame, terms: DataFrame) -> DataFrame:
     """The postings of the given terms, each with its ``stretch``."""
-    postings = index.join(broadcast_if_few(terms.select("term").distinct()), "term", "left_semi")
-    return postings.withColumn("stretch", _stretch(F.col("position")))
+    chosen = index.join(broadcast_if_few(terms.select("term").distinct()), "term", "left_semi")
+    return chosen.withColumn("stretch", _stretch(F.col("position")))
 
 
 def _stretch(position: Column) -> Column:
