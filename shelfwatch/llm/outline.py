@@ -21,6 +21,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LANDMARKS = HEADINGS | {"article", "main"}
 # The elements of HTML that begin and end a block of text.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
@@ -47,11 +48,17 @@ _FURNITURE_NAMES = frozenset(
     " sponsor sponsored subscribe".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry post story".split())
+# Names that say what an element has or what a post is about, and not what it is.
+_FEATURE_NAME = re.compile(r"(?<![A-Za-z])(?:has|no|with|without)[-_A-Z][\w-]*")
+_TOPIC_NAME = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]*")
 
 
 @dataclass(slots=True)
 class Element:
-    """A subtree that holds ``blocks[first:end]``. Its digest covers its place, tags and texts."""
+    """A subtree with ``blocks[first:end]``. Its digest covers its place, tags and texts.
+
+    ``holds`` names the headings, articles and main elements inside it.
+    """
 
     tag: str
     attributes: str
@@ -59,6 +66,7 @@ class Element:
     first: int
     end: int = 0
     digest: int = 0
+    holds: frozenset[str] = frozenset()
 
     @property
     def is_furniture(self) -> bool:
@@ -98,7 +106,8 @@ class _Reader:
         self._texts = []
         self._in_link, self._only_links = False, True
         # An inline element that is furniture, such as a button, and those of its name inside it.
-        self._muted = []
+        # It may hold blocks, and ends at the latest with the element in which it began.
+        self._muted, self._muted_in = [], None
 
     def text(self, raw: str) -> None:
         if not self._muted:
@@ -121,9 +130,8 @@ class _Reader:
                 self._end_block()
         elif tag not in _EMPTY and tag != "html":
             self._in_link |= tag == "a"
-            mutes = tag == self._muted[0] if self._muted else _is_furniture(tag, attributes)
-            if mutes and not attributes.endswith("/"):
-                self._muted.append(tag)
+            if not attributes.endswith("/"):
+                self._mute_furniture(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -143,8 +151,15 @@ class _Reader:
         self._outline.elements = [each for each in self._outline.elements if each.end > each.first]
         return self._outline
 
+    def _mute_furniture(self, tag: str, attributes: str) -> None:
+        """In a code listing only the tag counts, since classes there name the syntax."""
+        if self._muted:
+            if tag == self._muted[0]:
+                self._muted.append(tag)
+        elif _is_furniture(tag, "" if self._open_tags["pre"] else attributes):
+            self._muted, self._muted_in = [tag], self._open[-1]
+
     def _end_block(self) -> None:
-        self._muted.clear()
         if self._texts:
             if block := " ".join("".join(self._texts).split()):
                 self._outline.blocks.append(block)
@@ -154,10 +169,14 @@ class _Reader:
 
     def _close(self) -> str:
         element = self._open.pop()
+        if element is self._muted_in:
+            self._muted.clear()
         element.end = len(self._outline.blocks)
         self._open_tags[element.tag] -= 1
         parent = self._open[-1]
         parent.digest = xxh3_64_intdigest(element.digest.to_bytes(8), parent.digest)
+        if element.holds or element.tag in _LANDMARKS:
+            parent.holds |= element.holds | _LANDMARKS & {element.tag}
         element.digest >>= 1
         return element.tag
 
@@ -173,7 +192,12 @@ def _is_furniture(tag: str, attributes: str) -> bool:
         return True
     # A heading's id usually repeats its words, which say nothing about its role.
     naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    names = {part.lower() for name in naming for part in _NAME_PART.findall(values.get(name, ""))}
-    if names & _ARTICLE_NAMES:
-        names.discard("header")
+    label = _FEATURE_NAME.sub("", " ".join(values.get(name, "") for name in naming))
+    names = _name_parts(label)
+    if tag == "article" or names & _ARTICLE_NAMES:
+        names = _name_parts(_TOPIC_NAME.sub("", label)) - {"header"}
     return not names.isdisjoint(_FURNITURE_NAMES)
+
+
+def _name_parts(label: str) -> set[str]:
+    return {part.lower() for part in _NAME_PART.findall(label)}

@@ -100,7 +100,6 @@ class _Selection:
         self._page = page
         self.kept = [True] * len(page.blocks)
         self._measure()
-        in_article = self._inside(self._tagged("article", "main"))
         furniture = [element for element in page.elements if element.is_furniture]
         furniture += [
             box
@@ -109,7 +108,7 @@ class _Selection:
             and heading.first == box.first
             and _BOX_HEADING.fullmatch(page.blocks[box.first])
         ]
-        self.remove([each for each in furniture if not self._frames_article(each, in_article)])
+        self.remove(self._without_frames(furniture))
 
     def remove(self, elements: list[Element]) -> int:
         """Drop the elements' blocks, and say how many they hold."""
@@ -160,13 +159,23 @@ class _Selection:
     def _is_most(self, chars: int) -> bool:
         return 2 * chars > self._chars[-1]
 
-    def _frames_article(self, element: Element, in_article: list[bool]) -> bool:
-        """Whether what is marked as furniture is really the article, its header or its wrapper."""
-        if not self._has_headline(element):
-            return False
-        if element.tag == "header":
-            return in_article[element.first]
-        return element.tag == "article" or self._is_most(self._size(element))
+    def _without_frames(self, furniture: list[Element]) -> list[Element]:
+        """Leave out what is marked as furniture but is the article, its header or its wrapper."""
+        in_article = self._inside(self._tagged("article", "main"))
+        article_starts = {article.first for article in self._tagged("article")}
+
+        def is_frame(element: Element) -> bool:
+            if "main" in element.holds or element.tag == "form" and "article" in element.holds:
+                return True
+            if element.tag == "header" and element.first in article_starts:
+                return "article" not in element.holds and not element.holds.isdisjoint(HEADINGS)
+            if not self._has_headline(element):
+                return False
+            if element.tag == "header":
+                return in_article[element.first]
+            return element.tag == "article" or self._is_most(self._size(element))
+
+        return [element for element in furniture if not is_frame(element)]
 
     def _has_headline(self, element: Element) -> bool:
         return self._headlines[element.end] > self._headlines[element.first]

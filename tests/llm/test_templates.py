@@ -33,6 +33,13 @@ SINGLE_PAGES = [
     ),
     ("<header><h1>The name of the site</h1></header><p>Short.</p>", "Short."),
     ("<div><p>Story</p><div><h3>2 Comments</h3><p>Agreed</p><p>Not so</p></div></div>", "Story"),
+    ("<div class='page with-sidebar'><p>Story</p><div class='sidebar no-gap'>links</div>", "Story"),
+    ("<div class='category-menu'>All</div><div class='post tag-cookies'><p>Recipe</p>", "Recipe"),
+    ("<div id='nav-layout'><nav>menu</nav><main><p>Story</p></main></div>", "Story"),
+    ("<form><div>Search</div><article><p>The story</p><form>Vote</form></article>", "The story"),
+    ("<article><header><h2>Title</h2></header><p>Body</p></article>", "Title\nBody"),
+    ("<pre><button>Copy</button>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
+    ("<div><a class='ad'><div>Buy</div><p>now</p></a><p>Story<b class=ad>Buy<p>End", "Story\nEnd"),
     ("<div>" * 5000 + "deep" + "</div>" * 4000, "deep"),
     ("<p>line</p>" * 50_000, "\n".join(["line"] * 50_000)),
 ]
