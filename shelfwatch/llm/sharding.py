@@ -55,7 +55,8 @@ def assign_shards(
     owners = F.split(F.lit(",".join(map(str, fill_table(shards, slots)))), ",").cast("array<int>")
     table = rows.sparkSession.tvf.posexplode(owners).toDF("slot", "shard")
     slot = F.pmod(F.xxhash64(*(rows[key] for key in keys)), F.lit(slots)).cast("int")
-    kept = [rows[place] for place, name in enumerate(rows.columns) if name not in table.columns]
+    names = map(str.lower, rows.columns)
+    kept = [rows[place] for place, name in enumerate(names) if name not in table.columns]
     placed = rows.join(F.broadcast(table), slot == table["slot"], "left")
     return placed.select(*kept, table["slot"], table["shard"])
 

@@ -50,5 +50,10 @@ def test_odd_rows_survive_writing(spark, tmp_path):
     assert tuples(placed, "doc_id", "text") == tuples(docs, "doc_id", "text")
 
 
+def test_own_columns_replace_those_that_differ_only_in_case(spark):
+    docs = documents(spark, [(1, "text")]).withColumnsRenamed({"shard": "Shard", "slot": "SLOT"})
+    assert tuples(assign_shards(docs, [7], slots=101), "shard") == [(7,)]
+
+
 def test_empty_table(spark, tmp_path):
     assert write_shards(assign_shards(documents(spark, [])), str(tmp_path / "none")).collect() == []
