@@ -21,7 +21,6 @@ from shelfwatch.llm.corpus import document_key, only_documents, with_texts, with
 from shelfwatch.llm.shingles import ngram_sets, overlaps
 from shelfwatch.operators.components import component_roots
 from shelfwatch.operators.joins import lookup_join
-from shelfwatch.operators.picking import first_per_key
 from shelfwatch.runtime import configure, materialize, tidy
 
 # One side of a tile holds about this many n-grams at most.
@@ -88,18 +87,24 @@ def similarity_classes(
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that come first in their ``similarity_classes``.
 
-    Of rows with the same id and text, the least in its other columns stays. Texts without words all
-    stay.
+    Of rows with the same id and text, the least in its other columns stays; maps and variants,
+    which have no order, compare as text. Texts without words all stay.
     """
     linked = classes.where("class_size > 1")
     keys = materialize(linked.select("doc_key", F.expr("doc_key = class_key").alias("is_first")))
     firsts = only_documents(docs, keys.where("is_first").select("doc_key"))
-    firsts = firsts.select(document_key(firsts).alias("key"), F.struct("*").alias("row"))
+    least = F.min_by(F.struct("*"), F.struct(*map(_ordered_form, docs.dtypes)))
     return without_documents(docs, keys.select("doc_key")).union(
-        first_per_key(firsts, ["key"], ["row"]).select("row.*")
+        firsts.groupBy(document_key(firsts)).agg(least.alias("row")).select("row.*")
     )
 
 
+def _ordered_form(column: tuple[str, str]) -> Column:
+    name, kind = column
+    value = F.col(f"`{name.replace('`', '``')}`")
+    return value.cast("string") if "map<" in kind or "variant" in kind else value
+
+
 def _signatures(words: int, batch: pa.RecordBatch) -> dict:
     sets = ngram_sets(batch["text"], words)
     sizes = np.array(list(map(len, sets)))

@@ -41,6 +41,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert tuples(firsts, "doc_id") == tuples(docs, "doc_id")
 
 
+def test_columns_that_have_no_order_pass_through(spark, tmp_path):
+    folder = corpus(tmp_path, [])
+    docs = documents(spark, ROWS).selectExpr("*", "map('licence', 'free') as `crawl.notes`")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    assert tuples(docs, "doc_id", "`crawl.notes`.licence") == [
+        (doc_id, "free") for doc_id in (None, 1, 5, 6)
+    ]
+
+
 def test_run_packs_all_that_is_kept(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, corpus(tmp_path, ROWS))
     totals = tuples(sequences.groupBy("doc_id", "doc_tokens").sum("length"))
