@@ -82,7 +82,9 @@ def learn_languages(
     An n-gram of two to four bytes is typical of a language if it makes up ``min_rate`` of the
     language's n-grams, which bounds a filter's load however large the corpus is. Its rate must also
     reach ``min_share_of_top`` of its highest rate in any language, which keeps out quotations from
-    other languages and wrongly labelled texts. Repeated rows count as often as they occur.
+    other languages and wrongly labelled texts. That highest rate is taken two standard errors low,
+    so that a label with a few lines of text cannot claim common n-grams for itself. Repeated rows
+    count as often as they occur.
     """
     rows = labelled.select("lang", "text").dropna()
     partial = map_slices(rows, _count_ngrams, "lang string, gram long, uses long")
@@ -90,11 +92,12 @@ def learn_languages(
     volumes = counts.groupBy("lang").agg(F.sum("uses").alias("volume"))
     if volumes.count() > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    sure_rate = (F.col("uses") - 2 * F.sqrt("uses")) / F.col("volume")
     filters = (
         counts.join(F.broadcast(volumes), "lang")
         .withColumn("rate", F.col("uses") / F.col("volume"))
         .where(F.col("rate") >= min_rate)
-        .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
+        .withColumn("top_rate", F.max(sure_rate).over(Window.partitionBy("gram")))
         .where(F.col("rate") >= F.col("top_rate") * min_share_of_top)
         .select("lang", "volume", "gram")
         .groupBy("lang")

@@ -61,6 +61,14 @@ def test_ties_go_to_the_larger_language_and_then_by_name(spark):
     assert set(tuples(identify_languages(docs, learn_languages(docs)), "lang_pred")) == {("b",)}
 
 
+def test_labels_with_little_text_take_no_ngrams_from_a_language(spark):
+    syllables = [syllable for own in SYLLABLES.values() for syllable in own]
+    strays = [(no, prose(no, 3, syllables), f"stray{no}") for no in range(1, 61)]
+    learned = learn_languages(documents(spark, [(0, prose(0, 60_000, syllables), "main"), *strays]))
+    found = identify_languages(documents(spark, [(1, prose(99, 200, syllables))]), learned).first()
+    assert found.lang_pred == "main" and found.score > 0.98
+
+
 def test_false_positives_of_a_full_filter_are_discounted(filters):
     noise = np.random.default_rng(0).random(filters.masks.shape[1]) < 0.9
     full = language.LanguageFilters(
