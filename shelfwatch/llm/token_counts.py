@@ -38,7 +38,7 @@ def count_tokens(
     counted from 0 in the text as given. They apply by start, then in array order; a part that lies
     outside the text or in an earlier edit is ignored. A null start voids the edit; a null length or
     replacement is empty. ``tree`` names the column of trees from an earlier call. A document
-    without one, or with one of another length, is encoded in full first.
+    without one, or with an incomplete one or one of another length, is encoded in full first.
 
     Returns, for every row: ``doc_id``, the new ``text`` and ``tree``, ``n_tokens`` of the given
     text, ``n_tokens_edited``, ``n_edits``, and ``chars_reencoded`` for the edits. A null text is
@@ -144,10 +144,7 @@ def _update_documents(encoder: SegmentEncoder, batch: pa.RecordBatch) -> dict:
 def _current_trees(
     encoder: SegmentEncoder, texts: list[str], stored: list[dict | None]
 ) -> list[SegmentTree]:
-    usable = [
-        bool(tree and tree["chars"] and tree["tokens"]) and tree["chars"][1] == len(text)
-        for tree, text in zip(stored, texts)
-    ]
+    usable = list(map(_is_tree_of, texts, stored))
     built = iter(_leaves(encoder, [text for text, fits in zip(texts, usable) if not fits]))
     return [
         SegmentTree(**tree) if fits else SegmentTree.over(next(built))
@@ -155,6 +152,12 @@ def _current_trees(
     ]
 
 
+def _is_tree_of(text: str, stored: dict | None) -> bool:
+    chars, tokens = ((stored or {}).get(sums) or [] for sums in ("chars", "tokens"))
+    is_complete = len(chars) == len(tokens) > 1 and len(chars).bit_count() == 1
+    return is_complete and None not in chars and None not in tokens and chars[1] == len(text)
+
+
 def _leaves(encoder: SegmentEncoder, texts: list[str]) -> list[list[Leaf]]:
     """Encode texts, and give the characters and tokens in each run of a few segments."""
     parts, bounds = segments(pa.array(texts, pa.large_string()))

@@ -76,6 +76,12 @@ def test_only_the_touched_leaves_of_a_long_text_are_encoded_again(spark, count):
     assert 0 < after.chars_reencoded < 400
 
 
+def test_incomplete_trees_are_built_anew(spark, count):
+    sums = [([0], [0]), ([0, 4], [0]), ([0, 4], [0, None]), ([0, 4, 4], [0, 1, 1]), (None, None)]
+    found = updated(spark, [(1, "text", [(4, 0, " goes on")], tree) for tree in sums])
+    assert [row.n_tokens_edited for row in found] == [count("text goes on")] * len(sums)
+
+
 def test_odd_edits_and_a_stale_tree(spark, count):
     overlapping = [(4, 4, "B"), (2, 4, "A"), (-5, 6, None), (99, 9, "!"), (99, None, "?")]
     rows = [
