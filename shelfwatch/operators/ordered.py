@@ -157,13 +157,14 @@ def _chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     chunk_rows = int(settings.get(CHUNK_ROWS_SETTING, str(_DEFAULT_CHUNK_ROWS)))
     most_cuts = _CUTS_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
 
-    # The limit bounds the broadcast. It only decides where chunks end, never which rows count.
+    # Each slot keeps the least of its draws, which bounds the broadcast without a single task that
+    # sees them all. This only decides where chunks end, never which rows count.
     draw = F.xxhash64(*keys, *order)
     cuts = (
         rows.where(draw % chunk_rows == 0)
-        .select(*keys, *order)
-        .orderBy(draw, *keys, *order)
-        .limit(most_cuts)
+        .groupBy(F.pmod(F.hash(draw), F.lit(most_cuts)))
+        .agg(F.min(F.struct(draw.alias("_draw"), *keys, *order)).alias("_cut"))
+        .select("_cut.*")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )

@@ -46,6 +46,10 @@ def test_documents_are_not_read_unless_needed(plan, name):
     assert not re.search(r"ReadSchema: \S*data:", plan(name))
 
 
+def test_histories_are_cut_without_a_single_task(plan):
+    assert not re.search("TakeOrdered|SinglePartition", plan("price_history"))
+
+
 def test_filters_reach_the_scan(plan):
     assert "EqualTo(source_name,site_b)" in plan("product_variants_site_b")
 
