@@ -88,6 +88,31 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
+def map_group_batches(
+    rows: DataFrame, key: str, transform: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, but ``transform`` takes many whole groups at once, in ``key`` order.
+
+    It returns the columns of ``schema`` by name. The key must not be null.
+    """
+    prepare_tasks(rows.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            last_start = pc.index(batch[key], batch[key][-1]).as_py()
+            unfinished = [batch[last_start:]]
+            if last_start:
+                yield pa.RecordBatch.from_pydict(transform(batch[:last_start]), fields)
+        for batch in unfinished:
+            yield pa.RecordBatch.from_pydict(transform(batch), fields)
+        _return_free_memory()
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
 def _return_free_memory() -> None:
     """An idle worker should not keep from the JVM what Arrow and NumPy have freed."""
     pa.default_memory_pool().release_unused()

@@ -12,6 +12,7 @@ from shelfwatch.llm.packing import bucket_sequences, decompose
 from shelfwatch.llm.reputation import Rule, judge_urls
 from shelfwatch.llm.scoring import score_documents
 from shelfwatch.llm.sharding import assign_shards
+from shelfwatch.llm.substrings import remove_spans, repeated_spans, words_of
 from shelfwatch.llm.templates import extract_text, find_templates
 
 URL_RULES = (
@@ -95,3 +96,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("url", F.expr("quality = 0 or toxic = 1").alias("bad"))
     )
     return judge_urls(pages, outcomes, URL_RULES)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that an earlier one has."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    kept = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return remove_spans(docs, repeated_spans(docs)).select(
+        "doc_id", "n_words", "n_removed", kept.alias("kept_sha256")
+    )

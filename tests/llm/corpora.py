@@ -57,3 +57,8 @@ def with_clashes(rows):
 
 def table_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def with_invalid_bytes(rows, column):
+    """Corrupt a column on purpose: each U+FFFD becomes a byte that is no UTF-8."""
+    return rows.withColumn(column, F.expr(f"replace({column}, '�', string(x'FF'))"))
