@@ -13,6 +13,7 @@ TABLES = {
     "pages": ("page_id", "url", "html"),
     "benchmark": ("item_id", "text"),
     "labels": ("doc_id", "quality", "toxic"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
