@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column | str, body: Callable[[Column], Column] | str) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column] | Column | str) -> Column:
     """Evaluate ``value`` once, however often ``body``, a Python or SQL lambda, uses it."""
-    if isinstance(body, str):
-        return F.call_function("transform", F.array(value), F.expr(body))[0]
+    body = F.expr(body) if isinstance(body, str) else body
+    if isinstance(body, Column):
+        return F.call_function("transform", F.array(value), body)[0]
     return F.transform(F.array(value), body)[0]
 
 

@@ -20,19 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.evaluation import computed_once, let
+from shelfwatch.functions.nesting import BLOCK_TAGS, BOUNDARY, VOID_TAGS, cut_out, element_spans
 from shelfwatch.functions.text import trimmed
 
 _NAME_END = r"(?=[\s/>])"
 
-# HTML's tags that hold no elements, that have no end tag, and that end an open ``p``.
+# HTML's tags that hold no elements.
 _RAW_TEXT = "(?i:script|style|textarea)" + _NAME_END
-_VOID_TAGS = "area base br col embed hr img input link meta source track wbr".split()
-_BLOCK_TAGS = (
-    "article aside body div dl footer form h1 h2 h3 h4 h5 h6 header li main nav ol p section table"
-    " td tr ul"
-).split()
-_VOID = f"(?i:{'|'.join(_VOID_TAGS)}){_NAME_END}"
-_BLOCK = f"(?i:{'|'.join(_BLOCK_TAGS)}){_NAME_END}"
+_VOID = f"(?i:{'|'.join(VOID_TAGS)}){_NAME_END}"
+_BLOCK = f"(?i:{'|'.join(BLOCK_TAGS)}){_NAME_END}"
 
 # What follows a tag's name. A ``>`` inside a quoted value does not end it.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
@@ -54,7 +50,7 @@ _PAGE_PIECE = (
 _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
 # A pattern finds the end of an orderly element with this many levels inside. The end of any other
-# is found by following the open tags, which is slower and gives the same answer.
+# comes from ``element_spans``, which is slower and gives the same answer.
 _QUICK_LEVELS = 6
 _QUICK_INLINE_LEVELS = 2
 _QUICK_INLINE = "(?i:span|a|b|strong|del|i|em|option|button|label|small)" + _NAME_END
@@ -62,9 +58,6 @@ _QUICK_INLINE = "(?i:span|a|b|strong|del|i|em|option|button|label|small)" + _NAM
 # A look-behind needs some bound; this one is beyond any page.
 _LONGEST_TEXT = 10**9
 
-# Separates elements that are searched in one go. No element reaches across it.
-_BOUNDARY = "<>"
-
 # HTML's named entities as JSON, the everyday ones first because Spark searches maps in order.
 _ENTITIES = json.dumps(
     {
@@ -107,15 +100,13 @@ def _searchable(piece: Column) -> Column:
 def find(scope: Column | str, landmark: str) -> Column:
     """The first element at a landmark, or null."""
     *ancestors, last = landmark.split()
-    for step in ancestors:
-        scope = F.array_join(_elements(scope, step), _BOUNDARY)
-    return F.get(_elements(scope, last), 0)
+    return F.get(_elements(reduce(_inside_outermost, ancestors, scope), last, nested=False), 0)
 
 
 def find_all(scope: Column | str, landmark: str) -> Column:
     """Every element at a landmark in document order, also the ones inside another."""
     *ancestors, last = landmark.split()
-    return _elements(reduce(_inside_outermost, ancestors, scope), last)
+    return _elements(reduce(_inside_outermost, ancestors, scope), last, nested=True)
 
 
 def start_tags(scope: Column | str, landmark: str) -> Column:
@@ -127,57 +118,37 @@ def start_tags(scope: Column | str, landmark: str) -> Column:
 
 def _inside_outermost(scope: Column | str, step: str) -> Column:
     """A scope that holds each descendant of a step's elements once."""
-    counted = F.transform(
-        _elements(scope, step),
-        lambda one: F.struct(one.alias("text"), F.size(start_tags(one, step)).alias("nested")),
-    )
-    skip_nested = f"""(seen, one) -> named_struct(
-        'text', if(seen.nested > 0, seen.text, seen.text || one.text || '{_BOUNDARY}'),
-        'nested', if(seen.nested > 0, seen.nested - 1, one.nested))"""
-    nothing = F.expr("named_struct('text', '', 'nested', 0)")
-    return F.call_function("aggregate", counted, nothing, F.expr(skip_nested))["text"]
+    return F.array_join(_elements(scope, step, nested=False), BOUNDARY)
 
 
-def _elements(scope: Column | str, step: str) -> Column:
-    """The elements that a step names. Where the pattern finds no end, it takes all that is left."""
-    pattern = _search_pattern(step, f"{_orderly_element()}|(?s:.*+)").replace("'", r"\x27")
-    return let(
-        F.concat(scope, F.lit(_BOUNDARY)),
-        f"""scope -> transform(array_remove(regexp_extract_all(scope, r'{pattern}'), ''), rest ->
-            if(endswith(rest, '{_BOUNDARY}'), {_up_to_its_end("scope", "rest")}, rest))""",
-    )
+def _elements(scope: Column | str, step: str, nested: bool) -> Column:
+    """The elements that a step names, with or without those ``nested`` in another of them."""
+    return let(scope, _element_search(step, nested))
 
 
-def _up_to_its_end(scope: str, rest: str) -> str:
-    """SQL that cuts ``rest``, the scope from an element's name on, where that element is closed.
+@cache
+def _element_search(step: str, nested: bool) -> Column:
+    """The lambda from a scope to its ``_elements``.
 
-    The scope's tags are folded into the list of those open, innermost first. An end tag closes the
-    nearest of its name with all inside it, a block closes a paragraph, and a list item the item
-    before it. So an element also ends with an ancestor, and a stray end tag ends nothing.
+    The pattern gives an orderly element whole, and of any other just one letter. If there is such
+    a one, or nesting has to be told, a single pass over the scope's tags finds the ends of all.
     """
-    blocks, voids = (", ".join(f"'{tag}'" for tag in tags) for tags in (_BLOCK_TAGS, _VOID_TAGS))
-    closed = f"""case
-        when tag = '' then size(at.open)
-        when startswith(tag, '/') then array_position(at.open, substr(tag, 2))
-        when tag = 'li' and get(filter(at.open, one -> one != 'p' and one in ({blocks})), 0) = 'li'
-            then array_position(at.open, 'li')
-        when tag in ({blocks}) then array_position(at.open, 'p')
-        else 0 end"""
-    opened = f"if(startswith(tag, '/') or tag in ('', '!', {voids}), array(), array(tag))"
-    return rf"""substring_index({rest}, '<', aggregate(
-        regexp_extract_all(lower({scope}), r'<(/?[^\s/>]*+)'),
-        named_struct(
-            'open', cast(array() as array<string>),
-            'place', regexp_count({rest}, '<') - regexp_count({scope}, '<'),
-            'ancestors', -1,
-            'is_closed', false),
-        (at, tag) -> if(at.is_closed, at, transform(
-            array(slice(at.open, int({closed}) + 1, size(at.open))),
-            kept -> named_struct(
-                'open', concat({opened}, kept),
-                'place', at.place + 1,
-                'ancestors', if(at.place = -1, size(kept), at.ancestors),
-                'is_closed', size(kept) <= at.ancestors))[0])).place)"""
+    pattern, opening = (
+        "r'" + text.replace("'", r"\x27") + "'"
+        for text in (_search_pattern(step, f"{_orderly_element()}|."), _opening(step))
+    )
+    needs_spans = "octet_length(one) = 1"
+    element = f"if({needs_spans}, {cut_out('tags', 'span')}, one)"
+    if not nested:
+        needs_spans += f" or size(found) > 1 and one rlike {opening}"
+        element = f"if(span.is_nested, '', {element})"
+    return F.expr(f"""scope -> transform(
+        array(array_remove(regexp_extract_all(scope, {pattern}), '')),
+        found -> if(
+            exists(found, one -> {needs_spans}),
+            transform(array(split(scope, '<')), tags -> array_remove(
+                zip_with(found, {element_spans("scope", opening)}, (one, span) -> {element}), ''))[0],
+            found))[0]""")
 
 
 def _search_pattern(step: str, wanted: str) -> str:

@@ -1,6 +1,7 @@
 """Cases of page parsing that random pages don't produce. The pages are made up for the tests."""
 
 import json
+import timeit
 from dataclasses import replace
 
 import pytest
@@ -34,13 +35,26 @@ def test_a_page_of_several_megabytes_is_read_to_its_end(spark):
     assert tuples(records(spark, SITE_A, page), "name", "bought") == [("Last", 7)]
 
 
-def test_every_card_of_a_very_long_page_is_found(spark):
-    card = (
-        '<div class=product-inner data-proid={}><h3 class=titleproduct><a href=/p>n</a></h3></div>'
-    )
-    page = "".join(map(card.format, range(1, 5001)))
-    pages = frame(spark, "listing_pages", [(1, 1, "site_a", "Lumi", 1, 200, page, at())])
-    assert tuples(site_a_cards(pages), "card_no", "id") == [(no, no) for no in range(1, 5001)]
+def page_of_cards(spark, cards, extra=""):
+    link = "<h3 class=titleproduct><a href=/p>n{0}</a></h3>"
+    card = f"<div class=product-inner data-proid={{0}}>{extra}{link}</div>"
+    page = "".join(map(card.format, range(1, cards + 1)))
+    return frame(spark, "listing_pages", [(1, 1, "site_a", "Lumi", 1, 200, page, at())])
+
+
+@pytest.mark.parametrize("extra", ["", "<p><svg></svg></p>", "</span>", "<ul><li><div></div></ul>"])
+def test_every_card_of_a_very_long_page_is_found(spark, extra):
+    found = tuples(site_a_cards(page_of_cards(spark, 5000, extra)), "card_no", "id", "name")
+    assert found == [(no, no, f"n{no}") for no in range(1, 5001)]
+
+
+def test_time_grows_in_proportion_to_the_cards_of_a_disorderly_page(spark):
+    def seconds(cards):
+        found = site_a_cards(page_of_cards(spark, cards, "<p><svg></svg></p>"))
+        return min(timeit.repeat(found.count, number=1, repeat=2))
+
+    # With quadratic work, the longer page would take 64 times as long.
+    assert seconds(16_000) < 16 * seconds(2_000)
 
 
 @pytest.mark.parametrize("depth", [32, 500])
