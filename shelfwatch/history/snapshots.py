@@ -8,6 +8,7 @@ from shelfwatch.functions.text import trimmed
 from shelfwatch.operators.joins import has_few_rows
 from shelfwatch.operators.ordered import with_previous
 from shelfwatch.operators.picking import latest_per_key
+from shelfwatch.operators.sieve import Sieve
 from shelfwatch.runtime import materialize
 from shelfwatch.sources.schemas import TIME_ORDER
 
@@ -57,8 +58,8 @@ def price_changes(snapshots: DataFrame, product_id: str | None = None) -> DataFr
 def latest_documents(snapshots: DataFrame, layout: str) -> DataFrame:
     """Each product's latest snapshot with its ``doc``. The ``data`` is never shuffled.
 
-    The winners are picked from narrow columns. If their ids can be broadcast, they filter the scan
-    and only their documents are parsed. Otherwise all are parsed, and just the fields move.
+    The winners are picked from narrow columns. Their ids filter the scan, through a sieve if they
+    are too many to broadcast, so about one document per product is parsed.
     """
     times = snapshots.select("product_id", *TIME_ORDER)
     winners = materialize(latest_per_key(times, ["product_id"], TIME_ORDER).select("id"))
@@ -66,12 +67,28 @@ def latest_documents(snapshots: DataFrame, layout: str) -> DataFrame:
     if has_few_rows(winners):
         latest = snapshots.join(F.broadcast(winners), "id", "left_semi")
         return with_document(latest, layout).drop("data")
-    return latest_per_key(with_document(snapshots, layout).drop("data"), ["product_id"], TIME_ORDER)
+    # Catalyst would move a semi join, and with it the shuffle, below the parse.
+    likely = with_document(Sieve.of(winners).passing(snapshots), layout).drop("data")
+    return likely.join(winners.hint("merge"), "id")
 
 
 def latest_states(snapshots: DataFrame) -> DataFrame:
     """Each product's latest snapshot with its name and brand."""
-    return latest_documents(snapshots, NAME_AND_BRAND).selectExpr(
+    return _as_states(latest_documents(snapshots, NAME_AND_BRAND))
+
+
+def latest_states_view(snapshots: DataFrame) -> DataFrame:
+    """``latest_states`` as one lazy plan, through which a filter on the product reaches the scan.
+
+    Each task passes on one document per product, which suits files that are sorted by product.
+    """
+    states = snapshots.select("product_id", *TIME_ORDER, "source_name", "price", "bought", "data")
+    latest = latest_per_key(states, ["product_id"], TIME_ORDER)
+    return _as_states(with_document(latest, NAME_AND_BRAND))
+
+
+def _as_states(latest: DataFrame) -> DataFrame:
+    return latest.selectExpr(
         "product_id",
         "id as snapshot_id",
         "source_name",

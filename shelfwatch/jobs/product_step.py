@@ -28,8 +28,7 @@ class ProductStep:
         self._start = run.store.current()
         wanted = wanted_listings(self._start.read("listing_api"), brands, options.exact_brands)
         self.listings = materialize(wanted.drop("product_url").withColumnRenamed("full_url", "url"))
-        pages = thinned_out(pages, self.listings.select(*_ADDRESS))
-        self._fetches = materialize(_parsed(pages, options))
+        self._fetches = materialize(parsed_pages(pages, self.listings, options))
 
         # Reduced before they meet the listings, a much-watched page's fetches multiply nothing.
         outcomes = first_per_key(
@@ -77,7 +76,9 @@ class ProductStep:
         self._run.tally("pages_failed", states.where("reason is not null"), "fetches")
 
 
-def _parsed(pages: DataFrame, options: RefreshOptions) -> DataFrame:
+def parsed_pages(pages: DataFrame, listings: DataFrame, options: RefreshOptions) -> DataFrame:
+    """What the pages of these written listings show. Hardly any other page leaves the scan."""
+    pages = thinned_out(pages, listings.select(*_ADDRESS))
     price = F.col("price").try_cast("decimal(18,2)")
     reason = F.coalesce("reason", F.when(price.isNull(), "price_too_large"))
     parsed = parse_products(pages, options.shops).drop("name", "brand_name")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.joins import stored_keys_of
+from shelfwatch.operators.ordered import with_row_number
 from shelfwatch.operators.picking import first_per_key
 
 
@@ -23,18 +24,14 @@ def new_rows(
 
     The first arrival of a key wins unless the key is stored. As in SQL a key with a null equals no
     other, so such rows all pass. ``arrival`` identifies a row: one delivered twice counts once.
-    The new ``row_id`` values exceed ``highest_id`` and rise with arrival, with gaps.
+    The new ``row_id`` values follow ``highest_id`` in order of arrival, without gaps.
     """
     has_null = reduce(or_, [F.col(key).isNull() for key in keys])
     apart = offered.withColumn("_apart", F.when(has_null, F.struct(*arrival)))
     winners = first_per_key(apart, [*keys, "_apart"], arrival).drop("_apart")
     fresh = winners.join(stored_keys_of(offered, stored, keys), list(keys), "left_anti")
-
-    # After a total sort, a task that runs again sees the same rows in the same order, and so
-    # hands out the same ids.
-    return fresh.orderBy(*arrival).withColumn(
-        row_id, highest_id + 1 + F.monotonically_increasing_id()
-    )
+    numbered = with_row_number(fresh.drop(row_id), [], arrival, row_id)
+    return numbered.withColumn(row_id, F.col(row_id) + highest_id)
 
 
 def with_payload(rows: DataFrame, log: DataFrame, log_id: str, row_id: str) -> DataFrame:

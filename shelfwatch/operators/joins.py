@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.sieve import Sieve
 from shelfwatch.runtime import fits_broadcast
 
 _SALTS = 32
@@ -74,10 +75,20 @@ def not_yet_in(rows: DataFrame, ledger: DataFrame, serial: str) -> DataFrame:
 
 
 def thinned_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that lack a partner in ``keys``, provided that ``keys`` can be broadcast.
+    """Drop all or nearly all rows that lack a partner in ``keys``, a written table of any size.
 
     This saves parsing unwanted pages without ever shuffling them. An exact join has to follow.
     """
     if fits_broadcast(keys) and has_few_rows(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return rows
+    return Sieve.of(keys).passing(rows)
+
+
+def sparse_left_join(rows: DataFrame, extras: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of bulky rows to a written table in which most of them have no partner.
+
+    The rows are scanned twice, and only those that may have a partner are shuffled.
+    """
+    sieve = Sieve.of(extras.select(*keys))
+    joined = sieve.passing(rows).join(extras.hint("merge"), list(keys), "left")
+    return joined.unionByName(sieve.failing(rows), allowMissingColumns=True)

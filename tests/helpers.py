@@ -1,5 +1,7 @@
-"""Build small tables, and compare results regardless of row order."""
+"""Build small tables, compare results regardless of row order, and see what a query cost."""
 
+import uuid
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache
@@ -83,3 +85,34 @@ def _in_order(rows):
         )
 
     return sorted(rows, key=lambda row: [rank(value) for value in row])
+
+
+def run_and_count(rows, node_name="Scan parquet"):
+    """Compute a DataFrame; for each plan node of that name, return the rows that it gave."""
+    rows.collect()
+    counts, stack = [], [rows._jdf.queryExecution().executedPlan()]
+    while stack:
+        node = stack.pop()
+        kind = node.getClass().getSimpleName()
+        if node.nodeName().startswith(node_name):
+            counts.append(node.metrics().apply("numOutputRows").value())
+        if kind == "AdaptiveSparkPlanExec":
+            stack.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            stack.append(node.plan())
+        else:
+            stack += [node.children().apply(place) for place in range(node.children().size())]
+    return counts
+
+
+@contextmanager
+def started_jobs(spark):
+    """A list that afterwards holds the ids of the Spark jobs that the block started."""
+    jobs, group = [], uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
