@@ -21,11 +21,16 @@ from shelfwatch.sources.files import Location
 
 T = TypeVar("T")
 
+# So many keys can filter a Parquet scan one by one. They nest in the filter, which limits them.
+MOST_PUSHED_KEYS = 500
+
 REQUIRED_SETTINGS = {
     # Of repeated JSON keys the last one counts; by default Spark rejects the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where a later step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # For a longer list of keys, Parquet reads every page between the least and the greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MOST_PUSHED_KEYS),
 }
 
 # Settings that only help, and that a session has to be started with.

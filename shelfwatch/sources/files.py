@@ -31,9 +31,9 @@ class Location:
         found = self._fs.globStatus(self._path_class(self._path, pattern))
         return found[-1].getPath().getName() if found else None
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it doesn't exist."""
-        found = self._fs.globStatus(self._path_class(self._path, "*"))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match a glob pattern; none if it doesn't exist."""
+        found = self._fs.globStatus(self._path_class(self._path, pattern))
         return [entry.getPath().getName() for entry in found or []]
 
     def read_text(self) -> str:

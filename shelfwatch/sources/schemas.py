@@ -60,13 +60,15 @@ PRIMARY_KEYS = {
     "review_api": "id",
 }
 
-# The column of its natural key by which a table is bucketed and an insert looks rows up.
+# The column of its natural key by which a table is laid out and looked up.
 LOOKUP_COLUMNS = {
     "home_api": "data_hash",
     "listing_api": "product_id",
     "product_api": "product_id",
     "review_api": "product_id",
     "session_times": "session_id",
+    "last_prices": "product_id",
+    "page_prices": "url",
 }
 
 SNAPSHOT_KEY = ["product_id", "price", "bought"]
@@ -150,6 +152,7 @@ STORE = {
         "layout string, name string, brand_name string, category_name string, "
         "sale_price decimal(18,2), market_price decimal(18,2), bought int, labels_mended boolean"
     ),
+    "renumbered_ids": "table_name string, old_id bigint, new_id bigint, version_no bigint",
     "rejected_rows": "table_name string, row_id string, reason string, record string",
     "rejected_calls": INPUTS["store_calls"] + ", reason string",
     "rejected_session_calls": INPUTS["session_calls"] + ", reason string",

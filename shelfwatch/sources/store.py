@@ -5,17 +5,17 @@ change takes effect when ``_versions/<n>.json`` appears, naming each table's fol
 one version or the next, a stopped job leaves only unused folders, and nothing is overwritten.
 A change fails if another one has meanwhile altered a table that it read or wrote.
 
-When a large table is rewritten, its folder is partitioned by a hash of the column that inserts look
-up, and sorted by it. A batch then reads only the buckets of its own keys.
+Tables that are looked up by a key are written in the ``layout`` for it, so a batch reads little
+more than its own keys' rows.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,15 +27,11 @@ from shelfwatch.runtime import (
     largest_input_bytes,
     scratch_folder,
 )
+from shelfwatch.sources import layout
 from shelfwatch.sources.files import Location
 from shelfwatch.sources.schemas import LOOKUP_COLUMNS, PRIMARY_KEYS, STORE
 from shelfwatch.sources.tables import table_path
 
-BUCKET_BYTES_SETTING = "spark.shelfwatch.bucketBytes"
-_BUCKET_BYTES = 128 << 20
-# Bucket counts are powers of two up to this one. A folder's name ends in its count, after the mark.
-_MOST_BUCKETS = 4096
-_BUCKETS_MARK = "-buckets"
 _ID_BOUNDS = "_id_bounds"
 
 
@@ -61,41 +57,70 @@ class Version:
     def read(self, table: str, since: "Version | None" = None) -> DataFrame:
         """A table's rows; with ``since``, only the ones written or rewritten after that version."""
         known = set(since.folders.get(table, [])) if since else set()
-        folders = [folder for folder in self.folders.get(table, []) if folder not in known]
-        return self._read_folders(table, folders)
+        return self._read_folders(table, [one for one in self._folders(table) if one not in known])
 
     def read_for(self, table: str, batch: DataFrame) -> DataFrame:
-        """A table without the buckets in which no row shares its lookup column with ``batch``."""
-        folders = self.folders.get(table, [])
-        if not any(map(_bucket_count, folders)):
-            return self._read_folders(table, folders)
-        # Rows whose column is still null are always read, since the caller may derive it.
-        wanted = F.array(*(_bucket(key) for key in (F.col(LOOKUP_COLUMNS[table]), F.lit(None))))
-        buckets = [bucket for (bucket,) in batch.select(F.explode(wanted)).distinct().collect()]
-        return self._read_folders(table, folders, buckets)
+        """At least those of a table's rows that share their lookup column with ``batch``.
+
+        Some hundred keys filter the scan itself, which then skips all pages without them. More
+        keys choose the buckets to read. Linked files have no such layout and are read whole.
+        """
+        folders, key = self._folders(table), LOOKUP_COLUMNS[table]
+        if self.is_linked(table):
+            return self.read(table)
+        if (buckets := layout.few_keys(batch.select(key))) is not None:
+            rows = self._read_folders(table, folders, buckets.values())
+            return rows.where(layout.is_one_of(key, buckets))
+        if any(map(layout.bucket_count, folders)):
+            return self._read_folders(table, folders, layout.buckets_of(batch.select(key)))
+        return self.read(table)
+
+    def view(self, table: str) -> DataFrame:
+        """A whole table on which a later filter for one key costs no more than ``read_for``.
+
+        Every row is in its key's bucket. Saying so lets Catalyst derive the bucket from the key.
+        """
+        folders = self._folders(table)
+        parts = [self._scan(table, [one for one in folders if not layout.bucket_count(one)])]
+        for folder in filter(layout.bucket_count, folders):
+            own = layout.bucket_of(F.col(LOOKUP_COLUMNS[table]), layout.bucket_count(folder))
+            parts.append(self._scan_buckets(table, folder).where(F.col("bucket") == own))
+        return reduce(DataFrame.union, [part.drop("bucket") for part in parts])
 
     def is_linked(self, table: str) -> bool:
         """Whether the table is still nothing but exported files that lie outside the store."""
         return not any(folder.startswith(f"{table}/") for folder in self.folders.get(table, []))
 
+    def _folders(self, table: str) -> list[str]:
+        return self.folders.get(table, [])
+
     def _read_folders(
-        self, table: str, folders: list[str], buckets: list[int] | None = None
+        self, table: str, folders: list[str], buckets: Collection[int] | None = None
     ) -> DataFrame:
-        def scan(*names: str) -> DataFrame:
-            root = self.store.root
-            paths = [f"{root}/{name}" if name.startswith(f"{table}/") else name for name in names]
-            rows = self.store.spark.read.schema(STORE[table]).parquet(*paths)
-            return rows if paths else rows.limit(0)
-
-        parts = [scan(*(folder for folder in folders if not _bucket_count(folder)))]
-        for folder in filter(_bucket_count, folders):
-            rows = scan(folder)
-            if buckets is not None and "bucket" in rows.columns:
-                own = {bucket % _bucket_count(folder) for bucket in buckets}
-                rows = rows.where(F.col("bucket").isin(own))
-            parts.append(rows.drop("bucket"))
+        parts = [self._scan(table, [one for one in folders if not layout.bucket_count(one)])]
+        for folder in filter(layout.bucket_count, folders):
+            parts.append(self._scan_buckets(table, folder, buckets).drop("bucket"))
         return reduce(DataFrame.union, parts)
 
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        root = self.store.root
+        paths = [f"{root}/{name}" if name.startswith(f"{table}/") else name for name in folders]
+        rows = self.store.spark.read.schema(STORE[table]).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _scan_buckets(
+        self, table: str, folder: str, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """A partitioned folder with its ``bucket``. The files of unwanted ones aren't even listed."""
+        spark, path = self.store.spark, f"{self.store.root}/{folder}"
+        reader = spark.read.schema(f"{STORE[table]}, bucket int").option("basePath", path)
+        if buckets is None:
+            return reader.parquet(path)
+        own = ",".join(map(str, {bucket % layout.bucket_count(folder) for bucket in buckets}))
+        if names := Location(spark, path).names(f"bucket={{{own}}}"):
+            return reader.parquet(*(f"{path}/{name}" for name in names)).where(f"bucket in ({own})")
+        return self._scan(table, [])
+
 
 class Change(Version):
     """The next version while it is being written. It reads its own writes."""
@@ -105,18 +130,13 @@ class Change(Version):
         self._base = base
         self._tables_read: set[str] = set()
 
-    def read(self, table: str, since: Version | None = None) -> DataFrame:
+    def _folders(self, table: str) -> list[str]:
         self._tables_read.add(table)
-        return super().read(table, since)
-
-    def read_for(self, table: str, batch: DataFrame) -> DataFrame:
-        self._tables_read.add(table)
-        return super().read_for(table, batch)
+        return super()._folders(table)
 
     def highest_id(self, table: str) -> int:
         """An id, at least 0, that none in the table exceeds. Each folder is scanned only once."""
-        self._tables_read.add(table)
-        folders = self.folders.get(table, [])
+        folders = self._folders(table)
         if unknown := [folder for folder in folders if folder not in self.id_bounds]:
             (highest,) = self._read_folders(table, unknown).agg(F.max(PRIMARY_KEYS[table])).first()
             self.id_bounds.update(dict.fromkeys(unknown, highest or 0))
@@ -125,7 +145,7 @@ class Change(Version):
     def new_rows(
         self, table: str, offered: DataFrame, keys: Sequence[str], arrival: Sequence[str]
     ) -> DataFrame:
-        """The offered rows that a table lets in, with new ids. Only their buckets are read."""
+        """The offered rows that a table lets in, with the next ids. Only their keys are read."""
         stored = self.read_for(table, offered)
         return new_rows(offered, stored, keys, arrival, PRIMARY_KEYS[table], self.highest_id(table))
 
@@ -145,17 +165,20 @@ class Change(Version):
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         in_parallel(self.store.spark, *writes)
 
-    def merge_newest(self, table: str) -> None:
+    def merge_newest(
+        self, table: str, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
         """Rewrite a table's newest folders as one, sparing those that outweigh all later ones.
 
         So the bulk of a table stays untouched, and a row is rewritten only a few times in its life.
+        ``fold`` may drop rows that others among the merged ones make needless.
         """
         folders = self.folders[table]
         sizes = [estimated_bytes(self._read_folders(table, [folder])) for folder in folders]
         spared = 0
         while spared < len(folders) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
             spared += 1
-        newest = self._read_folders(table, folders[spared:]).hint("rebalance")
+        newest = fold(self._read_folders(table, folders[spared:])).hint("rebalance")
         self.folders[table] = [*folders[:spared], self._write(table, newest, sum(sizes[spared:]))]
 
     def link(self, table: str, path: str) -> None:
@@ -190,32 +213,13 @@ class Change(Version):
             for field in StructType.fromDDL(STORE[table])
         ]
         folder = f"{table}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        rows = rows.selectExpr(*columns)
-        writer = rows.write
-        per_bucket = int(self.store.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
-        if table in LOOKUP_COLUMNS and expected_bytes >= per_bucket:
-            count = min(1 << (expected_bytes // per_bucket).bit_length(), _MOST_BUCKETS)
-            folder, key = f"{folder}{_BUCKETS_MARK}{count}", LOOKUP_COLUMNS[table]
-            writer = (
-                rows.withColumn("bucket", _bucket(F.col(key)) % count)
-                .hint("rebalance", "bucket")
-                .sortWithinPartitions("bucket", key)
-                .write.partitionBy("bucket")
-            )
-        writer.parquet(f"{self.store.root}/{folder}")
+        rows, path = rows.selectExpr(*columns), f"{self.store.root}/{folder}"
+        if table in LOOKUP_COLUMNS:
+            return folder + layout.write_by_key(rows, LOOKUP_COLUMNS[table], path, expected_bytes)
+        rows.write.parquet(path)
         return folder
 
 
-def _bucket(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_MOST_BUCKETS))
-
-
-def _bucket_count(folder: str) -> int:
-    """How many buckets a folder has; 0 if it is not partitioned."""
-    count = folder.rpartition(_BUCKETS_MARK)[2]
-    return int(count) if count.isdigit() else 0
-
-
 def _differing_tables(one: Version, other: Version) -> set[str]:
     tables = one.folders.keys() | other.folders.keys()
     return {name for name in tables if one.folders.get(name, []) != other.folders.get(name, [])}

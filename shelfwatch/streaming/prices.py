@@ -30,9 +30,7 @@ def watch_prices(store: Store, snapshots: DataFrame, every: str | None = None) -
 
     def handle(batch: DataFrame) -> None:
         with store.change() as change:
-            known = LAST_PRICES.read(change).join(
-                batch.select("product_id").distinct(), "product_id", "left_semi"
-            )
+            known = LAST_PRICES.read_for(change, batch)
             in_parallel(
                 store.spark,
                 partial(change.append, "price_alerts", price_alerts(batch, known)),

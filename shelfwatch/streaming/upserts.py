@@ -13,7 +13,8 @@ class KeyedTable:
     """A table in which a key's greatest row in ``order`` counts.
 
     A batch only appends, so it costs what the batch does and not what the table does; a late or
-    replayed row simply loses. After ``fold_after`` batches the superseded rows are folded away.
+    replayed row simply loses. Beyond ``fold_after`` folders, the newest are merged without their
+    superseded rows.
     """
 
     name: str
@@ -24,13 +25,19 @@ class KeyedTable:
     def read(self, source: Store | Version) -> DataFrame:
         return self.winners(source.read(self.name))
 
+    def read_for(self, version: Version, batch: DataFrame) -> DataFrame:
+        """The current rows of a batch's keys. Of the others, as few as can be are read."""
+        keys = batch.select(*self.keys).distinct()
+        stored = version.read_for(self.name, batch)
+        return self.winners(stored.join(keys, list(self.keys), "left_semi"))
+
     def winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         change.append(self.name, rows)
         if len(change.folders[self.name]) > self.fold_after:
-            change.replace(self.name, self.read(change))
+            change.merge_newest(self.name, self.winners)
 
     def publish(self, store: Store, rows: DataFrame) -> None:
         """Upsert in a commit of its own."""

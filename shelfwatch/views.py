@@ -1,6 +1,6 @@
 """The store by name, for people who work in SQL."""
 
-from shelfwatch.history.snapshots import latest_states, price_changes
+from shelfwatch.history.snapshots import latest_states_view, price_changes
 from shelfwatch.quality import duplicates, links
 from shelfwatch.sources.schemas import PRIMARY_KEYS
 from shelfwatch.sources.store import Store
@@ -32,16 +32,17 @@ FROM linked
 def register_views(store: Store) -> list[str]:
     """Register the current tables and the diagnostic queries as temporary views; return the names.
 
-    The views stay on this version of the store. Call again to move them to a later one. The table
-    function ``product_price_history(product_id)`` comes with them.
+    No row is read until a view is queried. The views stay on this version of the store; call again
+    to move them to a later one. The table function ``product_price_history(product_id)`` comes with
+    them. Like a condition ``product_id = '42'`` on a table, it reads only that product's pages.
     """
     version = store.current()
-    views = {table: version.read(table) for table in {*PRIMARY_KEYS, *version.folders}}
+    views = {table: version.view(table) for table in {*PRIMARY_KEYS, *version.folders}}
     snapshots, reviews = views["product_api"], views["review_api"]
     views.update(
         price_history=price_changes(snapshots),
-        latest_snapshots=latest_states(snapshots),
-        duplicate_home_documents=duplicates.home_duplicates(views["home_api"]),
+        latest_snapshots=latest_states_view(snapshots),
+        duplicate_home_documents=duplicates.home_duplicates_view(views["home_api"]),
         duplicate_snapshots=duplicates.snapshot_duplicates(snapshots),
         duplicate_review_pages=duplicates.review_duplicates(reviews),
         orphan_reviews=links.orphans(reviews, snapshots),

@@ -25,9 +25,10 @@ from shelfwatch.jobs.setup import recount_sessions, set_up_store
 from shelfwatch.plans.brands import wanted_brands
 from shelfwatch.quality import rules
 from shelfwatch.quality.links import orphans
+from shelfwatch.sources.layout import BUCKET_BYTES_SETTING
 from shelfwatch.sources.publish import current_edition
 from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY
-from shelfwatch.sources.store import BUCKET_BYTES_SETTING, trial_store
+from shelfwatch.sources.store import trial_store
 from shelfwatch.sources.tables import read_table
 from shelfwatch.views import register_views
 from tests.helpers import assert_same_rows, at, frame, load_tables, tuples

@@ -5,13 +5,17 @@ import re
 import pytest
 
 from shelfwatch.catalog import all_queries
+from shelfwatch.jobs.options import RefreshOptions
+from shelfwatch.jobs.product_step import parsed_pages
 from shelfwatch.jobs.review_step import chosen_bodies
+from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING
 from shelfwatch.plans.listings import listing_plan
 from shelfwatch.runtime import materialize
+from shelfwatch.sources.schemas import PRIMARY_KEYS
 from shelfwatch.sources.store import trial_store
 from shelfwatch.sources.tables import read_table
 from shelfwatch.views import register_views
-from tests.helpers import tuples
+from tests.helpers import run_and_count, started_jobs, tuples
 
 QUERIES = all_queries()
 
@@ -105,3 +109,46 @@ def test_only_chosen_review_bodies_leave_the_scan(spark, awkward_dir, plan):
     text = plan(chosen_bodies(read_table(spark, awkward_dir, "review_responses"), chosen))
     assert "EqualNullSafe(http_status,200)" in text and "LeftSemi" in text
     assert "hashpartitioning" not in text
+
+
+@pytest.fixture
+def no_broadcasts(setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(BROADCAST_ROWS_SETTING, 0)
+
+
+def test_unchosen_review_bodies_stay_in_the_scan_at_any_size(spark, awkward_dir, plan, no_broadcasts):
+    responses = read_table(spark, awkward_dir, "review_responses")
+    chosen = materialize(responses.select("fetch_id").where("fetch_id % 10 = 0"))
+    bodies = chosen_bodies(responses, chosen)
+    assert "LeftSemi" in plan(bodies) and "hashpartitioning" not in plan(bodies)
+    assert 0 < bodies.count() <= chosen.count() + 2
+
+
+def test_unlisted_pages_are_not_parsed_at_any_size(spark, sample_dir, plan, no_broadcasts):
+    pages = read_table(spark, sample_dir, "product_pages")
+    listed = pages.where("crc32(url) % 10 = 0")
+    parsed = parsed_pages(pages, materialize(listed.select("source_name", "url")), RefreshOptions())
+    text = plan(parsed)
+    assert "LeftSemi" in text[text.rindex("markup#") :] and "hashpartitioning" not in text
+    assert 0 < max(run_and_count(parsed, "Generate")) <= listed.count() + 2
+
+
+def test_about_one_document_per_product_is_parsed_at_any_size(spark, sample_dir, plan, no_broadcasts):
+    latest = QUERIES["latest_snapshots"](spark, sample_dir)
+    above_the_parse, below = plan(latest).split("Generate")
+    assert "data#" not in above_the_parse and "hashpartitioning" not in below.split("FileScan")[0]
+    (parsed,) = run_and_count(latest, "Generate")
+    assert latest.count() <= parsed <= 1.05 * latest.count()
+
+
+def test_registering_the_views_reads_nothing(spark, awkward_dir, plan):
+    store = trial_store(spark, awkward_dir, PRIMARY_KEYS)
+    with started_jobs(spark) as jobs:
+        register_views(store)
+    assert not jobs
+    for name in ("latest_snapshots", "duplicate_home_documents"):
+        with started_jobs(spark) as jobs:
+            assert tuples(spark.table(name)) == tuples(QUERIES[name](spark, awkward_dir))
+        assert jobs
+    assert "EqualTo(product_id,1)" in plan(spark.table("latest_snapshots").where("product_id = '1'"))

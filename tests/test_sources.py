@@ -11,8 +11,9 @@ from shelfwatch.plans.brands import wanted_brands
 from shelfwatch.runtime import in_parallel, materialize, scratch_folder, staged, tidy
 from shelfwatch.sources.brand_file import read_brand_file
 from shelfwatch.sources.files import Location
+from shelfwatch.sources.layout import BUCKET_BYTES_SETTING
 from shelfwatch.sources.publish import current_edition, new_edition, publish
-from shelfwatch.sources.store import BUCKET_BYTES_SETTING, ConcurrentChange, Store
+from shelfwatch.sources.store import ConcurrentChange, Store
 from tests.helpers import frame, tuples
 
 
