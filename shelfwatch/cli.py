@@ -21,8 +21,11 @@ from shelfwatch.jobs import database_sync, maintenance, refresh, setup
 from shelfwatch.jobs.brand_catalogue import build_catalogue
 from shelfwatch.jobs.curation import curate_snapshots
 from shelfwatch.jobs.export import export_store
+from shelfwatch.jobs.listing_repair import repair_listings
+from shelfwatch.jobs.lookup import look_up_products
 from shelfwatch.jobs.options import RefreshOptions
 from shelfwatch.jobs.rating_merge import merge_ratings
+from shelfwatch.jobs.renumbering import renumber_store
 from shelfwatch.plans import brands, reviews
 from shelfwatch.plans.listings import listing_plan, new_run_plan, next_run_id
 from shelfwatch.plans.products import product_plan, refetch_plan
@@ -92,6 +95,7 @@ _ARGUMENTS = _SWITCHES | {
     "--format": dict(default="parquet", help="the file format for --save"),
     "stream": dict(choices=STREAMS),
     "name": dict(choices=all_queries(), metavar="NAME", help="a name that 'list' shows"),
+    "products": dict(nargs="+", metavar="PRODUCT_ID", help="the products to look up"),
     "statement": dict(help="a Spark SQL query"),
 }
 
@@ -274,6 +278,21 @@ def _backfill_urls(spark: SparkSession, options: Options) -> DataFrame:
     return listings.backfill_urls(Store(spark, options.store)).groupBy("changed").count()
 
 
+@_command("repair-listings", "--store", "--data")
+def _repair_listings(spark: SparkSession, options: Options) -> DataFrame:
+    """Mend the listings whose address is missing or outdated, from the latest collection pages."""
+    outcomes = repair_listings(Store(spark, options.store), *_logs(spark, options, "listing_pages"))
+    return outcomes.groupBy("outcome").count().orderBy("outcome")
+
+
+@_command("renumber", "--store")
+def _renumber(spark: SparkSession, options: Options) -> DataFrame:
+    """Number every table's rows from 1 without gaps, and carry the links to snapshots along."""
+    mapping = renumber_store(Store(spark, options.store))
+    counts = [F.count("*").alias("rows"), F.expr("count_if(old_id != new_id) as changed_ids")]
+    return mapping.groupBy("table_name").agg(*counts).orderBy("table_name")
+
+
 @_command("compact", "--store")
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite the tables that appends have spread over many folders."""
@@ -299,6 +318,13 @@ def _push(spark: SparkSession, options: Options) -> None:
     print(database_sync.push(Store(spark, options.store), Database(spark, options.url)))
 
 
+@_command("lookup", "products", "--store", "--save", "--format")
+def _lookup(spark: SparkSession, options: Options) -> DataFrame:
+    """Show some products' price history, listing and highest review page, reading little else."""
+    found = look_up_products(Store(spark, options.store), options.products)
+    return found.orderBy("product_id", "snapshot_no")
+
+
 @_command("sql", "statement", "--store", "--save", "--format")
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Query the store's tables and diagnostic views."""

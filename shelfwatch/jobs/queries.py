@@ -12,13 +12,17 @@ from shelfwatch.ingest.calls import apply_calls
 from shelfwatch.jobs import curation, maintenance, refresh
 from shelfwatch.jobs.brand_catalogue import build_catalogue
 from shelfwatch.jobs.export import export_store
+from shelfwatch.jobs.listing_repair import repair_listings
+from shelfwatch.jobs.lookup import look_up_products
 from shelfwatch.jobs.rating_merge import merge_ratings
+from shelfwatch.jobs.renumbering import SERIAL_TABLES, renumber_store
 from shelfwatch.jobs.run import RunStopped
 from shelfwatch.jobs.setup import recount_sessions, set_up_store
 from shelfwatch.plans.brands import brand_names, in_one_batch, wanted_brands
 from shelfwatch.plans.reviews import PageChoice, pages_below_highest, pages_in_sequence
 from shelfwatch.runtime import scratch_folder
-from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY
+from shelfwatch.shops import SHOP_NAMES
+from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY, TIME_ORDER
 from shelfwatch.sources.store import trial_store
 from shelfwatch.sources.tables import read_for_parsing, read_table
 from shelfwatch.views import register_views
@@ -179,6 +183,42 @@ def snapshot_curation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.curate_snapshots(store, trial_store(spark, data_dir))
 
 
+def product_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few products' histories, listings and review pages, looked up in a freshly written store."""
+    tables = {table: read_table(spark, data_dir, table) for table in _REVIEW_TABLES[1:]}
+    store = trial_store(spark, data_dir)
+    with store.change() as change:
+        change.replace_all(tables)
+    return look_up_products(store, _spot_checks(tables["product_api"], tables["review_api"]))
+
+
+def _spot_checks(snapshots: DataFrame, reviews: DataFrame) -> list[str]:
+    """An unknown product, the one reviewed last, and those that each shop saw first and last."""
+    first, last = (pick("product_id", F.struct(*TIME_ORDER)) for pick in (F.min_by, F.max_by))
+    shops = snapshots.where(F.col("source_name").isin(SHOP_NAMES)).groupBy("source_name")
+    picked = shops.agg(first, last).drop("source_name").union(reviews.agg(last, last))
+    return ["no-such-product", *(one for row in picked.collect() for one in row if one is not None)]
+
+
+def store_renumber_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's old and new id, and each review's new link, when the store is renumbered."""
+    store = trial_store(spark, data_dir, SERIAL_TABLES)
+    mapping = renumber_store(store)
+    links = store.read("review_api").selectExpr("id as new_id", "product_snapshot_id")
+    reviews = mapping.where("table_name = 'review_api'").join(links, "new_id")
+    return mapping.where("table_name != 'review_api'").unionByName(reviews, allowMissingColumns=True)
+
+
+def listing_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each listing when missing and outdated addresses are mended from cards."""
+    store = trial_store(spark, data_dir, ["listing_api"])
+    outcomes = repair_listings(store, read_for_parsing(spark, data_dir, "listing_pages"))
+    listings = _with_names(store.read("listing_api").drop("fetch_id"))
+    return listings.join(outcomes, "listing_id").select(
+        "listing_id", "product_id", "outcome", "fetch_id", "product_url", "name", "brand_name"
+    )
+
+
 def _all_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_one_batch(brand_names(read_table(spark, data_dir, "brand_lines")))
 

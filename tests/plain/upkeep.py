@@ -1,10 +1,11 @@
-"""The export, the rating merge and the curation of snapshots, row by row."""
+"""The export, merges, lookups and repairs of the store, row by row."""
 
 import re
 from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 
+from tests.plain.extraction import cards_of
 from tests.plain.values import amount, digits, field, good, identity, in_time_order, parse
 
 _NATURAL_KEYS = {
@@ -120,3 +121,69 @@ def snapshot_curation_job(tables):
             market_price=amount(market / 100 if mended and market else market),
             labels_mended=mended,
         )
+
+
+def products_looked_up(tables, product_ids):
+    def change(row, before, name):
+        return None if None in (row.get(name), before.get(name)) else row[name] - before[name]
+
+    for product_id in set(product_ids):
+        snapshots, listings, reviews = (
+            [row for row in in_time_order(tables[table]) if row["product_id"] == product_id]
+            for table in ("product_api", "listing_api", "review_api")
+        )
+        steps = list(enumerate(zip(snapshots, [{}, *snapshots]), 1)) or [(0, ({}, {}))]
+        for number, (row, before) in steps:
+            yield dict(
+                {name: row.get(name) for name in ("created_at", "price", "bought")},
+                product_id=product_id,
+                snapshot_no=number,
+                snapshot_id=row.get("id"),
+                price_change=change(row, before, "price"),
+                bought_change=change(row, before, "bought"),
+                latest_snapshot_id=snapshots[-1]["id"] if snapshots else None,
+                listing_id=min((listing["listing_id"] for listing in listings), default=None),
+                latest_page=max([0, *(review["pages"] for review in reviews)]),
+            )
+
+
+def product_lookup_job(tables):
+    rows = in_time_order(tables["review_api"])[-1:]
+    for shop in ("site_a", "site_b"):
+        own = [row for row in in_time_order(tables["product_api"]) if row["source_name"] == shop]
+        rows += own[:1] + own[-1:]
+    return products_looked_up(tables, ["no-such-product", *(row["product_id"] for row in rows)])
+
+
+def store_renumber_job(tables):
+    snapshots = {}
+    for table in ("home_api", "listing_api", "product_api", "review_api"):
+        rows = {next(iter(row.values())): row for row in tables[table]}
+        for new_id, old_id in enumerate(sorted(rows), 1):
+            link = None
+            if table == "product_api":
+                snapshots[old_id] = new_id
+            elif table == "review_api":
+                link = snapshots.get(rows[old_id]["product_snapshot_id"], 0)
+            yield dict(table_name=table, old_id=old_id, new_id=new_id, product_snapshot_id=link)
+
+
+def listing_repair_job(tables):
+    pages = [row for shop in ("site_a", "site_b") for row in good(tables["listing_pages"], shop)]
+    latest = {
+        (page["source_name"], str(card["id"])): (page["fetched_at"], card)
+        for page in sorted(pages, key=lambda row: (row["fetched_at"], row["fetch_id"]))
+        for card in cards_of(page)
+        if card["id"] is not None
+    }
+    for row in tables["listing_api"]:
+        document = parse(row["data"])
+        names = dict(name=field(document, "name", str), brand_name=field(document, "brand.name", str))
+        fetched_at, card = latest.get((row["source_name"], row["product_id"]), (None, None))
+        url = field(document, "url", str)
+        if card is None or fetched_at < row["created_at"]:
+            yield dict(row, **names, outcome="unseen", fetch_id=None)
+        elif url == card["url"]:
+            yield dict(row, **names, outcome="kept", fetch_id=card["fetch_id"])
+        else:
+            yield dict(row | card, product_url=card["url"], outcome="moved" if url else "filled")

@@ -33,6 +33,9 @@ def test_a_week_of_commands(spark, run, awkward_dir, tmp_path):
     assert "seen_rows" in run("apply-calls", *store, *data)
     assert "kept_count" in run("cleanup", *store)
     assert "requested" in run("delete-sessions", *store)
+    assert "filled" in run("repair-listings", *store, *data)
+    assert "changed_ids" in run("renumber", *store)
+    assert "latest_snapshot_id" in run("lookup", "1", "unknown", *store)
     run("compact", *store)
     assert all(
         len(folders) == 1

@@ -20,7 +20,7 @@ PLAIN = {
     if hasattr(module, name)
 }
 
-# New ids are free to have gaps: the column, and the table whose ids they have to exceed.
+# New ids: the column, and the table whose ids they continue.
 NEW_IDS = {
     "home_insert_if_new": ("home_id", "home_api"),
     "listing_insert_if_new": ("listing_id", "listing_api"),
@@ -70,13 +70,23 @@ class TestExactAnswers:
             column, table = NEW_IDS[name]
             ids = [max((row[column] for row in tables[table]), default=0)]
             ids += [row_id for _, row_id in tuples(result, "call_id", column)]
-            assert ids == sorted(set(ids))
+            assert ids == list(range(ids[0], ids[0] + len(ids)))
             result = result.drop(column)
         assert_same_rows(result.drop("data_hash"), PLAIN[name](tables))
 
 
 @pytest.mark.parametrize(
-    "name", ["first_load_job", "store_write_job", "store_cleanup_job", "latest_snapshots"]
+    "name",
+    [
+        "first_load_job",
+        "store_write_job",
+        "store_cleanup_job",
+        "latest_snapshots",
+        "snapshot_curation_job",
+        "product_lookup_job",
+        "store_renumber_job",
+        "listing_repair_job",
+    ],
 )
 def test_agrees_when_nothing_can_be_broadcast(spark, awkward_dir, setting, name):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
