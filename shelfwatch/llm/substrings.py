@@ -32,7 +32,8 @@ from shelfwatch.llm.arrays import (
     run_bounds,
 )
 from shelfwatch.llm.corpus import document_key
-from shelfwatch.operators.joins import lookup_join
+from shelfwatch.operators.joins import lookup_join, sparse_left_join
+from shelfwatch.operators.sieve import Sieve
 from shelfwatch.runtime import configure, materialize, tidy
 
 _WORD = r"[^\x20\x09-\x0D]++"
@@ -85,7 +86,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Returns, for every row, repeated ones too: ``doc_id``, the ``text`` that is left, its former
     ``n_words``, ``n_removed`` and the ``spans``. Other columns are dropped. In a cut text each word
-    keeps the white space after it; any other stays as it is, but null becomes empty.
+    keeps the white space after it; any other stays as it is, but null becomes empty. Only texts
+    with a span are shuffled.
     """
     pieces = F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0)
     between_spans = """pieces -> array_join(flatten(zip_with(
@@ -93,8 +95,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         (start, end) -> slice(pieces, start + 1, end - start))), '')"""
     left = F.call_function("transform", F.array(pieces), F.expr(between_spans))[0]
     return (
-        _keyed(docs)
-        .join(spans, _DOCUMENT, "left")
+        sparse_left_join(_keyed(docs), spans, _DOCUMENT)
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select(
             "doc_id",
@@ -145,8 +146,11 @@ def _super_kmers(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     pack = f"""words -> transform(runs, run -> struct(
         run, array_join(slice(words, run.start + 1, run.windows + {window - 1}), ' ') as packed))"""
     packed = F.call_function("transform", F.array(words_of("text")), F.expr(pack))[0]
+    runs = materialize(runs)
     return (
-        docs.join(materialize(runs), _DOCUMENT)
+        Sieve.of(runs.select(*_DOCUMENT))
+        .passing(docs)
+        .join(runs.hint("merge"), _DOCUMENT)
         .dropDuplicates(_DOCUMENT)
         .select(*_DOCUMENT, F.inline(packed))
         .select(*_DOCUMENT, "run.*", "packed")
