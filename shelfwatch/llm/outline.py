@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -18,10 +19,12 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_DIGITS = re.compile("[0-9]+")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_LANDMARKS = HEADINGS | {"article", "main"}
+PROSE = HEADINGS | {"p", "li", "dd", "dt", "blockquote", "pre"}
+EXHIBITS = frozenset({"blockquote", "figure", "pre", "table"})
+_LANDMARKS = HEADINGS | EXHIBITS | {"article", "main"}
 # The elements of HTML that begin and end a block of text.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
@@ -39,25 +42,25 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, roles, and parts of classes and ids by which pages mark what surrounds an article.
+# The tags and ARIA roles of what surrounds an article, and the classes that mean an advert.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer header masthead menu nav"
-    " navbar navigation newsletter notice popup promo related replies reply share sidebar social"
-    " sponsor sponsored subscribe".split()
-)
-_ARTICLE_NAMES = frozenset("article content entry post story".split())
-# Names that say what an element has or what a post is about, and not what it is.
-_FEATURE_NAME = re.compile(r"(?<![A-Za-z])(?:has|no|with|without)[-_A-Z][\w-]*")
-_TOPIC_NAME = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]*")
+_FURNITURE_ROLES = frozenset("banner complementary contentinfo dialog menu navigation".split())
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts".split())
+
+
+class Labels(NamedTuple):
+    """What a start tag's attributes say of its element."""
+
+    classes: frozenset[str]
+    id: str
+    is_furniture: bool
 
 
 @dataclass(slots=True)
 class Element:
     """A subtree with ``blocks[first:end]``. Its digest covers its place, tags and texts.
 
-    ``holds`` names the headings, articles and main elements inside it.
+    ``holds`` names the headings, exhibits, articles and main elements inside it.
     """
 
     tag: str
@@ -68,14 +71,30 @@ class Element:
     digest: int = 0
     holds: frozenset[str] = frozenset()
 
+    @property
+    def labels(self) -> Labels:
+        return _labels(self.attributes)
+
     @property
     def is_furniture(self) -> bool:
-        return _is_furniture(self.tag, self.attributes)
+        """Whether it is hidden, or its tag or role says that it is no main text."""
+        if self.tag in _FURNITURE_TAGS:
+            return True
+        return self.labels.is_furniture and self.tag not in ("body", "main")
+
+    @property
+    def shape(self) -> int:
+        """A hash of its place, classes and id, less any numbers in them, and not of its text."""
+        names = " ".join([self.labels.id, *sorted(self.labels.classes)])
+        return xxh3_64_intdigest(f"<{_DIGITS.sub('', names)}>", self.place) >> 1
 
 
 @dataclass
 class Outline:
-    """A page's blocks, which of them are nothing but links, and its block elements in order."""
+    """A page's blocks, which of them are nothing but links, and its elements in order.
+
+    Those are the block elements, and inline ones with a class or id that are a block on their own.
+    """
 
     blocks: list[str] = field(default_factory=list)
     only_links: list[bool] = field(default_factory=list)
@@ -108,12 +127,16 @@ class _Reader:
         # An inline element that is furniture, such as a button, and those of its name inside it.
         # It may hold blocks, and ends at the latest with the element in which it began.
         self._muted, self._muted_in = [], None
+        # The labelled inline element with which the block began, and how many of its name are open.
+        self._wrapper, self._wrapper_depth = None, 0
 
     def text(self, raw: str) -> None:
         if not self._muted:
             self._texts.append(text := unescape(raw))
             if self._only_links and not self._in_link:
                 self._only_links = not any(map(str.isalnum, text))
+            if self._wrapper and not self._wrapper_depth and text.strip():
+                self._wrapper = None
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -132,6 +155,7 @@ class _Reader:
             self._in_link |= tag == "a"
             if not attributes.endswith("/"):
                 self._mute_furniture(tag, attributes)
+                self._note_wrapper(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -143,6 +167,8 @@ class _Reader:
             self._in_link &= tag != "a"
             if self._muted and tag == self._muted[0]:
                 self._muted.pop()
+            if self._wrapper_depth and tag == self._wrapper[0]:
+                self._wrapper_depth -= 1
 
     def finish(self) -> Outline:
         self._end_block()
@@ -152,20 +178,39 @@ class _Reader:
         return self._outline
 
     def _mute_furniture(self, tag: str, attributes: str) -> None:
-        """In a code listing only the tag counts, since classes there name the syntax."""
+        """An inline element may stand in a sentence, so no class but an advert's counts."""
         if self._muted:
             if tag == self._muted[0]:
                 self._muted.append(tag)
-        elif _is_furniture(tag, "" if self._open_tags["pre"] else attributes):
+            return
+        labels = _labels(attributes)
+        if tag in _FURNITURE_TAGS or labels.is_furniture or labels.classes & ADVERT_NAMES:
             self._muted, self._muted_in = [tag], self._open[-1]
 
+    def _note_wrapper(self, tag: str, attributes: str) -> None:
+        if self._wrapper_depth:
+            self._wrapper_depth += tag == self._wrapper[0]
+        elif self._open[-1].tag not in PROSE and not any(map(str.strip, reversed(self._texts))):
+            if _labels(attributes).classes or _labels(attributes).id:
+                self._wrapper, self._wrapper_depth = (tag, attributes), 1
+            self._texts = []
+
     def _end_block(self) -> None:
         if self._texts:
             if block := " ".join("".join(self._texts).split()):
-                self._outline.blocks.append(block)
-                self._outline.only_links.append(self._only_links and any(map(str.isalnum, block)))
-                self._open[-1].digest = xxh3_64_intdigest(block, self._open[-1].digest)
+                self._add_block(block)
             self._texts, self._only_links = [], True
+        self._wrapper, self._wrapper_depth = None, 0
+
+    def _add_block(self, block: str) -> None:
+        parent, number = self._open[-1], len(self._outline.blocks)
+        self._outline.blocks.append(block)
+        self._outline.only_links.append(self._only_links and any(map(str.isalnum, block)))
+        parent.digest = xxh3_64_intdigest(block, parent.digest)
+        if self._wrapper:
+            place = xxh3_64_intdigest(self._wrapper[0], parent.place)
+            digest = xxh3_64_intdigest(block, place) >> 1
+            self._outline.elements.append(Element(*self._wrapper, place, number, number + 1, digest))
 
     def _close(self) -> str:
         element = self._open.pop()
@@ -182,22 +227,11 @@ class _Reader:
 
 
 @lru_cache(maxsize=4096)
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in _FURNITURE_TAGS:
-        return True
-    if tag in ("body", "main"):
-        return False
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
-    # A heading's id usually repeats its words, which say nothing about its role.
-    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    label = _FEATURE_NAME.sub("", " ".join(values.get(name, "") for name in naming))
-    names = _name_parts(label)
-    if tag == "article" or names & _ARTICLE_NAMES:
-        names = _name_parts(_TOPIC_NAME.sub("", label)) - {"header"}
-    return not names.isdisjoint(_FURNITURE_NAMES)
-
-
-def _name_parts(label: str) -> set[str]:
-    return {part.lower() for part in _NAME_PART.findall(label)}
+def _labels(attributes: str) -> Labels:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return Labels(
+        frozenset(values.get("class", "").split()),
+        values.get("id", ""),
+        is_hidden or not _FURNITURE_ROLES.isdisjoint(values.get("role", "").lower().split()),
+    )

@@ -1,226 +1,178 @@
 """Extract the main text of web pages by removing their site's template.
 
-Every block element's subtree is hashed, the hashes are counted per host, and those that recur on
-many of the host's pages are deleted. Counting cannot find what differs on every page, such as
-reader comments, nor anything on a host with a single page. So what a page itself marks as
-furniture goes too, and of the rest its article is taken.
+Every element's subtree is hashed, the hashes are counted per host, and those that recur in many of
+the host's articles are deleted. A box whose text changes from page to page, like reader comments,
+is counted by its shape: it goes if that recurs, and mostly stands beside the story. Pages that
+share most of their text count as one article, so no story becomes a template by being refetched.
+
+Counting finds nothing on a host with few pages. So what a page itself marks as furniture goes too,
+and of the rest its article is taken.
 """
 
-import re
-from collections import Counter
 from dataclasses import dataclass
-from itertools import accumulate, compress, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfwatch.llm.arrays import map_slices
+from shelfwatch.llm.arrays import bounds_of, map_slices
+from shelfwatch.llm.article import Selection
+from shelfwatch.llm.chosen_path import TOKENS, set_tokens
 from shelfwatch.llm.corpus import url_host
-from shelfwatch.llm.outline import HEADINGS, Element, Outline, read_outline
+from shelfwatch.llm.outline import Element, Outline, read_outline
+from shelfwatch.llm.shingles import ngram_sets
 from shelfwatch.operators.joins import has_few_rows, lookup_join
-from shelfwatch.runtime import configure, materialize
+from shelfwatch.runtime import configure, materialize, tidy
 
-_PROSE = HEADINGS | {"p", "li", "dd", "dt", "blockquote", "pre"}
 _CELLS = ("td", "th", "tr")
-# Headings with which a box says that it is no part of the article.
-_BOX_HEADING = re.compile(
-    r"(?i)(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)"
-    r"|related (articles|posts|stories)|advertisement"
+
+# Versions of an article are sought among the pages with which it shares one of so many min-hashes.
+_VERSION_KEYS = 6
+_SHINGLE_WORDS = 3
+# The Jaccard similarity of two versions with the same headline, and with different ones.
+_REVISED, _RETITLED = 0.4, 0.85
+
+_LISTING = (
+    "host string, page struct<key: long, headline: long, sketch: array<long>>, keys array<int>, "
+    "subtrees array<struct<digest: long, is_shape: boolean, is_prose: boolean>>"
 )
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's distinct pages a subtree has to occur to be part of its template.
+    """In how many of a host's articles a subtree has to occur to be part of its template.
 
     Boxes often rotate or belong to one section of a site, so a small ``box_share`` will do.
     Articles quote each other, so what looks like part of one needs more than ``prose_share``.
     """
 
-    pages: int = 3
+    articles: int = 3
     box_share: float = 0.02
     prose_share: float = 0.6
 
 
+@tidy
 def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """The subtrees that recur on a host: ``host``, ``digest`` and the ``pages`` that have it.
+    """What recurs on a host: ``host``, ``digest``, ``is_shape`` and the ``articles`` that have it.
 
-    Pages that differ in their furniture alone count once, so an article doesn't become a template
-    by being copied. Pages without a host have no template. As a subtree needs a share of the pages,
-    a host's list is at most ``1 / box_share`` times as long as that of its average page.
+    Repeated rows, copies and versions of a page are one article. Pages without a host or without
+    text have no part in a template, long ones are read whole, and an empty table has none. As a
+    subtree needs a share of the articles, a host's list is at most ``1 / box_share`` times as long
+    as that of its average article.
     """
-    hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("host != ''")
-    schema = "host string, content long, subtrees array<struct<digest: long, is_prose: boolean>>"
-    distinct = materialize(
-        map_slices(hosted, _list_subtrees, schema, "html")
-        .where("size(subtrees) > 0")
-        .groupBy("host", "content")
-        .agg(F.min("subtrees").alias("subtrees"))
-    )
+    configure(pages.sparkSession)
+    hosted = _readable(pages).where("host != ''").select("host", "html")
+    listed = materialize(map_slices(hosted, _list_subtrees, _LISTING, "html"))
+    listed = listed.where("size(subtrees) > 0")
+    articles = materialize(_articles(listed))
     recurring = (
-        distinct.select("host", F.inline("subtrees"))
-        .groupBy("host", "digest")
-        .agg(F.count("*").alias("pages"), F.bool_and("is_prose").alias("is_prose"))
-        .where(F.col("pages") >= recurrence.pages)
+        listed.select("host", "page.key", "subtrees")
+        .join(articles, ["host", "key"])
+        .select("host", "article", F.inline("subtrees"))
+        .groupBy("host", "digest", "is_shape", "article")
+        .agg(F.bool_and("is_prose").alias("is_prose"))
+        .groupBy("host", "digest", "is_shape")
+        .agg(F.count("*").alias("articles"), F.count_if("is_prose").alias("as_prose"))
+        .where(F.col("articles") >= recurrence.articles)
+        .where("not is_shape or 2 * as_prose < articles")
     )
-    share = F.when(F.col("is_prose"), recurrence.prose_share).otherwise(recurrence.box_share)
+    is_prose = F.col("as_prose") == F.col("articles")
+    share = F.when(is_prose, recurrence.prose_share).otherwise(recurrence.box_share)
+    totals = articles.groupBy("host").agg(F.countDistinct("article").alias("total"))
     return (
-        lookup_join(recurring, distinct.groupBy("host").count(), ["host"])
-        .where(F.col("pages") > share * F.col("count"))
-        .select("host", "digest", "pages")
+        lookup_join(recurring, totals, ["host"])
+        .where(F.col("articles") > share * F.col("total"))
+        .select("host", "digest", "is_shape", "articles")
     )
 
 
 def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each page's main text, after deleting the ``templates`` of its host.
+    """Each page's main text, after deleting the ``templates`` of its host, a written table.
 
-    Returns, for every row: ``page_id``, ``url``, ``text``, ``n_chars`` and ``template_blocks``, the
-    blocks that lay in a template. Character references are decoded, white space within a block
-    becomes one space, and blocks are joined by line feeds. A page that is null or has no main text
-    gives an empty text.
+    Returns, for every row, repeated ones too: ``page_id``, ``url``, ``text``, ``n_chars`` and
+    ``template_blocks``, the blocks that lay in a template. Other columns are dropped. Character
+    references are decoded, white space within a block becomes one space, and blocks are joined by
+    line feeds. A page that is null or has no main text gives an empty text, and one of any length is
+    read whole. Bytes that are no UTF-8 become U+FFFD. An empty table gives no rows.
     """
     configure(pages.sparkSession)
-    templates = materialize(templates.select("host", "digest"))
     by_host = templates.groupBy("host").agg(F.collect_list("digest").alias("template"))
-    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     if has_few_rows(templates):
-        rows = rows.join(F.broadcast(by_host), "host", "left")
+        rows = _readable(pages, "page_id").join(F.broadcast(by_host), "host", "left")
     else:
-        rows = lookup_join(rows, by_host, ["host"], "left")
+        rows = lookup_join(_readable(pages, "page_id"), by_host, ["host"], "left")
     schema = "page_id long, url string, text string, n_chars long, template_blocks long"
     return map_slices(rows, _extract, schema, "html")
 
 
-class _Selection:
-    """The blocks of a page that are still taken for its main text; at first, all but furniture."""
-
-    def __init__(self, page: Outline):
-        self._page = page
-        self.kept = [True] * len(page.blocks)
-        self._measure()
-        furniture = [element for element in page.elements if element.is_furniture]
-        furniture += [
-            box
-            for box, heading in pairwise(page.elements)
-            if heading.tag in HEADINGS
-            and heading.first == box.first
-            and _BOX_HEADING.fullmatch(page.blocks[box.first])
-        ]
-        self.remove(self._without_frames(furniture))
-
-    def remove(self, elements: list[Element]) -> int:
-        """Drop the elements' blocks, and say how many they hold."""
-        inside = self._inside(elements)
-        self._keep([not flag for flag in inside])
-        return sum(inside)
-
-    def narrow_to_article(self) -> None:
-        """Keep what is marked as the article, or else the text around the headline, less menus."""
-        articles = self._tagged("article")
-        marked = [each for each in articles if self._has_headline(each)]
-        if not marked and self._is_most(sum(map(self._size, articles))):
-            marked = [*articles, *self._tagged("h1")]
-        if marked:
-            self._keep(self._inside(marked))
-            return
-        if mains := self._tagged("main"):
-            self._keep(self._inside(mains))
-        headlines = self._inside(self._tagged("h1"))
-        self._keep([own or not menu for own, menu in zip(headlines, self._page.only_links)])
-        around = [
-            element
-            for element in self._page.elements
-            if element.end - element.first > 1
-            and self._has_headline(element)
-            and self._is_most(self._size(element))
-        ]
-        if around:
-            self._keep(self._inside(around[-1:]))
-
-    def prose(self) -> list[bool]:
-        """For each element, whether it looks like part of an article rather than like a box."""
-        in_article, by_kind = self._inside(self._tagged("article")), Counter()
-        for element in self._page.elements:
-            by_kind[element.place, element.attributes] += self._size(element)
-
-        def is_prose(element: Element) -> bool:
-            if element.tag in _PROSE or self._is_most(by_kind[element.place, element.attributes]):
-                return True
-            is_one_block = element.end - element.first == 1
-            return not element.attributes and (is_one_block or in_article[element.first])
-
-        return [self._size(element) > 0 and is_prose(element) for element in self._page.elements]
-
-    def text(self) -> str:
-        return "\n".join(compress(self._page.blocks, self.kept))
-
-    def _is_most(self, chars: int) -> bool:
-        return 2 * chars > self._chars[-1]
-
-    def _without_frames(self, furniture: list[Element]) -> list[Element]:
-        """Leave out what is marked as furniture but is the article, its header or its wrapper."""
-        in_article = self._inside(self._tagged("article", "main"))
-        article_starts = {article.first for article in self._tagged("article")}
-
-        def is_frame(element: Element) -> bool:
-            if "main" in element.holds or element.tag == "form" and "article" in element.holds:
-                return True
-            if element.tag == "header" and element.first in article_starts:
-                return "article" not in element.holds and not element.holds.isdisjoint(HEADINGS)
-            if not self._has_headline(element):
-                return False
-            if element.tag == "header":
-                return in_article[element.first]
-            return element.tag == "article" or self._is_most(self._size(element))
-
-        return [element for element in furniture if not is_frame(element)]
-
-    def _has_headline(self, element: Element) -> bool:
-        return self._headlines[element.end] > self._headlines[element.first]
-
-    def _size(self, element: Element) -> int:
-        return self._chars[element.end] - self._chars[element.first]
-
-    def _tagged(self, *tags: str) -> list[Element]:
-        return [each for each in self._page.elements if each.tag in tags and self._size(each)]
-
-    def _inside(self, elements: list[Element]) -> list[bool]:
-        steps = [0] * (len(self.kept) + 1)
-        for element in elements:
-            steps[element.first] += 1
-            steps[element.end] -= 1
-        return list(map(bool, accumulate(steps[:-1])))
-
-    def _keep(self, flags: list[bool]) -> None:
-        self.kept = list(map(min, self.kept, flags))
-        self._measure()
-
-    def _measure(self) -> None:
-        sizes = [len(block) * kept for block, kept in zip(self._page.blocks, self.kept)]
-        self._chars = [0, *accumulate(sizes)]
-        self._headlines = [0, *accumulate(self._inside(self._tagged("h1")))]
+def _readable(pages: DataFrame, *kept: str) -> DataFrame:
+    valid = pages.select(*kept, *(F.make_valid_utf8(name).alias(name) for name in ("url", "html")))
+    return valid.withColumn("host", url_host(F.col("url")))
 
 
-def _is_data_cell(element: Element, page: Outline) -> bool:
-    """Whether this is a short table cell or a row of such, which recur without being a template."""
-    places = range(element.first, element.end)
-    return element.tag in _CELLS and all(page.blocks[place].count(" ") < 3 for place in places)
+def _articles(listed: DataFrame) -> DataFrame:
+    """For each host and text, by its ``key``: the ``article``, the least key among its versions.
+
+    A page is compared with the least one that shares a min-hash with it, so never with many. Their
+    sketches have one bit of every min-hash, and differ in half of those that they don't share.
+    """
+    keyed = listed.select("host", "page", F.explode("keys").alias("token"))
+    firsts = keyed.groupBy("host", "token").agg(F.min("page").alias("first"), F.count("*").alias("n"))
+    differing = F.expr(
+        "aggregate(zip_with(page.sketch, first.sketch, (one, other) -> bit_count(one ^ other)),"
+        " 0, (sum, more) -> sum + more)"
+    )
+    least = F.when(F.expr("page.headline = first.headline"), _REVISED).otherwise(_RETITLED)
+    is_version = 1 - 2 * differing / TOKENS >= least
+    return (
+        lookup_join(keyed, firsts.where("n > 1"), ["host", "token"], "left")
+        .groupBy("host", F.col("page.key").alias("key"))
+        .agg(F.min(F.when(is_version, F.col("first")).otherwise(F.col("page")).key).alias("article"))
+    )
 
 
 def _list_subtrees(batch: pa.RecordBatch) -> dict:
-    contents, subtrees = [], []
+    texts, headlines, subtrees = [], [], []
     for page in map(read_outline, batch["html"].to_pylist()):
-        selection = _Selection(page)
-        contents.append(xxh3_64_intdigest(selection.text()) >> 1)
-        listed = {
-            element.digest: is_prose
-            for element, is_prose in zip(page.elements, selection.prose())
-            if not _is_data_cell(element, page)
-        }
-        subtrees.append(list(listed.items()))
-    return {"host": batch["host"], "content": contents, "subtrees": subtrees}
+        selection = Selection(page)
+        subtrees.append(_subtrees(page, selection))
+        selection.narrow_to_article()
+        texts.append(selection.text() or "-")
+        headlines.append(selection.headline())
+    shingles = ngram_sets(pa.array(texts, pa.large_string()), _SHINGLE_WORDS)
+    tokens = set_tokens(np.concatenate(shingles), bounds_of(list(map(len, shingles))))
+    sketches = np.packbits(tokens & 1, axis=1).view(np.int64).tolist()
+    keys = ([xxh3_64_intdigest(text) >> 1 for text in column] for column in (texts, headlines))
+    return {
+        "host": batch["host"],
+        "page": list(zip(*keys, sketches)),
+        "keys": tokens[:, :_VERSION_KEYS].tolist(),
+        "subtrees": subtrees,
+    }
+
+
+def _subtrees(page: Outline, selection: Selection) -> list[tuple[int, bool, bool]]:
+    """A page's digests and shapes, each with whether it looks like a part of the article there."""
+    digests = {
+        element.digest: is_prose
+        for element, is_prose in zip(page.elements, selection.prose())
+        if not _is_data_cell(element, page)
+    }
+    beside = set(map(id, selection.boxes_beside()))
+    within = {box.shape for box in selection.boxes if id(box) not in beside}
+    shapes = {box.shape for box in selection.boxes}
+    return [
+        *((digest, False, is_prose) for digest, is_prose in digests.items()),
+        *((shape, True, shape in within) for shape in shapes),
+    ]
+
+
+def _is_data_cell(element: Element, page: Outline) -> bool:
+    """Whether this is a short table cell or a row of such, which recur without being a template."""
+    places = range(element.first, element.end)
+    return element.tag in _CELLS and all(page.blocks[place].count(" ") < 3 for place in places)
 
 
 def _extract(batch: pa.RecordBatch) -> dict:
@@ -228,12 +180,15 @@ def _extract(batch: pa.RecordBatch) -> dict:
     for row, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
         if host not in templates:
             templates[host] = set(batch["template"][row].as_py() or ())
-        page = read_outline(html)
-        selection = _Selection(page)
-        recurring = [element for element in page.elements if element.digest in templates[host]]
-        removed.append(selection.remove(recurring))
+        page, template = read_outline(html), templates[host]
+        selection = Selection(page)
+        selection.remove(recurring := [each for each in page.elements if each.digest in template])
+        recurring += selection.remove_beside_story(
+            [box for box in selection.boxes if box.shape in template]
+        )
         selection.narrow_to_article()
         texts.append(selection.text())
+        removed.append(sum(selection.inside(recurring)))
     return {
         "page_id": batch["page_id"],
         "url": batch["url"],

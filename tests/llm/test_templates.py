@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -7,7 +9,8 @@ from shelfwatch.llm.queries import page_texts
 from shelfwatch.llm.templates import extract_text, find_templates
 from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING
 from tests.helpers import frame, tuples
-from tests.llm.corpora import prose, table_rows, with_clashes
+from tests.llm.corpora import prose, table_rows, with_clashes, with_invalid_bytes
+from tests.plain.markup import Page
 
 # Made-up pages, each the only one of its host, and their main texts.
 SINGLE_PAGES = [
@@ -40,16 +43,52 @@ SINGLE_PAGES = [
     ("<article><header><h2>Title</h2></header><p>Body</p></article>", "Title\nBody"),
     ("<pre><button>Copy</button>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
     ("<div><a class='ad'><div>Buy</div><p>now</p></a><p>Story<b class=ad>Buy<p>End", "Story\nEnd"),
+    ("<div class='content-sidebar-wrap'><article><h2>T</h2><p>Story</p></article></div>", "T\nStory"),
+    ("<div class='content-sidebar-wrap'><p>The story</p></div><div>©</div>", "The story\n©"),
+    ("<div class='wrap sidebar'><article><p>The story</p></article></div><p>©</p>", "The story"),
+    ("<h1>T</h1><p>Lead</p><div class='content-sidebar-wrap'><p>The story", "T\nLead\nThe story"),
+    ("<p>Story</p><div class=comments><p>A reader writes at far greater length</p>", "Story"),
+    (
+        "<article><h1>T</h1><p>A long introduction</p><section id='social-impact'><p>One</section>"
+        "<section id='related-work'><p>Two</section><div class='share-of-voice'>Three</div>"
+        "<div id=cookies><h3>Cookies</h3><p>Four</div></article>",
+        "T\nA long introduction\nOne\nTwo\nThree\nCookies\nFour",
+    ),
+    (
+        "<main><h1>T</h1><p>A long introduction</p><div class='related-work'><h2>Past</h2>One</div>"
+        "<section id='social-impact'>Two</section><div class='share-buttons'>Tell all</div></main>",
+        "T\nA long introduction\nPast\nOne\nTwo",
+    ),
+    ("<p>closed at <span class='share-price'>41</span> <i class=notice>today", "closed at 41 today"),
+    ("<table><tr class=header><td>Name<tr><td>Ann<tr class=footer><td>Sum</table>", "Name\nAnn\nSum"),
+    ("<p>a broken � byte", "a broken � byte"),
     ("<div>" * 5000 + "deep" + "</div>" * 4000, "deep"),
     ("<p>line</p>" * 50_000, "\n".join(["line"] * 50_000)),
 ]
 
 
-def extracted(spark, rows):
+def pages_of(spark, rows):
     pages = with_clashes(frame(spark, "page_id long, url string, html string", rows))
+    return with_invalid_bytes(with_invalid_bytes(pages, "html"), "url")
+
+
+def extracted(spark, rows):
+    pages = pages_of(spark, rows)
     return extract_text(pages, find_templates(pages))
 
 
+def assert_texts(spark, hosts):
+    """Each of the made-up hosts is a list of pages, each with the blocks that should be left."""
+    cases = [(host, *case) for host, own in enumerate(hosts) for case in own]
+    rows = [(no, f"http://h{host}.example/�", page) for no, (host, page, _) in enumerate(cases)]
+    wanted = [(no, "\n".join(blocks)) for no, (_, _, blocks) in enumerate(cases)]
+    assert tuples(extracted(spark, rows), "page_id", "text") == wanted
+
+
+def filled(layout, *blocks):
+    return layout.format(*blocks), blocks
+
+
 def unmarked_page(no, paragraphs):
     """A made-up layout in which only recurrence tells the template from the article."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
@@ -99,6 +138,66 @@ def test_a_copied_article_is_no_template(spark):
     assert tuples(extracted(spark, rows), "text") == [("one story",)] * 9
 
 
+def test_versions_of_a_story_are_one_article(spark):
+    story, in_two_boxes = [prose(-1, 40), prose(-2, 30)], "<div class=a>{}</div><div class=b>{}</div>"
+
+    def versions(layout):
+        return [filled(layout, "Title", f"Updated at {hour}", *story) for hour in range(3)]
+
+    others = [filled(in_two_boxes, prose(no, 40), prose(no + 500, 20)) for no in range(3, 100)]
+    assert_texts(
+        spark,
+        [
+            versions("<article><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p></article>"),
+            versions("<h1>{}</h1><div>{}</div>" + in_two_boxes) + others,
+            [filled("<h1>{}</h1><p>{}<p>{}", f"Title {no}", *story) for no in range(4)],
+        ],
+    )
+
+
+def test_short_stories_in_a_long_template_are_different_articles(spark):
+    layout = f"<div class=a><p>{prose(-1, 150)}</div><h1>{{}}</h1><div class=b><p>{{}}</div>"
+    assert_texts(spark, [[filled(layout, f"Title {no}", prose(no, 30)) for no in range(2, 8)]])
+
+
+def test_boxes_whose_text_changes_go_by_their_shape(spark):
+    def page(no, story, boxes):
+        lengths = [300 if no == 0 else 12, 20, 8]
+        changing = boxes.format(*(prose(100 * no + size, size) for size in lengths))
+        return filled(story + changing, f"Title {no}", prose(no, 50), prose(no + 50, 40))
+
+    boxes = "<div id=disqus_thread>{}</div><div class=commentlist><p>{}</div><ins class=slot>{}</ins>"
+    hosts = [
+        ("<main><h1>{}</h1><p>{}</p><p>{}</p>", boxes),
+        ("<h1>{}</h1><div class=text><p>{}</p><p>{}</p></div>", boxes),
+        ("<h1>{}</h1><div class=first><p>{}</div><div class=second><p>{}</div>", ""),
+        ("<main><h1>{}</h1><p>{}</p><div class=listing><pre>{}</pre></div>", ""),
+        ("<main><h1>{}</h1><p>{}</p><section id=related-work><p>{}</section>", ""),
+        ("<article><h1>{}</h1><p>{}</p><div class=notes>{}</div>", "<div class=comments-area>{}"),
+    ]
+    cases = [[page(no, *host) for no in range(6)] for host in hosts]
+    assert_texts(spark, cases)
+
+
+def test_templates_agree_with_a_plain_count_of_subtrees_per_host(spark):
+    draw, rows, counts, sizes = random.Random(0), [], Counter(), {"a": 2, "b": 12, "c": 200}
+    for host, size in sizes.items():
+        for _ in range(size):
+            offers = "".join(f"<div class=x>Offer {draw.randrange(size)}</div>" for _ in range(2))
+            quotes = "".join(f"<p>Quote {no}</p>" for no in range(5) if draw.random() < no / 5)
+            page = f"<nav>{offers}</nav><main><p>{prose(len(rows), 40)}</p>{quotes}</main>"
+            rows += [(len(rows), f"http://{host}/", page)] * draw.randint(1, 2)
+            elements = Page(page).root.descendants()
+            counts.update({(host, element.tag, element.text()) for element in elements})
+    wanted = [
+        (host, count)
+        for (host, tag, _), count in counts.items()
+        if count >= 3 and count > (0.6 if tag == "p" else 0.02) * sizes[host]
+    ]
+    assert tuples(find_templates(pages_of(spark, rows)), "host", "articles") == sorted(wanted)
+    assert {host for host, _ in wanted} == {"b", "c"}
+
+
 def test_single_and_odd_pages(spark):
     rows = [(no, f"http://h{no}.example/", page) for no, (page, _) in enumerate(SINGLE_PAGES)]
     homeless = [(None, url, f"<p>same</p><p>{url}</p>") for url in (None, "a", "b", "c")]
