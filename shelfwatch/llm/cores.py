@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import map_groups, map_slices
+from shelfwatch.llm.arrays import bounds_of, map_groups, map_slices
 from shelfwatch.llm.corpus import with_texts
+from shelfwatch.llm.kin import least_shared
 from shelfwatch.llm.shingles import ngram_sets
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.runtime import materialize
@@ -25,10 +26,14 @@ _VOTING_ELEMENTS = 2_000_000
 
 
 class Cores(NamedTuple):
-    """The ``core`` of each bucket, by ``path``, and of each set that is in one, by ``set_id``."""
+    """Each bucket's ``core`` and ``centre``, by ``path``, and the core of each set that is in one.
+
+    The ``outliers`` are far from their core's centre, and have their ``own`` n-grams with them.
+    """
 
     of_bucket: DataFrame
     of_set: DataFrame
+    outliers: DataFrame
 
     def links(self) -> DataFrame:
         """For each set in a core: the core's least set, its ``hub``, and the rows of the others."""
@@ -60,28 +65,37 @@ def find_cores(
     )
     members = materialize(with_texts(materialize(members), docs))
     ballots = members.select(F.explode("votes_in").alias("path"), "text")
-    centres = map_groups(ballots, "path", partial(_centre, words), "path long, centre binary")
+    centres = map_groups(ballots, "path", partial(_centre, words), "path long, centre array<long>")
     centres = materialize(centres.withColumn("core", F.xxhash64("centre")))
     measured = map_slices(
         members.join(centres, "path").select("set_id", "copies", "core", "text", "centre"),
-        partial(_similarities, words),
-        "set_id long, copies long, core long, similarity double",
+        partial(_compare_with_centres, words, least_shared(threshold)),
+        "set_id long, copies long, core long, size long, similarity double, own array<long>",
+    )
+    measured = materialize(measured)
+    return Cores(
+        centres,
+        measured.where(F.col("similarity") >= (1 + threshold) / 2).select("set_id", "copies", "core"),
+        measured.where("size(own) > 0").select("set_id", "core", "size", "own"),
     )
-    inside = measured.where(F.col("similarity") >= (1 + threshold) / 2).drop("similarity")
-    return Cores(centres.select("path", "core"), materialize(inside))
 
 
 def _centre(words: int, voters: list[dict]) -> list[dict]:
     sets = ngram_sets(pa.array([voter["text"] for voter in voters], pa.large_string()), words)
     ngrams, votes = np.unique_counts(np.concatenate(sets))
-    return [{"path": voters[0]["path"], "centre": ngrams[2 * votes > len(voters)].tobytes()}]
-
-
-def _similarities(words: int, batch: pa.RecordBatch) -> dict:
-    similarities = []
-    for own, packed in zip(ngram_sets(batch["text"], words), batch["centre"].to_pylist()):
-        centre = np.frombuffer(packed, np.uint64)
-        shared = len(np.intersect1d(own, centre, assume_unique=True))
-        similarities.append(shared / (len(own) + len(centre) - shared))
-    kept = {name: batch[name] for name in ("set_id", "copies", "core")}
-    return kept | {"similarity": similarities}
+    return [{"path": voters[0]["path"], "centre": ngrams[2 * votes > len(voters)].view(np.int64)}]
+
+
+def _compare_with_centres(words: int, remote_below: float, batch: pa.RecordBatch) -> dict:
+    sizes, similarities, own = [], [], []
+    for ngrams, centre in zip(ngram_sets(batch["text"], words), batch["centre"]):
+        outside = np.setdiff1d(ngrams.view(np.int64), centre.values.to_numpy(), assume_unique=True)
+        shared = len(ngrams) - len(outside)
+        sizes.append(len(ngrams))
+        similarities.append(shared / (len(outside) + len(centre)))
+        own.append(outside if shared < remote_below * len(ngrams) else outside[:0])
+    return {name: batch[name] for name in ("set_id", "copies", "core")} | {
+        "size": sizes,
+        "similarity": similarities,
+        "own": pa.ListArray.from_arrays(bounds_of(list(map(len, own))), np.concatenate(own)),
+    }

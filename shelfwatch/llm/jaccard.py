@@ -4,7 +4,8 @@ Documents with equal n-gram sets are first reduced to one set. Chosen paths then
 into common buckets, which are searched by brute force in tiles of bounded size: once on short
 sketches, to learn whose texts are needed, and once on the n-grams themselves. A pair belongs to the
 first bucket that its sets share, so it counts once. A tile reports one row for each linked set and
-never its pairs. In a bucket that is too large for one tile, the pairs within its core are skipped.
+never its pairs. In a bucket that is too large for one tile, the pairs within its core are skipped
+as surely linked, and those of its remote sets are left to the small buckets of their kin.
 """
 
 from functools import partial
@@ -18,15 +19,20 @@ from shelfwatch.llm.arrays import binary_array, bounds_of, map_groups, map_slice
 from shelfwatch.llm.chosen_path import TOKENS, final_buckets, least_agreement, set_tokens
 from shelfwatch.llm.cores import Cores, find_cores
 from shelfwatch.llm.corpus import document_key, only_documents, with_texts, without_documents
+from shelfwatch.llm.kin import find_kin
 from shelfwatch.llm.shingles import ngram_sets, overlaps
 from shelfwatch.operators.components import component_roots
-from shelfwatch.operators.joins import lookup_join
+from shelfwatch.operators.joins import lookup_join, with_match
 from shelfwatch.runtime import configure, materialize, tidy
 
 # One side of a tile holds about this many n-grams at most.
 _BLOCK_ELEMENTS = 1_000_000
 _SKETCHES_AT_ONCE = 32
 
+_FRINGE, _CORE, _REMOTE = _KINDS = range(3)
+_SEAT = ["is_sampled", "path", "block", "meets", "skip_from", "skipped"]
+_ONLY_BLOCK = ["true as is_sampled", "0L as block", "1L as meets", "0L as skip_from", "0L as skipped"]
+
 _SIGNATURES = "doc_id long, doc_key long, set_id long, size long, tokens array<int>, sketch binary"
 
 
@@ -47,8 +53,9 @@ def similarity_classes(
     Every link is verified on the n-grams, which are compared by 64-bit hashes. A pair exactly at
     the threshold is found with probability ``recall``, and more similar pairs more surely. Words
     are the runs between ASCII white space, with A to Z lower-cased. A text of fewer words is one
-    n-gram. A text that is null or has no word is linked to nothing. Repeated rows are copies of
-    each other, and a null id ranks last.
+    n-gram, and one of any length is compared whole. A text that is null or has no word is linked to
+    nothing. Repeated rows are copies of each other, and a null id ranks last. Other columns are
+    dropped, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1).")
@@ -68,8 +75,9 @@ def similarity_classes(
     buckets = final_buckets(sets, threshold, recall, bucket_size)
     is_crowded = (F.col("members") > bucket_size) | (F.col("elements") > _BLOCK_ELEMENTS)
     cores = find_cores(buckets.where(is_crowded), sets, docs, threshold, words)
-    seats = _seats_in_blocks(buckets.where(is_crowded), cores, bucket_size).unionByName(
-        buckets.where(~is_crowded).selectExpr("set_id", "path", "0L as block", "1L as meets")
+    crowded = materialize(_with_kinds(buckets.where(is_crowded), cores, threshold))
+    seats = _seats_in_blocks(crowded, bucket_size).unionByName(
+        buckets.where(~is_crowded).selectExpr("set_id", "path", *_ONLY_BLOCK)
     )
     agreement = least_agreement(threshold, recall)
     links = _links(_tiles(seats, sets, cores), docs, threshold, words, agreement)
@@ -122,45 +130,66 @@ def _signatures(words: int, batch: pa.RecordBatch) -> dict:
     }
 
 
-def _seats_in_blocks(buckets: DataFrame, cores: Cores, block_size: int) -> DataFrame:
-    """Put each member of a bucket into a ``block``, which ``meets`` so many of its first blocks.
+def _with_kinds(crowded: DataFrame, cores: Cores, threshold: float) -> DataFrame:
+    """The members of crowded buckets, each with its ``kind`` there, and those of the kin buckets."""
+    members = (
+        crowded.join(cores.of_set, "set_id", "left")
+        .join(cores.of_bucket.selectExpr("path", "core as own_core"), "path", "left")
+        .withColumn("kind", F.when(F.col("core") == F.col("own_core"), _CORE).otherwise(_FRINGE))
+        .selectExpr("set_id", "size", "path", "kind", "true as is_sampled")
+    )
+    if cores.outliers.isEmpty():
+        return members
+    kin = find_kin(cores.outliers, cores.of_bucket, threshold)
+    return (
+        with_match(members, kin.remote, "is_remote")
+        .withColumn("kind", F.when(F.col("is_remote"), _REMOTE).otherwise(F.col("kind")))
+        .drop("is_remote")
+        .unionByName(kin.buckets.withColumns({"kind": F.lit(_FRINGE), "is_sampled": F.lit(False)}))
+    )
+
+
+def _seats_in_blocks(marked: DataFrame, block_size: int) -> DataFrame:
+    """Put each member of a bucket into a ``block``, which ``meets`` so many of the bucket's blocks.
 
-    The blocks of the bucket's fringe come first and meet all. Those of its core meet only them.
+    The blocks of the bucket's fringe come first and meet all. Then come those of its core and of its
+    remote sets. These skip their own kind, the ``skipped`` blocks from ``skip_from`` on.
     """
 
     def blocks_for(chosen: Column) -> Column:
         load = F.greatest(F.lit(1 / block_size), F.col("size") / _BLOCK_ELEMENTS)
         return F.ceil(F.sum(F.when(chosen, load).otherwise(0).cast("decimal(20,9)"))).cast("long")
 
-    marked = materialize(
-        buckets.join(cores.of_set, "set_id", "left")
-        .join(cores.of_bucket.toDF("path", "own_core"), "path", "left")
-        .selectExpr("set_id", "path", "size", "(core = own_core) is true as in_core")
-    )
-    in_core, fringe, draw = F.col("in_core"), F.col("fringe_blocks"), F.xxhash64("set_id", "path")
     counts = marked.groupBy("path").agg(
-        blocks_for(~in_core).alias("fringe_blocks"), blocks_for(in_core).alias("core_blocks")
+        F.array(*(blocks_for(F.col("kind") == kind) for kind in _KINDS)).alias("blocks")
     )
-    block = F.when(in_core, fringe + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, fringe))
-    meets = F.when(in_core, fringe).otherwise(fringe + F.col("core_blocks"))
-    return lookup_join(marked, counts, ["path"]).select(
-        "set_id", "path", block.alias("block"), meets.alias("meets")
+    return (
+        lookup_join(marked, counts, ["path"])
+        .withColumn("skip_from", F.expr("array(0, blocks[0], blocks[0] + blocks[1])[kind]"))
+        .withColumn("skipped", F.expr(f"if(kind = {_FRINGE}, 0, blocks[kind])"))
+        .withColumn("block", F.expr("skip_from + pmod(xxhash64(set_id, path), blocks[kind])"))
+        .withColumn("meets", F.expr("blocks[0] + blocks[1] + blocks[2] - skipped"))
+        .select("set_id", *_SEAT)
     )
 
 
 def _tiles(seats: DataFrame, sets: DataFrame, cores: Cores) -> DataFrame:
-    """A tile is two blocks of a bucket, or one with itself. A core counts as an earlier bucket."""
+    """A tile is two blocks of a bucket, or one with itself.
+
+    A set's core and its kin count as earlier buckets than those that it reached by sampled tokens.
+    """
     block = F.col("block")
     earlier = F.array_compact(F.array_append(F.slice("own.path", 1, "place"), F.col("core")))
     return (
         seats.groupBy("set_id")
-        .agg(F.array_sort(F.collect_list(F.struct("path", "block", "meets"))).alias("own"))
+        .agg(F.array_sort(F.collect_list(F.struct(*_SEAT))).alias("own"))
         .join(sets.select("set_id", "copies", "first.doc_key", "sketch"), "set_id")
         .join(cores.of_set.select("set_id", "core"), "set_id", "left")
         .select("*", F.posexplode("own").alias("place", "seat"))
         .select("*", "seat.*")
         .where("meets > 0")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+        .withColumn("other", F.expr("if(other < skip_from, other, other + skipped)"))
         .select(
             F.xxhash64("path", F.least(block, "other"), F.greatest(block, "other")).alias("tile"),
             (block <= F.col("other")).alias("is_left"),

@@ -65,14 +65,43 @@ def test_large_groups_chains_and_shared_passages_across_tiles(spark, setting):
     assert tuples(found, *RESULT) == brute_force(enumerate(texts))
 
 
-def test_a_tight_group_is_linked_without_searching_its_pairs(spark, monkeypatch):
-    searched, search = [], jaccard._links
+@pytest.fixture
+def searched(monkeypatch):
+    """The number of rows in the tiles of each join."""
+    counts, search = [], jaccard._links
 
     def counting(tiles, *others):
-        searched.append(tiles.count())
+        counts.append(tiles.count())
         return search(tiles, *others)
 
     monkeypatch.setattr(jaccard, "_links", counting)
+    return counts
+
+
+def test_a_long_shared_passage_causes_no_search_of_all_pairs(spark, searched):
+    def own_words(no):
+        return " ".join(f"d{no}w{place}" for place in range(40))
+
+    passage, second = prose(0, 160), prose(1, 15)
+    texts = [f"{passage} {second * (no % 3 == 0)} {own_words(no)}" for no in range(6000)]
+    texts += [altered(text, no, 2) for no, text in enumerate(texts[:50])]
+    found = similarity_classes(documents(spark, enumerate(texts)), bucket_size=100)
+    pairs = [(first + no, no, 1) for first in (0, 6000) for no in range(50)]
+    assert tuples(found.where("n_links > 0"), *RESULT) == pairs
+    # The tiles for all pairs of even one bucket would hold each text about forty times.
+    assert searched[0] < len(texts)
+
+
+def test_sets_near_and_far_from_a_shared_passage_agree_with_brute_force(spark):
+    draw, passage, pool = random.Random(0), prose(0, 100), prose(1, 400).split()
+    starts = [draw.randrange(370) for _ in range(300)]
+    texts = [" ".join([passage, *pool[start : start + draw.randrange(36)]]) for start in starts]
+    texts += [altered(text, no, 1) for no, text in enumerate(texts[:60])]
+    found = similarity_classes(documents(spark, enumerate(texts)), recall=0.99999, bucket_size=40)
+    assert tuples(found, *RESULT) == brute_force(enumerate(texts))
+
+
+def test_a_tight_group_is_linked_without_searching_its_pairs(spark, searched):
     texts = [altered(prose(1, 150), seed, 1) for seed in range(3000)]
     found = similarity_classes(documents(spark, enumerate(texts)), bucket_size=150)
     assert tuples(found, *RESULT) == [(doc_id, 0, 2999) for doc_id in range(3000)]
