@@ -14,11 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from shelfwatch.llm.arrays import bounds_of, map_slices, places_in_lists
 from shelfwatch.llm.encoding import SegmentEncoder, segments
 
-TREE = "struct<chars: array<int>, tokens: array<int>>"
+TREE = "struct<chars: array<int>, tokens: array<int>, text_hash: long>"
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
 _LEAF_SEGMENTS = 16
@@ -38,15 +39,18 @@ def count_tokens(
     counted from 0 in the text as given. They apply by start, then in array order; a part that lies
     outside the text or in an earlier edit is ignored. A null start voids the edit; a null length or
     replacement is empty. ``tree`` names the column of trees from an earlier call. A document
-    without one, or with an incomplete one or one of another length, is encoded in full first.
+    without one, or with an incomplete one or that of another text, is encoded in full first.
 
     Returns, for every row: ``doc_id``, the new ``text`` and ``tree``, ``n_tokens`` of the given
-    text, ``n_tokens_edited``, ``n_edits``, and ``chars_reencoded`` for the edits. A null text is
-    empty. Store the result and pass it back with the next edits. Nothing is shuffled.
+    text, ``n_tokens_edited``, ``n_edits``, and ``chars_reencoded`` for the edits. Store the result
+    and pass it back with the next edits. Nothing is shuffled.
+
+    A null text is empty, one of any length is counted whole, and bytes that are no UTF-8 become
+    U+FFFD. Repeated rows are counted each. Other columns are dropped; an empty table gives no rows.
     """
     rows = docs.select(
         "doc_id",
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
         (F.col(edits) if edits else F.lit(None).cast(EDITS)).alias("edits"),
         (F.col(tree) if tree else F.lit(None).cast(TREE)).alias("tree"),
     )
@@ -130,10 +134,11 @@ def _update_documents(encoder: SegmentEncoder, batch: pa.RecordBatch) -> dict:
     encoded = iter(_leaves(encoder, [patch for own in patches for patch in own]))
     for tree, own in zip(trees, regions):
         tree.replace([(region.first, region.last, next(encoded)) for region in own])
+    texts = [_edited(text, 0, len(text), own) for text, own in zip(texts, edits)]
     return {
         "doc_id": batch["doc_id"],
-        "text": [_edited(text, 0, len(text), own) for text, own in zip(texts, edits)],
-        "tree": list(map(vars, trees)),
+        "text": texts,
+        "tree": [(tree.chars, tree.tokens, _text_hash(text)) for tree, text in zip(trees, texts)],
         "n_tokens": counts,
         "n_tokens_edited": [tree.tokens[1] for tree in trees],
         "n_edits": list(map(len, edits)),
@@ -147,17 +152,23 @@ def _current_trees(
     usable = list(map(_is_tree_of, texts, stored))
     built = iter(_leaves(encoder, [text for text, fits in zip(texts, usable) if not fits]))
     return [
-        SegmentTree(**tree) if fits else SegmentTree.over(next(built))
+        SegmentTree(tree["chars"], tree["tokens"]) if fits else SegmentTree.over(next(built))
         for tree, fits in zip(stored, usable)
     ]
 
 
 def _is_tree_of(text: str, stored: dict | None) -> bool:
-    chars, tokens = ((stored or {}).get(sums) or [] for sums in ("chars", "tokens"))
+    if stored is None or stored.get("text_hash") != _text_hash(text):
+        return False
+    chars, tokens = stored["chars"] or [], stored["tokens"] or []
     is_complete = len(chars) == len(tokens) > 1 and len(chars).bit_count() == 1
     return is_complete and None not in chars and None not in tokens and chars[1] == len(text)
 
 
+def _text_hash(text: str) -> int:
+    return xxh3_64_intdigest(text) >> 1
+
+
 def _leaves(encoder: SegmentEncoder, texts: list[str]) -> list[list[Leaf]]:
     """Encode texts, and give the characters and tokens in each run of a few segments."""
     parts, bounds = segments(pa.array(texts, pa.large_string()))

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 from shelfwatch.llm.encoding import default_tokenizer
 from shelfwatch.llm.token_counts import EDITS, TREE, count_tokens
 from tests.helpers import frame, tuples
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_invalid_bytes
 
 STATE = f"doc_id long, text string, changes {EDITS}, stored {TREE}"
 REPLACEMENTS = ["", " ", "\n", "  ", "'s", "é", "\u00a0", "ll", "😀 7", prose(9, 300)]
@@ -31,8 +31,8 @@ def random_edits(draw, text):
 
 
 def test_counts_without_edits(spark, count):
-    rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
-    found = count_tokens(documents(spark, rows)).collect()
+    rows = [*enumerate(ODD_TEXTS), (None, "twice �"), (None, "twice �")]
+    found = count_tokens(with_invalid_bytes(documents(spark, rows), "text")).collect()
     assert len(found) == len(rows)
     for row in found:
         assert row.n_tokens == row.n_tokens_edited == count(row.text)
@@ -78,10 +78,18 @@ def test_only_the_touched_leaves_of_a_long_text_are_encoded_again(spark, count):
 
 def test_incomplete_trees_are_built_anew(spark, count):
     sums = [([0], [0]), ([0, 4], [0]), ([0, 4], [0, None]), ([0, 4, 4], [0, 1, 1]), (None, None)]
-    found = updated(spark, [(1, "text", [(4, 0, " goes on")], tree) for tree in sums])
+    text_hash = updated(spark, [(1, "text", None, None)])[0].tree.text_hash
+    found = updated(spark, [(1, "text", [(4, 0, " goes on")], (*tree, text_hash)) for tree in sums])
     assert [row.n_tokens_edited for row in found] == [count("text goes on")] * len(sums)
 
 
+def test_the_tree_of_another_text_of_equal_length_is_built_anew(spark, count):
+    (before,) = updated(spark, [(1, "the international", None, None)])
+    (after,) = updated(spark, [(1, "q1z;x9j#k2v!w7y?m", None, before.tree.asDict())])
+    assert len(after.text) == len(before.text)
+    assert after.n_tokens == count(after.text) > before.n_tokens
+
+
 def test_odd_edits_and_a_stale_tree(spark, count):
     overlapping = [(4, 4, "B"), (2, 4, "A"), (-5, 6, None), (99, 9, "!"), (99, None, "?")]
     rows = [
