@@ -27,13 +27,14 @@ def decompose(
 
     A row is a piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is
-    just its end id. Every row is a document, whether or not its id is null or repeats. Nothing is
-    shuffled.
+    just its end id, one of any length is encoded whole, and bytes that are no UTF-8 become U+FFFD.
+    Every row is a document, whether or not its id is null or repeats. Other columns are dropped,
+    and an empty table gives no rows. Nothing is shuffled.
     """
     if max_length.bit_count() != 1 or max_length < 0:
         raise ValueError("max_length must be a power of two.")
     return map_slices(
-        docs.select("doc_id", "text"),
+        docs.select("doc_id", F.make_valid_utf8("text").alias("text")),
         partial(_cut_documents, SegmentEncoder(tokenizer), max_length, end_id),
         "doc_id long, start long, length long, doc_tokens long, ids binary",
     )
@@ -45,6 +46,7 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
     Ids run from 0 without gaps, bucket after bucket from the longest ``length``, so any run of ids
     within a bucket is a batch. A bucket is in the order of a hash of the pieces: mixed, and the
     same however the input is partitioned. It is numbered in many ranges at once, never in one task.
+    Repeated pieces get a number each, and all other columns stay.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     bits = min(shuffle_partitions(pieces.sparkSession).bit_length() + 2, _MOST_RANGE_BITS)

@@ -49,7 +49,8 @@ def assign_shards(
     The place depends only on the row's ``keys``, the set of shards and the number of slots, which
     should stay the same when shards come and go. Null keys are placed like any others, and repeated
     rows stay together. With the default keys neither a large source nor a text with many copies nor
-    a missing id fills one shard.
+    a missing id fills one shard. Texts of any length are hashed whole, all other columns stay, and
+    an empty table gives no rows.
     """
     # One string literal, since a list would be sent to the JVM element by element.
     owners = F.split(F.lit(",".join(map(str, fill_table(shards, slots)))), ",").cast("array<int>")

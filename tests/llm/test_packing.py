@@ -13,7 +13,13 @@ from shelfwatch.llm.encoding import SegmentEncoder, default_tokenizer, segments
 from shelfwatch.llm.packing import bucket_sequences, decompose, write_buckets
 from shelfwatch.llm.queries import packed_sequences
 from tests.helpers import tuples
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    table_rows,
+    with_invalid_bytes,
+)
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +47,9 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused():
 
 
 def test_pieces_give_back_their_documents(spark, ids_of):
-    texts = [*ODD_TEXTS, prose(1, 40_000), "a" + " a" * 2046]
-    pieces = decompose(documents(spark, enumerate(texts))).orderBy("start").collect()
+    texts = [*ODD_TEXTS, prose(1, 40_000), "a" + " a" * 2046, "a broken � byte"]
+    docs = with_invalid_bytes(documents(spark, enumerate(texts)), "text")
+    pieces = decompose(docs).orderBy("start").collect()
     for doc_id, text in enumerate(texts):
         own, ids = [piece for piece in pieces if piece.doc_id == doc_id], [*ids_of(text), 1]
         bits = [1 << bit for bit in range(10, -1, -1) if len(ids) >> bit & 1]
@@ -75,6 +82,14 @@ def test_numbering_ignores_partitioning_and_keeps_repeated_rows(spark, setting):
     assert tuples(bucket_sequences(pieces.repartition(5))) == sequences
 
 
+def test_columns_with_clashing_names_pass_through_the_numbering(spark):
+    names = ["count", "draw", "first", "piece", "range"]
+    pieces = decompose(documents(spark, [(1, "a b c d e")]), max_length=4)
+    pieces = pieces.selectExpr("*", *(f"'mine' as {name}" for name in [*names, "sequence_id"]))
+    found = tuples(bucket_sequences(pieces), "sequence_id", "length", *names)
+    assert found == [(0, 4, *5 * ["mine"]), (1, 2, *5 * ["mine"])]
+
+
 def test_buckets_are_written_by_length(spark, tmp_path):
     sequences = bucket_sequences(decompose(documents(spark, [(1, "a b c d e")]), max_length=4))
     write_buckets(sequences, str(tmp_path / "out"))

@@ -1,6 +1,8 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from shelfwatch.llm.queries import sharded_documents
 from shelfwatch.llm.sharding import assign_shards, fill_table, write_shards
@@ -8,6 +10,28 @@ from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, table_rows
 
 
+def by_taking_turns(shards, slots):
+    """The owner of each slot, from each shard's whole order of preference."""
+
+    def preferences(shard):
+        first, stride = (
+            int(sha256(f"{purpose} {shard}".encode()).hexdigest()[:16], 16)
+            for purpose in ("first", "stride")
+        )
+        return ((first + rank * (stride % (slots - 1) + 1)) % slots for rank in range(slots))
+
+    wishes, owners = [(shard, preferences(shard)) for shard in shards], {}
+    for turn in range(slots):
+        shard, wished = wishes[turn % len(wishes)]
+        owners[next(slot for slot in wished if slot not in owners)] = shard
+    return owners
+
+
+def slot_of(doc_id, text, slots):
+    digest = xxh64_intdigest(text, xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42))
+    return int.from_bytes(digest.to_bytes(8), signed=True) % slots
+
+
 def test_shards_own_equally_many_slots_in_any_order():
     table = fill_table(range(50), 5003)
     assert set(Counter(table).values()) == {100, 101}
@@ -27,9 +51,17 @@ def test_unusable_tables_are_refused(shards, slots):
 
 
 def test_every_document_goes_to_its_slots_owner(spark, sample_dir):
-    placed, table = sharded_documents(spark, sample_dir).collect(), fill_table(range(256), 65_537)
-    assert len(placed) == len(table_rows(sample_dir, "documents"))
-    assert all(table[row.slot] == row.shard for row in placed)
+    owners, wanted = by_taking_turns(range(256), 65_537), []
+    for row in table_rows(sample_dir, "documents"):
+        slot = slot_of(row["doc_id"], row["text"], 65_537)
+        wanted.append((row["doc_id"], slot, owners[slot]))
+    assert tuples(sharded_documents(spark, sample_dir), "doc_id", "slot", "shard") == sorted(wanted)
+
+
+def test_very_long_texts_are_placed_by_their_whole_content(spark):
+    texts = ["long " * 500_000 + str(no) for no in range(4)]
+    placed = assign_shards(documents(spark, [(1, text) for text in texts]))
+    assert tuples(placed, "slot") == sorted((slot_of(1, text, 65_537),) for text in texts)
 
 
 def test_copies_and_missing_ids_spread_without_a_shuffle_or_python(spark):
