@@ -14,9 +14,8 @@ _SOLD_LABEL = {SITE_A.name: site_a.SOLD_LABEL, SITE_B.name: site_b.SOLD_LABEL}
 
 def price_labels(pages: DataFrame) -> DataFrame:
     """Per good site_b fetch, both price labels, their values and the percentage off."""
-    labels = html.texts(
-        sale_text=html.find("markup", site_b.PRICE_LABEL),
-        original_text=html.find("markup", site_b.MARKET_PRICE_LABEL),
+    labels = html.texts_at(
+        "markup", sale_text=site_b.PRICE_LABEL, original_text=site_b.MARKET_PRICE_LABEL
     )
     return (
         html.with_markup(pages.where(is_good_fetch() & (F.col("source_name") == SITE_B.name)))

@@ -44,13 +44,13 @@ def _own_markup() -> Column:
 
 @cache
 def _shown_texts() -> Column:
-    markup = _own_markup()
-    return html.texts(
-        name=html.find(markup, NAME),
-        brand=html.find(markup, BRAND),
-        price=html.find(markup, PRICE_LABEL),
-        market=html.find(markup, MARKET_PRICE_LABEL),
-        sold=html.find(markup, SOLD_LABEL),
+    return html.texts_at(
+        _own_markup(),
+        name=NAME,
+        brand=BRAND,
+        price=PRICE_LABEL,
+        market=MARKET_PRICE_LABEL,
+        sold=SOLD_LABEL,
     )
 
 

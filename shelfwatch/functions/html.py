@@ -11,8 +11,8 @@ backtrack for long or overflow the stack.
 
 import json
 import re
-from collections.abc import Callable
-from functools import cache, reduce
+from collections.abc import Callable, Iterable
+from functools import cache
 from html.entities import html5, name2codepoint
 from itertools import count
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.evaluation import computed_once, let
-from shelfwatch.functions.nesting import BLOCK_TAGS, BOUNDARY, VOID_TAGS, cut_out, element_spans
+from shelfwatch.functions.nesting import BLOCK_TAGS, BOUNDARY, VOID_TAGS, cut_elements
 from shelfwatch.functions.text import trimmed
 
 _NAME_END = r"(?=[\s/>])"
@@ -50,7 +50,7 @@ _PAGE_PIECE = (
 _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
 # A pattern finds the end of an orderly element with this many levels inside. The end of any other
-# comes from ``element_spans``, which is slower and gives the same answer.
+# comes from ``cut_elements``, which is slower and gives the same answer.
 _QUICK_LEVELS = 6
 _QUICK_INLINE_LEVELS = 2
 _QUICK_INLINE = "(?i:span|a|b|strong|del|i|em|option|button|label|small)" + _NAME_END
@@ -99,56 +99,71 @@ def _searchable(piece: Column) -> Column:
 
 def find(scope: Column | str, landmark: str) -> Column:
     """The first element at a landmark, or null."""
-    *ancestors, last = landmark.split()
-    return F.get(_elements(reduce(_inside_outermost, ancestors, scope), last, nested=False), 0)
+    return _first(_search(scope, [landmark])[0])
+
+
+def find_each(scope: Column | str, **landmarks: str) -> Column:
+    """A struct of what ``find`` gives for each landmark, with a far smaller plan than theirs."""
+    return _named(F.transform(_search(scope, landmarks.values()), _first), landmarks)
+
+
+def texts_at(scope: Column | str, **landmarks: str) -> Column:
+    """A struct with the text of the first element at each landmark, null where there is none."""
+    found = _search(scope, landmarks.values())
+    return _named(F.transform(found, lambda elements: text_of(_first(elements))), landmarks)
 
 
 def find_all(scope: Column | str, landmark: str) -> Column:
     """Every element at a landmark in document order, also the ones inside another."""
-    *ancestors, last = landmark.split()
-    return _elements(reduce(_inside_outermost, ancestors, scope), last, nested=True)
+    return F.array_remove(F.split(_search(scope, [landmark], nested=True)[0], BOUNDARY), "")
 
 
 def start_tags(scope: Column | str, landmark: str) -> Column:
     """Like ``find_all`` but without the elements' content, where only attributes matter."""
-    *ancestors, last = landmark.split()
-    scope, pattern = reduce(_inside_outermost, ancestors, scope), _search_pattern(last, "[^>]*+>")
-    return F.array_remove(F.regexp_extract_all(scope, F.lit(pattern)), "")
+    ancestors, _, last = landmark.rpartition(" ")
+    scope = _search(scope, [ancestors])[0] if ancestors else scope
+    return F.array_remove(F.regexp_extract_all(scope, F.lit(_search_pattern(last, "[^>]*+>"))), "")
+
 
+def _first(elements: Column) -> Column:
+    return F.get(F.array_remove(F.split(elements, BOUNDARY), ""), 0)
 
-def _inside_outermost(scope: Column | str, step: str) -> Column:
-    """A scope that holds each descendant of a step's elements once."""
-    return F.array_join(_elements(scope, step, nested=False), BOUNDARY)
 
+def _search(scope: Column | str, landmarks: Iterable[str], nested: bool = False) -> Column:
+    """For each landmark its elements between boundaries, with or without the ``nested`` ones.
 
-def _elements(scope: Column | str, step: str, nested: bool) -> Column:
-    """The elements that a step names, with or without those ``nested`` in another of them."""
-    return let(scope, _element_search(step, nested))
+    Patterns are tried first. Where they leave anything open, each step of the landmark takes a
+    single pass over its scope's tags instead, however many elements there are.
+    """
+    attempts = []
+    for landmark in landmarks:
+        *ancestors, last = landmark.split()
+        found, steps = scope, []
+        for step, with_nested in [*((step, False) for step in ancestors), (last, nested)]:
+            found = _orderly_elements(found, step, with_nested)
+            opening = _opening(step).replace("'", r"\x27")
+            steps.append(f"struct(r'{opening}' as opening, {with_nested} as nested)")
+        attempts.append(F.struct(found.alias("found"), F.expr(f"array({', '.join(steps)}) steps")))
+    scopes = F.array_repeat(scope, len(attempts))
+    return F.call_function("zip_with", F.array(attempts), scopes, _exact())
 
 
 @cache
-def _element_search(step: str, nested: bool) -> Column:
-    """The lambda from a scope to its ``_elements``.
+def _exact() -> Column:
+    one_step = cut_elements("scope", "step.opening", "step.nested")
+    return F.expr(f"""(attempt, scope) -> if(scope is null, null, coalesce(
+        attempt.found, aggregate(attempt.steps, scope, (scope, step) -> {one_step})))""")
 
-    The pattern gives an orderly element whole, and of any other just one letter. If there is such
-    a one, or nesting has to be told, a single pass over the scope's tags finds the ends of all.
+
+def _orderly_elements(scope: Column | str, step: str, nested: bool) -> Column:
+    """A step's elements; null if one is disorderly, or holds another and those aren't wanted.
+
+    Of a disorderly element, the pattern takes just one letter.
     """
-    pattern, opening = (
-        "r'" + text.replace("'", r"\x27") + "'"
-        for text in (_search_pattern(step, f"{_orderly_element()}|."), _opening(step))
-    )
-    needs_spans = "octet_length(one) = 1"
-    element = f"if({needs_spans}, {cut_out('tags', 'span')}, one)"
-    if not nested:
-        needs_spans += f" or size(found) > 1 and one rlike {opening}"
-        element = f"if(span.is_nested, '', {element})"
-    return F.expr(f"""scope -> transform(
-        array(array_remove(regexp_extract_all(scope, {pattern}), '')),
-        found -> if(
-            exists(found, one -> {needs_spans}),
-            transform(array(split(scope, '<')), tags -> array_remove(
-                zip_with(found, {element_spans("scope", opening)}, (one, span) -> {element}), ''))[0],
-            found))[0]""")
+    found = F.regexp_extract_all(scope, F.lit(_search_pattern(step, f"{_orderly_element()}|.")))
+    joined = F.concat(F.lit(BOUNDARY), F.array_join(found, BOUNDARY), F.lit(BOUNDARY))
+    trouble = f"{BOUNDARY}[a-zA-Z]<" + ("" if nested else f"|{_opening(step)}")
+    return F.get(F.regexp_extract_all(joined, F.lit(rf"\A(?:(?!{trouble})<[^<]*+)++\z"), 0), 0)
 
 
 def _search_pattern(step: str, wanted: str) -> str:
@@ -296,7 +311,9 @@ def values(**attributes: Column) -> Column:
 
 def _each(columns: dict[str, Column], convert: Callable[[Column], Column]) -> Column:
     """Convert several columns in one lambda, so that the plan holds the entity table only once."""
-    return let(
-        F.transform(F.array(*columns.values()), convert),
-        lambda done: F.struct(*[done[place].alias(name) for place, name in enumerate(columns)]),
-    )
+    return _named(F.transform(F.array(*columns.values()), convert), columns)
+
+
+def _named(array: Column, names: Iterable[str]) -> Column:
+    fields = ", ".join(f"values[{place}] as `{name}`" for place, name in enumerate(names))
+    return let(array, f"values -> struct({fields})")

@@ -20,13 +20,24 @@ BOUNDARY = "<>"
 _RECENT_BYTES = 2048
 
 
-def element_spans(markup: str, opening: str) -> str:
-    """The elements whose ``<`` matches the pattern ``opening``, in document order.
+def cut_elements(markup: str, opening: str, nested: str) -> str:
+    """The elements whose ``<`` matches the pattern ``opening``, each after a ``BOUNDARY``.
 
-    Each reaches from the tag numbered ``start`` up to the one numbered ``end``, and may be
-    ``is_nested`` in another of them.
+    Those inside another of them are among them only if ``nested`` holds.
+    """
+    # ``slice`` would copy all of the tags for every element.
+    whole = "array_join(transform(sequence(span.start, span.end - 1), no -> tags[no]), '<')"
+    text_after_void = rf"\A((?i:{'|'.join(VOID_TAGS)})(?=[\s/>])[^>]*+>)[^<]*+"
+    return f"""transform(array(split({markup}, '<')), tags -> array_join(transform(
+        {_spans(markup, opening)},
+        span -> if(span.is_nested and not {nested}, null,
+            '{BOUNDARY}' || regexp_replace({whole}, r'{text_after_void}', '$1'))), ''))[0]"""
+
+
+def _spans(markup: str, opening: str) -> str:
+    """In document order, the wanted elements' ``start`` and ``end`` tag, and whether ``is_nested``.
 
-    Such a tag is marked with ``*``, and its element stays ``pending`` until no more is open than
+    A wanted tag is marked with ``*``, and its element stays ``pending`` until no more is open than
     was ``outside`` it. At every step Spark copies all of a fold's state but its binary values. So
     finished spans are noted in those, and in a short one first, since appending copies too.
     """
@@ -71,11 +82,6 @@ def element_spans(markup: str, opening: str) -> str:
                 endswith(note, '1') as is_nested))))"""
 
 
-def cut_out(tags: str, span: str) -> str:
-    """A span's markup, given the whole split at ``<``. ``slice`` would copy all of it each time."""
-    return f"array_join(transform(sequence({span}.start, {span}.end - 1), no -> {tags}[no]), '<')"
-
-
 def _beyond(name: str) -> str:
     """The open tags outside the nearest one of a name, or all. Spaces stand around each."""
     place = f"instr(at.open, ' ' || {name} || ' ')"
