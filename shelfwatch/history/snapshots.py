@@ -8,7 +8,7 @@ from shelfwatch.functions.text import trimmed
 from shelfwatch.operators.joins import has_few_rows
 from shelfwatch.operators.ordered import with_previous
 from shelfwatch.operators.picking import latest_per_key
-from shelfwatch.operators.sieve import Sieve
+from shelfwatch.operators.sieve import Sieve, fits_sieve
 from shelfwatch.runtime import materialize
 from shelfwatch.sources.schemas import TIME_ORDER
 
@@ -56,10 +56,11 @@ def price_changes(snapshots: DataFrame, product_id: str | None = None) -> DataFr
 
 
 def latest_documents(snapshots: DataFrame, layout: str) -> DataFrame:
-    """Each product's latest snapshot with its ``doc``. The ``data`` is never shuffled.
+    """Each product's latest snapshot with its ``doc``. About one document per product is parsed.
 
     The winners are picked from narrow columns. Their ids filter the scan, through a sieve if they
-    are too many to broadcast, so about one document per product is parsed.
+    are too many to broadcast, and no ``data`` is shuffled. With too many even for that, each task
+    passes on its latest document of each product.
     """
     times = snapshots.select("product_id", *TIME_ORDER)
     winners = materialize(latest_per_key(times, ["product_id"], TIME_ORDER).select("id"))
@@ -67,6 +68,8 @@ def latest_documents(snapshots: DataFrame, layout: str) -> DataFrame:
     if has_few_rows(winners):
         latest = snapshots.join(F.broadcast(winners), "id", "left_semi")
         return with_document(latest, layout).drop("data")
+    if not fits_sieve(winners):
+        return _picked_and_parsed(snapshots, layout)
     # Catalyst would move a semi join, and with it the shuffle, below the parse.
     likely = with_document(Sieve.of(winners).passing(snapshots), layout).drop("data")
     return likely.join(winners.hint("merge"), "id")
@@ -78,13 +81,13 @@ def latest_states(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_states_view(snapshots: DataFrame) -> DataFrame:
-    """``latest_states`` as one lazy plan, through which a filter on the product reaches the scan.
+    """``latest_states`` as one lazy plan, in which a filter on the product reaches the scan."""
+    return _as_states(_picked_and_parsed(snapshots.drop("session_id"), NAME_AND_BRAND))
 
-    Each task passes on one document per product, which suits files that are sorted by product.
-    """
-    states = snapshots.select("product_id", *TIME_ORDER, "source_name", "price", "bought", "data")
-    latest = latest_per_key(states, ["product_id"], TIME_ORDER)
-    return _as_states(with_document(latest, NAME_AND_BRAND))
+
+def _picked_and_parsed(snapshots: DataFrame, layout: str) -> DataFrame:
+    """This shuffles about one document per product if the files are sorted by it, as a store's are."""
+    return with_document(latest_per_key(snapshots, ["product_id"], TIME_ORDER), layout).drop("data")
 
 
 def _as_states(latest: DataFrame) -> DataFrame:

@@ -36,10 +36,11 @@ def append_changes(store: Store, calls: DataFrame) -> DataFrame:
     here. Every call is judged once, whenever it comes, against the state that earlier merges left.
     """
     with store.change() as change:
-        history = change.read("snapshot_changes").select(*SNAPSHOT_KEY, "merge_no", "call_id")
         pending = not_yet_in(calls, change.read("judged_state_calls"), "call_id")
         with staged(accepted_states(pending, change.read("crawl_sessions"))) as offered:
             snapshots = change.read_for("product_api", offered).select(*SNAPSHOT_KEY, *TIME_ORDER)
+            history = change.read_for("snapshot_changes", offered)
+            history = history.select(*SNAPSHOT_KEY, "merge_no", "call_id")
             known = snapshots.unionByName(history, allowMissingColumns=True)
             last_states = latest_per_key(
                 known, ["product_id"], ["merge_no", "call_id", *TIME_ORDER]

@@ -22,8 +22,8 @@ def store_review_pages(
     envelopes = materialize(reviews.without_readable_bodies(reviews.with_envelopes(responses)))
     malformed = reviews.malformed_responses(envelopes)
     with run.store.change() as change:
-        snapshots, stored = change.read("product_api"), change.read("review_api")
-        points = resume_points(listings, snapshots, stored)
+        snapshots = change.read_for("product_api", envelopes)
+        points = resume_points(listings, snapshots, change.read_for("review_api", envelopes))
         chosen = materialize(
             choose(points, envelopes.drop("body")).select(
                 *REVIEW_PAGE_KEY,

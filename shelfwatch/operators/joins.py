@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shelfwatch.operators.sieve import Sieve
 from shelfwatch.runtime import fits_broadcast
@@ -68,17 +69,24 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(stored_keys_of(rows, stored, keys), list(keys), "left_anti")
 
 
-def not_yet_in(rows: DataFrame, ledger: DataFrame, serial: str) -> DataFrame:
-    """The log rows whose serial number a ledger lacks. Its older files are skipped unread."""
+def not_yet_in(rows: DataFrame, ledger: DataFrame, serial: str, *others: str) -> DataFrame:
+    """The log rows whose serial number, with any ``others`` of their key, a ledger lacks.
+
+    The ledger's older files are skipped unread.
+    """
     recent = ledger.where(F.col(serial) >= rows.agg(F.min(serial)).scalar())
-    return absent_from(rows, recent, [serial])
+    return absent_from(rows, recent, [serial, *others])
 
 
 def thinned_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop all or nearly all rows that lack a partner in ``keys``, a written table of any size.
 
     This saves parsing unwanted pages without ever shuffling them. An exact join has to follow.
+    If the key is a serial number, files outside the keys' range aren't even read.
     """
+    if (serial := keys.schema[0]).dataType == LongType():
+        least, greatest = keys.agg(F.min(serial.name), F.max(serial.name)).first()
+        rows = rows.where(F.col(serial.name).between(F.lit(least), F.lit(greatest)))
     if fits_broadcast(keys) and has_few_rows(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return Sieve.of(keys).passing(rows)

@@ -11,7 +11,7 @@ pass, and with four times as many, a third.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,8 +35,7 @@ class Sieve:
     @classmethod
     def of(cls, keys: DataFrame) -> "Sieve":
         """The sieve for a written table of key columns."""
-        most_bytes = int(keys.sparkSession.conf.get(SIEVE_BYTES_SETTING, str(_SIEVE_BYTES)))
-        count = min(keys.count() // _KEYS_PER_BLOCK, most_bytes // _BLOCK_BYTES) + 1
+        count = min(keys.count() // _KEYS_PER_BLOCK, _most_blocks(keys.sparkSession)) + 1
         words = [F.expr(f"bit_or({mask}) as {word}") for word, mask in zip(_WORDS, _MASKS)]
         blocks = _placed(keys, keys.schema, count).groupBy("_block").agg(*words)
         return cls(keys.schema, count, materialize(blocks))
@@ -56,6 +55,15 @@ class Sieve:
         return placed.join(blocks, F.expr(" and ".join(tests)), how).drop("_block", "_draws")
 
 
+def fits_sieve(keys: DataFrame) -> bool:
+    """Whether a sieve of a written table would still hold back most absent keys."""
+    return keys.count() <= 3 * _KEYS_PER_BLOCK * _most_blocks(keys.sparkSession)
+
+
+def _most_blocks(spark: SparkSession) -> int:
+    return int(spark.conf.get(SIEVE_BYTES_SETTING, str(_SIEVE_BYTES))) // _BLOCK_BYTES
+
+
 def _placed(rows: DataFrame, key_fields: StructType, block_count: int) -> DataFrame:
     key = F.xxhash64(*(rows[field.name].try_cast(field.dataType) for field in key_fields))
     return rows.withColumn("_draws", key).withColumn(

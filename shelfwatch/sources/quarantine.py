@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shelfwatch.operators.joins import absent_from
+from shelfwatch.operators.joins import not_yet_in
 from shelfwatch.sources.store import Change
 
 _KEYS = {
@@ -17,6 +17,4 @@ _KEYS = {
 def quarantine(change: Change, table: str, rejected: DataFrame) -> DataFrame:
     """Append rows with their ``reason``, unless an earlier run did. Returns the ones added."""
     keys = _KEYS[table]
-    return change.append(
-        table, absent_from(rejected, change.read(table), keys).dropDuplicates(keys)
-    )
+    return change.append(table, not_yet_in(rejected, change.read(table), *keys).dropDuplicates(keys))

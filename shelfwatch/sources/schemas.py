@@ -67,6 +67,7 @@ LOOKUP_COLUMNS = {
     "product_api": "product_id",
     "review_api": "product_id",
     "session_times": "session_id",
+    "snapshot_changes": "product_id",
     "last_prices": "product_id",
     "page_prices": "url",
 }

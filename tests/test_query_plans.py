@@ -9,6 +9,7 @@ from shelfwatch.jobs.options import RefreshOptions
 from shelfwatch.jobs.product_step import parsed_pages
 from shelfwatch.jobs.review_step import chosen_bodies
 from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING
+from shelfwatch.operators.sieve import SIEVE_BYTES_SETTING
 from shelfwatch.plans.listings import listing_plan
 from shelfwatch.runtime import materialize
 from shelfwatch.sources.schemas import PRIMARY_KEYS
@@ -108,7 +109,7 @@ def test_only_chosen_review_bodies_leave_the_scan(spark, awkward_dir, plan):
     chosen = materialize(spark.range(3).toDF("fetch_id"))
     text = plan(chosen_bodies(read_table(spark, awkward_dir, "review_responses"), chosen))
     assert "EqualNullSafe(http_status,200)" in text and "LeftSemi" in text
-    assert "hashpartitioning" not in text
+    assert "hashpartitioning" not in text and "LessThanOrEqual(fetch_id,2)" in text
 
 
 @pytest.fixture
@@ -142,6 +143,14 @@ def test_about_one_document_per_product_is_parsed_at_any_size(spark, sample_dir,
     assert latest.count() <= parsed <= 1.05 * latest.count()
 
 
+def test_one_document_per_product_is_parsed_beyond_any_sieve(spark, sample_dir, setting):
+    wanted = tuples(QUERIES["latest_snapshots"](spark, sample_dir))
+    setting(BROADCAST_ROWS_SETTING, 0)
+    setting(SIEVE_BYTES_SETTING, 0)
+    latest = QUERIES["latest_snapshots"](spark, sample_dir)
+    assert run_and_count(latest, "Generate") == [len(wanted)] and tuples(latest) == wanted
+
+
 def test_registering_the_views_reads_nothing(spark, awkward_dir, plan):
     store = trial_store(spark, awkward_dir, PRIMARY_KEYS)
     with started_jobs(spark) as jobs:
