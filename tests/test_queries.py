@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 import shelfwatch
-from shelfwatch.catalog import all_queries
+from shelfwatch.catalog import AREAS, all_queries
 from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING
 from tests.helpers import assert_same_rows, load_tables, run_sql, tuples
 from tests.plain import analysis, extraction, ingest, refresh, upkeep
 
 QUERIES = all_queries()
-SQL = {path.stem: path for path in Path(shelfwatch.__file__).parent.glob("*/sql/*.sql")}
+PACKAGE = Path(shelfwatch.__file__).parent
+SQL = {path.stem: path for area in AREAS for path in PACKAGE.glob(f"{area}/sql/*.sql")}
 PLAIN = {
     name: getattr(module, name)
     for module in (extraction, ingest, refresh, analysis, upkeep)
