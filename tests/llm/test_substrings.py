@@ -1,7 +1,9 @@
 import random
 import re
 from hashlib import sha256
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from shelfwatch.llm import substrings
@@ -34,11 +36,15 @@ def deduplicated(docs, **options):
     return [(*counts, " ".join(words_in(text))) for *counts, text in found]
 
 
-def test_sample_agrees_with_brute_force(spark, sample_dir):
+def test_sample_agrees_with_brute_force_and_sql(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     wanted = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in brute_force(rows)]
     assert tuples(deduplicated_passages(spark, sample_dir)) == wanted
     assert any(0 < removed < words for _, words, removed, _ in wanted)
+    sql = (Path(substrings.__file__).parent / "sql" / "deduplicated_passages.sql").read_text()
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        assert sorted(database.sql(sql).fetchall()) == wanted
 
 
 @pytest.mark.parametrize("window, minimiser_words, bucket_size", [(1, 1, 9), (7, 2, 3), (9, 12, 99)])
