@@ -14,26 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import url_host, url_path
+from shelfwatch.llm.domains import with_domains
 from shelfwatch.runtime import configure, materialize
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = (
-    "ac.uk",
-    "co.in",
-    "co.jp",
-    "co.kr",
-    "co.nz",
-    "co.uk",
-    "co.za",
-    "com.au",
-    "com.br",
-    "com.cn",
-    "com.mx",
-    "com.tr",
-    "com.vn",
-    "org.uk",
-)
-
 _LEVELS = ("suffix", "domain", "site")
 # A prior is worth between so many pages.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 200.0
@@ -57,27 +40,30 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_bad_share: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    suffix_rules: DataFrame | None = None,
 ) -> DataFrame:
     """Allow or block each page (``page_id``, ``url``), given ``outcomes`` (``url``, ``bad``).
 
     The longest fitting rule decides; of equally long ones, that with the longer host, then a block.
     Without one, a page is blocked if its host's share of bad pages exceeds ``max_bad_share`` with
     the given ``confidence``. A host without outcomes has its domain's prior, or else its suffix's.
+    Which those are is up to ``with_domains`` and its ``suffix_rules``. The sites under a suffix have
+    different owners, so a domain without any outcome is never blocked for their sake.
 
     Returns, for every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, the host's
     ``labelled_pages``, the posterior mean ``bad_share`` and its lower bound ``bad_share_low``. An
     address that is null or lacks ``://`` has an empty host and path, and only the overall prior.
-    Outcomes that are null or have no host teach nothing; repeated ones count each time.
+    Outcomes that are null or have no host teach nothing; repeated ones count each time. Addresses
+    may have any length. Other columns are dropped, and an empty table gives no rows.
     """
     configure(pages.sparkSession)
     judged = pages.select(
         "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
-    hosts = materialize(with_reputation(judged.select("host").distinct(), outcomes, suffixes))
+    hosts = materialize(with_reputation(judged.select("host").distinct(), outcomes, suffix_rules))
     low = _beta_lower_bound(F.col("bad_share"), F.col("evidence"), confidence)
     rule = _deciding_rule(rules)
-    by_reputation = F.when(low > max_bad_share, "block").otherwise("allow")
+    by_reputation = F.when(F.col("is_known") & (low > max_bad_share), "block").otherwise("allow")
     return judged.join(hosts, "host").select(
         "page_id",
         "host",
@@ -90,19 +76,25 @@ def judge_urls(
     )
 
 
-def with_reputation(rows: DataFrame, outcomes: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add the beta posterior of each ``host``: its mean ``bad_share`` and weight ``evidence``."""
+def with_reputation(
+    rows: DataFrame, outcomes: DataFrame, suffix_rules: DataFrame | None = None
+) -> DataFrame:
+    """Add the beta posterior of each ``host``: its mean ``bad_share`` and weight ``evidence``.
+
+    A prior's mean is itself an estimate. So its ``spread``, the variance over mean times one minus
+    mean, is handed down by the law of total variance. ``is_known`` tells if the domain has outcomes.
+    """
     tallies = (
         outcomes.select(url_host(F.col("url")).alias("host"), F.col("bad").cast("boolean"))
         .where("host != '' and bad is not null")
         .groupBy("host")
         .agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad"))
     )
-    tallies = materialize(_with_levels(tallies, suffixes))
+    tallies = materialize(with_domains(tallies, suffix_rules))
     pages, bad = tallies.agg(F.sum("pages"), F.sum("bad")).first()
     overall = F.lit(((bad or 0) + 0.5) / ((pages or 0) + 1))
     tallies = tallies.withColumn("prior", overall)
-    rows = _with_levels(rows, suffixes).withColumn("bad_share", overall)
+    rows = with_domains(rows, suffix_rules).withColumns({"bad_share": overall, "spread": F.lit(0)})
     for level in _LEVELS:
         groups = materialize(
             tallies.groupBy(level, "prior").agg(
@@ -112,32 +104,17 @@ def with_reputation(rows: DataFrame, outcomes: DataFrame, suffixes: Sequence[str
         strength = _prior_strength(groups)
         posterior = (F.col("bad") + strength * F.col("prior")) / (F.col("pages") + strength)
         tallies = tallies.drop("prior").join(groups.select(level, posterior.alias("prior")), level)
+        weight = F.col("labelled_pages") + strength
         rows = (
             rows.join(groups.select(level, "pages", posterior.alias("posterior")), level, "left")
             .withColumn("bad_share", F.coalesce("posterior", "bad_share"))
             .withColumn("labelled_pages", F.coalesce("pages", F.lit(0)))
-            .withColumn("evidence", F.col("labelled_pages") + strength)
+            .withColumn("spread", (1 + F.col("spread") * strength**2 / weight) / (weight + 1))
             .drop(level, "pages", "posterior")
         )
-    return rows
-
-
-def _with_levels(rows: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add the ``site`` (the host without user, port or final dot), ``domain`` and ``suffix``."""
-    site = F.col("site")
-    is_address = site.rlike(r"^([0-9.]+|\[.*\])$")
-    suffix = F.substring_index(site, ".", -1)
-    domain = F.substring_index(site, ".", -2)
-    for labels in sorted({name.count(".") + 1 for name in suffixes}):
-        ending = F.substring_index(site, ".", -labels)
-        is_public = ending.isin(*suffixes)
-        suffix = F.when(is_public, ending).otherwise(suffix)
-        domain = F.when(is_public, F.substring_index(site, ".", -labels - 1)).otherwise(domain)
-    return (
-        rows.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", ""))
-        .withColumn("domain", F.when(is_address, site).otherwise(domain))
-        .withColumn("suffix", F.when(is_address, "[address]").otherwise(suffix))
-    )
+        if level == "domain":
+            rows = rows.withColumn("is_known", F.col("labelled_pages") > 0)
+    return rows.withColumn("evidence", 1 / F.col("spread") - 1).drop("spread")
 
 
 def _prior_strength(groups: DataFrame) -> float:

@@ -1,9 +1,11 @@
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from shelfwatch.llm.domains import read_suffix_rules, with_domains
 from shelfwatch.llm.queries import URL_RULES, url_verdicts
 from shelfwatch.llm.reputation import Rule, judge_urls
 from tests.helpers import frame, tuples
@@ -27,10 +29,10 @@ ODD_URLS = [
 ]
 
 
-def judged(spark, urls, outcomes=(), rules=()):
+def judged(spark, urls, outcomes=(), rules=(), **options):
     pages = with_clashes(frame(spark, "page_id long, url string", list(enumerate(urls))))
     labelled = with_clashes(frame(spark, "url string, bad boolean", list(outcomes)))
-    return judge_urls(pages, labelled, rules).orderBy("page_id").collect()
+    return judge_urls(pages, labelled, rules, **options).orderBy("page_id").collect()
 
 
 def record(host, bad, good):
@@ -105,6 +107,81 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     assert 0.9 < np.mean(truths >= lows) < 0.99
 
 
+def plain_posteriors(records):
+    """Each three-label host's beta posterior as (mean, weight), from its (bad, pages)."""
+    bad, pages = map(sum, zip(*records.values()))
+    means, spreads = {(): (bad + 0.5) / (pages + 1)}, {(): 0}
+    for labels in (1, 2, 3):
+        groups = defaultdict(lambda: np.zeros(2))
+        for host, own in records.items():
+            groups[tuple(host.split(".")[-labels:])] += own
+        priors = np.array([means[key[1:]] for key in groups])
+        bad, pages = np.array([*groups.values()]).T
+        excess = (bad - pages * priors) ** 2 / (pages * priors * (1 - priors)) - 1
+        weights = (pages > 1) / (pages + 200)
+        strength = np.clip(weights @ (pages - 1) / (weights @ excess) - 1, 2, 200)
+        means = dict(zip(groups, (bad + strength * priors) / (pages + strength)))
+        inherited = (strength / (pages + strength)) ** 2 * [spreads[key[1:]] for key in groups]
+        spreads = dict(zip(groups, inherited + (1 - inherited) / (pages + strength + 1)))
+    return {".".join(key): (means[key], 1 / spreads[key] - 1) for key in groups}
+
+
+def test_posteriors_and_bounds_agree_with_a_plain_model(spark):
+    draw, records = np.random.default_rng(0), {}
+    for suffix, share in (("low", 0.2), ("middle", 0.5), ("high", 0.7)):
+        for domain, domain_share in enumerate(draw.beta(8 * share, 8 * (1 - share), 8)):
+            for site, own in enumerate(draw.beta(9 * domain_share, 9 * (1 - domain_share), 5)):
+                pages = int(draw.integers(1, 40))
+                records[f"s{site}.d{domain}.{suffix}"] = (int(draw.binomial(pages, own)), pages)
+    outcomes = [row for host, (bad, n) in records.items() for row in record(host, bad, n - bad)]
+    found = judged(spark, [f"x://{host}" for host in records], outcomes)
+    posteriors = plain_posteriors(records)
+    for row in found:
+        mean, weight = posteriors[row.host]
+        low = np.quantile(draw.beta(mean * weight, (1 - mean) * weight, 20_000), 0.05)
+        assert row.bad_share == pytest.approx(mean) and abs(row.bad_share_low - low) < 0.07
+        assert abs(low - 0.5) < 0.02 or (row.verdict == "block") == (low > 0.5)
+    assert {row.verdict for row in found} == {"allow", "block"}
+
+
+def test_sites_under_a_public_suffix_do_not_answer_for_each_other(spark):
+    outcomes = []
+    for no in range(30):
+        for suffix in ("com.sg", "pages.example"):
+            outcomes += record(f"spam{no}.{suffix}", 20, 0)
+        outcomes += record(f"good{no}.example", 1, 39) + record(f"bad{no}.example", 39, 1)
+    urls, listed = ["x://bank.com.sg", "x://bank.pages.example"], [("pages.example",)]
+    assert [row.verdict for row in judged(spark, urls, outcomes)] == ["allow", "block"]
+    found = judged(spark, urls, outcomes, suffix_rules=frame(spark, "rule string", listed))
+    assert [row.verdict for row in found] == ["allow", "allow"]
+
+
+def test_one_bad_page_does_not_block_a_domain_of_one_host(spark):
+    outcomes = record("unlucky.example", 1, 0)
+    for no in range(30):
+        outcomes += record(f"good{no}.example", 1, 39) + record(f"bad{no}.example", 39, 1)
+    found = judged(spark, ["x://unlucky.example", "x://bad0.example"], outcomes)
+    assert [row.verdict for row in found] == ["allow", "block"]
+
+
+def test_suffix_rules_with_wildcards_and_exceptions(spark, tmp_path):
+    (tmp_path / "rules.dat").write_text("// made up\n\nde\nio\nHosted.io\n*.ck\n!www.ck note\n")
+    wanted = [
+        ("a.b.hosted.io", "b.hosted.io", "hosted.io"),
+        ("a.b.io", "b.io", "io"),
+        ("a.b.c.ck", "b.c.ck", "c.ck"),
+        ("a.www.ck", "www.ck", "ck"),
+        ("a.co.de", "co.de", "de"),
+        ("a.b.gov.uk", "b.gov.uk", "gov.uk"),
+        ("ck", "ck", "ck"),
+        ("", "", ""),
+        ("192.0.2.1", "192.0.2.1", "[address]"),
+    ]
+    hosts = frame(spark, "host string", wanted)
+    found = with_domains(hosts, read_suffix_rules(spark, str(tmp_path / "rules.dat")))
+    assert tuples(found, "host", "domain", "suffix") == sorted(wanted)
+
+
 def test_ties_block_and_unknown_verdicts_are_refused(spark):
     rules = [Rule("allow", "a.example"), Rule("block", "a.example")]
     assert judged(spark, ["http://a.example/"], rules=rules)[0].verdict == "block"
