@@ -5,13 +5,15 @@ hash functions and are stored side by side, one bit per language in every cell,
 an n-gram's cells is the set of all languages that contain it.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import flat_bytes, map_slices, prepare_tasks
@@ -84,9 +86,10 @@ def learn_languages(
     reach ``min_share_of_top`` of its highest rate in any language, which keeps out quotations from
     other languages and wrongly labelled texts. That highest rate is taken two standard errors low,
     so that a label with a few lines of text cannot claim common n-grams for itself. Repeated rows
-    count as often as they occur.
+    count as often as they occur, and an empty table teaches no language.
     """
-    rows = labelled.select("lang", "text").dropna()
+    rows = labelled.select(*(F.make_valid_utf8(name).alias(name) for name in ("lang", "text")))
+    rows = rows.dropna()
     partial = map_slices(rows, _count_ngrams, "lang string, gram long, uses long")
     counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
     volumes = counts.groupBy("lang").agg(F.sum("uses").alias("volume"))
@@ -119,28 +122,49 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     The score is the share of the text's n-grams that the language has. Ties go to the language with
     more training text, then by name. A text that is null or has no letter gets ``und`` and 0, and
-    so do all texts if no language was learned. Every row is kept.
+    so do all texts if no language was learned. Texts of any length are judged whole, and bytes that
+    are no UTF-8 count as U+FFFD. Every row is kept, repeated ones too, with all its columns.
     """
-    prediction = _prediction(docs, filters)
+    shared = _shared(docs, filters)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        return shared.value.predict(texts)
+
+    prediction = predict(F.make_valid_utf8(docs["text"]))
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
 def keep_known_languages(
-    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3
+    docs: DataFrame,
+    filters: LanguageFilters,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.3,
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with a positive ``min_score``."""
-    return docs.where(_prediction(docs, filters)["score"] >= min_score)
+    """The rows, unchanged, whose text is in one of the ``languages`` with at least ``min_score``.
+
+    By default all learned languages are wanted; asking for another one is an error. If none was
+    learned, no text can be judged, and only those without a letter go.
+    """
+    if unknown := set(languages or ()) - set(filters.languages):
+        raise ValueError(f"No labelled text teaches these languages: {', '.join(sorted(unknown))}.")
+    if languages is None and not filters.languages:
+        logging.getLogger(__name__).warning("No language was learned, so none is filtered out.")
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    wanted = pa.array(filters.languages if languages is None else list(languages), pa.string())
+    shared = _shared(docs, filters)
 
+    @F.arrow_udf("boolean")
+    def is_wanted(texts: pa.Array) -> pa.Array:
+        names, scores = shared.value.predict(texts).flatten()
+        return pc.and_(pc.is_in(names, wanted), pc.greater_equal(scores, min_score))
 
-def _prediction(docs: DataFrame, filters: LanguageFilters) -> Column:
-    prepare_tasks(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    return docs.where(is_wanted(F.make_valid_utf8(docs["text"])))
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
 
-    return predict(docs["text"])
+def _shared(docs: DataFrame, filters: LanguageFilters) -> Broadcast:
+    prepare_tasks(docs.sparkSession)
+    return docs.sparkSession.sparkContext.broadcast(filters)
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -1,4 +1,6 @@
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ from shelfwatch.llm import language
 from shelfwatch.llm.language import identify_languages, keep_known_languages, learn_languages
 from shelfwatch.llm.queries import document_languages
 from tests.helpers import tuples
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_invalid_bytes
 
 # Eleven made-up languages, so that their bits take more than one byte.
 SYLLABLES = {
@@ -33,6 +35,31 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) > 0.97
 
 
+def test_the_filters_agree_with_exact_sets_of_ngrams(spark, sample_dir):
+    def ngrams(text):
+        content = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+        return [content[at : at + n] for n in (2, 3, 4) for at in range(len(content) - n + 1)]
+
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in table_rows(sample_dir, "documents")]
+    training, judged = rows[:300], rows[300:500]
+    counts = {lang: Counter() for _, _, lang in training}
+    for _, text, lang in training:
+        counts[lang].update(ngrams(text))
+    volumes = {lang: own.total() for lang, own in counts.items()}
+
+    def is_typical(lang, gram):
+        top = max((own[gram] - 2 * own[gram] ** 0.5) / volumes[name] for name, own in counts.items())
+        return counts[lang][gram] / volumes[lang] >= max(2e-6, top / 4)
+
+    typical = {lang: {gram for gram in counts[lang] if is_typical(lang, gram)} for lang in counts}
+    learned = learn_languages(documents(spark, training))
+    for row in identify_languages(documents(spark, judged), learned).collect():
+        grams = ngrams(row.text)
+        shares = {lang: np.mean([gram in own for gram in grams]) for lang, own in typical.items()}
+        assert row.score == pytest.approx(max(shares.values()), abs=0.005)
+        assert shares[row.lang_pred] == max(shares.values())
+
+
 def test_every_language_is_recognised_without_its_label(spark, filters):
     rows = [(1, prose(7, 12, parts).upper(), "wrong", name) for name, parts in SYLLABLES.items()]
     found = identify_languages(documents(spark, rows), filters).collect()
@@ -83,6 +110,21 @@ def test_filtering_keeps_known_languages_unchanged(spark, filters):
     assert tuples(keep_known_languages(docs, filters)) == tuples(docs.where("doc_id = 1"))
 
 
+def test_only_wanted_languages_are_kept(spark, filters):
+    docs = documents(spark, [(no, prose(5, 30, SYLLABLES[f"l0{no}"])) for no in range(3)])
+    assert tuples(keep_known_languages(docs, filters, ["l00", "l02"]), "doc_id") == [(0,), (2,)]
+    with pytest.raises(ValueError, match="teaches these languages: xx"):
+        keep_known_languages(docs, filters, ["l00", "xx"])
+
+
+def test_bytes_that_are_no_utf8_end_nothing(spark):
+    docs = documents(spark, [(1, "a broken � byte", "x�"), (2, "�", None)])
+    docs = with_invalid_bytes(with_invalid_bytes(docs, "text"), "lang")
+    learned = learn_languages(docs)
+    assert tuples(identify_languages(docs, learned), "lang_pred") == [("und",), ("x�",)]
+    assert tuples(keep_known_languages(docs, learned), "doc_id") == [(1,)]
+
+
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, filters):
     nothing = documents(spark, [])
     assert identify_languages(nothing, filters).collect() == []
