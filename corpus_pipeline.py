@@ -1,12 +1,16 @@
 """From raw documents to training sequences: identify, deduplicate, decontaminate, pack.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--languages en de]
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage gets all that the one
 before it kept, read back from a written table, so a lost executor never repeats a finished stage.
+
+Every stage reads texts of any length whole, takes bytes that are no UTF-8 in its stride, and makes
+an empty table of an empty one. The first three pass rows on unchanged, extra columns included.
 """
 
 import argparse
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +23,39 @@ from shelfwatch.llm.packing import bucket_sequences, decompose, write_buckets
 from shelfwatch.runtime import build_session, materialize
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in a language that the labelled ones teach.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents in one of the ``languages``; by default, in any that the labels teach.
 
-    A document needs no label of its own. Texts that are null or have no letter go, and if no
-    document is labelled, all do.
+    A document needs no label of its own, and repeated rows fare alike. Texts that are null or have
+    no letter go. If no document is labelled, only those go, with a warning. It is an error to want a
+    language that no label teaches.
     """
-    return keep_known_languages(docs, learn_languages(docs))
+    return keep_known_languages(docs, learn_languages(docs), languages)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies, near copies and repeated rows, and all others."""
+    """Keep the least id of each group of copies, near copies and repeated rows, and all others.
+
+    A null id ranks last. Texts that are null or have no word all stay.
+    """
     return keep_one_per_class(docs, similarity_classes(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item, and no others."""
+    """Drop the documents that share ten words in a row with a benchmark item, and no others.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into numbered sequences of token ``ids``. A null text is just its end id."""
+    """Cut every row, repeated ones too, into numbered sequences of token ``ids``.
+
+    A null or empty text is just its end id. Of the document's columns, only ``doc_id`` is kept.
+    """
     return bucket_sequences(decompose(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -51,11 +67,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
     """The training sequences made of a data folder's documents; none if it has none."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    options = {"language_id": {"languages": languages}}
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir, **options.get(name, {})))
     return docs
 
 
@@ -63,5 +80,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
+    parser.add_argument("--languages", nargs="+", help="keep only these (default: all labelled)")
     arguments = parser.parse_args()
-    write_buckets(run(build_session("corpus-pipeline"), arguments.data_dir), arguments.output_dir)
+    sequences = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.languages)
+    write_buckets(sequences, arguments.output_dir)
