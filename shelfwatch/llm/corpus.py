@@ -40,9 +40,9 @@ def only_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` for each ``doc_key`` of a written table."""
+    """Add the ``text``, made valid UTF-8, for each ``doc_key`` of a written table."""
     wanted = only_documents(docs, rows.select("doc_key"))
-    texts = wanted.select(document_key(wanted).alias("doc_key"), "text")
+    texts = wanted.select(document_key(wanted), F.make_valid_utf8("text")).toDF("doc_key", "text")
     return rows.join(texts.dropDuplicates(["doc_key"]), "doc_key")
 
 

@@ -55,13 +55,14 @@ def similarity_classes(
     are the runs between ASCII white space, with A to Z lower-cased. A text of fewer words is one
     n-gram, and one of any length is compared whole. A text that is null or has no word is linked to
     nothing. Repeated rows are copies of each other, and a null id ranks last. Other columns are
-    dropped, and an empty table gives no rows.
+    dropped, an empty table gives no rows, and bytes that are no UTF-8 count as U+FFFD.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1).")
     configure(docs.sparkSession)
-    docs = docs.select("doc_id", "text", document_key(docs).alias("doc_key"))
-    signed = materialize(map_slices(docs, partial(_signatures, words), _SIGNATURES))
+    docs = docs.select("doc_id", "text")
+    keyed = docs.withColumns({"doc_key": document_key(docs), "text": F.make_valid_utf8("text")})
+    signed = materialize(map_slices(keyed, partial(_signatures, words), _SIGNATURES))
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "doc_key")
     sets = materialize(
         signed.where("size > 0")

@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from shelfwatch.runtime import materialize
 from tests.helpers import arrow_table, tuples
-from tests.llm.corpora import DOCUMENTS, documents, prose
+from tests.llm.corpora import DOCUMENTS, documents, prose, with_invalid_bytes
 
 PASSAGE = prose(99, 12)
 ROWS = [
@@ -57,5 +57,20 @@ def test_run_packs_all_that_is_kept(spark, tmp_path):
     assert [doc_id for doc_id, tokens, packed in totals if tokens == packed] == [None, 1, 5, 6]
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, tmp_path, caplog):
+    docs = documents(spark, [row[:2] for row in ROWS])
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert tuples(kept) == tuples(docs.where("doc_id is null or doc_id not in (8, 9, 10)"))
+    assert "No language was learned" in caplog.text
+
+
+def test_bytes_that_are_no_utf8_pass_through_all_stages(spark, tmp_path):
+    rows = [(no, f"� {prose(no // 2, 100)} {no}�", "xx") for no in range(4)]
+    folder, docs = corpus(tmp_path, []), with_invalid_bytes(documents(spark, rows), "text")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    assert tuples(docs.where("start = 0"), "doc_id") == [(0,), (2,)]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(tmp_path, [])).collect() == []
