@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import document_key, without_documents
-from shelfwatch.llm.postings import build_index, postings, search, term, words
+from shelfwatch.llm.postings import index_for, search, take_census, term, words
 from shelfwatch.operators.joins import broadcast_if_few, lookup_join
 from shelfwatch.runtime import materialize, tidy
 
@@ -42,14 +42,16 @@ def contamination(
     as text and joined by commas), ``contaminated`` (whether a word is hit), and ``n_near_items``:
     further items with a window whose words all stand within ``slop`` positions of their places.
 
-    A null text has no words. Repeated rows get the same report. Items with the same id count once;
-    one with a null id causes hits but is not listed. Pass a written ``index`` of the same documents
-    to save building it.
+    A null text has no words, and one of any length is searched whole. Repeated rows get the same
+    report, other columns are dropped, and an empty table gives no rows. Items with the same id count
+    once; one with a null id causes hits but is not listed. Pass a written ``build_index`` of the
+    same documents as ``index`` to save splitting them into words.
     """
-    index = materialize(build_index(docs)) if index is None else index
     windows = materialize(item_windows(benchmark, window))
-    matches = materialize(search(index, windows.select("phrase_id", "terms").distinct(), slop))
-    lengths = index.groupBy("doc_key").agg((F.max("position") + 1).alias("n_words"))
+    phrases = windows.select("phrase_id", "terms").distinct()
+    index = index_for(docs, windows) if index is None else index
+    census = take_census(index, windows)
+    matches = materialize(search(index, phrases, slop, census))
     hit = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = (
         matches.where("shift = 0")
@@ -67,7 +69,7 @@ def contamination(
             F.count_if(~F.col("is_exact")).alias("n_near_items"),
         )
     )
-    findings = lengths.join(hits, "doc_key", "left").join(items, "doc_key", "left")
+    findings = census.lengths.join(hits, "doc_key", "left").join(items, "doc_key", "left")
     keyed = docs.select("doc_id", document_key(docs).alias("doc_key"))
     return (
         lookup_join(keyed, findings, ["doc_key"], "left")
@@ -91,5 +93,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 @tidy
 def _contaminated_keys(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    phrases = item_windows(benchmark, window).select("phrase_id", "terms").distinct()
-    return search(materialize(postings(docs)), phrases).select("doc_key").distinct()
+    windows = materialize(item_windows(benchmark, window))
+    phrases = windows.select("phrase_id", "terms").distinct()
+    return search(index_for(docs, windows), phrases).select("doc_key").distinct()

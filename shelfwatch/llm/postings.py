@@ -2,20 +2,35 @@
 
 A posting says that a ``term`` stands at a ``position`` of the document ``doc_key``. The index is
 partitioned by document and sorted by term inside each file, as search engines shard theirs. So it
-is built without a shuffle, and the list of the most frequent word is spread over all files.
+is built without a shuffle, and the list of the most frequent word is spread over all files. For
+a single search it is enough to write the postings of the terms that are asked for.
+
+A search makes three passes: it measures the lists, takes out the short ones, and looks into the
+long ones where the short ones have left a candidate.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import ascii_lower, document_key
-from shelfwatch.operators.bloom import sieved
-from shelfwatch.operators.joins import broadcast_if_few
+from shelfwatch.operators.joins import broadcast_if_few, thinned_out
+from shelfwatch.operators.sieve import Sieve
 from shelfwatch.runtime import configure, materialize
 
 _WORD = r"[\p{Alnum}\P{ASCII}]+"
 # Postings are looked up by stretches of 2 ** 6 positions, which bounds the partners of a join key.
 _STRETCH_BITS = 6
+# A posting of this word, which no text has, stands after each document's last one.
+_END = ""
+
+
+class Census(NamedTuple):
+    """The ``count`` of each wanted ``term``, and the ``n_words`` of each ``doc_key``."""
+
+    frequencies: DataFrame
+    lengths: DataFrame
 
 
 def words(text: Column) -> Column:
@@ -29,20 +44,42 @@ def term(word: Column) -> Column:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """One posting for every word of every ``text``. Written as they are, they can be searched."""
+    """One posting for every word of every ``text``, and one for its end."""
+    ended = F.concat(words(F.col("text")), F.array(F.lit(_END)))
     return (
         docs.select(document_key(docs).alias("doc_key"), "text")
-        .select("doc_key", F.posexplode(words(F.col("text"))).alias("position", "word"))
+        .select("doc_key", F.posexplode(ended).alias("position", "word"))
         .select(term(F.col("word")).alias("term"), "doc_key", "position")
     )
 
 
+def index_for(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Write, in one scan and unsorted, as much of the index as a search for ``phrases`` needs."""
+    return materialize(thinned_out(postings(docs), materialize(_vocabulary(phrases))))
+
+
+def take_census(index: DataFrame, phrases: DataFrame) -> Census:
+    """Measure the lists of the phrases' terms and the documents, in one pass over the index."""
+    of_document = F.when(F.col("term") == term(F.lit(_END)), F.col("doc_key"))
+    measures = materialize(
+        _lists(index, _vocabulary(phrases))
+        .groupBy("term", of_document.alias("doc_key"))
+        .agg(F.count("*").alias("count"), F.max("position").alias("n_words"))
+    )
+    return Census(
+        measures.where("doc_key is null").select("term", "count"),
+        measures.where("doc_key is not null").select("doc_key", "n_words"),
+    )
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """The ``postings`` sorted by term, which halves their size but takes a task's whole memory."""
     return postings(docs).sortWithinPartitions("term")
 
 
-def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def search(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, census: Census | None = None
+) -> DataFrame:
     """Find ``phrases`` (a unique ``phrase_id`` and its ``terms``) in a written index.
 
     A phrase matches where its rarest term stands, if every other term is within ``slop`` positions
@@ -50,13 +87,14 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     implies, the phrase's ``length``, and ``shift``, the farthest that a term is off: 0 for the
     exact phrase.
 
-    The lists of the two rarest terms are intersected first. The other lists are long, so Bloom
-    filters of bounded size thin them to the documents and stretches in which a candidate is left.
+    The lists of the two rarest terms are intersected first. The other lists are long, so a Bloom
+    filter of bounded size thins them to the stretches in which a candidate is left.
     """
     configure(index.sparkSession)
-    plans = materialize(_rarest_first(index, phrases))
+    plans = materialize(_rarest_first(phrases, (census or take_census(index, phrases)).frequencies))
+    short_lists = materialize(_lists(index, plans.where("rank <= 2")))
     rarest = plans.where("rank = 1").select("phrase_id", "length", "term", "offset")
-    anchors = _lists(index, rarest).join(broadcast_if_few(rarest), "term")
+    anchors = short_lists.join(broadcast_if_few(rarest), "term")
     candidates = anchors.select(
         "doc_key",
         "phrase_id",
@@ -66,11 +104,11 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     )
     # A phrase too short for a step looks up its last term again.
     second = plans.where("rank = least(2, length)")
-    candidates = _nearest(_probes(candidates, second, slop), _lists(index, second), slop)
+    candidates = _nearest(_probes(candidates, second, slop), _in_stretches(short_lists), slop)
 
     others = plans.where("rank >= least(3, length)")
     probes = materialize(_probes(candidates.drop("offset"), others, slop))
-    lists = sieved(_lists(sieved(index, probes, ["doc_key"]), others), probes, ["stretch"])
+    lists = Sieve.of(probes.select("stretch")).passing(_in_stretches(index))
     return (
         _nearest(probes, lists, slop)
         .groupBy("doc_key", "phrase_id", "start", "length")
@@ -80,16 +118,16 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     )
 
 
-def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def _vocabulary(phrases: DataFrame) -> DataFrame:
+    end = phrases.sparkSession.range(1, numPartitions=1).select(term(F.lit(_END)))
+    return phrases.select(F.explode("terms").alias("term")).union(end).distinct()
+
+
+def _rarest_first(phrases: DataFrame, frequencies: DataFrame) -> DataFrame:
     """One row for each term of each phrase, ranked by the length of its list in the index."""
-    terms = materialize(
-        phrases.select(
-            "phrase_id",
-            F.size("terms").alias("length"),
-            F.posexplode("terms").alias("offset", "term"),
-        )
+    terms = phrases.select(
+        "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    frequencies = _lists(index, terms).groupBy("term").count()
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
     return terms.join(frequencies, "term", "left").select(
         "phrase_id", "length", "term", "offset", F.row_number().over(by_rarity).alias("rank")
@@ -97,9 +135,12 @@ def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _lists(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """The postings of the given terms, each with its ``stretch``."""
-    chosen = index.join(broadcast_if_few(terms.select("term").distinct()), "term", "left_semi")
-    return chosen.withColumn("stretch", _stretch(F.col("position")))
+    """The postings of the given terms."""
+    return index.join(broadcast_if_few(terms.select("term").distinct()), "term", "left_semi")
+
+
+def _in_stretches(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("stretch", _stretch(F.col("position")))
 
 
 def _stretch(position: Column) -> Column:

@@ -1,6 +1,6 @@
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,15 +20,34 @@ def benchmark(spark, rows):
     return with_clashes(frame(spark, "item_id long, text string", rows))
 
 
-def brute_force(docs, items):
-    def split(text):
-        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text)))
+def split(text):
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text)))
+
 
+def windows_of(items):
     windows = defaultdict(set)
     for item_id, text in items:
         item = split(text)
         for start in range(max(len(item) - 9, bool(item))):
             windows[item[start : start + 10]].add(item_id)
+    return windows
+
+
+def is_near(doc, window, frequencies, slop=2):
+    """Whether, around some occurrence of the window's rarest word, all others are nearly in place."""
+    rarest = min(range(len(window)), key=lambda offset: frequencies[window[offset]])
+    starts = [place - rarest for place, word in enumerate(doc) if word == window[rarest]]
+    return any(
+        all(
+            word in doc[max(place - slop, 0) : max(place + slop + 1, 0)]
+            for place, word in enumerate(window, start)
+        )
+        for start in starts
+    )
+
+
+def brute_force(docs, items):
+    windows = windows_of(items)
     lengths = set(map(len, windows))
     for doc_id, text in docs:
         doc, hit, found = split(text), set(), set()
@@ -92,6 +111,22 @@ def test_slightly_altered_passages_are_near_but_not_contaminated(spark):
     ]
 
 
+@pytest.mark.parametrize("has_index", [False, True])
+def test_near_matches_agree_with_brute_force(spark, has_index):
+    letters = [f"{letter} " for letter in "aabcdef"]
+    docs = [(no, prose(no, no, letters)) for no in range(60)]
+    items = [(no, prose(-no, 2 + no % 4, letters)) for no in range(100, 130)]
+    frequencies, wanted = Counter(word for _, text in docs for word in split(text)), []
+    for (_, text), row in zip(docs, brute_force(docs, items)):
+        windows = windows_of(items).items()
+        near = set().union(*(ids for one, ids in windows if is_near(split(text), one, frequencies)))
+        wanted.append(row | {"n_near_items": len(near) - row["n_items"]})
+    index = materialize(build_index(documents(spark, docs))) if has_index else None
+    found = contamination(documents(spark, docs), benchmark(spark, items), index=index)
+    assert_same_rows(found, wanted)
+    assert len({row["n_near_items"] for row in wanted}) > 5
+
+
 def test_search_reports_places_and_shifts(spark):
     index = materialize(build_index(documents(spark, [(1, "a " * 62 + "rare b x c b c b c")])))
     phrases = benchmark(spark, [(1, "a rare b"), (2, "rare b c"), (3, "rare unknown")]).select(
