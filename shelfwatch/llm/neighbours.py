@@ -1,29 +1,47 @@
 """Nearest neighbours by cosine, as a block matrix join on int8 codes.
 
-Queries and candidates are cut into blocks of bounded size, and a task gets one block of each. It
-multiplies their int8 codes tile by tile. Rounding moves a product by at most a known amount, so a
-pair can be discarded as soon as enough others are surely nearer. The few survivors are recomputed
-from the original vectors. No true neighbour is lost: the recall is 1.
+The candidates are quantised once and then stay where they lie. The queries are cut into blocks of
+bounded size, which are broadcast one after the other. A task multiplies the int8 codes tile by tile.
+Rounding moves a product by at most a known amount, so a pair can be discarded as soon as enough
+others are surely nearer. The few survivors are recomputed from the original vectors and merged by
+heaps. No true neighbour is lost: the recall is 1.
+
+Many candidates are searched in waves, each much larger than all before it. A task reports only what
+beats the earlier waves, so a query's shuffled rows don't grow with the number of tasks.
 """
 
 import heapq
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.runtime import ship_package
+from shelfwatch.llm.arrays import binary_array, flat_bytes, prepare_tasks
+from shelfwatch.runtime import materialize, tidy
 
-_BLOCK_COMPONENTS = 1 << 21
+# A block of queries takes at most nine bytes a component, so about 40 MB.
+_BLOCK_COMPONENTS = 1 << 22
+# What a query's id and heap count for, so that a block of short vectors is bounded too.
+_ROW_COMPONENTS = 32
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
+_FIRST_WAVE, _WAVE_GROWTH = 20_000, 8
 # Covers the float32 rounding of a tile's estimates.
 _ROUNDING = 1e-4
 
+_CODED = "ids long, vectors binary, norms double, codes binary, steps float, errors float"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# A neighbour as (score, -id), so that the greater one is the nearer.
+Entry = tuple[float, int]
+_BELOW_ALL = (-2.0, 0)
+
 
 class Block(NamedTuple):
     """Vectors by rising id. A unit vector lies within ``errors`` of ``codes * steps``."""
@@ -40,6 +58,7 @@ class Block(NamedTuple):
         return [Block(*(part[start : start + rows] for part in self)) for start in starts]
 
 
+@tidy
 def nearest_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int = 5, block_components: int = _BLOCK_COMPONENTS
 ) -> DataFrame:
@@ -48,33 +67,58 @@ def nearest_neighbours(
     Both inputs have a ``vec_id`` and an ``embedding``. The score is the cosine in double precision,
     and ties go to the smaller id. A query never finds its own id, and only meets vectors of its own
     length. Rows take no part if their id is null, or their vector is null, empty or zero or has a
-    null or non-finite component. Rows with the same id count as one, with their best score.
+    null or non-finite component. Rows with the same id count as one, with their best score. Vectors
+    may have any length. Other columns are dropped, and an empty side gives no rows.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks = _block_count(queries, block_components)
-    candidate_blocks = max(
-        _block_count(candidates, block_components),
-        spark.sparkContext.defaultParallelism // query_blocks,
-    )
-    keys = ["query_block", "candidate_block", "dimensions"]
-    left = _dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-    right = _dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not (asking.num_rows and offered.num_rows):
-            return _FOUND.empty_table()
-        tiles = quantised(offered).tiles(_TILE_CANDIDATES)
-        return pa.concat_tables(
-            _nearest_in_tiles(tile, tiles, k) for tile in quantised(asking).tiles(_TILE_QUERIES)
+    prepare_tasks(queries.sparkSession)
+    coded = materialize(_usable(candidates).mapInArrow(_coded_rows, _CODED))
+    waves = _waves(coded)
+    found = [_search_block(block, waves, k) for block in _query_blocks(queries, block_components)]
+    return _nearest(reduce(DataFrame.union, found), k) if len(found) > 1 else found[0]
+
+
+def _query_blocks(queries: DataFrame, block_components: int) -> Iterator[list[Block]]:
+    """The queries, as the tiles of one block at a time."""
+    queries = materialize(_usable(queries).distinct())
+    components = queries.agg(F.sum(F.size("embedding") + _ROW_COMPONENTS)).first()[0] or 1
+    count = math.ceil(components / block_components)
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count)))
+    if count > 1:
+        queries = materialize(queries.orderBy("block"))
+    for block in range(count):
+        parts = _by_length(queries.where(F.col("block") == block).toArrow(), "embedding")
+        yield [tile for part in parts for tile in quantised(part).tiles(_TILE_QUERIES)]
+
+
+def _waves(coded: DataFrame) -> list[DataFrame]:
+    """The candidates in random parts, the first of which is small."""
+    count = int(math.log(max(coded.count() / _FIRST_WAVE, 1), _WAVE_GROWTH))
+    draw = F.pmod(F.xxhash64("ids"), F.lit(_WAVE_GROWTH**count))
+    ends = [_WAVE_GROWTH**wave for wave in range(count + 1)]
+    return [coded.where(draw.between(end // _WAVE_GROWTH, end - 1)) for end in ends]
+
+
+@tidy
+def _search_block(queries: list[Block], waves: list[DataFrame], k: int) -> DataFrame:
+    nearest = None
+    for candidates in waves:
+        last = [] if nearest is None else nearest.where(F.col("rank") == k).collect()
+        bars = {row.query_id: (row.score, -row.vec_id) for row in last}
+        shared = candidates.sparkSession.sparkContext.broadcast((queries, bars))
+        found = candidates.mapInArrow(
+            partial(_search_partition, shared, k), "query_id long, vec_id long, score double"
         )
+        if nearest is not None:
+            found = found.union(nearest.drop("rank"))
+        nearest = materialize(_nearest(found, k))
+        shared.destroy()
+    return nearest
 
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        left.groupBy(*keys)
-        .cogroup(right.groupBy(*keys))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+        found.repartition("query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
@@ -83,6 +127,7 @@ def nearest_neighbours(
 
 
 def quantised(rows: pa.Table) -> Block:
+    """Rows whose vectors have the same length. Those of single precision stay so."""
     rows = rows.sort_by("vec_id")
     components = rows["embedding"].combine_chunks().flatten().to_numpy()
     vectors = components.astype(np.float64).reshape(rows.num_rows, -1)
@@ -94,9 +139,37 @@ def quantised(rows: pa.Table) -> Block:
     codes = np.rint(scaled).astype(np.int8)
     steps = peaks / 127 / norms
     errors = np.linalg.norm(scaled - codes, axis=1) * steps
+    vectors = vectors.astype(np.promote_types(components.dtype, np.float32))
     return Block(rows["vec_id"].to_numpy(), vectors, norms, codes, *np.float32([steps, errors]))
 
 
+def _coded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def column(part: np.ndarray) -> pa.Array:
+        if part.ndim == 1:
+            return pa.array(part)
+        return binary_array(part.ravel(), np.arange(len(part) + 1) * part.shape[1]).cast(pa.binary())
+
+    for batch in batches:
+        for rows in _by_length(pa.table(batch), "embedding"):
+            yield pa.record_batch(list(map(column, quantised(rows))), Block._fields)
+
+
+def _as_block(coded: pa.Table) -> Block:
+    coded = coded.sort_by("ids")
+    codes, vectors = (flat_bytes(coded[name].combine_chunks())[0] for name in ("codes", "vectors"))
+    return Block(
+        vectors=vectors.view(f"f{len(vectors) // len(codes)}").reshape(coded.num_rows, -1),
+        codes=codes.view(np.int8).reshape(coded.num_rows, -1),
+        **{name: coded[name].to_numpy() for name in ("ids", "norms", "steps", "errors")},
+    )
+
+
+def _by_length(rows: pa.Table, name: str) -> list[pa.Table]:
+    is_list = pa.types.is_nested(rows[name].type)
+    lengths = (pc.list_value_length if is_list else pc.binary_length)(rows[name])
+    return [rows.filter(pc.equal(lengths, length)) for length in lengths.unique()]
+
+
 def cosine_bounds(queries: Block, candidates: Block) -> tuple[np.ndarray, np.ndarray]:
     """The least and greatest cosine that each pair can have, by the Cauchy-Schwarz inequality."""
     # NumPy has no fast integer matrix product, but floats hold these sums of int8 products exactly.
@@ -107,36 +180,54 @@ def cosine_bounds(queries: Block, candidates: Block) -> tuple[np.ndarray, np.nda
     return estimates - margins, estimates + margins
 
 
-def _nearest_in_tiles(queries: Block, tiles: list[Block], k: int) -> pa.Table:
-    heaps = [[] for _ in queries.ids]
-    floors = np.full(len(heaps), -2.0)
-    for tile in tiles:
-        lower, upper = cosine_bounds(queries, tile)
-        is_own = queries.ids[:, None] == tile.ids
-        lower[is_own] = upper[is_own] = -np.inf
+def _search_partition(
+    shared: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` nearest in a partition, as far as they beat its bar."""
+    query_tiles, known_bars = shared.value
+    heaps = [[[] for _ in queries.ids] for queries in query_tiles]
+    bars = [[known_bars.get(one, _BELOW_ALL) for one in each.ids.tolist()] for each in query_tiles]
+    for batch in batches:
+        for rows in _by_length(pa.table(batch), "codes"):
+            for tile in _as_block(rows).tiles(_TILE_CANDIDATES):
+                for queries, own_heaps, own_bars in zip(query_tiles, heaps, bars):
+                    if queries.codes.shape[1] == tile.codes.shape[1]:
+                        _search_tile(queries, tile, own_heaps, own_bars, k)
+    for queries, own_heaps in zip(query_tiles, heaps):
+        found = [
+            {"query_id": query_id, "vec_id": -negated_id, "score": score}
+            for query_id, heap in zip(queries.ids, own_heaps)
+            for score, negated_id in heap
+        ]
+        yield pa.RecordBatch.from_pylist(found, _FOUND)
+
+
+def _search_tile(
+    queries: Block, tile: Block, heaps: list[list[Entry]], bars: list[Entry], k: int
+) -> None:
+    """Offer a tile to the queries' heaps. The worst of a full heap becomes its query's bar."""
+    lower, upper = cosine_bounds(queries, tile)
+    is_own = queries.ids[:, None] == tile.ids
+    lower[is_own] = upper[is_own] = -np.inf
+    floors = np.array([score for score, _ in bars])
+    if len(tile.ids) >= k and _BELOW_ALL in bars:
         lower[:, 1:][:, tile.ids[1:] == tile.ids[:-1]] = -np.inf
-        if len(tile.ids) >= k:
-            floors = np.maximum(floors, np.partition(lower, -k, axis=1)[:, -k])
-        survives = upper >= floors[:, None]
-        for query in np.flatnonzero(survives.any(axis=1)):
-            rows, heap = np.flatnonzero(survives[query]), heaps[query]
-            products = (tile.vectors[rows] * queries.vectors[query]).sum(axis=1)
-            _merge(heap, products / (tile.norms[rows] * queries.norms[query]), tile.ids[rows], k)
-            if len(heap) == k:
-                floors[query] = max(floors[query], heap[0][0])
-    found = [
-        {"query_id": query_id, "vec_id": -negated_id, "score": score}
-        for query_id, heap in zip(queries.ids, heaps)
-        for score, negated_id in heap
-    ]
-    return pa.Table.from_pylist(found, _FOUND)
-
-
-def _merge(heap: list[tuple[float, int]], scores: np.ndarray, ids: np.ndarray, k: int) -> None:
-    """Offer candidates to a heap of at most ``k`` (score, -id) entries with the worst on top."""
+        floors = np.maximum(floors, np.partition(lower, -k, axis=1)[:, -k])
+    survives = upper >= floors[:, None]
+    for query in np.flatnonzero(survives.any(axis=1)):
+        rows, heap = np.flatnonzero(survives[query]), heaps[query]
+        products = (tile.vectors[rows] * queries.vectors[query].astype(np.float64)).sum(axis=1)
+        scores = products / (tile.norms[rows] * queries.norms[query])
+        _merge(heap, bars[query], scores, tile.ids[rows], k)
+        if len(heap) == k:
+            bars[query] = heap[0]
+
+
+def _merge(heap: list[Entry], bar: Entry, scores: np.ndarray, ids: np.ndarray, k: int) -> None:
+    """Offer candidates above a bar to a heap of at most ``k`` entries with the worst on top."""
     for row in np.lexsort((ids, -scores)):
         entry = (float(scores[row]), -int(ids[row]))
-        if len(heap) == k and entry <= heap[0]:
+        if entry <= (heap[0] if len(heap) == k else bar):
             return
         same_id = [place for place, held in enumerate(heap) if held[1] == entry[1]]
         if same_id:
@@ -157,19 +248,3 @@ def _usable(rows: DataFrame) -> DataFrame:
         & (peak > 0)
         & (peak < math.inf)
     )
-
-
-def _block_count(rows: DataFrame, block_components: int) -> int:
-    components = rows.agg(F.sum(F.size("embedding"))).first()[0] or 1
-    return math.ceil(components / block_components)
-
-
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row into one block of its own side, and send it to every block of the other side."""
-    return rows.select(
-        "vec_id",
-        "embedding",
-        F.size("embedding").alias("dimensions"),
-        F.pmod(F.hash("vec_id", "embedding"), F.lit(own_count)).alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-    ).toDF("vec_id", "embedding", "dimensions", own, other)

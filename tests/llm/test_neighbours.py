@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfwatch.llm import neighbours
 from shelfwatch.llm.neighbours import cosine_bounds, nearest_neighbours, quantised
 from shelfwatch.llm.queries import embedding_neighbours
 from tests.helpers import assert_same_rows, frame, tuples
@@ -45,6 +46,25 @@ def test_copies_and_vectors_closer_than_int8_can_tell(spark, block_components):
     assert_same_rows(found, brute_force(rows))
 
 
+def test_waves_lose_no_neighbour_and_shuffle_little_from_many_tasks(spark, monkeypatch, setting):
+    setting("spark.sql.files.minPartitionNum", 40)
+    reported, nearest = [], neighbours._nearest
+
+    def counting(found, k):
+        reported.append(found.count())
+        return nearest(found, k)
+
+    monkeypatch.setattr(neighbours, "_nearest", counting)
+    monkeypatch.setattr(neighbours, "_FIRST_WAVE", 7)
+    matrix = np.random.default_rng(3).normal(size=(4000, 8))
+    matrix[::3] = matrix[0]
+    rows = list(enumerate(matrix.tolist()))
+    table = vectors(spark, rows).repartition(40)
+    assert_same_rows(nearest_neighbours(table.where("vec_id % 50 = 0"), table), brute_force(rows))
+    # In a single wave, each of the 40 tasks would report five rows for each of the 80 queries.
+    assert len(reported) == 4 and max(reported) < 80 * 60
+
+
 @pytest.mark.parametrize("dimensions", [1, 64, 1500])
 def test_bounds_enclose_the_cosine_tightly(dimensions):
     matrix = np.random.default_rng(2).normal(size=(200, dimensions))
