@@ -22,8 +22,8 @@ def look_up_products(store: Store, product_ids: Iterable[str]) -> DataFrame:
     name the product's ``latest_snapshot_id``, its lowest ``listing_id`` and its highest review page,
     ``latest_page``, which is 0 if it has none. Ids are exact text, and a repeated one counts once.
 
-    All tables are read at one version and none is changed. Up to 500 ids filter the scans down to
-    their own Parquet pages, however large the store is; more ids read their buckets.
+    All tables are read at one version and none is changed. The ids filter the scans down to their
+    own Parquet pages, however large the store is, within the limits of ``Version.read_for``.
     """
     ids = pa.array(sorted(set(product_ids)), pa.string())
     wanted = store.spark.createDataFrame(pa.table({"product_id": ids}))

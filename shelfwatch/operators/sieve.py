@@ -34,8 +34,9 @@ class Sieve:
 
     @classmethod
     def of(cls, keys: DataFrame) -> "Sieve":
-        """The sieve for a written table of key columns."""
-        count = min(keys.count() // _KEYS_PER_BLOCK, _most_blocks(keys.sparkSession)) + 1
+        """The sieve for a written table of key columns, in which keys may repeat."""
+        (distinct,) = keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()
+        count = min(distinct // _KEYS_PER_BLOCK, _most_blocks(keys.sparkSession)) + 1
         words = [F.expr(f"bit_or({mask}) as {word}") for word, mask in zip(_WORDS, _MASKS)]
         blocks = _placed(keys, keys.schema, count).groupBy("_block").agg(*words)
         return cls(keys.schema, count, materialize(blocks))

@@ -9,7 +9,9 @@ A lookup is narrowed three times, each by a feature of Spark or Parquet:
 So only row groups with a wanted key are read, and of each about one page per key.
 """
 
-from collections.abc import Collection
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ _BUCKET_BYTES = 128 << 20
 _MOST_BUCKETS = 4096
 _BUCKETS_MARK = "-buckets"
 _LONGEST_PUSHED_KEY = 1024
+_NEEDS_NO_ESCAPE = re.compile(r"[\w .:/-]*")
 
 PAGE_ROWS = 1024
 
@@ -69,16 +72,32 @@ def buckets_of(keys: DataFrame) -> set[int]:
     return {bucket for (bucket,) in keys.select(bucket_of(keys[0])).distinct().collect()}
 
 
-def few_keys(keys: DataFrame) -> dict[str, int] | None:
-    """A column's keys with their buckets, unless they are too many or too odd to filter a scan."""
+def few_keys(keys: DataFrame, most: int) -> dict[str, int] | None:
+    """A column's keys with their buckets, unless they are over ``most`` or too odd for a filter."""
     key = keys[0]
     is_plain = F.is_valid_utf8(key) & (F.octet_length(key) <= _LONGEST_PUSHED_KEY)
     placed = keys.where(key.isNotNull()).select(F.when(is_plain, key), bucket_of(key))
-    found = dict(placed.distinct().take(MOST_PUSHED_KEYS + 1))
-    return found if len(found) <= MOST_PUSHED_KEYS and None not in found else None
+    found = dict(placed.distinct().take(most + 1))
+    return found if len(found) <= most and None not in found else None
+
+
+def in_scans(buckets: Mapping[str, int], count: int) -> Iterator[list[str]]:
+    """Deal keys out to scans that share none of ``count`` buckets and have few keys each."""
+    by_bucket, keys = defaultdict(list), []
+    for key, bucket in buckets.items():
+        by_bucket[bucket % count].append(key)
+    for own in by_bucket.values():
+        if keys and len(keys) + len(own) > MOST_PUSHED_KEYS:
+            yield keys
+            keys = []
+        keys += own
+    yield keys
 
 
 def is_one_of(key: str, values: Collection[str]) -> Column:
     """Like ``isin``, but without a call to the JVM for each value."""
-    literals = ", ".join(f"string(x'{value.encode().hex()}')" for value in sorted(values))
+    literals = ", ".join(
+        f"'{value}'" if _NEEDS_NO_ESCAPE.fullmatch(value) else f"string(x'{value.encode().hex()}')"
+        for value in sorted(values)
+    )
     return F.expr(f"{key} in ({literals})") if values else F.lit(False)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.operators.inserts import new_rows
 from shelfwatch.runtime import (
+    MOST_PUSHED_KEYS,
     configure,
     estimated_bytes,
     in_parallel,
@@ -33,6 +34,8 @@ from shelfwatch.sources.schemas import LOOKUP_COLUMNS, PRIMARY_KEYS, STORE
 from shelfwatch.sources.tables import table_path
 
 _ID_BOUNDS = "_id_bounds"
+# A lookup is split into about so many scans at most. Its keys are collected to plan them.
+_MOST_SCANS = 20
 
 
 class ConcurrentChange(Exception):
@@ -62,18 +65,26 @@ class Version:
     def read_for(self, table: str, batch: DataFrame) -> DataFrame:
         """At least those of a table's rows that share their lookup column with ``batch``.
 
-        Some hundred keys filter the scan itself, which then skips all pages without them. More
-        keys choose the buckets to read. Linked files have no such layout and are read whole.
+        Up to 10,000 keys filter the scans, which then skip the pages without them; for a table too
+        small for buckets, up to 500. More keys choose just the buckets to read. Linked files have no
+        such layout and are read whole.
         """
         folders, key = self._folders(table), LOOKUP_COLUMNS[table]
         if self.is_linked(table):
             return self.read(table)
-        if (buckets := layout.few_keys(batch.select(key))) is not None:
-            rows = self._read_folders(table, folders, buckets.values())
-            return rows.where(layout.is_one_of(key, buckets))
-        if any(map(layout.bucket_count, folders)):
-            return self._read_folders(table, folders, layout.buckets_of(batch.select(key)))
-        return self.read(table)
+        bucketed = list(filter(layout.bucket_count, folders))
+        most_keys = MOST_PUSHED_KEYS * (_MOST_SCANS if bucketed else 1)
+        if (buckets := layout.few_keys(batch.select(key), most_keys)) is None:
+            wanted = layout.buckets_of(batch.select(key)) if bucketed else None
+            return self._read_folders(table, folders, wanted)
+        scans = [([one for one in folders if one not in bucketed], buckets)]
+        for folder in bucketed:
+            scans += [([folder], own) for own in layout.in_scans(buckets, layout.bucket_count(folder))]
+        parts = [
+            self._read_folders(table, some, {*map(buckets.get, own)}).where(layout.is_one_of(key, own))
+            for some, own in scans
+        ]
+        return reduce(DataFrame.union, parts)
 
     def view(self, table: str) -> DataFrame:
         """A whole table on which a later filter for one key costs no more than ``read_for``.

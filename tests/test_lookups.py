@@ -25,9 +25,9 @@ def batch_of(spark, keys):
 
 @pytest.fixture
 def grown(spark, tmp_path, setting):
-    """Make a store with two buckets a table, in which each of so many products has five rows."""
+    """Make a store with so many buckets a table, in which each product has five rows."""
 
-    def store_of(products, *tables):
+    def store_of(products, *tables, buckets=2):
         rows = materialize(
             spark.range(5 * products).selectExpr(
                 "id",
@@ -37,11 +37,11 @@ def grown(spark, tmp_path, setting):
                 "timestamp_ntz '2025-01-06' as created_at",
             )
         )
-        setting(BUCKET_BYTES_SETTING, estimated_bytes(rows))
+        setting(BUCKET_BYTES_SETTING, 2 * estimated_bytes(rows) // buckets)
         store = Store(spark, str(tmp_path / str(products)))
         with store.change() as change:
             change.replace_all(dict.fromkeys(tables, rows))
-        assert bucket_count(change.folders[tables[0]][0]) == 2
+        assert bucket_count(change.folders[tables[0]][0]) == buckets
         return store
 
     return store_of
@@ -64,6 +64,15 @@ def test_a_batch_reads_a_page_per_key_and_bucket_however_large_they_are(
     assert tuples(fresh, "product_id", "id") == [("new", 5 * products)]
 
 
+def test_thousands_of_keys_are_dealt_to_scans_of_their_own_buckets(spark, grown):
+    store = grown(300_000, "product_api", buckets=8)
+    keys = [f"{first}{number:03}" for first in (100, 299) for number in range(1000)]
+    stored = store.current().read_for("product_api", batch_of(spark, keys))
+    scans = run_and_count(stored)
+    assert len(scans) >= 4 and sum(scans) <= 8 * 12 * PAGE_ROWS
+    assert tuples(stored, "product_id") == sorted(5 * [(key,) for key in keys])
+
+
 def test_bloom_filters_spare_appended_files_that_lack_the_keys(spark, store):
     with store.change() as change:
         unique = spark.range(80_000, numPartitions=8).selectExpr("string(2 * id) as product_id")
