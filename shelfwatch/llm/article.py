@@ -11,12 +11,13 @@ from itertools import accumulate, compress, pairwise
 
 from shelfwatch.llm.outline import ADVERT_NAMES, EXHIBITS, HEADINGS, PROSE, Element, Outline
 
-# What pages call the boxes around an article.
+# What pages call the boxes around an article, and its own.
 _FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     "banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog footer header"
     " masthead menu nav navbar navigation newsletter notice popup promo related replies reply share"
     " sidebar social sponsor sponsored subscribe".split()
 )
+_ARTICLE_NAMES = frozenset("article body content entry post story text".split())
 # Headings with which a box says that it is no part of the article.
 _BOX_HEADING = re.compile(
     r"(?i)(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)"
@@ -28,8 +29,10 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NEVER_BOXES = HEADINGS | {"body", "caption", "main", "pre", "th", "tr"}
 _TEXT_TAGS = PROSE | EXHIBITS | {"dl", "figcaption", "ol", "ul"}
 
-# A box that is a third as long as the longest one may be another part of the story.
+# A box that is a third as long as the longest one may be another part of the story. Text in no box
+# but the headline's is the whole story, unless a box is half as long again.
 _PART_SHARE = 1 / 3
+_UNBOXED_WEIGHT = 1.5
 _SHORTEST_STORY = 80
 
 
@@ -57,6 +60,21 @@ class Selection:
         if elements:
             self._keep([not flag for flag in self.inside(elements)])
 
+    def remove_recurring(self, elements: list[Element]) -> list[Element]:
+        """Drop subtrees that other pages have too, and return them.
+
+        What includes the headline and most of a marked article is a retold story, and stays.
+        """
+        recurs = self.inside(elements)
+        in_article = self.inside([each for each in self._tagged("article") if self._has_headline(each)])
+        if any(recurs[each.first] and in_article[each.first] for each in self._tagged("h1")):
+            sizes = [size * own for size, own in zip(self._prose_sizes(), in_article)]
+            if 2 * sum(compress(sizes, recurs)) > sum(sizes):
+                touched = [0, *accumulate(in_article)]
+                elements = [each for each in elements if touched[each.end] == touched[each.first]]
+        self.remove(elements)
+        return elements
+
     def remove_beside_story(self, boxes: list[Element]) -> list[Element]:
         """Drop boxes that usually stand beside the article, and return them.
 
@@ -103,8 +121,7 @@ class Selection:
             for box in boxes
             if self._is_hinted(box) and body[box.end] == body[box.first] and not self._is_section(box)
         ]
-        plain = [box for box in boxes if box.tag not in _TEXT_TAGS and not box.holds & EXHIBITS]
-        return hinted + self._outside_story(plain)
+        return hinted + self._outside_story([box for box in boxes if not self._is_content(box)])
 
     def prose(self) -> list[bool]:
         """For each element, whether it looks like part of an article rather than like a box."""
@@ -149,6 +166,11 @@ class Selection:
         """Whether a part of its name hints at furniture. Advert slots are ``ins`` elements."""
         return box.tag == "ins" or bool(_FURNITURE_NAMES & _parts(" ".join(self._names(box))))
 
+    def _is_content(self, box: Element) -> bool:
+        if box.tag in _TEXT_TAGS or box.holds & EXHIBITS:
+            return True
+        return not _ARTICLE_NAMES.isdisjoint(_parts(" ".join(self._names(box))))
+
     def _is_section(self, box: Element) -> bool:
         is_plain = box.tag == "section" and not box.labels.classes
         return is_plain or self._headings.get(box.first) == "h2" or self._has_headline(box)
@@ -231,7 +253,7 @@ class Selection:
             shapes.append(open_boxes[-1][1] if open_boxes else None)
         start, totals = next((each.first for each in self._tagged("h1")), 0), Counter({None: 0})
         for shape, size in zip(shapes[start:], sizes[start:]):
-            totals[shape] += size
+            totals[shape] += size * (_UNBOXED_WEIGHT if shape is None else 1)
         ((longest, most),) = totals.most_common(1)
         parts = {longest}
         if longest is not None:

@@ -122,7 +122,7 @@ class _Reader:
         self._outline = Outline()
         self._open = [Element("", "", 0, 0)]
         self._open_tags = Counter()
-        self._texts = []
+        self._texts, self._has_text = [], False
         self._in_link, self._only_links = False, True
         # An inline element that is furniture, such as a button, and those of its name inside it.
         # It may hold blocks, and ends at the latest with the element in which it began.
@@ -135,8 +135,9 @@ class _Reader:
             self._texts.append(text := unescape(raw))
             if self._only_links and not self._in_link:
                 self._only_links = not any(map(str.isalnum, text))
-            if self._wrapper and not self._wrapper_depth and text.strip():
-                self._wrapper = None
+            if text.strip():
+                self._has_text = True
+                self._wrapper = self._wrapper if self._wrapper_depth else None
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -190,16 +191,15 @@ class _Reader:
     def _note_wrapper(self, tag: str, attributes: str) -> None:
         if self._wrapper_depth:
             self._wrapper_depth += tag == self._wrapper[0]
-        elif self._open[-1].tag not in PROSE and not any(map(str.strip, reversed(self._texts))):
+        elif not self._has_text and self._open[-1].tag not in PROSE:
             if _labels(attributes).classes or _labels(attributes).id:
                 self._wrapper, self._wrapper_depth = (tag, attributes), 1
-            self._texts = []
 
     def _end_block(self) -> None:
         if self._texts:
             if block := " ".join("".join(self._texts).split()):
                 self._add_block(block)
-            self._texts, self._only_links = [], True
+            self._texts, self._has_text, self._only_links = [], False, True
         self._wrapper, self._wrapper_depth = None, 0
 
     def _add_block(self, block: str) -> None:

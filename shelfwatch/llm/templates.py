@@ -182,7 +182,9 @@ def _extract(batch: pa.RecordBatch) -> dict:
             templates[host] = set(batch["template"][row].as_py() or ())
         page, template = read_outline(html), templates[host]
         selection = Selection(page)
-        selection.remove(recurring := [each for each in page.elements if each.digest in template])
+        recurring = selection.remove_recurring(
+            [element for element in page.elements if element.digest in template]
+        )
         recurring += selection.remove_beside_story(
             [box for box in selection.boxes if box.shape in template]
         )

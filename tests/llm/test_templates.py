@@ -144,6 +144,7 @@ def test_versions_of_a_story_are_one_article(spark):
     def versions(layout):
         return [filled(layout, "Title", f"Updated at {hour}", *story) for hour in range(3)]
 
+    retold = "<article><h1>{}</h1><p>{}</p><p>{}</p></article>"
     others = [filled(in_two_boxes, prose(no, 40), prose(no + 500, 20)) for no in range(3, 100)]
     assert_texts(
         spark,
@@ -151,6 +152,7 @@ def test_versions_of_a_story_are_one_article(spark):
             versions("<article><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p></article>"),
             versions("<h1>{}</h1><div>{}</div>" + in_two_boxes) + others,
             [filled("<h1>{}</h1><p>{}<p>{}", f"Title {no}", *story) for no in range(4)],
+            [filled(retold, "Title", story[0], prose(no, 32)) for no in range(3, 9)],
         ],
     )
 
@@ -171,6 +173,7 @@ def test_boxes_whose_text_changes_go_by_their_shape(spark):
         ("<main><h1>{}</h1><p>{}</p><p>{}</p>", boxes),
         ("<h1>{}</h1><div class=text><p>{}</p><p>{}</p></div>", boxes),
         ("<h1>{}</h1><div class=first><p>{}</div><div class=second><p>{}</div>", ""),
+        ("<main><h1>{}</h1><p>{}</p><div class=story-rest><p>{}</div>", boxes),
         ("<main><h1>{}</h1><p>{}</p><div class=listing><pre>{}</pre></div>", ""),
         ("<main><h1>{}</h1><p>{}</p><section id=related-work><p>{}</section>", ""),
         ("<article><h1>{}</h1><p>{}</p><div class=notes>{}</div>", "<div class=comments-area>{}"),
