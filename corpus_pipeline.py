@@ -29,8 +29,8 @@ def identify_language(
     """Keep the documents in one of the ``languages``; by default, in any that the labels teach.
 
     A document needs no label of its own, and repeated rows fare alike. Texts that are null or have
-    no letter go. If no document is labelled, only those go, with a warning. It is an error to want a
-    language that no label teaches.
+    no letter go. If no document is labelled, only those go, with a warning. It is an error to want
+    a language that no label teaches.
     """
     return keep_known_languages(docs, learn_languages(docs), languages)
 

@@ -86,7 +86,7 @@ def latest_states_view(snapshots: DataFrame) -> DataFrame:
 
 
 def _picked_and_parsed(snapshots: DataFrame, layout: str) -> DataFrame:
-    """This shuffles about one document per product if the files are sorted by it, as a store's are."""
+    """This shuffles about one document per product from files sorted by it, like a store's."""
     return with_document(latest_per_key(snapshots, ["product_id"], TIME_ORDER), layout).drop("data")
 
 

@@ -27,9 +27,9 @@ def repair_listings(store: Store, pages: DataFrame) -> DataFrame:
 
     A card belongs to all listings of its shop with its id, whichever brand's page shows it. Returns
     every ``listing_id`` with its card's ``fetch_id`` and the ``outcome``: ``unseen`` without a card
-    as recent as the listing, ``filled`` if its document had no address, ``moved`` if it had another,
-    and else ``kept``. No other column changes, and no listing comes or goes. The table is replaced
-    in one commit, and not at all if there is nothing to mend, as in a second run.
+    as recent as the listing, ``filled`` if its document had no address, ``moved`` if it had
+    another, and else ``kept``. No other column changes, and no listing comes or goes. The table is
+    replaced in one commit, and not at all if there is nothing to mend, as in a second run.
     """
     with store.change() as change:
         listings = change.read("listing_api")

@@ -19,8 +19,9 @@ def look_up_products(store: Store, product_ids: Iterable[str]) -> DataFrame:
 
     A product's snapshots are numbered from 1 in time order, as ``snapshot_no``, and carry their
     change in price and units sold. One without snapshots gets a single row, numbered 0. All rows
-    name the product's ``latest_snapshot_id``, its lowest ``listing_id`` and its highest review page,
-    ``latest_page``, which is 0 if it has none. Ids are exact text, and a repeated one counts once.
+    name the product's ``latest_snapshot_id``, its lowest ``listing_id`` and its highest review
+    page, ``latest_page``, which is 0 if it has none. Ids are exact text, and a repeated one counts
+    once.
 
     All tables are read at one version and none is changed. The ids filter the scans down to their
     own Parquet pages, however large the store is, within the limits of ``Version.read_for``.

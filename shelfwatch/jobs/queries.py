@@ -184,7 +184,7 @@ def snapshot_curation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A few products' histories, listings and review pages, looked up in a freshly written store."""
+    """A few products' histories, listings and review pages, looked up in a written store."""
     tables = {table: read_table(spark, data_dir, table) for table in _REVIEW_TABLES[1:]}
     store = trial_store(spark, data_dir)
     with store.change() as change:
@@ -206,7 +206,8 @@ def store_renumber_job(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = renumber_store(store)
     links = store.read("review_api").selectExpr("id as new_id", "product_snapshot_id")
     reviews = mapping.where("table_name = 'review_api'").join(links, "new_id")
-    return mapping.where("table_name != 'review_api'").unionByName(reviews, allowMissingColumns=True)
+    others = mapping.where("table_name != 'review_api'")
+    return others.unionByName(reviews, allowMissingColumns=True)
 
 
 def listing_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:

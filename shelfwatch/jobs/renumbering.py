@@ -30,7 +30,7 @@ def renumber_store(store: Store) -> DataFrame:
     with store.change() as change:
         numberings = [partial(_new_ids, change, table) for table in SERIAL_TABLES]
         ids = dict(zip(SERIAL_TABLES, in_parallel(store.spark, *numberings)))
-        labelled = [rows.select(F.lit(table).alias("table_name"), "*") for table, rows in ids.items()]
+        labelled = [ids[table].select(F.lit(table).alias("table_name"), "*") for table in ids]
         mapping = reduce(DataFrame.union, labelled)
         if tables := _changed_tables(change, ids, mapping):
             change.replace_all(tables)

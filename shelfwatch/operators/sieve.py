@@ -1,9 +1,9 @@
 """Tell in a scan which rows may have a partner, when the partners are too many to broadcast.
 
-A sieve is a split-block Bloom filter: a key chooses a block of eight words and sets one bit in each.
-A block is a row, so building is an aggregation and probing a broadcast join. A key takes about three
-bytes of the broadcast, a tenth or less of what it takes in a hash table, and one absent key in a
-thousand passes.
+A sieve is a split-block Bloom filter: a key chooses a block of eight words and sets one bit in
+each. A block is a row, so building is an aggregation and probing a broadcast join. A key takes
+about three bytes of the broadcast, a tenth or less of what it takes in a hash table, and one absent
+key in a thousand passes.
 
 The number of blocks is bounded. With twice the keys that they are meant for, 3% of absent keys
 pass, and with four times as many, a third.
@@ -51,9 +51,10 @@ class Sieve:
 
     def _probed(self, rows: DataFrame, how: str) -> DataFrame:
         blocks = F.broadcast(self.blocks.withColumnRenamed("_block", "_number"))
-        tests = ["_block = _number", *(f"{word} & {mask} != 0" for word, mask in zip(_WORDS, _MASKS))]
+        has_bits = " and ".join(f"{word} & {mask} != 0" for word, mask in zip(_WORDS, _MASKS))
         placed = _placed(rows, self.key_fields, self.block_count)
-        return placed.join(blocks, F.expr(" and ".join(tests)), how).drop("_block", "_draws")
+        probed = placed.join(blocks, F.expr(f"_block = _number and {has_bits}"), how)
+        return probed.drop("_block", "_draws")
 
 
 def fits_sieve(keys: DataFrame) -> bool:

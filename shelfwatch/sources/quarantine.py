@@ -17,4 +17,5 @@ _KEYS = {
 def quarantine(change: Change, table: str, rejected: DataFrame) -> DataFrame:
     """Append rows with their ``reason``, unless an earlier run did. Returns the ones added."""
     keys = _KEYS[table]
-    return change.append(table, not_yet_in(rejected, change.read(table), *keys).dropDuplicates(keys))
+    unknown = not_yet_in(rejected, change.read(table), *keys)
+    return change.append(table, unknown.dropDuplicates(keys))

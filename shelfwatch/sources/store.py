@@ -66,8 +66,8 @@ class Version:
         """At least those of a table's rows that share their lookup column with ``batch``.
 
         Up to 10,000 keys filter the scans, which then skip the pages without them; for a table too
-        small for buckets, up to 500. More keys choose just the buckets to read. Linked files have no
-        such layout and are read whole.
+        small for buckets, up to 500. More keys choose just the buckets to read. Linked files have
+        no such layout and are read whole.
         """
         folders, key = self._folders(table), LOOKUP_COLUMNS[table]
         if self.is_linked(table):
@@ -77,13 +77,12 @@ class Version:
         if (buckets := layout.few_keys(batch.select(key), most_keys)) is None:
             wanted = layout.buckets_of(batch.select(key)) if bucketed else None
             return self._read_folders(table, folders, wanted)
-        scans = [([one for one in folders if one not in bucketed], buckets)]
+        unbucketed = self._scan(table, [one for one in folders if one not in bucketed])
+        parts = [unbucketed.where(layout.is_one_of(key, buckets))]
         for folder in bucketed:
-            scans += [([folder], own) for own in layout.in_scans(buckets, layout.bucket_count(folder))]
-        parts = [
-            self._read_folders(table, some, {*map(buckets.get, own)}).where(layout.is_one_of(key, own))
-            for some, own in scans
-        ]
+            for own in layout.in_scans(buckets, layout.bucket_count(folder)):
+                rows = self._scan_buckets(table, folder, [buckets[one] for one in own])
+                parts.append(rows.where(layout.is_one_of(key, own)).drop("bucket"))
         return reduce(DataFrame.union, parts)
 
     def view(self, table: str) -> DataFrame:
@@ -122,7 +121,7 @@ class Version:
     def _scan_buckets(
         self, table: str, folder: str, buckets: Collection[int] | None = None
     ) -> DataFrame:
-        """A partitioned folder with its ``bucket``. The files of unwanted ones aren't even listed."""
+        """A partitioned folder with its ``bucket``. Unwanted ones aren't even listed."""
         spark, path = self.store.spark, f"{self.store.root}/{folder}"
         reader = spark.read.schema(f"{STORE[table]}, bucket int").option("basePath", path)
         if buckets is None:

@@ -178,9 +178,9 @@ def listing_repair_job(tables):
     }
     for row in tables["listing_api"]:
         document = parse(row["data"])
-        names = dict(name=field(document, "name", str), brand_name=field(document, "brand.name", str))
+        name, brand_name, url = (field(document, key, str) for key in ("name", "brand.name", "url"))
+        names = dict(name=name, brand_name=brand_name)
         fetched_at, card = latest.get((row["source_name"], row["product_id"]), (None, None))
-        url = field(document, "url", str)
         if card is None or fetched_at < row["created_at"]:
             yield dict(row, **names, outcome="unseen", fetch_id=None)
         elif url == card["url"]:

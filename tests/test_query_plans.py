@@ -118,7 +118,7 @@ def no_broadcasts(setting):
     setting(BROADCAST_ROWS_SETTING, 0)
 
 
-def test_unchosen_review_bodies_stay_in_the_scan_at_any_size(spark, awkward_dir, plan, no_broadcasts):
+def test_unchosen_bodies_stay_in_the_scan_at_any_size(spark, awkward_dir, plan, no_broadcasts):
     responses = read_table(spark, awkward_dir, "review_responses")
     chosen = materialize(responses.select("fetch_id").where("fetch_id % 10 = 0"))
     bodies = chosen_bodies(responses, chosen)
@@ -135,7 +135,7 @@ def test_unlisted_pages_are_not_parsed_at_any_size(spark, sample_dir, plan, no_b
     assert 0 < max(run_and_count(parsed, "Generate")) <= listed.count() + 2
 
 
-def test_about_one_document_per_product_is_parsed_at_any_size(spark, sample_dir, plan, no_broadcasts):
+def test_a_sieve_leaves_about_one_document_per_product(spark, sample_dir, plan, no_broadcasts):
     latest = QUERIES["latest_snapshots"](spark, sample_dir)
     above_the_parse, below = plan(latest).split("Generate")
     assert "data#" not in above_the_parse and "hashpartitioning" not in below.split("FileScan")[0]
@@ -160,4 +160,5 @@ def test_registering_the_views_reads_nothing(spark, awkward_dir, plan):
         with started_jobs(spark) as jobs:
             assert tuples(spark.table(name)) == tuples(QUERIES[name](spark, awkward_dir))
         assert jobs
-    assert "EqualTo(product_id,1)" in plan(spark.table("latest_snapshots").where("product_id = '1'"))
+    one_product = spark.table("latest_snapshots").where("product_id = '1'")
+    assert "EqualTo(product_id,1)" in plan(one_product)

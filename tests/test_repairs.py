@@ -24,7 +24,7 @@ def test_renumbering_changes_only_ids_and_a_second_run_nothing(spark, awkward_di
     before = store.current()
     mapping = tuples(renumber_store(store))
     for table in SERIAL_TABLES:
-        old, new = (tuples(each.read(table).drop("product_snapshot_id")) for each in (before, store))
+        old, new = (tuples(one.read(table).drop("product_snapshot_id")) for one in (before, store))
         assert new == [(number, *row[1:]) for number, row in enumerate(old, 1)]
     after = store.current()
     assert all(old_id == new_id for _, old_id, new_id in renumber_store(store).collect())
