@@ -104,7 +104,11 @@ def _edits(acceptor: Acceptor) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _accepted_endings(
-    acceptor: Acceptor, edited: np.ndarray, right: np.ndarray, skipped: np.ndarray, barred: np.ndarray
+    acceptor: Acceptor,
+    edited: np.ndarray,
+    right: np.ndarray,
+    skipped: np.ndarray,
+    barred: np.ndarray,
 ) -> tuple[np.ndarray, ...]:
     """Copy labels on both sides until both are final: the edit's state and both sides' skips."""
     keys = acceptor.sources << LABEL_BITS | acceptor.labels

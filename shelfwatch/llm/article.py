@@ -66,7 +66,7 @@ class Selection:
         What includes the headline and most of a marked article is a retold story, and stays.
         """
         recurs = self.inside(elements)
-        in_article = self.inside([each for each in self._tagged("article") if self._has_headline(each)])
+        in_article = self.inside(list(filter(self._has_headline, self._tagged("article"))))
         if any(recurs[each.first] and in_article[each.first] for each in self._tagged("h1")):
             sizes = [size * own for size, own in zip(self._prose_sizes(), in_article)]
             if 2 * sum(compress(sizes, recurs)) > sum(sizes):
@@ -118,8 +118,8 @@ class Selection:
         body = [0, *accumulate(self._body())]
         hinted = [
             box
-            for box in boxes
-            if self._is_hinted(box) and body[box.end] == body[box.first] and not self._is_section(box)
+            for box in filter(self._is_hinted, boxes)
+            if body[box.end] == body[box.first] and not self._is_section(box)
         ]
         return hinted + self._outside_story([box for box in boxes if not self._is_content(box)])
 
@@ -258,7 +258,7 @@ class Selection:
         parts = {longest}
         if longest is not None:
             hinted = {box.shape for box in self.boxes if self._is_hinted(box)}
-            parts |= {shape for shape, size in totals.items() if size >= _PART_SHARE * most} - hinted
+            parts |= {shape for shape in totals if totals[shape] >= _PART_SHARE * most} - hinted
         return [size > 0 and shape in parts for shape, size in zip(shapes, sizes)]
 
     def _prose_sizes(self) -> list[int]:

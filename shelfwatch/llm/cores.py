@@ -73,9 +73,10 @@ def find_cores(
         "set_id long, copies long, core long, size long, similarity double, own array<long>",
     )
     measured = materialize(measured)
+    is_inside = F.col("similarity") >= (1 + threshold) / 2
     return Cores(
         centres,
-        measured.where(F.col("similarity") >= (1 + threshold) / 2).select("set_id", "copies", "core"),
+        measured.where(is_inside).select("set_id", "copies", "core"),
         measured.where("size(own) > 0").select("set_id", "core", "size", "own"),
     )
 

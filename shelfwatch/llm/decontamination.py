@@ -43,9 +43,9 @@ def contamination(
     further items with a window whose words all stand within ``slop`` positions of their places.
 
     A null text has no words, and one of any length is searched whole. Repeated rows get the same
-    report, other columns are dropped, and an empty table gives no rows. Items with the same id count
-    once; one with a null id causes hits but is not listed. Pass a written ``build_index`` of the
-    same documents as ``index`` to save splitting them into words.
+    report, other columns are dropped, and an empty table gives no rows. Items with the same id
+    count once; one with a null id causes hits but is not listed. Pass a written ``build_index`` of
+    the same documents as ``index`` to save splitting them into words.
     """
     windows = materialize(item_windows(benchmark, window))
     phrases = windows.select("phrase_id", "terms").distinct()

@@ -15,7 +15,7 @@ def read_suffix_rules(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_domains(hosts: DataFrame, suffix_rules: DataFrame | None = None) -> DataFrame:
-    """Add to each ``host`` its ``site`` (without user, port or final dot), ``domain`` and ``suffix``.
+    """Add each ``host``'s ``site`` (without user, port or final dot), ``domain`` and ``suffix``.
 
     A ``rule`` names a suffix (``co.uk``), all names below one (``*.ck``) or an exception to those
     (``!www.ck``). An exception wins, and else the longest rule. Where none fits, the suffix is the

@@ -31,7 +31,7 @@ _SKETCHES_AT_ONCE = 32
 
 _FRINGE, _CORE, _REMOTE = _KINDS = range(3)
 _SEAT = ["is_sampled", "path", "block", "meets", "skip_from", "skipped"]
-_ONLY_BLOCK = ["true as is_sampled", "0L as block", "1L as meets", "0L as skip_from", "0L as skipped"]
+_ONLY_BLOCK = {"is_sampled": True, "block": 0, "meets": 1, "skip_from": 0, "skipped": 0}
 
 _SIGNATURES = "doc_id long, doc_key long, set_id long, size long, tokens array<int>, sketch binary"
 
@@ -77,8 +77,9 @@ def similarity_classes(
     is_crowded = (F.col("members") > bucket_size) | (F.col("elements") > _BLOCK_ELEMENTS)
     cores = find_cores(buckets.where(is_crowded), sets, docs, threshold, words)
     crowded = materialize(_with_kinds(buckets.where(is_crowded), cores, threshold))
+    only_block = [F.lit(value).alias(name) for name, value in _ONLY_BLOCK.items()]
     seats = _seats_in_blocks(crowded, bucket_size).unionByName(
-        buckets.where(~is_crowded).selectExpr("set_id", "path", *_ONLY_BLOCK)
+        buckets.where(~is_crowded).select("set_id", "path", *only_block)
     )
     agreement = least_agreement(threshold, recall)
     links = _links(_tiles(seats, sets, cores), docs, threshold, words, agreement)
@@ -132,7 +133,7 @@ def _signatures(words: int, batch: pa.RecordBatch) -> dict:
 
 
 def _with_kinds(crowded: DataFrame, cores: Cores, threshold: float) -> DataFrame:
-    """The members of crowded buckets, each with its ``kind`` there, and those of the kin buckets."""
+    """The members of crowded buckets and of kin buckets, each with its ``kind`` there."""
     members = (
         crowded.join(cores.of_set, "set_id", "left")
         .join(cores.of_bucket.selectExpr("path", "core as own_core"), "path", "left")
@@ -153,8 +154,8 @@ def _with_kinds(crowded: DataFrame, cores: Cores, threshold: float) -> DataFrame
 def _seats_in_blocks(marked: DataFrame, block_size: int) -> DataFrame:
     """Put each member of a bucket into a ``block``, which ``meets`` so many of the bucket's blocks.
 
-    The blocks of the bucket's fringe come first and meet all. Then come those of its core and of its
-    remote sets. These skip their own kind, the ``skipped`` blocks from ``skip_from`` on.
+    The blocks of the bucket's fringe come first and meet all. Then come those of its core and of
+    its remote sets. These skip their own kind, the ``skipped`` blocks from ``skip_from`` on.
     """
 
     def blocks_for(chosen: Column) -> Column:

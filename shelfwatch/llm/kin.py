@@ -26,7 +26,7 @@ def least_shared(threshold: float) -> float:
 
 
 class Kin(NamedTuple):
-    """The ``set_id`` of each remote set, and the members of their buckets with ``size`` and ``path``."""
+    """Each remote ``set_id``, and the members of their buckets with ``size`` and ``path``."""
 
     remote: DataFrame
     buckets: DataFrame
@@ -38,10 +38,12 @@ def find_kin(outliers: DataFrame, centres: DataFrame, threshold: float) -> Kin:
     ``outliers`` are remote from the centre of their own ``core`` at least, and come with their
     ``size`` and their ``own`` n-grams outside it.
     """
-    rare = materialize(_by_rarity(outliers, centres).where(F.col("rarer") <= 1 - threshold + _SLACK))
+    is_rare = F.col("rarer") <= 1 - threshold + _SLACK
+    rare = materialize(_by_rarity(outliers, centres).where(is_rare))
     rarest = rare.where(F.col("rarer") <= 1 - least_shared(threshold))
     near_a_centre = rarest.where("is_central").select("set_id")
-    remote = materialize(outliers.select("set_id", "size").join(near_a_centre, "set_id", "left_anti"))
+    sizes = outliers.select("set_id", "size")
+    remote = materialize(sizes.join(near_a_centre, "set_id", "left_anti"))
 
     # The rarest n-gram that a similar pair shares comes after those that one set alone has.
     hubs = rarest.where("not is_central").groupBy("ngram").agg(F.min("set_id").alias("other"))
@@ -51,7 +53,7 @@ def find_kin(outliers: DataFrame, centres: DataFrame, threshold: float) -> Kin:
 
 
 def _by_rarity(outliers: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each own ``ngram`` that also occurs elsewhere, with the share of its set that is ``rarer``."""
+    """Each own ``ngram`` that others have too, with the share of its set that is ``rarer``."""
     held = outliers.select(
         "set_id", "size", F.size("own").alias("own_size"), F.explode("own").alias("ngram")
     )

@@ -1,10 +1,10 @@
 """Nearest neighbours by cosine, as a block matrix join on int8 codes.
 
 The candidates are quantised once and then stay where they lie. The queries are cut into blocks of
-bounded size, which are broadcast one after the other. A task multiplies the int8 codes tile by tile.
-Rounding moves a product by at most a known amount, so a pair can be discarded as soon as enough
-others are surely nearer. The few survivors are recomputed from the original vectors and merged by
-heaps. No true neighbour is lost: the recall is 1.
+bounded size, which are broadcast one after the other. A task multiplies the int8 codes tile by
+tile. Rounding moves a product by at most a known amount, so a pair can be discarded as soon as
+enough others are surely nearer. The few survivors are recomputed from the original vectors and
+merged by heaps. No true neighbour is lost: the recall is 1.
 
 Many candidates are searched in waves, each much larger than all before it. A task reports only what
 beats the earlier waves, so a query's shuffled rows don't grow with the number of tasks.
@@ -147,7 +147,8 @@ def _coded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def column(part: np.ndarray) -> pa.Array:
         if part.ndim == 1:
             return pa.array(part)
-        return binary_array(part.ravel(), np.arange(len(part) + 1) * part.shape[1]).cast(pa.binary())
+        bounds = np.arange(len(part) + 1) * part.shape[1]
+        return binary_array(part.ravel(), bounds).cast(pa.binary())
 
     for batch in batches:
         for rows in _by_length(pa.table(batch), "embedding"):

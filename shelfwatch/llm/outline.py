@@ -210,7 +210,8 @@ class _Reader:
         if self._wrapper:
             place = xxh3_64_intdigest(self._wrapper[0], parent.place)
             digest = xxh3_64_intdigest(block, place) >> 1
-            self._outline.elements.append(Element(*self._wrapper, place, number, number + 1, digest))
+            wrapper = Element(*self._wrapper, place, number, number + 1, digest)
+            self._outline.elements.append(wrapper)
 
     def _close(self) -> str:
         element = self._open.pop()

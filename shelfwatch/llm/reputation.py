@@ -47,8 +47,8 @@ def judge_urls(
     The longest fitting rule decides; of equally long ones, that with the longer host, then a block.
     Without one, a page is blocked if its host's share of bad pages exceeds ``max_bad_share`` with
     the given ``confidence``. A host without outcomes has its domain's prior, or else its suffix's.
-    Which those are is up to ``with_domains`` and its ``suffix_rules``. The sites under a suffix have
-    different owners, so a domain without any outcome is never blocked for their sake.
+    Which those are is up to ``with_domains`` and its ``suffix_rules``. The sites under a suffix
+    have different owners, so a domain without any outcome is never blocked for their sake.
 
     Returns, for every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, the host's
     ``labelled_pages``, the posterior mean ``bad_share`` and its lower bound ``bad_share_low``. An
@@ -82,7 +82,8 @@ def with_reputation(
     """Add the beta posterior of each ``host``: its mean ``bad_share`` and weight ``evidence``.
 
     A prior's mean is itself an estimate. So its ``spread``, the variance over mean times one minus
-    mean, is handed down by the law of total variance. ``is_known`` tells if the domain has outcomes.
+    mean, is handed down by the law of total variance. ``is_known`` tells if the domain has
+    outcomes.
     """
     tallies = (
         outcomes.select(url_host(F.col("url")).alias("host"), F.col("bad").cast("boolean"))

@@ -109,7 +109,8 @@ def score_documents(
     training), ``train_tokens``, ``base_score`` (log10 probability under single words alone) and
     ``score`` (under the whole model). A null text is empty, a null condition is false, and repeated
     rows count each time. Without training rows every token is the unknown word, and scores are 0.
-    Texts of any length are scored whole, other columns are dropped, and an empty table gives no rows.
+    Texts of any length are scored whole, other columns are dropped, and an empty table gives no
+    rows.
     """
     spark = docs.sparkSession
     prepare_tasks(spark)

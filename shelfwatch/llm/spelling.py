@@ -56,8 +56,9 @@ def group_variants(
 
     Words are near if they differ by exactly one inserted, deleted or replaced code point. A word's
     ``form`` is its most frequent near word, the least in code point order among equals, provided
-    that it is ``ratio`` times as frequent; otherwise null. Its ``root`` is where following the forms
-    ends. Returns ``word``, ``form``, ``root``, ``n``, ``n_near`` and the form's count ``form_n``.
+    that it is ``ratio`` times as frequent; otherwise null. Its ``root`` is where following the
+    forms ends. Returns ``word``, ``form``, ``root``, ``n``, ``n_near`` and the form's count
+    ``form_n``.
 
     The counts of a repeated word add up. Null words and those without a positive count are left
     out, other columns are dropped, and an empty table gives no rows. Words may be empty or of any
@@ -180,7 +181,8 @@ def _labels(stretches: pa.Array, following: np.ndarray) -> np.ndarray:
 def _with_roots(words: DataFrame) -> DataFrame:
     """Add ``root``. Among the words that are a form and have one, each pass doubles the jump."""
     forms = words.where("form is not null").selectExpr("word", "form as root")
-    jumps = materialize(forms.join(forms.selectExpr("root as word").distinct(), "word", "left_semi"))
+    targets = forms.selectExpr("root as word").distinct()
+    jumps = materialize(forms.join(targets, "word", "left_semi"))
     while True:
         onward = materialize(jumps.join(jumps.toDF("root", "next"), "root", "left"))
         if onward.where("next is not null").isEmpty():

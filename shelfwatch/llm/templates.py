@@ -94,8 +94,8 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     Returns, for every row, repeated ones too: ``page_id``, ``url``, ``text``, ``n_chars`` and
     ``template_blocks``, the blocks that lay in a template. Other columns are dropped. Character
     references are decoded, white space within a block becomes one space, and blocks are joined by
-    line feeds. A page that is null or has no main text gives an empty text, and one of any length is
-    read whole. Bytes that are no UTF-8 become U+FFFD. An empty table gives no rows.
+    line feeds. A page that is null or has no main text gives an empty text, and one of any length
+    is read whole. Bytes that are no UTF-8 become U+FFFD. An empty table gives no rows.
     """
     configure(pages.sparkSession)
     by_host = templates.groupBy("host").agg(F.collect_list("digest").alias("template"))
@@ -119,17 +119,20 @@ def _articles(listed: DataFrame) -> DataFrame:
     sketches have one bit of every min-hash, and differ in half of those that they don't share.
     """
     keyed = listed.select("host", "page", F.explode("keys").alias("token"))
-    firsts = keyed.groupBy("host", "token").agg(F.min("page").alias("first"), F.count("*").alias("n"))
+    firsts = keyed.groupBy("host", "token").agg(
+        F.min("page").alias("first"), F.count("*").alias("pages")
+    )
     differing = F.expr(
         "aggregate(zip_with(page.sketch, first.sketch, (one, other) -> bit_count(one ^ other)),"
         " 0, (sum, more) -> sum + more)"
     )
     least = F.when(F.expr("page.headline = first.headline"), _REVISED).otherwise(_RETITLED)
     is_version = 1 - 2 * differing / TOKENS >= least
+    article = F.when(is_version, F.col("first.key")).otherwise(F.col("page.key"))
     return (
-        lookup_join(keyed, firsts.where("n > 1"), ["host", "token"], "left")
+        lookup_join(keyed, firsts.where("pages > 1"), ["host", "token"], "left")
         .groupBy("host", F.col("page.key").alias("key"))
-        .agg(F.min(F.when(is_version, F.col("first")).otherwise(F.col("page")).key).alias("article"))
+        .agg(F.min(article).alias("article"))
     )
 
 

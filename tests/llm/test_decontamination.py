@@ -34,7 +34,7 @@ def windows_of(items):
 
 
 def is_near(doc, window, frequencies, slop=2):
-    """Whether, around some occurrence of the window's rarest word, all others are nearly in place."""
+    """Whether, around some occurrence of its rarest word, all others are nearly in place."""
     rarest = min(range(len(window)), key=lambda offset: frequencies[window[offset]])
     starts = [place - rarest for place, word in enumerate(doc) if word == window[rarest]]
     return any(

@@ -40,7 +40,7 @@ def test_the_filters_agree_with_exact_sets_of_ngrams(spark, sample_dir):
         content = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
         return [content[at : at + n] for n in (2, 3, 4) for at in range(len(content) - n + 1)]
 
-    rows = [(row["doc_id"], row["text"], row["lang"]) for row in table_rows(sample_dir, "documents")]
+    rows = [tuple(row.values())[:3] for row in table_rows(sample_dir, "documents")]
     training, judged = rows[:300], rows[300:500]
     counts = {lang: Counter() for _, _, lang in training}
     for _, text, lang in training:
@@ -48,8 +48,8 @@ def test_the_filters_agree_with_exact_sets_of_ngrams(spark, sample_dir):
     volumes = {lang: own.total() for lang, own in counts.items()}
 
     def is_typical(lang, gram):
-        top = max((own[gram] - 2 * own[gram] ** 0.5) / volumes[name] for name, own in counts.items())
-        return counts[lang][gram] / volumes[lang] >= max(2e-6, top / 4)
+        sure = [(own[gram] - 2 * own[gram] ** 0.5) / volumes[name] for name, own in counts.items()]
+        return counts[lang][gram] / volumes[lang] >= max(2e-6, max(sure) / 4)
 
     typical = {lang: {gram for gram in counts[lang] if is_typical(lang, gram)} for lang in counts}
     learned = learn_languages(documents(spark, training))

@@ -47,7 +47,9 @@ def test_sample_agrees_with_brute_force_and_sql(spark, sample_dir):
         assert sorted(database.sql(sql).fetchall()) == wanted
 
 
-@pytest.mark.parametrize("window, minimiser_words, bucket_size", [(1, 1, 9), (7, 2, 3), (9, 12, 99)])
+@pytest.mark.parametrize(
+    "window, minimiser_words, bucket_size", [(1, 1, 9), (7, 2, 3), (9, 12, 99)]
+)
 def test_texts_of_two_words_repeat_everywhere(spark, window, minimiser_words, bucket_size):
     draw = random.Random(window)
     texts = [" ".join(draw.choices(["a", "A"], k=draw.randrange(40))) for _ in range(80)]

@@ -43,7 +43,7 @@ SINGLE_PAGES = [
     ("<article><header><h2>Title</h2></header><p>Body</p></article>", "Title\nBody"),
     ("<pre><button>Copy</button>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
     ("<div><a class='ad'><div>Buy</div><p>now</p></a><p>Story<b class=ad>Buy<p>End", "Story\nEnd"),
-    ("<div class='content-sidebar-wrap'><article><h2>T</h2><p>Story</p></article></div>", "T\nStory"),
+    ("<div class=content-sidebar-wrap><article><h2>T</h2><p>Story</p></article></div>", "T\nStory"),
     ("<div class='content-sidebar-wrap'><p>The story</p></div><div>©</div>", "The story\n©"),
     ("<div class='wrap sidebar'><article><p>The story</p></article></div><p>©</p>", "The story"),
     ("<h1>T</h1><p>Lead</p><div class='content-sidebar-wrap'><p>The story", "T\nLead\nThe story"),
@@ -59,8 +59,8 @@ SINGLE_PAGES = [
         "<section id='social-impact'>Two</section><div class='share-buttons'>Tell all</div></main>",
         "T\nA long introduction\nPast\nOne\nTwo",
     ),
-    ("<p>closed at <span class='share-price'>41</span> <i class=notice>today", "closed at 41 today"),
-    ("<table><tr class=header><td>Name<tr><td>Ann<tr class=footer><td>Sum</table>", "Name\nAnn\nSum"),
+    ("<p>closed at <span class=share-price>41</span> <i class=notice>today", "closed at 41 today"),
+    ("<table><tr class=header><td>Name<tr><td>Ann<tr class=footer><td>Sum", "Name\nAnn\nSum"),
     ("<p>a broken � byte", "a broken � byte"),
     ("<div>" * 5000 + "deep" + "</div>" * 4000, "deep"),
     ("<p>line</p>" * 50_000, "\n".join(["line"] * 50_000)),
@@ -139,7 +139,8 @@ def test_a_copied_article_is_no_template(spark):
 
 
 def test_versions_of_a_story_are_one_article(spark):
-    story, in_two_boxes = [prose(-1, 40), prose(-2, 30)], "<div class=a>{}</div><div class=b>{}</div>"
+    story = [prose(-1, 40), prose(-2, 30)]
+    in_two_boxes = "<div class=a>{}</div><div class=b>{}</div>"
 
     def versions(layout):
         return [filled(layout, "Title", f"Updated at {hour}", *story) for hour in range(3)]
@@ -168,7 +169,7 @@ def test_boxes_whose_text_changes_go_by_their_shape(spark):
         changing = boxes.format(*(prose(100 * no + size, size) for size in lengths))
         return filled(story + changing, f"Title {no}", prose(no, 50), prose(no + 50, 40))
 
-    boxes = "<div id=disqus_thread>{}</div><div class=commentlist><p>{}</div><ins class=slot>{}</ins>"
+    boxes = "<div id=disqus_thread>{}</div><div class=commentlist>{}</div><ins class=slot>{}</ins>"
     hosts = [
         ("<main><h1>{}</h1><p>{}</p><p>{}</p>", boxes),
         ("<h1>{}</h1><div class=text><p>{}</p><p>{}</p></div>", boxes),
