@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.joins import broadcast_if_few
+from shelfwatch.operators.joins import has_few_rows
+from shelfwatch.operators.sieve import Sieve
 from shelfwatch.runtime import configure
 from shelfwatch.sources.tables import spread_if_small, table_path
 
@@ -47,8 +48,13 @@ def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_few(keys)
-    return docs.join(keys, document_key(docs) == keys[0], how)
+    """Beyond the keys that can be broadcast, only texts that may have one of them are shuffled."""
+    if has_few_rows(keys):
+        return docs.join(F.broadcast(keys), document_key(docs) == keys[0], how)
+    keyed = docs.select(document_key(docs), F.struct("*")).toDF("key", "row")
+    sieve = Sieve.of(keys.toDF("key"))
+    kept = sieve.passing(keyed).join(keys.toDF("key"), "key", how)
+    return (kept.union(sieve.failing(keyed)) if how == "left_anti" else kept).select("row.*")
 
 
 def in_fold(folds: int, fold: int) -> Column:

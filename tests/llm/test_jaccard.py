@@ -135,7 +135,9 @@ def test_overlaps_are_intersection_sizes():
             assert one == other or found[row, column] == len(np.intersect1d(sets[one], sets[other]))
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_one_row_of_each_class_stays(spark, setting, broadcast_rows):
+    setting(BROADCAST_ROWS_SETTING, broadcast_rows)
     text = prose(1, 80)
     rows = [
         (None, text),
