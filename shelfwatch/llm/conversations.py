@@ -75,13 +75,14 @@ def repair_conversations(
 
     Returns a row for each ``piece`` of a conversation, numbered from 0; one of up to ``piece_rows``
     rows ``is_whole``. It has the repaired ``turns`` (``turn``, null if inserted, ``role`` and
-    ``text``), the ``audit``, the ``cost``, the count of each fault, the ``gaps`` in the turn numbers
-    and the ``illegal`` pairs of neighbouring roles. ``piece_rows`` never changes the repair.
+    ``text``), the ``audit``, the ``cost``, the count of each fault, the ``gaps`` in the turn
+    numbers and the ``illegal`` pairs of neighbouring roles. ``piece_rows`` never changes the
+    repair.
 
     Rows go by turn, nulls first, and ties by role and text. A null role or text is one space, and
-    bytes that are no UTF-8 count as U+FFFD. Rows without an id form one conversation, and a repeated
-    row is a duplicate. Texts of any length are kept whole, but those of a piece must fit into a
-    row. Other columns are dropped, and an empty table gives no rows.
+    bytes that are no UTF-8 count as U+FFFD. Rows without an id form one conversation, and a
+    repeated row is a duplicate. Texts of any length are kept whole, but those of a piece must fit
+    into a row. Other columns are dropped, and an empty table gives no rows.
     """
     if piece_rows < 2:
         raise ValueError("piece_rows must be at least 2.")
@@ -102,7 +103,7 @@ def repair_conversations(
     return pieces.withColumns({"repair": repair, "numbers": F.expr(_NUMBERS)}).selectExpr(
         "key.conv_id",
         "piece",
-        f"piece = 0 and goal = {FINISHED} as is_whole",
+        "is_whole",
         f"{_TURNS} as turns",
         "repair.audit",
         f"coalesce({_GAPS}, 0) as gaps",
@@ -120,25 +121,21 @@ def summarize_repairs(pieces: DataFrame) -> DataFrame:
 
     That is the hash of its turns as ``role:text``, joined by line feeds. A hash cannot be put
     together from parts, so the pieces of a long conversation stream through one task, which holds
-    only the audit. The text of any other isn't shuffled. Gaps beyond a long are null.
+    only the audit. Any other is hashed where it lies. Gaps beyond a long are null.
     """
     prepare_tasks(pieces.sparkSession)
     lines = F.expr("transform(turns, turn -> turn.role || ':' || turn.text)")
-    parts = pieces.select(
-        "conv_id",
-        *COUNTS,
-        "audit",
-        F.when(F.col("is_whole"), F.sha2(F.array_join(lines, "\n"), 256)).alias("repaired_sha256"),
-        "piece",
-        F.when(~F.col("is_whole"), lines).alias("lines"),
-    )
-    schema = parts.drop("piece", "lines").schema
-    return (
-        parts.repartition("conv_id")
+    parts = pieces.select("conv_id", *COUNTS, "audit", "piece", lines.alias("lines"), "is_whole")
+    digest = F.sha2(F.array_join("lines", "\n"), 256).alias("repaired_sha256")
+    whole = parts.where("is_whole").select("conv_id", *COUNTS, "audit", digest)
+    schema = whole.schema.toNullable()
+    joined_up = (
+        parts.where("not is_whole")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "piece")
-        .mapInArrow(partial(_summaries, to_arrow_schema(schema.toNullable())), schema.toNullable())
-        .withColumn("gaps", F.col("gaps").try_cast("long"))
+        .mapInArrow(partial(_summaries, to_arrow_schema(schema)), schema)
     )
+    return whole.union(joined_up).withColumn("gaps", F.col("gaps").try_cast("long"))
 
 
 def _whole(rows: DataFrame) -> DataFrame:
@@ -150,7 +147,9 @@ def _whole(rows: DataFrame) -> DataFrame:
         "false as is_repeat",
         "cast(null as struct<turn: long, role: string>) as before",
     )
-    return _gathered(alone).withColumns({"start": F.lit(EMPTY), "goal": F.lit(FINISHED)})
+    return _gathered(alone).selectExpr(
+        "*", f"{EMPTY} as start", f"{FINISHED} as goal", "true as is_whole"
+    )
 
 
 def _in_pieces(rows: DataFrame, costs: Costs, size: int, longest: int) -> DataFrame:
@@ -177,7 +176,8 @@ def _in_pieces(rows: DataFrame, costs: Costs, size: int, longest: int) -> DataFr
     ends = pieces.groupBy("key").agg(F.max("piece").alias("last_piece"))
     moves = _per_row(partial(_crossings, costs), _MOVES, "faults", F.expr("piece = last_piece"))
     steps = lookup_join(pieces, ends, ["key"]).select(*_PIECE, moves.alias("moves"))
-    return pieces.join(_states(steps, size, -(-longest // size)), _PIECE)
+    states = _states(steps, size, -(-longest // size))
+    return pieces.join(states, _PIECE).withColumn("is_whole", F.lit(False))
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
@@ -277,8 +277,6 @@ def _summaries(fields: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _summary(pieces: Iterator[dict]) -> dict:
     totals, audits, digest, separator = dict.fromkeys(COUNTS, 0), [], sha256(), b""
     for piece in pieces:
-        if piece["lines"] is None:
-            return piece
         totals = {name: total + piece[name] for name, total in totals.items()}
         audits.append(piece["audit"])
         for line in piece["lines"]:

@@ -74,7 +74,7 @@ def plain_summary(rows, costs=Costs()):
     faults, seen = [], set()
     for _, role, text in rows:
         last = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
-        tests = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        tests = dict(blank=not last, duplicate=(role, text) in seen, truncated=last not in ".!?")
         faults.append(next((name for name, applies in tests.items() if applies), None))
         seen.add((role, text))
     numbers = {turn for turn, _, _ in rows if turn is not None}
@@ -138,13 +138,21 @@ def test_repaired_turns(spark):
 
 def test_a_huge_conversation_is_repaired_in_bounded_pieces(spark):
     turns = spark.range(20_001).selectExpr(
-        "7L as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "id || '.' text"
+        "7L as conv_id",
+        "id as turn",
+        "if(id % 2 = 0, 'user', 'assistant') as role",
+        "id || '.' as text",
     )
     pieces = tuples(repair_conversations(turns), "piece", "audit")
     assert max(len(audit) for _, audit in pieces) == 512
     assert "".join(audit for _, audit in pieces) == "K" * 20_000 + "D"
 
 
+def test_short_conversations_are_shuffled_once(spark, capsys):
+    summarize_repairs(repair_conversations(frame(spark, TURNS, random_turns(0, 1, 9)))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_empty_table_and_extreme_turns(spark):
     assert summarize_repairs(repair_conversations(frame(spark, TURNS, []))).collect() == []
     rows = [(1, -(2**63), "user", "Hi."), (1, 2**63 - 1, "assistant", "Hello.")]
