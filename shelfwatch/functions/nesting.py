@@ -51,10 +51,10 @@ def _spans(markup: str, opening: str) -> str:
         when tag = '' then ' '
         else at.open end"""
     opens_nothing = f"startswith(tag, '/') or ltrim('*', tag) in ('', '!', {voids})"
-    begun = """struct(at.number as start, length(kept) as outside,
-        (try_element_at(at.pending, -1).outside < length(kept)) <=> true as is_nested)"""
-    ends_some = "get(at.pending, 0).outside >= length(kept)"
-    ended = """binary(array_join(transform(at.pending, one -> if(one.outside >= length(kept),
+    begun = """struct(at.number as start, octet_length(kept) as outside,
+        (try_element_at(at.pending, -1).outside < octet_length(kept)) <=> true as is_nested)"""
+    ends_some = "get(at.pending, 0).outside >= octet_length(kept)"
+    ended = """binary(array_join(transform(at.pending, one -> if(one.outside >= octet_length(kept),
         concat_ws(',', one.start, at.number, int(one.is_nested)) || ';', null)), ''))"""
     is_full = f"length(at.recent) > {_RECENT_BYTES}"
     return rf"""aggregate(
@@ -71,7 +71,7 @@ def _spans(markup: str, opening: str) -> str:
             if({opens_nothing}, kept, ' ' || ltrim('*', tag) || kept) as open,
             if(startswith(tag, '*') or {ends_some}, concat(
                 if(startswith(tag, '*'), array({begun}), array()),
-                filter(at.pending, one -> one.outside < length(kept))), at.pending) as pending,
+                filter(at.pending, one -> one.outside < octet_length(kept))), at.pending) as pending,
             if({is_full}, binary(''), at.recent) || if({ends_some}, {ended}, binary('')) as recent,
             if({is_full}, at.earlier || at.recent, at.earlier) as earlier))[0],
         at -> sort_array(transform(

@@ -50,6 +50,10 @@ def _changed_tables(
 ) -> dict[str, DataFrame]:
     """The new rows of those tables in which an id or a link is not yet what it should be."""
     with_gaps = mapping.where("old_id != new_id").select("table_name").distinct().collect()
+    # The tables are shuffled only if their ids are too many, and are never broadcast themselves.
+    ids = {
+        table: own.hint("broadcast" if has_few_rows(own) else "merge") for table, own in ids.items()
+    }
     tables = {
         table: _translated(change.read(table), PRIMARY_KEYS[table], ids[table])
         for (table,) in with_gaps
@@ -63,8 +67,7 @@ def _changed_tables(
 
 
 def _translated(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows with new ids in a column. They are shuffled only if the ids are too many."""
-    ids = F.broadcast(ids) if has_few_rows(ids) else ids.hint("merge")
+    """The rows with the new ids in place of the old ones in a column."""
     return (
         rows.join(ids, F.col(column) == F.col("old_id"), "left")
         .withColumn(column, F.coalesce("new_id", F.lit(_NO_SNAPSHOT)))

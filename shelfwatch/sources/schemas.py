@@ -70,6 +70,8 @@ LOOKUP_COLUMNS = {
     "snapshot_changes": "product_id",
     "last_prices": "product_id",
     "page_prices": "url",
+    "session_counters": "session_id",
+    "fetch_health": "source_name",
 }
 
 SNAPSHOT_KEY = ["product_id", "price", "bought"]

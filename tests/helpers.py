@@ -49,8 +49,8 @@ def load_tables(data_dir):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
-        for name in INPUTS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
