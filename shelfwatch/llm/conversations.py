@@ -140,7 +140,7 @@ def summarize_repairs(pieces: DataFrame) -> DataFrame:
 
 def _whole(rows: DataFrame) -> DataFrame:
     """Each conversation as one piece."""
-    alone = rows.selectExpr(
+    alone = rows.repartition("key").selectExpr(
         "*",
         "0L as piece",
         "1L as copies",
@@ -172,7 +172,7 @@ def _in_pieces(rows: DataFrame, costs: Costs, size: int, longest: int) -> DataFr
         "number > first as is_repeat",
         f"if((number - 1) % {size} = 0, before, null) as before",
     )
-    pieces = materialize(_gathered(marked))
+    pieces = materialize(_gathered(marked.repartition(*_PIECE)))
     ends = pieces.groupBy("key").agg(F.max("piece").alias("last_piece"))
     moves = _per_row(partial(_crossings, costs), _MOVES, "faults", F.expr("piece = last_piece"))
     steps = lookup_join(pieces, ends, ["key"]).select(*_PIECE, moves.alias("moves"))
@@ -185,8 +185,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
     last = F.right(F.rtrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit(1))
     row = F.struct(*_ROW, "copies", "is_repeat", last.alias("last"))
     return (
-        rows.repartition(*_PIECE)
-        .groupBy(*_PIECE)
+        rows.groupBy(*_PIECE)
         .agg(F.sort_array(F.collect_list(row)).alias("rows"), F.max("before").alias("before"))
         .withColumn("faults", F.expr(_FAULTS))
     )

@@ -17,6 +17,7 @@ from shelfwatch.llm.branch_and_bound import (
     row_moves,
 )
 from shelfwatch.llm.conversations import repair_conversations, summarize_repairs
+from shelfwatch.runtime import materialize
 from tests.helpers import frame, tuples
 from tests.llm.corpora import with_clashes, with_invalid_bytes
 
@@ -149,7 +150,8 @@ def test_a_huge_conversation_is_repaired_in_bounded_pieces(spark):
 
 
 def test_short_conversations_are_shuffled_once(spark, capsys):
-    summarize_repairs(repair_conversations(frame(spark, TURNS, random_turns(0, 1, 9)))).explain()
+    turns = materialize(frame(spark, TURNS, random_turns(0, 1, 9)))
+    summarize_repairs(repair_conversations(turns)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
 
 

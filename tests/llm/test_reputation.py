@@ -145,6 +145,7 @@ def test_posteriors_and_bounds_agree_with_a_plain_model(spark):
 
 
 def test_sites_under_a_public_suffix_do_not_answer_for_each_other(spark):
+    # The hosts and their records are made up.
     outcomes = []
     for no in range(30):
         for suffix in ("com.sg", "pages.example"):
