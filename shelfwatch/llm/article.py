@@ -11,11 +11,14 @@ from itertools import accumulate, compress, pairwise
 
 from shelfwatch.llm.outline import ADVERT_NAMES, EXHIBITS, HEADINGS, PROSE, Element, Outline
 
-# What pages call the boxes around an article, and its own.
-_FURNITURE_NAMES = ADVERT_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog footer header"
-    " masthead menu nav navbar navigation newsletter notice popup promo related replies reply share"
-    " sidebar social sponsor sponsored subscribe".split()
+# What pages call adverts and comments, the only furniture whose prose differs on every page; then
+# all boxes around an article, and the article's own.
+_CHANGING_NAMES = ADVERT_NAMES | frozenset(
+    "comment comments promo replies reply sponsor sponsored".split()
+)
+_FURNITURE_NAMES = _CHANGING_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs consent cookie cookies dialog footer header masthead menu nav"
+    " navbar navigation newsletter notice popup related share sidebar social subscribe".split()
 )
 _ARTICLE_NAMES = frozenset("article body content entry post story text".split())
 # Headings with which a box says that it is no part of the article.
@@ -23,7 +26,7 @@ _BOX_HEADING = re.compile(
     r"(?i)(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)"
     r"|related (articles|posts|stories)|advertisement"
 )
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile("[A-Z]?[a-z]+?(?=list|box|[^a-z]|$)|[A-Z]+")
 
 # The classes of these elements only choose a style.
 _NEVER_BOXES = HEADINGS | {"body", "caption", "main", "pre", "th", "tr"}
@@ -44,6 +47,7 @@ class Selection:
         self._headings = {each.first: each.tag for each in page.elements if each.tag in HEADINGS}
         self.kept = [True] * len(page.blocks)
         self._measure()
+        self._in_main = self.inside(self._tagged("article", "main"))
         furniture = [element for element in page.elements if element.is_furniture]
         furniture += [
             box
@@ -78,13 +82,13 @@ class Selection:
     def remove_beside_story(self, boxes: list[Element]) -> list[Element]:
         """Drop boxes that usually stand beside the article, and return them.
 
-        Where no headline and story remain without them, the one that holds the text stays.
+        Where no title and story remain without them, the one that holds the text stays.
         """
         if not boxes:
             return []
         rest = [kept and not inside for kept, inside in zip(self.kept, self.inside(boxes))]
         has_story = sum(compress(self._prose_sizes(), rest)) >= _SHORTEST_STORY
-        if not (has_story and any(rest[headline.first] for headline in self._tagged("h1"))):
+        if not (has_story and any(rest[title.first] for title in self._tagged("h1", "h2"))):
             body = [0, *accumulate(self._body())]
             boxes = [box for box in boxes if body[box.end] == body[box.first]]
         self.remove(boxes := [box for box in boxes if not self._has_headline(box)])
@@ -116,12 +120,9 @@ class Selection:
         if not boxes:
             return []
         body = [0, *accumulate(self._body())]
-        hinted = [
-            box
-            for box in filter(self._is_hinted, boxes)
-            if body[box.end] == body[box.first] and not self._is_section(box)
-        ]
-        return hinted + self._outside_story([box for box in boxes if not self._is_content(box)])
+        apart = [box for box in boxes if body[box.end] == body[box.first]]
+        outside = self._outside_story([box for box in boxes if not self._is_content(box)])
+        return outside + list(filter(self._is_insert, apart))
 
     def prose(self) -> list[bool]:
         """For each element, whether it looks like part of an article rather than like a box."""
@@ -162,9 +163,14 @@ class Selection:
     def _is_named_furniture(self, box: Element) -> bool:
         return not _FURNITURE_NAMES.isdisjoint(map(str.lower, self._names(box)))
 
-    def _is_hinted(self, box: Element) -> bool:
+    def _is_hinted(self, box: Element, names: frozenset[str] = _FURNITURE_NAMES) -> bool:
         """Whether a part of its name hints at furniture. Advert slots are ``ins`` elements."""
-        return box.tag == "ins" or bool(_FURNITURE_NAMES & _parts(" ".join(self._names(box))))
+        return box.tag == "ins" or not names.isdisjoint(_parts(" ".join(self._names(box))))
+
+    def _is_insert(self, box: Element) -> bool:
+        """Whether a box looks foreign even in the middle of an article."""
+        links = self._page.only_links[box.first + (box.first in self._headings) : box.end]
+        return self._is_hinted(box, _FURNITURE_NAMES if links and all(links) else _CHANGING_NAMES)
 
     def _is_content(self, box: Element) -> bool:
         if box.tag in _TEXT_TAGS or box.holds & EXHIBITS:
@@ -172,12 +178,14 @@ class Selection:
         return not _ARTICLE_NAMES.isdisjoint(_parts(" ".join(self._names(box))))
 
     def _is_section(self, box: Element) -> bool:
-        is_plain = box.tag == "section" and not box.labels.classes
-        return is_plain or self._headings.get(box.first) == "h2" or self._has_headline(box)
+        if self._has_headline(box) or self._headings.get(box.first) == "h2":
+            return True
+        if self._in_main[box.first]:
+            return box.tag == "section" or box.first in self._headings
+        return box.tag == "section" and not box.labels.classes
 
     def _without_frames(self, furniture: list[Element]) -> list[Element]:
         """Leave out what is marked as furniture but is the article's header or wrapper."""
-        in_article = self.inside(self._tagged("article", "main"))
         article_starts = {article.first for article in self._tagged("article")}
 
         def is_frame(element: Element) -> bool:
@@ -189,7 +197,7 @@ class Selection:
             if not self._has_headline(element):
                 return False
             if is_header:
-                return in_article[element.first]
+                return self._in_main[element.first]
             return element.tag == "article" or self._is_most(self._size(element))
 
         return [element for element in furniture if not is_frame(element)]
@@ -243,7 +251,7 @@ class Selection:
         waiting = [
             box
             for box in reversed(self.boxes)
-            if box.tag not in _TEXT_TAGS and not self._has_headline(box)
+            if (box.tag not in _TEXT_TAGS or self._is_insert(box)) and not self._has_headline(box)
         ]
         for number in range(len(sizes)):
             while open_boxes and open_boxes[-1][0] <= number:

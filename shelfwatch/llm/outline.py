@@ -31,6 +31,7 @@ _BLOCKS = HEADINGS | frozenset(
     " figcaption figure footer form header hgroup li main menu nav ol p pre section summary table"
     " td th tr ul".split()
 )
+_CONTAINERS = frozenset({"", "article", "body", "center", "div", "main", "section"})
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -191,7 +192,7 @@ class _Reader:
     def _note_wrapper(self, tag: str, attributes: str) -> None:
         if self._wrapper_depth:
             self._wrapper_depth += tag == self._wrapper[0]
-        elif not self._has_text and self._open[-1].tag not in PROSE:
+        elif not self._has_text and self._open[-1].tag in _CONTAINERS:
             if _labels(attributes).classes or _labels(attributes).id:
                 self._wrapper, self._wrapper_depth = (tag, attributes), 1
 

@@ -177,6 +177,10 @@ def test_boxes_whose_text_changes_go_by_their_shape(spark):
         ("<main><h1>{}</h1><p>{}</p><div class=story-rest><p>{}</div>", boxes),
         ("<main><h1>{}</h1><p>{}</p><div class=listing><pre>{}</pre></div>", ""),
         ("<main><h1>{}</h1><p>{}</p><section id=related-work><p>{}</section>", ""),
+        ("<main><h1>{}</h1><p>{}</p><section class=social-impact><p>{}</section>", ""),
+        ("<article><h1>{}</h1><p>{}</p><div id=social-impact><p>{}</div>", ""),
+        ("<main><h1>{}</h1><p>{}</p><table><td><b class=share-price>{}</b></table>", ""),
+        ("<main><h2>{}</h2><p>{}</p><p>{}</p>", "<div id=talk>{}</div><ol class=commentlist>{}"),
         ("<article><h1>{}</h1><p>{}</p><div class=notes>{}</div>", "<div class=comments-area>{}"),
     ]
     cases = [[page(no, *host) for no in range(6)] for host in hosts]
