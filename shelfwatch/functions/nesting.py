@@ -71,7 +71,8 @@ def _spans(markup: str, opening: str) -> str:
             if({opens_nothing}, kept, ' ' || ltrim('*', tag) || kept) as open,
             if(startswith(tag, '*') or {ends_some}, concat(
                 if(startswith(tag, '*'), array({begun}), array()),
-                filter(at.pending, one -> one.outside < octet_length(kept))), at.pending) as pending,
+                filter(at.pending, one -> one.outside < octet_length(kept))),
+                at.pending) as pending,
             if({is_full}, binary(''), at.recent) || if({ends_some}, {ended}, binary('')) as recent,
             if({is_full}, at.earlier || at.recent, at.earlier) as earlier))[0],
         at -> sort_array(transform(

@@ -30,7 +30,7 @@ def new_rows(
     apart = offered.withColumn("_apart", F.when(has_null, F.struct(*arrival)))
     winners = first_per_key(apart, [*keys, "_apart"], arrival).drop("_apart")
     fresh = winners.join(stored_keys_of(offered, stored, keys), list(keys), "left_anti")
-    numbered = with_row_number(fresh.drop(row_id), [], arrival, row_id)
+    numbered = with_row_number(fresh.drop(row_id), [], arrival, row_id, at_most=offered.count())
     return numbered.withColumn(row_id, F.col(row_id) + highest_id)
 
 

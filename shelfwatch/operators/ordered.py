@@ -8,6 +8,7 @@ joined up across the cuts, so results are exact and do not depend on which rows
 Everywhere ``order`` names ascending columns that identify a row within its key.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -85,15 +86,19 @@ def with_running(
 
 
 def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, at_most: float = math.inf
 ) -> DataFrame:
-    """Number each key's rows from 1; without keys, all rows."""
-    count = {name: Running("sum", F.lit(1))}
-    if keys:
-        return with_running(rows, keys, order, **count)
-    # A literal key would be folded away, leaving the joins without a condition.
-    one_key = rows.withColumn("_all", F.pmod(F.xxhash64(*order), F.lit(1)))
-    return with_running(one_key, ["_all"], order, **count).drop("_all")
+    """Number each key's rows from 1; without keys, all rows.
+
+    If there are known to be ``at_most`` as many rows as a chunk holds, they need no cuts.
+    """
+    if not keys:
+        # A literal key would be folded away, leaving the joins without a condition.
+        one_key = rows.withColumn("_all", F.pmod(F.xxhash64(*order), F.lit(1)))
+        return with_row_number(one_key, ["_all"], order, name, at_most).drop("_all")
+    if at_most <= _chunk_rows(rows):
+        return rows.withColumn(name, F.sum(F.lit(1)).over(_up_to(0, keys, order)))
+    return with_running(rows, keys, order, **{name: Running("sum", F.lit(1))})
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -151,10 +156,13 @@ def _overlapping_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     )
 
 
+def _chunk_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(_DEFAULT_CHUNK_ROWS)))
+
+
 def _chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_chunk`` (the key's cuts before this row), ``_is_cut`` and the key's ``_has_cuts``."""
-    settings = rows.sparkSession.conf
-    chunk_rows = int(settings.get(CHUNK_ROWS_SETTING, str(_DEFAULT_CHUNK_ROWS)))
+    settings, chunk_rows = rows.sparkSession.conf, _chunk_rows(rows)
     most_cuts = _CUTS_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
 
     # Each slot keeps the least of its draws, which bounds the broadcast without a single task that
