@@ -27,6 +27,8 @@ _LONGEST_PUSHED_KEY = 1024
 _NEEDS_NO_ESCAPE = re.compile(r"[\w .:/-]*")
 
 PAGE_ROWS = 1024
+# The hash of null is Spark's seed.
+NULL_BUCKET = 42
 
 
 def write_by_key(rows: DataFrame, key: str, path: str, expected_bytes: int) -> str:

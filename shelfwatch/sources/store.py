@@ -85,6 +85,11 @@ class Version:
                 parts.append(rows.where(layout.is_one_of(key, own)).drop("bucket"))
         return reduce(DataFrame.union, parts)
 
+    def read_unkeyed(self, table: str) -> DataFrame:
+        """The rows whose lookup column is null. They all lie in one bucket."""
+        rows = self._read_folders(table, self._folders(table), [layout.NULL_BUCKET])
+        return rows.where(F.col(LOOKUP_COLUMNS[table]).isNull())
+
     def view(self, table: str) -> DataFrame:
         """A whole table on which a later filter for one key costs no more than ``read_for``.
 

@@ -104,6 +104,15 @@ def test_odd_keys_are_found(spark, store, key):
     assert change.read_for("product_api", batch).count() == 1
 
 
+def test_rows_without_a_key_are_sought_in_one_bucket(spark, store, setting):
+    rows = materialize(spark.range(999).selectExpr("if(id < 3, null, md5(string(id))) data_hash"))
+    setting(BUCKET_BYTES_SETTING, estimated_bytes(rows) // 32)
+    with store.change() as change:
+        change.replace("home_api", rows)
+    unkeyed = change.read_unkeyed("home_api")
+    assert (unkeyed.count(), len(unkeyed.inputFiles())) == (3, 1)
+
+
 def test_a_batch_reads_only_its_own_last_prices(spark, grown):
     store = grown(100_000, LAST_PRICES.name)
     newer = dict(product_id="7", id=0, price=Decimal(9), created_at=at(100))

@@ -3,6 +3,7 @@
 import os
 import shutil
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import shelfwatch.streaming
+from shelfwatch.sources.layout import BUCKET_BYTES_SETTING
 from shelfwatch.sources.schemas import PRIMARY_KEYS, SNAPSHOT_KEY
 from shelfwatch.sources.store import Store
 from shelfwatch.sources.tables import table_path
@@ -110,7 +112,10 @@ def test_calls(linked, tmp_path, awkward_dir):
         )
 
 
-def test_price_alerts(store, tmp_path, sample_dir):
+@pytest.mark.parametrize("fold_after", [1, 24])
+def test_price_alerts(store, tmp_path, sample_dir, setting, monkeypatch, fold_after):
+    setting(BUCKET_BYTES_SETTING, 4000)
+    monkeypatch.setattr(prices, "LAST_PRICES", replace(prices.LAST_PRICES, fold_after=fold_after))
     store = Landing(store, tmp_path, prices.watch_prices, "product_api").run_with_a_crash(
         sample_dir
     )
