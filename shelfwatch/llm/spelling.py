@@ -4,8 +4,8 @@ Two words are near if the vocabulary's minimised acceptor, composed with a one-e
 with itself again, accepts them as a pair. No task holds the whole acceptor. A pair whose longer
 word has a given length, and whose edit lies in a given stretch of it, agrees in all that stands
 before and after that stretch. That context is an initial state, whose language is the words'
-stretches, and every pair is accepted from exactly one such state. At first a stretch is the whole
-word. It is halved for as long as its state has too many words, whatever they have in common.
+stretches, and every pair is accepted from exactly one such state. At first a stretch is half a
+word. It is halved again for as long as its state has too many words, whatever they have in common.
 """
 
 from functools import reduce
@@ -106,7 +106,7 @@ def _partitioned(words: DataFrame, partition_words: int) -> DataFrame:
     members = words.select(
         "word", "n", F.lit(0).alias("start"), F.explode(F.array(size, size + 1)).alias("longer")
     )
-    members, finished = members.withColumn("end", F.col("longer")).where("longer > 0"), []
+    members, finished = _halved(members.withColumn("end", F.col("longer"))), []
     while True:
         members = members.withColumn("after", F.expr("right(word, longer - end)")).withColumn(
             "context", F.expr("concat_ws(':', longer, start, left(word, start) || after)")
@@ -121,12 +121,7 @@ def _partitioned(words: DataFrame, partition_words: int) -> DataFrame:
         to_halve = too_large.where("words > 1")
         if to_halve.isEmpty():
             break
-        halves = "stack(2, start, middle, middle, end) as (start, end)"
-        members = materialize(
-            members.join(to_halve, "context", "left_semi")
-            .withColumn("middle", F.expr("int(start + (end - start) div 2)"))
-            .selectExpr("word", "n", "longer", halves)
-        )
+        members = materialize(_halved(members.join(to_halve, "context", "left_semi")))
     return reduce(DataFrame.unionByName, finished).selectExpr(
         "context",
         "word",
@@ -137,6 +132,14 @@ def _partitioned(words: DataFrame, partition_words: int) -> DataFrame:
     )
 
 
+def _halved(members: DataFrame) -> DataFrame:
+    return (
+        members.withColumn("middle", F.expr("int(start + (end - start) div 2)"))
+        .selectExpr("word", "n", "longer", "stack(2, start, middle, middle, end) as (start, end)")
+        .where("start < end")
+    )
+
+
 def _neighbours(batch: pa.RecordBatch) -> dict:
     """For the words of some initial states: how many are near them there, and the best of those."""
     partitions = batch["context"].dictionary_encode().indices.to_numpy()
