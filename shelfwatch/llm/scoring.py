@@ -5,15 +5,20 @@ machine can hold it. Documents are therefore dealt into blocks of a few megabyte
 gets just the part of the automaton that its own texts can reach:
 
 1. A block counts its n-grams and sends them, sorted and packed, to the shards for their hashes.
-2. A shard adds up all blocks' counts and answers each block, in the order in which it asked.
-3. The block turns the counts into states, arcs and failure arcs, and runs its texts through them.
+2. It learns which of them an earlier block has too, and so can tally for each history how often the
+   next word is not a new one. The history's other uses are its distinct followers.
+3. A shard adds up all blocks' counts and tallies, and answers each in the order in which it asked.
+4. The block turns these into states, arcs and failure arcs, and runs its texts through them.
 
-The exchange is that of ``shared_counts``, in which frequent words make no hot key.
+The exchange is that of ``shared_counts``, in which frequent words make no hot key: the followers of
+a history are counted exactly, yet never gathered in one place.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import extended, hashed_words, places_in_lists, prepare_tasks, ranks
-from shelfwatch.llm.shared_counts import MOST_PARTNERS, CountExchange, counts_in
+from shelfwatch.llm.shared_counts import MOST_PARTNERS, CountExchange, Counts, numbers_in
 
 _BLOCK_BYTES = 8 << 20
 # What a document costs besides its text, so that a block of empty texts is bounded too.
@@ -41,15 +46,14 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Interpolated smoothing: ``P(w | h) = (c(hw) + a * P(w | shorter h)) / (c(h) + a)``.
+    """Witten-Bell smoothing: ``P(w | h) = (c(hw) + a * P(w | shorter h)) / (c(h) + a)``.
 
-    As in Witten-Bell smoothing, the weight ``a`` of the shorter history grows with the number of
-    distinct words that follow ``h``. That number is taken from Heaps' law, ``a = strength * c(h) **
-    growth``, so counts are all that a state needs. Single words get ``pseudo_count`` added.
+    The weight ``a`` of the shorter history is ``strength`` times the number of distinct tokens that
+    follow ``h`` in all training texts. An unseen history leaves everything to the shorter one.
+    Single words get ``pseudo_count`` added.
     """
 
     strength: float = 4.0
-    growth: float = 0.85
     pseudo_count: float = 0.5
 
 
@@ -123,14 +127,12 @@ def score_documents(
     blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
     exchange = CountExchange(blocks, (64, *[_NGRAM_HASH_BITS] * (order - 1)), most_partners)
 
-    def ask(block: pa.Table) -> pa.Table:
-        return exchange.questions(block["block"][0].as_py(), _local_counts(block, order))
-
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(block, answers, order, smoothing)
 
     dealt = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(blocks)))
-    return exchange.run(dealt, ask, score, _SCORES)
+    count, tally = partial(_local_counts, order=order), partial(_local_repeats, order=order)
+    return exchange.run(dealt, count, tally, score, _SCORES)
 
 
 def _token_stream(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +157,7 @@ def _ngrams(
         yield length, ends, hashes[1:][ends] >> (64 - _NGRAM_HASH_BITS)
 
 
-def _local_counts(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _local_counts(block: pa.Table, order: int) -> Iterator[Counts]:
     """For each length, the block's distinct n-grams and how often its training texts have them."""
     stream, bounds = _token_stream(block)
     in_training = np.repeat(block["in_training"].to_numpy(), np.diff(bounds))
@@ -166,14 +168,36 @@ def _local_counts(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.
         yield keys, counts
 
 
+def _local_repeats(block: pa.Table, marks: pa.Table, order: int) -> Iterator[Counts]:
+    """The same n-grams, and how often a training token that follows them has done so before.
+
+    That is every use of a longer n-gram but its first in the one block where it is unmarked.
+    """
+    stream, bounds = _token_stream(block)
+    in_training = np.repeat(block["in_training"].to_numpy(), np.diff(bounds))
+    # At each place of the stream, the number among the ``keys`` of the n-gram that ends there.
+    keys, numbers_at = np.unique(stream, return_inverse=True)
+    for length, ends, ngrams in islice(_ngrams(stream, bounds, order), 1, None):
+        longer, numbers = np.unique(ngrams, return_inverse=True)
+        histories = np.empty(len(longer), np.int64)
+        histories[numbers] = numbers_at[:-1][ends]
+        uses = np.bincount(numbers[in_training[ends]], minlength=len(longer))
+        is_new = (uses > 0) & (numbers_in(marks, length - 1, "marks") == 0)
+        yield keys, np.bincount(histories, uses - is_new, len(keys))
+        keys, numbers_at[1:][ends] = longer, numbers
+    yield keys, np.zeros(len(keys))
+
+
 def _scores(block: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
     stream, bounds = _token_stream(block)
     tokens, words = answers["totals"][0].as_py().values()
-    counts = [counts_in(answers, kind) for kind in range(order)]
+    counts = [numbers_in(answers, kind, "counts") for kind in range(order)]
+    histories = range(max(order - 1, 1))
+    followers = [counts[kind] - numbers_in(answers, kind, "tallies") for kind in histories]
     pseudo = smoothing.pseudo_count
     word_shares = (counts[0] + pseudo) / (tokens + pseudo * (words + 1))
     symbols = ranks(stream)
-    automaton = _compile(stream, bounds, symbols, counts, word_shares, smoothing)
+    automaton = _compile(stream, bounds, symbols, counts, followers, word_shares, smoothing)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[1:], bounds[:-1])
@@ -196,10 +220,11 @@ def _compile(
     bounds: np.ndarray,
     symbols: np.ndarray,
     counts: list[np.ndarray],
+    followers: list[np.ndarray],
     word_shares: np.ndarray,
     smoothing: Smoothing,
 ) -> Automaton:
-    """The automaton of a block's n-grams, given their ``counts`` by length.
+    """The automaton of a block's n-grams, given their ``counts`` and ``followers`` by length.
 
     The root is node 0, then come all words, then the longer n-grams seen in training. A node has an
     arc from the node of its history and a failure arc to the node of its suffix. Longest n-grams
@@ -215,11 +240,10 @@ def _compile(
     shares[1 : firsts[1]], arcs[1 : firsts[1]] = word_shares, np.arange(words)
 
     uses = np.concatenate([[0], counts[0], *(part[part > 0] for part in counts[1:-1])])
-    reserves = smoothing.strength * np.maximum(uses, 1) ** smoothing.growth
+    variety = np.concatenate([[0], followers[0], *(part[part > 0] for part in followers[1:])])
+    reserves = smoothing.strength * np.maximum(variety, 1)
     nodes_at = symbols + 1
-    for length, ends, ngrams in _ngrams(stream, bounds, order):
-        if length == 1:
-            continue
+    for length, ends, ngrams in islice(_ngrams(stream, bounds, order), 1, None):
         inverse, seen = ranks(ngrams), counts[length - 1] > 0
         places = np.empty(len(seen), np.int32)
         places[inverse] = np.flatnonzero(ends) + 1

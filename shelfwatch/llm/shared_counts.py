@@ -1,12 +1,18 @@
 """Tell each block of a corpus the whole corpus's counts of the block's own hashed keys.
 
 As rows, that is a sum by key and a join back, at some forty bytes for each key and shuffle. Here a
-row carries all of a block's keys for one range of hashes, a shard, at about six bytes each, and the
-answer is only the counts, in the same order.
+row carries all of a block's keys for one range of hashes, a shard, at about six bytes each. The
+keys travel once; every later message is only numbers, in the same order:
+
+1. A block asks with its ``keys`` and their ``counts``.
+2. The shards return ``marks`` on the keys that an earlier block has counted too. Of all blocks that
+   count a key, exactly one finds it unmarked, which lets them count distinct things together.
+3. The block sends ``tallies``: another number for each key, worked out from the marks.
+4. The shards answer with the sums of all blocks' counts and tallies.
 
 With very many blocks and shards those rows would shrink to single keys. So nobody has more than a
-bounded number of partners: beyond it, relays merge the questions of several blocks, ask finer
-shards in turn, and hand the answers back. Every task holds about as many keys as one block.
+bounded number of partners: beyond it, relays merge the messages of several blocks, turn to finer
+shards, and hand the replies back. Every task holds about as many keys as one block.
 """
 
 import math
@@ -14,6 +20,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +29,30 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import ranks, run_bounds
+from shelfwatch.llm.arrays import bounds_of, ranks, run_bounds
 from shelfwatch.runtime import shuffle_partitions
 
 MOST_PARTNERS = 4096
 
-_QUESTIONS = "block int, shard int, kind int, keys binary, counts binary"
-_ANSWERS = "block int, shard int, kind int, counts binary"
+_ADDRESS = "block int, shard int, kind int"
+_QUESTIONS = f"{_ADDRESS}, keys binary, counts binary"
+_MARKS = f"{_ADDRESS}, marks binary"
+_TALLIES = f"{_ADDRESS}, tallies binary"
+_ANSWERS = f"{_ADDRESS}, counts binary, tallies binary"
 _TASKS_PER_PARTITION = 4
 
+# Sorted, distinct keys and a number for each.
 Counts = tuple[np.ndarray, np.ndarray]
 
 
+class _Replies(NamedTuple):
+    """What comes back for some questions. The ``answers`` first need the askers' tallies."""
+
+    totals: Column
+    marks: DataFrame
+    answers: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class CountExchange:
     """An exchange among ``blocks``, of as many kinds of keys as ``key_bits`` gives widths for."""
@@ -47,62 +66,120 @@ class CountExchange:
         hops = max(math.ceil(math.log(self.blocks, self.most_partners)), 1)
         return math.ceil(self.blocks ** (1 / hops))
 
-    def run(self, rows: DataFrame, ask: Callable, use: Callable, schema: str) -> DataFrame:
-        """Get each ``block``'s ``questions`` from ``ask``, and pass it with its answers to ``use``.
-
+    def run(
+        self,
+        rows: DataFrame,
+        count: Callable[[pa.Table], Iterable[Counts]],
+        tally: Callable[[pa.Table, pa.Table], Iterable[Counts]],
+        use: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Give each ``block`` to ``count``, with marks to ``tally``, and with answers to ``use``.
+
+        The first two yield the same keys, kind by kind; ``numbers_in`` reads marks and answers.
         Answers also have ``totals``: the sum of the first kind's counts, and how many are positive.
         """
-        by_block = _evenly(rows, "block", self.blocks)
-        questions = by_block.applyInArrow(ask, _QUESTIONS)
-        answers, totals = self._answered(questions, self.blocks, self.partners)
-        returned = _evenly(answers.withColumn("totals", totals), "block", self.blocks)
-        return by_block.cogroup(returned).applyInArrow(use, schema)
-
-    def questions(self, block: int, kinds: Iterable[Counts], shards: int | None = None) -> pa.Table:
-        """The rows that send each kind's sorted, distinct keys and their counts to the shards."""
+
+        def ask(block: pa.Table) -> pa.Table:
+            return self._messages(_sender(block), count(block), self.partners, "counts")
+
+        def report(block: pa.Table, marks: pa.Table) -> pa.Table:
+            return self._messages(_sender(block), tally(block, marks), self.partners, "tallies")
+
+        def by_block(messages: DataFrame) -> GroupedData:
+            return _evenly(messages, "block", self.blocks)
+
+        blocks = by_block(rows)
+        replies = self._replies(blocks.applyInArrow(ask, _QUESTIONS), self.blocks, self.partners)
+        tallies = blocks.cogroup(by_block(replies.marks)).applyInArrow(report, _TALLIES)
+        answers = replies.answers(tallies).withColumn("totals", replies.totals)
+        return blocks.cogroup(by_block(answers)).applyInArrow(use, schema)
+
+    def _messages(self, block: int, kinds: Iterable[Counts], shards: int, name: str) -> pa.Table:
+        """The rows that take each kind's numbers to their shards. Only counts take keys along."""
         rows = []
-        for kind, (keys, counts) in enumerate(kinds):
-            owners = (keys >> (self.key_bits[kind] - 32)) * np.uint64(shards or self.partners) >> 32
-            rows += [
-                {
-                    "block": np.int32(block),
-                    "shard": np.int32(owners[start]),
-                    "kind": np.int32(kind),
-                    "keys": _packed(np.diff(keys[start:end], prepend=np.uint64(0))),
-                    "counts": _packed(counts[start:end]),
-                }
-                for start, end in pairwise(run_bounds(owners))
-            ]
+        for kind, (keys, numbers) in enumerate(kinds):
+            owners = (keys >> (self.key_bits[kind] - 32)) * np.uint64(shards) >> 32
+            for start, end in pairwise(run_bounds(owners)):
+                row = dict(zip(("block", "shard", "kind"), np.int32([block, owners[start], kind])))
+                if name == "counts":
+                    row["keys"] = _packed(np.diff(keys[start:end], prepend=np.uint64(0)))
+                rows.append(row | {name: _packed(numbers[start:end])})
         return pa.Table.from_pylist(rows)
 
-    def _answered(self, questions: DataFrame, askers: int, shards: int) -> tuple[DataFrame, Column]:
-        partners = self.partners
+    def _replies(self, questions: DataFrame, askers: int, shards: int) -> _Replies:
+        """Straight from the shards if the askers are few enough, and else through relays."""
+        partners, kinds = self.partners, range(len(self.key_bits))
         if askers <= partners:
-            by_shard = _evenly(questions, "shard", shards)
-            totals = by_shard.applyInArrow(_totals, "uses long, keys long").agg(
-                F.struct(F.sum("uses").alias("uses"), F.sum("keys").alias("keys"))
-            )
-            return by_shard.applyInArrow(lambda asked: _answers(asked), _ANSWERS), totals.scalar()
+            return _from_shards(questions, shards)
 
-        def pass_on(asked: pa.Table) -> pa.Table:
-            merged = (_merged(asked, kind)[0] for kind in range(len(self.key_bits)))
-            return self.questions(asked["block"][0].as_py() // partners, merged, shards * partners)
+        def passed_on(asked: pa.Table, given: pa.Table, name: str) -> pa.Table:
+            merges = (_Merge(asked, kind) for kind in kinds)
+            sums = ((merge.keys, merge.sums(given, name)) for merge in merges)
+            return self._messages(_sender(asked) // partners, sums, shards * partners, name)
 
         def by_relay(rows: DataFrame, shard: str, group: str) -> GroupedData:
             number = F.expr(f"int(({shard}) * {groups} + {group})")
             return _evenly(rows.withColumn("relay", number), "relay", shards * groups)
 
+        def handed_back(replies: DataFrame, deal: Callable, schema: str) -> DataFrame:
+            returned = by_relay(replies, f"shard div {partners}", "block")
+            return relays.cogroup(returned).applyInArrow(deal, schema)
+
+        def answers(tallies: DataFrame) -> DataFrame:
+            met = relays.cogroup(by_relay(tallies, "shard", f"block div {partners}"))
+            merged = met.applyInArrow(lambda asked, own: passed_on(asked, own, "tallies"), _TALLIES)
+            return handed_back(beyond.answers(merged), _relayed_answers, _ANSWERS)
+
         groups = math.ceil(askers / partners)
         relays = by_relay(questions, "shard", f"block div {partners}")
-        onward = relays.applyInArrow(pass_on, _QUESTIONS)
-        answers, totals = self._answered(onward, groups, shards * partners)
-        returned = by_relay(answers, f"shard div {partners}", "block")
-        return relays.cogroup(returned).applyInArrow(_answers, _ANSWERS), totals
+        onward = relays.applyInArrow(lambda asked: passed_on(asked, asked, "counts"), _QUESTIONS)
+        beyond = self._replies(onward, groups, shards * partners)
+        return _Replies(beyond.totals, handed_back(beyond.marks, _marks, _MARKS), answers)
 
 
-def counts_in(answers: pa.Table, kind: int) -> np.ndarray:
-    """The counts of one kind of keys, in the order in which these were given."""
-    return _unpacked_counts(_of_kind(answers, kind).sort_by("shard"))
+def numbers_in(messages: pa.Table, kind: int, name: str) -> np.ndarray:
+    """The ``marks``, ``counts`` or ``tallies`` of one kind of keys, in the order of those."""
+    parts = (_unpacked(part.as_py()) for part in _of_kind(messages, kind)[name])
+    return np.concatenate([np.zeros(0), *parts])
+
+
+class _Merge:
+    """The distinct ``keys`` of one kind among several askers' questions."""
+
+    def __init__(self, questions: pa.Table, kind: int):
+        asked = _of_kind(questions, kind)
+        parts = [np.cumsum(_unpacked(gaps.as_py())) for gaps in asked["keys"]]
+        keys = np.concatenate([np.zeros(0, np.uint64), *parts])
+        self.kind, self.askers = kind, asked.select(["block", "shard", "kind"])
+        # Where each key that was asked for is among the distinct ones, and which are whose.
+        self.places, self.bounds = ranks(keys), bounds_of(np.fromiter(map(len, parts), np.int64))
+        self.keys = np.empty(self.places.max(initial=-1) + 1, np.uint64)
+        self.keys[self.places] = keys
+
+    def sums(self, messages: pa.Table, name: str) -> np.ndarray:
+        """For each distinct key, the sum of the numbers that the askers have sent."""
+        return np.bincount(self.places, numbers_in(messages, self.kind, name))
+
+    def replies(self, **numbers: np.ndarray) -> pa.Table:
+        """Cut numbers for all keys that were asked for into a row for each question."""
+        rows = self.askers
+        for name, values in numbers.items():
+            parts = [_packed(values[start:end]) for start, end in pairwise(self.bounds)]
+            rows = rows.append_column(name, [parts])
+        return rows
+
+
+def _from_shards(questions: DataFrame, shards: int) -> _Replies:
+    def answers(tallies: DataFrame) -> DataFrame:
+        return by_shard.cogroup(_evenly(tallies, "shard", shards)).applyInArrow(_answers, _ANSWERS)
+
+    by_shard = _evenly(questions, "shard", shards)
+    totals = by_shard.applyInArrow(_totals, "uses long, keys long").agg(
+        F.struct(F.sum("uses").alias("uses"), F.sum("keys").alias("keys"))
+    )
+    marks = by_shard.applyInArrow(lambda asked: _marks(asked), _MARKS)
+    return _Replies(totals.scalar(), marks, answers)
 
 
 def _evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
@@ -111,36 +188,59 @@ def _evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
     return rows.repartitionById(tasks, number).groupBy(number)
 
 
+def _sender(rows: pa.Table) -> int:
+    return rows["block"][0].as_py()
+
+
 def _of_kind(rows: pa.Table, kind: int) -> pa.Table:
-    return rows.filter(pc.equal(rows["kind"], kind))
+    """In a fixed order, so that messages line up and a repeated task marks the same keys."""
+    own = rows.filter(pc.equal(rows["kind"], kind))
+    return own.sort_by([("block", "ascending"), ("shard", "ascending")])
 
 
-def _merged(questions: pa.Table, kind: int) -> tuple[Counts, list[np.ndarray]]:
-    """One kind's distinct keys with their sums, and where each question's keys are among them."""
-    asked = _of_kind(questions, kind)
-    parts = [np.cumsum(_unpacked(gaps.as_py())) for gaps in asked["keys"]]
-    keys = np.concatenate([np.zeros(0, np.uint64), *parts])
-    places = ranks(keys)
-    sums = np.bincount(places, _unpacked_counts(asked))
-    distinct = np.empty(len(sums), np.uint64)
-    distinct[places] = keys
-    return (distinct, sums), np.split(places, np.cumsum(list(map(len, parts)), dtype=int))[:-1]
+def _merges(questions: pa.Table) -> Iterable[_Merge]:
+    return (_Merge(questions, kind) for kind in questions["kind"].unique().to_pylist())
 
 
 def _totals(questions: pa.Table) -> pa.Table:
-    (_, sums), _ = _merged(questions, 0)
+    sums = _Merge(questions, 0).sums(questions, "counts")
     return pa.table({"uses": [int(sums.sum())], "keys": [int(np.count_nonzero(sums))]})
 
 
-def _answers(questions: pa.Table, from_shards: pa.Table | None = None) -> pa.Table:
-    """Answer with the questions' own sums or, in a relay, with what the shards have answered."""
-    answers = []
-    for kind in questions["kind"].unique().to_pylist():
-        (_, sums), places = _merged(questions, kind)
-        counts = sums if from_shards is None else counts_in(from_shards, kind)
-        askers = _of_kind(questions, kind).select(["block", "shard", "kind"])
-        answers.append(askers.append_column("counts", [[_packed(counts[own]) for own in places]]))
-    return pa.concat_tables(answers)
+def _marks(questions: pa.Table, from_shards: pa.Table | None = None) -> pa.Table:
+    """Mark a key for all who count it but the first; in a relay whose own is marked, for all."""
+    replies = []
+    for merge in _merges(questions):
+        marks = numbers_in(questions, merge.kind, "counts") > 0
+        counting = np.flatnonzero(marks)
+        firsts = np.full(len(merge.keys), len(marks))
+        np.minimum.at(firsts, merge.places[counting], counting)
+        is_new = firsts < len(marks)
+        if from_shards is not None:
+            is_new &= numbers_in(from_shards, merge.kind, "marks") == 0
+        marks[firsts[is_new]] = False
+        replies.append(merge.replies(marks=marks))
+    return pa.concat_tables(replies)
+
+
+def _answers(questions: pa.Table, tallies: pa.Table) -> pa.Table:
+    return pa.concat_tables(
+        merge.replies(
+            counts=merge.sums(questions, "counts")[merge.places],
+            tallies=merge.sums(tallies, "tallies")[merge.places],
+        )
+        for merge in _merges(questions)
+    )
+
+
+def _relayed_answers(questions: pa.Table, from_shards: pa.Table) -> pa.Table:
+    return pa.concat_tables(
+        merge.replies(
+            counts=numbers_in(from_shards, merge.kind, "counts")[merge.places],
+            tallies=numbers_in(from_shards, merge.kind, "tallies")[merge.places],
+        )
+        for merge in _merges(questions)
+    )
 
 
 @cache
@@ -149,19 +249,20 @@ def _compressor() -> zstandard.ZstdCompressor:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Compress unsigned numbers byte plane by byte plane, so that leading zeros cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
+    """Compress unsigned numbers byte plane by byte plane, after the number of planes in use."""
+    width = max(-(-int(numbers.max()).bit_length() // 8), 1)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].copy()
     packer = _compressor().compressobj(planes.size)
     blocks = [
         packer.compress(plane) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
     ]
-    return b"".join([*blocks, packer.flush()])
+    return b"".join([bytes([width]), *blocks, packer.flush()])
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
-
-
-def _unpacked_counts(rows: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *(_unpacked(part.as_py()) for part in rows["counts"])])
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = planes[-1].astype(np.uint64)
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -24,6 +25,7 @@ class PlainModel:
             for gram in self.ngrams(text)
             for length in range(1, len(gram) + 1)
         )
+        self.followers = Counter(gram[:-1] for gram in self.counts)
         self.words = [gram[0] for gram in self.counts if len(gram) == 1]
         self.tokens = sum(self.counts[(word,)] for word in self.words)
 
@@ -35,7 +37,7 @@ class PlainModel:
         if len(gram) == 1:
             return (self.counts[gram] + 0.5) / (self.tokens + 0.5 * (len(self.words) + 1))
         uses = self.counts[gram[:-1]]
-        reserve = Smoothing.strength * max(uses, 1) ** Smoothing.growth
+        reserve = Smoothing.strength * max(self.followers[gram[:-1]], 1)
         return (self.counts[gram] + reserve * self.probability(gram[1:])) / (uses + reserve)
 
     def report(self, text):
@@ -85,6 +87,17 @@ def test_odd_rows_at_any_order_and_through_relays(spark, setting, order, partner
     )
 
 
+def test_texts_that_occur_twice_score_above_all_that_occur_once(spark):
+    words = [f"w{number}" for number in range(300)]
+    texts = [" ".join(random.Random(seed).choices(words, k=40)) for seed in range(200)]
+    docs = documents(spark, list(enumerate([*texts, *texts[:20]])))
+    scores = dict(tuples(score_documents(docs, F.lit(True), block_bytes=4000), "doc_id", "score"))
+    once, twice = (
+        [scores[doc_id] / 41 for doc_id in ids] for ids in (range(20, 200), range(200, 220))
+    )
+    assert min(twice) > max(once) + 0.15
+
+
 def test_without_training_rows_or_any_rows(spark):
     found = score_documents(documents(spark, [(1, "a b")]), F.lit(False))
     assert tuples(found) == [(1, False, 3, 0, 0, 0.0, 0.0)]
