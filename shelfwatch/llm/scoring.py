@@ -25,7 +25,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import extended, hashed_words, places_in_lists, prepare_tasks, ranks
+from shelfwatch.llm.arrays import (
+    distinct_keys,
+    extended,
+    hashed_words,
+    places_in_lists,
+    prepare_tasks,
+    rising_order,
+)
 from shelfwatch.llm.shared_counts import MOST_PARTNERS, CountExchange, Counts, numbers_in
 
 _BLOCK_BYTES = 8 << 20
@@ -84,7 +91,7 @@ class Automaton:
             while len(lanes):
                 wanted = states[lanes] * self.symbols + symbols[lanes]
                 # Searching in order keeps the arcs in the processor's cache.
-                in_order = np.argsort(wanted)
+                in_order = rising_order(wanted)
                 lanes, wanted = lanes[in_order], wanted[in_order]
                 arcs = np.searchsorted(self.arcs, wanted).clip(max=len(self.arcs) - 1)
                 found = self.arcs[arcs] == wanted
@@ -176,10 +183,10 @@ def _local_repeats(block: pa.Table, marks: pa.Table, order: int) -> Iterator[Cou
     stream, bounds = _token_stream(block)
     in_training = np.repeat(block["in_training"].to_numpy(), np.diff(bounds))
     # At each place of the stream, the number among the ``keys`` of the n-gram that ends there.
-    keys, numbers_at = np.unique(stream, return_inverse=True)
+    keys, numbers_at = distinct_keys(stream)
     for length, ends, ngrams in islice(_ngrams(stream, bounds, order), 1, None):
-        longer, numbers = np.unique(ngrams, return_inverse=True)
-        histories = np.empty(len(longer), np.int64)
+        longer, numbers = distinct_keys(ngrams)
+        histories = np.empty(len(longer), np.int32)
         histories[numbers] = numbers_at[:-1][ends]
         uses = np.bincount(numbers[in_training[ends]], minlength=len(longer))
         is_new = (uses > 0) & (numbers_in(marks, length - 1, "marks") == 0)
@@ -196,7 +203,7 @@ def _scores(block: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing
     followers = [counts[kind] - numbers_in(answers, kind, "tallies") for kind in histories]
     pseudo = smoothing.pseudo_count
     word_shares = (counts[0] + pseudo) / (tokens + pseudo * (words + 1))
-    symbols = ranks(stream)
+    _, symbols = distinct_keys(stream)
     automaton = _compile(stream, bounds, symbols, counts, followers, word_shares, smoothing)
 
     def per_text(values: np.ndarray) -> np.ndarray:
@@ -244,7 +251,7 @@ def _compile(
     reserves = smoothing.strength * np.maximum(variety, 1)
     nodes_at = symbols + 1
     for length, ends, ngrams in islice(_ngrams(stream, bounds, order), 1, None):
-        inverse, seen = ranks(ngrams), counts[length - 1] > 0
+        (_, inverse), seen = distinct_keys(ngrams), counts[length - 1] > 0
         places = np.empty(len(seen), np.int32)
         places[inverse] = np.flatnonzero(ends) + 1
         places = places[seen]
@@ -259,7 +266,7 @@ def _compile(
     targets[firsts[order - 1] :] = suffixes[firsts[order - 1] :]
     if order > 1:
         targets[arcs % words == end_symbol] = end_symbol + 1
-    by_arc = np.argsort(arcs)
+    by_arc = 1 + rising_order(arcs[1:])
     return Automaton(
         words,
         arcs[by_arc],

@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import bounds_of, ranks, run_bounds
+from shelfwatch.llm.arrays import bounds_of, distinct_keys, run_bounds
 from shelfwatch.runtime import shuffle_partitions
 
 MOST_PARTNERS = 4096
@@ -150,12 +150,10 @@ class _Merge:
     def __init__(self, questions: pa.Table, kind: int):
         asked = _of_kind(questions, kind)
         parts = [np.cumsum(_unpacked(gaps.as_py())) for gaps in asked["keys"]]
-        keys = np.concatenate([np.zeros(0, np.uint64), *parts])
         self.kind, self.askers = kind, asked.select(["block", "shard", "kind"])
         # Where each key that was asked for is among the distinct ones, and which are whose.
-        self.places, self.bounds = ranks(keys), bounds_of(np.fromiter(map(len, parts), np.int64))
-        self.keys = np.empty(self.places.max(initial=-1) + 1, np.uint64)
-        self.keys[self.places] = keys
+        self.keys, self.places = distinct_keys(np.concatenate([np.zeros(0, np.uint64), *parts]))
+        self.bounds = bounds_of(np.fromiter(map(len, parts), np.int64))
 
     def sums(self, messages: pa.Table, name: str) -> np.ndarray:
         """For each distinct key, the sum of the numbers that the askers have sent."""
