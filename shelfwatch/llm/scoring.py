@@ -22,6 +22,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from shelfwatch.llm.arrays import (
     distinct_keys,
     extended,
     hashed_words,
+    map_slices,
     places_in_lists,
-    prepare_tasks,
     rising_order,
 )
 from shelfwatch.llm.shared_counts import MOST_PARTNERS, CountExchange, Counts, numbers_in
@@ -45,6 +46,7 @@ _LANE_TOKENS = 256
 _END = np.uint64(1)
 _ROOT = 0
 
+_DEALT = "doc_id long, text binary, in_training boolean, block int"
 _SCORES = (
     "doc_id long, in_training boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -120,11 +122,10 @@ def score_documents(
     training), ``train_tokens``, ``base_score`` (log10 probability under single words alone) and
     ``score`` (under the whole model). A null text is empty, a null condition is false, and repeated
     rows count each time. Without training rows every token is the unknown word, and scores are 0.
-    Texts of any length are scored whole, other columns are dropped, and an empty table gives no
-    rows.
+    Texts of any length are scored whole, and bytes that are no UTF-8 stay part of their word. Other
+    columns are dropped, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    prepare_tasks(spark)
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -139,7 +140,14 @@ def score_documents(
 
     dealt = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(blocks)))
     count, tally = partial(_local_counts, order=order), partial(_local_repeats, order=order)
-    return exchange.run(dealt, count, tally, score, _SCORES)
+    return exchange.run(map_slices(dealt, _compressed, _DEALT), count, tally, score, _SCORES)
+
+
+def _compressed(batch: pa.RecordBatch) -> dict:
+    """Each text on its own takes a third less room this way than a shuffle's LZ4 leaves of it."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    texts = list(map(compress, batch["text"].cast(pa.large_binary()).to_pylist()))
+    return dict(zip(batch.column_names, batch.columns)) | {"text": texts}
 
 
 def _token_stream(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +155,8 @@ def _token_stream(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
     The end of one text doubles as the start of the next.
     """
-    words, bounds = hashed_words(block["text"].combine_chunks())
+    texts = map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())
+    words, bounds = hashed_words(pa.array(texts, pa.large_binary()).view(pa.large_string()))
     return np.insert(words, bounds, _END), bounds + np.arange(len(bounds))
 
 

@@ -98,6 +98,15 @@ def test_texts_that_occur_twice_score_above_all_that_occur_once(spark):
     assert min(twice) > max(once) + 0.15
 
 
+def test_bytes_that_are_no_utf8_belong_to_their_word(spark):
+    # The broken texts are made up for the test.
+    docs = spark.range(2).selectExpr(
+        "id as doc_id", "string(if(id = 0, x'41ff2062', x'61ff2061fe')) as text", "'x' as block"
+    )
+    found = score_documents(docs, F.col("doc_id") == 0)
+    assert tuples(found, "doc_id", "n_tokens", "n_known") == [(0, 3, 3), (1, 3, 2)]
+
+
 def test_without_training_rows_or_any_rows(spark):
     found = score_documents(documents(spark, [(1, "a b")]), F.lit(False))
     assert tuples(found) == [(1, False, 3, 0, 0, 0.0, 0.0)]
