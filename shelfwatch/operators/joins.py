@@ -51,17 +51,16 @@ def with_match(rows: DataFrame, parents: DataFrame, flag: str) -> DataFrame:
 def stored_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As few of a table's keys as are needed to look up those of a batch.
 
-    A small table is used as it is. A large one is filtered during its scan if Spark can broadcast
-    the batch's keys, so that none of it is shuffled; else after a map-side ``distinct``.
+    A small table is used as it is. A large one is filtered during its scan, by the batch's keys if
+    Spark can broadcast them and else by their sieve, so hardly any other keys are shuffled.
     """
     known = stored.select(*keys)
     if fits_broadcast(known):
         return known
-    return (
-        known.distinct()
-        .join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        .hint("rebalance")
-    )
+    wanted = rows.select(*keys).distinct()
+    if not fits_broadcast(wanted):
+        known = Sieve.unwritten(rows.select(*keys)).passing(known)
+    return known.distinct().join(wanted, list(keys), "left_semi").hint("rebalance")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

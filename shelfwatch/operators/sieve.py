@@ -9,7 +9,7 @@ The number of blocks is bounded. With twice the keys that they are meant for, 3%
 pass, and with four times as many, a third.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +35,17 @@ class Sieve:
     @classmethod
     def of(cls, keys: DataFrame) -> "Sieve":
         """The sieve for a written table of key columns, in which keys may repeat."""
+        sieve = cls.unwritten(keys)
+        return replace(sieve, blocks=materialize(sieve.blocks))
+
+    @classmethod
+    def unwritten(cls, keys: DataFrame) -> "Sieve":
+        """A sieve that is built by each query that uses it, and so leaves no folder in a stream."""
         (distinct,) = keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()
         count = min(distinct // _KEYS_PER_BLOCK, _most_blocks(keys.sparkSession)) + 1
         words = [F.expr(f"bit_or({mask}) as {word}") for word, mask in zip(_WORDS, _MASKS)]
         blocks = _placed(keys, keys.schema, count).groupBy("_block").agg(*words)
-        return cls(keys.schema, count, materialize(blocks))
+        return cls(keys.schema, count, blocks)
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few others. Nothing is shuffled."""

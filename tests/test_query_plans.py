@@ -8,7 +8,7 @@ from shelfwatch.catalog import all_queries
 from shelfwatch.jobs.options import RefreshOptions
 from shelfwatch.jobs.product_step import parsed_pages
 from shelfwatch.jobs.review_step import chosen_bodies
-from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING
+from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING, absent_from
 from shelfwatch.operators.sieve import SIEVE_BYTES_SETTING
 from shelfwatch.plans.listings import listing_plan
 from shelfwatch.runtime import materialize
@@ -135,6 +135,18 @@ def test_unlisted_pages_are_not_parsed_at_any_size(spark, sample_dir, plan, no_b
     assert 0 < max(run_and_count(parsed, "Generate")) <= listed.count() + 2
 
 
+def test_other_stored_keys_stay_in_the_scan_for_a_batch_of_any_size(spark, no_broadcasts):
+    def states(*numbers):
+        price = "if(id % 1000 = 0, null, decimal(id)) as price"
+        return materialize(spark.range(*numbers).selectExpr("id", "string(id % 7) as key", price))
+
+    stored, batch = states(100_000), states(0, 101_000, 100)
+    absent = absent_from(batch, stored, ["key", "price"])
+    assert max(run_and_count(absent, "HashAggregate")) <= 1.5 * batch.count()
+    wanted = [*range(0, 100_000, 1000), *range(100_000, 101_000, 100)]
+    assert sorted(row.id for row in absent.collect()) == wanted
+
+
 def test_a_sieve_leaves_about_one_document_per_product(spark, sample_dir, plan, no_broadcasts):
     latest = QUERIES["latest_snapshots"](spark, sample_dir)
     above_the_parse, below = plan(latest).split("Generate")
