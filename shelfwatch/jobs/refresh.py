@@ -83,7 +83,7 @@ def refresh_reviews(
 ) -> DataFrame:
     """Store new review pages, by default by resuming each product after its highest stored one."""
     with crawl_run(store, "refresh-reviews", shop_names=[SITE_B.name]) as run:
-        return store_review_pages(run, store.read("listing_api"), responses, choose)
+        return store_review_pages(run, responses, choose)
 
 
 def refresh_all(
@@ -106,7 +106,7 @@ def refresh_all(
         snapshots = products.store_snapshots()
         readable = products.states.where("reason is null")
         parsed = readable.select("product_id", "source_name").distinct()
-        review_pages = store_review_pages(run, parsed, responses)
+        review_pages = store_review_pages(run, responses, listings=parsed)
 
         per_listing = products.listings.selectExpr(
             "listing_id", "product_id", "source_name", "1 as listings"
@@ -129,7 +129,7 @@ def first_load(
     with crawl_run(store, "first-load", wanted) as run:
         ListingStep(run, wanted.rows, listing_pages).store_listings(options)
         ProductStep(run, wanted.rows, product_pages, options).store_snapshots()
-        store_review_pages(run, store.read("listing_api"), responses)
+        store_review_pages(run, responses)
 
     snapshots = store.read("product_api").groupBy("product_id").agg(
         F.count("*").alias("snapshots"),

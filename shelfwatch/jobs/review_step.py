@@ -16,12 +16,21 @@ from shelfwatch.sources.tables import is_good_fetch
 
 
 def store_review_pages(
-    run: Run, listings: DataFrame, responses: DataFrame, choose: PageChoice = pages_after_resume
+    run: Run,
+    responses: DataFrame,
+    choose: PageChoice = pages_after_resume,
+    listings: DataFrame | None = None,
 ) -> DataFrame:
-    """Store new review pages under their product's latest snapshot; return them with their size."""
+    """Store new review pages under their product's latest snapshot; return them with their size.
+
+    Only products among ``listings`` count, by default all that are listed. Of the store, little is
+    read but the rows of the products that were answered.
+    """
     envelopes = materialize(reviews.without_readable_bodies(reviews.with_envelopes(responses)))
     malformed = reviews.malformed_responses(envelopes)
     with run.store.change() as change:
+        if listings is None:
+            listings = change.read_for("listing_api", envelopes)
         snapshots = change.read_for("product_api", envelopes)
         points = resume_points(listings, snapshots, change.read_for("review_api", envelopes))
         chosen = materialize(

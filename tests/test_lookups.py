@@ -7,9 +7,10 @@ from functools import partial
 import pytest
 
 from shelfwatch.jobs.lookup import look_up_products
+from shelfwatch.jobs.refresh import refresh_reviews
 from shelfwatch.runtime import MOST_PUSHED_KEYS, estimated_bytes, materialize
 from shelfwatch.sources.layout import BUCKET_BYTES_SETTING, PAGE_ROWS, bucket_count
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.store import Store, Version, trial_store
 from shelfwatch.sources.tables import read_table
 from shelfwatch.streaming.prices import LAST_PRICES
 from shelfwatch.views import register_views
@@ -135,6 +136,22 @@ def test_a_product_costs_the_same_in_a_larger_store_and_in_sql(spark, grown, set
         assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", capsys.readouterr().out)
 
 
+def test_a_review_run_looks_its_products_up_in_all_tables(spark, store, awkward_dir, monkeypatch):
+    responses = read_table(spark, awkward_dir, "review_responses")
+    wanted = refresh_reviews(trial_store(spark, awkward_dir, TABLES), responses).drop("session_id")
+    with store.change() as change:
+        change.replace_all({table: read_table(spark, awkward_dir, table) for table in TABLES})
+    read, read_whole = Version.read, set()
+
+    def noted(version, table, since=None):
+        read_whole.add(table)
+        return read(version, table, since)
+
+    monkeypatch.setattr(Version, "read", noted)
+    assert tuples(refresh_reviews(store, responses).drop("session_id")) == tuples(wanted) != []
+    assert read_whole.isdisjoint(TABLES)
+
+
 def test_lookups_see_later_rows_and_change_nothing(spark, store, awkward_dir):
     tables = load_tables(awkward_dir)
     product_ids = [row["product_id"] for table in TABLES for row in tables[table]] + [" 1", "01"]
