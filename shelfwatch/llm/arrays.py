@@ -133,15 +133,6 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def ranks(values: np.ndarray) -> np.ndarray:
-    """Each value's place among the distinct values in rising order."""
-    in_order = np.argsort(values)
-    ordered = values[in_order]
-    places = np.zeros(len(values), np.int32)
-    places[in_order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
-    return places
-
-
 def rising_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of keys that are not negative, at twice the speed of any of NumPy's.
 

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import (
     bounds_of,
+    distinct_keys,
     extended,
     flat_bytes,
     hashed_words,
     map_group_batches,
     map_slices,
     places_in_lists,
-    ranks,
     run_bounds,
 )
 from shelfwatch.llm.corpus import document_key
@@ -241,4 +241,5 @@ def _sliding(
 
 def _pair_ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Sort pairs of 32-bit numbers and number them; only equal pairs get the same number."""
-    return ranks(first.astype(np.int64) << 32 | second)
+    pairs = first.astype(np.int64) << int(second.max(initial=0)).bit_length() | second
+    return distinct_keys(pairs)[1]
