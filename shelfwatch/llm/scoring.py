@@ -255,8 +255,13 @@ def _compile(
     suffixes = np.zeros(firsts[-1], np.int32)
     shares[1 : firsts[1]], arcs[1 : firsts[1]] = word_shares, np.arange(words)
 
-    uses = np.concatenate([[0], counts[0], *(part[part > 0] for part in counts[1:-1])])
-    variety = np.concatenate([[0], followers[0], *(part[part > 0] for part in followers[1:])])
+    def per_state(numbers: list[np.ndarray]) -> np.ndarray:
+        longer = (numbers[kind][counts[kind] > 0] for kind in range(1, order - 1))
+        return np.concatenate([[0], numbers[0], *longer])
+
+    # Counts alone say which histories are states. One that was seen may still have no follower to
+    # its name, if the n-gram that continues it shares its hash with another.
+    uses, variety = per_state(counts), per_state(followers)
     reserves = smoothing.strength * np.maximum(variety, 1)
     nodes_at = symbols + 1
     for length, ends, ngrams in islice(_ngrams(stream, bounds, order), 1, None):

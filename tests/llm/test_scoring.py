@@ -98,6 +98,24 @@ def test_texts_that_occur_twice_score_above_all_that_occur_once(spark):
     assert min(twice) > max(once) + 0.15
 
 
+@pytest.mark.parametrize("order, partners", [(3, 99), (4, 3)])
+def test_trigrams_with_one_hash_share_their_count_and_change_nothing_else(spark, order, partners):
+    # The words are made up for the test: the hashes of these trigrams agree in the 56 bits kept.
+    twins = ["w346 w688 w664", "w486 w465 w631"]
+    texts = [*(prose(seed, seed, ["a", "b", "c"]) for seed in range(60)), *twins]
+    model = PlainModel(texts, order)
+    for shared in (model.counts, model.followers):
+        shared.update(tuple(twin.split()) for twin in twins)
+    docs = documents(spark, list(enumerate(texts)))
+    assert_same_rows(
+        score_documents(docs, F.lit(True), order, block_bytes=1000, most_partners=partners),
+        [
+            {"doc_id": doc_id, "in_training": True, **model.report(text)}
+            for doc_id, text in enumerate(texts)
+        ],
+    )
+
+
 def test_bytes_that_are_no_utf8_belong_to_their_word(spark):
     # The broken texts are made up for the test.
     docs = spark.range(2).selectExpr(
