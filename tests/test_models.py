@@ -183,6 +183,13 @@ def test_a_brands_topic_shares_add_up(spark, data_dir):
     assert bool(totals) == bool(load_tables(data_dir)["review_api"])
 
 
+def test_topic_mixes_are_assigned_to_whole_batches_of_texts(spark, capsys):
+    page = json.dumps({"list_ratings": [dict(id=1, content="unique")]})
+    reviews = frame(spark, "review_api", [dict(id=1, product_id="p", created_at=at(), data=page)])
+    topic_shares(reviews, frame(spark, "listing_api", []), topics=2, width=16).explain()
+    assert "MapInArrow" in capsys.readouterr().out
+
+
 def test_actual_sales(spark, data_dir):
     expected = []
     for product_id, (known, later) in histories(data_dir, "bought").items():
